@@ -5,7 +5,7 @@ year for life; any other fund is opened again for each year charged.
 """
 
 SEGMENT_COUNT = 14
-FUND, YEAR, ORGANIZATION, OBJECT_CLASS, LEDGER_ACCOUNT = 1, 2, 4, 10, 11
+FUND, ORGANIZATION, LEDGER_ACCOUNT = 1, 4, 11
 
 
 def segments(account: str) -> str:
@@ -28,4 +28,4 @@ def with_year(fund: str, year: str) -> str:
 
 def fund_for_year(fund: str, year: str) -> str:
     """The fund that a charge to ``year`` draws on; null without a year."""
-    return f"CASE WHEN {year} IS NULL THEN NULL WHEN {keeps_its_year(fund)} THEN {fund} ELSE {with_year(fund, year)} END"
+    return f"IF({year} IS NOT NULL AND {keeps_its_year(fund)}, {fund}, {with_year(fund, year)})"

@@ -3,7 +3,7 @@
 A line's status is N new, V valid, P posted, E error, R rejected or U unprocessed.
 """
 
-from ledgerloom.functions.sql import NO_STRINGS, is_in, lit
+from ledgerloom.functions.sql import NO_STRINGS, is_in, lit, none_null
 from ledgerloom.settings import Codes
 
 MONEY_TOTAL = "DECIMAL(28,2)"
@@ -12,7 +12,7 @@ BATCH = ["file_name", "batch_number"]
 BALANCE_KEY = ["doc_key", "can_fy", "can", "object_class"]
 
 DOC_KEY = "nullif(trim(concat_ws('', document_ref, document_number)), '')"
-HAS_BALANCE_KEY = "(" + " AND ".join(f"{column} IS NOT NULL" for column in BALANCE_KEY) + ")"
+HAS_BALANCE_KEY = none_null(*BALANCE_KEY)
 IS_LIVE = "(record_status IN ('N', 'V', 'P'))"
 IS_WAITING = "(record_status IN ('N', 'V'))"
 IS_REVERSAL = "(reverse_code <=> '2')"

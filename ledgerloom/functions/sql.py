@@ -35,6 +35,10 @@ def is_in(expression: str, values: Iterable[Value]) -> str:
     return f"({expression} IN ({listed}))" if listed else "false"
 
 
+def none_null(*expressions: str) -> str:
+    return "(" + " AND ".join(f"{expression} IS NOT NULL" for expression in expressions) + ")"
+
+
 def first_label(*cases: tuple[Value, str], otherwise: Value = None) -> str:
     """The label of the first ``(label, condition)`` whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {lit(label)}" for label, condition in cases)
@@ -46,6 +50,11 @@ def present(*expressions: str) -> str:
     return f"array_compact(array({', '.join(expressions)}))"
 
 
+def composite_key(*parts: str) -> str:
+    """One text for several values; null if any is. Their lengths keep different keys apart."""
+    return "concat(" + ", ".join(f"octet_length({part}), ':', {part}" for part in parts) + ")"
+
+
 def list_size(items: str) -> str:
     """The length of a list as a bigint; a null list is an empty one."""
     return f"CAST(coalesce(array_size({items}), 0) AS BIGINT)"

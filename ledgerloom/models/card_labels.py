@@ -23,7 +23,11 @@ _TERMS = "array_distinct(array('') || words || transform(words, (word, i) -> con
 
 def stuck_messages(changes: DataFrame, master: MasterData) -> DataFrame:
     """The distinct messages of stuck requests, with their ``request_count`` and pattern ``labels``."""
-    counted = changes.where(f"{IS_STUCK} AND error_message IS NOT NULL").groupBy("error_message").agg(*named(request_count="count(*)"))
+    counted = (
+        changes.where(f"{IS_STUCK} AND error_message IS NOT NULL")
+        .groupBy("error_message")
+        .agg(*named(request_count="count(*)"))
+    )
     return counted.withColumns(cols(labels=pattern_labels(master)))
 
 
@@ -43,7 +47,9 @@ def fit(messages: DataFrame, master: MasterData) -> DataFrame:
         .withColumns(cols(weight="IF(term = '', 0, share * share DIV sum(share) OVER (PARTITION BY term))"))
     )
     typical = weighted.groupBy("label").agg(*named(typical=f"greatest(sum(weight * share DIV {FULL_SCORE}), 1)"))
-    return master.attach(weighted, typical, "label").selectExpr("term", "label", "examples", f"weight * {FULL_SCORE} DIV typical AS weight")
+    return master.attach(weighted, typical, "label").selectExpr(
+        "term", "label", "examples", f"weight * {FULL_SCORE} DIV typical AS weight"
+    )
 
 
 def suggest(messages: DataFrame, model: DataFrame) -> DataFrame:
@@ -65,5 +71,5 @@ def suggest(messages: DataFrame, model: DataFrame) -> DataFrame:
         "error_message",
         "request_count",
         "best.label AS suggested_label",
-        f"least(best.score / {FULL_SCORE}, 1) * best.score / greatest(scores, 1) AS confidence",
+        f"round(least(best.score / {FULL_SCORE}, 1) * best.score / greatest(scores, 1), 4) AS confidence",
     )

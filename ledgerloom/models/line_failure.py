@@ -66,7 +66,9 @@ def fit(described: DataFrame, path: str) -> None:
     counted = described.where("line_set = 'TRAIN'").groupBy(*FEATURES, "label").agg(*named(weight="count(*)"))
     profiles = measure(counted, lines="coalesce(sum(weight), 0)")
     # One imaginary line of each label keeps the fit defined when there is no history, or no failure.
-    prior = described.sparkSession.range(0, 2, 1, 1).selectExpr(*(f"'?' AS {name}" for name in FEATURES), "id AS label", "1 AS weight")
+    prior = described.sparkSession.range(0, 2, 1, 1).selectExpr(
+        *(f"'?' AS {name}" for name in FEATURES), "id AS label", "1 AS weight"
+    )
     # A fixed order of summation makes the fit repeatable.
     tasks = ceil((profiles.count + 1) / PROFILES_PER_TASK)
     examples = profiles.rows.unionByName(prior).repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")

@@ -56,7 +56,9 @@ def _latest(versions: DataFrame, *key: str) -> DataFrame:
 
 def _with_people(awards: DataFrame, master: MasterData) -> DataFrame:
     """Add a struct per role, in which the local directory's name wins over the award system's."""
-    directory = master.first_lookup("LOCAL_USER", "lookup_code", name="meaning", email="attribute1", employee="attribute2")
+    directory = master.first_lookup(
+        "LOCAL_USER", "lookup_code", name="meaning", email="attribute1", employee="attribute2"
+    )
     people = master.attach(master.lookups("AWARD_USER"), directory, "lookup_code").selectExpr(
         "lookup_id", "struct(coalesce(name, meaning) AS name, email, employee, contains(attribute1, 'A') AS is_active)"
     )
@@ -77,7 +79,9 @@ def list_vendor_changes(versions: DataFrame, orders: DataFrame, master: MasterDa
     )
     type_names = master.first_lookup("AWARD_TYPE", "awardtype", type_name="meaning").where("type_name IS NOT NULL")
     staffed = _with_people(master.attach(current, type_names, "awardtype", "inner"), master)
-    listed = staffed.where("officer.is_active OR buyer.is_active").selectExpr("* EXCEPT (addresses)", f"explode({_SITES}) AS to_site")
+    listed = staffed.where("officer.is_active OR buyer.is_active").selectExpr(
+        "* EXCEPT (addresses)", f"explode({_SITES}) AS to_site"
+    )
     return join_group(match_awards_to_orders(listed, orders), released, ["dockey"]).selectExpr(
         "dockey",
         "verkey",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import (
     BALANCE_KEY,
+    BATCH,
     HAS_BALANCE_KEY,
     IS_LIVE,
     IS_REVERSAL,
@@ -29,6 +30,9 @@ from ledgerloom.settings import Codes
 
 SUSPENSE_DOCUMENT = "(?i)^SUSP"
 
+# The columns in which a position holds a document's pools.
+_POOLS = ("balances", "paid_in_year", "obligations_by_year")
+
 
 class Pool(NamedTuple):
     """A running total of a document, as SQL over a line: its name, and its value in a position."""
@@ -45,11 +49,13 @@ class Figure(NamedTuple):
 
     plus: Sequence[Pool]
     minus: Sequence[Pool] = ()
-    own_share: str = "0"
+    own_share: str | None = None
 
     @property
     def value(self) -> str:
-        return " - ".join([" + ".join(pool.value for pool in self.plus), *(pool.value for pool in self.minus)])
+        added = " + ".join(pool.value for pool in self.plus)
+        taken = [pool.value for pool in self.minus] + ([self.own_share] if self.own_share else [])
+        return f"CAST({' - '.join([added, *taken])} AS {MONEY_TOTAL})"
 
 
 class Rule(NamedTuple):
@@ -205,6 +211,10 @@ def _positions(balances: DataFrame, lines: DataFrame, scope: Sequence[str], code
     )
 
 
+def _added(one: str, other: str) -> str:
+    return f"map_zip_with({one}, {other}, (key, a, b) -> coalesce(a, 0) + coalesce(b, 0))"
+
+
 class Balances:
     """The balances that some lines see: those of ``ledger``, with nothing taken out.
 
@@ -218,22 +228,30 @@ class Balances:
         # of all others is dropped before any shuffle.
         documents = measure(lines.select("doc_key").distinct()).for_join()
         stored = ledger_balances(ledger).join(documents, "doc_key", "left_semi")
-        self._scopes = [([], _positions(stored, lines, [], codes))]
+        self._stored, self._unstored = _positions(stored, lines, [], codes), None
         if unstored is not None:
-            batch = ["file_name", "batch_number"]
-            self._scopes.append((batch, _positions(ledger_balances(unstored, ["file_name"]), lines, batch, codes)))
+            own = ledger_balances(unstored, ["file_name"]).join(documents, "doc_key", "left_semi")
+            self._unstored = _positions(own, lines, BATCH, codes).withColumnsRenamed(
+                {name: f"own_{name}" for name in _POOLS}
+            )
 
     def attach(self, lines: DataFrame, names: Iterable[str]) -> DataFrame:
-        """Add the named figures to the lines, which may have gained columns meanwhile."""
+        """Add the named figures. They mean something only on the lines that were asked about."""
+        key = [*BALANCE_KEY, "family", "salt"]
+        lines = lines.withColumns(cols(family=obligation_feeder(self._codes), salt=LINE_SALT)).join(
+            self._stored, key, "left"
+        )
+        if self._unstored is not None:
+            lines = lines.join(self._unstored, [*key, *BATCH], "left").withColumns(
+                cols(
+                    balances=_added("balances", "own_balances"),
+                    paid_in_year="coalesce(paid_in_year, 0) + coalesce(own_paid_in_year, 0)",
+                    obligations_by_year=_added("obligations_by_year", "own_obligations_by_year"),
+                )
+            )
         known = figures(self._codes)
-        wanted = {name: known[name] for name in names}
-        start = {name: f"-{figure.own_share}" for name, figure in wanted.items()}
-        lines = lines.withColumns(cols(family=obligation_feeder(self._codes), salt=LINE_SALT, **start))
-        added = cols(**{name: f"CAST({name} + {figure.value} AS {MONEY_TOTAL})" for name, figure in wanted.items()})
-        for scope, positions in self._scopes:
-            lines = lines.join(positions, [*BALANCE_KEY, *scope, "family", "salt"], "left")
-            lines = lines.withColumns(added).drop("balances", "paid_in_year", "obligations_by_year")
-        return lines.drop("family", "salt")
+        figured = lines.withColumns(cols(**{name: known[name].value for name in names}))
+        return figured.drop("family", "salt", *_POOLS, *(f"own_{name}" for name in _POOLS))
 
 
 def check_balance_rule(lines: DataFrame, ledger: DataFrame, master: MasterData, name: str) -> DataFrame:

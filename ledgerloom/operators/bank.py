@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, named
+from ledgerloom.functions.sql import cols, named, none_null
 from ledgerloom.functions.text import to_short_date
 from ledgerloom.sources.layouts import BANK_RECORD, fields
 
-IS_COMPLETE = "(tax_id IS NOT NULL AND routing_number IS NOT NULL AND account_number IS NOT NULL AND paid_on IS NOT NULL)"
-
 ACCOUNT_KEY = ["tax_id", "routing_number", "account_number"]
+IS_COMPLETE = none_null(*ACCOUNT_KEY, "paid_on")
 
 
 def bank_records(numbered: DataFrame) -> DataFrame:

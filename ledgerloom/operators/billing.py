@@ -129,14 +129,20 @@ def _with_id_ranges(files: DataFrame, last_id: Column) -> DataFrame:
 
 
 def stage_lines(
-    records: DataFrame, files: Measured, master: MasterData, run: Run, ledger_code: int, last_id: Column
+    records: DataFrame,
+    files: Measured,
+    master: MasterData,
+    run: Run,
+    ledger_code: int,
+    last_id: Column,
+    where: str = "accepted OR orphaned",
 ) -> DataFrame:
-    """Ledger lines for the details of the ``accepted`` and the orphaned files.
+    """Ledger lines for the details of the accepted and the orphaned files, or just one of those kinds.
 
     Lines are new, or failed if they are orphans or hold an unreadable value. Their ids follow
     ``last_id`` by arrival and line number. ``files`` is the result of :func:`validate_files`.
     """
-    ranges = _with_id_ranges(files.rows.where("accepted OR orphaned"), last_id).selectExpr(
+    ranges = _with_id_ranges(files.rows.where(where), last_id).selectExpr(
         "file_name", "accepted", "coalesce(batch_number, '') AS batch_number", "last_line_id", "detail_count"
     )
     numbered = running_count(records.where(IS_DETAIL), "line_number").join(files.for_join(ranges), "file_name")
@@ -151,13 +157,16 @@ def stage_lines(
         "debit_account AS gl_code",
         f"nvl2({error}, 'E', 'N') AS record_status",
         f"nvl2({error}, array({error}), NULL) AS error_codes",
-        *(f"CAST(NULL AS STRING) AS {reply}" for reply in ("funds_verdict", "event_result", "transfer_error", "event_id")),
+        *(
+            f"CAST(NULL AS STRING) AS {reply}"
+            for reply in ("funds_verdict", "event_result", "transfer_error", "event_id")
+        ),
         "CAST(NULL AS BIGINT) AS trigger_line_id",
     )
 
 
-def batch_rows(files: DataFrame, run: Run, status: str = "'N'") -> DataFrame:
-    """One batch per accepted file, from its trailer's totals and its header's origin."""
+def batch_rows(files: DataFrame, run: Run) -> DataFrame:
+    """One batch per accepted file: its trailer's totals, its header's origin and its ``batch_status``."""
     return files.where("accepted").selectExpr(
         "file_name",
         "batch_number",
@@ -166,7 +175,7 @@ def batch_rows(files: DataFrame, run: Run, status: str = "'N'") -> DataFrame:
         "accounting_point",
         "lines_total",
         "lines_total_amount",
-        f"{status} AS batch_status",
+        "batch_status",
     )
 
 
@@ -179,11 +188,17 @@ def orphan_details(records: DataFrame, files: Measured) -> DataFrame:
 
 
 def summarize_files(files: DataFrame, lines: DataFrame, master: MasterData) -> DataFrame:
-    """Add the columns of ``FILE_SUMMARY`` to every file, rejected or not."""
-    totals = {**STATUS_COUNTS, "posted_amount": total(where="record_status = 'P'")}
+    """Add the columns of ``FILE_SUMMARY`` and a ``batch_status`` to every file, rejected or not."""
+    totals = {
+        **STATUS_COUNTS,
+        "unprocessed_lines": "count_if(record_status = 'U')",
+        "stopped_lines": "count_if(outcome <> 'READY')",
+        "posted_amount": total(where="record_status = 'P'"),
+    }
+    status = first_label(("U", "stopped_lines > 0"), ("P", "posted_lines = total_lines"), otherwise="E")
     counted = files.join(lines.groupBy("file_name").agg(*named(**totals)), "file_name", "left")
     return (
         with_file_message(counted, master)
         .withColumns(cols(file_error="error_code", **{name: f"coalesce({name}, 0)" for name in totals}))
-        .withColumns(cols(return_code=RETURN_CODE))
+        .withColumns(cols(return_code=RETURN_CODE, batch_status=status))
     )

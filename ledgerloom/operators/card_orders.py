@@ -20,7 +20,9 @@ NOT_APPROVED = ("%PO%is not yet approved%",)
 AWAITS_APPROVAL = matches_any("error_message", NOT_APPROVED)
 
 
-def find_replacement_orders(changes: DataFrame, transactions: DataFrame, orders: DataFrame, master: MasterData) -> DataFrame:
+def find_replacement_orders(
+    changes: DataFrame, transactions: DataFrame, orders: DataFrame, master: MasterData
+) -> DataFrame:
     """Per stuck transaction on the program's cards, the newest card order that extends its requisition.
 
     Unless that is an approved order on a different requisition, the transaction is to ``unmatch``.
@@ -31,14 +33,20 @@ def find_replacement_orders(changes: DataFrame, transactions: DataFrame, orders:
         .agg(*named(stuck=f"bool_or({IS_STUCK})", awaiting_approval=f"bool_or({AWAITS_APPROVAL})"))
         .where("stuck")
     )
-    card_orders = master.attach(orders, master.lookups("CARD").selectExpr("lookup_code AS account_num"), "account_num", "left_semi")
+    card_orders = master.attach(
+        orders, master.lookups("CARD").selectExpr("lookup_code AS account_num"), "account_num", "left_semi"
+    )
     newest = (
         with_prefixes(card_orders, "req_num", transactions.where("req_num <> ''"))
         .groupBy("prefix")
-        .agg(*named(winner="max(struct(req_created IS NULL, req_created, po_header_id, req_num, po_number, po_status))"))
+        .agg(
+            *named(winner="max(struct(req_created IS NULL, req_created, po_header_id, req_num, po_number, po_status))")
+        )
         .withColumnRenamed("prefix", "req_num")
     )
-    chosen = master.attach(transactions, program_cards(master), "account_num", "left_semi").join(stuck, "transaction_id")
+    chosen = master.attach(
+        transactions, program_cards(master), "account_num", "left_semi"
+    ).join(stuck, "transaction_id")
     return join_group(chosen, newest, ["req_num"], "left").selectExpr(
         "transaction_id",
         "req_num",
@@ -51,35 +59,37 @@ def find_replacement_orders(changes: DataFrame, transactions: DataFrame, orders:
     )
 
 
-def _relinks(transactions: DataFrame, chosen: Measured, program: str) -> DataFrame:
-    """Per unpaid transaction that shares a chosen one's order and requisition, what it is given."""
+def relink_orders(transactions: DataFrame, chosen: Measured, program: str) -> DataFrame:
+    """All transactions, after the ``chosen`` ones that await approval have handed on their new order.
+
+    It goes to the program's unpaid transactions on the same order and requisition. ``relinked_by``
+    names the giver; the lowest id wins a conflict.
+    """
     givers = chosen.rows.where("awaiting_approval AND po_num IS NOT NULL AND req_num IS NOT NULL")
     offers = givers.groupBy("po_num", *named(prefix="req_num")).agg(
         *named(offer="min(struct(transaction_id, new_req_num, new_po_num))")
     )
     takers = transactions.where(f"program_code = {lit(program)} AND paid_status = 'N' AND po_num IS NOT NULL")
-    return (
+    taken = (
         join_group(with_prefixes(takers, "req_num", givers), chosen.for_join(offers), ["po_num", "prefix"])
         .groupBy("transaction_id")
         .agg(*named(offer="min(offer)"))
     )
+    relinked = cols(
+        relinked_by="offer.transaction_id",
+        req_num="nvl2(offer, offer.new_req_num, req_num)",
+        po_num="nvl2(offer, offer.new_po_num, po_num)",
+    )
+    return transactions.join(taken, "transaction_id", "left").withColumns(relinked).drop("offer")
 
 
-def resolve_orders(transactions: DataFrame, chosen: Measured, program: str) -> DataFrame:
-    """The transactions that the ``chosen`` replacements change, as they are left.
+def unmatch_transactions(transactions: DataFrame, chosen: Measured) -> DataFrame:
+    """All transactions, after the ``chosen`` ones without a usable order have been unmatched.
 
-    First those awaiting approval hand their new order on, naming themselves in ``relinked_by``.
-    Then those to unmatch reset themselves and whatever is now on their requisition, naming
-    themselves in ``unmatched_by``. The lowest id wins a conflict. Paid transactions are never
-    relinked or reset, but a chosen one that is to unmatch still loses its reconciliation lines.
+    Each resets itself and whatever is on its requisition, as far as they are unpaid, and is named
+    in ``unmatched_by``; the lowest id wins a conflict. All of these are ``unreconciled``, and so
+    is a chosen one that is paid.
     """
-    relinked = transactions.join(_relinks(transactions, chosen, program), "transaction_id", "left").withColumns(
-        cols(
-            relinked_by="offer.transaction_id",
-            req_num="nvl2(offer, offer.new_req_num, req_num)",
-            po_num="nvl2(offer, offer.new_po_num, po_num)",
-        )
-    )
     leaving = chosen.rows.where("unmatch")
     themselves = leaving.selectExpr("transaction_id", "transaction_id AS by_itself")
     requisitions = (
@@ -88,13 +98,14 @@ def resolve_orders(transactions: DataFrame, chosen: Measured, program: str) -> D
         .groupBy("req_num")
         .agg(*named(by_requisition="min(transaction_id)"))
     )
-    reached = (
-        join_group(relinked.join(chosen.for_join(themselves), "transaction_id", "left"), chosen.for_join(requisitions), ["req_num"], "left")
-        .withColumns(cols(unmatched_by="IF(paid_status = 'N', least(by_itself, by_requisition), NULL)"))
-        .where("coalesce(relinked_by, unmatched_by, by_itself) IS NOT NULL")
-        .withColumns(cols(recon_lines="IF(coalesce(unmatched_by, by_itself) IS NULL, recon_lines, slice(recon_lines, 1, 0))"))
+    marked = transactions.join(chosen.for_join(themselves), "transaction_id", "left")
+    reached = join_group(marked, chosen.for_join(requisitions), ["req_num"], "left").selectExpr(
+        "* EXCEPT (by_itself, by_requisition, recon_lines)",
+        "IF(paid_status = 'N', least(by_itself, by_requisition), NULL) AS unmatched_by",
+        "coalesce(unmatched_by, by_itself) IS NOT NULL AS unreconciled",
+        "IF(unreconciled, slice(recon_lines, 1, 0), recon_lines) AS recon_lines",
     )
-    return assign(reached, UNMATCHED, "unmatched_by IS NOT NULL").drop("offer", "by_itself", "by_requisition")
+    return assign(reached, UNMATCHED, "unmatched_by IS NOT NULL")
 
 
 def settle_requests(changes: DataFrame, chosen: Measured) -> DataFrame:

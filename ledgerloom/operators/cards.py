@@ -44,7 +44,8 @@ def pattern_labels(master: MasterData) -> str:
 
 def is_waivable(master: MasterData) -> str:
     """SQL for whether a request is stuck on an error that a waiver clears."""
-    return f"({IS_STUCK} AND {matches_any('error_message', (pattern for pattern, _ in master.patterns('CARD_WAIVER')))})"
+    patterns = [pattern for pattern, _ in master.patterns("CARD_WAIVER")]
+    return f"({IS_STUCK} AND {matches_any('error_message', patterns)})"
 
 
 def classify_exceptions(changes: DataFrame, transactions: DataFrame, master: MasterData) -> DataFrame:
@@ -128,7 +129,7 @@ def daily_requests(changes: DataFrame, master: MasterData) -> DataFrame:
     """The number of distinct stuck requests per day, label and transaction. Works on a stream too."""
     # A stream remembers every request it has seen, so it is given a digest in place of the message.
     identity = "unhex(sha2(to_json(array(record_status, error_code, error_message)), 256))"
-    labels = "CASE WHEN array_size(labels) > 0 THEN labels WHEN has_message THEN array('Other') ELSE array('No message') END"
+    labels = "IF(array_size(labels) > 0, labels, array(IF(has_message, 'Other', 'No message')))"
     return (
         changes.where(IS_STUCK)
         .selectExpr(
@@ -147,4 +148,6 @@ def daily_requests(changes: DataFrame, master: MasterData) -> DataFrame:
 
 def daily_counts(requests: DataFrame) -> DataFrame:
     """Roll :func:`daily_requests` up to requests and transactions per day and label."""
-    return requests.groupBy("created_on", "label").agg(*named(request_count="sum(request_count)", transaction_count="count(*)"))
+    return requests.groupBy("created_on", "label").agg(
+        *named(request_count="sum(request_count)", transaction_count="count(*)")
+    )

@@ -11,16 +11,10 @@ UNMATCH_REASON = "Set to Unmatched"
 INVALID_LEDGER = -1
 
 
-def guard_fixes(selection: DataFrame, fix: str, key: str, expected: int) -> DataFrame:
-    """Keep each fix only if it selects the expected number of rows.
-
-    ``selection`` has one row per ``fix`` and ``key``. Adds the number ``selected``, whether the
-    fix is ``applied``, and whether any fix ``changes`` the row.
-    """
-    counts = selection.groupBy(fix).agg(*named(selected="count(*)", applied=f"count(*) = {lit(expected)}"))
-    counted = join_group(selection, counts, [fix])
-    changed = counted.where("applied").groupBy(key).agg(*named(changes="count(*) > 0"))
-    return join_group(counted, changed, [key], "left").withColumns(cols(changes="changes IS NOT NULL"))
+def guard_fixes(selection: DataFrame, key: str, expected: int) -> DataFrame:
+    """Per ``fix`` and key, how many rows the fix has ``selected`` and whether it is therefore ``applied``."""
+    counts = selection.groupBy("fix").agg(*named(selected="count(*)", applied=f"count(*) = {lit(expected)}"))
+    return join_group(selection.select("fix", key), counts, ["fix"])
 
 
 def assign(rows: DataFrame, values: Mapping[str, Value], where: str = "true") -> DataFrame:
@@ -29,7 +23,7 @@ def assign(rows: DataFrame, values: Mapping[str, Value], where: str = "true") ->
 
 
 def unmatched_credits(transactions: DataFrame, logged_actions: DataFrame | None = None) -> DataFrame:
-    """One row per card credit and reason for which it was set to unmatched.
+    """One ``fix`` per reason for which card credits were set to unmatched, with those credits.
 
     The reasons are those in the credit's own ``actions`` and those in the log of later jobs.
     """
@@ -38,7 +32,7 @@ def unmatched_credits(transactions: DataFrame, logged_actions: DataFrame | None
     if logged_actions is not None:
         logged = logged_actions.select(*reasons.columns).join(credits, "transaction_id", "left_semi")
         reasons = reasons.unionByName(logged).distinct()
-    return reasons.where(f"startswith(action_reason, {lit(UNMATCH_REASON)})")
+    return reasons.where(f"startswith(action_reason, {lit(UNMATCH_REASON)})").withColumnRenamed("action_reason", "fix")
 
 
 def misbooked_journals(journals: DataFrame, ledger_code: int = INVALID_LEDGER) -> tuple[DataFrame, DataFrame]:
@@ -52,9 +46,9 @@ def misbooked_journals(journals: DataFrame, ledger_code: int = INVALID_LEDGER) -
 def reassign_ledger(journals: DataFrame, batch_ids: DataFrame, header_ids: DataFrame, ledger_code: int) -> DataFrame:
     """The journals that change when the batches' headers and the headers' lines move to a ledger."""
     target = lit(ledger_code)
-    selected = join_group(journals, batch_ids.distinct().selectExpr("*", "true AS header_selected"), ["batch_id"], "left").join(
-        header_ids.distinct().selectExpr("*", "true AS lines_selected"), "header_id", "left"
-    )
+    batches = batch_ids.distinct().selectExpr("batch_id", "true AS header_selected")
+    headers = header_ids.distinct().selectExpr("header_id", "true AS lines_selected")
+    selected = join_group(journals, batches, ["batch_id"], "left").join(headers, "header_id", "left")
     moved = f"transform(journal_lines, l -> struct(l.line_number, {target} AS ledger_code, l.gl_code, l.amount))"
     return selected.where("header_selected OR lines_selected").withColumns(
         cols(

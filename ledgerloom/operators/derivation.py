@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions import accounts
 from ledgerloom.functions.lines import BATCH
-from ledgerloom.functions.sql import cols, is_in, lit, named
+from ledgerloom.functions.sql import cols, first_label, is_in, lit, named
 from ledgerloom.functions.text import digits
 from ledgerloom.operators.master_data import MasterData
 
 # Which fields a mapping rule names, most specific first. "class" is the whole object class and
 # "major" its first two characters.
 RULE_PRECEDENCE = (
-    "class ier feeder",
-    "major ier feeder",
-    "class feeder",
-    "major feeder",
-    "class ier",
-    "major ier",
-    "ier feeder",
-    "class",
-    "major",
-    "feeder",
-    "ier",
-    "",
+    {"class", "ier", "feeder"},
+    {"major", "ier", "feeder"},
+    {"class", "feeder"},
+    {"major", "feeder"},
+    {"class", "ier"},
+    {"major", "ier"},
+    {"ier", "feeder"},
+    {"class"},
+    {"major"},
+    {"feeder"},
+    {"ier"},
+    set(),
 )
 
 
@@ -93,42 +93,61 @@ def assign_posting_period(lines: DataFrame, master: MasterData, **aggregates: st
     )
 
 
-def _with_fund(lines: DataFrame, master: MasterData) -> DataFrame:
-    """Add the project's account, as ``segments``, and the ``fund`` that the line's year draws on."""
+def _with_fund(lines: DataFrame, master: MasterData, **parts: str) -> DataFrame:
+    """Add the ``fund`` that the line's year draws on, and any ``parts`` of its project's ``segments``."""
     split = master.accounts.selectExpr("can", f"{accounts.segments('project_account')} AS segments")
-    return master.attach(lines, split, "can").withColumns(cols(fund=accounts.fund_for_year("segments[0]", "can_fy")))
+    funds = split.select("can", *named(fund="segments[0]", **parts))
+    return master.attach(lines, funds, "can").withColumns(cols(fund=accounts.fund_for_year("fund", "can_fy")))
 
 
-def _ranked_rules(master: MasterData) -> DataFrame:
-    """Per legacy code and fund type, the mapping ``rules`` from best to worst.
+def _mapping_rules(master: MasterData) -> DataFrame:
+    """Per legacy code, fund type and object class, a map from ier and feeder to the new code.
 
-    A rule that names an object class is listed twice: as a whole class and as a major class.
+    A null in any of the last three stands for the rules that leave that field open.
     """
-    shape = "concat_ws(' ', reading, nvl2(attribute5, 'ier', NULL), nvl2(attribute6, 'feeder', NULL))"
-    rule = f"""struct(
-        CAST(array_position(array({', '.join(map(lit, RULE_PRECEDENCE))}), {shape}) AS INT) AS rule_rank,
-        lookup_id, attribute1 AS new_tcode, reading, attribute4 AS class, attribute5 AS ier, attribute6 AS feeder)"""
     return (
         master.lookups("TCODE_RULE", active=True)
         .where("attribute1 IS NOT NULL")
-        .selectExpr("*", "explode_outer(nvl2(attribute4, array('class', 'major'), NULL)) AS reading")
-        .where("NOT (reading <=> 'major' AND length(attribute4) > 2)")
-        .groupBy(*named(tcode="attribute2", fund_type="attribute3"))
-        .agg(*named(rules=f"sort_array(collect_list({rule}))"))
+        .groupBy(
+            *named(
+                tcode="attribute2",
+                fund_type="attribute3",
+                class_key="array(attribute4)",
+                rest="array(attribute5, attribute6)",
+            )
+        )
+        .agg(*named(new_tcode="min_by(attribute1, lookup_id)"))
+        .groupBy("tcode", "fund_type", "class_key")
+        .agg(*named(rules="map_from_entries(collect_list(struct(rest, new_tcode)))"))
     )
 
 
 def map_transaction_codes(lines: DataFrame, master: MasterData) -> DataFrame:
-    """Add ``fund_type`` and the ``new_tcode`` and ``rule_rank`` of the most specific active rule."""
-    typed = master.attach(_with_fund(lines, master), master.first_lookup("FUND", "fund", fund_type="attribute2"), "fund")
-    fits = """(r.feeder IS NULL OR r.feeder = batch_number) AND (r.ier IS NULL OR r.ier = ier)
-        AND (r.class IS NULL OR r.class = IF(r.reading = 'major', substr(object_class, 1, 2), object_class))"""
-    return (
-        master.attach(typed, _ranked_rules(master), ["tcode", "fund_type"])
-        .withColumns(cols(rule=f"get(filter(rules, r -> {fits}), 0)"))
-        .withColumns(cols(new_tcode="rule.new_tcode", rule_rank="rule.rule_rank"))
-        .drop("segments", "fund", "rules", "rule")
+    """Add ``fund_type`` and the ``new_tcode`` and ``rule_rank`` of the most specific active rule.
+
+    Each shape of rule is looked up directly, so the cost per line does not grow with the rules.
+    """
+    lines = master.attach(
+        _with_fund(lines, master), master.first_lookup("FUND", "fund", fund_type="attribute2"), "fund"
     )
+    rules = _mapping_rules(master)
+    readings = {"by_class": "object_class", "by_major": "substr(object_class, 1, 2)", "by_neither": None}
+    for name, value in readings.items():
+        class_key = "array(CAST(NULL AS STRING))" if value is None else f"nvl2(object_class, array({value}), NULL)"
+        lines = master.attach(lines.withColumns(cols(class_key=class_key)), rules, ["tcode", "fund_type", "class_key"])
+        lines = lines.withColumnRenamed("rules", name)
+
+    def by_rule(shape: set[str]) -> str:
+        found = "by_class" if "class" in shape else "by_major" if "major" in shape else "by_neither"
+        feeder = "batch_number" if "feeder" in shape else "NULL"
+        return (
+            f"nvl2(ier, {found}[array(ier, {feeder})], NULL)" if "ier" in shape else f"{found}[array(NULL, {feeder})]"
+        )
+
+    candidates = [by_rule(shape) for shape in RULE_PRECEDENCE]
+    rank = first_label(*((rank, f"{candidate} IS NOT NULL") for rank, candidate in enumerate(candidates, 1)))
+    mapped = lines.withColumns(cols(new_tcode=f"coalesce({', '.join(candidates)})", rule_rank=rank))
+    return mapped.drop("fund", "class_key", *readings)
 
 
 def with_account_string(lines: DataFrame, master: MasterData) -> DataFrame:
@@ -136,16 +155,15 @@ def with_account_string(lines: DataFrame, master: MasterData) -> DataFrame:
 
     It is null if any of them is missing or the project's account is malformed.
     """
-    from_line = {
-        accounts.FUND: "fund",
-        accounts.YEAR: "CAST(can_fy AS STRING)",
-        accounts.OBJECT_CLASS: "object_class",
-        accounts.LEDGER_ACCOUNT: "gl_code",
-    }
-    parts = [from_line.get(n, f"get(segments, {n - 1})") for n in range(1, accounts.SEGMENT_COUNT + 1)]
-    joined = " || '.' || ".join(parts)
-    account = f"IF(array_size(segments) = {accounts.SEGMENT_COUNT}, {joined}, NULL)"
-    return _with_fund(lines, master).withColumns(cols(account_string=account)).drop("segments", "fund")
+    well_formed = f"array_size(segments) = {accounts.SEGMENT_COUNT}"
+    funded = _with_fund(
+        lines,
+        master,
+        third_to_ninth=f"IF({well_formed}, array_join(slice(segments, 3, 7), '.'), NULL)",
+        last_three="array_join(slice(segments, 12, 3), '.')",
+    )
+    account = " || '.' || ".join(("fund", "can_fy", "third_to_ninth", "object_class", "gl_code", "last_three"))
+    return funded.withColumns(cols(account_string=account)).drop("fund", "third_to_ninth", "last_three")
 
 
 def derive_accounts(lines: DataFrame, master: MasterData) -> DataFrame:
@@ -172,9 +190,12 @@ def apply_budget_segments(lines: DataFrame, master: MasterData) -> DataFrame:
         .agg(*named(match_count="count(*)", replacements=f"any_value({replacements})"))
     )
     keyed = lines.withColumns(cols(segments=accounts.segments("account_string"))).withColumns(
-        cols(budget_fund=f"get(segments, {accounts.FUND - 1})", budget_gl=f"get(segments, {accounts.LEDGER_ACCOUNT - 1})")
+        cols(
+            budget_fund=f"get(segments, {accounts.FUND - 1})", budget_gl=f"get(segments, {accounts.LEDGER_ACCOUNT - 1})"
+        )
     )
-    replaced = "array_join(zip_with(replacements, segments, (new, old) -> coalesce(new, old)), '.')"
+    merged = ", ".join(f"coalesce(replacements[{n}], segments[{n}])" for n in range(accounts.SEGMENT_COUNT))
+    replaced = f"concat_ws('.', {merged}, slice(segments, {accounts.SEGMENT_COUNT + 1}, array_size(segments)))"
     return (
         master.attach(keyed, spreads, ["budget_fund", "budget_gl"])
         .withColumns(

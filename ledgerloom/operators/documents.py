@@ -11,13 +11,16 @@ In a tally, ``record_status`` is the status that the lines came with and ``statu
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH, COUNTED_AMOUNT, ERROR_CODES, IS_REVERSAL, MONEY_TOTAL, total
-from ledgerloom.functions.sql import NO_STRINGS, cols, first_label, is_in, lit, named
+from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, first_label, is_in, lit, named
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import LINE_SALT, join_group
 from ledgerloom.settings import Codes
 
 EVENT_KEY = [*BATCH, "ledger_code", "doc_key"]
+# What ``accounting_events`` reads from a tally.
+EVENT_FACTS = ("has_event", "submitted", "line_count", "signed_amount")
 
+_EVENT_ID = f"sha2({composite_key(*EVENT_KEY)}, 256)"
 _GROUP = ["doc_key", *BATCH, "can_fy", "ledger_code", "tcode", "record_status", "salt"]
 
 # A funds packet refuses a line with any F code but the advisory F06, unless the packet is a
@@ -63,11 +66,15 @@ def tally(lines: DataFrame) -> DataFrame:
     )
 
 
+def verdicts(groups: DataFrame, *carry: str) -> DataFrame:
+    """Only what the rules decided, and the columns in ``carry``, without their working."""
+    return groups.selectExpr(*_GROUP, "status", "gained", "keeps_codes", *carry)
+
+
 def spread(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
     """The lines of the given groups with their new status and codes, and the columns in ``carry``."""
-    verdicts = groups.select(*_GROUP, "status", "gained", "keeps_codes", *carry)
     return (
-        join_group(lines.withColumns(cols(salt=LINE_SALT)), verdicts, _GROUP)
+        join_group(lines.withColumns(cols(salt=LINE_SALT)), verdicts(groups, *carry), _GROUP)
         .withColumns(cols(record_status="status", error_codes=f"IF(keeps_codes, {ERROR_CODES} || gained, gained)"))
         .drop("salt", "status", "gained", "keeps_codes")
     )
@@ -76,7 +83,9 @@ def spread(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
 def propagate_errors(groups: DataFrame) -> DataFrame:
     """A failed line fails the live lines of its document and year; ``cause_line_id`` names it."""
     first_failed = _in_document("min(IF(status = 'E', first_line_id, NULL))", "can_fy")
-    blamed = groups.withColumns(cols(cause_line_id=f"IF(status IN ('N', 'V', 'P') AND can_fy IS NOT NULL, {first_failed}, NULL)"))
+    blamed = groups.withColumns(
+        cols(cause_line_id=f"IF(status IN ('N', 'V', 'P') AND can_fy IS NOT NULL, {first_failed}, NULL)")
+    )
     return _fail(blamed, "cause_line_id IS NOT NULL", "TXN018", replacing=True)
 
 
@@ -85,7 +94,9 @@ def check_amounts(groups: DataFrame, codes: Codes) -> DataFrame:
 
     Adds ``lowest_sum``, ``highest_sum`` and ``amounts_outcome``, which is null without new lines.
     """
-    summed = groups.withColumns(cols(tcode_sum=f"CAST({_in_document('sum(counted_amount)', 'tcode')} AS {MONEY_TOTAL})"))
+    summed = groups.withColumns(
+        cols(tcode_sum=f"CAST({_in_document('sum(counted_amount)', 'tcode')} AS {MONEY_TOTAL})")
+    )
     compared = summed.withColumns(
         cols(
             has_new=_in_document("bool_or(status = 'N')"),
@@ -145,16 +156,19 @@ def funds_requests(lines: DataFrame) -> DataFrame:
 
 
 def raise_events(groups: DataFrame) -> DataFrame:
-    """Give ``event_id`` to every line of a document and ledger that has valid, ``submitted`` lines."""
-    has_valid = _in_document("bool_or(status = 'V')", "ledger_code")
-    # The lengths keep two different keys from spelling the same text.
-    key = "concat_ws(':', length(file_name), file_name, length(batch_number), batch_number, ledger_code, doc_key)"
-    return groups.withColumns(cols(submitted="status = 'V'", new_event_id=f"IF({has_valid}, sha2({key}, 256), NULL)"))
+    """Mark valid lines as ``submitted``, and all of their document and ledger as ``has_event``."""
+    return groups.withColumns(
+        cols(
+            submitted="status = 'V'",
+            has_event=_in_document("bool_or(status = 'V')", "ledger_code"),
+            event_failed=_in_document("bool_or(status = 'V' AND event_refused)", "ledger_code"),
+        )
+    )
 
 
 def stamp_events(lines: DataFrame) -> DataFrame:
-    """Move a spread ``new_event_id`` into ``event_id``; a line without one keeps what it had."""
-    return lines.withColumns(cols(event_id="coalesce(new_event_id, event_id)")).drop("new_event_id")
+    """Turn a spread ``has_event`` into the ``event_id``; a line without an event keeps what it had."""
+    return lines.withColumns(cols(event_id=f"IF(has_event, {_EVENT_ID}, event_id)")).drop("has_event")
 
 
 def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData) -> DataFrame:
@@ -165,8 +179,8 @@ def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData)
         event_type="attribute3",
     )
     events = (
-        groups.where("new_event_id IS NOT NULL")
-        .groupBy(*EVENT_KEY, "new_event_id")
+        groups.where("has_event")
+        .groupBy(*EVENT_KEY)
         .agg(
             *named(
                 valid_lines="sum(IF(submitted, line_count, 0))",
@@ -178,7 +192,7 @@ def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData)
     )
     return master.attach(events, event_types, "batch_number").selectExpr(
         *EVENT_KEY,
-        "new_event_id AS event_id",
+        f"{_EVENT_ID} AS event_id",
         "posting_date AS event_date",
         "event_type",
         "valid_lines",
@@ -187,19 +201,19 @@ def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData)
     )
 
 
-def apply_posting_results(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
-    """Post the submitted lines, or fail them by the accounting system's replies.
-
-    A refused event fails its document, a transfer error the whole batch and a funds packet only
-    its own line. ``groups`` has been through :func:`raise_events`.
-    """
-    refused_event = _in_document("bool_or(submitted AND event_refused)", "ledger_code")
-    judged = _fail(groups.withColumns(cols(event_failed=refused_event)), "event_failed", "EVENT")
+def apply_replies(groups: DataFrame) -> DataFrame:
+    """After :func:`raise_events`: a refused event fails its document, and a transfer error its batch."""
     stopped = groups.where("submitted AND transfer_refused").groupBy(*BATCH).agg(*named(transfer_failed="count(*) > 0"))
-    judged = _fail(join_group(judged, stopped, BATCH, "left"), "transfer_failed", "TRANSFER")
+    return _fail(
+        join_group(_fail(groups, "event_failed", "EVENT"), stopped, BATCH, "left"), "transfer_failed", "TRANSFER"
+    )
+
+
+def post_lines(lines: DataFrame) -> DataFrame:
+    """Post what is still valid, but fail each line, spread with ``submitted``, that a funds packet refuses."""
     refused = f"submitted AND {_PACKET_REFUSED}"
     outcome = cols(
         record_status=f"CASE WHEN {refused} THEN 'E' WHEN record_status = 'V' THEN 'P' ELSE record_status END",
         error_codes=f"IF({refused}, array_append(error_codes, 'TXN029'), error_codes)",
     )
-    return spread(lines, judged, "submitted", *carry).withColumns(outcome).drop("submitted")
+    return lines.withColumns(outcome).drop("submitted")

@@ -29,8 +29,12 @@ def with_file_message(files: DataFrame, master: MasterData) -> DataFrame:
 def render_error_report(lines: DataFrame, master: MasterData) -> DataFrame:
     """One readable ``message`` per failed line. A code without a template stands for itself."""
     catalogue = master.first_lookup("MESSAGE", "code", entry="struct(description AS template, attribute1 AS level)")
-    text = _fill("catalogue[code].template", {"FILE_NAME": "file_name", "BATCH_NUMBER": "batch_number", "DOCUMENT": "doc_key"})
-    level = first_label(*((name, f"exists(error_codes, code -> catalogue[code].level = '{name}')") for name in ("File", "Line")))
+    text = _fill(
+        "catalogue[code].template", {"FILE_NAME": "file_name", "BATCH_NUMBER": "batch_number", "DOCUMENT": "doc_key"}
+    )
+    level = first_label(
+        *((name, f"exists(error_codes, code -> catalogue[code].level = '{name}')") for name in ("File", "Line"))
+    )
     return (
         lines.where("record_status = 'E' AND array_size(error_codes) > 0")
         .withColumn("catalogue", catalogue.selectExpr("map_from_entries(collect_list(struct(code, entry)))").scalar())
@@ -65,7 +69,9 @@ def resolve_error_policy(lines: DataFrame, master: MasterData) -> DataFrame:
     )
     document = ["doc_key", *BATCH, "can_fy"]
     failed = lines.where("record_status = 'E'")
-    errors = master.attach(failed.selectExpr(*document, "explode(error_codes) AS code"), by_feeder, ["code", "batch_number"])
+    errors = master.attach(
+        failed.selectExpr(*document, "explode(error_codes) AS code"), by_feeder, ["code", "batch_number"]
+    )
     ruled = master.attach(errors, defaults, "code").selectExpr(*document, "coalesce(specific, fallback) AS policy")
     documents = (
         ruled.where("policy.hold OR policy.reject")
@@ -74,7 +80,10 @@ def resolve_error_policy(lines: DataFrame, master: MasterData) -> DataFrame:
     )
     files = ruled.where("policy.file").groupBy(*BATCH).agg(*named(file="count(*) > 0"))
     return join_group(join_group(failed, documents, document, "left"), files, BATCH, "left").selectExpr(
-        "line_id", "file <=> true AS reject_file", "hold <=> true AS hold_document", "reject <=> true AS reject_document"
+        "line_id",
+        "file <=> true AS reject_file",
+        "hold <=> true AS hold_document",
+        "reject <=> true AS reject_document",
     )
 
 

@@ -30,7 +30,11 @@ def find_resent_files(records: DataFrame) -> DataFrame:
     sums = (f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(28,0)))" for start in (1, 16, 31, 46))
     files = materialize(
         placed.groupBy(*file).agg(
-            *named(received_at="max(received_at)", record_count="count(*)", fingerprint=f"concat_ws(' ', {', '.join(sums)})")
+            *named(
+                received_at="max(received_at)",
+                record_count="count(*)",
+                fingerprint=f"concat_ws(' ', {', '.join(sums)})",
+            )
         )
     )
     content = ["fingerprint", "feed", "record_count"]
@@ -76,7 +80,9 @@ def _with_previous_holder(holdings: DataFrame, blocks: int) -> DataFrame:
         .selectExpr("doc_key", "block", "lag(place) OVER (PARTITION BY doc_key ORDER BY block) AS handed_over")
         .where("handed_over IS NOT NULL")
     )
-    return holdings.join(handovers, ["doc_key", "block"], "left").withColumns(cols(previous="coalesce(previous, handed_over)"))
+    return holdings.join(handovers, ["doc_key", "block"], "left").withColumns(
+        cols(previous="coalesce(previous, handed_over)")
+    )
 
 
 def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = FILES_PER_BLOCK) -> DataFrame:
@@ -97,7 +103,9 @@ def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = F
         "block", "place", "place.file_name AS node", "previous.file_name AS parent"
     )
     waves = longest_chains(edges, blocks).withColumnRenamed("node", "file_name")
-    waits = links.groupBy("place.file_name").agg(*named(waits_for="max(previous).file_name", documents="sum(documents)"))
+    waits = links.groupBy("place.file_name").agg(
+        *named(waits_for="max(previous).file_name", documents="sum(documents)")
+    )
     return (
         places.join(waits, "file_name", "left")
         .join(waves, "file_name", "left")

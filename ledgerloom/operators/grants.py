@@ -33,7 +33,9 @@ def _with_organization(transactions: DataFrame, master: MasterData) -> DataFrame
         "lookup_id AS combination_id", f"{organization('lookup_code')} AS combination_org"
     )
     joined = master.attach(master.attach(transactions, by_project, "can"), by_combination, "combination_id")
-    return joined.withColumns(cols(icd=f"CASE WHEN {_IS_HISTORY} THEN project_org WHEN {_IS_FAILED} THEN combination_org ELSE icd END"))
+    return joined.withColumns(
+        cols(icd=f"CASE WHEN {_IS_HISTORY} THEN project_org WHEN {_IS_FAILED} THEN combination_org ELSE icd END")
+    )
 
 
 def reconcile_grants(transactions: DataFrame, journals: DataFrame, master: MasterData) -> DataFrame:
@@ -89,7 +91,9 @@ def reconcile_grants(transactions: DataFrame, journals: DataFrame, master: Maste
 def summarize_grants(ledger: DataFrame) -> DataFrame:
     """Total the reconciliation ledger by year, organization and document type, split by status."""
     net = "IF(increase_or_decrease = '2', -amount, amount)"
-    amounts = {f"{status.lower()}_amount": total(net, f"doc_status = '{status}'") for status in ("Posted", "Unposted", "Error")}
+    amounts = {
+        f"{status.lower()}_amount": total(net, f"doc_status = '{status}'") for status in ("Posted", "Unposted", "Error")
+    }
     return ledger.groupBy("fiscal_year", "icd", "doc_type").agg(
         *named(row_count="count(*)", grant_count="count(DISTINCT grant_number)", **amounts)
     )

@@ -17,7 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of itself and its neighbours."""
     least = edges.groupBy(*named(low="high")).agg(*named(least="min(low)"))
-    return join_group(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+    return join_group(edges, least, ["low"], "left").selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def _block_depths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Walk edges in topological order, holding the depths of one block at a time."""
 
     def as_batch(depths: dict[str, int]) -> pa.RecordBatch:
-        return pa.record_batch({"node": pa.array(depths.keys(), pa.string()), "depth": pa.array(depths.values(), pa.int64())})
+        return pa.record_batch(
+            {"node": pa.array(depths.keys(), pa.string()), "depth": pa.array(depths.values(), pa.int64())}
+        )
 
     current, depths = None, {}
     for batch in batches:

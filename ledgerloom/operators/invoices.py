@@ -26,11 +26,17 @@ CODING = ("project_number", "task_number", "expenditure_type", "expenditure_item
 BALANCING_LINE_NUMBER = 99
 
 
-def merge_items(parents: DataFrame, key: str, items: str, id_field: str, changes: DataFrame, how: str = "inner") -> DataFrame:
+def merge_items(
+    parents: DataFrame, key: str, items: str, id_field: str, changes: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Put changed or new items, given as flat rows with their parent's ``key``, into a list column."""
     item = ", ".join(parents.schema[items].dataType.elementType.names)
     grouped = changes.groupBy(key).agg(*named(changes=f"sort_array(collect_list(struct({item})))"))
-    return parents.join(grouped, key, how).withColumns(cols(**{items: upsert_items(items, "changes", id_field)})).drop("changes")
+    return (
+        parents.join(grouped, key, how)
+        .withColumns(cols(**{items: upsert_items(items, "changes", id_field)}))
+        .drop("changes")
+    )
 
 
 def clear_pay_alone(invoices: DataFrame) -> DataFrame:
@@ -57,7 +63,10 @@ def repair_interface_lines(invoices: DataFrame, orders: DataFrame) -> DataFrame:
         f"tier = 'INTERFACE' AND {IS_CARD_INVOICE} AND NOT import_status <=> 'PROCESSED' AND {refused}"
     ).selectExpr("invoice_id", "exclusive_payment_flag", "inline(interface_lines)")
     outcome = first_label(
-        ("UNMATCHED", "po_number IS NULL"), ("NO_ORDER", "ordered IS NULL"), ("CONFLICT", "several"), otherwise="RECODED"
+        (
+            "UNMATCHED",
+            "po_number IS NULL",
+        ), ("NO_ORDER", "ordered IS NULL"), ("CONFLICT", "several"), otherwise="RECODED"
     )
     repaired = cols(
         outcome=outcome,
@@ -83,7 +92,9 @@ def _new_dist(run: Run, overrides: Mapping[str, str], dist_fields: list[str]) ->
     return ["source.dist_id AS source_dist_id", *(f"{value} AS {name}" for name, value in values.items())]
 
 
-def rebook_final_match_holds(invoices: DataFrame, orders: DataFrame, transactions: DataFrame, period: str, run: Run) -> DataFrame:
+def rebook_final_match_holds(
+    invoices: DataFrame, orders: DataFrame, transactions: DataFrame, period: str, run: Run
+) -> DataFrame:
     """New dists that free invoices held for being matched to a finally closed shipment.
 
     Each held dist gets a REVERSAL and, if its amount is positive, an unmatched REBOOKING. A dist
@@ -91,7 +102,13 @@ def rebook_final_match_holds(invoices: DataFrame, orders: DataFrame, transaction
     """
     closed = orders.selectExpr("inline(shipments)").where("closed_code = 'FINALLY CLOSED'").select("line_location_id")
     held_shipments = (
-        _holds_in_period(invoices, transactions, period, run.codes.card_program, "hold_code = 'FINAL MATCHING' AND release_code IS NULL")
+        _holds_in_period(
+            invoices,
+            transactions,
+            period,
+            run.codes.card_program,
+            "hold_code = 'FINAL MATCHING' AND release_code IS NULL",
+        )
         .join(closed, "line_location_id", "left_semi")
         .select("invoice_id", "line_location_id")
     )
@@ -102,7 +119,10 @@ def rebook_final_match_holds(invoices: DataFrame, orders: DataFrame, transaction
         .selectExpr("invoice_id", "last_line", "explode(dists) AS source")
         .selectExpr("*", "source.dist_id", "source.po_distribution_id")
         .where("coalesce(source.reversal_flag, 'N') = 'N'")
-        .join(orders.selectExpr("inline(distributions)").select("po_distribution_id", "line_location_id"), "po_distribution_id")
+        .join(
+            orders.selectExpr("inline(distributions)").select("po_distribution_id", "line_location_id"),
+            "po_distribution_id",
+        )
         .join(held_shipments, ["invoice_id", "line_location_id"], "left_semi")
         .join(reversed_before, ["invoice_id", "dist_id"], "left_anti")
     )
@@ -110,8 +130,9 @@ def rebook_final_match_holds(invoices: DataFrame, orders: DataFrame, transaction
     def by_kind(reversal: str, rebooking: str = "NULL") -> str:
         return f"IF(kind = 'REVERSAL', {reversal}, {rebooking})"
 
+    reversals_first = "PARTITION BY invoice_id ORDER BY kind = 'REBOOKING', source.dist_id"
     overrides = {
-        "line_number": "last_line + row_number() OVER (PARTITION BY invoice_id ORDER BY kind = 'REBOOKING', source.dist_id)",
+        "line_number": f"last_line + row_number() OVER ({reversals_first})",
         "amount": by_kind("-source.amount", "source.amount"),
         "quantity_invoiced": by_kind("-source.quantity_invoiced"),
         "pa_quantity": by_kind("-source.pa_quantity", "source.pa_quantity"),
@@ -149,7 +170,9 @@ def balance_variance(invoices: DataFrame, run: Run) -> DataFrame:
     largest = "array_max(transform(filter(dists, d -> d.amount IS NOT NULL), d -> struct(d.amount, d AS dist))).dist"
     off = (
         invoices.where(HAS_VARIANCE_HOLD)
-        .selectExpr("invoice_id", f"CAST(invoice_amount - {DIST_TOTAL} AS {MONEY_TOTAL}) AS gap", f"{largest} AS source")
+        .selectExpr(
+            "invoice_id", f"CAST(invoice_amount - {DIST_TOTAL} AS {MONEY_TOTAL}) AS gap", f"{largest} AS source"
+        )
         .where("gap <> 0")
     )
     dist = off.schema["source"].dataType
@@ -163,7 +186,9 @@ def balance_variance(invoices: DataFrame, run: Run) -> DataFrame:
     return off.selectExpr("invoice_id", *_new_dist(run, overrides, dist.names))
 
 
-def cap_billed_quantity(orders: DataFrame, invoices: DataFrame, transactions: DataFrame, period: str, program: str) -> DataFrame:
+def cap_billed_quantity(
+    orders: DataFrame, invoices: DataFrame, transactions: DataFrame, period: str, program: str
+) -> DataFrame:
     """The shipments behind the period's quantity holds, billed for no more than was ordered."""
     unresolved = "hold_code = 'QTY ORD' AND NOT status_flag <=> 'R'"
     held = _holds_in_period(invoices, transactions, period, program, unresolved).select("line_location_id").distinct()

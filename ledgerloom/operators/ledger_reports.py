@@ -27,7 +27,10 @@ _UNSPENT = f"CAST(obligated - paid AS {MONEY_TOTAL})"
 
 
 def _obligated_and_paid(codes: Codes) -> dict[str, str]:
-    return {"obligated": total(where=f"tcode = {lit(codes.obligation)}"), "paid": total(where=is_in("tcode", codes.payments))}
+    return {
+        "obligated": total(where=f"tcode = {lit(codes.obligation)}"),
+        "paid": total(where=is_in("tcode", codes.payments)),
+    }
 
 
 def open_obligations(ledger: DataFrame, run: Run) -> DataFrame:

@@ -48,8 +48,8 @@ def reject_documents(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def reset_lines(lines: DataFrame, include_posted: bool = False) -> DataFrame:
     """Make the lines new again and clear their errors; adds ``old_status`` and ``was_reset``.
 
-    Rejected lines stay rejected. So do posted lines stay posted, unless ``include_posted`` says
-    that they are meant to be posted a second time.
+    Rejected lines stay as they are. So do posted ones, unless ``include_posted`` says that they
+    are meant to be posted a second time.
     """
     resets = f"NOT {is_in('record_status', 'R' if include_posted else 'PR')}"
     return lines.withColumns(

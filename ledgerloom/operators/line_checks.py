@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.accounts import with_year
 from ledgerloom.functions.fiscal import fiscal_year_end
-from ledgerloom.functions.sql import cols, first_label, lit, named, present
+from ledgerloom.functions.sql import cols, first_label, lit, named
 from ledgerloom.functions.text import blank
 from ledgerloom.operators.derivation import with_spending_year
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
@@ -26,13 +26,18 @@ MISSING = {
 }
 
 
+def _listed(*errors: str) -> str:
+    """The errors that are not null, joined by commas; null if there are none."""
+    return f"nullif(concat_ws(',', {', '.join(errors)}), '')"
+
+
 def _unless_blank(column: str, *cases: tuple[str | None, str], otherwise: str | None = None) -> str:
     return first_label((None, blank(column)), *cases, otherwise=otherwise)
 
 
 def check_required_fields(lines: DataFrame) -> DataFrame:
-    """Add ``missing``, the list of errors for blank mandatory fields."""
-    return lines.withColumns(cols(missing=present(*MISSING.values())))
+    """Add ``missing``, the errors for blank mandatory fields, joined by commas."""
+    return lines.withColumns(cols(missing=_listed(*MISSING.values())))
 
 
 def check_codes(lines: DataFrame, master: MasterData) -> DataFrame:
@@ -134,7 +139,11 @@ def check_fund_exists(lines: DataFrame, master: MasterData) -> DataFrame:
     def parts(fund: str, kind: str) -> list[str]:
         return [f"substr({fund}, 1, 6) AS stem", f"substr({fund}, 12, 2) AS suffix", f"substr({fund}, 11, 1) AS {kind}"]
 
-    funds = master.lookups("FUND").where("length(lookup_code) >= 13").selectExpr("lookup_code", *parts("lookup_code", "kind"))
+    funds = (
+        master.lookups("FUND")
+        .where("length(lookup_code) >= 13")
+        .selectExpr("lookup_code", *parts("lookup_code", "kind"))
+    )
     projects = master.projects.selectExpr("can", *parts("account_string", "wanted_kind"))
     counts = (
         master.attach(projects, funds, ["stem", "suffix"], "inner")
@@ -155,7 +164,7 @@ def check_fund_exists(lines: DataFrame, master: MasterData) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame, master: MasterData) -> DataFrame:
-    """Run every check and add ``line_errors``, the list of all that a line fails.
+    """Run every check and add ``line_errors``, all that a line fails, joined by commas.
 
     The columns that the checks resolve, such as the transaction code's setup, stay on the lines.
     """
@@ -169,7 +178,7 @@ def validate_lines(lines: DataFrame, master: MasterData) -> DataFrame:
         check_task,
     ):
         lines = check(lines, master)
-    errors = present(
+    errors = _listed(
         MISSING["expenditure_item_date"],
         first_label(("NO_PERIOD", "expenditure_item_date IS NOT NULL AND NOT in_regular_period")),
         MISSING["document_number"],

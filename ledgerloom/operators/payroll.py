@@ -32,7 +32,9 @@ def split_payroll(numbered: DataFrame) -> dict[str, DataFrame]:
 
     def sliced(kind: str, layout: Layout) -> DataFrame:
         return numbered.where(kind).selectExpr(
-            "file_name", "record_no", "substr(record_text, 1, 1) AS record_type", "'N' AS record_status", *fields(layout)
+            "file_name", "record_no", "substr(record_text, 1, 1) AS record_type", "'N' AS record_status", *fields(
+                layout
+            )
         )
 
     known = " OR ".join((IS_FILE_HEADER, IS_HEADER, IS_DETAIL, IS_TRAILER))

@@ -34,9 +34,15 @@ def check_batch_setup(lines: DataFrame, master: MasterData) -> DataFrame:
     settings = master.sole(master.lookups("SETUP", active=True), "setting", value="meaning")
     all_set = f"count_if({is_in('setting', REQUIRED_SETTINGS)} AND value IS NOT NULL) = {len(REQUIRED_SETTINGS)}"
     batches = assign_posting_period(
-        lines, master, line_count="count(*)", new_lines="count_if(record_status = 'N')", waiting=f"bool_or({IS_WAITING})"
+        lines,
+        master,
+        line_count="count(*)",
+        new_lines="count_if(record_status = 'N')",
+        waiting=f"bool_or({IS_WAITING})",
+    )
+    outcome = first_label(
+        ("CLOSED", "posting_date IS NULL"), ("READY", "has_settings AND has_rules"), otherwise="NO_SETUP"
     )
-    outcome = first_label(("CLOSED", "posting_date IS NULL"), ("READY", "has_settings AND has_rules"), otherwise="NO_SETUP")
     return (
         batches.where("waiting")
         .withColumns(
@@ -90,8 +96,10 @@ def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData,
     # The amount and funds checks fail whole documents, so errors need propagating only before them.
     groups = documents.propagate_errors(documents.tally(checked))
     groups = documents.check_funds(documents.check_amounts(groups, master.codes), master)
-    groups = materialize(documents.raise_events(groups))
-    posted = documents.apply_posting_results(checked, groups, "asks_funds", "new_event_id")
+    facts = (*documents.EVENT_FACTS, "asks_funds", "event_failed", "transfer_refused")
+    decided = measure(documents.verdicts(documents.raise_events(groups), *facts))
+    replied = decided.for_join(documents.apply_replies(decided.rows))
+    posted = documents.post_lines(documents.spread(checked, replied, "submitted", "asks_funds", "has_event"))
     judged = posted.unionByName(others.where("outcome IS NOT NULL"), allowMissingColumns=True)
     judged = materialize(documents.with_funds_request_flag(documents.stamp_events(judged)))
 
@@ -101,7 +109,7 @@ def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData,
     if was_reset:
         still_live = still_live.unionByName(newly_posted.where("old_status NOT IN ('N', 'V')").select(*ledger.columns))
     reversals = _numbered(suspense_reversals(newly_posted, still_live, master), ledger)
-    return Posting(judged, reversals, documents.accounting_events(groups, batches, master))
+    return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
 
 
 def _same_failures(one: Measured, other: Measured) -> bool:
@@ -127,8 +135,9 @@ def post_staged_files(
         checked = replay.apply(failures)
         groups = documents.check_amounts(documents.propagate_errors(documents.tally(checked)), master.codes)
         groups = documents.raise_events(groups.withColumns(cols(status="IF(status = 'N', 'V', status)")))
-        groups = measure(groups.withColumns(cols(status="IF(submitted, 'P', status)")))
-        spread = documents.stamp_events(documents.spread(checked, groups.for_join(), "new_event_id"))
+        groups = groups.withColumns(cols(status="IF(submitted, 'P', status)"))
+        decided = measure(documents.verdicts(groups, *documents.EVENT_FACTS))
+        spread = documents.stamp_events(documents.spread(checked, decided.for_join(), "has_event"))
         judged = materialize(spread.unionByName(others))
         posted = judged.where("record_status = 'P'")
         reversals = suspense_reversals(posted, ledger, master, staged=posted, in_sequence=in_sequence)
@@ -142,4 +151,4 @@ def post_staged_files(
         if not known.count or _same_failures(failures, revised := replay.failures(known.for_join())):
             break
         failures = revised
-    return Posting(judged, _numbered(reversals, judged), documents.accounting_events(groups.rows, batches, master))
+    return Posting(judged, _numbered(reversals, judged), documents.accounting_events(decided.rows, batches, master))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, is_in, lit
+from ledgerloom.functions.sql import cols, is_in, lit, none_null
 
 # Statuses of items that are no longer sold, spelled exactly as the inventory does.
 RETIRED_STATUSES = ("OBSOLETE", "Inactive", "DISCONT'D")
@@ -13,15 +13,11 @@ def item_prices(items: DataFrame, org_code: int) -> DataFrame:
 
     That is the latest update of the item or its price list lines, and null if it is on no list.
     """
-    listed = "l.product_attribute = 'PRICING_ATTRIBUTE1' AND l.line_updated IS NOT NULL AND l.attribute_updated IS NOT NULL"
+    listed = f"l.product_attribute = 'PRICING_ATTRIBUTE1' AND {none_null('l.line_updated', 'l.attribute_updated')}"
+    updates = f"transform(list_lines, l -> IF({listed}, greatest(l.line_updated, l.attribute_updated), NULL))"
     return (
         items.where(f"org_code = {lit(org_code)} AND NOT {is_in('item_status', RETIRED_STATUSES)}")
-        .withColumns(
-            cols(
-                quote="get(filter(prices, p -> p.uom = uom), 0)",
-                list_change=f"array_max(transform(list_lines, l -> IF({listed}, greatest(l.line_updated, l.attribute_updated), NULL)))",
-            )
-        )
+        .withColumns(cols(quote="get(filter(prices, p -> p.uom = uom), 0)", list_change=f"array_max({updates})"))
         .selectExpr(
             "item_id",
             "org_code",

@@ -15,12 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.functions.lines import COUNTED_AMOUNT, obligation_feeder
-from ledgerloom.functions.sql import NO_STRINGS, cols, is_in, lit, named, present
+from ledgerloom.functions.lines import BALANCE_KEY, BATCH, COUNTED_AMOUNT, obligation_feeder
+from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, is_in, lit, named, present
 from ledgerloom.operators import turns
 from ledgerloom.operators.balances import Balances, Pool, Rule, contributions, figures, rules
 from ledgerloom.operators.line_checks import validate_lines
-from ledgerloom.operators.master_data import MasterData
+from ledgerloom.operators.master_data import MasterData, with_tcode_setup
 from ledgerloom.operators.scale import Measured, materialize, measure, running_count
 from ledgerloom.settings import Codes
 from ledgerloom.sources.tables import BLOCK_BITS
@@ -28,8 +28,20 @@ from ledgerloom.sources.tables import BLOCK_BITS
 STRETCH_LINES = 50_000
 
 _STRETCH = ["chain", "stretch"]
-_READ_BY_RULES = """line_id, file_name, batch_number, record_status, document_number, can, can_fy, new_fy,
-    object_class, tcode, balance_flag, paired_tcode, reverse_code, amount, line_errors"""
+_READ_BY_RULES = (
+    *BATCH,
+    *BALANCE_KEY,
+    "line_id",
+    "record_status",
+    "line_errors",
+    "document_number",
+    "tcode",
+    "reverse_code",
+    "amount",
+    "new_fy",
+    "balance_flag",
+    "paired_tcode",
+)
 
 
 def _status_if_clean(codes: Codes) -> str:
@@ -117,25 +129,23 @@ class Replay:
         names = list(figures(master.codes))
         if in_sequence:
             # Lines that failed at staging still decide what their document posts.
-            taking_part, scope = lines, obligation_feeder(master.codes)
+            taking_part, scope = lines, [obligation_feeder(master.codes)]
             self._matters = "line_id <= last_tested"
             spans_files = "min(file_name) <> max(file_name)"
         else:
-            taking_part, scope = lines.where("record_status = 'N'"), "file_name, batch_number"
+            taking_part, scope = lines.where("record_status = 'N'"), BATCH
             self._matters = "line_id BETWEEN first_failed AND last_tested AND (tested OR fails)"
             spans_files = "false"
 
-        balances = Balances(ledger, taking_part, master.codes, unstored)
-        self._snapshot = materialize(
-            balances.attach(validate_lines(taking_part, master), names)
-            .withColumns(cols(clean="record_status = 'N' AND array_size(line_errors) = 0"))
-            .selectExpr(
-                f"struct({_READ_BY_RULES}, clean, {', '.join(names)}) AS line",
-                f"to_json(array(doc_key, {scope})) AS chain",
-                f"clean AND ({' OR '.join(rule.applies for rule in every_rule)}) AS tested",
-                f"NOT clean OR {' OR '.join(rule.fails for rule in every_rule)} AS fails",
-            )
-            .select("line.*", "chain", "tested", "fails")
+        under_a_rule = " OR ".join(rule.applies for rule in every_rule)
+        balances = Balances(ledger, with_tcode_setup(taking_part, master).where(under_a_rule), master.codes, unstored)
+        figured = balances.attach(validate_lines(taking_part, master), names)
+        self._snapshot = materialize(figured.selectExpr(*_READ_BY_RULES, *names)).selectExpr(
+            "*",
+            f"{composite_key('doc_key', *scope)} AS chain",
+            "record_status = 'N' AND line_errors IS NULL AS clean",
+            f"clean AND ({under_a_rule}) AS tested",
+            f"NOT clean OR {' OR '.join(rule.fails for rule in every_rule)} AS fails",
         )
         self._chains = measure(
             self._snapshot.groupBy("chain")
@@ -164,14 +174,20 @@ class Replay:
 
         def steps(where: str) -> DataFrame:
             return contested.where(where).selectExpr(
-                "chain", "CAST(NULL AS BIGINT) AS stretch", "line_id", f"{step} AS step", "CAST(NULL AS BINARY) AS opening"
+                "chain",
+                "CAST(NULL AS BIGINT) AS stretch",
+                "line_id",
+                f"{step} AS step",
+                "CAST(NULL AS BINARY) AS opening",
             )
 
         results = _take_turns(steps(f"length <= {self._stretch_lines}"), self._codes)
         if self._chains.figures["longest"] > self._stretch_lines:
             long_chains = steps(f"length > {self._stretch_lines}")
             results = results.unionByName(_take_turns_in_stretches(long_chains, self._codes, self._stretch_lines))
-        invalid = self._snapshot.where("record_status = 'N' AND NOT clean").selectExpr("line_id", "line_errors AS earned")
+        invalid = self._snapshot.where("record_status = 'N' AND NOT clean").selectExpr(
+            "line_id", "split(line_errors, ',') AS earned"
+        )
         return measure(invalid.unionByName(results.where("earned IS NOT NULL").select("line_id", "earned")))
 
     def apply(self, failures: Measured) -> DataFrame:

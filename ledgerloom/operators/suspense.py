@@ -24,7 +24,11 @@ def _with_lowest_other(
     """
     key = ["schedule_number", "suspense_tcode", *scope]
     candidates = lines.where(f"{IS_LIVE} AND schedule_number IS NOT NULL AND trigger_line_id IS NULL").selectExpr(
-        "schedule_number", "tcode AS suspense_tcode", *scope, "line_id", f"struct(line_id, {', '.join(_FROM_MATCH)}) AS line"
+        "schedule_number",
+        "tcode AS suspense_tcode",
+        *scope,
+        "line_id",
+        f"struct(line_id, {', '.join(_FROM_MATCH)}) AS line",
     )
     lowest_two = (
         master.attach(candidates, master.tcodes.select("suspense_tcode"), "suspense_tcode", "left_semi")

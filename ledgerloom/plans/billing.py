@@ -4,21 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, lit, named
+from ledgerloom.functions.sql import lit
 from ledgerloom.operators import billing
 from ledgerloom.operators.errors import render_error_report
 from ledgerloom.operators.file_relations import file_overlaps
 from ledgerloom.operators.lifecycle import OVERALL_RETURN_CODE
-from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.scale import Measured, materialize, measure
-from ledgerloom.plans.common import Outcome, master_data, stamped, unregistered
+from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.plans.interface import error_report_change
 from ledgerloom.plans.staging import last_line_id, records_of
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.tables import as_stored_lines
-from ledgerloom.sources.warehouse import Append, Change, Merge, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
 
 # Lines that come straight from a file have no replies from the funds and accounting systems.
 SKIPPED_CHECKS = "funds,posting"
@@ -38,24 +37,29 @@ class BillingRun:
         return self.files.figures["return_code"]
 
 
-def pending_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Leave out the files already processed. A rejected file may come again under its name."""
+def files_seen(warehouse: Warehouse) -> DataFrame | None:
+    """The files not to process again. A rejected one may come again, corrected, under its name."""
     register = warehouse.find("billing_files")
     if register is None:
-        return records
-    arrivals = records.groupBy("file_name").agg(*named(arrived_at="max(received_at)"))
-    return unregistered(records, register.join(arrivals, "file_name").where("file_error IS NULL OR received_at >= arrived_at"))
+        return None
+    return register.selectExpr("file_name", "nvl2(file_error, received_at, NULL) AS seen_until")
 
 
 def process_records(
-    warehouse: Warehouse, run: Run, master: MasterData, records: DataFrame, ledger_code: int, in_sequence: bool = False
+    warehouse: Warehouse,
+    run: Run,
+    records: DataFrame,
+    ledger_code: int,
+    in_sequence: bool = False,
+    keep_unprocessed: bool = False,
 ) -> BillingRun:
     """Validate, stage, check and post the files among ``records``.
 
-    Rejected files stay in staging and orphan details go to the archive as failed. Unprocessed
-    lines wait in the interface; all others are archived with their batch.
+    Rejected files stay in staging and orphan details go to the archive as failed. All other lines
+    are archived with their batch, except that with ``keep_unprocessed`` the lines of a batch that
+    lacks ledger setup wait in the interface.
     """
-    ledger = warehouse.ledger()
+    ledger, master = warehouse.ledger(), master_data(warehouse, run)
     files = measure(billing.validate_files(records))
     staged = materialize(billing.stage_lines(records, files, master, run, ledger_code, last_line_id(ledger)))
     posting = post_staged_files(staged, ledger, master, in_sequence)
@@ -63,24 +67,29 @@ def process_records(
     summary = measure(
         billing.summarize_files(files.rows, lines, master),
         return_code=OVERALL_RETURN_CODE,
-        unprocessed="count_if(total_lines > posted_lines + failed_lines)",
+        unprocessed="bool_or(unprocessed_lines > 0)",
     )
 
-    status = "CASE WHEN total_lines > posted_lines + failed_lines THEN 'U' WHEN return_code = 0 THEN 'P' ELSE 'E' END"
-    batches = billing.batch_rows(summary.rows, run, status)
-    finished = posting.lines.where("record_status <> 'U'").unionByName(posting.reversals, allowMissingColumns=True)
-    register = summary.rows.select(*billing.FILE_SUMMARY, "received_at").withColumns(cols(skipped_checks=lit(SKIPPED_CHECKS)))
-    changes = {
-        "archive_lines": Append(as_stored_lines(finished, "ARCHIVE")),
-        "archive_batches": Append(batches.where("batch_status <> 'U'")),
+    changes: dict[str, Change] = {}
+    finished_lines, finished_files = posting.lines, summary.rows
+    if keep_unprocessed and summary.figures["unprocessed"]:
+        finished_lines, finished_files = posting.lines.where("record_status <> 'U'"), summary.rows.where(
+            "unprocessed_lines = 0"
+        )
+        changes["interface_lines"] = Append(as_stored_lines(lines.where("record_status = 'U'"), "INTERFACE"))
+        changes["interface_batches"] = Append(billing.batch_rows(summary.rows.where("unprocessed_lines > 0"), run))
+
+    others = warehouse.table("billing_staging").join(files.for_join(), "file_name", "left_anti")
+    register = summary.rows.selectExpr(*billing.FILE_SUMMARY, "received_at", f"{lit(SKIPPED_CHECKS)} AS skipped_checks")
+    archived = finished_lines.unionByName(posting.reversals, allowMissingColumns=True)
+    changes |= {
+        "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
+        "archive_batches": Append(billing.batch_rows(finished_files, run)),
         "accounting_events": Append(stamped(posting.events, run)),
         "billing_files": Append(stamped(register, run)),
-        "billing_staging": Merge(records_of(records, files, "NOT (accepted OR orphaned)"), ["file_name"]),
+        "billing_staging": Replace(records_of(records, files, "NOT (accepted OR orphaned)").unionByName(others)),
         "file_overlaps": Append(stamped(file_overlaps(staged, files), run)),
     }
-    if summary.figures["unprocessed"]:
-        changes["interface_lines"] = Append(as_stored_lines(lines.where("record_status = 'U'"), "INTERFACE"))
-        changes["interface_batches"] = Append(batches.where("batch_status = 'U'"))
     return BillingRun(lines, summary, changes)
 
 
@@ -90,22 +99,21 @@ def process_feeder_files(warehouse: Warehouse, run: Run, inbox: Inbox, ledger_co
     Documents that several of the files share are listed in ``file_overlaps``, since each of
     those files saw the whole balance. The report has every line of the accepted files.
     """
-    records = pending_records(warehouse, inbox.read(warehouse.spark))
-    processed = process_records(warehouse, run, master_data(warehouse, run), records, ledger_code)
+    processed = process_records(warehouse, run, inbox.read(warehouse.spark, files_seen(warehouse)), ledger_code)
     return Outcome(processed.lines, warehouse.publish("process_feeder_files", processed.changes), processed.return_code)
 
 
 def run_scheduled_billing(warehouse: Warehouse, run: Run, inbox: Inbox, ledger_code: int = 1) -> Outcome:
     """Post the new billing files and publish an error report of their file and line messages.
 
-    The report has one row per file with its counts and return code.
+    Unprocessed lines stay in the interface. The report has each file's counts and return code.
     """
-    master = master_data(warehouse, run)
-    records = pending_records(warehouse, inbox.read(warehouse.spark))
-    processed = process_records(warehouse, run, master, records, ledger_code)
+    records = inbox.read(warehouse.spark, files_seen(warehouse))
+    processed = process_records(warehouse, run, records, ledger_code, keep_unprocessed=True)
     file_errors = processed.files.rows.where("file_error IS NOT NULL").selectExpr(
         "file_name", "1 AS error_count", "'File' AS error_level", "coalesce(file_message, file_error) AS message"
     )
-    errors = render_error_report(processed.lines, master).unionByName(file_errors, allowMissingColumns=True)
-    counts = warehouse.publish("run_scheduled_billing", {**processed.changes, **error_report_change(errors, run)})
+    line_errors = render_error_report(processed.lines, master_data(warehouse, run))
+    report = error_report_change(line_errors.unionByName(file_errors, allowMissingColumns=True), run)
+    counts = warehouse.publish("run_scheduled_billing", processed.changes | report)
     return Outcome(processed.files.rows.select(*billing.FILE_SUMMARY), counts, processed.return_code)

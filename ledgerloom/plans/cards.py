@@ -68,7 +68,10 @@ def resolve_unapproved_orders(warehouse: Warehouse, run: Run, keys: DataFrame |
     changes, transactions = warehouse.table("card_changes"), warehouse.table("card_transactions")
     listed = transactions if keys is None else transactions.join(keys, "transaction_id", "left_semi")
     chosen = measure(card_orders.find_replacement_orders(changes, listed, warehouse.table("purchase_orders"), master))
-    resolved = materialize(card_orders.resolve_orders(transactions, chosen, run.codes.card_program))
+    relinked = card_orders.relink_orders(transactions, chosen, run.codes.card_program)
+    resolved = materialize(
+        card_orders.unmatch_transactions(relinked, chosen).where("relinked_by IS NOT NULL OR unreconciled")
+    )
     tracked = cards.classify_exceptions(changes.where(card_orders.AWAITS_APPROVAL), transactions, master)
     published = {
         "card_tracking": Append(stamped(tracked, run)),

@@ -28,9 +28,6 @@ def master_data(warehouse: Warehouse, run: Run) -> MasterData:
 
 def stamped(rows: DataFrame, run: Run) -> DataFrame:
     """Add the audit columns: the request, the user and the time of the run."""
-    return rows.withColumns(cols(request_id=f"{lit(run.request_id)}L", created_by=lit(run.user), created_at=lit(run.as_of)))
-
-
-def unregistered(records: DataFrame, register: DataFrame | None) -> DataFrame:
-    """The records of the files that the register does not name, so that no file loads twice."""
-    return records if register is None else records.join(register.select("file_name"), "file_name", "left_anti")
+    return rows.withColumns(
+        cols(request_id=f"{lit(run.request_id)}L", created_by=lit(run.user), created_at=lit(run.as_of))
+    )

@@ -1,8 +1,10 @@
 """Bulk corrections as repeatable jobs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols
+from ledgerloom.functions.sql import Value, cols, lit, named
 from ledgerloom.operators import corrections
 from ledgerloom.operators.scale import materialize, measure
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
@@ -12,25 +14,42 @@ from ledgerloom.sources.warehouse import Append, Merge, Warehouse
 CLEARED_DISPUTE = {"dispute_txn_id": None, "clear_disp_cr_flag": "N"}
 
 
-def clear_credit_disputes(warehouse: Warehouse, run: Run, expected: int = 1) -> Outcome:
-    """Clear the dispute link on card credits that were set to unmatched.
+def apply_guarded_fix(
+    warehouse: Warehouse,
+    run: Run,
+    table: str,
+    key: str,
+    selection: DataFrame,
+    values: Mapping[str, Value],
+    expected: int = 1,
+) -> Outcome:
+    """Set ``values`` on the rows that each fix selects, but only if they number ``expected``.
 
-    Each reason is one fix, kept only if it selects the ``expected`` number of credits. All selected
-    rows are backed up as they were. The report has one row per fix and credit, before and after.
+    ``selection`` has one row per ``fix`` and value of the table's ``key``. All selected rows go to
+    ``<table>_backup`` as they were, and each fix's count and outcome to ``fix_outcomes``; a fix
+    that is refused gives a warning. The report has one row per fix and selected row, as that is
+    left, with the former values in ``old_<column>``.
     """
-    transactions = warehouse.table("card_transactions")
-    selection = corrections.unmatched_credits(transactions, warehouse.find("card_actions"))
-    fixes = measure(corrections.guard_fixes(selection, "action_reason", "transaction_id", expected), refused="count_if(NOT applied)")
-    backup = materialize(transactions.join(fixes.for_join(fixes.rows.select("transaction_id", "changes").distinct()), "transaction_id"))
+    fixes = measure(corrections.guard_fixes(selection, key, expected), refused="count_if(NOT applied)")
+    selected_keys = fixes.for_join(fixes.rows.groupBy(key).agg(*named(changes="bool_or(applied)")))
+    selected = materialize(warehouse.table(table).join(selected_keys, key))
+    outcomes = fixes.rows.selectExpr(f"{lit(table)} AS table_name", "fix", "selected", "applied").distinct()
     changes = {
-        "card_transactions_backup": Append(stamped(backup.drop("changes"), run)),
-        "card_transactions": Merge(corrections.assign(backup.where("changes"), CLEARED_DISPUTE).drop("changes"), ["transaction_id"]),
-        "fix_outcomes": Append(stamped(fixes.rows.select("action_reason", "selected", "applied").distinct(), run)),
+        f"{table}_backup": Append(stamped(selected.drop("changes"), run)),
+        table: Merge(corrections.assign(selected.where("changes"), values).drop("changes"), [key]),
+        "fix_outcomes": Append(stamped(outcomes, run)),
     }
-    counts = warehouse.publish("clear_credit_disputes", changes)
-    before = backup.drop("changes").join(fixes.for_join(), "transaction_id")
-    before = before.withColumns(cols(old_dispute_txn_id="dispute_txn_id", old_clear_flag="clear_disp_cr_flag"))
-    return Outcome(corrections.assign(before, CLEARED_DISPUTE, "changes"), counts, WARNING if fixes.figures["refused"] else SUCCESS)
+    counts = warehouse.publish("apply_guarded_fix", changes)
+    before = selected.join(fixes.for_join(), key).withColumns(cols(**{f"old_{name}": name for name in values}))
+    return Outcome(
+        corrections.assign(before, values, "changes"), counts, WARNING if fixes.figures["refused"] else SUCCESS
+    )
+
+
+def clear_credit_disputes(warehouse: Warehouse, run: Run) -> Outcome:
+    """Clear the dispute link on card credits that were set to unmatched, one credit per reason."""
+    selection = corrections.unmatched_credits(warehouse.table("card_transactions"), warehouse.find("card_actions"))
+    return apply_guarded_fix(warehouse, run, "card_transactions", "transaction_id", selection, CLEARED_DISPUTE)
 
 
 def reassign_journal_ledger(
@@ -59,5 +78,7 @@ def reassign_journal_ledger(
         headers_updated="count_if(header_selected)",
         lines_updated="coalesce(sum(lines_updated), 0)",
     )
-    counts = warehouse.publish("reassign_journal_ledger", {"journals": Merge(moved.rows.select(*journals.columns), ["header_id"])})
+    counts = warehouse.publish(
+        "reassign_journal_ledger", {"journals": Merge(moved.rows.select(*journals.columns), ["header_id"])}
+    )
     return Outcome(moved.rows, {**counts, **moved.figures})

@@ -54,7 +54,9 @@ def _publish_posting(
     untouched = warehouse.table("interface_lines").join(batches.for_join(), BATCH, "left_anti")
     archived = posting.lines.where(moves).unionByName(posting.reversals, allowMissingColumns=True)
     changes = {
-        "interface_lines": Replace(as_stored_lines(posting.lines.where(f"NOT {moves}"), "INTERFACE").unionByName(untouched)),
+        "interface_lines": Replace(
+            as_stored_lines(posting.lines.where(f"NOT {moves}"), "INTERFACE").unionByName(untouched)
+        ),
         "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
         "funds_requests": Append(stamped(documents.funds_requests(posting.lines), run)),
         "accounting_events": Append(stamped(posting.events, run)),
@@ -89,15 +91,22 @@ def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame
 
 
 def reset_for_reprocessing(
-    warehouse: Warehouse, run: Run, keys: DataFrame | None = None, failed_only: bool = False
+    warehouse: Warehouse,
+    run: Run,
+    keys: DataFrame | None = None,
+    failed_only: bool = False,
+    include_posted: bool = False,
 ) -> Outcome:
     """Make lines new again: by default all of each batch that has a failed or unprocessed line.
 
-    With ``failed_only`` just the failed lines are reset. The report has every selected line.
+    With ``failed_only`` just the failed lines are reset, and with ``include_posted`` even posted
+    ones, which will then post again. The report has every selected line.
     """
     lines = warehouse.interface()
     selected = lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U") if keys is None else keys)
-    reset = materialize(lifecycle.reset_lines(selected.where("record_status = 'E'") if failed_only else selected))
+    reset = materialize(
+        lifecycle.reset_lines(selected.where("record_status = 'E'") if failed_only else selected, include_posted)
+    )
     return Outcome(reset, warehouse.publish("reset_for_reprocessing", _merge(reset.where("was_reset"))))
 
 
@@ -107,7 +116,9 @@ def reject_documents(warehouse: Warehouse, run: Run, keys: DataFrame | None = No
     The report has the lines that changed.
     """
     lines = warehouse.interface()
-    rejected = materialize(lifecycle.reject_documents(lines, lines.where("record_status = 'E'") if keys is None else keys))
+    rejected = materialize(
+        lifecycle.reject_documents(lines, lines.where("record_status = 'E'") if keys is None else keys)
+    )
     return Outcome(rejected, warehouse.publish("reject_documents", _merge(rejected)))
 
 
@@ -142,11 +153,12 @@ def check_funds(warehouse: Warehouse, run: Run) -> Outcome:
 def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
     """Raise one event per document with valid lines, and stamp its id on all the document's lines."""
     lines, master = warehouse.interface(), master_data(warehouse, run)
-    groups = measure(documents.raise_events(documents.tally(lines)).where("new_event_id IS NOT NULL"))
+    raised = documents.raise_events(documents.tally(lines)).where("has_event")
+    groups = measure(documents.verdicts(raised, *documents.EVENT_FACTS))
     events = documents.accounting_events(groups.rows, assign_posting_period(lines, master), master)
     changes = {
         "accounting_events": Merge(stamped(events, run), ["event_id"]),
-        **_merge(documents.stamp_events(documents.spread(lines, groups.for_join(), "new_event_id"))),
+        **_merge(documents.stamp_events(documents.spread(lines, groups.for_join(), "has_event"))),
     }
     counts = warehouse.publish("build_accounting_events", changes)
     return Outcome(warehouse.last_written("accounting_events").select(*events.columns), counts)
@@ -154,5 +166,7 @@ def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
 
 def publish_error_report(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
     """Append the messages of the failed lines of both tiers to the error report."""
-    messages = materialize(render_error_report(lifecycle.select_lines(warehouse.ledger(), keys), master_data(warehouse, run)))
+    messages = materialize(
+        render_error_report(lifecycle.select_lines(warehouse.ledger(), keys), master_data(warehouse, run))
+    )
     return Outcome(messages, warehouse.publish("publish_error_report", error_report_change(messages, run)))

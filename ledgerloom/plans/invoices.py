@@ -80,7 +80,9 @@ def cap_billed_quantity(warehouse: Warehouse, run: Run, period: str) -> Outcome:
     """Lower over-billed quantities behind the period's quantity holds; the report has those shipments."""
     orders, invoices, transactions = map(warehouse.table, ("purchase_orders", "invoices", "card_transactions"))
     shipments = materialize(repairs.cap_billed_quantity(orders, invoices, transactions, period, run.codes.card_program))
-    return Outcome(shipments, warehouse.publish("cap_billed_quantity", {"purchase_orders": _merge_shipments(orders, shipments)}))
+    return Outcome(
+        shipments, warehouse.publish("cap_billed_quantity", {"purchase_orders": _merge_shipments(orders, shipments)})
+    )
 
 
 def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome:
@@ -104,7 +106,9 @@ def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome
         adjustments=f"count_if({fits})",
     )
     gaps = adjustments.for_join(adjustments.rows.selectExpr("invoice_id", "amount AS adjustment"))
-    changed = rebooked.rows.join(gaps, "invoice_id", "left").where("reversals > 0 OR flag_cleared OR adjustment IS NOT NULL")
+    changed = rebooked.rows.join(gaps, "invoice_id", "left").where(
+        "reversals > 0 OR flag_cleared OR adjustment IS NOT NULL"
+    )
     balancing = adjustments.rows.where(fits).withColumns(cols(amount=f"try_cast(amount AS {MONEY})"))
     shipments = measure(
         repairs.cap_billed_quantity(orders, invoices, transactions, period, run.codes.card_program),
@@ -112,7 +116,9 @@ def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome
     )
 
     changes = {
-        "invoices": _merge_invoices(repairs.merge_items(changed, "invoice_id", "dists", "dist_id", balancing, "left"), invoices),
+        "invoices": _merge_invoices(
+            repairs.merge_items(changed, "invoice_id", "dists", "dist_id", balancing, "left"), invoices
+        ),
         "purchase_orders": _merge_shipments(orders, shipments.rows),
     }
     all_fit = adjustments.figures["adjustments"] == adjustments.count

@@ -12,7 +12,7 @@ from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.bank import bank_records, stage_accounts
 from ledgerloom.operators.payroll import split_payroll
 from ledgerloom.operators.scale import materialize, running_count
-from ledgerloom.plans.common import Outcome, stamped, unregistered
+from ledgerloom.plans.common import Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Append, Warehouse
@@ -20,7 +20,7 @@ from ledgerloom.sources.warehouse import Append, Warehouse
 
 def _new_records(warehouse: Warehouse, inbox: Inbox, register: str) -> tuple[DataFrame, DataFrame]:
     """The numbered records of the files not yet loaded, and the register rows for those files."""
-    records = unregistered(inbox.read(warehouse.spark), warehouse.find(register))
+    records = inbox.read(warehouse.spark, seen=warehouse.find(register))
     numbered = materialize(running_count(records, "record_no").select("file_name", "record_no", "record_text"))
     return numbered, numbered.groupBy("file_name").agg(*named(record_count="count(*)"))
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from ledgerloom.operators.prices import item_prices
 from ledgerloom.plans.common import FAILURE, SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.tables import empty_table
 from ledgerloom.sources.warehouse import Replace, Warehouse
 
 SNAPSHOT = "item_prices"
@@ -35,6 +35,5 @@ def snapshot_item_prices(warehouse: Warehouse, run: Run) -> Outcome:
         return_code = FAILURE
     snapshot = warehouse.find(SNAPSHOT)
     if snapshot is None:
-        no_items = warehouse.spark.createDataFrame([], SCHEMAS["stock_items"])
-        snapshot = stamped(item_prices(no_items, run.codes.price_org), run)
+        snapshot = stamped(item_prices(empty_table(warehouse.spark, "stock_items"), run.codes.price_org), run)
     return Outcome(snapshot, {"rows_removed": removed, "rows_written": written}, return_code)

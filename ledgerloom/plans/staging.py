@@ -22,12 +22,14 @@ def records_of(records: DataFrame, files: Measured, where: str) -> DataFrame:
     return records.join(files.for_join(files.rows.where(where).select("file_name")), "file_name", "left_semi")
 
 
-def _leave_staging(warehouse: Warehouse, run: Run, ledger_code: int, where: str) -> tuple[Measured, DataFrame, DataFrame]:
+def _leave_staging(
+    warehouse: Warehouse, run: Run, ledger_code: int, where: str
+) -> tuple[Measured, DataFrame, DataFrame]:
     """The verdicts, the ledger lines of the files that meet the condition, and the records that stay."""
     records = warehouse.table("billing_staging")
     files = measure(billing.validate_files(records))
-    leaving = records_of(records, files, where)
-    lines = billing.stage_lines(leaving, files, master_data(warehouse, run), run, ledger_code, last_line_id(warehouse.ledger()))
+    master, last_id = master_data(warehouse, run), last_line_id(warehouse.ledger())
+    lines = billing.stage_lines(records_of(records, files, where), files, master, run, ledger_code, last_id, where)
     return files, lines, records_of(records, files, f"NOT {where}")
 
 
@@ -39,7 +41,7 @@ def stage_to_interface(warehouse: Warehouse, run: Run, ledger_code: int = 1) ->
     files, lines, staying = _leave_staging(warehouse, run, ledger_code, "accepted")
     changes = {
         "interface_lines": Append(as_stored_lines(lines, "INTERFACE")),
-        "interface_batches": Append(billing.batch_rows(files.rows, run)),
+        "interface_batches": Append(billing.batch_rows(files.rows.selectExpr("*", "'N' AS batch_status"), run)),
         "billing_staging": Replace(staying),
     }
     counts = warehouse.publish("stage_to_interface", changes)

@@ -10,7 +10,9 @@ from ledgerloom.streaming import balances as balance_stream
 
 def _check(spark: SparkSession, folder: str, rule: str, *columns: str) -> DataFrame:
     data = Snapshot(spark, folder)
-    return balances.check_balance_rule(data.new_lines, data.ledger, data.master, rule).selectExpr("line_id", *columns, "error_code")
+    return balances.check_balance_rule(data.new_lines, data.ledger, data.master, rule).selectExpr(
+        "line_id", *columns, "error_code"
+    )
 
 
 def ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,9 @@ def check_receivable_reversal(spark: SparkSession, folder: str) -> DataFrame:
 def replay_line_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The exact errors of each new line, when a failed line leaves the balances at once."""
     data = Snapshot(spark, folder)
-    return replay.replay_line_checks(data.new_lines, data.ledger, data.master).selectExpr("line_id", "record_status", CODES)
+    return replay.replay_line_checks(data.new_lines, data.ledger, data.master).selectExpr(
+        "line_id", "record_status", CODES
+    )
 
 
 def report_open_obligations(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,5 +76,7 @@ def report_uncleared_suspense(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The balances per account code and year once all ledger lines have been streamed."""
     warehouse = scratch_warehouse(spark, folder)
-    balance_stream.stream_ledger_balances(warehouse, RUN, stream_table(spark, folder, "ledger_lines")).awaitTermination()
+    balance_stream.stream_ledger_balances(
+        warehouse, RUN, stream_table(spark, folder, "ledger_lines")
+    ).awaitTermination()
     return warehouse.table("account_balances")

@@ -8,7 +8,8 @@ totals AS (
         count(*) AS line_count
     FROM live WHERE doc_key || can_fy || can || object_class IS NOT NULL GROUP BY ALL),
 subjects AS (
-    SELECT l.*, reverse_code IS NOT DISTINCT FROM '2' AS reversal, attribute1 = 'Y' AS checked, attribute5 AS paired_tcode,
+    SELECT l.*, reverse_code IS NOT DISTINCT FROM '2' AS reversal, attribute1 = 'Y' AS checked,
+        attribute5 AS paired_tcode,
         CASE batch_number WHEN 'Q2' THEN 'Q1' ELSE batch_number END AS obligating,
         CASE batch_number WHEN 'Q1' THEN 'Q2' ELSE batch_number END AS paying
     FROM new_lines l LEFT JOIN tcode_setups ON lookup_code = tcode
@@ -46,7 +47,8 @@ found AS (
     SELECT *, EXISTS (FROM totals t WHERE t.tcode = '050' AND t.batch_number = obligating AND t.doc_key = s.doc_key
         AND t.can = s.can AND t.object_class = s.object_class AND t.can_fy IN (s.can_fy, new_fy)) AS has_obligation
     FROM dated s)
-SELECT line_id, new_fy, has_obligation, CASE WHEN NOT has_obligation AND batch_number <> 'QR' THEN 'TXN014' END AS error_code
+SELECT line_id, new_fy, has_obligation, CASE WHEN NOT has_obligation AND batch_number <> 'QR'
+    THEN 'TXN014' END AS error_code
 FROM found"""
 
 OBLIGATION_BALANCES = f"""WITH {_SUBJECTS}
@@ -102,6 +104,7 @@ WHERE schedule_number IS NOT NULL AND (clears OR tcode = '241') GROUP BY 1"""
 
 ACCOUNT_BALANCES = f"""WITH {LEDGER}
 SELECT can, can_fy, coalesce(sum(signed) FILTER (tcode = '050'), 0)::DECIMAL(28,2) AS obligated,
-    coalesce(sum(signed) FILTER (tcode <> '050'), 0)::DECIMAL(28,2) AS paid, (obligated - paid)::DECIMAL(28,2) AS available,
+    coalesce(sum(signed) FILTER (tcode <> '050'), 0)::DECIMAL(28,2) AS paid,
+        (obligated - paid)::DECIMAL(28,2) AS available,
     count(*) AS line_count, max(created_at) AS last_created_at
 FROM live WHERE can IS NOT NULL AND can_fy IS NOT NULL AND tcode IN ('050', '181', '191') GROUP BY 1, 2"""

@@ -45,5 +45,7 @@ def age_card_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_card_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Stuck requests per day and label once all change requests have been streamed."""
     warehouse = scratch_warehouse(spark, folder)
-    card_exceptions.stream_card_exceptions(warehouse, RUN, stream_table(spark, folder, "card_changes")).awaitTermination()
+    card_exceptions.stream_card_exceptions(
+        warehouse, RUN, stream_table(spark, folder, "card_changes")
+    ).awaitTermination()
     return warehouse.table("card_exception_counts")

@@ -7,12 +7,16 @@ requests AS (
     SELECT *, (record_status <> 'P') IS TRUE AS stuck,
         EXISTS (FROM lookups WHERE lookup_type = 'CARD_WAIVER' AND error_message LIKE lookup_code) AS waivable
     FROM card_changes),
-label_patterns AS (SELECT lookup_code AS pattern, meaning AS pattern_label FROM lookups WHERE lookup_type = 'CARD_LABEL'),
-cards AS (SELECT lookup_code AS account_num, meaning AS holder_name, attribute1 AS program FROM lookups WHERE lookup_type = 'CARD')"""
+label_patterns AS (
+    SELECT lookup_code AS pattern, meaning AS pattern_label FROM lookups WHERE lookup_type = 'CARD_LABEL'),
+cards AS (
+    SELECT lookup_code AS account_num, meaning AS holder_name, attribute1 AS program FROM lookups
+        WHERE lookup_type = 'CARD')"""
 
 TRACKED_EXCEPTIONS = f"""WITH {_REQUESTS}
 SELECT DISTINCT CASE WHEN pattern IS NOT NULL THEN pattern_label
-    ELSE coalesce(error_message, 'Error message is null, probably Amendment is in-process or never kicked-off') END AS label,
+    ELSE coalesce(error_message, 'Error message is null, probably Amendment is in-process or never kicked-off')
+        END AS label,
     transaction_id, creation_date, stmt_period, account_num, holder_name, req_num, po_num, error_message
 FROM requests JOIN card_transactions USING (transaction_id) JOIN cards USING (account_num)
     LEFT JOIN label_patterns ON error_message LIKE pattern
@@ -20,7 +24,8 @@ WHERE stuck AND program = 'PRG1' AND (error_message IS NOT NULL OR creation_date
 
 WAIVED_TRANSACTIONS = f"""WITH {_REQUESTS},
 waived AS (
-    SELECT transaction_id, count(*) FILTER (stuck AND waivable) AS waived_requests, count(*) - waived_requests AS remaining_requests
+    SELECT transaction_id, count(*) FILTER (stuck AND waivable) AS waived_requests,
+        count(*) - waived_requests AS remaining_requests
     FROM requests GROUP BY 1 HAVING waived_requests > 0)
 SELECT w.*, coalesce(len(recon_lines), 0) AS recon_lines_deleted, (program_code = 'PRG1') IS TRUE AS was_reset,
     if(was_reset, 'NEW', txn_status) AS txn_status, if(was_reset, NULL, req_num) AS req_num,
@@ -50,12 +55,14 @@ relinked AS (
     SELECT t.transaction_id, paid_status, txn_status, c.transaction_id AS relinked_by,
         if(c.transaction_id IS NULL, t.req_num, new_req_num) AS req_num,
         if(c.transaction_id IS NULL, t.po_num, new_po_num) AS po_num
-    FROM card_transactions t LEFT JOIN replacements c ON awaiting_approval AND program_code = 'PRG1' AND paid_status = 'N'
+    FROM card_transactions t LEFT JOIN replacements c
+        ON awaiting_approval AND program_code = 'PRG1' AND paid_status = 'N'
         AND t.po_num = c.po_num AND starts_with(t.req_num, c.req_num)
     QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY c.transaction_id) = 1),
 resets AS (
     SELECT t.transaction_id, min(c.transaction_id) AS unmatched_by
-    FROM relinked t JOIN replacements c ON t.transaction_id = c.transaction_id OR t.req_num = coalesce(new_req_num, c.req_num)
+    FROM relinked t JOIN replacements c ON t.transaction_id = c.transaction_id
+        OR t.req_num = coalesce(new_req_num, c.req_num)
     WHERE unmatch AND paid_status = 'N' GROUP BY 1)
 SELECT transaction_id, relinked_by, unmatched_by, if(unmatched_by IS NULL, req_num, NULL) AS req_num,
     if(unmatched_by IS NULL, po_num, NULL) AS po_num, if(unmatched_by IS NULL, txn_status, 'NEW') AS txn_status
@@ -74,5 +81,6 @@ DAILY_EXCEPTIONS = f"""WITH {_REQUESTS},
 labelled AS (
     SELECT DISTINCT r.*, coalesce(pattern_label, if(error_message IS NULL, 'No message', 'Other')) AS label
     FROM requests r LEFT JOIN label_patterns ON error_message LIKE pattern AND pattern_label IS NOT NULL WHERE stuck)
-SELECT creation_date::DATE AS created_on, label, count(*) AS request_count, count(DISTINCT transaction_id) AS transaction_count
+SELECT creation_date::DATE AS created_on, label, count(*) AS request_count,
+    count(DISTINCT transaction_id) AS transaction_count
 FROM labelled GROUP BY ALL"""

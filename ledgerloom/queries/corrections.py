@@ -8,13 +8,13 @@ from ledgerloom.queries.snapshot import RUN, scratch_warehouse
 
 def apply_guarded_fix(spark: SparkSession, folder: str) -> DataFrame:
     """Each fix of an unmatched card credit's dispute link, and whether its guard let it through."""
-    return corrections.clear_credit_disputes(scratch_warehouse(spark, folder), RUN).report.select(
-        "action_reason",
+    return corrections.clear_credit_disputes(scratch_warehouse(spark, folder), RUN).report.selectExpr(
+        "fix AS action_reason",
         "transaction_id",
         "selected",
         "applied",
         "old_dispute_txn_id",
-        "old_clear_flag",
+        "old_clear_disp_cr_flag AS old_clear_flag",
         "dispute_txn_id",
         "clear_disp_cr_flag",
     )

@@ -11,7 +11,9 @@ from ledgerloom.sources.tables import landed_records
 
 def _billing_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Measured]:
     records = Snapshot(spark, folder).records("BILLING")
-    return records, measure(billing.validate_files(records).select("file_name", "received_at", "detail_count", "accepted"))
+    return records, measure(
+        billing.validate_files(records).select("file_name", "received_at", "detail_count", "accepted")
+    )
 
 
 def validate_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +56,9 @@ def assign_fiscal_years(spark: SparkSession, folder: str) -> DataFrame:
     """The year charged and the year of spending of every billing detail."""
     data = Snapshot(spark, folder)
     charged = derivation.with_charged_year(billing.typed_details(data.records("BILLING")), data.master)
-    return derivation.with_spending_year(charged, data.master).selectExpr("ordinal AS record_id", "is_royalty", "can_fy", "new_fy")
+    return derivation.with_spending_year(charged, data.master).selectExpr(
+        "ordinal AS record_id", "is_royalty", "can_fy", "new_fy"
+    )
 
 
 def reconcile_payroll_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ def text_at(first: int, last: int) -> str:
 
 def amount_at(first: int, last: int) -> str:
     text = text_at(first, last)
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.][0-9][0-9]?)?') THEN TRY_CAST({text} AS DECIMAL(28,2)) END"
+    readable = f"regexp_full_match({text}, '-?[0-9]+([.][0-9][0-9]?)?')"
+    return f"CASE WHEN {readable} THEN TRY_CAST({text} AS DECIMAL(28,2)) END"
 
 
 def count_at(first: int, last: int) -> str:
@@ -25,7 +26,8 @@ def date_at(first: int, last: int) -> str:
 
 RECORDS = """
 records AS (
-    SELECT *, record_text[1:1] AS kind, row_number() OVER (PARTITION BY feed, file_name ORDER BY record_id) AS record_no,
+    SELECT *, record_text[1:1] AS kind, row_number() OVER (PARTITION BY feed,
+        file_name ORDER BY record_id) AS record_no,
         max(received_at) OVER (PARTITION BY feed, file_name) AS arrived
     FROM inbound_records)"""
 
@@ -91,7 +93,8 @@ FROM charged JOIN accepted USING (file_name)"""
 
 DETAIL_YEARS = f"""WITH {BILLING}
 SELECT record_id, is_royalty, can_fy, coalesce(
-    (SELECT max(fiscal_year) FROM periods WHERE expenditure_item_date BETWEEN start_date AND end_date), can_fy) AS new_fy
+    (SELECT max(fiscal_year) FROM periods WHERE expenditure_item_date BETWEEN start_date AND end_date),
+        can_fy) AS new_fy
 FROM charged"""
 
 PAYROLL_SECTIONS = f"""WITH {RECORDS},
@@ -108,7 +111,8 @@ sections AS (
     FROM sectioned GROUP BY ALL)
 SELECT * EXCLUDE (trailers), CASE
     WHEN section_no = 0 THEN 'NO_HEADER' WHEN trailers = 0 THEN 'NO_TRAILER' WHEN trailers > 1 THEN 'EXTRA_TRAILER'
-    WHEN detail_count <> trailer_count THEN 'COUNT' WHEN detail_sum <> trailer_amount THEN 'AMOUNT' ELSE 'OK' END AS verdict
+    WHEN detail_count <> trailer_count THEN 'COUNT' WHEN detail_sum <> trailer_amount THEN 'AMOUNT'
+        ELSE 'OK' END AS verdict
 FROM sections"""
 
 PAYROLL_CHARGES = f"""WITH {MASTER_DATA}, {RECORDS},
@@ -123,7 +127,8 @@ SELECT *,
         WHEN (SELECT count(*) FROM chargeable_projects p WHERE p.can = c.can) <> 1 THEN 'TXN009' END AS can_error,
     CASE WHEN object_class IS NULL THEN 'TXN006'
         WHEN (SELECT count(DISTINCT lookup_code) FROM active_lookups
-            WHERE lookup_type = 'EXPENDITURE_TYPE' AND lookup_code[1:5] = object_class) <> 1 THEN 'TXN007' END AS class_error
+            WHERE lookup_type = 'EXPENDITURE_TYPE' AND lookup_code[1:5] = object_class) <> 1
+                THEN 'TXN007' END AS class_error
 FROM charges c"""
 
 RESENT_FILES = """
@@ -156,7 +161,8 @@ FILE_GROUPS = f"""WITH RECURSIVE {BILLING},
 holdings AS (SELECT DISTINCT file_name, doc_key FROM accepted_details),
 clearings AS (
     SELECT DISTINCT c.file_name AS one, d.file_name AS other
-    FROM accepted_details c JOIN accepted_details d USING (schedule_number) WHERE c.suspense_code = 'C' AND d.tcode = '241'),
+    FROM accepted_details c JOIN accepted_details d USING (schedule_number)
+        WHERE c.suspense_code = 'C' AND d.tcode = '241'),
 links AS (
     SELECT a.file_name AS one, b.file_name AS other FROM holdings a JOIN holdings b USING (doc_key)
     UNION SELECT one, other FROM clearings UNION SELECT other, one FROM clearings),

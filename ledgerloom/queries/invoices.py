@@ -16,7 +16,9 @@ def clear_pay_alone(spark: SparkSession, folder: str) -> DataFrame:
 def repair_interface_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of card invoices refused at import, as the repair leaves them."""
     lines = jobs.repair_interface_invoices(scratch_warehouse(spark, folder), RUN).report
-    return lines.select("invoice_id", "invoice_line_id", "outcome", "po_number", *invoices.CODING, "exclusive_payment_flag")
+    return lines.select(
+        "invoice_id", "invoice_line_id", "outcome", "po_number", *invoices.CODING, "exclusive_payment_flag"
+    )
 
 
 def rebook_final_match_holds(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +51,9 @@ def balance_invoice_variance(spark: SparkSession, folder: str) -> DataFrame:
 def cap_billed_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments behind quantity holds, before and after capping."""
     shipments = jobs.cap_billed_quantity(scratch_warehouse(spark, folder), RUN, STATEMENT_PERIOD).report
-    return shipments.select("po_header_id", "line_location_id", "quantity", "old_quantity_billed", "quantity_billed", "capped")
+    return shipments.select(
+        "po_header_id", "line_location_id", "quantity", "old_quantity_billed", "quantity_billed", "capped"
+    )
 
 
 def adjust_card_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,8 @@ largest AS (
     FROM all_dists d JOIN booked USING (invoice_id) SEMI JOIN variance_held USING (invoice_id)
     QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY amount DESC NULLS LAST, dist_id DESC) = 1)
 SELECT invoice_id, dist_id AS source_dist_id, 99 AS line_number, gap AS amount,
-    if(gap > 0, 'P-Card Upward Adjustment', 'P-Card Downward Adjustment') AS description, reversal_flag, quantity_variance,
+    if(gap > 0, 'P-Card Upward Adjustment', 'P-Card Downward Adjustment') AS description, reversal_flag,
+        quantity_variance,
     NULL::BIGINT AS po_distribution_id, NULL::DECIMAL(18,5) AS quantity_invoiced, NULL::DECIMAL(18,5) AS pa_quantity,
     NULL::DECIMAL(18,5) AS unit_price, 'N' AS posted_flag, {TODAY} AS accounting_date
 FROM largest WHERE gap <> 0"""
@@ -84,7 +85,8 @@ FROM all_shipments s WHERE line_location_id IN (
 
 ADJUSTED_INVOICES = f"""WITH {_INVOICES},
 standing AS (
-    SELECT invoice_id, 'STORED' AS kind, amount FROM all_dists UNION ALL SELECT invoice_id, kind, amount FROM ({REBOOKED_DISTS})),
+    SELECT invoice_id, 'STORED' AS kind, amount FROM all_dists UNION ALL SELECT invoice_id, kind, amount
+        FROM ({REBOOKED_DISTS})),
 counted AS (
     SELECT invoice_id, invoice_amount, exclusive_payment_flag AS flag, count(*) FILTER (kind = 'REVERSAL') AS reversals,
         count(*) FILTER (kind = 'REBOOKING') AS rebookings, count(kind) AS dist_lines, sum(amount) AS dist_sum
@@ -94,7 +96,8 @@ adjusted AS (
         if(invoice_id IN (FROM variance_held), nullif(invoice_amount - dist_sum, 0), NULL)::DECIMAL(28,2) AS adjustment
     FROM counted)
 SELECT invoice_id, reversals, rebookings, adjustment, dist_lines + (adjustment IS NOT NULL)::INT AS dist_count,
-    if(adjustment IS NULL, dist_sum, invoice_amount)::DECIMAL(28,2) AS dist_total, if(cleared, 'N', flag) AS exclusive_payment_flag
+    if(adjustment IS NULL, dist_sum, invoice_amount)::DECIMAL(28,2) AS dist_total,
+        if(cleared, 'N', flag) AS exclusive_payment_flag
 FROM adjusted WHERE reversals > 0 OR adjustment IS NOT NULL OR cleared"""
 
 PURCHASE_STATES = f"""WITH {_INVOICES},

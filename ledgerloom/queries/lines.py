@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.text import blank
 from ledgerloom.operators import derivation, line_checks, master_data
-from ledgerloom.queries.snapshot import CODES, Snapshot
+from ledgerloom.queries.snapshot import Snapshot
 
 
 def list_fund_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,13 +36,17 @@ def assign_posting_period(spark: SparkSession, folder: str) -> DataFrame:
 def map_transaction_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's new transaction code, by the most specific rule for its fund type."""
     data = Snapshot(spark, folder)
-    return derivation.map_transaction_codes(data.ledger, data.master).select("line_id", "fund_type", "new_tcode", "rule_rank")
+    return derivation.map_transaction_codes(data.ledger, data.master).select(
+        "line_id", "fund_type", "new_tcode", "rule_rank"
+    )
 
 
 def derive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's full account and its combination."""
     data = Snapshot(spark, folder)
-    return derivation.derive_accounts(data.ledger, data.master).select("line_id", "account_string", "combination_id", "failed")
+    return derivation.derive_accounts(data.ledger, data.master).select(
+        "line_id", "account_string", "combination_id", "failed"
+    )
 
 
 def apply_budget_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,9 @@ def apply_budget_segments(spark: SparkSession, folder: str) -> DataFrame:
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The mandatory fields that each new line leaves blank."""
     checked = line_checks.check_required_fields(Snapshot(spark, folder).new_lines)
-    return checked.selectExpr("line_id", "missing AS error_codes").selectExpr("line_id", CODES, "array_size(error_codes) AS error_count")
+    return checked.selectExpr(
+        "line_id", "missing AS error_codes", "coalesce(regexp_count(missing, ',') + 1, 0) AS error_count"
+    )
 
 
 def check_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +109,5 @@ def check_fund_exists(spark: SparkSession, folder: str) -> DataFrame:
 def validate_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every master-data error of each new line."""
     data = Snapshot(spark, folder)
-    checked = line_checks.validate_lines(data.new_lines, data.master).selectExpr("line_id", "line_errors AS error_codes")
-    return checked.selectExpr("line_id", "IF(array_size(error_codes) > 0, 'E', 'N') AS record_status", CODES)
+    checked = line_checks.validate_lines(data.new_lines, data.master)
+    return checked.selectExpr("line_id", "nvl2(line_errors, 'E', 'N') AS record_status", "line_errors AS error_codes")

@@ -30,7 +30,8 @@ SELECT line_id, t.lookup_id IS NOT NULL AS tcode_found, t.attribute1 AS balance_
 FROM lines LEFT JOIN tcode_setups t ON t.lookup_code = tcode LEFT JOIN feeders f ON f.lookup_code = batch_number"""
 
 POSTING_PERIODS = f"""WITH {LEDGER},
-batches AS (SELECT file_name, batch_number, coalesce(max(accounting_date), {TODAY}) AS latest_date FROM waiting GROUP BY ALL)
+batches AS (
+    SELECT file_name, batch_number, coalesce(max(accounting_date), {TODAY}) AS latest_date FROM waiting GROUP BY ALL)
 SELECT b.*, lookup_code AS period_name,
     CASE WHEN start_date > {TODAY} THEN start_date WHEN start_date IS NOT NULL THEN {TODAY} END AS posting_date
 FROM batches b LEFT JOIN (SELECT * FROM periods WHERE attribute3 = 'N' AND attribute2 = 'O')
@@ -58,7 +59,8 @@ accounts AS (
         || '.' || object_class || '.' || gl_code || '.' || array_to_string(parts[12:14], '.') END AS account_string
     FROM funded)
 SELECT line_id, account_string, coalesce(lookup_id, 0) AS combination_id, lookup_id IS NULL AS failed
-FROM accounts LEFT JOIN (SELECT * FROM first_lookups WHERE lookup_type = 'COMBINATION') ON lookup_code = account_string"""
+FROM accounts LEFT JOIN (SELECT * FROM first_lookups WHERE lookup_type = 'COMBINATION')
+    ON lookup_code = account_string"""
 
 BUDGET_ACCOUNTS = f"""WITH {LEDGER},
 split AS (SELECT *, string_split(account_string, '.') AS parts FROM ({LINE_ACCOUNTS}) WHERE account_string IS NOT NULL),
@@ -84,7 +86,8 @@ FROM (SELECT * EXCLUDE (error_codes) FROM new_lines)"""
 
 CODE_ERRORS = f"""WITH {LEDGER}
 SELECT line_id,
-    CASE WHEN NOT {_blank("tcode")} AND tcode NOT IN (SELECT lookup_code FROM tcode_setups) THEN 'TXN011' END AS tcode_error,
+    CASE WHEN NOT {_blank("tcode")} AND tcode NOT IN (SELECT lookup_code FROM tcode_setups)
+        THEN 'TXN011' END AS tcode_error,
     CASE WHEN NOT {_blank("reverse_code")} AND reverse_code NOT IN ('1', '2') THEN 'TXN013' END AS reverse_error
 FROM new_lines"""
 
@@ -97,19 +100,22 @@ FROM new_lines LEFT JOIN (SELECT * FROM active_lookups WHERE lookup_type = 'EXPE
 WHERE NOT {_blank("object_class")} GROUP BY line_id"""
 
 LINE_PROJECTS = f"""WITH {LEDGER}
-SELECT line_id, count(p.project_id) AS project_count, CASE WHEN project_count = 1 THEN max(p.project_id) END AS project_id,
+SELECT line_id, count(p.project_id) AS project_count,
+    CASE WHEN project_count = 1 THEN max(p.project_id) END AS project_id,
     CASE WHEN project_count <> 1 THEN 'TXN009' END AS error_code
 FROM new_lines LEFT JOIN chargeable_projects p USING (can) WHERE NOT {_blank("can")} GROUP BY line_id"""
 
 LINE_TASKS = f"""WITH {LEDGER},
 candidates AS (
     SELECT line_id, project_id, project_number, org_code, task.task_id,
-        expenditure_item_date BETWEEN coalesce(task.start_date, {TODAY}) AND coalesce(task.end_date, 'infinity') AS covers
+        expenditure_item_date BETWEEN coalesce(task.start_date, {TODAY})
+            AND coalesce(task.end_date, 'infinity') AS covers
     FROM new_lines l JOIN (SELECT *, unnest(tasks) AS task FROM chargeable_projects) p
         ON p.can = l.can AND task.task_number = l.task_number),
 winners AS (SELECT * FROM candidates WHERE covers QUALIFY count(*) OVER (PARTITION BY line_id) = 1)
 SELECT line_id, project_id, project_number, org_code, task_id, CASE WHEN task_id IS NOT NULL THEN NULL
-    WHEN (SELECT count(*) FROM candidates c WHERE c.line_id = l.line_id) = 1 THEN 'TXN037' ELSE 'TXN034' END AS error_code
+    WHEN (SELECT count(*) FROM candidates c WHERE c.line_id = l.line_id) = 1 THEN 'TXN037'
+        ELSE 'TXN034' END AS error_code
 FROM new_lines l LEFT JOIN winners USING (line_id) WHERE NOT {_blank("task_number")}"""
 
 FUND_YEARS = f"""WITH {LEDGER},

@@ -18,12 +18,16 @@ def propagate_document_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that fail because another line of their document and year has."""
     lines = Snapshot(spark, folder).interface.withColumns(cols(old_status="record_status"))
     blamed = documents.propagate_errors(documents.tally(lines)).where("cause_line_id IS NOT NULL")
-    return documents.spread(lines, blamed, "cause_line_id").selectExpr("line_id", "old_status", "record_status", CODES, "cause_line_id")
+    return documents.spread(lines, blamed, "cause_line_id").selectExpr(
+        "line_id", "old_status", "record_status", CODES, "cause_line_id"
+    )
 
 
 def check_document_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the transaction codes of each document with a new line add up to the same amount."""
-    return documents.amounts_by_document(documents.check_amounts(documents.tally(Snapshot(spark, folder).interface), RUN.codes))
+    return documents.amounts_by_document(
+        documents.check_amounts(documents.tally(Snapshot(spark, folder).interface), RUN.codes)
+    )
 
 
 def check_funds(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +44,8 @@ def build_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
 def generate_suspense_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """The reversal that each valid clearing line would take out of suspense."""
     data = Snapshot(spark, folder)
-    return suspense.suspense_reversals(data.interface.where("record_status = 'V'"), data.ledger, data.master).selectExpr(
+    valid = data.interface.where("record_status = 'V'")
+    return suspense.suspense_reversals(valid, data.ledger, data.master).selectExpr(
         "trigger_line_id",
         "match_line_id",
         "file_name",
@@ -62,8 +67,11 @@ def generate_suspense_reversals(spark: SparkSession, folder: str) -> DataFrame:
 def apply_posting_results(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each batch with a valid line, as the accounting system's replies leave them."""
     lines = Snapshot(spark, folder).interface.withColumns(cols(old_status="record_status"))
-    posted = documents.apply_posting_results(lines, documents.raise_events(documents.tally(lines)))
-    return lifecycle.select_lines(posted, lifecycle.batches_with(lines, "V")).selectExpr("line_id", "old_status", "record_status", CODES)
+    replied = documents.apply_replies(documents.raise_events(documents.tally(lines)))
+    posted = documents.post_lines(documents.spread(lines, replied, "submitted"))
+    return lifecycle.select_lines(posted, lifecycle.batches_with(lines, "V")).selectExpr(
+        "line_id", "old_status", "record_status", CODES
+    )
 
 
 def post_interface_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +109,9 @@ def reject_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, what archiving moves and what it leaves in the interface."""
     summary = interface.archive_records(scratch_warehouse(spark, folder), RUN).report
-    return summary.select("file_name", "batch_number", "scope", "moved_lines", "kept_lines", "moved_amount", "batch_archived")
+    return summary.select(
+        "file_name", "batch_number", "scope", "moved_lines", "kept_lines", "moved_amount", "batch_archived"
+    )
 
 
 def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ summed AS (
     SELECT *, sum(CASE WHEN reverse_code IN ('1', '2') THEN signed ELSE 0 END)
         OVER ({_BATCH}, doc_key, tcode)::DECIMAL(28,2) AS tcode_sum
     FROM waiting WHERE doc_key IS NOT NULL)
-SELECT file_name, batch_number, doc_key, count(*) AS line_count, min(tcode_sum) AS lowest_sum, max(tcode_sum) AS highest_sum,
+SELECT file_name, batch_number, doc_key, count(*) AS line_count, min(tcode_sum) AS lowest_sum,
+    max(tcode_sum) AS highest_sum,
     CASE WHEN min(tcode) FILTER (record_status IN ('N', 'V')) IN ('132', '133', '139', '220', '224', '232', '241')
         THEN 'SKIPPED' WHEN lowest_sum = highest_sum THEN 'EQUAL' ELSE 'TXN016' END AS outcome
 FROM summed GROUP BY 1, 2, 3 HAVING bool_or(record_status = 'N')"""
@@ -54,7 +55,8 @@ event_types AS (
     SELECT lookup_code AS batch_number, attribute3 AS event_type FROM lookups
     WHERE lookup_type = 'BATCH' AND attribute2 = 'SERVICE' QUALIFY count(*) OVER (PARTITION BY lookup_code) = 1)
 SELECT file_name, batch_number, ledger_code, doc_key,
-    sha256(concat_ws(':', length(file_name), file_name, length(batch_number), batch_number, ledger_code, doc_key)) AS event_id,
+    sha256(array_to_string([strlen(part) || ':' || part
+        FOR part IN [file_name, batch_number, ledger_code::VARCHAR, doc_key]], '')) AS event_id,
     posting_date AS event_date, event_type, count(*) FILTER (record_status = 'V') AS valid_lines,
     (sum(signed) FILTER (record_status = 'V'))::DECIMAL(28,2) AS valid_amount, count(*) AS stamped_lines
 FROM waiting JOIN ({POSTING_PERIODS}) USING (file_name, batch_number) LEFT JOIN event_types USING (batch_number)
@@ -85,8 +87,10 @@ SELECT line_id, old_status,
 FROM replied"""
 
 RESET_LINES = f"""WITH {LEDGER}
-SELECT line_id, w.record_status AS old_status, CASE WHEN old_status IN ('P', 'R') THEN old_status ELSE 'N' END AS record_status,
-    CASE WHEN old_status IN ('P', 'R') THEN {joined("codes")} END AS error_codes, old_status NOT IN ('P', 'R') AS was_reset
+SELECT line_id, w.record_status AS old_status,
+    CASE WHEN old_status IN ('P', 'R') THEN old_status ELSE 'N' END AS record_status,
+    CASE WHEN old_status IN ('P', 'R') THEN {joined("codes")} END AS error_codes,
+        old_status NOT IN ('P', 'R') AS was_reset
 FROM waiting w QUALIFY bool_or(w.record_status IN ('E', 'U')) OVER ({_BATCH})"""
 
 REJECTED_LINES = f"""WITH {LEDGER}
@@ -100,7 +104,8 @@ scoped AS (
     SELECT *, CASE WHEN bool_or(record_status IN ('N', 'V')) OVER ({_BATCH}) THEN 'STATUS' ELSE 'FILE' END AS scope
     FROM waiting),
 marked AS (SELECT *, record_status = 'P' OR scope = 'FILE' AND record_status <> 'U' AS moves FROM scoped)
-SELECT file_name, batch_number, scope, count(*) FILTER (moves) AS moved_lines, count(*) FILTER (NOT moves) AS kept_lines,
+SELECT file_name, batch_number, scope, count(*) FILTER (moves) AS moved_lines,
+    count(*) FILTER (NOT moves) AS kept_lines,
     coalesce(sum(signed) FILTER (moves), 0)::DECIMAL(28,2) AS moved_amount,
     moved_lines > 0 AND kept_lines = count(*) FILTER (record_status = 'U') AS batch_archived
 FROM marked GROUP BY 1, 2, 3"""
@@ -108,7 +113,8 @@ FROM marked GROUP BY 1, 2, 3"""
 RUN_SUMMARIES = """
 SELECT file_name, request_id, count(*) AS total_lines, count(*) FILTER (record_status = 'P') AS posted_lines,
     count(*) FILTER (record_status = 'E') AS failed_lines, count(*) FILTER (record_status = 'R') AS rejected_lines,
-    CASE WHEN posted_lines = total_lines THEN 0 WHEN posted_lines > 0 AND failed_lines > 0 THEN 1 ELSE 2 END AS return_code,
+    CASE WHEN posted_lines = total_lines THEN 0 WHEN posted_lines > 0 AND failed_lines > 0 THEN 1
+        ELSE 2 END AS return_code,
     CASE return_code WHEN 0 THEN 'P' ELSE 'E' END AS batch_status
 FROM ledger_lines WHERE tier = 'ARCHIVE' GROUP BY 1, 2"""
 
@@ -144,4 +150,5 @@ causes AS (
         count(*) / max(month_lines) AS share
     FROM (SELECT *, unnest(list_distinct(codes)) AS error_code FROM monthly WHERE record_status IN ('E', 'R'))
     WHERE error_code <> 'TXN018' GROUP BY 1, 2, 3)
-SELECT *, (rank() OVER (PARTITION BY batch_number, load_month ORDER BY line_count DESC))::INT AS cause_rank FROM causes"""
+SELECT *, (rank() OVER (PARTITION BY batch_number, load_month ORDER BY line_count DESC))::INT AS cause_rank
+    FROM causes"""

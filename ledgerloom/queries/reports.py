@@ -39,4 +39,6 @@ def list_vendor_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_item_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed snapshot of sellable items and their prices."""
-    return prices.snapshot_item_prices(scratch_warehouse(spark, folder), RUN).report.drop("request_id", "created_by", "created_at")
+    return prices.snapshot_item_prices(scratch_warehouse(spark, folder), RUN).report.drop(
+        "request_id", "created_by", "created_at"
+    )

@@ -89,8 +89,10 @@ ITEM_PRICES = """
 WITH sellable AS (
     SELECT *, ([p FOR p IN prices IF p.uom = stock_items.uom])[1] AS price FROM stock_items
     WHERE org_code = 477 AND item_status NOT IN ('OBSOLETE', 'Inactive', 'DISCONT''D'))
-SELECT item_id, org_code, item_number, description, item_status, unit_of_issue, uom, price.sale_price, price.final_sale_price,
+SELECT item_id, org_code, item_number, description, item_status, unit_of_issue, uom, price.sale_price,
+    price.final_sale_price,
     list_max([greatest(l.line_updated, l.attribute_updated, last_update_date) FOR l IN list_lines
-        IF l.product_attribute = 'PRICING_ATTRIBUTE1' AND l.line_updated IS NOT NULL AND l.attribute_updated IS NOT NULL])
+        IF l.product_attribute = 'PRICING_ATTRIBUTE1' AND l.line_updated IS NOT NULL
+            AND l.attribute_updated IS NOT NULL])
         AS last_change
 FROM sellable"""

@@ -25,16 +25,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear with its whole content at once, unless the name is taken."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear with its whole content at once; return False if the name is taken."""
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path}/{name}")
+        if not self.has(name) and self._fs.rename(draft, self._new_path(self._path, name)):
+            return True
+        if not self.has(name):
+            raise OSError(f"Could not create {self._path}/{name}")
+        return False
 
     def temporary_child(self) -> str:
         """Make a new subfolder that goes away when the application ends."""

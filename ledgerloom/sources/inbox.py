@@ -8,20 +8,28 @@ orders the records of one block, so that a file of any size is read and numbered
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import cols
+from ledgerloom.functions.sql import cols, lit
 
 DELIVERY_SCHEMA = "stored_as STRING, file_name STRING, piece INT, received_at TIMESTAMP_NTZ, expected_batch STRING"
 
 # A block number holds a byte offset in its low bits and the piece of the file above them.
 _OFFSET_BITS = 44
 
-_SOURCE_COLUMNS = (
+_OBJECT_COLUMNS = (
     "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as",
     "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at",
-    "_metadata.file_block_start AS block",
-    "value AS record_text",
 )
+_TEXT_COLUMNS = (*_OBJECT_COLUMNS, "_metadata.file_block_start AS block", "value AS record_text")
+
+
+def _unseen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    if seen is None:
+        return rows
+    until = "seen_until" if "seen_until" in seen.columns else "CAST(NULL AS TIMESTAMP_NTZ) AS seen_until"
+    same_delivery = F.expr("file_name = seen_name AND (seen_until IS NULL OR received_at <= seen_until)")
+    return rows.join(seen.selectExpr("file_name AS seen_name", until), same_delivery, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -32,14 +40,34 @@ class Inbox:
     object in the folder. It says which feeder the sender announced, when the file arrived and,
     for a file that was sent in pieces, which piece of which file the object is. An object that
     the log does not list is a whole file that arrived when it was last modified.
+
+    Readers leave out the files that ``seen`` lists by ``file_name``: for good or, where it has a
+    ``seen_until`` time, unless the file has arrived again since.
     """
 
     folder: str
     deliveries: DataFrame | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records of all files in the folder."""
-        return self.records(spark.read.text(self.folder).selectExpr(*_SOURCE_COLUMNS))
+    def _identified(self, objects: DataFrame) -> DataFrame:
+        if self.deliveries is None:
+            return objects.withColumns(
+                cols(file_name="stored_as", piece="0", received_at="modified_at", expected_batch="CAST(NULL AS STRING)")
+            )
+        return objects.join(self.deliveries, "stored_as", "left").withColumns(
+            cols(file_name="coalesce(file_name, stored_as)", received_at="coalesce(received_at, modified_at)")
+        )
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """One row per object, with its ``file_name`` and ``received_at``. No content is read."""
+        return self._identified(spark.read.format("binaryFile").load(self.folder).selectExpr(*_OBJECT_COLUMNS))
+
+    def read(self, spark: SparkSession, seen: DataFrame | None = None) -> DataFrame:
+        """The records of the files in the folder. Those older than every new one are not even opened."""
+        text = spark.read.text(self.folder).selectExpr(*_TEXT_COLUMNS)
+        if seen is not None:
+            oldest_new = _unseen(self.listing(spark), seen).selectExpr("min(modified_at)").first()[0]
+            text = text.where(f"modified_at >= {lit(oldest_new)}")
+        return self.records(text, seen)
 
     def stream(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
         """The text of the files as they arrive; pass each micro-batch to :meth:`records`."""
@@ -47,23 +75,19 @@ class Inbox:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # By default the source ignores a file that is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").text(self.folder).selectExpr(*_SOURCE_COLUMNS)
+        return reader.option("maxFileAge", "36500d").text(self.folder).selectExpr(*_TEXT_COLUMNS)
 
-    def records(self, text: DataFrame) -> DataFrame:
+    def records(self, text: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """Turn freshly scanned text into records.
 
         Only the order of ``ordinal`` within a block means anything. That is the order of the
         bytes in the file, so a task that is run again reproduces it.
         """
-        text = text.selectExpr("*", "monotonically_increasing_id() AS ordinal")
-        if self.deliveries is None:
-            text = text.withColumns(cols(file_name="NULL", piece="0", received_at="NULL", expected_batch="NULL"))
-        else:
-            text = text.join(self.deliveries, "stored_as", "left")
-        return text.selectExpr(
-            "coalesce(file_name, stored_as) AS file_name",
-            "coalesce(received_at, modified_at) AS received_at",
-            "CAST(expected_batch AS STRING) AS expected_batch",
+        placed = self._identified(text.selectExpr("*", "monotonically_increasing_id() AS ordinal"))
+        return _unseen(placed, seen).selectExpr(
+            "file_name",
+            "received_at",
+            "expected_batch",
             f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block",
             "ordinal",
             "record_text",

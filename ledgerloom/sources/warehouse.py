@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.sql import named
 from ledgerloom.sources.folders import Folder
-from ledgerloom.sources.tables import SCHEMAS, feed_records, read_table, with_doc_key
+from ledgerloom.sources.tables import SCHEMAS, empty_table, feed_records, read_table, with_doc_key
 
 # Each merge adds an anti-join to later reads, so after this many the table is written out whole.
 MERGES_BEFORE_REWRITE = 4
@@ -56,7 +56,7 @@ Change = Append | Replace | Merge
 
 
 class ConcurrentPublish(RuntimeError):
-    """Another job published first, so this one worked on tables that are out of date."""
+    """Another job changed a table that this one read or changes; nothing was published."""
 
 
 def _merged(stored: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,6 +71,7 @@ class Warehouse:
     """The tables under ``root``, as they stood when it was opened or last published to.
 
     ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job.
+    Without it the tables start empty. Jobs that share no table can run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: str | None = None):
@@ -78,25 +79,28 @@ class Warehouse:
         self.root = root
         self.opening = opening
         self._manifests = Folder(spark, f"{root}/_manifests")
-        self.version = self._latest_version()
-        self._layers: dict[str, list[dict]] = {}
-        if self.version:
-            self._layers = json.loads(self._manifests.read_text(f"{self.version}.json"))["tables"]
+        self._consulted: set[str] = set()
+        self.version, self._layers = self._latest()
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last without listing a long history."""
+    def _latest(self) -> tuple[int, dict[str, list[dict]]]:
+        """The last version and its tables. Versions have no gaps, so a search finds it quickly."""
         found, step = 0, 1
         while step:
             if self._manifests.has(f"{found + step}.json"):
                 found, step = found + step, step * 2
             else:
                 step //= 2
-        return found
+        return found, json.loads(self._manifests.read_text(f"{found}.json"))["tables"] if found else {}
 
     def _opening_rows(self, name: str) -> DataFrame | None:
         source, part = _OPENING_PARTS.get(name, (name, lambda rows: rows))
-        if self.opening is None or source not in SCHEMAS:
+        if source not in SCHEMAS:
             return None
+        # A site that takes all its files from an inbox has no landed records to open with.
+        if self.opening is None or source == "inbound_records" and not Folder(
+            self.spark, self.opening
+        ).has(f"{source}.parquet"):
+            return part(empty_table(self.spark, source))
         return part(read_table(self.spark, self.opening, source))
 
     def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
@@ -105,6 +109,7 @@ class Warehouse:
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None if it does not exist yet."""
+        self._consulted.add(name)
         layers = self._layers.get(name, [])
         rows = None if layers and layers[0]["replaces"] else self._opening_rows(name)
         for layer in layers:
@@ -161,12 +166,18 @@ class Warehouse:
                 name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, change)
                 for name, change in changes.items()
             }
-        layers = {**self._layers, **{name: write.result()[0] for name, write in writes.items()}}
+        written = {name: write.result()[0] for name, write in writes.items()}
         counts = {name: write.result()[1] for name, write in writes.items()}
-        manifest = json.dumps({"job": job, "rows": counts, "tables": layers})
-        try:
-            self._manifests.create_text(f"{self.version + 1}.json", manifest)
-        except FileExistsError as taken:
-            raise ConcurrentPublish(f"{job}: {self.root} changed meanwhile; open it again and rerun") from taken
-        self.version, self._layers = self.version + 1, layers
+        version, layers = self.version, self._layers
+        while not self._manifests.create_text(
+            f"{version + 1}.json", json.dumps({"job": job, "rows": counts, "tables": layers | written})
+        ):
+            version, layers = self._latest()
+            if stale := sorted(
+                name for name in self._consulted | set(changes) if layers.get(name) != self._layers.get(name)
+            ):
+                raise ConcurrentPublish(
+                    f"{job}: {', '.join(stale)} changed meanwhile; open the warehouse again and rerun"
+                )
+        self.version, self._layers = version + 1, layers | written
         return counts

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files arrive.
 
-Each function starts a query that works through what has arrived and stops, or that keeps running
-if it is given an ``interval``. Every trigger publishes once, and a trigger that is repeated after
-a stop changes nothing further, so the tables do not depend on how the input was cut into triggers.
+Each function starts a query that works through whatever has arrived since it last ran, and then
+stops. Every trigger publishes once, and a trigger that is repeated after a failure changes nothing
+further, so the tables do not depend on how the input was cut into triggers.
 """

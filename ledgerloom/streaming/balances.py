@@ -9,7 +9,7 @@ from ledgerloom.sources.warehouse import Merge, Warehouse
 from ledgerloom.streaming.triggers import start
 
 
-def stream_ledger_balances(warehouse: Warehouse, run: Run, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_ledger_balances(warehouse: Warehouse, run: Run, ledger_lines: DataFrame) -> StreamingQuery:
     """Upsert ``account_balances`` from a stream of ledger lines.
 
     There is no watermark, since no line may be dropped for being late; the state is one row per
@@ -19,4 +19,4 @@ def stream_ledger_balances(warehouse: Warehouse, run: Run, lines: DataFrame, int
     def upsert(changed: DataFrame) -> None:
         warehouse.publish("stream_ledger_balances", {"account_balances": Merge(changed, ["can", "can_fy"])})
 
-    return start(account_balances(lines, run.codes), warehouse, "account_balances", upsert, interval)
+    return start(account_balances(ledger_lines, run.codes), warehouse, "account_balances", upsert)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.sql import named
 from ledgerloom.operators import bank
 from ledgerloom.operators.scale import materialize, measure, running_count
-from ledgerloom.plans.common import stamped, unregistered
+from ledgerloom.plans.common import stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Append, Merge, Warehouse
@@ -14,7 +14,7 @@ from ledgerloom.streaming.triggers import start_on_files
 
 
 def stream_bank_accounts(
-    warehouse: Warehouse, run: Run, inbox: Inbox, files_per_trigger: int | None = None, interval: str | None = None
+    warehouse: Warehouse, run: Run, inbox: Inbox, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Upsert ``bank_accounts`` by tax id, and quarantine the records that are incomplete.
 
@@ -23,8 +23,9 @@ def stream_bank_accounts(
     """
 
     def update(records: DataFrame) -> None:
-        records = unregistered(records, warehouse.find("bank_account_files"))
-        files = measure(records.groupBy("file_name").agg(*named(received_at="max(received_at)", record_count="count(*)")))
+        files = measure(
+            records.groupBy("file_name").agg(*named(received_at="max(received_at)", record_count="count(*)"))
+        )
         parsed = materialize(bank.bank_records(running_count(records, "record_no")).join(files.for_join(), "file_name"))
         sightings = bank.account_sightings(parsed.where(bank.IS_COMPLETE))
         known = warehouse.find("bank_account_history")
@@ -40,4 +41,6 @@ def stream_bank_accounts(
         }
         warehouse.publish("stream_bank_accounts", changes)
 
-    return start_on_files(inbox, warehouse, "bank_accounts", update, files_per_trigger, interval)
+    return start_on_files(
+        inbox, warehouse, "bank_accounts", update, lambda: warehouse.find("bank_account_files"), files_per_trigger
+    )

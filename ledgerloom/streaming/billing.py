@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.billing import pending_records, process_records
-from ledgerloom.plans.common import master_data
+from ledgerloom.plans.billing import files_seen, process_records
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Warehouse
@@ -12,12 +11,7 @@ from ledgerloom.streaming.triggers import start_on_files
 
 
 def process_arriving_files(
-    warehouse: Warehouse,
-    run: Run,
-    inbox: Inbox,
-    ledger_code: int = 1,
-    files_per_trigger: int | None = None,
-    interval: str | None = None,
+    warehouse: Warehouse, run: Run, inbox: Inbox, ledger_code: int = 1, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Post each billing file once, in arrival order, against all that earlier files posted.
 
@@ -26,8 +20,7 @@ def process_arriving_files(
     """
 
     def post(records: DataFrame) -> None:
-        pending = pending_records(warehouse, records)
-        processed = process_records(warehouse, run, master_data(warehouse, run), pending, ledger_code, in_sequence=True)
+        processed = process_records(warehouse, run, records, ledger_code, in_sequence=True)
         warehouse.publish("process_arriving_files", processed.changes)
 
-    return start_on_files(inbox, warehouse, "billing", post, files_per_trigger, interval)
+    return start_on_files(inbox, warehouse, "billing", post, lambda: files_seen(warehouse), files_per_trigger)

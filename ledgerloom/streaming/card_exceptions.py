@@ -14,7 +14,7 @@ _DAY = ["created_on", "label"]
 _TRANSACTION = [*_DAY, "transaction_id"]
 
 
-def stream_card_exceptions(warehouse: Warehouse, run: Run, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFrame) -> StreamingQuery:
     """Upsert ``card_exception_counts`` by day and label from a stream of change requests.
 
     A repeat is ignored and a late request counts toward its own day, however late either comes.
@@ -33,4 +33,4 @@ def stream_card_exceptions(warehouse: Warehouse, run: Run, changes: DataFrame, i
         }
         warehouse.publish("stream_card_exceptions", upserts)
 
-    return start(daily_requests(changes, master_data(warehouse, run)), warehouse, "card_exceptions", upsert, interval)
+    return start(daily_requests(card_changes, master_data(warehouse, run)), warehouse, "card_exceptions", upsert)

@@ -11,16 +11,15 @@ from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def start(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None], interval: str | None
-) -> StreamingQuery:
+def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
     """Hand each micro-batch of new or updated rows to ``handle``."""
-    writer = (
+    return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .foreachBatch(lambda batch, _: handle(batch))
+        .trigger(availableNow=True)
+        .start()
     )
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def start_on_files(
@@ -28,22 +27,23 @@ def start_on_files(
     warehouse: Warehouse,
     name: str,
     handle: Callable[[DataFrame], None],
+    seen: Callable[[], DataFrame | None],
     files_per_trigger: int | None,
-    interval: str | None,
 ) -> StreamingQuery:
-    """Hand the records of whole files to ``handle``, which must skip files that it has seen.
+    """Hand ``handle`` the records of whole files that have not been ``seen``.
 
     A limit on files can part the pieces of one file, or files that arrived at the same moment.
     So a limited trigger is widened to all files that arrived no later than its own.
     """
 
     def whole_files(text: DataFrame) -> None:
-        records = inbox.records(text)
-        if files_per_trigger:
-            latest = records.selectExpr("max(received_at)").first()[0]
-            records = inbox.read(warehouse.spark)
-            due = records.groupBy("file_name").agg(*named(at="max(received_at)")).where(f"at <= {lit(latest)}")
-            records = records.join(measure(due).for_join(), "file_name", "left_semi")
-        handle(records)
-
-    return start(inbox.stream(warehouse.spark, files_per_trigger), warehouse, name, whole_files, interval)
+        if not files_per_trigger:
+            handle(inbox.records(text, seen()))
+            return
+        latest = inbox.records(text, seen()).selectExpr("max(received_at)").first()[0]
+        if latest is not None:
+            arrivals = inbox.listing(warehouse.spark).groupBy("file_name").agg(*named(arrived="max(received_at)"))
+            due = measure(arrivals.where(f"arrived <= {lit(latest)}"))
+            handle(inbox.read(warehouse.spark, seen()).join(due.for_join(), "file_name", "left_semi"))
+
+    return start(inbox.stream(warehouse.spark, files_per_trigger), warehouse, name, whole_files)
