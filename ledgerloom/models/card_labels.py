@@ -6,6 +6,8 @@ so stray text around the telling words does no harm. Weights are whole numbers,
 sums, and so the suggestions, the same on every run.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, lit, named
@@ -16,7 +18,9 @@ from ledgerloom.operators.scale import join_group, measure
 # What a typical message of a label scores for that label.
 FULL_SCORE = 1_000_000
 
-_WORDS = "regexp_extract_all(lower(error_message), {}, 0)".format(lit(r"\p{L}+"))
+_LOWER_CASE = f"translate(error_message, '{ascii_uppercase}', '{ascii_lowercase}')"
+_LETTERS = lit(r"\p{L}+")
+_WORDS = f"regexp_extract_all({_LOWER_CASE}, {_LETTERS}, 0)"
 # Words, pairs of neighbouring words, and the empty term, which every message has.
 _TERMS = "array_distinct(array('') || words || transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1))))"
 
@@ -59,9 +63,9 @@ def suggest(messages: DataFrame, model: DataFrame) -> DataFrame:
     message with no known term gets the commonest label, with no confidence.
     """
     unlabelled = messages.where("array_size(labels) = 0").withColumns(cols(digest="sha2(error_message, 256)"))
+    weights = measure(model)
     best = (
-        _terms(unlabelled, "digest")
-        .join(measure(model).for_join(), "term")
+        weights.attach(_terms(unlabelled, "digest"), weights.rows, ["term"], spread_by="digest")
         .groupBy("digest", "label", "examples")
         .agg(*named(score="sum(weight)"))
         .groupBy("digest")

@@ -44,9 +44,15 @@ def _order_key() -> str:
 
 
 def match_awards_to_orders(versions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``po_key`` and, in one row per order with that number, its ``po_header_id``."""
+    """Add ``po_key`` and, in one row per order with that number, its ``po_header_id``.
+
+    A number can be hot on either side, and Spark splits both sides only of an inner join. So the
+    versions without an order are found separately.
+    """
+    keyed = versions.withColumns(cols(po_key=_order_key()))
     numbers = orders.selectExpr("po_number AS po_key", "po_header_id")
-    return versions.withColumns(cols(po_key=_order_key())).join(numbers, "po_key", "left")
+    unmatched = join_group(keyed, numbers.select("po_key").distinct(), ["po_key"], "left_anti")
+    return keyed.join(numbers, "po_key").unionByName(unmatched, allowMissingColumns=True)
 
 
 def _latest(versions: DataFrame, *key: str) -> DataFrame:

@@ -109,6 +109,11 @@ def validate_files(records: DataFrame) -> DataFrame:
     )
 
 
+def records_of(records: DataFrame, files: Measured, where: str = "true", how: str = "left_semi") -> DataFrame:
+    """The records of the files that meet the condition or, with ``left_anti``, all others."""
+    return files.attach(records, files.rows.where(where).select("file_name"), ["file_name"], how, spread_by="ordinal")
+
+
 def typed_details(records: DataFrame) -> DataFrame:
     """The detail records with their fields and ``doc_key``; a value that is ``unreadable`` is null."""
     converted = {name: convert(name) for name, convert in _CONVERSIONS.items()}
@@ -119,12 +124,12 @@ def typed_details(records: DataFrame) -> DataFrame:
 
 def _with_id_ranges(files: DataFrame, last_id: Column) -> DataFrame:
     """Reserve line ids after ``last_id`` for each file, in arrival order, up to ``last_line_id``."""
-    files = files.withColumns(cols(hour="timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01', received_at)"))
-    hours = files.groupBy("hour").agg(*named(lines="sum(detail_count)")).selectExpr("collect_list(struct(hour, lines))")
-    earlier_hours = "aggregate(hours, 0L, (lines, h) -> lines + IF(h.hour < hour, h.lines, 0))"
-    this_hour = "sum(detail_count) OVER (PARTITION BY hour ORDER BY received_at, file_name)"
-    return files.withColumns({"hours": hours.scalar(), "last_id": last_id}).withColumns(
-        cols(last_line_id=f"coalesce(last_id, 0) + {earlier_hours} + {this_hour}")
+    files = files.withColumns(cols(day="CAST(received_at AS DATE)"))
+    days = files.groupBy("day").agg(*named(lines="sum(detail_count)")).selectExpr("collect_list(struct(day, lines))")
+    earlier_days = "aggregate(days, 0L, (lines, d) -> lines + IF(d.day < day, d.lines, 0))"
+    this_day = "sum(detail_count) OVER (PARTITION BY day ORDER BY received_at, file_name)"
+    return files.withColumns({"days": days.scalar(), "last_id": last_id}).withColumns(
+        cols(last_line_id=f"coalesce(last_id, 0) + {earlier_days} + {this_day}")
     )
 
 
@@ -145,9 +150,10 @@ def stage_lines(
     ranges = _with_id_ranges(files.rows.where(where), last_id).selectExpr(
         "file_name", "accepted", "coalesce(batch_number, '') AS batch_number", "last_line_id", "detail_count"
     )
-    numbered = running_count(records.where(IS_DETAIL), "line_number").join(files.for_join(ranges), "file_name")
+    numbered = running_count(records.where(IS_DETAIL), "line_number")
+    details = typed_details(files.attach(numbered, ranges, ["file_name"], spread_by="line_number"))
     error = first_label((ORPHAN_ERROR, "NOT accepted"), ("BAD_VALUE", "unreadable"))
-    return with_charged_year(typed_details(numbered), master).selectExpr(
+    return with_charged_year(details, master).selectExpr(
         """* EXCEPT (received_at, expected_batch, block, ordinal, record_text, detail_count,
             debit_account, orig_fy, unreadable, is_royalty)""",
         "last_line_id - detail_count + line_number AS line_id",
@@ -179,9 +185,14 @@ def batch_rows(files: DataFrame, run: Run) -> DataFrame:
     )
 
 
+def new_batch_rows(files: DataFrame, run: Run) -> DataFrame:
+    """The batches of files that have only just been staged."""
+    return batch_rows(files.withColumns(cols(batch_status="'N'")), run)
+
+
 def orphan_details(records: DataFrame, files: Measured) -> DataFrame:
     """The details of files without a control record, with their ``record_no`` in the file."""
-    orphaned = records.join(files.for_join(files.rows.where("orphaned").select("file_name")), "file_name", "left_semi")
+    orphaned = records_of(records, files, "orphaned")
     return typed_details(running_count(orphaned, "record_no")).withColumns(
         cols(record_status="'E'", error_code=lit(ORPHAN_ERROR))
     )

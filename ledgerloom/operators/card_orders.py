@@ -70,8 +70,9 @@ def relink_orders(transactions: DataFrame, chosen: Measured, program: str) -> Da
         *named(offer="min(struct(transaction_id, new_req_num, new_po_num))")
     )
     takers = transactions.where(f"program_code = {lit(program)} AND paid_status = 'N' AND po_num IS NOT NULL")
+    prefixes = with_prefixes(takers, "req_num", givers)
     taken = (
-        join_group(with_prefixes(takers, "req_num", givers), chosen.for_join(offers), ["po_num", "prefix"])
+        chosen.attach(prefixes, offers, ["po_num", "prefix"], spread_by="transaction_id")
         .groupBy("transaction_id")
         .agg(*named(offer="min(offer)"))
     )
@@ -99,7 +100,7 @@ def unmatch_transactions(transactions: DataFrame, chosen: Measured) -> DataFrame
         .agg(*named(by_requisition="min(transaction_id)"))
     )
     marked = transactions.join(chosen.for_join(themselves), "transaction_id", "left")
-    reached = join_group(marked, chosen.for_join(requisitions), ["req_num"], "left").selectExpr(
+    reached = chosen.attach(marked, requisitions, ["req_num"], "left", spread_by="transaction_id").selectExpr(
         "* EXCEPT (by_itself, by_requisition, recon_lines)",
         "IF(paid_status = 'N', least(by_itself, by_requisition), NULL) AS unmatched_by",
         "coalesce(unmatched_by, by_itself) IS NOT NULL AS unreconciled",
@@ -111,8 +112,9 @@ def unmatch_transactions(transactions: DataFrame, chosen: Measured) -> DataFrame
 def settle_requests(changes: DataFrame, chosen: Measured) -> DataFrame:
     """The change requests afterwards: gone if their transaction was unmatched, else I becomes P."""
     done = "unmatch IS NOT NULL AND record_status = 'I'"
+    verdicts = chosen.rows.select("transaction_id", "unmatch")
     return (
-        changes.join(chosen.for_join(chosen.rows.select("transaction_id", "unmatch")), "transaction_id", "left")
+        chosen.attach(changes, verdicts, ["transaction_id"], "left", spread_by="creation_date, error_message")
         .where("NOT unmatch <=> true")
         .withColumns(
             cols(

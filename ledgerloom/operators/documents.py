@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.lines import BATCH, COUNTED_AMOUNT, ERROR_CODES, IS_REVERSAL, MONEY_TOTAL, total
 from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, first_label, is_in, lit, named
 from ledgerloom.operators.master_data import MasterData
-from ledgerloom.operators.scale import LINE_SALT, join_group
+from ledgerloom.operators.scale import LINE_SALT, Measured, join_group
 from ledgerloom.settings import Codes
 
 EVENT_KEY = [*BATCH, "ledger_code", "doc_key"]
@@ -80,6 +80,11 @@ def spread(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def advance(groups: DataFrame, status: str, to: str) -> DataFrame:
+    """Move every line in one status to the next, in place of a check that is skipped."""
+    return groups.withColumns(cols(status=f"IF(status = {lit(status)}, {lit(to)}, status)"))
+
+
 def propagate_errors(groups: DataFrame) -> DataFrame:
     """A failed line fails the live lines of its document and year; ``cause_line_id`` names it."""
     first_failed = _in_document("min(IF(status = 'E', first_line_id, NULL))", "can_fy")
@@ -171,7 +176,7 @@ def stamp_events(lines: DataFrame) -> DataFrame:
     return lines.withColumns(cols(event_id=f"IF(has_event, {_EVENT_ID}, event_id)")).drop("has_event")
 
 
-def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData) -> DataFrame:
+def accounting_events(groups: DataFrame, batches: Measured, master: MasterData) -> DataFrame:
     """One row per raised event, dated with the ``posting_date`` of its batch."""
     event_types = master.sole(
         master.lookups("BATCH").where(f"attribute2 = {lit(master.codes.event_category)}"),
@@ -188,9 +193,9 @@ def accounting_events(groups: DataFrame, batches: DataFrame, master: MasterData)
                 stamped_lines="sum(line_count)",
             )
         )
-        .join(batches.select(*BATCH, "posting_date"), BATCH)
     )
-    return master.attach(events, event_types, "batch_number").selectExpr(
+    dated = batches.attach(events, batches.rows.select(*BATCH, "posting_date"), BATCH, spread_by="doc_key")
+    return master.attach(dated, event_types, "batch_number").selectExpr(
         *EVENT_KEY,
         f"{_EVENT_ID} AS event_id",
         "posting_date AS event_date",

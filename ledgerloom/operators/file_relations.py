@@ -52,10 +52,9 @@ def _documents_by_file(details: DataFrame) -> DataFrame:
 
 def file_overlaps(details: DataFrame, files: Measured) -> DataFrame:
     """The documents billed in several accepted files, which could spend one balance twice."""
-    arrivals = files.for_join(files.rows.where("accepted").select("file_name", "received_at"))
+    arrivals = files.rows.where("accepted").select("file_name", "received_at")
     return (
-        _documents_by_file(details)
-        .join(arrivals, "file_name")
+        files.attach(_documents_by_file(details), arrivals, ["file_name"], spread_by="doc_key")
         .groupBy("doc_key")
         .agg(
             *named(
@@ -95,7 +94,7 @@ def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = F
     places = files.rows.where("accepted").selectExpr("file_name", f"{_ARRIVAL} AS place", "0 AS block")
     if blocks > 1:
         places = materialize(places.repartitionByRange(blocks, "place").withColumns(cols(block="spark_partition_id()")))
-    holdings = _documents_by_file(typed_details(records)).join(files.for_join(places), "file_name")
+    holdings = files.attach(_documents_by_file(typed_details(records)), places, ["file_name"], spread_by="doc_key")
     links = materialize(
         _with_previous_holder(holdings, blocks).groupBy("block", "place", "previous").agg(*named(documents="count(*)"))
     )
@@ -130,8 +129,8 @@ def group_linked_files(records: DataFrame, files: Measured, codes: Codes) -> Dat
         .where("tie IS NOT NULL AND (clears OR deposits)")
         .groupBy("tie", "file_name")
         .agg(*sides)
-        .join(files.for_join(accepted), "file_name", "left_semi")
     )
+    ties = files.attach(ties, accepted, ["file_name"], "left_semi", spread_by="tie")
     hubs = ties.groupBy("tie").agg(*sides, *named(low="min(file_name)", holders="count(*)"))
     hubs = hubs.where("clears AND deposits AND holders > 1").select("tie", "low")
     edges = join_group(ties, hubs, ["tie"]).where("file_name <> low").selectExpr("file_name AS high", "low").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH, ERROR_CODES, IS_WAITING, total
 from ledgerloom.functions.sql import cols, first_label, is_in, named
-from ledgerloom.operators.scale import join_group, measure
+from ledgerloom.operators.scale import measure
 
 DOCUMENT_REQUEST = ["document_number", "document_ref", *BATCH]
 
@@ -30,7 +30,10 @@ def select_lines(lines: DataFrame, keys: DataFrame | None) -> DataFrame:
 
     The columns set the scope: a request, a file, a batch, or a document and year. None is all lines.
     """
-    return lines if keys is None else join_group(lines, keys.distinct(), keys.columns, "left_semi")
+    if keys is None:
+        return lines
+    wanted = measure(keys.distinct())
+    return wanted.attach(lines, wanted.rows, keys.columns, "left_semi", spread_by="line_id")
 
 
 def batches_with(lines: DataFrame, *statuses: str) -> DataFrame:
@@ -68,29 +71,36 @@ def mark_finished(lines: DataFrame) -> DataFrame:
     A batch with nothing waiting is archived as a FILE, all but its unprocessed lines. Any other
     is archived by STATUS: only its posted lines move.
     """
-    scopes = lines.groupBy(*BATCH).agg(*named(scope=f"IF(bool_or({IS_WAITING}), 'STATUS', 'FILE')"))
+    scopes = measure(lines.groupBy(*BATCH).agg(*named(scope=f"IF(bool_or({IS_WAITING}), 'STATUS', 'FILE')")))
     moves = "IF(scope = 'FILE', record_status <> 'U', record_status = 'P')"
-    return lines.join(measure(scopes).for_join(), BATCH).withColumns(cols(moves=moves))
+    return scopes.attach(lines, scopes.rows, BATCH, spread_by="line_id").withColumns(cols(moves=moves))
 
 
 def mark_selected(lines: DataFrame, keys: DataFrame | None, statuses: Sequence[str] | None) -> DataFrame:
     """Like :func:`mark_finished`, for the lines that match ``keys`` and are in one of ``statuses``."""
     moves = "true" if statuses is None else is_in("record_status", statuses)
     if keys is not None:
-        lines = join_group(lines, keys.distinct().selectExpr("*", "true AS moves"), keys.columns, "left")
+        wanted = measure(keys.distinct().selectExpr("*", "true AS moves"))
+        lines = wanted.attach(lines, wanted.rows, keys.columns, "left", spread_by="line_id")
         moves = f"moves IS NOT NULL AND {moves}"
     return lines.withColumns(cols(scope="'SELECTION'", moves=moves))
 
 
 def archive_summary(marked: DataFrame) -> DataFrame:
     """Per batch, what moves and stays. The batch itself follows once only unprocessed lines stay."""
+    status = first_label(
+        ("U", "bool_or(record_status = 'U')"),
+        ("N", f"bool_or({IS_WAITING})"),
+        ("P", "bool_and(record_status = 'P')"),
+        otherwise="E",
+    )
     return marked.groupBy(*BATCH, "scope").agg(
         *named(
             moved_lines="count_if(moves)",
             kept_lines="count_if(NOT moves)",
             moved_amount=total(where="moves"),
             batch_archived="bool_or(moves) AND bool_and(moves OR record_status = 'U')",
-            batch_status="IF(bool_and(record_status = 'P'), 'P', 'E')",
+            batch_status=status,
             **STATUS_COUNTS,
         )
     )

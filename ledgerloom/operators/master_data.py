@@ -13,6 +13,7 @@ from ledgerloom.settings import DEFAULT_CODES, Codes
 
 # Master data up to this size on disk is prepared in one task and broadcast.
 SMALL_BYTES = 8 << 20
+MAX_PATTERNS = 5000
 
 
 def _stored_bytes(table: DataFrame) -> int:
@@ -61,7 +62,9 @@ class MasterData:
 
     def patterns(self, lookup_type: str) -> list[tuple[str, str | None]]:
         """The distinct message patterns of a type with their labels, to be compiled into a plan."""
-        listed = self.lookups(lookup_type).select("lookup_code", "meaning").distinct().collect()
+        listed = self.lookups(lookup_type).select("lookup_code", "meaning").distinct().take(MAX_PATTERNS + 1)
+        if len(listed) > MAX_PATTERNS:
+            raise ValueError(f"More than {MAX_PATTERNS} {lookup_type} patterns cannot be compiled into one plan")
         return sorted(map(tuple, listed), key=str)
 
     @cached_property

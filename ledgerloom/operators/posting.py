@@ -11,7 +11,8 @@ from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.replay import STRETCH_LINES, Replay, replay_line_checks
 from ledgerloom.operators.scale import Measured, materialize, measure, with_new_ids
-from ledgerloom.operators.suspense import suspense_reversals
+from ledgerloom.operators.suspense import staged_suspense_reversals, suspense_reversals
+from ledgerloom.settings import Codes
 
 REQUIRED_SETTINGS = ("INITIAL_ACCOUNT", "JOURNAL_SOURCE", "JOURNAL_CATEGORY")
 
@@ -64,10 +65,10 @@ def check_batch_setup(lines: DataFrame, master: MasterData) -> DataFrame:
     )
 
 
-def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame, Measured]:
     """The lines of READY batches, all other lines as the gate leaves them, and the batches."""
-    batches = measure(check_batch_setup(lines, master).select(*BATCH, "outcome", "posting_date")).for_join()
-    gated = lines.join(batches.drop("posting_date"), BATCH, "left")
+    batches = measure(check_batch_setup(lines, master).select(*BATCH, "outcome", "posting_date"))
+    gated = batches.attach(lines, batches.rows.drop("posting_date"), BATCH, "left", spread_by="line_id")
     stop = cols(
         record_status="""CASE WHEN outcome = 'CLOSED' THEN 'E'
             WHEN outcome = 'NO_SETUP' AND record_status = 'N' THEN 'U' ELSE record_status END""",
@@ -76,8 +77,9 @@ def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFra
     return gated.where("outcome = 'READY'"), gated.where("NOT outcome <=> 'READY'").withColumns(stop), batches
 
 
-def _numbered(reversals: DataFrame, numbered_last: DataFrame) -> DataFrame:
-    return with_new_ids(reversals, "line_id", ["trigger_line_id"], numbered_last.selectExpr("max(line_id)").scalar())
+def _numbered(reversals: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the reversals ids above those of ``lines``."""
+    return with_new_ids(reversals, "line_id", ["trigger_line_id"], lines.selectExpr("max(line_id)").scalar())
 
 
 def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData, was_reset: bool = False) -> Posting:
@@ -112,8 +114,12 @@ def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData,
     return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
 
 
-def _same_failures(one: Measured, other: Measured) -> bool:
-    return one.count == other.count and one.rows.join(other.for_join(), ["line_id", "earned"], "left_anti").isEmpty()
+def _post_without_replies(checked: DataFrame, codes: Codes) -> tuple[DataFrame, Measured]:
+    """The lines after the document rules, posted if they survive, and the verdicts behind that."""
+    groups = documents.check_amounts(documents.propagate_errors(documents.tally(checked)), codes)
+    groups = documents.raise_events(documents.advance(groups, "N", "V"))
+    decided = measure(documents.verdicts(documents.advance(groups, "V", "P"), *documents.EVENT_FACTS))
+    return documents.stamp_events(documents.spread(checked, decided.for_join(), "has_event")), decided
 
 
 def post_staged_files(
@@ -132,23 +138,17 @@ def post_staged_files(
     replay = Replay(ready, ledger, master, unstored=ready, in_sequence=in_sequence, stretch_lines=stretch_lines)
     failures = replay.failures()
     while True:
-        checked = replay.apply(failures)
-        groups = documents.check_amounts(documents.propagate_errors(documents.tally(checked)), master.codes)
-        groups = documents.raise_events(groups.withColumns(cols(status="IF(status = 'N', 'V', status)")))
-        groups = groups.withColumns(cols(status="IF(submitted, 'P', status)"))
-        decided = measure(documents.verdicts(groups, *documents.EVENT_FACTS))
-        spread = documents.stamp_events(documents.spread(checked, decided.for_join(), "has_event"))
-        judged = materialize(spread.unionByName(others))
-        posted = judged.where("record_status = 'P'")
-        reversals = suspense_reversals(posted, ledger, master, staged=posted, in_sequence=in_sequence)
+        checked, decided = _post_without_replies(replay.apply(failures), master.codes)
+        judged = materialize(checked.unionByName(others))
+        reversals = staged_suspense_reversals(judged.where("record_status = 'P'"), ledger, master, in_sequence)
         if not in_sequence:
             break
         # A reversal takes its coding from another document, so the replay cannot know it in
         # advance. Feed the reversals back until they change no verdict; each pass settles at
         # least the earliest file that was still in doubt.
         known = measure(reversals)
-        reversals = known.rows
-        if not known.count or _same_failures(failures, revised := replay.failures(known.for_join())):
+        reversals, revised = known.rows, replay.revise(failures, known)
+        if revised is None:
             break
         failures = revised
     return Posting(judged, _numbered(reversals, judged), documents.accounting_events(decided.rows, batches, master))

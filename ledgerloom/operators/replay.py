@@ -6,8 +6,8 @@ depends on order, but only within a document in which something fails. So:
 1. Every line is tested in parallel against a snapshot in which all lines are live.
 2. Only documents that the snapshot does not settle take turns, each as a *chain* of lines.
 3. A long chain is cut into *stretches* that run in parallel on assumed opening balances. Those
-   whose assumption proves wrong run again. Each pass settles at least the earliest open stretch,
-   and in practice two or three passes settle them all.
+   whose assumption proves wrong run again. A document that is well funded or plainly overdrawn
+   settles in two or three passes; one that hovers at its limit may need a pass per stretch.
 """
 
 from functools import partial
@@ -22,6 +22,7 @@ from ledgerloom.operators.balances import Balances, Pool, Rule, contributions, f
 from ledgerloom.operators.line_checks import validate_lines
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
 from ledgerloom.operators.scale import Measured, materialize, measure, running_count
+from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
 from ledgerloom.sources.tables import BLOCK_BITS
 
@@ -37,6 +38,7 @@ _READ_BY_RULES = (
     "document_number",
     "tcode",
     "reverse_code",
+    "suspense_code",
     "amount",
     "new_fy",
     "balance_flag",
@@ -130,11 +132,11 @@ class Replay:
         if in_sequence:
             # Lines that failed at staging still decide what their document posts.
             taking_part, scope = lines, [obligation_feeder(master.codes)]
-            self._matters = "line_id <= last_tested"
+            matters = "line_id <= last_tested"
             spans_files = "min(file_name) <> max(file_name)"
         else:
             taking_part, scope = lines.where("record_status = 'N'"), BATCH
-            self._matters = "line_id BETWEEN first_failed AND last_tested AND (tested OR fails)"
+            matters = "line_id BETWEEN first_failed AND last_tested AND (tested OR fails)"
             spans_files = "false"
 
         under_a_rule = " OR ".join(rule.applies for rule in every_rule)
@@ -155,23 +157,17 @@ class Replay:
                     last_tested="max(IF(tested, line_id, NULL))",
                     spans_files=spans_files,
                     length="count(*)",
+                    clears=f"min(IF({IS_CLEARING}, line_id, NULL)) < max(IF(tested, line_id, NULL)) AND {spans_files}",
                 )
             )
             .where("first_failed <= last_tested OR spans_files AND last_tested IS NOT NULL"),
             longest="coalesce(max(length), 0)",
+            any_clears="bool_or(clears)",
         )
+        chained = self._chains.attach(self._snapshot, self._chains.rows, ["chain"], spread_by="line_id")
+        self._contested = chained.where(matters)
 
-    def failures(self, reversals: DataFrame | None = None) -> Measured:
-        """The ``line_id`` and ``earned`` errors of each line that fails.
-
-        Each of the suspense ``reversals`` is booked for later files if its trigger line posts.
-        """
-        contested = self._snapshot.join(self._chains.for_join(), "chain").where(self._matters)
-        step = _step(self._codes)
-        if reversals is not None:
-            moves = reversals.selectExpr("trigger_line_id AS line_id", f"{_moves(self._codes)} AS reversal_moves")
-            contested, step = contested.join(moves, "line_id", "left"), _step(self._codes, "reversal_moves")
-
+    def _balance_failures(self, contested: DataFrame, step: str) -> DataFrame:
         def steps(where: str) -> DataFrame:
             return contested.where(where).selectExpr(
                 "chain",
@@ -185,10 +181,31 @@ class Replay:
         if self._chains.figures["longest"] > self._stretch_lines:
             long_chains = steps(f"length > {self._stretch_lines}")
             results = results.unionByName(_take_turns_in_stretches(long_chains, self._codes, self._stretch_lines))
+        return results.where("earned IS NOT NULL").select("line_id", "earned", "chain")
+
+    def failures(self) -> Measured:
+        """The ``line_id`` and ``earned`` errors of each line that fails, and its ``chain`` if order decided that."""
         invalid = self._snapshot.where("record_status = 'N' AND NOT clean").selectExpr(
-            "line_id", "split(line_errors, ',') AS earned"
+            "line_id", "split(line_errors, ',') AS earned", "NULL AS chain"
         )
-        return measure(invalid.unionByName(results.where("earned IS NOT NULL").select("line_id", "earned")))
+        return measure(self._balance_failures(self._contested, _step(self._codes)).unionByName(invalid))
+
+    def revise(self, failures: Measured, reversals: Measured) -> Measured | None:
+        """The failures if each suspense reversal is booked when its trigger posts; None if they are the same.
+
+        Only documents with a clearing line ahead of a later file's tests take their turns again.
+        """
+        if not (reversals.count and self._chains.figures["any_clears"]):
+            return None
+        moves = reversals.rows.selectExpr("trigger_line_id AS line_id", f"{_moves(self._codes)} AS reversal_moves")
+        affected = self._contested.where("clears").join(reversals.for_join(moves), "line_id", "left")
+        clearing = self._chains.rows.where("clears")
+        others = self._chains.attach(failures.rows, clearing, ["chain"], "left_anti", spread_by="line_id")
+        revised = measure(others.unionByName(self._balance_failures(affected, _step(self._codes, "reversal_moves"))))
+        unchanged = revised.count == failures.count and revised.rows.join(
+            failures.for_join(), ["line_id", "earned"], "left_anti"
+        ).isEmpty()
+        return None if unchanged else revised
 
     def apply(self, failures: Measured) -> DataFrame:
         """All the lines, each new one with its new status and its errors in place of stored ones."""
@@ -196,7 +213,7 @@ class Replay:
             record_status=f"IF(record_status = 'N', nvl2(earned, 'E', {_status_if_clean(self._codes)}), record_status)",
             error_codes="IF(record_status = 'N', earned, error_codes)",
         )
-        return self._lines.join(failures.for_join(), "line_id", "left").withColumns(outcome).drop("earned")
+        return self._lines.join(failures.for_join(), "line_id", "left").withColumns(outcome).drop("earned", "chain")
 
 
 def replay_line_checks(

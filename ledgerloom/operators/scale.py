@@ -12,10 +12,11 @@ from ledgerloom.functions.sql import named
 from ledgerloom.sources.folders import shared_folder
 
 BROADCAST_BYTES = 32 << 20
+PIECE_ROWS = 250_000
 
 # Added to a grouping key, this spreads a hot group over up to 4096 tasks. Neighbouring lines
 # share a salt, so an ordinary document stays in one piece.
-LINE_SALT = "pmod(shiftright(line_id, 12), 4096)"
+LINE_SALT = "pmod(hash(shiftright(line_id, 12)), 4096)"
 
 _ID_LANES = 4096
 
@@ -34,6 +35,36 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join(sizes)
 
 
+def join_group(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join each row to its group, nulls forming a group like any other value.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
+    join would reuse the partitioning of the aggregate behind ``groups`` and so rule that out.
+    """
+    aliases = {column: f"group_{column}" for column in key}
+    same = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
+    return rows.join(groups.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Like :func:`join_group`, but first count the keys and cut each hot one into pieces.
+
+    A hot key's rows are dealt out by their ``spread_by`` column and its group is copied to every
+    piece. Other keys are not copied, and there is at most one hot key per ``PIECE_ROWS`` rows.
+    """
+    counts = rows.groupBy(*key).agg(*named(key_pieces=f"ceil(count(*) / {PIECE_ROWS})"))
+    hot = measure(counts.where("key_pieces > 1"))
+    if not hot.count:
+        return join_group(rows, groups, key, how)
+
+    def in_pieces(side: DataFrame, piece: str) -> DataFrame:
+        return join_group(side, hot.for_join(), key, "left").withColumn("key_piece", F.expr(piece)).drop("key_pieces")
+
+    dealt = in_pieces(rows, f"pmod(xxhash64({spread_by}), coalesce(key_pieces, 1))")
+    copied = in_pieces(groups, "explode(sequence(0, coalesce(key_pieces, 1) - 1))")
+    return join_group(dealt, copied, [*key, "key_piece"], how).drop("key_piece")
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows with their number and size, and other ``figures`` found along the way."""
@@ -43,13 +74,22 @@ class Measured:
     total_bytes: int
     figures: dict[str, Any]
 
-    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or something no larger ``derived`` from them, marked for broadcast if small.
+    @property
+    def is_small(self) -> bool:
+        return self.total_bytes <= BROADCAST_BYTES
 
-        Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
-        """
+    def for_join(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or something no larger ``derived`` from them, marked for broadcast if small."""
         side = self.rows if derived is None else derived
-        return F.broadcast(side) if self.total_bytes <= BROADCAST_BYTES else side
+        return F.broadcast(side) if self.is_small else side
+
+    def attach(
+        self, rows: DataFrame, derived: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+    ) -> DataFrame:
+        """Join that side to ``rows`` whose key may be hot: by broadcast if it is small, else salted."""
+        if self.is_small:
+            return join_group(rows, F.broadcast(derived), key, how)
+        return salted_join(rows, derived, key, how, spread_by)
 
 
 def measure(rows: DataFrame, **aggregates: str) -> Measured:
@@ -61,17 +101,6 @@ def measure(rows: DataFrame, **aggregates: str) -> Measured:
     return Measured(rows, figures.pop("row_count"), figures.pop("total_bytes"), figures)
 
 
-def join_group(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to its group, nulls forming a group like any other value.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
-    join would reuse the partitioning of the aggregate behind ``groups`` and so rule that out.
-    """
-    aliases = {column: f"group_{column}" for column in key}
-    same = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
-    return rows.join(groups.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
-
-
 def running_count(records: DataFrame, name: str, where: str = "true", per: Sequence[str] = ("file_name",)) -> DataFrame:
     """Add the number of records up to and including each one that meet ``where``.
 

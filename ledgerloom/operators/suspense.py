@@ -44,26 +44,14 @@ def _with_lowest_other(
     )
 
 
-def suspense_reversals(
-    lines: DataFrame, ledger: DataFrame, master: MasterData, staged: DataFrame | None = None, in_sequence: bool = False
-) -> DataFrame:
-    """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense.
-
-    A reversal is its trigger with the coding of the match, and has no ``line_id`` yet. Failing a
-    match in the ledger, a trigger looks among the ``staged`` lines of its own file or, if the
-    files are ``in_sequence``, of the files up to its own. Reversals are never matched themselves.
-    """
+def _matched_in_ledger(lines: DataFrame, ledger: DataFrame, master: MasterData) -> DataFrame:
+    """The clearing lines, each with the ``deposit`` that the ledger has for it, if any."""
     setups = master.tcodes.where("suspense_tcode IS NOT NULL").select("tcode", "suspense_tcode")
     triggers = master.attach(lines.where(f"{IS_CLEARING} AND schedule_number IS NOT NULL"), setups, "tcode", "inner")
-    matched = _with_lowest_other(triggers, ledger, master, "deposit")
-    if staged is not None:
-        scope = [] if in_sequence else ["file_name"]
-        arrived = "arrival.line_id <= last_line_id"
-        matched = (
-            _with_lowest_other(matched, staged, master, "arrival", scope)
-            .withColumns(cols(deposit=f"coalesce(deposit, IF({arrived}, arrival, NULL))"))
-            .drop("arrival")
-        )
+    return _with_lowest_other(triggers, ledger, master, "deposit")
+
+
+def _reversals(triggers: DataFrame) -> DataFrame:
     reversal = cols(
         trigger_line_id="line_id",
         match_line_id="deposit.line_id",
@@ -71,7 +59,28 @@ def suspense_reversals(
         suspense_code="CAST(NULL AS STRING)",
         **{column: f"deposit.{column}" for column in _FROM_MATCH},
     )
-    return matched.where("deposit IS NOT NULL").withColumns(reversal).drop("line_id", "deposit", "suspense_tcode")
+    return triggers.where("deposit IS NOT NULL").withColumns(reversal).drop("line_id", "deposit", "suspense_tcode")
+
+
+def suspense_reversals(lines: DataFrame, ledger: DataFrame, master: MasterData) -> DataFrame:
+    """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense.
+
+    A reversal is its trigger with the coding of the match, and has no ``line_id`` yet. Reversals
+    are never matched themselves.
+    """
+    return _reversals(_matched_in_ledger(lines, ledger, master))
+
+
+def staged_suspense_reversals(staged: DataFrame, ledger: DataFrame, master: MasterData, in_sequence: bool) -> DataFrame:
+    """The same for staged lines, which are not in the ledger yet and know their file's ``last_line_id``.
+
+    Failing a match in the ledger, a trigger looks in its own file or, if the files are
+    ``in_sequence``, in all files up to its own.
+    """
+    scope = [] if in_sequence else ["file_name"]
+    matched = _with_lowest_other(_matched_in_ledger(staged, ledger, master), staged, master, "arrival", scope)
+    deposit = "coalesce(deposit, IF(arrival.line_id <= last_line_id, arrival, NULL))"
+    return _reversals(matched.withColumns(cols(deposit=deposit)).drop("arrival"))
 
 
 def uncleared_suspense(ledger: DataFrame, codes: Codes) -> DataFrame:

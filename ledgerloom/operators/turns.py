@@ -9,7 +9,7 @@ import pickle
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -53,7 +53,10 @@ class Books:
                 self.posted[pool] += cents
 
     def _moved(self, pools: Iterable[str]) -> int:
-        return sum(self.posted[pool] - self.withdrawn[pool] for pool in pools)
+        moved = 0
+        for pool in pools:
+            moved += self.posted.get(pool, 0) - self.withdrawn.get(pool, 0)
+        return moved
 
     def _broken_rules(self, line: dict) -> list[str]:
         earned = []
@@ -104,8 +107,7 @@ def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, 10_000)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+    return (pa.RecordBatch.from_pylist(list(chunk), schema) for chunk in batched(rows, 10_000))
 
 
 def take_turns(batches: Iterable[pa.RecordBatch], one_sided: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.scale import Measured, materialize, measure
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.plans.interface import error_report_change
-from ledgerloom.plans.staging import last_line_id, records_of
+from ledgerloom.plans.staging import last_line_id
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.tables import as_stored_lines
@@ -79,7 +79,8 @@ def process_records(
         changes["interface_lines"] = Append(as_stored_lines(lines.where("record_status = 'U'"), "INTERFACE"))
         changes["interface_batches"] = Append(billing.batch_rows(summary.rows.where("unprocessed_lines > 0"), run))
 
-    others = warehouse.table("billing_staging").join(files.for_join(), "file_name", "left_anti")
+    rejected = billing.records_of(records, files, "NOT (accepted OR orphaned)")
+    staged_before = billing.records_of(warehouse.table("billing_staging"), files, how="left_anti")
     register = summary.rows.selectExpr(*billing.FILE_SUMMARY, "received_at", f"{lit(SKIPPED_CHECKS)} AS skipped_checks")
     archived = finished_lines.unionByName(posting.reversals, allowMissingColumns=True)
     changes |= {
@@ -87,7 +88,7 @@ def process_records(
         "archive_batches": Append(billing.batch_rows(finished_files, run)),
         "accounting_events": Append(stamped(posting.events, run)),
         "billing_files": Append(stamped(register, run)),
-        "billing_staging": Replace(records_of(records, files, "NOT (accepted OR orphaned)").unionByName(others)),
+        "billing_staging": Replace(rejected.unionByName(staged_before)),
         "file_overlaps": Append(stamped(file_overlaps(staged, files), run)),
     }
     return BillingRun(lines, summary, changes)

@@ -11,6 +11,7 @@ from ledgerloom.settings import Run
 from ledgerloom.sources.warehouse import Warehouse
 
 SUCCESS, WARNING, FAILURE = 0, 1, 2
+AUDIT_COLUMNS = ("request_id", "created_by", "created_at")
 
 
 @dataclass(frozen=True)

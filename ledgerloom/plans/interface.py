@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH
-from ledgerloom.functions.sql import is_in
+from ledgerloom.functions.sql import cols, is_in
 from ledgerloom.operators import documents, lifecycle
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report
@@ -30,15 +30,16 @@ def _merge(lines: DataFrame) -> dict[str, Change]:
     return {"interface_lines": Merge(as_stored_lines(lines, "INTERFACE"), ["line_id"])}
 
 
-def _move_batch_rows(warehouse: Warehouse, summary: Measured) -> dict[str, Change]:
-    """Let the rows of the archived batches follow their lines, if staging made any."""
+def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Change]:
+    """Give the batch rows, if staging made any, their new status, and archive those that are done."""
     batches = warehouse.find("interface_batches")
     if batches is None:
         return {}
-    done = summary.for_join(summary.rows.where("batch_archived").select(*BATCH, "batch_status"))
+    news = summary.selectExpr(*BATCH, "batch_status AS new_status", "batch_archived")
+    updated = batches.join(news, BATCH, "left").withColumns(cols(batch_status="coalesce(new_status, batch_status)"))
     return {
-        "interface_batches": Replace(batches.join(done, BATCH, "left_anti")),
-        "archive_batches": Append(batches.drop("batch_status").join(done, BATCH)),
+        "interface_batches": Replace(updated.where("NOT batch_archived <=> true").select(*batches.columns)),
+        "archive_batches": Append(updated.where("batch_archived").select(*batches.columns)),
     }
 
 
@@ -51,7 +52,9 @@ def _publish_posting(
         lifecycle.archive_summary(lifecycle.mark_selected(posting.lines, None, finished)),
         return_code=lifecycle.OVERALL_RETURN_CODE,
     )
-    untouched = warehouse.table("interface_lines").join(batches.for_join(), BATCH, "left_anti")
+    untouched = batches.attach(
+        warehouse.table("interface_lines"), batches.rows, BATCH, "left_anti", spread_by="line_id"
+    )
     archived = posting.lines.where(moves).unionByName(posting.reversals, allowMissingColumns=True)
     changes = {
         "interface_lines": Replace(
@@ -60,7 +63,7 @@ def _publish_posting(
         "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
         "funds_requests": Append(stamped(documents.funds_requests(posting.lines), run)),
         "accounting_events": Append(stamped(posting.events, run)),
-        **_move_batch_rows(warehouse, batches),
+        **_update_batch_rows(warehouse, batches.rows),
         **extra,
     }
     return Outcome(posting.lines, warehouse.publish(job, changes), batches.figures["return_code"])
@@ -107,7 +110,10 @@ def reset_for_reprocessing(
     reset = materialize(
         lifecycle.reset_lines(selected.where("record_status = 'E'") if failed_only else selected, include_posted)
     )
-    return Outcome(reset, warehouse.publish("reset_for_reprocessing", _merge(reset.where("was_reset"))))
+    changed = reset.where("was_reset")
+    batches = changed.select(*BATCH).distinct().selectExpr("*", "'N' AS batch_status", "false AS batch_archived")
+    changes = _merge(changed) | _update_batch_rows(warehouse, batches)
+    return Outcome(reset, warehouse.publish("reset_for_reprocessing", changes))
 
 
 def reject_documents(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
@@ -136,7 +142,7 @@ def archive_records(
     changes = {
         "archive_lines": Append(as_stored_lines(marked.where("moves"), "ARCHIVE")),
         "interface_lines": Replace(as_stored_lines(marked.where("NOT moves"), "INTERFACE")),
-        **_move_batch_rows(warehouse, summary),
+        **_update_batch_rows(warehouse, summary.rows),
     }
     return Outcome(summary.rows, warehouse.publish("archive_records", changes))
 
@@ -155,7 +161,7 @@ def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
     lines, master = warehouse.interface(), master_data(warehouse, run)
     raised = documents.raise_events(documents.tally(lines)).where("has_event")
     groups = measure(documents.verdicts(raised, *documents.EVENT_FACTS))
-    events = documents.accounting_events(groups.rows, assign_posting_period(lines, master), master)
+    events = documents.accounting_events(groups.rows, measure(assign_posting_period(lines, master)), master)
     changes = {
         "accounting_events": Merge(stamped(events, run), ["event_id"]),
         **_merge(documents.stamp_events(documents.spread(lines, groups.for_join(), "has_event"))),

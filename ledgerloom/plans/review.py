@@ -3,7 +3,6 @@
 import uuid
 from datetime import date
 
-from ledgerloom.functions.sql import lit
 from ledgerloom.models import card_labels, line_failure
 from ledgerloom.operators.scale import materialize
 from ledgerloom.plans.common import Outcome, master_data, stamped
@@ -14,24 +13,27 @@ from ledgerloom.sources.warehouse import Append, Replace, Warehouse
 def predict_line_failure(warehouse: Warehouse, run: Run, test_from: date) -> Outcome:
     """Learn from the archive before ``test_from``, and score later archived lines and new ones.
 
-    ``line_failure_models`` records where the model is saved and its quality on those later lines.
+    The scores replace ``line_risks``. ``line_failure_models`` records where the model is saved
+    and its quality on those later lines.
     """
     path = f"{warehouse.root}/_models/line_failure-{uuid.uuid4().hex}"
     described = materialize(line_failure.describe_lines(warehouse.ledger(), test_from))
     line_failure.fit(described, path)
-    scored = line_failure.score(described, path)
+    scored = materialize(line_failure.score(described, path))
     quality = line_failure.quality(scored)
     record = warehouse.spark.sql(
-        f"SELECT {lit(path)} AS model_path, {lit(test_from)} AS test_from, CAST(:quality AS DOUBLE) AS quality",
-        {"quality": quality},
+        "SELECT :path AS model_path, :test_from AS test_from, CAST(:quality AS DOUBLE) AS quality",
+        {"path": path, "test_from": test_from, "quality": quality},
     )
-    counts = warehouse.publish("predict_line_failure", {"line_failure_models": Append(stamped(record, run))})
-    return Outcome(scored, {**counts, "quality": quality})
+    changes = {"line_risks": Replace(scored), "line_failure_models": Append(stamped(record, run))}
+    return Outcome(scored, {**warehouse.publish("predict_line_failure", changes), "quality": quality})
 
 
 def suggest_card_labels(warehouse: Warehouse, run: Run) -> Outcome:
-    """Rebuild ``card_label_model`` and suggest a label for each stuck message that lacks one."""
+    """Rebuild ``card_label_model`` and from it ``card_label_suggestions``, for messages without a label."""
     master = master_data(warehouse, run)
     messages = materialize(card_labels.stuck_messages(warehouse.table("card_changes"), master))
-    counts = warehouse.publish("suggest_card_labels", {"card_label_model": Replace(card_labels.fit(messages, master))})
-    return Outcome(card_labels.suggest(messages, warehouse.table("card_label_model")), counts)
+    counts = warehouse.publish("fit_card_labels", {"card_label_model": Replace(card_labels.fit(messages, master))})
+    suggestions = card_labels.suggest(messages, warehouse.table("card_label_model"))
+    counts |= warehouse.publish("suggest_card_labels", {"card_label_suggestions": Replace(suggestions)})
+    return Outcome(warehouse.table("card_label_suggestions"), counts)

@@ -17,11 +17,6 @@ def last_line_id(ledger: DataFrame) -> Column:
     return ledger.selectExpr("max(line_id)").scalar()
 
 
-def records_of(records: DataFrame, files: Measured, where: str) -> DataFrame:
-    """The records of the files that meet the condition."""
-    return records.join(files.for_join(files.rows.where(where).select("file_name")), "file_name", "left_semi")
-
-
 def _leave_staging(
     warehouse: Warehouse, run: Run, ledger_code: int, where: str
 ) -> tuple[Measured, DataFrame, DataFrame]:
@@ -29,8 +24,10 @@ def _leave_staging(
     records = warehouse.table("billing_staging")
     files = measure(billing.validate_files(records))
     master, last_id = master_data(warehouse, run), last_line_id(warehouse.ledger())
-    lines = billing.stage_lines(records_of(records, files, where), files, master, run, ledger_code, last_id, where)
-    return files, lines, records_of(records, files, f"NOT {where}")
+    lines = billing.stage_lines(
+        billing.records_of(records, files, where), files, master, run, ledger_code, last_id, where
+    )
+    return files, lines, billing.records_of(records, files, f"NOT {where}")
 
 
 def stage_to_interface(warehouse: Warehouse, run: Run, ledger_code: int = 1) -> Outcome:
@@ -41,7 +38,7 @@ def stage_to_interface(warehouse: Warehouse, run: Run, ledger_code: int = 1) ->
     files, lines, staying = _leave_staging(warehouse, run, ledger_code, "accepted")
     changes = {
         "interface_lines": Append(as_stored_lines(lines, "INTERFACE")),
-        "interface_batches": Append(billing.batch_rows(files.rows.selectExpr("*", "'N' AS batch_status"), run)),
+        "interface_batches": Append(billing.new_batch_rows(files.rows, run)),
         "billing_staging": Replace(staying),
     }
     counts = warehouse.publish("stage_to_interface", changes)

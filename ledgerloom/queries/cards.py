@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.sql import cols, list_size
 from ledgerloom.operators import card_orders, cards
+from ledgerloom.operators.scale import measure
 from ledgerloom.plans import cards as jobs
 from ledgerloom.queries.snapshot import RUN, Snapshot, scratch_warehouse
 from ledgerloom.sources.tables import stream_table
@@ -30,6 +32,33 @@ def find_replacement_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def relink_card_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The first step of resolving: the transactions that are handed a replacement order."""
+    transactions = Snapshot(spark, folder).table("card_transactions")
+    chosen = measure(find_replacement_orders(spark, folder))
+    relinked = card_orders.relink_orders(transactions, chosen, RUN.codes.card_program)
+    return relinked.where("relinked_by IS NOT NULL").select("transaction_id", "relinked_by", "req_num", "po_num")
+
+
+def unmatch_card_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The second step: the transactions that lose their reconciliation lines, and whether they are reset."""
+    transactions = Snapshot(spark, folder).table("card_transactions")
+    chosen = measure(find_replacement_orders(spark, folder))
+    counted = transactions.withColumns(cols(recon_lines_deleted=list_size("recon_lines")))
+    unmatched = card_orders.unmatch_transactions(
+        card_orders.relink_orders(counted, chosen, RUN.codes.card_program), chosen
+    )
+    return unmatched.where("unreconciled").selectExpr(
+        "transaction_id", "unmatched_by IS NOT NULL AS was_reset", "recon_lines_deleted"
+    )
+
+
+def settle_card_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The third step: the change requests that are left afterwards."""
+    chosen = measure(find_replacement_orders(spark, folder))
+    return card_orders.settle_requests(Snapshot(spark, folder).table("card_changes"), chosen)
+
+
 def resolve_unapproved_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions that are repointed or unmatched when those replacements are applied."""
     resolved = jobs.resolve_unapproved_orders(scratch_warehouse(spark, folder), RUN).report

@@ -50,7 +50,8 @@ FROM chosen c LEFT JOIN (SELECT * FROM purchase_orders SEMI JOIN cards USING (ac
     ON starts_with(o.req_num, nullif(c.req_num, ''))
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY req_created DESC NULLS FIRST, po_header_id DESC) = 1"""
 
-RESOLVED_TRANSACTIONS = f"""WITH replacements AS ({REPLACEMENT_ORDERS}),
+_RESOLUTION = f"""
+replacements AS ({REPLACEMENT_ORDERS}),
 relinked AS (
     SELECT t.transaction_id, paid_status, txn_status, c.transaction_id AS relinked_by,
         if(c.transaction_id IS NULL, t.req_num, new_req_num) AS req_num,
@@ -63,7 +64,25 @@ resets AS (
     SELECT t.transaction_id, min(c.transaction_id) AS unmatched_by
     FROM relinked t JOIN replacements c ON t.transaction_id = c.transaction_id
         OR t.req_num = coalesce(new_req_num, c.req_num)
-    WHERE unmatch AND paid_status = 'N' GROUP BY 1)
+    WHERE unmatch AND paid_status = 'N' GROUP BY 1)"""
+
+RELINKED_TRANSACTIONS = f"""WITH {_RESOLUTION}
+SELECT transaction_id, relinked_by, req_num, po_num FROM relinked WHERE relinked_by IS NOT NULL"""
+
+UNMATCHED_TRANSACTIONS = f"""WITH {_RESOLUTION}
+SELECT transaction_id, transaction_id IN (SELECT transaction_id FROM resets) AS was_reset,
+    coalesce(len(recon_lines), 0) AS recon_lines_deleted
+FROM card_transactions WHERE was_reset OR transaction_id IN (SELECT transaction_id FROM replacements WHERE unmatch)"""
+
+SETTLED_REQUESTS = f"""WITH {_RESOLUTION},
+kept AS (
+    SELECT *, record_status = 'I' AND transaction_id IN (SELECT transaction_id FROM replacements) AS done
+    FROM card_changes WHERE transaction_id NOT IN (SELECT transaction_id FROM replacements WHERE unmatch))
+SELECT transaction_id, if(done, 'P', record_status) AS record_status, if(done, NULL, error_code) AS error_code,
+    if(done, NULL, error_message) AS error_message, creation_date
+FROM kept"""
+
+RESOLVED_TRANSACTIONS = f"""WITH {_RESOLUTION}
 SELECT transaction_id, relinked_by, unmatched_by, if(unmatched_by IS NULL, req_num, NULL) AS req_num,
     if(unmatched_by IS NULL, po_num, NULL) AS po_num, if(unmatched_by IS NULL, txn_status, 'NEW') AS txn_status
 FROM relinked LEFT JOIN resets USING (transaction_id) WHERE relinked_by IS NOT NULL OR unmatched_by IS NOT NULL"""

@@ -91,6 +91,12 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY record_id)
     CASE WHEN bad_value THEN 'E' ELSE 'N' END AS record_status, CASE WHEN bad_value THEN 'BAD_VALUE' END AS error_code
 FROM charged JOIN accepted USING (file_name)"""
 
+STAGED_BATCHES = f"""WITH {BILLING}
+SELECT file_name, trailer_batch AS batch_number, {text_at(42, 42)} AS agency_code,
+    {text_at(43, 44)} AS accounting_point, stated_count AS lines_total, stated_amount AS lines_total_amount,
+    'N' AS batch_status
+FROM accepted JOIN records USING (file_name) WHERE feed = 'BILLING' AND kind = '1'"""
+
 DETAIL_YEARS = f"""WITH {BILLING}
 SELECT record_id, is_royalty, can_fy, coalesce(
     (SELECT max(fiscal_year) FROM periods WHERE expenditure_item_date BETWEEN start_date AND end_date),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.sql import cols
 from ledgerloom.operators import documents, errors, lifecycle, posting, suspense
 from ledgerloom.plans import interface
+from ledgerloom.plans.common import AUDIT_COLUMNS
 from ledgerloom.queries.snapshot import CODES, RUN, Snapshot, scratch_warehouse
 
 
@@ -36,6 +37,13 @@ def check_funds(spark: SparkSession, folder: str) -> DataFrame:
     return checked.selectExpr("line_id", "requested", "record_status", CODES)
 
 
+def list_funds_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """What the funds check asks about each new line with a listed transaction code."""
+    warehouse = scratch_warehouse(spark, folder)
+    interface.check_funds(warehouse, RUN)
+    return warehouse.table("funds_requests").drop(*AUDIT_COLUMNS)
+
+
 def build_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
     """One accounting event per document and ledger with valid lines."""
     return interface.build_accounting_events(scratch_warehouse(spark, folder), RUN).report

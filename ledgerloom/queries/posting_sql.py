@@ -50,6 +50,10 @@ SELECT line_id, requested,
     CASE WHEN refused THEN 'FUNDS' ELSE {joined("codes")} END AS error_codes
 FROM answered"""
 
+FUNDS_REQUESTS = f"""WITH {LEDGER}
+SELECT line_id, file_name, batch_number, doc_key, amount, can_fy, can, object_class
+FROM waiting WHERE line_id IN (SELECT line_id FROM ({FUNDS_RESULTS}) WHERE requested)"""
+
 ACCOUNTING_EVENTS = f"""WITH {LEDGER},
 event_types AS (
     SELECT lookup_code AS batch_number, attribute3 AS event_type FROM lookups

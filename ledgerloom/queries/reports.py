@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import awards, grants
 from ledgerloom.plans import prices
+from ledgerloom.plans.common import AUDIT_COLUMNS
 from ledgerloom.queries.snapshot import RUN, Snapshot, scratch_warehouse
 
 
@@ -39,6 +40,4 @@ def list_vendor_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_item_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed snapshot of sellable items and their prices."""
-    return prices.snapshot_item_prices(scratch_warehouse(spark, folder), RUN).report.drop(
-        "request_id", "created_by", "created_at"
-    )
+    return prices.snapshot_item_prices(scratch_warehouse(spark, folder), RUN).report.drop(*AUDIT_COLUMNS)

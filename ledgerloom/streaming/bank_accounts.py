@@ -26,8 +26,9 @@ def stream_bank_accounts(
         files = measure(
             records.groupBy("file_name").agg(*named(received_at="max(received_at)", record_count="count(*)"))
         )
-        parsed = materialize(bank.bank_records(running_count(records, "record_no")).join(files.for_join(), "file_name"))
-        sightings = bank.account_sightings(parsed.where(bank.IS_COMPLETE))
+        parsed = materialize(bank.bank_records(running_count(records, "record_no")))
+        complete = files.attach(parsed.where(bank.IS_COMPLETE), files.rows, ["file_name"], spread_by="record_no")
+        sightings = bank.account_sightings(complete)
         known = warehouse.find("bank_account_history")
         if known is not None:
             sightings = sightings.unionByName(known.join(sightings.select("tax_id").distinct(), "tax_id", "left_semi"))

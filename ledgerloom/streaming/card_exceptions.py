@@ -25,7 +25,8 @@ def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFra
         changed = measure(batch)
         current, known = changed.rows, warehouse.find("card_exception_requests")
         if known is not None:
-            same_days = known.join(changed.for_join(changed.rows.select(*_DAY).distinct()), _DAY, "left_semi")
+            days = measure(changed.rows.select(*_DAY).distinct())
+            same_days = days.attach(known, days.rows, _DAY, "left_semi", spread_by="transaction_id")
             current = current.unionByName(same_days.join(changed.for_join(), _TRANSACTION, "left_anti"))
         upserts = {
             "card_exception_requests": Merge(changed.rows, _TRANSACTION),

@@ -44,6 +44,7 @@ def start_on_files(
         if latest is not None:
             arrivals = inbox.listing(warehouse.spark).groupBy("file_name").agg(*named(arrived="max(received_at)"))
             due = measure(arrivals.where(f"arrived <= {lit(latest)}"))
-            handle(inbox.read(warehouse.spark, seen()).join(due.for_join(), "file_name", "left_semi"))
+            waiting = inbox.read(warehouse.spark, seen())
+            handle(due.attach(waiting, due.rows, ["file_name"], "left_semi", spread_by="ordinal"))
 
     return start(inbox.stream(warehouse.spark, files_per_trigger), warehouse, name, whole_files)

@@ -76,6 +76,7 @@ def test_a_long_run_of_files_gives_the_same_errors_in_stretches(spark, contested
 
 def test_posting_needs_no_broadcast(spark, hostile_folder, settings, monkeypatch):
     monkeypatch.setattr(scale, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scale, "PIECE_ROWS", 10)
     monkeypatch.setattr(master_data, "SMALL_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"})
     assert_same_rows(

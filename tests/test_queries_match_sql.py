@@ -27,6 +27,7 @@ STATEMENTS = {
     files.validate_files: files_sql.FILE_VERDICTS,
     files.quarantine_orphans: files_sql.ORPHAN_DETAILS,
     files.stage_to_interface: files_sql.STAGED_LINES,
+    files.list_staged_batches: files_sql.STAGED_BATCHES,
     files.assign_fiscal_years: files_sql.DETAIL_YEARS,
     files.reconcile_payroll_batches: files_sql.PAYROLL_SECTIONS,
     files.validate_payroll_charges: files_sql.PAYROLL_CHARGES,
@@ -65,6 +66,7 @@ STATEMENTS = {
     posting.propagate_document_errors: posting_sql.SIBLING_FAILURES,
     posting.check_document_amounts: posting_sql.DOCUMENT_AMOUNTS,
     posting.check_funds: posting_sql.FUNDS_RESULTS,
+    posting.list_funds_requests: posting_sql.FUNDS_REQUESTS,
     posting.render_error_report: posting_sql.ERROR_MESSAGES,
     posting.resolve_error_policy: posting_sql.POLICY_ADVICE,
     posting.generate_suspense_reversals: posting_sql.SUSPENSE_REVERSALS,
@@ -77,6 +79,9 @@ STATEMENTS = {
     cards.resolve_unapproved_orders: cards_sql.RESOLVED_TRANSACTIONS,
     cards.classify_card_exceptions: cards_sql.TRACKED_EXCEPTIONS,
     cards.find_replacement_orders: cards_sql.REPLACEMENT_ORDERS,
+    cards.relink_card_orders: cards_sql.RELINKED_TRANSACTIONS,
+    cards.unmatch_card_transactions: cards_sql.UNMATCHED_TRANSACTIONS,
+    cards.settle_card_requests: cards_sql.SETTLED_REQUESTS,
     cards.age_card_exceptions: cards_sql.CARD_BACKLOGS,
     cards.stream_card_exceptions: cards_sql.DAILY_EXCEPTIONS,
     invoices.repair_interface_invoices: invoices_sql.REPAIRED_LINES,

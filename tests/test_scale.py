@@ -1,5 +1,6 @@
 """A hot key is spread over many tasks, and long chains of files need few passes."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -27,6 +28,17 @@ def test_joining_rows_to_their_group_splits_a_hot_key(spark, settings):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_same_rows_in_even_partitions(spark, settings, monkeypatch, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(scale, "PIECE_ROWS", 50)
+    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
+    groups = spark.range(0, 400).selectExpr("id AS key", "-id AS value")
+    joined = scale.salted_join(rows, groups, ["key"], how, spread_by="id")
+    assert rows_of(joined) == rows_of(rows.join(groups, "key", how).select(*joined.columns))
+    assert max(Counter(rows_of(joined, "spark_partition_id()")).values()) < 1300
+
+
 def test_only_rows_measured_as_small_are_broadcast(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(scale, "BROADCAST_BYTES", 1000)
