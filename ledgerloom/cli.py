@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans import billing, cards, corrections, interface, invoices, loading, prices, review, staging
+from ledgerloom.plans import billing, cards, corrections, interface, invoices, loading, prices, reports, review, staging
 from ledgerloom.plans.common import FAILURE, SUCCESS
 from ledgerloom.session import build_session
 from ledgerloom.settings import Codes, Run
@@ -37,6 +37,7 @@ JOBS: Sequence[Callable] = (
     interface.reprocess_corrected_batches,
     interface.reset_for_reprocessing,
     interface.reject_documents,
+    interface.record_batch_status,
     interface.archive_records,
     interface.build_accounting_events,
     interface.publish_error_report,
@@ -49,6 +50,7 @@ JOBS: Sequence[Callable] = (
     invoices.cap_billed_quantity,
     invoices.clear_pay_alone,
     prices.snapshot_item_prices,
+    reports.publish_reports,
     corrections.clear_credit_disputes,
     corrections.reassign_journal_ledger,
     review.predict_line_failure,
@@ -67,12 +69,15 @@ OPTIONS = {
     "files": {"nargs": "+", "metavar": "NAME", "help": "names of staged files"},
     "keys": {"metavar": "CSV", "help": "what to work on; the header names the columns, e.g. file_name,batch_number"},
     "statuses": {"nargs": "+", "metavar": "STATUS", "help": "only lines in these statuses"},
+    "status": {"choices": list("NEU"), "help": "the batches' new status"},
+    "message": {"help": "why, for the people who look at the batch"},
     "failed_only": {"action": "store_true", "help": "reset only failed lines"},
     "include_posted": {"action": "store_true", "help": "reset posted lines too"},
     "program_only": {"action": "store_true", "help": "leave other card programs alone"},
     "period": {"metavar": "YYYY-MM", "help": "card statement period"},
     "batch_ids": {"metavar": "CSV", "help": "journal batches whose headers move, in a column batch_id"},
     "header_ids": {"metavar": "CSV", "help": "journals whose lines move, in a column header_id"},
+    "reports": {"nargs": "+", "choices": list(reports.REPORTS), "metavar": "NAME", "help": "any of %(choices)s"},
     "test_from": {"type": date.fromisoformat, "metavar": "DATE", "help": "learn only from lines created before this"},
     "ledger_lines": {"metavar": "FOLDER", "help": "folder in whose ledger_lines.parquet new files arrive"},
     "card_changes": {"metavar": "FOLDER", "help": "folder in whose card_changes.parquet new files arrive"},

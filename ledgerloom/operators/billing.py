@@ -182,6 +182,7 @@ def batch_rows(files: DataFrame, run: Run) -> DataFrame:
         "lines_total",
         "lines_total_amount",
         "batch_status",
+        "CAST(NULL AS STRING) AS message",
     )
 
 

@@ -36,6 +36,11 @@ def select_lines(lines: DataFrame, keys: DataFrame | None) -> DataFrame:
     return wanted.attach(lines, wanted.rows, keys.columns, "left_semi", spread_by="line_id")
 
 
+def select_batches(lines: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """All lines of the batches in which :func:`select_lines` finds any."""
+    return lines if keys is None else select_lines(lines, select_lines(lines, keys).select(*BATCH))
+
+
 def batches_with(lines: DataFrame, *statuses: str) -> DataFrame:
     """The batches that have a line in one of the statuses."""
     return lines.where(is_in("record_status", statuses)).select(*BATCH).distinct()
@@ -65,6 +70,19 @@ def reset_lines(lines: DataFrame, include_posted: bool = False) -> DataFrame:
     )
 
 
+def set_batch_status(batches: DataFrame, news: DataFrame) -> DataFrame:
+    """Give the batches that ``news`` lists its ``batch_status``, adding its ``message`` to theirs.
+
+    A batch that becomes new again loses its messages. Other columns of ``news`` are passed on.
+    """
+    renamed = news.withColumnsRenamed({"batch_status": "new_status", "message": "new_message"})
+    updates = cols(
+        batch_status="coalesce(new_status, batch_status)",
+        message="IF(new_status = 'N', NULL, nullif(concat_ws('; ', message, new_message), ''))",
+    )
+    return batches.join(renamed, BATCH, "left").withColumns(updates).drop("new_status", "new_message")
+
+
 def mark_finished(lines: DataFrame) -> DataFrame:
     """Add each batch's archiving ``scope`` and whether the line ``moves``.
 

@@ -73,9 +73,8 @@ def process_records(
     changes: dict[str, Change] = {}
     finished_lines, finished_files = posting.lines, summary.rows
     if keep_unprocessed and summary.figures["unprocessed"]:
-        finished_lines, finished_files = posting.lines.where("record_status <> 'U'"), summary.rows.where(
-            "unprocessed_lines = 0"
-        )
+        finished_lines = posting.lines.where("record_status <> 'U'")
+        finished_files = summary.rows.where("unprocessed_lines = 0")
         changes["interface_lines"] = Append(as_stored_lines(lines.where("record_status = 'U'"), "INTERFACE"))
         changes["interface_batches"] = Append(billing.batch_rows(summary.rows.where("unprocessed_lines > 0"), run))
 

@@ -2,6 +2,7 @@
 
 Where a job takes ``keys``, their columns set its scope: ``request_id`` for a request,
 ``file_name`` and ``batch_number`` for batches, ``doc_key`` and ``can_fy`` for a document's year.
+Posting always takes whole batches.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH
-from ledgerloom.functions.sql import cols, is_in
+from ledgerloom.functions.sql import is_in, lit
 from ledgerloom.operators import documents, lifecycle
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report
 from ledgerloom.operators.posting import Posting, post_stored_batches
-from ledgerloom.operators.scale import Measured, materialize, measure
+from ledgerloom.operators.scale import materialize, measure
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.tables import as_stored_lines
@@ -35,8 +36,8 @@ def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Ch
     batches = warehouse.find("interface_batches")
     if batches is None:
         return {}
-    news = summary.selectExpr(*BATCH, "batch_status AS new_status", "batch_archived")
-    updated = batches.join(news, BATCH, "left").withColumns(cols(batch_status="coalesce(new_status, batch_status)"))
+    news = summary.selectExpr(*BATCH, "batch_status", "NULL AS message", "batch_archived")
+    updated = lifecycle.set_batch_status(batches, news)
     return {
         "interface_batches": Replace(updated.where("NOT batch_archived <=> true").select(*batches.columns)),
         "archive_batches": Append(updated.where("batch_archived").select(*batches.columns)),
@@ -56,10 +57,9 @@ def _publish_posting(
         warehouse.table("interface_lines"), batches.rows, BATCH, "left_anti", spread_by="line_id"
     )
     archived = posting.lines.where(moves).unionByName(posting.reversals, allowMissingColumns=True)
+    staying = as_stored_lines(posting.lines.where(f"NOT {moves}"), "INTERFACE")
     changes = {
-        "interface_lines": Replace(
-            as_stored_lines(posting.lines.where(f"NOT {moves}"), "INTERFACE").unionByName(untouched)
-        ),
+        "interface_lines": Replace(staying.unionByName(untouched)),
         "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
         "funds_requests": Append(stamped(documents.funds_requests(posting.lines), run)),
         "accounting_events": Append(stamped(posting.events, run)),
@@ -75,7 +75,7 @@ def post_interface_batches(warehouse: Warehouse, run: Run, keys: DataFrame | Non
     Posted and rejected lines are archived, while failed ones stay to be corrected. The report has
     every line of those batches with its ``old_status``.
     """
-    lines = lifecycle.select_lines(warehouse.interface(), keys)
+    lines = lifecycle.select_batches(warehouse.interface(), keys)
     posting = post_stored_batches(lines, warehouse.ledger(), master_data(warehouse, run))
     return _publish_posting(warehouse, run, "post_interface_batches", posting, ("P", "R"), {})
 
@@ -86,7 +86,7 @@ def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame
     All but unprocessed lines are then archived, and what failed again is in the error report.
     """
     master = master_data(warehouse, run)
-    lines = lifecycle.select_lines(warehouse.interface(), keys)
+    lines = lifecycle.select_batches(warehouse.interface(), keys)
     reset = materialize(lifecycle.reset_lines(lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U"))))
     posting = post_stored_batches(reset, warehouse.ledger(), master, was_reset=True)
     report = error_report_change(render_error_report(posting.lines, master), run)
@@ -128,6 +128,21 @@ def reject_documents(warehouse: Warehouse, run: Run, keys: DataFrame | None = No
     return Outcome(rejected, warehouse.publish("reject_documents", _merge(rejected)))
 
 
+def record_batch_status(
+    warehouse: Warehouse, run: Run, keys: DataFrame, status: str, message: str | None = None
+) -> Outcome:
+    """Set the status of batch rows by hand and note why; their lines stay as they are.
+
+    The report has all batch rows of the interface.
+    """
+    news = (
+        keys.select(*BATCH).distinct().selectExpr("*", f"{lit(status)} AS batch_status", f"{lit(message)} AS message")
+    )
+    batches = lifecycle.set_batch_status(warehouse.table("interface_batches"), news)
+    counts = warehouse.publish("record_batch_status", {"interface_batches": Replace(batches)})
+    return Outcome(warehouse.table("interface_batches"), counts)
+
+
 def archive_records(
     warehouse: Warehouse, run: Run, keys: DataFrame | None = None, statuses: Sequence[str] | None = None
 ) -> Outcome:

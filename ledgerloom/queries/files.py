@@ -54,9 +54,8 @@ def stage_to_interface(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_staged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The batch row that each accepted billing file becomes."""
-    return billing.new_batch_rows(
-        billing.validate_files(Snapshot(spark, folder).records("BILLING")), RUN
-    ).drop("request_id")
+    files = billing.validate_files(Snapshot(spark, folder).records("BILLING"))
+    return billing.new_batch_rows(files, RUN).drop("request_id", "message")
 
 
 def assign_fiscal_years(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +19,8 @@ from ledgerloom.functions.sql import named
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.tables import SCHEMAS, empty_table, feed_records, read_table, with_doc_key
 
-# Each merge adds an anti-join to later reads, so after this many the table is written out whole.
-MERGES_BEFORE_REWRITE = 4
+# Each merge adds an anti-join to later reads, so beyond this many they are folded into one.
+MAX_MERGES = 4
 
 # Tables that start out as a part of an opening table.
 _OPENING_PARTS = {
@@ -59,19 +59,21 @@ class ConcurrentPublish(RuntimeError):
     """Another job changed a table that this one read or changes; nothing was published."""
 
 
-def _merged(stored: DataFrame | None, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    if stored is None:
-        return rows
-    if key:
-        stored = stored.join(rows.select(*key).distinct(), list(key), "left_anti")
-    return rows.unionByName(stored, allowMissingColumns=True)
+@dataclass(frozen=True)
+class _Layer:
+    """Changes as the manifest records them. A table is its opening rows with its layers applied in order."""
+
+    folders: list[str]
+    schema: dict
+    key: list[str]
+    replaces: bool
 
 
 class Warehouse:
     """The tables under ``root``, as they stood when it was opened or last published to.
 
     ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job.
-    Without it the tables start empty. Jobs that share no table can run at the same time.
+    Without it the tables start empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: str | None = None):
@@ -80,41 +82,14 @@ class Warehouse:
         self.opening = opening
         self._manifests = Folder(spark, f"{root}/_manifests")
         self._consulted: set[str] = set()
-        self.version, self._layers = self._latest()
-
-    def _latest(self) -> tuple[int, dict[str, list[dict]]]:
-        """The last version and its tables. Versions have no gaps, so a search finds it quickly."""
-        found, step = 0, 1
-        while step:
-            if self._manifests.has(f"{found + step}.json"):
-                found, step = found + step, step * 2
-            else:
-                step //= 2
-        return found, json.loads(self._manifests.read_text(f"{found}.json"))["tables"] if found else {}
-
-    def _opening_rows(self, name: str) -> DataFrame | None:
-        source, part = _OPENING_PARTS.get(name, (name, lambda rows: rows))
-        if source not in SCHEMAS:
-            return None
-        # A site that takes all its files from an inbox has no landed records to open with.
-        if self.opening is None or source == "inbound_records" and not Folder(
-            self.spark, self.opening
-        ).has(f"{source}.parquet"):
-            return part(empty_table(self.spark, source))
-        return part(read_table(self.spark, self.opening, source))
-
-    def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        self._written: dict[str, _Layer] = {}
+        self.version, self._tables = self._latest()
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None if it does not exist yet."""
         self._consulted.add(name)
-        layers = self._layers.get(name, [])
-        rows = None if layers and layers[0]["replaces"] else self._opening_rows(name)
-        for layer in layers:
-            rows = _merged(rows, self._read(layer["schema"], layer["folders"]), layer["key"])
-        return rows
+        layers = self._tables.get(name, [])
+        return self._apply(layers, None if layers and layers[0].replaces else self._opening_rows(name))
 
     def table(self, name: str) -> DataFrame:
         """A table's current rows."""
@@ -124,9 +99,8 @@ class Warehouse:
         return rows
 
     def last_written(self, name: str) -> DataFrame:
-        """The rows that the latest change to a table wrote."""
-        layer = self._layers[name][-1]
-        return self._read(layer["schema"], layer["folders"][-1:])
+        """The rows of the last change to a table that was published through this object."""
+        return self._read(self._written[name])
 
     def interface(self) -> DataFrame:
         """The lines in the interface, with their ``doc_key``."""
@@ -136,29 +110,6 @@ class Warehouse:
         """The lines of both tiers, with their ``doc_key``."""
         return with_doc_key(self.table("interface_lines").unionByName(self.table("archive_lines")))
 
-    def _write(self, name: str, change: Change) -> tuple[list[dict], int]:
-        """Write one change; return the table's layers with it, and its number of rows."""
-        layers = self._layers.get(name, [])
-        written = Observation()
-        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
-        change.rows.observe(written, *named(rows="count(*)")).write.parquet(f"{self.root}/{folder}")
-        layer = {
-            "folders": [folder],
-            "schema": change.rows.schema.toNullable().jsonValue(),
-            "key": list(change.key) if isinstance(change, Merge) else [],
-            "replaces": isinstance(change, Replace),
-        }
-        if layer["replaces"]:
-            layers = [layer]
-        elif layer["key"] and sum(bool(earlier["key"]) for earlier in layers) >= MERGES_BEFORE_REWRITE:
-            whole = _merged(self.find(name), self._read(layer["schema"], [folder]), layer["key"])
-            layers, _ = self._write(name, Replace(whole))
-        elif layers and not layer["key"] and not layers[-1]["key"] and layers[-1]["schema"] == layer["schema"]:
-            layers = [*layers[:-1], {**layers[-1], "folders": [*layers[-1]["folders"], folder]}]
-        else:
-            layers = [*layers, layer]
-        return layers, written.get["rows"]
-
     def publish(self, job: str, changes: Mapping[str, Change]) -> dict[str, int]:
         """Apply all the changes or none, and return the number of rows in each."""
         with ThreadPoolExecutor(len(changes)) as pool:
@@ -168,16 +119,81 @@ class Warehouse:
             }
         written = {name: write.result()[0] for name, write in writes.items()}
         counts = {name: write.result()[1] for name, write in writes.items()}
-        version, layers = self.version, self._layers
+        changed = {
+            name: self._stack(name, layer)
+            for name, layer in written.items()
+            if counts[name] or layer.replaces or name not in self._tables
+        }
+        self._consulted.update(changes)
         while not self._manifests.create_text(
-            f"{version + 1}.json", json.dumps({"job": job, "rows": counts, "tables": layers | written})
+            f"{self.version + 1}.json",
+            json.dumps({"job": job, "rows": counts, "tables": self._tables | changed}, default=asdict),
         ):
-            version, layers = self._latest()
-            if stale := sorted(
-                name for name in self._consulted | set(changes) if layers.get(name) != self._layers.get(name)
-            ):
-                raise ConcurrentPublish(
-                    f"{job}: {', '.join(stale)} changed meanwhile; open the warehouse again and rerun"
-                )
-        self.version, self._layers = version + 1, layers | written
+            self._catch_up()
+        self.version, self._tables, self._written = self.version + 1, self._tables | changed, self._written | written
         return counts
+
+    def _latest(self) -> tuple[int, dict[str, list[_Layer]]]:
+        """The last version and its tables. Versions have no gaps, so a search finds it quickly."""
+        found, step = 0, 1
+        while step:
+            if self._manifests.has(f"{found + step}.json"):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        tables = json.loads(self._manifests.read_text(f"{found}.json"))["tables"] if found else {}
+        return found, {name: [_Layer(**layer) for layer in layers] for name, layers in tables.items()}
+
+    def _catch_up(self) -> None:
+        """Take over what other jobs have published, unless this one has relied on what they changed."""
+        version, tables = self._latest()
+        stale = sorted(name for name in self._consulted if tables.get(name) != self._tables.get(name))
+        if stale:
+            raise ConcurrentPublish(f"{', '.join(stale)} changed meanwhile; open the warehouse again and rerun")
+        self.version, self._tables = version, tables
+
+    def _opening_rows(self, name: str) -> DataFrame | None:
+        source, part = _OPENING_PARTS.get(name, (name, lambda rows: rows))
+        if source not in SCHEMAS:
+            return None
+        if self.opening is None:
+            return part(empty_table(self.spark, source))
+        # A site that takes all its files from an inbox has no landed records to open with.
+        if source == "inbound_records" and not Folder(self.spark, self.opening).has(f"{source}.parquet"):
+            return part(empty_table(self.spark, source))
+        return part(read_table(self.spark, self.opening, source))
+
+    def _read(self, layer: _Layer) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in layer.folders]
+        return self.spark.read.schema(StructType.fromJson(layer.schema)).parquet(*paths)
+
+    def _apply(self, layers: Sequence[_Layer], rows: DataFrame | None) -> DataFrame | None:
+        for layer in layers:
+            added = self._read(layer)
+            if rows is not None and layer.key:
+                rows = rows.join(added.select(*layer.key).distinct(), layer.key, "left_anti")
+            rows = added if rows is None else added.unionByName(rows, allowMissingColumns=True)
+        return rows
+
+    def _write(self, name: str, change: Change) -> tuple[_Layer, int]:
+        counted = Observation()
+        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        change.rows.observe(counted, *named(rows="count(*)")).write.parquet(f"{self.root}/{folder}")
+        key = list(change.key) if isinstance(change, Merge) else []
+        layer = _Layer([folder], change.rows.schema.toNullable().jsonValue(), key, isinstance(change, Replace))
+        return layer, counted.get["rows"]
+
+    def _stack(self, name: str, new: _Layer) -> list[_Layer]:
+        """A table's layers with one more, kept few enough to read quickly."""
+        layers = self._tables.get(name, [])
+        if new.replaces or not layers:
+            return [new]
+        *lower, top = layers
+        if not new.key and not top.key and new.schema == top.schema:
+            return [*lower, replace(top, folders=top.folders + new.folders)]
+        if not new.key or sum(bool(layer.key) for layer in layers) < MAX_MERGES:
+            return [*layers, new]
+        merges = [*layers[-MAX_MERGES:], new]
+        if all(layer.key == new.key for layer in merges):
+            return [*layers[:-MAX_MERGES], self._write(name, Merge(self._apply(merges, None), new.key))[0]]
+        return [self._write(name, Replace(self._apply([new], self.find(name))))[0]]

@@ -7,7 +7,8 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.cli import JOBS, build_parser, main
-from tests.support.tables import drop_file, header, line, rows_of
+from ledgerloom.plans.reports import REPORTS
+from tests.support.tables import drop_file, header, line, posted, rows_of
 
 
 def run(warehouse, job, *options):
@@ -59,3 +60,10 @@ def test_warnings_and_failures_have_their_own_return_codes(warehouse_of, job, re
     # Deliberately corrupted for the test.
     (Path(warehouse.opening) / "invoices.parquet").write_text("not parquet")
     assert run(warehouse, job)[0] == return_code
+
+
+def test_reports_are_published_as_of_the_day_of_the_run(warehouse_of):
+    code, after = run(warehouse_of(ledger_lines=[posted("050", 10)]), "publish-reports", "--as-of", "2025-04-02")
+    assert code == 0
+    assert all(after.find(name) is not None for name in REPORTS)
+    assert rows_of(after.table("open_obligations"), "open_amount", "idle_days") == [(10, 30)]

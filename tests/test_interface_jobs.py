@@ -52,6 +52,14 @@ def test_posting_survives_a_stop_and_does_not_repeat(warehouse_of, stop_once):
     assert rows_of(warehouse.table("accounting_events"), "doc_key") == ["410CLR", "410DEP", "410DOC1"]
 
 
+def test_posting_takes_the_whole_batch_of_a_named_document(spark, warehouse_of):
+    warehouse = warehouse_of(
+        ledger_lines=[line("050", 1), line("050", 1, document_number="D2"), line("050", 1, file_name="other")]
+    )
+    interface.post_interface_batches(warehouse, RUN, spark.sql("SELECT '410D2' AS doc_key"))
+    assert statuses(warehouse) == "ppN"
+
+
 def test_reprocessing_takes_only_the_batches_named(spark, warehouse_of):
     failed = {"record_status": "E", "error_codes": ["TXN009"]}
     warehouse = warehouse_of(

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.sources.folders import shared_folder
-from ledgerloom.sources.warehouse import MERGES_BEFORE_REWRITE, Append, ConcurrentPublish, Merge, Replace
+from ledgerloom.sources.warehouse import MAX_MERGES, Append, ConcurrentPublish, Merge, Replace
 from tests.support.plans import physical_plan
 from tests.support.tables import rows_of
 
@@ -36,12 +36,21 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path, rows):
     assert Warehouse(spark, str(tmp_path)).find("good") is None
 
 
-def test_merges_do_not_pile_up(spark, tmp_path, rows):
-    warehouse = Warehouse(spark, str(tmp_path))
-    for n in range(MERGES_BEFORE_REWRITE + 1):
-        warehouse.publish("job", {"a": Merge(rows((0, f"v{n}"), (n + 1, "new")), ["id"])})
-    assert "Join" not in physical_plan(warehouse.table("a"))
-    assert rows_of(warehouse.table("a")) == [(0, f"v{n}"), *((key + 1, "new") for key in range(n + 1))]
+@pytest.mark.parametrize(("appends_between", "joins"), [(False, 1), (True, 0)])
+def test_merges_do_not_pile_up(spark, tmp_path, rows, appends_between, joins):
+    warehouse, expected = Warehouse(spark, str(tmp_path)), {0: "old", -1: "old"}
+    warehouse.publish("job", {"a": Append(rows(*expected.items()))})
+    for n in range(1, MAX_MERGES + 2):
+        if appends_between:
+            warehouse.publish("job", {"a": Append(rows((100 + n, "appended")))})
+            expected[100 + n] = "appended"
+        merged = {0: f"version {n}", n: "new"}
+        warehouse.publish("job", {"a": Merge(rows(*merged.items()), ["id"])})
+        expected |= merged
+
+    assert physical_plan(warehouse.table("a")).count("LeftAnti") == joins
+    assert rows_of(warehouse.table("a")) == sorted(expected.items())
+    assert rows_of(warehouse.last_written("a")) == sorted(merged.items())
 
 
 def test_jobs_may_overlap_only_if_they_share_no_table(spark, tmp_path, rows):
