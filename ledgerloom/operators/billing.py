@@ -79,16 +79,31 @@ def validate_files(records: DataFrame) -> DataFrame:
     A file without any control record is also ``orphaned``.
     """
     placeholder = f"{field(BILLING_DETAIL, 'expenditure_item_date')} = {lit(PLACEHOLDER_DATE)}"
-    totals = records.groupBy("file_name").agg(
-        *named(
-            received_at="max(received_at)",
-            headers=f"count_if({IS_HEADER})",
-            trailers=f"count_if({IS_TRAILER})",
-            detail_count=f"count_if({IS_DETAIL})",
-            detail_sum=total(to_amount(field(BILLING_DETAIL, "amount")), IS_DETAIL),
-            has_placeholder_date=f"bool_or({IS_DETAIL} AND {placeholder})",
-            header=f"min_by(struct(record_text, expected_batch), struct(block, ordinal)) FILTER (WHERE {IS_HEADER})",
-            trailer=f"max(record_text) FILTER (WHERE {IS_TRAILER})",
+    control = f"IF({IS_HEADER} OR {IS_TRAILER}, struct(block, ordinal, expected_batch, record_text), NULL)"
+    # Picking text in an aggregate makes Spark sort its input, so the details are summed away first.
+    totals = (
+        records.groupBy("file_name", *named(control=control))
+        .agg(
+            *named(
+                received_at="max(received_at)",
+                details=f"count_if({IS_DETAIL})",
+                amount=total(to_amount(field(BILLING_DETAIL, "amount")), IS_DETAIL),
+                placeholder=f"bool_or({IS_DETAIL} AND {placeholder})",
+            )
+        )
+        .selectExpr("*", "control.record_text")
+        .groupBy("file_name")
+        .agg(
+            *named(
+                received_at="max(received_at)",
+                headers=f"count_if({IS_HEADER})",
+                trailers=f"count_if({IS_TRAILER})",
+                detail_count="sum(details)",
+                detail_sum=total("amount"),
+                has_placeholder_date="bool_or(placeholder)",
+                header=f"min(control) FILTER (WHERE {IS_HEADER})",
+                trailer=f"max(record_text) FILTER (WHERE {IS_TRAILER})",
+            )
         )
     )
     count, amount = trailer_totals("trailer")

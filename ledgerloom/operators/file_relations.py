@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.operators.billing import typed_details
 from ledgerloom.operators.graphs import connected_components, longest_chains
-from ledgerloom.operators.scale import Measured, join_group, materialize, running_count
+from ledgerloom.operators.scale import Measured, join_group, materialize, measure, running_count
 from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
 
@@ -16,34 +16,34 @@ FILES_PER_BLOCK = 20_000
 _ARRIVAL = "struct(received_at, file_name)"
 
 
+def _with_original(files: DataFrame) -> DataFrame:
+    """The files that share their ``fingerprint`` with another, and the earliest of each such set."""
+    content = ["fingerprint", "feed", "record_count"]
+    originals = files.groupBy(*content).agg(*named(original_file=f"min({_ARRIVAL}).file_name", copies="count(*)"))
+    return join_group(files, originals.where("copies > 1"), content)
+
+
 def find_resent_files(records: DataFrame) -> DataFrame:
     """The files that repeat an earlier file of their ``feed`` record for record.
 
-    Each record is hashed with its position and the hashes are summed. The sums are a 240-bit
-    fingerprint that is built in parallel, whatever the size of the file or the number of copies.
+    A cheap checksum that ignores order rules out most files without shuffling a record. In the
+    rest, each record is hashed with its position and the hashes are summed to a 240-bit
+    fingerprint. Both are built in parallel, whatever the size of a file or the number of copies.
     """
     file = ["feed", "file_name"]
-    digests = records.selectExpr(*file, "received_at", "block", "ordinal", "unhex(sha2(record_text, 256)) AS digest")
-    placed = running_count(digests, "record_no", per=file).withColumns(
-        cols(digest="sha2(digest || CAST(CAST(record_no AS STRING) AS BINARY), 256)")
+
+    def fingerprinted(rows: DataFrame, fingerprint: str) -> Measured:
+        figures = named(received_at="max(received_at)", record_count="count(*)", fingerprint=fingerprint)
+        return measure(rows.groupBy(*file).agg(*figures))
+
+    checksums = fingerprinted(records, "bit_xor(xxhash64(record_text))")
+    suspects = checksums.attach(records, _with_original(checksums.rows), file, "left_semi", spread_by="ordinal")
+    placed = running_count(suspects, "record_no", per=file).withColumns(
+        cols(digest="sha2(record_no || ':' || record_text, 256)")
     )
     sums = (f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(28,0)))" for start in (1, 16, 31, 46))
-    files = materialize(
-        placed.groupBy(*file).agg(
-            *named(
-                received_at="max(received_at)",
-                record_count="count(*)",
-                fingerprint=f"concat_ws(' ', {', '.join(sums)})",
-            )
-        )
-    )
-    content = ["fingerprint", "feed", "record_count"]
-    originals = files.groupBy(*content).agg(*named(original_file=f"min({_ARRIVAL}).file_name", copies="count(*)"))
-    return (
-        join_group(files, originals.where("copies > 1"), content)
-        .where("file_name <> original_file")
-        .select(*file, "original_file", "record_count")
-    )
+    copies = _with_original(fingerprinted(placed, f"concat_ws(' ', {', '.join(sums)})").rows)
+    return copies.where("file_name <> original_file").select(*file, "original_file", "record_count")
 
 
 def _documents_by_file(details: DataFrame) -> DataFrame:

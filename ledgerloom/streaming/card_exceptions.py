@@ -18,7 +18,7 @@ def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFra
     """Upsert ``card_exception_counts`` by day and label from a stream of change requests.
 
     A repeat is ignored and a late request counts toward its own day, however late either comes.
-    The state therefore grows with the requests; give a large stream the RocksDB state store.
+    The state therefore grows with the requests; ``build_session`` keeps it in RocksDB.
     """
 
     def upsert(batch: DataFrame) -> None:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,14 +8,23 @@ from ledgerloom.session import build_session
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support import random_tables
+from tests.support.plans import recording
 from tests.support.tables import write_tables
 
 
+def _published_frames(warehouse, job, changes):
+    return [change.rows for change in changes.values()]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    frame_type = type(session.range(1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda frame: [frame]))
+        patch.setattr(Warehouse, "publish", recording(Warehouse.publish, _published_frames))
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +38,17 @@ def hostile_folder(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hostile"), **random_tables.hostile(seed=1))
 
 
+@pytest.fixture(scope="session")
+def contested_folder(spark, tmp_path_factory):
+    """Mostly valid random lines and files that crowd onto a few documents."""
+    return write_tables(tmp_path_factory.mktemp("contested"), **random_tables.contested(seed=1))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_folder, hostile_folder, contested_folder):
+    return {"sample": sample_folder, "hostile": hostile_folder, "contested": contested_folder}
+
+
 @pytest.fixture
 def tables(spark, tmp_path_factory):
     """Writes the given rows, and standard master data where none is given; returns the folder."""
@@ -40,23 +61,22 @@ def warehouse_of(spark, tables, tmp_path_factory):
     return lambda **rows: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), tables(**rows))
 
 
-@pytest.fixture
-def executed_plans(spark, monkeypatch):
-    """Every DataFrame that is checkpointed or published while the test runs."""
-    frames, frame_type = [], type(spark.range(1))
-    checkpoint, publish = frame_type.checkpoint, Warehouse.publish
-
-    def recording_checkpoint(frame):
-        frames.append(frame)
-        return checkpoint(frame)
-
-    def recording_publish(warehouse, job, changes):
-        frames.extend(change.rows for change in changes.values())
-        return publish(warehouse, job, changes)
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
-    monkeypatch.setattr(Warehouse, "publish", recording_publish)
-    return frames
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Runs ``check`` for this case of a parametrized test and, a few at a time, for its other cases.
+
+    A small query leaves most cores idle, so this shortens the suite a good deal.
+    """
+    started = {}
+
+    def run(test, check):
+        if test.node not in started:
+            cases = [item for item in request.session.items if item.function is test.function]
+            with ThreadPoolExecutor(4) as pool:
+                started.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        started[test.node].result()
+
+    return run
 
 
 @pytest.fixture

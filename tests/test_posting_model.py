@@ -1,5 +1,8 @@
 """Posting in parallel gives exactly what posting one line at a time gives."""
 
+from functools import partial
+from itertools import product
+
 import pytest
 
 from ledgerloom.functions.lines import ERROR_TEXT
@@ -10,20 +13,9 @@ from ledgerloom.operators.scale import materialize, measure
 from ledgerloom.plans.staging import last_line_id
 from ledgerloom.queries import balances, posting
 from ledgerloom.queries.snapshot import RUN, Snapshot
-from tests.support import random_tables
 from tests.support.ledger_model import LedgerModel
-from tests.support.plans import assert_scalable
-from tests.support.tables import assert_same_rows, billing_file, detail, landed, rows_of, write_tables
-
-
-@pytest.fixture(scope="module")
-def contested_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("contested"), **random_tables.contested(seed=1))
-
-
-@pytest.fixture(params=["sample_folder", "hostile_folder", "contested_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+from tests.support.plans import assert_scalable, recorded_frames
+from tests.support.tables import assert_same_rows, billing_file, detail, landed, rows_of
 
 
 def billed_lines(spark, folder, **options):
@@ -35,43 +27,45 @@ def billed_lines(spark, folder, **options):
     return lines.selectExpr("file_name", "line_number", "doc_key", "amount", "record_status", ERROR_TEXT)
 
 
-def test_the_contested_tables_reach_every_balance_rule(contested_folder):
-    model = LedgerModel(contested_folder)
-    earned = {code for _, _, codes in model.replayed_lines() for code in (codes or "").split(",")}
-    assert {"TXN014", "TXN015", "TXN017", "TXN031", "TXN032", "TXN036", "TXN039"} <= earned
-    assert model.billed_lines(in_sequence=True) != model.billed_lines()
-
-
-def test_line_checks(spark, folder):
-    assert_same_rows(balances.replay_line_checks(spark, folder), LedgerModel(folder).replayed_lines())
-
-
-def test_waiting_batches(spark, folder, executed_plans):
-    assert_same_rows(posting.post_interface_batches(spark, folder), LedgerModel(folder).posted_batches())
-    assert_scalable(executed_plans)
+def replayed_lines(spark, folder, **options):
+    data = Snapshot(spark, folder)
+    replay = Replay(data.new_lines, data.ledger, data.master, **options)
+    return replay.apply(replay.failures()).selectExpr("line_id", "record_status", ERROR_TEXT)
 
 
-def test_corrected_batches(spark, folder):
-    assert_same_rows(posting.reprocess_corrected_batches(spark, folder), LedgerModel(folder).reprocessed_batches())
+one_after_another = partial(LedgerModel.billed_lines, in_sequence=True)
 
+JOBS = {
+    "line checks": (balances.replay_line_checks, LedgerModel.replayed_lines),
+    "waiting batches": (posting.post_interface_batches, LedgerModel.posted_batches),
+    "corrected batches": (posting.reprocess_corrected_batches, LedgerModel.reprocessed_batches),
+    "files alone": (billed_lines, LedgerModel.billed_lines),
+    "files in sequence": (partial(billed_lines, in_sequence=True), one_after_another),
+}
+IN_STRETCHES = {
+    "long documents": (partial(replayed_lines, stretch_lines=2), LedgerModel.replayed_lines),
+    "long runs of files": (partial(billed_lines, in_sequence=True, stretch_lines=7), one_after_another),
+}
+CASES = [*product(IN_STRETCHES, ["contested"]), *product(JOBS, ["sample", "hostile", "contested"])]
 
-@pytest.mark.parametrize("in_sequence", [False, True])
-def test_staged_files(spark, folder, in_sequence):
-    assert_same_rows(
-        billed_lines(spark, folder, in_sequence=in_sequence), LedgerModel(folder).billed_lines(in_sequence)
-    )
 
+def test_the_contested_tables_reach_every_balance_rule(contested_folder):
+    model = LedgerModel(contested_folder)
+    earned = {code for _, _, codes in model.replayed_lines() for code in (codes or "").split(",")}
+    assert {"TXN014", "TXN015", "TXN017", "TXN031", "TXN032", "TXN036", "TXN039"} <= earned
+    assert model.billed_lines(in_sequence=True) != model.billed_lines()
 
-def test_a_long_document_gives_the_same_errors_in_stretches(spark, contested_folder):
-    data = Snapshot(spark, contested_folder)
-    replay = Replay(data.new_lines, data.ledger, data.master, stretch_lines=2)
-    replayed = replay.apply(replay.failures()).selectExpr("line_id", "record_status", ERROR_TEXT)
-    assert_same_rows(replayed, LedgerModel(contested_folder).replayed_lines())
 
+@pytest.mark.parametrize(("case", "data"), CASES)
+def test_against_the_model(request, spark, folders, side_by_side, case, data):
+    def check(case, data):
+        job, model = (JOBS | IN_STRETCHES)[case]
+        with recorded_frames() as frames:
+            assert_same_rows(job(spark, folders[data]), model(LedgerModel(folders[data])))
+        if data == "contested":
+            assert_scalable(frames)
 
-def test_a_long_run_of_files_gives_the_same_errors_in_stretches(spark, contested_folder):
-    lines = billed_lines(spark, contested_folder, in_sequence=True, stretch_lines=7)
-    assert_same_rows(lines, LedgerModel(contested_folder).billed_lines(in_sequence=True))
+    side_by_side(request, check)
 
 
 def test_posting_needs_no_broadcast(spark, hostile_folder, settings, monkeypatch):

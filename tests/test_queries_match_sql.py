@@ -20,7 +20,7 @@ from ledgerloom.queries import (
     reports,
     reports_sql,
 )
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, recorded_frames
 from tests.support.tables import assert_matches_sql
 
 STATEMENTS = {
@@ -102,12 +102,13 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.parametrize("data", ["sample", "hostile"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-class TestAgainstSql:
-    def test_on_sample_tables(self, spark, sample_folder, executed_plans, query):
-        result = query(spark, sample_folder)
-        assert_matches_sql(result, STATEMENTS[query], sample_folder)
-        assert_scalable([*executed_plans, result])
+def test_against_sql(request, spark, folders, side_by_side, query, data):
+    def check(query, data):
+        with recorded_frames() as frames:
+            result = query(spark, folders[data])
+        assert_matches_sql(result, STATEMENTS[query], folders[data])
+        assert_scalable([*frames, result])
 
-    def test_on_hostile_tables(self, spark, hostile_folder, query):
-        assert_matches_sql(query(spark, hostile_folder), STATEMENTS[query], hostile_folder)
+    side_by_side(request, check)
