@@ -81,8 +81,8 @@ def fit(described: DataFrame, path: str) -> None:
 def score(described: DataFrame, path: str) -> DataFrame:
     """The ``risk`` of failure of each TEST and NEW line, by the model saved at ``path``."""
     scored = LogisticRegressionModel.load(path).transform(_vectors(described.where("line_set <> 'TRAIN'")))
-    return scored.withColumn("odds", vector_to_array("probability")).selectExpr(
-        "line_id", "line_set", "label", "round(odds[1], 8) AS risk"
+    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
+        "line_id", "line_set", "label", "round(chances[1], 8) AS risk"
     )
 
 

@@ -1,4 +1,4 @@
-"""Contract awards: their purchase orders, and those that are being moved to another vendor."""
+"""Procurement awards: their purchase orders, and those that are being moved to another vendor."""
 
 from pyspark.sql import DataFrame
 
@@ -9,38 +9,50 @@ from ledgerloom.operators.scale import join_group
 # Award and order numbers come in an old format and a new one, told apart by how they start.
 OLD_PREFIX, NEW_PREFIX = "HHSN", "75"
 
-# Award types: orders placed under another award, and types whose number is used unchanged.
+# A call is an order under another award. By the prefixes of its award and order number: the
+# characters of each that make up its purchase-order number, as first and last (None is the end).
+CALL_FORMATS = {
+    (OLD_PREFIX, OLD_PREFIX): {"docnum": [(5, 11), (13, None)], "ordernum": [(5, None)]},
+    (NEW_PREFIX, NEW_PREFIX): {"docnum": [(4, 9), (12, None)], "ordernum": [(4, None)]},
+    (OLD_PREFIX, NEW_PREFIX): {"docnum": [(5, 7), (10, 11), (14, None)], "ordernum": [(4, None)]},
+}
+
+# Award types: calls, all types that go by their order number, and those whose number is used unchanged.
 CALL_TYPE = "225"
-ORDER_TYPES = ("222", CALL_TYPE)
+ORDER_TYPES = ("222", "225")
 VERBATIM_TYPES = ("221", "223", "226", "227", "245", "248")
 
-VENDOR_CHANGE_REASONS = ("J", "V")
+# The award system's codes for an award document, for two statuses, and for a change of vendor.
+AWARD_DOCUMENT = "500"
 IN_PROGRESS, RELEASED = "1", "5"
+VENDOR_CHANGE_REASONS = ("J", "V")
 
-_STANDS_ALONE = "doctype = '500' AND coalesce(parent_key, 0) < 1 AND vendor_code IS NOT NULL"
+_STANDS_ALONE = f"doctype = '{AWARD_DOCUMENT}' AND coalesce(parent_key, 0) < 1 AND vendor_code IS NOT NULL"
+# Awards of type 224 keep the vendor's site under address type 123, all others under 114.
 _SITES = "filter(addresses, a -> a.addrtype = IF(awardtype = '224', '123', '114')).addresscode"
 _ROLES = ("officer", "buyer", "owner")
 
 
+def _call_number() -> str:
+    """SQL for a call's purchase-order number; null for an unknown format."""
+
+    def cut(column: str, first: int, last: int | None) -> str:
+        return f"substr(trim({column}), {first})" if last is None else f"substr(left(trim({column}), {last}), {first})"
+
+    branches = [
+        f"WHEN startswith(docnum, '{award}') AND startswith(ordernum, '{order}') THEN "
+        + " || ".join(cut(column, *span) for column, spans in parts.items() for span in spans)
+        for (award, order), parts in CALL_FORMATS.items()
+    ]
+    return f"CASE {' '.join(branches)} END"
+
+
 def _order_key() -> str:
     """SQL for the purchase-order number that an award version is known by."""
-
-    def starts(award: str, order: str) -> str:
-        return f"startswith(docnum, '{award}') AND startswith(ordernum, '{order}')"
-
-    def bare(number: str) -> str:
-        return f"IF(startswith({number}, '{OLD_PREFIX}'), substr(trim({number}), 5), trim({number}))"
-
-    d, o = "trim(docnum)", "trim(ordernum)"
-    return f"""nullif(CASE
-        WHEN awardtype = '{CALL_TYPE}' AND parent_key IS NOT NULL THEN CASE
-            WHEN {starts(OLD_PREFIX, OLD_PREFIX)} THEN substr({d}, 5, 7) || substr({d}, 13) || substr({o}, 5)
-            WHEN {starts(NEW_PREFIX, NEW_PREFIX)} THEN substr({d}, 4, 6) || substr({d}, 12) || substr({o}, 4)
-            WHEN {starts(OLD_PREFIX, NEW_PREFIX)}
-                THEN substr({d}, 5, 3) || substr({d}, 10, 2) || substr({d}, 14) || substr({o}, 4) END
-        WHEN {is_in("awardtype", ORDER_TYPES)} AND parent_key IS NULL THEN {bare("ordernum")}
-        WHEN NOT {is_in("awardtype", VERBATIM_TYPES)} THEN {bare("docnum")}
-        ELSE {d} END, '')"""
+    number = f"IF({is_in('awardtype', ORDER_TYPES)} AND parent_key IS NULL, ordernum, docnum)"
+    drops_prefix = f"startswith({number}, '{OLD_PREFIX}') AND NOT {is_in('awardtype', VERBATIM_TYPES)}"
+    own_number = f"substr(trim({number}), IF({drops_prefix}, {len(OLD_PREFIX) + 1}, 1))"
+    return f"nullif(IF(awardtype = '{CALL_TYPE}' AND parent_key IS NOT NULL, {_call_number()}, {own_number}), '')"
 
 
 def match_awards_to_orders(versions: DataFrame, orders: DataFrame) -> DataFrame:

@@ -33,20 +33,18 @@ def find_replacement_orders(
         .agg(*named(stuck=f"bool_or({IS_STUCK})", awaiting_approval=f"bool_or({AWAITS_APPROVAL})"))
         .where("stuck")
     )
-    card_orders = master.attach(
-        orders, master.lookups("CARD").selectExpr("lookup_code AS account_num"), "account_num", "left_semi"
-    )
+    all_cards = master.lookups("CARD").selectExpr("lookup_code AS account_num")
+    card_orders = master.attach(orders, all_cards, "account_num", "left_semi")
+    # A requisition without a date counts as the newest.
+    by_age = "struct(req_created IS NULL, req_created, po_header_id, req_num, po_number, po_status)"
     newest = (
         with_prefixes(card_orders, "req_num", transactions.where("req_num <> ''"))
         .groupBy("prefix")
-        .agg(
-            *named(winner="max(struct(req_created IS NULL, req_created, po_header_id, req_num, po_number, po_status))")
-        )
+        .agg(*named(winner=f"max({by_age})"))
         .withColumnRenamed("prefix", "req_num")
     )
-    chosen = master.attach(
-        transactions, program_cards(master), "account_num", "left_semi"
-    ).join(stuck, "transaction_id")
+    in_program = master.attach(transactions, program_cards(master), "account_num", "left_semi")
+    chosen = in_program.join(stuck, "transaction_id")
     return join_group(chosen, newest, ["req_num"], "left").selectExpr(
         "transaction_id",
         "req_num",

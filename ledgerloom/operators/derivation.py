@@ -127,9 +127,8 @@ def map_transaction_codes(lines: DataFrame, master: MasterData) -> DataFrame:
 
     Each shape of rule is looked up directly, so the cost per line does not grow with the rules.
     """
-    lines = master.attach(
-        _with_fund(lines, master), master.first_lookup("FUND", "fund", fund_type="attribute2"), "fund"
-    )
+    fund_types = master.first_lookup("FUND", "fund", fund_type="attribute2")
+    lines = master.attach(_with_fund(lines, master), fund_types, "fund")
     rules = _mapping_rules(master)
     readings = {"by_class": "object_class", "by_major": "substr(object_class, 1, 2)", "by_neither": None}
     for name, value in readings.items():
@@ -140,9 +139,9 @@ def map_transaction_codes(lines: DataFrame, master: MasterData) -> DataFrame:
     def by_rule(shape: set[str]) -> str:
         found = "by_class" if "class" in shape else "by_major" if "major" in shape else "by_neither"
         feeder = "batch_number" if "feeder" in shape else "NULL"
-        return (
-            f"nvl2(ier, {found}[array(ier, {feeder})], NULL)" if "ier" in shape else f"{found}[array(NULL, {feeder})]"
-        )
+        if "ier" in shape:
+            return f"nvl2(ier, {found}[array(ier, {feeder})], NULL)"
+        return f"{found}[array(NULL, {feeder})]"
 
     candidates = [by_rule(shape) for shape in RULE_PRECEDENCE]
     rank = first_label(*((rank, f"{candidate} IS NOT NULL") for rank, candidate in enumerate(candidates, 1)))

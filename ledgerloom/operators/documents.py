@@ -2,7 +2,7 @@
 
 These rules cannot tell apart lines that agree in batch, document, year, ledger, transaction code
 and status. So :func:`tally` reduces the lines to one row per such group, any number of rules run
-over those few rows after a single shuffle, and :func:`spread` hands the result back to the lines.
+over those few rows on one partitioning, and :func:`spread` hands the result back to the lines.
 The groups are salted, so no task ever holds all the lines of a large document.
 
 In a tally, ``record_status`` is the status that the lines came with and ``status`` the current one.
@@ -209,9 +209,8 @@ def accounting_events(groups: DataFrame, batches: Measured, master: MasterData)
 def apply_replies(groups: DataFrame) -> DataFrame:
     """After :func:`raise_events`: a refused event fails its document, and a transfer error its batch."""
     stopped = groups.where("submitted AND transfer_refused").groupBy(*BATCH).agg(*named(transfer_failed="count(*) > 0"))
-    return _fail(
-        join_group(_fail(groups, "event_failed", "EVENT"), stopped, BATCH, "left"), "transfer_failed", "TRANSFER"
-    )
+    after_events = _fail(groups, "event_failed", "EVENT")
+    return _fail(join_group(after_events, stopped, BATCH, "left"), "transfer_failed", "TRANSFER")
 
 
 def post_lines(lines: DataFrame) -> DataFrame:

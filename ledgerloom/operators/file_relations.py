@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.operators.billing import typed_details
 from ledgerloom.operators.graphs import connected_components, longest_chains
-from ledgerloom.operators.scale import Measured, join_group, materialize, measure, running_count
+from ledgerloom.operators.scale import Measured, join_group, measure, running_count
 from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import materialize
 
-FILES_PER_BLOCK = 20_000
+FILES_PER_BLOCK = 10_000
 
 _ARRIVAL = "struct(received_at, file_name)"
 
@@ -69,8 +70,9 @@ def file_overlaps(details: DataFrame, files: Measured) -> DataFrame:
 
 
 def _with_previous_holder(holdings: DataFrame, blocks: int) -> DataFrame:
-    """Add the place of the ``previous`` file with the same document, looking block by block."""
-    holdings = holdings.withColumns(cols(previous="lag(place) OVER (PARTITION BY doc_key, block ORDER BY place)"))
+    """Add the place of the ``previous`` file with the same document, and whether it is ``inside`` the block."""
+    holdings = holdings.selectExpr("*", "lag(place) OVER (PARTITION BY doc_key, block ORDER BY place) AS previous")
+    holdings = holdings.withColumns(cols(inside="previous IS NOT NULL"))
     if blocks == 1:
         return holdings
     handovers = (
@@ -79,9 +81,8 @@ def _with_previous_holder(holdings: DataFrame, blocks: int) -> DataFrame:
         .selectExpr("doc_key", "block", "lag(place) OVER (PARTITION BY doc_key ORDER BY block) AS handed_over")
         .where("handed_over IS NOT NULL")
     )
-    return holdings.join(handovers, ["doc_key", "block"], "left").withColumns(
-        cols(previous="coalesce(previous, handed_over)")
-    )
+    continued = holdings.join(handovers, ["doc_key", "block"], "left")
+    return continued.withColumns(cols(previous="coalesce(previous, handed_over)"))
 
 
 def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = FILES_PER_BLOCK) -> DataFrame:
@@ -95,11 +96,10 @@ def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = F
     if blocks > 1:
         places = materialize(places.repartitionByRange(blocks, "place").withColumns(cols(block="spark_partition_id()")))
     holdings = files.attach(_documents_by_file(typed_details(records)), places, ["file_name"], spread_by="doc_key")
-    links = materialize(
-        _with_previous_holder(holdings, blocks).groupBy("block", "place", "previous").agg(*named(documents="count(*)"))
-    )
+    linked = _with_previous_holder(holdings, blocks).groupBy("block", "place", "previous", "inside")
+    links = materialize(linked.agg(*named(documents="count(*)")))
     edges = links.where("previous IS NOT NULL").selectExpr(
-        "block", "place", "place.file_name AS node", "previous.file_name AS parent"
+        "block", "place", "inside", "place.file_name AS node", "previous.file_name AS parent"
     )
     waves = longest_chains(edges, blocks).withColumnRenamed("node", "file_name")
     waits = links.groupBy("place.file_name").agg(
@@ -119,6 +119,7 @@ def group_linked_files(records: DataFrame, files: Measured, codes: Codes) -> Dat
     """
     accepted = files.rows.where("accepted").select("file_name", "detail_count")
     is_deposit = f"tcode <=> {lit(codes.suspense)}"
+    # A tie binds its holders if one clears and one deposits; a shared document counts as both.
     kinds = f"""array(
         struct('document ' || doc_key AS tie, true AS clears, true AS deposits),
         struct('schedule ' || schedule_number AS tie, {IS_CLEARING} AS clears, {is_deposit} AS deposits))"""

@@ -8,7 +8,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import named
-from ledgerloom.operators.scale import join_group, materialize, measure
+from ledgerloom.operators.scale import join_group, measure
+from ledgerloom.sources.scratch import write_through
 
 # Ship ``_block_depths`` with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         rewired = _small_star(_large_star(edges)).groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
-        result = measure(rewired, moved="count_if(moved)")
+        result = measure(rewired, write_through, moved="count_if(moved)")
         edges = result.rows.drop("moved")
         if not result.figures["moved"]:
             return edges
@@ -66,23 +67,26 @@ def _block_depths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def longest_chains(edges: DataFrame, blocks: int) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``depth``: the most nodes on any chain that ends in it.
 
-    An edge brings its node's ``place`` in a topological order, which is cut into ``blocks`` of
-    bounded size. A task resolves every chain inside a block at once, so the number of passes
-    grows with the blocks that a chain crosses and not with its length.
+    An edge brings its node's ``place`` in a topological order, the ``block`` of bounded size that
+    the place falls in, and whether the parent is ``inside`` that block too. A task resolves every
+    chain inside a block at once, so the passes grow with the blocks that a chain crosses and not
+    with its length. Edges from outside reach the task already reduced to one per node.
     """
+    inside = edges.where("inside").selectExpr("block", "place", "node", "parent", "1L AS parent_depth")
+    outside = edges.where("NOT inside")
 
-    def relax(known: DataFrame) -> DataFrame:
+    def walk(known: DataFrame) -> DataFrame:
         ordered = known.repartition(blocks, "block").sortWithinPartitions("block", "place").drop("place")
         return ordered.mapInArrow(_block_depths, "node STRING, depth BIGINT")
 
     if blocks == 1:
-        return relax(edges.selectExpr("*", "1L AS parent_depth"))
-    edges = materialize(edges)
-    known, progress = edges.selectExpr("*", "1L AS parent_depth"), -1
+        return walk(inside)
+    reached, depth_sum = outside.selectExpr("*", "1L AS depth"), None
     while True:
-        depths = measure(relax(known), progress="coalesce(sum(depth), 0)")
-        if depths.figures["progress"] == progress:
+        entries = reached.groupBy("block", "place", "node").agg(*named(parent_depth="coalesce(max(depth), 1)"))
+        depths = measure(walk(inside.unionByName(entries, allowMissingColumns=True)), total="coalesce(sum(depth), 0)")
+        if depths.figures["total"] == depth_sum:
             return depths.rows
-        parents = depths.for_join(depths.rows.selectExpr("node AS parent", "depth"))
-        known = edges.join(parents, "parent", "left").selectExpr(*edges.columns, "coalesce(depth, 1) AS parent_depth")
-        progress = depths.figures["progress"]
+        parents = depths.rows.withColumnRenamed("node", "parent")
+        reached = depths.attach(outside, parents, ["parent"], "left", spread_by="node")
+        depth_sum = depths.figures["total"]

@@ -1,7 +1,7 @@
 """Repairs for card invoices that were rejected at import or are on hold.
 
 An invoice row holds its own dists (distribution lines), holds and interface lines. Lists are
-unnested only to be joined, and what is gathered back is never longer than the row's own list.
+unnested only to be joined, and what is gathered back is bounded by the row's own list.
 """
 
 from collections.abc import Mapping
@@ -25,6 +25,8 @@ DIST_TOTAL = f"""aggregate(array_compact(dists.amount), CAST(NULL AS {MONEY_TOTA
 CODING = ("project_number", "task_number", "expenditure_type", "expenditure_item_date", "expenditure_org")
 BALANCING_LINE_NUMBER = 99
 
+_EVER_HELD_ON_MATCH = f"{IS_BOOKED} AND array_contains(holds.hold_code, 'FINAL MATCHING')"
+
 
 def merge_items(
     parents: DataFrame, key: str, items: str, id_field: str, changes: DataFrame, how: str = "inner"
@@ -59,14 +61,13 @@ def repair_interface_lines(invoices: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(*named(ordered="min(coding)", several="min(coding) <> max(coding)"))
     )
     refused = "exists(interface_lines, line -> array_contains(line.reject_codes, 'INVALID SHIPMENT TYPE'))"
-    lines = invoices.where(
-        f"tier = 'INTERFACE' AND {IS_CARD_INVOICE} AND NOT import_status <=> 'PROCESSED' AND {refused}"
-    ).selectExpr("invoice_id", "exclusive_payment_flag", "inline(interface_lines)")
+    waiting = invoices.where(f"tier = 'INTERFACE' AND {IS_CARD_INVOICE} AND NOT import_status <=> 'PROCESSED'")
+    lines = waiting.where(refused).selectExpr("invoice_id", "exclusive_payment_flag", "inline(interface_lines)")
     outcome = first_label(
-        (
-            "UNMATCHED",
-            "po_number IS NULL",
-        ), ("NO_ORDER", "ordered IS NULL"), ("CONFLICT", "several"), otherwise="RECODED"
+        ("UNMATCHED", "po_number IS NULL"),
+        ("NO_ORDER", "ordered IS NULL"),
+        ("CONFLICT", "several"),
+        otherwise="RECODED",
     )
     repaired = cols(
         outcome=outcome,
@@ -92,41 +93,37 @@ def _new_dist(run: Run, overrides: Mapping[str, str], dist_fields: list[str]) ->
     return ["source.dist_id AS source_dist_id", *(f"{value} AS {name}" for name, value in values.items())]
 
 
-def rebook_final_match_holds(
-    invoices: DataFrame, orders: DataFrame, transactions: DataFrame, period: str, run: Run
+def _held_dists(
+    invoices: DataFrame, orders: DataFrame, transactions: DataFrame, period: str, program: str
 ) -> DataFrame:
-    """New dists that free invoices held for being matched to a finally closed shipment.
-
-    Each held dist gets a REVERSAL and, if its amount is positive, an unmatched REBOOKING. A dist
-    that has been reversed before is left alone, so a second run adds nothing.
-    """
-    closed = orders.selectExpr("inline(shipments)").where("closed_code = 'FINALLY CLOSED'").select("line_location_id")
-    held_shipments = (
-        _holds_in_period(
-            invoices,
-            transactions,
-            period,
-            run.codes.card_program,
-            "hold_code = 'FINAL MATCHING' AND release_code IS NULL",
-        )
-        .join(closed, "line_location_id", "left_semi")
-        .select("invoice_id", "line_location_id")
-    )
-    suspects = invoices.where(f"{IS_BOOKED} AND array_contains(holds.hold_code, 'FINAL MATCHING')")
+    """Each unreversed dist on a closed shipment that holds its invoice, as ``source``, with the ``last_line``."""
+    open_hold = "hold_code = 'FINAL MATCHING' AND release_code IS NULL"
+    closed = orders.selectExpr("inline(shipments)").where("closed_code = 'FINALLY CLOSED'")
+    holds = _holds_in_period(invoices, transactions, period, program, open_hold)
+    shipment_of = orders.selectExpr("inline(distributions)").select("po_distribution_id", "line_location_id")
+    suspects = invoices.where(_EVER_HELD_ON_MATCH)
     reversed_before = suspects.selectExpr("invoice_id", "explode(array_compact(dists.parent_reversal_id)) AS dist_id")
-    held = (
+    return (
         suspects.selectExpr("invoice_id", "coalesce(array_max(dists.line_number), 0) AS last_line", "dists")
         .selectExpr("invoice_id", "last_line", "explode(dists) AS source")
         .selectExpr("*", "source.dist_id", "source.po_distribution_id")
         .where("coalesce(source.reversal_flag, 'N') = 'N'")
-        .join(
-            orders.selectExpr("inline(distributions)").select("po_distribution_id", "line_location_id"),
-            "po_distribution_id",
-        )
-        .join(held_shipments, ["invoice_id", "line_location_id"], "left_semi")
+        .join(shipment_of, "po_distribution_id")
+        .join(holds.join(closed, "line_location_id", "left_semi"), ["invoice_id", "line_location_id"], "left_semi")
         .join(reversed_before, ["invoice_id", "dist_id"], "left_anti")
     )
 
+
+def rebook_final_match_holds(
+    invoices: DataFrame, orders: DataFrame, transactions: DataFrame, period: str, run: Run
+) -> DataFrame:
+    """New dists that free invoices held for being matched to a finally closed shipment.
+
+    Each held dist gets a REVERSAL and, if its amount is positive, an unmatched REBOOKING. A dist
+    that has been reversed before is left alone, so a second run adds nothing.
+    """
+    held = _held_dists(invoices, orders, transactions, period, run.codes.card_program)
+
     def by_kind(reversal: str, rebooking: str = "NULL") -> str:
         return f"IF(kind = 'REVERSAL', {reversal}, {rebooking})"
 
@@ -153,7 +150,7 @@ def add_rebookings(invoices: DataFrame, new_dists: DataFrame, how: str = "inner"
     """Add reversals and rebookings, which now have a ``dist_id``, and flag the rebooked originals."""
     rebooked = new_dists.where("kind = 'REBOOKING'").selectExpr("source_dist_id AS dist_id")
     originals = (
-        invoices.where("array_contains(holds.hold_code, 'FINAL MATCHING')")
+        invoices.where(_EVER_HELD_ON_MATCH)
         .selectExpr("invoice_id", "inline(dists)")
         .join(rebooked, "dist_id", "left_semi")
         .withColumns(cols(reversal_flag="'Y'"))

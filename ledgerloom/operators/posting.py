@@ -10,9 +10,10 @@ from ledgerloom.operators import documents
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.replay import STRETCH_LINES, Replay, replay_line_checks
-from ledgerloom.operators.scale import Measured, materialize, measure, with_new_ids
+from ledgerloom.operators.scale import Measured, measure, with_new_ids
 from ledgerloom.operators.suspense import staged_suspense_reversals, suspense_reversals
 from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import materialize
 
 REQUIRED_SETTINGS = ("INITIAL_ACCOUNT", "JOURNAL_SOURCE", "JOURNAL_CATEGORY")
 

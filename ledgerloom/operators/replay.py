@@ -21,9 +21,10 @@ from ledgerloom.operators import turns
 from ledgerloom.operators.balances import Balances, Pool, Rule, contributions, figures, rules
 from ledgerloom.operators.line_checks import validate_lines
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
-from ledgerloom.operators.scale import Measured, materialize, measure, running_count
+from ledgerloom.operators.scale import Measured, measure, running_count
 from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import BLOCK_BITS
 
 STRETCH_LINES = 50_000

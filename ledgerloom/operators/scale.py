@@ -1,6 +1,6 @@
 """Building blocks that stay parallel when one file, document or key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from ledgerloom.functions.sql import named
-from ledgerloom.sources.folders import shared_folder
+from ledgerloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 PIECE_ROWS = 250_000
@@ -21,12 +21,6 @@ LINE_SALT = "pmod(hash(shiftright(line_id, 12)), 4096)"
 _ID_LANES = 4096
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where the loss of an executor cannot undo it."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _row_bytes(rows: DataFrame) -> str:
     sizes = [f"{8 * len(rows.columns)}L"]
     for column in rows.schema:
@@ -92,11 +86,11 @@ class Measured:
         return salted_join(rows, derived, key, how, spread_by)
 
 
-def measure(rows: DataFrame, **aggregates: str) -> Measured:
+def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str) -> Measured:
     """Materialize the rows, and in the same pass find their number, size and any ``aggregates``."""
     observation = Observation()
     asked = named(row_count="count(*)", total_bytes=f"coalesce(sum({_row_bytes(rows)}), 0)", **aggregates)
-    rows = materialize(rows.observe(observation, *asked))
+    rows = store(rows.observe(observation, *asked))
     figures = dict(observation.get)
     return Measured(rows, figures.pop("row_count"), figures.pop("total_bytes"), figures)
 

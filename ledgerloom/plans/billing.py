@@ -10,12 +10,13 @@ from ledgerloom.operators.errors import render_error_report
 from ledgerloom.operators.file_relations import file_overlaps
 from ledgerloom.operators.lifecycle import OVERALL_RETURN_CODE
 from ledgerloom.operators.posting import post_staged_files
-from ledgerloom.operators.scale import Measured, materialize, measure
+from ledgerloom.operators.scale import Measured, measure
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.plans.interface import error_report_change
 from ledgerloom.plans.staging import last_line_id
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import as_stored_lines
 from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.sql import lit
 from ledgerloom.operators import card_orders, cards
 from ledgerloom.operators.corrections import UNMATCH_REASON
-from ledgerloom.operators.scale import materialize, measure
+from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Merge, Replace, Warehouse
 
 

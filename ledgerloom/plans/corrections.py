@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import Value, cols, lit, named
 from ledgerloom.operators import corrections
-from ledgerloom.operators.scale import materialize, measure
+from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Merge, Warehouse
 
 CLEARED_DISPUTE = {"dispute_txn_id": None, "clear_disp_cr_flag": "N"}

@@ -15,9 +15,10 @@ from ledgerloom.operators import documents, lifecycle
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report
 from ledgerloom.operators.posting import Posting, post_stored_batches
-from ledgerloom.operators.scale import materialize, measure
+from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import as_stored_lines
 from ledgerloom.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.lines import MONEY_TOTAL
 from ledgerloom.functions.sql import cols, list_size, named
 from ledgerloom.operators import invoices as repairs
-from ledgerloom.operators.scale import materialize, measure, with_new_ids
+from ledgerloom.operators.scale import measure, with_new_ids
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import MONEY
 from ledgerloom.sources.warehouse import Append, Merge, Warehouse
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.bank import bank_records, stage_accounts
 from ledgerloom.operators.payroll import split_payroll
-from ledgerloom.operators.scale import materialize, running_count
+from ledgerloom.operators.scale import running_count
 from ledgerloom.plans.common import Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Warehouse
 
 

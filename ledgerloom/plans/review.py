@@ -4,9 +4,9 @@ import uuid
 from datetime import date
 
 from ledgerloom.models import card_labels, line_failure
-from ledgerloom.operators.scale import materialize
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Replace, Warehouse
 
 

@@ -1,4 +1,4 @@
-"""Every report and job as one call, ``query(spark, folder)``, on a folder of Parquet tables.
+"""Reports and table jobs as one call, ``query(spark, folder)``, on a folder of Parquet tables.
 
 The tables are never changed. A query that stands for a job runs all of that job against a scratch
 warehouse and returns its report, so it is also a dry run. Beside each module, ``*_sql.py`` states

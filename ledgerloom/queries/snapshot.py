@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.settings import Run
-from ledgerloom.sources.folders import scratch_folder
+from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import feed_records, read_table, with_doc_key
 from ledgerloom.sources.warehouse import Warehouse
 

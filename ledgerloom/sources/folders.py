@@ -1,6 +1,5 @@
 """Folders on any file system that the cluster is configured for."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,22 +44,3 @@ class Folder:
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return self._fs.makeQualified(child).toString()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import cols, lit
+from ledgerloom.sources.scratch import materialize
 
 DELIVERY_SCHEMA = "stored_as STRING, file_name STRING, piece INT, received_at TIMESTAMP_NTZ, expected_batch STRING"
 
@@ -78,17 +79,12 @@ class Inbox:
         return reader.option("maxFileAge", "36500d").text(self.folder).selectExpr(*_TEXT_COLUMNS)
 
     def records(self, text: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-        """Turn freshly scanned text into records.
+        """Turn freshly scanned text into records, and materialize them.
 
-        Only the order of ``ordinal`` within a block means anything. That is the order of the
-        bytes in the file, so a task that is run again reproduces it.
+        Where Spark cuts a file into blocks depends on how many executors it has at that moment.
+        So the files are scanned only once, and every later step sees the same positions.
         """
         placed = self._identified(text.selectExpr("*", "monotonically_increasing_id() AS ordinal"))
-        return _unseen(placed, seen).selectExpr(
-            "file_name",
-            "received_at",
-            "expected_batch",
-            f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block",
-            "ordinal",
-            "record_text",
-        )
+        block = f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block"
+        columns = ("file_name", "received_at", "expected_batch", block, "ordinal", "record_text")
+        return materialize(_unseen(placed, seen).selectExpr(*columns))

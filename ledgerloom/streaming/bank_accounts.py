@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.sql import named
 from ledgerloom.operators import bank
-from ledgerloom.operators.scale import materialize, measure, running_count
+from ledgerloom.operators.scale import measure, running_count
 from ledgerloom.plans.common import stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Merge, Warehouse
 from ledgerloom.streaming.triggers import start_on_files
 

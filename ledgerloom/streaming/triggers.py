@@ -37,10 +37,11 @@ def start_on_files(
     """
 
     def whole_files(text: DataFrame) -> None:
+        records = inbox.records(text, seen())
         if not files_per_trigger:
-            handle(inbox.records(text, seen()))
+            handle(records)
             return
-        latest = inbox.records(text, seen()).selectExpr("max(received_at)").first()[0]
+        latest = records.selectExpr("max(received_at)").first()[0]
         if latest is not None:
             arrivals = inbox.listing(warehouse.spark).groupBy("file_name").agg(*named(arrived="max(received_at)"))
             due = measure(arrivals.where(f"arrived <= {lit(latest)}"))

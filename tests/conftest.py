@@ -34,7 +34,7 @@ def sample_folder():
 
 @pytest.fixture(scope="session")
 def hostile_folder(spark, tmp_path_factory):
-    """Small random tables full of nulls, blanks, repeats, ties and dangling references."""
+    """Small random tables full of nulls, blanks, repeats, ties and dangling keys."""
     return write_tables(tmp_path_factory.mktemp("hostile"), **random_tables.hostile(seed=1))
 
 

@@ -27,6 +27,15 @@ def test_a_file_read_in_many_blocks_keeps_its_order(spark, tmp_path, settings):
     assert numbered(records) == [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
 
 
+def test_positions_stay_fixed_when_the_cluster_changes_size(spark, tmp_path, settings):
+    drop_file(tmp_path, "file.txt", [str(n) for n in range(500)])
+    settings({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "100"})
+    records = Inbox(str(tmp_path)).read(spark)
+    before = rows_of(records, "block", "ordinal", "record_text")
+    settings({"spark.sql.files.maxPartitionBytes": "170"})
+    assert rows_of(records, "block", "ordinal", "record_text") == before
+
+
 def test_line_endings_do_not_become_data(spark, tmp_path):
     (tmp_path / "dos.txt").write_bytes(b"a \r\n\r\nb")
     assert numbered(Inbox(str(tmp_path)).read(spark)) == [("dos.txt", 1, "a "), ("dos.txt", 2, ""), ("dos.txt", 3, "b")]

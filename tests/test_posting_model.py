@@ -9,10 +9,11 @@ from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.operators import billing, master_data, scale
 from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.replay import Replay
-from ledgerloom.operators.scale import materialize, measure
+from ledgerloom.operators.scale import measure
 from ledgerloom.plans.staging import last_line_id
 from ledgerloom.queries import balances, posting
 from ledgerloom.queries.snapshot import RUN, Snapshot
+from ledgerloom.sources.scratch import materialize
 from tests.support.ledger_model import LedgerModel
 from tests.support.plans import assert_scalable, recorded_frames
 from tests.support.tables import assert_same_rows, billing_file, detail, landed, rows_of

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom import Warehouse
-from ledgerloom.sources.folders import shared_folder
+from ledgerloom.sources.scratch import shared_folder
 from ledgerloom.sources.warehouse import MAX_MERGES, Append, ConcurrentPublish, Merge, Replace
 from tests.support.plans import physical_plan
 from tests.support.tables import rows_of
