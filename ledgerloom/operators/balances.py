@@ -224,16 +224,16 @@ class Balances:
 
     def __init__(self, ledger: DataFrame, lines: DataFrame, codes: Codes, unstored: DataFrame | None = None):
         self._codes = codes
-        # While the documents are few, Spark moves this join below the aggregate, and the history
-        # of all others is dropped before any shuffle.
-        documents = measure(lines.select("doc_key").distinct()).for_join()
-        stored = ledger_balances(ledger).join(documents, "doc_key", "left_semi")
-        self._stored, self._unstored = _positions(stored, lines, [], codes), None
+        documents = measure(lines.select("doc_key").distinct())
+
+        def in_play(counted: DataFrame, *per: str) -> DataFrame:
+            totals = ledger_balances(documents.prefilter(counted, ["doc_key"]), per)
+            return totals if documents.is_small else totals.join(documents.rows, "doc_key", "left_semi")
+
+        self._stored, self._unstored = _positions(in_play(ledger), lines, [], codes), None
         if unstored is not None:
-            own = ledger_balances(unstored, ["file_name"]).join(documents, "doc_key", "left_semi")
-            self._unstored = _positions(own, lines, BATCH, codes).withColumnsRenamed(
-                {name: f"own_{name}" for name in _POOLS}
-            )
+            own = _positions(in_play(unstored, "file_name"), lines, BATCH, codes)
+            self._unstored = own.withColumnsRenamed({name: f"own_{name}" for name in _POOLS})
 
     def attach(self, lines: DataFrame, names: Iterable[str]) -> DataFrame:
         """Add the named figures. They mean something only on the lines that were asked about."""

@@ -106,12 +106,8 @@ def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData,
     judged = posted.unionByName(others.where("outcome IS NOT NULL"), allowMissingColumns=True)
     judged = materialize(documents.with_funds_request_flag(documents.stamp_events(judged)))
 
-    # A deposit that failed in this very run is no longer there to be cleared.
-    still_live = ledger.join(judged.where(f"NOT {IS_LIVE}").select("line_id"), "line_id", "left_anti")
     newly_posted = judged.where("record_status = 'P' AND old_status <> 'P'")
-    if was_reset:
-        still_live = still_live.unionByName(newly_posted.where("old_status NOT IN ('N', 'V')").select(*ledger.columns))
-    reversals = _numbered(suspense_reversals(newly_posted, still_live, master), ledger)
+    reversals = _numbered(suspense_reversals(newly_posted, ledger, master, judged), ledger)
     return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
 
 

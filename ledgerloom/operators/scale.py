@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import cols, named
 from ledgerloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 PIECE_ROWS = 250_000
+# 64-bit words in a Bloom filter; with twenty million keys it passes about one other row in twelve.
+FILTER_WORDS = 1 << 21
 
 # Added to a grouping key, this spreads a hot group over up to 4096 tasks. Neighbouring lines
 # share a salt, so an ordinary document stays in one piece.
@@ -85,6 +87,21 @@ class Measured:
             return join_group(rows, F.broadcast(derived), key, how)
         return salted_join(rows, derived, key, how, spread_by)
 
+    def prefilter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Without a shuffle, drop the ``rows`` whose key is not among these, or at least most of them.
+
+        Too many keys to broadcast are folded into a Bloom filter of a fixed size. That lets some
+        other rows through, more as it fills up, but never drops a wanted one.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(key), "left_semi")
+        digest = f"xxhash64({', '.join(key)})"
+        bits = " | ".join(f"shiftleft(1L, CAST(shiftright({digest}, {shift}) & 63 AS INT))" for shift in (40, 48))
+        place = cols(filter_word=f"pmod({digest}, {FILTER_WORDS})", filter_bits=bits)
+        words = self.rows.withColumns(place).groupBy("filter_word").agg(*named(set_bits="bit_or(filter_bits)"))
+        probed = rows.withColumns(place).join(F.broadcast(words), "filter_word")
+        return probed.where("(set_bits & filter_bits) = filter_bits").drop(*place, "set_bits")
+
 
 def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str) -> Measured:
     """Materialize the rows, and in the same pass find their number, size and any ``aggregates``."""

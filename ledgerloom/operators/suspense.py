@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.lines import IS_LIVE, total
 from ledgerloom.functions.sql import cols, first_label, lit, named
 from ledgerloom.operators.master_data import MasterData
-from ledgerloom.operators.scale import join_group
+from ledgerloom.operators.scale import Measured, join_group, measure
 from ledgerloom.settings import Codes
 
 IS_CLEARING = "(suspense_code <=> 'C')"
@@ -15,23 +15,34 @@ IS_CLEARING = "(suspense_code <=> 'C')"
 _FROM_MATCH = ("tcode", "can_fy", "can", "task_number", "object_class", "gl_code")
 
 
-def _with_lowest_other(
-    triggers: DataFrame, lines: DataFrame, master: MasterData, name: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add the live line with the lowest id that a trigger can clear, other than the trigger itself.
+def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured]:
+    """The clearing lines with their ``suspense_tcode``, and the schedules and codes that they look for."""
+    setups = master.tcodes.where("suspense_tcode IS NOT NULL").select("tcode", "suspense_tcode")
+    triggers = master.attach(lines.where(f"{IS_CLEARING} AND schedule_number IS NOT NULL"), setups, "tcode", "inner")
+    return triggers, measure(triggers.selectExpr("schedule_number", "suspense_tcode AS tcode").distinct())
 
-    The two lowest per schedule are enough for that, and Spark cuts to them before the shuffle.
-    """
-    key = ["schedule_number", "suspense_tcode", *scope]
-    candidates = lines.where(f"{IS_LIVE} AND schedule_number IS NOT NULL AND trigger_line_id IS NULL").selectExpr(
+
+def _candidates(lines: DataFrame, wanted: Measured) -> DataFrame:
+    """The lines that some trigger may be looking for. Reversals are never matched themselves."""
+    originals = lines.where("schedule_number IS NOT NULL AND trigger_line_id IS NULL")
+    return wanted.prefilter(originals, ["schedule_number", "tcode"]).selectExpr(
+        "line_id",
+        "file_name",
+        "record_status",
         "schedule_number",
         "tcode AS suspense_tcode",
-        *scope,
-        "line_id",
         f"struct(line_id, {', '.join(_FROM_MATCH)}) AS line",
     )
+
+
+def _with_lowest_other(triggers: DataFrame, candidates: DataFrame, name: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the live candidate with the lowest id that a trigger can clear, other than the trigger itself.
+
+    The two lowest per schedule are enough for that, and Spark cuts to them before the shuffle.
+    """
+    key = ["schedule_number", "suspense_tcode", *scope]
     lowest_two = (
-        master.attach(candidates, master.tcodes.select("suspense_tcode"), "suspense_tcode", "left_semi")
+        candidates.where(IS_LIVE)
         .withColumns(cols(place=f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY line_id)"))
         .where("place <= 2")
         .groupBy(*key)
@@ -44,13 +55,6 @@ def _with_lowest_other(
     )
 
 
-def _matched_in_ledger(lines: DataFrame, ledger: DataFrame, master: MasterData) -> DataFrame:
-    """The clearing lines, each with the ``deposit`` that the ledger has for it, if any."""
-    setups = master.tcodes.where("suspense_tcode IS NOT NULL").select("tcode", "suspense_tcode")
-    triggers = master.attach(lines.where(f"{IS_CLEARING} AND schedule_number IS NOT NULL"), setups, "tcode", "inner")
-    return _with_lowest_other(triggers, ledger, master, "deposit")
-
-
 def _reversals(triggers: DataFrame) -> DataFrame:
     reversal = cols(
         trigger_line_id="line_id",
@@ -62,13 +66,20 @@ def _reversals(triggers: DataFrame) -> DataFrame:
     return triggers.where("deposit IS NOT NULL").withColumns(reversal).drop("line_id", "deposit", "suspense_tcode")
 
 
-def suspense_reversals(lines: DataFrame, ledger: DataFrame, master: MasterData) -> DataFrame:
+def suspense_reversals(
+    lines: DataFrame, ledger: DataFrame, master: MasterData, judged: DataFrame | None = None
+) -> DataFrame:
     """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense.
 
-    A reversal is its trigger with the coding of the match, and has no ``line_id`` yet. Reversals
-    are never matched themselves.
+    A reversal is its trigger with the coding of the match, and has no ``line_id`` yet. Lines that
+    were just ``judged`` count in their new status, so a deposit that has failed is not cleared.
     """
-    return _reversals(_matched_in_ledger(lines, ledger, master))
+    triggers, wanted = _triggers(lines, master)
+    candidates = _candidates(ledger, wanted)
+    if judged is not None:
+        fresh = _candidates(judged, wanted)
+        candidates = candidates.join(fresh, "line_id", "left_anti").unionByName(fresh)
+    return _reversals(_with_lowest_other(triggers, candidates, "deposit"))
 
 
 def staged_suspense_reversals(staged: DataFrame, ledger: DataFrame, master: MasterData, in_sequence: bool) -> DataFrame:
@@ -78,7 +89,9 @@ def staged_suspense_reversals(staged: DataFrame, ledger: DataFrame, master: Mast
     ``in_sequence``, in all files up to its own.
     """
     scope = [] if in_sequence else ["file_name"]
-    matched = _with_lowest_other(_matched_in_ledger(staged, ledger, master), staged, master, "arrival", scope)
+    triggers, wanted = _triggers(staged, master)
+    matched = _with_lowest_other(triggers, _candidates(ledger, wanted), "deposit")
+    matched = _with_lowest_other(matched, _candidates(staged, wanted), "arrival", scope)
     deposit = "coalesce(deposit, IF(arrival.line_id <= last_line_id, arrival, NULL))"
     return _reversals(matched.withColumns(cols(deposit=deposit)).drop("arrival"))
 

@@ -74,12 +74,11 @@ def generate_suspense_reversals(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_posting_results(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each batch with a valid line, as the accounting system's replies leave them."""
-    lines = Snapshot(spark, folder).interface.withColumns(cols(old_status="record_status"))
+    waiting = Snapshot(spark, folder).interface.withColumns(cols(old_status="record_status"))
+    lines = lifecycle.select_lines(waiting, lifecycle.batches_with(waiting, "V"))
     replied = documents.apply_replies(documents.raise_events(documents.tally(lines)))
     posted = documents.post_lines(documents.spread(lines, replied, "submitted"))
-    return lifecycle.select_lines(posted, lifecycle.batches_with(lines, "V")).selectExpr(
-        "line_id", "old_status", "record_status", CODES
-    )
+    return posted.selectExpr("line_id", "old_status", "record_status", CODES)
 
 
 def post_interface_batches(spark: SparkSession, folder: str) -> DataFrame:

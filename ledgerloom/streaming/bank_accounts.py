@@ -32,7 +32,9 @@ def stream_bank_accounts(
         sightings = bank.account_sightings(complete)
         known = warehouse.find("bank_account_history")
         if known is not None:
-            sightings = sightings.unionByName(known.join(sightings.select("tax_id").distinct(), "tax_id", "left_semi"))
+            # A payee that slips through the filter is merely written again, unchanged.
+            payees = measure(sightings.select("tax_id").distinct())
+            sightings = sightings.unionByName(payees.prefilter(known, ["tax_id"]))
         history = bank.account_history(sightings)
         incomplete = parsed.where(f"NOT {bank.IS_COMPLETE}").select("file_name", "record_no", "record_text")
         changes = {

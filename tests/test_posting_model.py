@@ -69,9 +69,10 @@ def test_against_the_model(request, spark, folders, side_by_side, case, data):
     side_by_side(request, check)
 
 
-def test_posting_needs_no_broadcast(spark, hostile_folder, settings, monkeypatch):
+def test_posting_when_every_side_is_too_large_to_broadcast(spark, hostile_folder, settings, monkeypatch):
     monkeypatch.setattr(scale, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(scale, "PIECE_ROWS", 10)
+    monkeypatch.setattr(scale, "FILTER_WORDS", 1)
     monkeypatch.setattr(master_data, "SMALL_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"})
     assert_same_rows(

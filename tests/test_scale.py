@@ -50,6 +50,15 @@ def test_only_rows_measured_as_small_are_broadcast(spark, settings, monkeypatch)
     assert "Broadcast" not in physical_plan(spark.range(5).join(wide.for_join(), "id"))
 
 
+def test_keys_too_many_to_broadcast_still_thin_out_a_table_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(scale, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scale, "FILTER_WORDS", 256)
+    wanted = scale.measure(spark.range(0, 50_000, 20))
+    kept = rows_of(wanted.prefilter(spark.range(50_000), ["id"]), "id")
+    assert set(range(0, 50_000, 20)) <= set(kept)
+    assert len(kept) == len(set(kept)) < wanted.count + 50_000 / 10
+
+
 def test_a_huge_document_is_tallied_in_pieces_and_still_fails_as_one(spark, tables):
     one_line = Snapshot(spark, tables(ledger_lines=[line("050", 1)])).interface.drop("line_id", "record_status")
     lines = one_line.selectExpr("*", "explode(sequence(1L, 50000L)) AS line_id")
