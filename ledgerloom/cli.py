@@ -16,7 +16,7 @@ from ledgerloom.plans.common import FAILURE, SUCCESS
 from ledgerloom.session import build_session
 from ledgerloom.settings import Codes, Run
 from ledgerloom.sources.inbox import DELIVERY_SCHEMA, Inbox
-from ledgerloom.sources.tables import stream_table
+from ledgerloom.sources.tables import REPLY_COLUMNS, stream_table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.balances import stream_ledger_balances
 from ledgerloom.streaming.bank_accounts import stream_bank_accounts
@@ -33,6 +33,7 @@ JOBS: Sequence[Callable] = (
     staging.stage_to_interface,
     staging.quarantine_orphans,
     staging.purge_staged_files,
+    interface.record_replies,
     interface.post_interface_batches,
     interface.reprocess_corrected_batches,
     interface.reset_for_reprocessing,
@@ -68,6 +69,7 @@ OPTIONS = {
     "files_per_trigger": {"type": int, "help": "publish after about this many files"},
     "files": {"nargs": "+", "metavar": "NAME", "help": "names of staged files"},
     "keys": {"metavar": "CSV", "help": "what to work on; the header names the columns, e.g. file_name,batch_number"},
+    "replies": {"metavar": "PARQUET", "help": f"line_id and any of {', '.join(REPLY_COLUMNS)}"},
     "statuses": {"nargs": "+", "metavar": "STATUS", "help": "only lines in these statuses"},
     "status": {"choices": list("NEU"), "help": "the batches' new status"},
     "message": {"help": "why, for the people who look at the batch"},
@@ -107,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--request-id", required=True, type=int, help="number under which the run is recorded")
         command.add_argument("--user", help="who is recorded as running it (default: the login)")
         command.add_argument("--codes", type=_site_codes, default=Codes(), metavar="JSON", help="the site's own codes")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in _job_parameters(job):
             required = parameter.default is parameter.empty
             command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **OPTIONS[parameter.name])
@@ -124,13 +127,15 @@ def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> Inbox
         )
     if name in ("keys", "batch_ids", "header_ids"):
         return spark.read.csv(value, header=True)
+    if name == "replies":
+        return spark.read.parquet(value)
     if name in ("ledger_lines", "card_changes"):
         return stream_table(spark, value, name)
     return value
 
 
 def _run(options: argparse.Namespace) -> tuple[int, dict]:
-    spark = build_session()
+    spark = build_session(config=dict(setting.split("=", 1) for setting in options.conf))
     run = Run(options.as_of, options.request_id, options.user or getpass.getuser(), options.codes)
     given = [
         parameter.name for parameter in _job_parameters(options.job) if getattr(options, parameter.name) is not None

@@ -12,7 +12,7 @@ from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import Measured, running_count
 from ledgerloom.settings import Run
 from ledgerloom.sources.layouts import BILLING_DETAIL, HEADER, IS_DETAIL, IS_HEADER, IS_TRAILER, TRAILER, field, fields
-from ledgerloom.sources.tables import with_doc_key
+from ledgerloom.sources.tables import LINE_COLUMNS, REPLY_COLUMNS, with_doc_key
 
 # What feeders write where they have no spending date.
 PLACEHOLDER_DATE = "01001900"
@@ -178,11 +178,7 @@ def stage_lines(
         "debit_account AS gl_code",
         f"nvl2({error}, 'E', 'N') AS record_status",
         f"nvl2({error}, array({error}), NULL) AS error_codes",
-        *(
-            f"CAST(NULL AS STRING) AS {reply}"
-            for reply in ("funds_verdict", "event_result", "transfer_error", "event_id")
-        ),
-        "CAST(NULL AS BIGINT) AS trigger_line_id",
+        *(f"CAST(NULL AS {LINE_COLUMNS[name]}) AS {name}" for name in (*REPLY_COLUMNS, "event_id", "trigger_line_id")),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.lines import BATCH, ERROR_CODES, IS_WAITING, total
 from ledgerloom.functions.sql import cols, first_label, is_in, named
 from ledgerloom.operators.scale import measure
+from ledgerloom.sources.tables import REPLY_COLUMNS
 
 DOCUMENT_REQUEST = ["document_number", "document_ref", *BATCH]
 
@@ -59,7 +60,7 @@ def reset_lines(lines: DataFrame, include_posted: bool = False) -> DataFrame:
     Rejected lines stay as they are. So do posted ones, unless ``include_posted`` says that they
     are meant to be posted a second time.
     """
-    resets = f"NOT {is_in('record_status', 'R' if include_posted else 'PR')}"
+    resets = "record_status <> 'R'" if include_posted else "record_status NOT IN ('P', 'R')"
     return lines.withColumns(
         cols(
             old_status="record_status",
@@ -70,6 +71,18 @@ def reset_lines(lines: DataFrame, include_posted: bool = False) -> DataFrame:
     )
 
 
+def with_replies(lines: DataFrame, replies: DataFrame) -> DataFrame:
+    """The lines that ``replies`` names by ``line_id``, with whichever reply columns it brings."""
+    answered = [name for name in REPLY_COLUMNS if name in replies.columns]
+    per_line = replies.groupBy("line_id").agg(
+        *named(answers="count(*)", **{name: f"first({name})" for name in answered})
+    )
+    given = measure(per_line, repeated="count_if(answers > 1)")
+    if given.figures["repeated"]:
+        raise ValueError(f"{given.figures['repeated']} lines have more than one reply")
+    return lines.drop(*answered).join(given.for_join().drop("answers"), "line_id")
+
+
 def set_batch_status(batches: DataFrame, news: DataFrame) -> DataFrame:
     """Give the batches that ``news`` lists its ``batch_status``, adding its ``message`` to theirs.
 

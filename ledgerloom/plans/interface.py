@@ -70,6 +70,15 @@ def _publish_posting(
     return Outcome(posting.lines, warehouse.publish(job, changes), batches.figures["return_code"])
 
 
+def record_replies(warehouse: Warehouse, run: Run, replies: DataFrame) -> Outcome:
+    """Store the funds and accounting systems' answers on interface lines, for posting to act on.
+
+    ``replies`` has one row per ``line_id``. The report has the lines that were answered.
+    """
+    counts = warehouse.publish("record_replies", _merge(lifecycle.with_replies(warehouse.interface(), replies)))
+    return Outcome(warehouse.last_written("interface_lines"), counts)
+
+
 def post_interface_batches(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
     """Validate, funds-check and post the batches with waiting lines, half-finished ones included.
 

@@ -32,7 +32,7 @@ def stage_to_interface(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered, typed interface lines that the accepted billing files become."""
     return staging.stage_to_interface(scratch_warehouse(spark, folder), RUN).report.selectExpr(
         "file_name",
-        "CAST(line_number AS BIGINT) AS line_number",
+        "line_number",
         "batch_number",
         "accounting_date",
         "tcode",

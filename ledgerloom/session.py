@@ -26,6 +26,6 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or reuse a session. Without ``master``, Spark's own configuration decides."""
     builder = SparkSession.builder.appName("ledgerloom").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -18,7 +18,7 @@ LINE_COLUMNS = {
     "file_name": "STRING",
     "batch_number": "STRING",
     "request_id": "BIGINT",
-    "line_number": "INT",
+    "line_number": "BIGINT",
     "ledger_code": "INT",
     "created_at": "TIMESTAMP_NTZ",
     "record_status": "STRING",
@@ -39,7 +39,6 @@ LINE_COLUMNS = {
     "gl_code": "STRING",
     "primary_ein": "STRING",
     "error_codes": "ARRAY<STRING>",
-    # What the funds and accounting systems answered about the line.
     "funds_verdict": "STRING",
     "event_result": "STRING",
     "transfer_error": "STRING",
@@ -49,6 +48,9 @@ LINE_COLUMNS = {
     "trigger_line_id": "BIGINT",
 }
 
+# What the funds and accounting systems answered about a line.
+REPLY_COLUMNS = ("funds_verdict", "event_result", "transfer_error", "packets")
+
 _ACTIVE = "enabled_flag STRING, start_date DATE, end_date DATE"
 _CODING = """project_number STRING, task_number STRING, expenditure_type STRING,
     expenditure_item_date DATE, expenditure_org STRING"""

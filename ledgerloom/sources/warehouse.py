@@ -73,17 +73,17 @@ class Warehouse:
     """The tables under ``root``, as they stood when it was opened or last published to.
 
     ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job.
-    Without it the tables start empty.
+    The warehouse remembers it; without one the tables start empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: str | None = None):
         self.spark = spark
         self.root = root
-        self.opening = opening
         self._manifests = Folder(spark, f"{root}/_manifests")
         self._consulted: set[str] = set()
         self._written: dict[str, _Layer] = {}
-        self.version, self._tables = self._latest()
+        self.version, self._tables, recorded_opening = self._latest()
+        self.opening = opening or recorded_opening
 
     def find(self, name: str) -> DataFrame | None:
         """A table's current rows, or None if it does not exist yet."""
@@ -125,28 +125,31 @@ class Warehouse:
             if counts[name] or layer.replaces or name not in self._tables
         }
         self._consulted.update(changes)
+        about = {"job": job, "rows": counts, "opening": self.opening}
         while not self._manifests.create_text(
-            f"{self.version + 1}.json",
-            json.dumps({"job": job, "rows": counts, "tables": self._tables | changed}, default=asdict),
+            f"{self.version + 1}.json", json.dumps({**about, "tables": self._tables | changed}, default=asdict)
         ):
             self._catch_up()
         self.version, self._tables, self._written = self.version + 1, self._tables | changed, self._written | written
         return counts
 
-    def _latest(self) -> tuple[int, dict[str, list[_Layer]]]:
-        """The last version and its tables. Versions have no gaps, so a search finds it quickly."""
+    def _latest(self) -> tuple[int, dict[str, list[_Layer]], str | None]:
+        """The last version, its tables and its opening folder. Versions have no gaps, so it is searched for."""
         found, step = 0, 1
         while step:
             if self._manifests.has(f"{found + step}.json"):
                 found, step = found + step, step * 2
             else:
                 step //= 2
-        tables = json.loads(self._manifests.read_text(f"{found}.json"))["tables"] if found else {}
-        return found, {name: [_Layer(**layer) for layer in layers] for name, layers in tables.items()}
+        if not found:
+            return 0, {}, None
+        manifest = json.loads(self._manifests.read_text(f"{found}.json"))
+        tables = {name: [_Layer(**layer) for layer in layers] for name, layers in manifest["tables"].items()}
+        return found, tables, manifest["opening"]
 
     def _catch_up(self) -> None:
         """Take over what other jobs have published, unless this one has relied on what they changed."""
-        version, tables = self._latest()
+        version, tables, _ = self._latest()
         stale = sorted(name for name in self._consulted if tables.get(name) != self._tables.get(name))
         if stale:
             raise ConcurrentPublish(f"{', '.join(stale)} changed meanwhile; open the warehouse again and rerun")

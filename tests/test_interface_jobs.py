@@ -52,6 +52,16 @@ def test_posting_survives_a_stop_and_does_not_repeat(warehouse_of, stop_once):
     assert rows_of(warehouse.table("accounting_events"), "doc_key") == ["410CLR", "410DEP", "410DOC1"]
 
 
+def test_replies_change_only_the_lines_and_columns_that_they_name(spark, warehouse_of):
+    warehouse = warehouse_of(ledger_lines=[line("191", 1, funds_verdict=None), line("191", 1, funds_verdict=None)])
+    reply = spark.sql("SELECT 2L AS line_id, 'PASS' AS funds_verdict")
+    with pytest.raises(ValueError, match="more than one reply"):
+        interface.record_replies(warehouse, RUN, reply.union(reply))
+    interface.record_replies(warehouse, RUN, reply)
+    answers = rows_of(warehouse.interface(), "line_id", "funds_verdict", "event_result")
+    assert answers == [(1, None, "SUCCESS"), (2, "PASS", "SUCCESS")]
+
+
 def test_posting_takes_the_whole_batch_of_a_named_document(spark, warehouse_of):
     warehouse = warehouse_of(
         ledger_lines=[line("050", 1), line("050", 1, document_number="D2"), line("050", 1, file_name="other")]

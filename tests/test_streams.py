@@ -30,7 +30,7 @@ from tests.support.tables import (
 
 
 def reopened(warehouse):
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.opening)
+    return Warehouse(warehouse.spark, warehouse.root)
 
 
 @pytest.mark.parametrize(
