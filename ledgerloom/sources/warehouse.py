@@ -73,7 +73,7 @@ class Warehouse:
     """The tables under ``root``, as they stood when it was opened or last published to.
 
     ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job.
-    The warehouse remembers it; without one the tables start empty.
+    It is remembered once a job has published; without one the tables start empty.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: str | None = None):

@@ -29,6 +29,12 @@ def test_appends_merges_and_replacements_apply_in_order(spark, tmp_path, rows):
     assert rows_of(earlier.table("a")) == [(1, "x"), (2, "x")]
 
 
+def test_the_opening_tables_are_remembered_from_the_first_job_on(spark, warehouse_of, rows):
+    warehouse = warehouse_of(journals=[{"batch_id": 7}])
+    warehouse.publish("job", {"a": Append(rows((1, "x")))})
+    assert rows_of(Warehouse(spark, warehouse.root).table("journals"), "batch_id") == [7]
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path, rows):
     broken = rows((1, "x")).selectExpr("raise_error('bad row') IS NULL AS id")
     with pytest.raises(Exception, match="bad row"):
