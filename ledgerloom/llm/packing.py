@@ -7,7 +7,7 @@ drawn (Pouransari et al., "Dataset Decomposition", 2024).
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.functions.sql import cols
-from ledgerloom.llm.arrays import Texts, bounds_of, byte_set, codes_of, owners_of, struct_of
+from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, owners_of, struct_of
 from ledgerloom.llm.frames import expand, store
 
-# Distinct words whose ids a task remembers.
-CACHED_WORDS = 1_000_000
+# Distinct words whose ids a worker remembers, from task to task. They take some 90 MB.
+CACHED_WORDS = 1_500_000
 
 _LANES = 2048
-_WORDS_PER_CALL = 2000
+_WORDS_PER_TEXT = 200
 _BREAKS = byte_set((0x0A, 0x0A), (0x20, 0x20))
 # The last two UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()]
@@ -36,7 +37,9 @@ def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spaced = (t["lstrip"] or t["rstrip"] or any(map(str.isspace, t["content"])) for t in definition["added_tokens"])
-    return plain and not definition["normalizer"] and not any(spaced)
+    lossless = not definition["normalizer"] and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+    marks = (definition["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    return plain and lossless and not any(spaced) and not any(marks)
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -58,7 +61,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        """Keep only the empty word, under the greatest hash, so that every search lands on an entry."""
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.large_list(pa.uint32()))
+        self._hashes, self._entries = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -67,29 +72,48 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(counts), pa.array(encoding.ids, pa.uint32()))
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(t.content.encode()) for number, t in self._tokenizer.get_added_tokens_decoder().items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _encode_whole(self, texts: Texts) -> pa.LargeListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array((encode([text])[0].ids for text in texts.strings().to_pylist()), self._ids.type)
+
+    def _encode_words(self, strings: pa.Array) -> pa.LargeListArray:
+        """Encode the words many to a text, wherever they would be cut apart again, and divide the ids by bytes."""
+        words = Texts.of(strings)
+        apart = ~np.isin(words.bounds, _word_cuts(Texts(words.data, words.bounds[[0, -1]])))
+        apart[::_WORDS_PER_TEXT] = apart[-1] = True
+        ids = self._encode_whole(Texts(words.data, words.bounds[apart])).values
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds), ids)
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.LargeListArray:
+        """Find each word by its hash, confirm its spelling, and encode and remember those not found."""
         if len(self._words) > CACHED_WORDS:
             self._forget()
-        entries = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(entries < 0)
+        words = Texts.of(vocabulary)
+        hashes = Words(words, words.bounds[:-1], words.bounds[1:], np.arange(len(words.bounds))).hashes()
+        order = np.argsort(hashes)
+        hashes, vocabulary = hashes[order], vocabulary.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), vocabulary))
         entries[unknown] = len(self._words) + np.arange(len(unknown))
-        new = vocabulary.take(unknown)
-        calls = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(entries)
+
+        self._hashes = np.insert(self._hashes, places[unknown], hashes[unknown])
+        self._entries = np.insert(self._entries, places[unknown], entries[unknown])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(vocabulary.take(unknown))])
+        self._words = pa.concat_arrays([self._words, vocabulary.take(unknown)])
+        return self._ids.take(entries[np.argsort(order)])
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and the bounds between the texts."""
         texts = Texts.of(strings)
         if not self._by_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.strings().to_pylist(), add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+            ids = self._encode_whole(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         cuts = _word_cuts(texts)
         codes, vocabulary = codes_of(Texts(texts.data, cuts).strings())
@@ -118,10 +142,10 @@ def decompose(docs: DataFrame, tokenizer_file: str | None = None, max_length: in
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = Encoder(path.read_text(encoding="utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8")))
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> pa.StructArray:
-        ids, bounds = encoder.encode(texts)
+        ids, bounds = encoder.value.encode(texts)
         ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
         document, lengths = binary_pieces(totals, max_length)
         places = bounds_of(lengths)

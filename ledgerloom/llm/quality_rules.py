@@ -47,8 +47,8 @@ class QualityLimits:
     max_repeat_percent: int = 50
     char_distance: float = 0.22
     char_noise: float = 1.0
-    word_distance: float = 0.36
-    word_noise: float = 10.0
+    word_distance: float = 0.3
+    word_noise: float = 6.0
 
 
 def _character_class(point: int) -> int:
