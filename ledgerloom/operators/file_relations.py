@@ -135,7 +135,7 @@ def group_linked_files(records: DataFrame, files: Measured, codes: Codes) -> Dat
     hubs = ties.groupBy("tie").agg(*sides, *named(low="min(file_name)", holders="count(*)"))
     hubs = hubs.where("clears AND deposits AND holders > 1").select("tie", "low")
     edges = join_group(ties, hubs, ["tie"]).where("file_name <> low").selectExpr("file_name AS high", "low").distinct()
-    roots = connected_components(materialize(edges)).withColumnRenamed("high", "file_name")
+    roots = connected_components(edges).withColumnRenamed("high", "file_name")
     members = accepted.join(files.for_join(roots), "file_name", "left").selectExpr(
         "file_name", "coalesce(low, file_name) AS group_file", "detail_count"
     )

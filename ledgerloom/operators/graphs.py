@@ -3,17 +3,22 @@
 import sys
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import named
 from ledgerloom.operators.scale import join_group, measure
-from ledgerloom.sources.scratch import write_through
+from ledgerloom.sources.scratch import scratch_folder, write_through
 
-# Ship ``_block_depths`` with each task, so that executors need not have the package installed.
+# Ship this module with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Edges that one task may hold.
+TASK_BYTES = 16 << 20
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of itself and its neighbours."""
@@ -31,18 +36,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of one task's edges: roots hook onto lesser ones, and all pointers jump ahead."""
+    edges = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(edges["high"].chunks + edges["low"].chunks)).sort()
+    ends, root = np.stack([pc.index_in(edges[end], nodes) for end in ("high", "low")]), np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire edges from ``high`` to a lesser ``low`` until each node points at its component's least.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Edges never multiply, and a chain of n nodes takes about log n passes.
+    Beyond" (2014). Edges never multiply, and a chain of n nodes takes about log n passes. Once
+    the edges measure no more than ``TASK_BYTES``, one task does the rest.
     """
-    while True:
-        rewired = _small_star(_large_star(edges)).groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
-        result = measure(rewired, write_through, moved="count_if(moved)")
-        edges = result.rows.drop("moved")
-        if not result.figures["moved"]:
+    graph = measure(edges, write_through)
+    while graph.count:
+        edges = graph.rows.select("high", "low")
+        if graph.figures.get("moved") == 0:
             return edges
+        if graph.total_bytes <= TASK_BYTES:
+            return write_through(edges.coalesce(1).mapInArrow(_stars, edges.schema))
+        rewired = _small_star(_large_star(edges)).groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
+        graph = measure(rewired, write_through, moved="count_if(moved)")
+    return graph.rows
 
 
 def _block_depths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,29 +87,33 @@ def _block_depths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield as_batch(depths)
 
 
+def _walk(edges: DataFrame) -> DataFrame:
+    ordered = edges.repartition("block").sortWithinPartitions("block", "place").drop("place")
+    return ordered.mapInArrow(_block_depths, "node STRING, depth BIGINT")
+
+
 def longest_chains(edges: DataFrame, blocks: int) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``depth``: the most nodes on any chain that ends in it.
 
     An edge brings its node's ``place`` in a topological order, the ``block`` of bounded size that
-    the place falls in, and whether the parent is ``inside`` that block too. A task resolves every
-    chain inside a block at once, so the passes grow with the blocks that a chain crosses and not
-    with its length. Edges from outside reach the task already reduced to one per node.
+    the place falls in, and whether the parent is ``inside`` that block too. Blocks are walked in
+    order, so the depths of outside parents are final and every edge is read once. Edges from
+    outside reach the task already reduced to one per node.
     """
-    inside = edges.where("inside").selectExpr("block", "place", "node", "parent", "1L AS parent_depth")
-    outside = edges.where("NOT inside")
 
-    def walk(known: DataFrame) -> DataFrame:
-        ordered = known.repartition(blocks, "block").sortWithinPartitions("block", "place").drop("place")
-        return ordered.mapInArrow(_block_depths, "node STRING, depth BIGINT")
+    def inside(own: DataFrame) -> DataFrame:
+        return own.where("inside").selectExpr("block", "place", "node", "parent", "1L AS parent_depth")
 
     if blocks == 1:
-        return walk(inside)
-    reached, depth_sum = outside.selectExpr("*", "1L AS depth"), None
-    while True:
+        return _walk(inside(edges))
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession)
+    edges.hint("rebalance", "block").write.partitionBy("block").parquet(f"{folder}/edges")
+    edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges")
+    finished = spark.createDataFrame([], "node STRING, depth BIGINT").limit(0)
+    for block in range(blocks):
+        own = edges.where(f"block = {block}")
+        reached = own.where("NOT inside").join(finished.withColumnRenamed("node", "parent"), "parent", "left")
         entries = reached.groupBy("block", "place", "node").agg(*named(parent_depth="coalesce(max(depth), 1)"))
-        depths = measure(walk(inside.unionByName(entries, allowMissingColumns=True)), total="coalesce(sum(depth), 0)")
-        if depths.figures["total"] == depth_sum:
-            return depths.rows
-        parents = depths.rows.withColumnRenamed("node", "parent")
-        reached = depths.attach(outside, parents, ["parent"], "left", spread_by="node")
-        depth_sum = depths.figures["total"]
+        _walk(inside(own).unionByName(entries, allowMissingColumns=True)).write.mode("append").parquet(f"{folder}/depths")
+        finished = spark.read.schema(finished.schema).parquet(f"{folder}/depths")
+    return finished

@@ -6,17 +6,22 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# What the jobs need to be safe at scale, on whichever session they are given.
+SCALE_SETTINGS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state that grows with the input belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED = {
+    **SCALE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state that grows with the input belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream checkpoints in every trigger; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One posting run compiles more classes than the default cache holds.
@@ -29,3 +34,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, Spark's own configuration decides."""
     builder = SparkSession.builder.appName("ledgerloom").config(map={**RECOMMENDED, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session those of ``SCALE_SETTINGS`` that its owner has not set."""
+    for name, value in SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

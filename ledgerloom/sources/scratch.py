@@ -5,12 +5,13 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import prepare
 from ledgerloom.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
+    context = prepare(spark).sparkContext
     in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.scale import measure
+from ledgerloom.session import prepare
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
     """Hand each micro-batch of new or updated rows to ``handle``."""
+    prepare(rows.sparkSession)
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")

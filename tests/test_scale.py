@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import billing, documents, file_relations, scale
+from ledgerloom.operators import billing, documents, file_relations, graphs, scale
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.queries.files_sql import FILE_WAVES
 from ledgerloom.queries.snapshot import Snapshot
@@ -77,7 +77,9 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
     assert len(ids) == 9000 and min(ids) > 500
 
 
-def test_components_of_shuffled_chains(spark):
+@pytest.mark.parametrize("task_bytes", [graphs.TASK_BYTES, 0])
+def test_components_of_shuffled_chains(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(graphs, "TASK_BYTES", task_bytes)
     nodes = list(range(300))
     Random(3).shuffle(nodes)
     chains = nodes[:200], nodes[200:]
@@ -86,7 +88,9 @@ def test_components_of_shuffled_chains(spark):
     assert rows_of(roots) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
-def test_components_of_a_very_long_chain(spark):
+@pytest.mark.parametrize("task_bytes", [graphs.TASK_BYTES, 0])
+def test_components_of_a_very_long_chain(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(graphs, "TASK_BYTES", task_bytes)
     roots = connected_components(spark.range(1, 20_000).selectExpr("id AS high", "id - 1 AS low"))
     assert rows_of(roots.groupBy("low").count()) == [(0, 19_999)]
 
