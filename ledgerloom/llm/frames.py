@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import let, named
 from ledgerloom.llm.arrays import slices_by_size
 from ledgerloom.operators.scale import join_group
 from ledgerloom.sources.scratch import write_through
@@ -116,16 +116,6 @@ def with_first(rows: DataFrame, key: Sequence[str], *fields: str, how: str = "in
     return join_group(rows, firsts.where("occurrences > 1").drop("occurrences"), key, how)
 
 
-def let(body: str, /, **values: str) -> str:
-    """SQL for ``body`` with names for some values, each of which may use those before it.
-
-    Spark would otherwise compute a value anew for every element of a list whose lambda names it.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def running(items: str, operation: str) -> str:
     """SQL for the running results of an associative ``operation`` on ``{0}`` and ``{1}``, in n log n steps."""
     earlier = "so_far[place - shiftleft(1, step)]"

@@ -11,8 +11,8 @@ themselves, so no repeat is missed. Everything here is Spark SQL.
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, named
-from ledgerloom.llm.frames import attach, let, ranked, store, with_first
+from ledgerloom.functions.sql import cols, let, named
+from ledgerloom.llm.frames import attach, ranked, store, with_first
 
 _POSITION = ["doc_id", "variant", "line"]
 _IS_LATER = "struct(doc_id, variant, line) > struct(first.doc_id, first.variant, first.line)"

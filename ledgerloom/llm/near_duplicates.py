@@ -141,7 +141,7 @@ def _verified(similarity: Similarity, sets: DataFrame, groups: DataFrame, blocks
     present = members.selectExpr(*tile, "set_id", "true AS member").union(visitors.selectExpr(*tile, "set_id", "false"))
     roles = present.groupBy(*tile, "set_id").agg(*named(member="bool_or(member)", visitor="bool_or(NOT member)"))
     tiles = roles.join(groups, "set_id").join(sets.select("set_id", "text"), "set_id").groupBy(*tile)
-    merges = connected_components(store(tiles.applyInArrow(links, "high BIGINT, low BIGINT")))
+    merges = connected_components(tiles.applyInArrow(links, "high BIGINT, low BIGINT"))
     merged = join_group(groups, merges.withColumnRenamed("high", "group_id"), ["group_id"], "left")
     return store(merged.selectExpr("set_id", "coalesce(low, group_id) AS group_id"))
 

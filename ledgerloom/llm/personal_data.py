@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, lit
-from ledgerloom.llm.frames import TEXT, let, running
+from ledgerloom.functions.sql import cols, let, lit
+from ledgerloom.llm.frames import TEXT, running
 from ledgerloom.llm.spans import KIND_MARKER, replaced
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20

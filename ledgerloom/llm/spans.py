@@ -7,8 +7,9 @@ up to ``end_byte`` in UTF-8. The spans of a text are listed by start, and may ov
 import numpy as np
 import pyarrow as pa
 
+from ledgerloom.functions.sql import let
 from ledgerloom.llm.arrays import Texts, Words, lists_of, runs, struct_of
-from ledgerloom.llm.frames import TEXT, let, running
+from ledgerloom.llm.frames import TEXT, running
 
 SPANS = "ARRAY<STRUCT<kind STRING, start BIGINT, end BIGINT, start_byte BIGINT, end_byte BIGINT>>"
 
