@@ -11,8 +11,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans import billing, cards, corrections, interface, invoices, loading, prices, reports, review, staging
-from ledgerloom.plans.common import FAILURE, SUCCESS
+from ledgerloom.functions.sql import lit
+from ledgerloom.plans import (
+    billing,
+    cards,
+    corrections,
+    interface,
+    invoices,
+    loading,
+    prices,
+    projects,
+    reports,
+    review,
+    staging,
+)
+from ledgerloom.plans.common import FAILURE, SUCCESS, WARNING
 from ledgerloom.session import build_session
 from ledgerloom.settings import Codes, Run
 from ledgerloom.sources.inbox import DELIVERY_SCHEMA, Inbox
@@ -30,18 +43,24 @@ JOBS: Sequence[Callable] = (
     loading.load_bank_files,
     billing.process_feeder_files,
     billing.run_scheduled_billing,
+    billing.post_staged_files,
     staging.stage_to_interface,
     staging.quarantine_orphans,
     staging.purge_staged_files,
+    interface.request_funds,
     interface.record_replies,
     interface.post_interface_batches,
     interface.reprocess_corrected_batches,
     interface.reset_for_reprocessing,
     interface.reject_documents,
     interface.record_batch_status,
+    interface.record_line_status,
+    interface.enforce_error_policy,
     interface.archive_records,
     interface.build_accounting_events,
     interface.publish_error_report,
+    projects.backfill_posted_coding,
+    projects.post_project_charges,
     cards.track_card_exceptions,
     cards.waive_card_exceptions,
     cards.resolve_unapproved_orders,
@@ -62,17 +81,22 @@ JOBS: Sequence[Callable] = (
     stream_card_exceptions,
 )
 
+# Where the streams that read an inbox log what became of each object.
+OBJECT_LOGS = {process_arriving_files: "billing_objects", stream_bank_accounts: "bank_account_objects"}
+
 # The option for each parameter that a job may have besides the warehouse and the run.
 OPTIONS = {
     "inbox": {"metavar": "FOLDER", "help": "folder of fixed-width text files"},
     "ledger_code": {"type": int, "help": "ledger to book to"},
     "files_per_trigger": {"type": int, "help": "publish after about this many files"},
-    "files": {"nargs": "+", "metavar": "NAME", "help": "names of staged files"},
+    "runs": {"metavar": "CSV", "help": "runs to archive: file_name,request_id"},
+    "document_years": {"metavar": "CSV", "help": "documents to archive: file_name,document_ref,document_number,can_fy"},
     "keys": {"metavar": "CSV", "help": "what to work on; the header names the columns, e.g. file_name,batch_number"},
     "replies": {"metavar": "PARQUET", "help": f"line_id and any of {', '.join(REPLY_COLUMNS)}"},
     "statuses": {"nargs": "+", "metavar": "STATUS", "help": "only lines in these statuses"},
-    "status": {"choices": list("NEU"), "help": "the batches' new status"},
-    "message": {"help": "why, for the people who look at the batch"},
+    "status": {"choices": list("NEU"), "help": "the new status"},
+    "error_code": {"help": "the code to record with it"},
+    "message": {"help": "why, for the people who look at it"},
     "failed_only": {"action": "store_true", "help": "reset only failed lines"},
     "include_posted": {"action": "store_true", "help": "reset posted lines too"},
     "program_only": {"action": "store_true", "help": "leave other card programs alone"},
@@ -125,7 +149,7 @@ def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> Inbox
         return Inbox(
             value, spark.read.schema(DELIVERY_SCHEMA).parquet(options.deliveries) if options.deliveries else None
         )
-    if name in ("keys", "batch_ids", "header_ids"):
+    if name in ("keys", "runs", "document_years", "batch_ids", "header_ids"):
         return spark.read.csv(value, header=True)
     if name == "replies":
         return spark.read.parquet(value)
@@ -144,7 +168,10 @@ def _run(options: argparse.Namespace) -> tuple[int, dict]:
     result = options.job(warehouse, run, **{name: _open(spark, name, options) for name in given})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-        return SUCCESS, {"version": warehouse.version}
+        objects = warehouse.find(OBJECT_LOGS[options.job]) if options.job in OBJECT_LOGS else None
+        this_run = f"request_id = {run.request_id} AND created_at = {lit(run.as_of)}"
+        refused = objects is not None and not objects.where(f"problem IS NOT NULL AND {this_run}").isEmpty()
+        return WARNING if refused else SUCCESS, {"version": warehouse.version}
     return result.return_code, {"version": warehouse.version, **result.counts}
 
 

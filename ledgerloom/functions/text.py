@@ -1,6 +1,5 @@
 """Reading values out of text. Unreadable text gives null and never fails a job."""
 
-import re
 from collections.abc import Iterable
 
 from ledgerloom.functions.sql import lit
@@ -40,19 +39,20 @@ def pattern_regex(pattern: str) -> str:
     Nothing escapes. Inner parts are matched once, at their first occurrence, so a long message
     cannot cause the nested backtracking that ``LIKE`` has with several ``%``.
     """
-    first, *rest = (".".join(map(re.escape, part.split("_"))) for part in pattern.split("%"))
-    inner = "".join(f"(?>.*?{part})" for part in rest[:-1] if part)
-    if not rest:
-        ending = r"\z"
-    else:
-        ending = rf".*{rest[-1]}\z" if rest[-1] else ""
-    return rf"(?s)\A{first}{inner}{ending}"
+    rewrites = ((r"[\p{Punct}&&[^%_]]", r"\\$0"), ("_", "."), ("%([^%]*+)(?=%)", "(?>.*?$1)"), ("%", ".*"))
+    for found, replacement in rewrites:
+        pattern = f"regexp_replace({pattern}, {lit(found)}, {lit(replacement)})"
+    return f"concat({lit(r'(?s)\A')}, {pattern}, {lit(r'\z')})"
+
+
+def longest_literal(pattern: str) -> str:
+    """The longest text that every message which fits the pattern contains."""
+    return f"array_max(transform(split({pattern}, '[%_]'), part -> struct(length(part), part))).part"
 
 
 def matches(message: str, pattern: str) -> str:
-    """Whether the whole message fits the pattern. Case counts; a null message gives null."""
-    longest_literal = max(re.split("[%_]", pattern), key=len)
-    return f"(contains({message}, {lit(longest_literal)}) AND {message} RLIKE {lit(pattern_regex(pattern))})"
+    """Whether the whole message fits the given pattern. Case counts; a null message gives null."""
+    return f"({message} RLIKE {pattern_regex(lit(pattern))})"
 
 
 def matches_any(message: str, patterns: Iterable[str]) -> str:

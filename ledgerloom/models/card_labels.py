@@ -2,7 +2,7 @@
 
 The model is a table of term weights per label. A term weighs much if most of a label's messages
 have it and few of any other label's do. A message gets the label whose weights it covers best,
-so stray text around the telling words does no harm. Weights are whole numbers, which makes the
+so stray text around the telling words does no harm. Weights are added as decimals, which makes the
 sums, and so the suggestions, the same on every run.
 """
 
@@ -11,13 +11,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, lit, named
-from ledgerloom.operators.cards import IS_STUCK, pattern_labels
+from ledgerloom.operators.cards import IS_STUCK, with_labels
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import join_group, measure
 
 # What a typical message of a label scores for that label.
 FULL_SCORE = 1_000_000
 
+_EXACT = "DECIMAL(38,18)"
 _LOWER_CASE = f"translate(error_message, '{ascii_uppercase}', '{ascii_lowercase}')"
 _LETTERS = lit(r"\p{L}+")
 _WORDS = f"regexp_extract_all({_LOWER_CASE}, {_LETTERS}, 0)"
@@ -32,7 +33,7 @@ def stuck_messages(changes: DataFrame, master: MasterData) -> DataFrame:
         .groupBy("error_message")
         .agg(*named(request_count="count(*)"))
     )
-    return counted.withColumns(cols(labels=pattern_labels(master)))
+    return with_labels(counted, master)
 
 
 def _terms(messages: DataFrame, *keep: str) -> DataFrame:
@@ -46,14 +47,12 @@ def fit(messages: DataFrame, master: MasterData) -> DataFrame:
     sizes = examples.groupBy(*named(label="labels[0]")).agg(*named(examples="count(*)"))
     weighted = (
         master.attach(counts, sizes, "label")
-        .withColumns(cols(share=f"messages * {FULL_SCORE} DIV examples"))
-        .where("share > 0")
-        .withColumns(cols(weight="IF(term = '', 0, share * share DIV sum(share) OVER (PARTITION BY term))"))
-    )
-    typical = weighted.groupBy("label").agg(*named(typical=f"greatest(sum(weight * share DIV {FULL_SCORE}), 1)"))
-    return master.attach(weighted, typical, "label").selectExpr(
-        "term", "label", "examples", f"weight * {FULL_SCORE} DIV typical AS weight"
+        .withColumns(cols(share=f"CAST(messages / examples AS {_EXACT})"))
+        .withColumns(cols(weight="IF(term = '', 0, pow(share, 2) / sum(share) OVER (PARTITION BY term))"))
     )
+    typical = weighted.groupBy("label").agg(*named(typical=f"sum(CAST(weight * share AS {_EXACT}))"))
+    weight = f"CAST(coalesce(try_divide(weight * {FULL_SCORE}, typical), 0) AS {_EXACT}) AS weight"
+    return master.attach(weighted, typical, "label").selectExpr("term", "label", "examples", weight)
 
 
 def suggest(messages: DataFrame, model: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def suggest(messages: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("digest", "label", "examples")
         .agg(*named(score="sum(weight)"))
         .groupBy("digest")
-        .agg(*named(best="max(struct(score, examples, label))", scores="sum(score)"))
+        .agg(*named(best="max(struct(double(score) AS score, examples, label))", scores="double(sum(score))"))
     )
     return join_group(unlabelled, best, ["digest"], "left").selectExpr(
         "error_message",

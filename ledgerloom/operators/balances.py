@@ -14,16 +14,15 @@ from ledgerloom.functions.lines import (
     BALANCE_KEY,
     BATCH,
     HAS_BALANCE_KEY,
-    IS_LIVE,
     IS_REVERSAL,
     MONEY_TOTAL,
     SIGNED_AMOUNT,
     obligation_feeder,
     payment_feeder,
-    total,
 )
-from ledgerloom.functions.sql import cols, first_label, is_in, lit, named
+from ledgerloom.functions.sql import cols, first_label, is_in, lit
 from ledgerloom.operators.derivation import with_spending_year
+from ledgerloom.operators.history import History, balance_entries, summed
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
 from ledgerloom.operators.scale import LINE_SALT, measure
 from ledgerloom.settings import Codes
@@ -172,13 +171,9 @@ def rules(codes: Codes) -> dict[str, Rule]:
     }
 
 
-def ledger_balances(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def ledger_balances(lines: DataFrame) -> DataFrame:
     """The signed ``balance`` and ``line_count`` of the live lines per balance key, feeder and code."""
-    return (
-        lines.where(f"{IS_LIVE} AND {HAS_BALANCE_KEY}")
-        .groupBy(*BALANCE_KEY, "batch_number", "tcode", *per)
-        .agg(*named(balance=total(), line_count="count(*)"))
-    )
+    return summed(balance_entries(lines))
 
 
 def _positions(balances: DataFrame, lines: DataFrame, scope: Sequence[str], codes: Codes) -> DataFrame:
@@ -216,23 +211,23 @@ def _added(one: str, other: str) -> str:
 
 
 class Balances:
-    """The balances that some lines see: those of ``ledger``, with nothing taken out.
+    """The balances that some lines see: those of ``history``, with nothing taken out.
 
     ``unstored`` holds live lines that the ledger lacks or stores as failed. They count only for
     the lines of their own batch.
     """
 
-    def __init__(self, ledger: DataFrame, lines: DataFrame, codes: Codes, unstored: DataFrame | None = None):
+    def __init__(self, history: History, lines: DataFrame, codes: Codes, unstored: DataFrame | None = None):
         self._codes = codes
         documents = measure(lines.select("doc_key").distinct())
 
-        def in_play(counted: DataFrame, *per: str) -> DataFrame:
-            totals = ledger_balances(documents.prefilter(counted, ["doc_key"]), per)
+        def in_play(entries: DataFrame, *per: str) -> DataFrame:
+            totals = summed(documents.prefilter(entries, ["doc_key"]), *per)
             return totals if documents.is_small else totals.join(documents.rows, "doc_key", "left_semi")
 
-        self._stored, self._unstored = _positions(in_play(ledger), lines, [], codes), None
+        self._stored, self._unstored = _positions(in_play(history.balances), lines, [], codes), None
         if unstored is not None:
-            own = _positions(in_play(unstored, "file_name"), lines, BATCH, codes)
+            own = _positions(in_play(balance_entries(unstored, "file_name"), "file_name"), lines, BATCH, codes)
             self._unstored = own.withColumnsRenamed({name: f"own_{name}" for name in _POOLS})
 
     def attach(self, lines: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -254,12 +249,12 @@ class Balances:
         return figured.drop("family", "salt", *_POOLS, *(f"own_{name}" for name in _POOLS))
 
 
-def check_balance_rule(lines: DataFrame, ledger: DataFrame, master: MasterData, name: str) -> DataFrame:
+def check_balance_rule(lines: DataFrame, history: History, master: MasterData, name: str) -> DataFrame:
     """The lines to which one rule applies, with its figures and ``error_code``.
 
     This is a snapshot: every live line of the ledger counts, and no failure affects another line.
     """
     rule = rules(master.codes)[name]
     subject = with_tcode_setup(lines, master).where(f"{HAS_BALANCE_KEY} AND {rule.applies}")
-    figured = Balances(ledger, subject, master.codes).attach(with_spending_year(subject, master), rule.figures)
+    figured = Balances(history, subject, master.codes).attach(with_spending_year(subject, master), rule.figures)
     return figured.withColumns(cols(error_code=first_label((rule.code, rule.fails))))

@@ -7,12 +7,12 @@ from ledgerloom.functions.sql import cols, first_label, lit, named
 from ledgerloom.functions.text import digits, to_amount, to_short_date
 from ledgerloom.operators.derivation import with_charged_year
 from ledgerloom.operators.errors import with_file_message
-from ledgerloom.operators.lifecycle import RETURN_CODE, STATUS_COUNTS
+from ledgerloom.operators.lifecycle import BATCH_ERROR, FAILED_CODES, RETURN_CODE, STATUS_COUNTS
 from ledgerloom.operators.master_data import MasterData
-from ledgerloom.operators.scale import Measured, running_count
+from ledgerloom.operators.scale import Measured, in_range_blocks, running_count
 from ledgerloom.settings import Run
 from ledgerloom.sources.layouts import BILLING_DETAIL, HEADER, IS_DETAIL, IS_HEADER, IS_TRAILER, TRAILER, field, fields
-from ledgerloom.sources.tables import LINE_COLUMNS, REPLY_COLUMNS, with_doc_key
+from ledgerloom.sources.tables import LINE_COLUMNS, POSTING_COLUMNS, REPLY_COLUMNS, with_doc_key
 
 # What feeders write where they have no spending date.
 PLACEHOLDER_DATE = "01001900"
@@ -113,6 +113,7 @@ def validate_files(records: DataFrame) -> DataFrame:
         agency_code=field(HEADER, "agency_code", "header.record_text"),
         accounting_point=field(HEADER, "accounting_point", "header.record_text"),
         batch_number=field(TRAILER, "batch_number", "trailer"),
+        batch_date=to_short_date(field(TRAILER, "accounting_date", "trailer")),
         lines_total=count,
         lines_total_amount=amount,
     )
@@ -120,7 +121,8 @@ def validate_files(records: DataFrame) -> DataFrame:
         "* EXCEPT (header, trailer, headers, trailers, has_placeholder_date)",
         f"{first_label(*FILE_RULES)} AS error_code",
         "error_code IS NULL AS accepted",
-        "headers + trailers = 0 AS orphaned",
+        "headers + trailers AS control_count",
+        "control_count = 0 AS orphaned",
     )
 
 
@@ -137,14 +139,18 @@ def typed_details(records: DataFrame) -> DataFrame:
     return with_doc_key(details.withColumns(cols(unreadable=unreadable, **converted)))
 
 
-def _with_id_ranges(files: DataFrame, last_id: Column) -> DataFrame:
-    """Reserve line ids after ``last_id`` for each file, in arrival order, up to ``last_line_id``."""
-    files = files.withColumns(cols(day="CAST(received_at AS DATE)"))
-    days = files.groupBy("day").agg(*named(lines="sum(detail_count)")).selectExpr("collect_list(struct(day, lines))")
-    earlier_days = "aggregate(days, 0L, (lines, d) -> lines + IF(d.day < day, d.lines, 0))"
-    this_day = "sum(detail_count) OVER (PARTITION BY day ORDER BY received_at, file_name)"
-    return files.withColumns({"days": days.scalar(), "last_id": last_id}).withColumns(
-        cols(last_line_id=f"coalesce(last_id, 0) + {earlier_days} + {this_day}")
+def _with_id_ranges(files: Measured, where: str, last_id: Column) -> DataFrame:
+    """Reserve line ids after ``last_id`` for the chosen files, in arrival order, up to ``last_line_id``.
+
+    Files are summed in runs that end with their day, or sooner where a day has very many.
+    """
+    chosen = in_range_blocks(files, "received_at", "file_name").where(where)
+    chosen = chosen.withColumns(cols(run="struct(block, CAST(received_at AS DATE) AS day)"))
+    runs = chosen.groupBy("run").agg(*named(lines="sum(detail_count)")).selectExpr("collect_list(struct(run, lines))")
+    earlier_runs = "aggregate(runs, 0L, (lines, other) -> lines + IF(other.run < run, other.lines, 0))"
+    this_run = "sum(detail_count) OVER (PARTITION BY run ORDER BY received_at, file_name)"
+    return chosen.withColumns({"runs": runs.scalar(), "last_id": last_id}).withColumns(
+        cols(last_line_id=f"coalesce(last_id, 0) + {earlier_runs} + {this_run}")
     )
 
 
@@ -162,7 +168,7 @@ def stage_lines(
     Lines are new, or failed if they are orphans or hold an unreadable value. Their ids follow
     ``last_id`` by arrival and line number. ``files`` is the result of :func:`validate_files`.
     """
-    ranges = _with_id_ranges(files.rows.where(where), last_id).selectExpr(
+    ranges = _with_id_ranges(files, where, last_id).selectExpr(
         "file_name", "accepted", "coalesce(batch_number, '') AS batch_number", "last_line_id", "detail_count"
     )
     numbered = running_count(records.where(IS_DETAIL), "line_number")
@@ -178,12 +184,12 @@ def stage_lines(
         "debit_account AS gl_code",
         f"nvl2({error}, 'E', 'N') AS record_status",
         f"nvl2({error}, array({error}), NULL) AS error_codes",
-        *(f"CAST(NULL AS {LINE_COLUMNS[name]}) AS {name}" for name in (*REPLY_COLUMNS, "event_id", "trigger_line_id")),
+        *(f"CAST(NULL AS {LINE_COLUMNS[name]}) AS {name}" for name in (*REPLY_COLUMNS, *POSTING_COLUMNS)),
     )
 
 
 def batch_rows(files: DataFrame, run: Run) -> DataFrame:
-    """One batch per accepted file: its trailer's totals, its header's origin and its ``batch_status``."""
+    """One batch per accepted file: its trailer's date and totals, its header's origin and how it has fared."""
     return files.where("accepted").selectExpr(
         "file_name",
         "batch_number",
@@ -192,14 +198,16 @@ def batch_rows(files: DataFrame, run: Run) -> DataFrame:
         "accounting_point",
         "lines_total",
         "lines_total_amount",
+        "batch_date AS accounting_date",
         "batch_status",
-        "CAST(NULL AS STRING) AS message",
+        f"{BATCH_ERROR} AS error_code",
+        "message",
     )
 
 
 def new_batch_rows(files: DataFrame, run: Run) -> DataFrame:
     """The batches of files that have only just been staged."""
-    return batch_rows(files.withColumns(cols(batch_status="'N'")), run)
+    return batch_rows(files.withColumns(cols(batch_status="'N'", message="CAST(NULL AS STRING)")), run)
 
 
 def orphan_details(records: DataFrame, files: Measured) -> DataFrame:
@@ -211,7 +219,7 @@ def orphan_details(records: DataFrame, files: Measured) -> DataFrame:
 
 
 def summarize_files(files: DataFrame, lines: DataFrame, master: MasterData) -> DataFrame:
-    """Add the columns of ``FILE_SUMMARY`` and a ``batch_status`` to every file, rejected or not."""
+    """Add the columns of ``FILE_SUMMARY`` and a ``batch_status`` and ``message`` to every file, rejected or not."""
     totals = {
         **STATUS_COUNTS,
         "unprocessed_lines": "count_if(record_status = 'U')",
@@ -219,7 +227,8 @@ def summarize_files(files: DataFrame, lines: DataFrame, master: MasterData) -> D
         "posted_amount": total(where="record_status = 'P'"),
     }
     status = first_label(("U", "stopped_lines > 0"), ("P", "posted_lines = total_lines"), otherwise="E")
-    counted = files.join(lines.groupBy("file_name").agg(*named(**totals)), "file_name", "left")
+    message = f"nullif(concat_ws('; ', {FAILED_CODES}, max(nullif(outcome, 'READY'))), '')"
+    counted = files.join(lines.groupBy("file_name").agg(*named(**totals, message=message)), "file_name", "left")
     return (
         with_file_message(counted, master)
         .withColumns(cols(file_error="error_code", **{name: f"coalesce({name}, 0)" for name in totals}))

@@ -1,7 +1,8 @@
 """Card transactions stuck on an order that is missing or not approved.
 
 An amended requisition extends the number of the original, so the order that such a transaction
-should point to is the newest one whose requisition starts with the transaction's.
+should point to is the newest one whose requisition starts with the transaction's. A null or empty
+requisition number matches nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def relink_orders(transactions: DataFrame, chosen: Measured, program: str) -> Da
     It goes to the program's unpaid transactions on the same order and requisition. ``relinked_by``
     names the giver; the lowest id wins a conflict.
     """
-    givers = chosen.rows.where("awaiting_approval AND po_num IS NOT NULL AND req_num IS NOT NULL")
+    givers = chosen.rows.where("awaiting_approval AND po_num IS NOT NULL AND req_num <> ''")
     offers = givers.groupBy("po_num", *named(prefix="req_num")).agg(
         *named(offer="min(struct(transaction_id, new_req_num, new_po_num))")
     )
@@ -93,7 +94,7 @@ def unmatch_transactions(transactions: DataFrame, chosen: Measured) -> DataFrame
     themselves = leaving.selectExpr("transaction_id", "transaction_id AS by_itself")
     requisitions = (
         leaving.selectExpr("transaction_id", "coalesce(new_req_num, req_num) AS req_num")
-        .where("req_num IS NOT NULL")
+        .where("req_num <> ''")
         .groupBy("req_num")
         .agg(*named(by_requisition="min(transaction_id)"))
     )

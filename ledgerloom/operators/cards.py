@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import total
 from ledgerloom.functions.sql import NO_STRINGS, cols, list_size, lit, named
-from ledgerloom.functions.text import matches, matches_any
 from ledgerloom.operators.corrections import assign
 from ledgerloom.operators.master_data import MasterData
+from ledgerloom.operators.scale import join_group, measure
+
+# Patterns that a message meets as one array, where master data is too large for a single one.
+PATTERN_BLOCK_BYTES = 1 << 20
 
 IS_STUCK = "coalesce(record_status <> 'P', false)"
 
@@ -33,19 +36,32 @@ def program_cards(master: MasterData) -> DataFrame:
     return cards.selectExpr("lookup_code AS account_num", "meaning AS holder_name").distinct()
 
 
-def pattern_labels(master: MasterData) -> str:
-    """SQL for the distinct labels of the patterns that ``error_message`` matches."""
-    hits = [
-        f"IF({matches('error_message', pattern)}, array({lit(label)}), array())"
-        for pattern, label in master.patterns("CARD_LABEL")
-    ]
-    return f"array_distinct(concat({', '.join([NO_STRINGS, *hits])}))"
+def with_labels(rows: DataFrame, master: MasterData, lookup_type: str = "CARD_LABEL") -> DataFrame:
+    """Add ``labels``, the distinct labels of the patterns that ``error_message`` matches.
 
+    While master data is small, all patterns are one array. Beyond that they are dealt into blocks,
+    and each distinct message is joined to every block.
+    """
+    patterns, listed = master.patterns(lookup_type), named(patterns="collect_list(pattern)")
+    found = "filter(patterns, p -> contains(error_message, p.literal) AND error_message RLIKE p.regex).label"
+    if master.is_small:
+        labelled = rows.withColumn("patterns", patterns.select(*listed).scalar())
+        return labelled.withColumns(cols(labels=f"array_distinct({found})")).drop("patterns")
+    measured = measure(patterns)
+    count = measured.total_bytes // PATTERN_BLOCK_BYTES + 1
+    blocks = measured.rows.groupBy(*named(block=f"pmod(hash(pattern), {count})")).agg(*listed)
+    messages = rows.select("error_message").distinct().withColumns(cols(block=f"explode(sequence(0, {count - 1}))"))
+    met = measured.attach(messages, blocks, ["block"], spread_by="error_message")
+    labels = met.groupBy("error_message").agg(*named(labels=f"array_distinct(flatten(collect_set({found})))"))
+    return join_group(rows, labels, ["error_message"], "left").withColumns(
+        cols(labels=f"coalesce(labels, {NO_STRINGS})")
+    )
 
-def is_waivable(master: MasterData) -> str:
-    """SQL for whether a request is stuck on an error that a waiver clears."""
-    patterns = [pattern for pattern, _ in master.patterns("CARD_WAIVER")]
-    return f"({IS_STUCK} AND {matches_any('error_message', patterns)})"
+
+def with_waiver_flag(changes: DataFrame, master: MasterData) -> DataFrame:
+    """Add ``waivable``: whether a request is stuck on an error that a waiver clears."""
+    labelled = with_labels(changes, master, "CARD_WAIVER")
+    return labelled.withColumns(cols(waivable=f"{IS_STUCK} AND array_size(labels) > 0")).drop("labels")
 
 
 def classify_exceptions(changes: DataFrame, transactions: DataFrame, master: MasterData) -> DataFrame:
@@ -58,13 +74,8 @@ def classify_exceptions(changes: DataFrame, transactions: DataFrame, master: Mas
         WHEN array_size(labels) > 0 THEN labels
         WHEN error_message IS NOT NULL THEN array(error_message)
         WHEN CAST(creation_date AS DATE) < {lit(master.today)} THEN array({lit(NULL_MESSAGE_LABEL)}) END"""
-    labelled = (
-        changes.where(IS_STUCK)
-        .select("transaction_id", "creation_date", "error_message")
-        .distinct()
-        .withColumns(cols(labels=pattern_labels(master)))
-        .selectExpr("* EXCEPT (labels)", f"explode({labels}) AS label")
-    )
+    requests = changes.where(IS_STUCK).select("transaction_id", "creation_date", "error_message").distinct()
+    labelled = with_labels(requests, master).selectExpr("* EXCEPT (labels)", f"explode({labels}) AS label")
     on_cards = master.attach(transactions, program_cards(master), "account_num", "inner")
     return labelled.join(on_cards, "transaction_id").selectExpr(
         "label",
@@ -79,16 +90,15 @@ def classify_exceptions(changes: DataFrame, transactions: DataFrame, master: Mas
     )
 
 
-def waive_exceptions(changes: DataFrame, transactions: DataFrame, waivable: str, program: str) -> DataFrame:
+def waive_exceptions(changes: DataFrame, transactions: DataFrame, program: str) -> DataFrame:
     """One row per transaction id with a ``waivable`` request, as the waiver leaves it.
 
     Transactions of every program lose their reconciliation lines, but only those of ``program``
     are reset. An id that is not ``found`` has nulls for the transaction's columns.
     """
     requests = (
-        changes.selectExpr("transaction_id", f"{waivable} AS waived")
-        .groupBy("transaction_id")
-        .agg(*named(waived_requests="count_if(waived)", remaining_requests="count_if(NOT waived)"))
+        changes.groupBy("transaction_id")
+        .agg(*named(waived_requests="count_if(waivable)", remaining_requests="count_if(NOT waivable)"))
         .where("waived_requests > 0")
     )
     waived = requests.join(transactions.selectExpr("*", "true AS found"), "transaction_id", "left").withColumns(
@@ -100,12 +110,12 @@ def waive_exceptions(changes: DataFrame, transactions: DataFrame, waivable: str,
 def age_exceptions(changes: DataFrame, transactions: DataFrame, master: MasterData) -> DataFrame:
     """Each card's backlog of stuck transactions: how many, how old, and how many a waiver would clear."""
     stuck = (
-        changes.where(IS_STUCK)
+        with_waiver_flag(changes.where(IS_STUCK), master)
         .groupBy("transaction_id")
         .agg(
             *named(
                 age=f"datediff({lit(master.today)}, CAST(min(creation_date) AS DATE))",
-                waivable=f"bool_and({is_waivable(master)})",
+                waivable="bool_and(waivable)",
             )
         )
     )
@@ -125,21 +135,19 @@ def age_exceptions(changes: DataFrame, transactions: DataFrame, master: MasterDa
     )
 
 
-def daily_requests(changes: DataFrame, master: MasterData) -> DataFrame:
-    """The number of distinct stuck requests per day, label and transaction. Works on a stream too."""
-    # A stream remembers every request it has seen, so it is given a digest in place of the message.
-    identity = "unhex(sha2(to_json(array(record_status, error_code, error_message)), 256))"
-    labels = "IF(array_size(labels) > 0, labels, array(IF(has_message, 'Other', 'No message')))"
+def distinct_stuck_requests(changes: DataFrame) -> DataFrame:
+    """Each stuck request once. Works on a stream too, which remembers a digest in place of the message."""
+    identity = "unhex(sha2(to_json(array(record_status, error_code, error_message)), 256)) AS identity"
+    stuck = changes.where(IS_STUCK).selectExpr("transaction_id", "creation_date", "error_message", identity)
+    return stuck.dropDuplicates(["transaction_id", "creation_date", "identity"]).drop("identity")
+
+
+def daily_requests(requests: DataFrame, master: MasterData) -> DataFrame:
+    """The number of requests per day, label and transaction."""
+    labels = "IF(array_size(labels) > 0, labels, array(nvl2(error_message, 'Other', 'No message')))"
     return (
-        changes.where(IS_STUCK)
-        .selectExpr(
-            "transaction_id",
-            "creation_date",
-            f"{identity} AS identity",
-            "error_message IS NOT NULL AS has_message",
-            f"array_compact({pattern_labels(master)}) AS labels",
-        )
-        .dropDuplicates(["transaction_id", "creation_date", "identity"])
+        with_labels(requests, master)
+        .withColumns(cols(labels="array_compact(labels)"))
         .selectExpr("CAST(creation_date AS DATE) AS created_on", f"explode({labels}) AS label", "transaction_id")
         .groupBy("created_on", "label", "transaction_id")
         .agg(*named(request_count="count(*)"))

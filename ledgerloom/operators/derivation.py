@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions import accounts
 from ledgerloom.functions.lines import BATCH
-from ledgerloom.functions.sql import cols, first_label, is_in, lit, named
+from ledgerloom.functions.sql import cols, first_label, is_in, let, lit, named
 from ledgerloom.functions.text import digits
 from ledgerloom.operators.master_data import MasterData
 
@@ -55,16 +55,41 @@ def with_charged_year(details: DataFrame, master: MasterData) -> DataFrame:
 def with_spending_year(lines: DataFrame, master: MasterData) -> DataFrame:
     """Add ``new_fy``, the fiscal year of the spending date (else ``can_fy``), and ``in_regular_period``.
 
-    The calendar is unrolled into days, which makes the interval join an equality.
+    The calendar is one sorted array of the days on which the covering periods change, two for each
+    period at most, in which a line finds its date by bisection.
     """
-    days = (
-        master.periods.where("start_date <= end_date")
-        .selectExpr("period_year", "regular", "explode(sequence(unix_date(start_date), unix_date(end_date))) AS day")
-        .groupBy(*named(expenditure_item_date="date_from_unix_date(day)"))
-        .agg(*named(new_fy="max(period_year)", in_regular_period="bool_or(regular)"))
+    edges = "sort_array(array_distinct(periods.opens || periods.closes))"
+    facts = let(
+        "struct(day, array_max(covering.period_year) AS year, array_contains(covering.regular, true) AS regular)",
+        covering="filter(periods, p -> p.opens <= day AND day < p.closes)",
     )
-    return master.attach(lines, days, "expenditure_item_date").withColumns(
-        cols(new_fy="coalesce(new_fy, can_fy)", in_regular_period="in_regular_period <=> true")
+    period = "struct(unix_date(start_date) AS opens, unix_date(end_date) + 1 AS closes, period_year, regular)"
+    listed = master.periods.where("start_date <= end_date").selectExpr(f"collect_list({period}) AS periods")
+    reached = "get(days, at + shiftleft(1, bit)).day <= unix_date(expenditure_item_date)"
+    bits = "sequence(CAST(log2(size(days) + 1) AS INT), 0)"
+    found = let(
+        f"get(days, aggregate({bits}, -1, (at, bit) -> IF({reached}, at + shiftleft(1, bit), at)))", days="calendar"
+    )
+    return (
+        lines.withColumn("calendar", listed.selectExpr(f"transform({edges}, day -> {facts})").scalar())
+        .withColumns(cols(calendar=found))
+        .withColumns(cols(new_fy="coalesce(calendar.year, can_fy)", in_regular_period="calendar.regular <=> true"))
+        .drop("calendar")
+    )
+
+
+def with_first_period(rows: DataFrame, periods: DataFrame, latest: str, day: str) -> DataFrame:
+    """Add the ``period_name`` of the first period from the month of ``latest`` on, and the ``posting_date`` there."""
+    listed = periods.selectExpr("sort_array(collect_list(struct(start_date, lookup_id, period_name)))")
+    return (
+        rows.withColumn("period", listed.scalar())
+        .withColumns(cols(period=f"get(filter(period, p -> p.start_date >= trunc({latest}, 'month')), 0)"))
+        .withColumns(
+            cols(
+                period_name="period.period_name", posting_date=f"nvl2(period, greatest({day}, period.start_date), NULL)"
+            )
+        )
+        .drop("period")
     )
 
 
@@ -75,22 +100,9 @@ def assign_posting_period(lines: DataFrame, master: MasterData, **aggregates: st
     batch rolls forward. Further ``aggregates`` over the batch's lines are computed in the same pass.
     """
     today = lit(master.today)
-    open_periods = master.periods.where("regular AND status = 'O'").selectExpr(
-        "sort_array(collect_list(struct(start_date, lookup_id, period_name)))"
-    )
-    return (
-        lines.groupBy(*BATCH)
-        .agg(*named(latest_date=f"coalesce(max(accounting_date), {today})", **aggregates))
-        .withColumn("open_periods", open_periods.scalar())
-        .withColumns(cols(period="get(filter(open_periods, p -> p.start_date >= trunc(latest_date, 'month')), 0)"))
-        .selectExpr(
-            *BATCH,
-            "latest_date",
-            "period.period_name",
-            f"IF(period IS NULL, NULL, greatest({today}, period.start_date)) AS posting_date",
-            *aggregates,
-        )
-    )
+    batches = lines.groupBy(*BATCH).agg(*named(latest_date=f"coalesce(max(accounting_date), {today})", **aggregates))
+    placed = with_first_period(batches, master.periods.where("regular AND status = 'O'"), "latest_date", today)
+    return placed.select(*BATCH, "latest_date", "period_name", "posting_date", *aggregates)
 
 
 def _with_fund(lines: DataFrame, master: MasterData, **parts: str) -> DataFrame:

@@ -20,6 +20,9 @@ EVENT_KEY = [*BATCH, "ledger_code", "doc_key"]
 # What ``accounting_events`` reads from a tally.
 EVENT_FACTS = ("has_event", "submitted", "line_count", "signed_amount")
 
+# How every funds request is classed.
+FUNDS_JOURNAL = {"journal_source": "Purchasing", "journal_category": "Purchases", "transaction_code": "B204"}
+
 _EVENT_ID = f"sha2({composite_key(*EVENT_KEY)}, 256)"
 _GROUP = ["doc_key", *BATCH, "can_fy", "ledger_code", "tcode", "record_status", "salt"]
 
@@ -72,10 +75,14 @@ def verdicts(groups: DataFrame, *carry: str) -> DataFrame:
 
 
 def spread(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
-    """The lines of the given groups with their new status and codes, and the columns in ``carry``."""
+    """The lines of the given groups with their new status and codes, and the columns in ``carry``.
+
+    A line does not gain a code of the accounting system that it has from an earlier run.
+    """
+    new_codes = f"filter(gained, code -> NOT (code IN ('EVENT', 'TRANSFER') AND array_contains({ERROR_CODES}, code)))"
     return (
         join_group(lines.withColumns(cols(salt=LINE_SALT)), verdicts(groups, *carry), _GROUP)
-        .withColumns(cols(record_status="status", error_codes=f"IF(keeps_codes, {ERROR_CODES} || gained, gained)"))
+        .withColumns(cols(record_status="status", error_codes=f"IF(keeps_codes, {ERROR_CODES} || {new_codes}, gained)"))
         .drop("salt", "status", "gained", "keeps_codes")
     )
 
@@ -156,8 +163,25 @@ def with_funds_request_flag(lines: DataFrame) -> DataFrame:
 
 
 def funds_requests(lines: DataFrame) -> DataFrame:
-    """What the funds system is asked about each ``requested`` line."""
-    return lines.where("requested").select("line_id", *BATCH, "doc_key", "amount", "can_fy", "can", "object_class")
+    """What the funds system is asked about each ``requested`` line, and the ``funds_verdict`` that the line has."""
+    return lines.where("requested").selectExpr(
+        "line_id",
+        *BATCH,
+        "doc_key",
+        "coalesce(line_number, 1) AS line_number",
+        "amount",
+        "can_fy",
+        "can",
+        "object_class",
+        "accounting_date",
+        "period_name",
+        "project_id",
+        "task_id",
+        "org_code",
+        "expenditure_type",
+        *(f"{lit(value)} AS {name}" for name, value in FUNDS_JOURNAL.items()),
+        "funds_verdict",
+    )
 
 
 def raise_events(groups: DataFrame) -> DataFrame:
@@ -215,9 +239,9 @@ def apply_replies(groups: DataFrame) -> DataFrame:
 
 def post_lines(lines: DataFrame) -> DataFrame:
     """Post what is still valid, but fail each line, spread with ``submitted``, that a funds packet refuses."""
-    refused = f"submitted AND {_PACKET_REFUSED}"
+    refused, is_new = f"submitted AND {_PACKET_REFUSED}", "NOT array_contains(error_codes, 'TXN029')"
     outcome = cols(
         record_status=f"CASE WHEN {refused} THEN 'E' WHEN record_status = 'V' THEN 'P' ELSE record_status END",
-        error_codes=f"IF({refused}, array_append(error_codes, 'TXN029'), error_codes)",
+        error_codes=f"IF({refused} AND {is_new}, array_append(error_codes, 'TXN029'), error_codes)",
     )
     return lines.withColumns(outcome).drop("submitted")

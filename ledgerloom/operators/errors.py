@@ -49,11 +49,11 @@ def render_error_report(lines: DataFrame, master: MasterData) -> DataFrame:
     )
 
 
-def resolve_error_policy(lines: DataFrame, master: MasterData) -> DataFrame:
+def resolve_error_policy(lines: DataFrame, master: MasterData, *keep: str) -> DataFrame:
     """Per failed line, whether policy would reject its file, or hold or reject its document.
 
     For each error the policy for the role and feeder wins over that for the feeder alone, and
-    that over the default. The flags are advice and change no status.
+    that over the default. The flags are advice and change no status. ``keep`` names further columns.
     """
     policies = master.lookups("POLICY").where("enabled_flag = 'Y'")
     flags = "struct(attribute3 <=> 'Y' AS file, attribute4 <=> 'Y' AS hold, attribute5 <=> 'Y' AS reject)"
@@ -81,6 +81,7 @@ def resolve_error_policy(lines: DataFrame, master: MasterData) -> DataFrame:
     files = ruled.where("policy.file").groupBy(*BATCH).agg(*named(file="count(*) > 0"))
     return join_group(join_group(failed, documents, document, "left"), files, BATCH, "left").selectExpr(
         "line_id",
+        *keep,
         "file <=> true AS reject_file",
         "hold <=> true AS hold_document",
         "reject <=> true AS reject_document",

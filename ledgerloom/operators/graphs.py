@@ -114,6 +114,7 @@ def longest_chains(edges: DataFrame, blocks: int) -> DataFrame:
         own = edges.where(f"block = {block}")
         reached = own.where("NOT inside").join(finished.withColumnRenamed("node", "parent"), "parent", "left")
         entries = reached.groupBy("block", "place", "node").agg(*named(parent_depth="coalesce(max(depth), 1)"))
-        _walk(inside(own).unionByName(entries, allowMissingColumns=True)).write.mode("append").parquet(f"{folder}/depths")
+        depths = _walk(inside(own).unionByName(entries, allowMissingColumns=True))
+        depths.write.mode("append").parquet(f"{folder}/depths")
         finished = spark.read.schema(finished.schema).parquet(f"{folder}/depths")
     return finished

@@ -9,13 +9,16 @@ from ledgerloom.functions.lines import (
     IS_LIVE,
     IS_REVERSAL,
     MONEY_TOTAL,
+    SIGNED_AMOUNT,
     obligation_feeder,
     payment_feeder,
     total,
 )
-from ledgerloom.functions.sql import is_in, lit, named
-from ledgerloom.operators.scale import join_group, measure
+from ledgerloom.functions.sql import cols, is_in, lit, named
+from ledgerloom.operators.master_data import MasterData, with_tcode_setup
+from ledgerloom.operators.scale import in_range_blocks, join_group, measure, running_total
 from ledgerloom.settings import Codes, Run
+from ledgerloom.sources.tables import MONEY
 
 # 2**15 buckets give distinct counts a standard error of about 0.6 percent.
 SKETCH_BITS = 15
@@ -52,6 +55,76 @@ def open_obligations(ledger: DataFrame, run: Run) -> DataFrame:
     )
 
 
+def open_receivables(ledger: DataFrame, master: MasterData) -> DataFrame:
+    """The posted bills that collections and reversals have not settled, oldest first, and their age.
+
+    A receivable's bills are summed in blocks, so one with very many stays spread over many tasks.
+    """
+    codes, receivable = master.codes, [*BALANCE_KEY, "batch_number", "tcode"]
+    posted = ledger.where(f"record_status = 'P' AND {HAS_BALANCE_KEY}").withColumns(cols(signed=SIGNED_AMOUNT))
+    own = posted.where(is_in("tcode", codes.receivables))
+    collections = with_tcode_setup(posted, master).where(is_in("paired_tcode", codes.receivables))
+    credits = (
+        own.where("signed < 0")
+        .selectExpr(*receivable, "-signed AS credit")
+        .union(collections.selectExpr(*BALANCE_KEY, obligation_feeder(codes), "paired_tcode", "signed"))
+        .groupBy(*receivable)
+        .agg(*named(credit=total("credit")))
+    )
+    turn = "struct(accounting_date IS NULL, accounting_date, line_id) AS ordinal"
+    described = ["line_id", *receivable, "primary_ein", "accounting_date"]
+    bills = measure(own.where("signed > 0").selectExpr(*described, f"CAST(signed AS {MONEY}) AS billed", turn))
+    summed = running_total(in_range_blocks(bills, *receivable, "ordinal"), "through", "billed", receivable)
+    settled = f"CAST(least(billed, greatest(coalesce(credit, 0) - through + billed, 0)) AS {MONEY})"
+    return (
+        join_group(summed, credits, receivable, "left")
+        .withColumns(cols(settled=settled))
+        .where("settled < billed")
+        .selectExpr(
+            *described,
+            "billed",
+            "settled",
+            f"CAST(billed - settled AS {MONEY}) AS open_amount",
+            f"datediff({lit(master.today)}, accounting_date) AS age_days",
+        )
+    )
+
+
+def trial_balance(journals: DataFrame, master: MasterData) -> DataFrame:
+    """Opening balance, debits, credits and closing balance of posted journals per ledger, account and period.
+
+    An account has every regular period from its first posting through today, idle ones included.
+    Lines are summed by day before they meet the calendar.
+    """
+    today = lit(master.today)
+    begun = master.periods.where(f"regular AND start_date <= end_date AND start_date <= {today}")
+    periods = begun.selectExpr("collect_list(struct(lookup_id AS period_id, period_name, start_date, end_date))")
+    days = (
+        journals.where("posted_date IS NOT NULL")
+        .selectExpr("CAST(posted_date AS DATE) AS day", "inline(journal_lines)")
+        .groupBy("ledger_code", "gl_code", "day")
+        .agg(*named(debit=total("amount", "amount > 0"), credit=total("-amount", "amount < 0"), lines="count(*)"))
+    )
+    within = "day >= start_date"
+    return (
+        days.withColumn("periods", periods.scalar())
+        .selectExpr("* EXCEPT (periods)", "inline(filter(periods, period -> period.end_date >= day))")
+        .groupBy("ledger_code", "gl_code", "period_id", "period_name")
+        .agg(
+            *named(
+                opening=total("debit - credit", f"NOT {within}"),
+                debits=total("debit", within),
+                credits=total("credit", within),
+                closing=total("debit - credit"),
+                line_count=f"sum(IF({within}, lines, 0))",
+                first_day="min(day)",
+            )
+        )
+        .where(f"first_day <= {today}")
+        .drop("first_day")
+    )
+
+
 def account_balances(lines: DataFrame, codes: Codes) -> DataFrame:
     """Obligated, paid and available amounts per account code and year. Works on a stream too."""
     counted = is_in("tcode", (codes.obligation, *codes.payments))

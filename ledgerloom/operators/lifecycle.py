@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH, ERROR_CODES, IS_WAITING, total
-from ledgerloom.functions.sql import cols, first_label, is_in, named
+from ledgerloom.functions.sql import cols, first_label, is_in, lit, named
 from ledgerloom.operators.scale import measure
 from ledgerloom.sources.tables import REPLY_COLUMNS
 
 DOCUMENT_REQUEST = ["document_number", "document_ref", *BATCH]
+DOCUMENT_YEAR = ["document_number", "document_ref", "file_name", "can_fy"]
+RUN_KEY = ["file_name", "request_id"]
 
 RETURN_CODE = first_label(
     (0, "total_lines > 0 AND posted_lines = total_lines"), (1, "posted_lines > 0 AND failed_lines > 0"), otherwise=2
@@ -24,6 +26,10 @@ STATUS_COUNTS = {
     "failed_lines": "count_if(record_status = 'E')",
     "rejected_lines": "count_if(record_status = 'R')",
 }
+# A batch's error code, and an aggregate for its message: the distinct codes of its failed lines.
+BATCH_ERROR = first_label(("ERROR", "batch_status = 'E'"), ("UNPROCESSED", "batch_status = 'U'"))
+FAILED_CODES = """nullif(array_join(sort_array(array_distinct(flatten(
+    collect_set(IF(record_status = 'E', error_codes, NULL))))), ','), '')"""
 
 
 def select_lines(lines: DataFrame, keys: DataFrame | None) -> DataFrame:
@@ -84,16 +90,38 @@ def with_replies(lines: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def set_batch_status(batches: DataFrame, news: DataFrame) -> DataFrame:
-    """Give the batches that ``news`` lists its ``batch_status``, adding its ``message`` to theirs.
+    """Give the batches that ``news`` lists its ``batch_status`` and ``error_code``, adding its ``message`` to theirs.
 
-    A batch that becomes new again loses its messages. Other columns of ``news`` are passed on.
+    A batch that already has the status stays as it is, and one that becomes new again loses its
+    code and messages. Other columns of ``news`` are passed on.
     """
-    renamed = news.withColumnsRenamed({"batch_status": "new_status", "message": "new_message"})
-    updates = cols(
-        batch_status="coalesce(new_status, batch_status)",
-        message="IF(new_status = 'N', NULL, nullif(concat_ws('; ', message, new_message), ''))",
-    )
-    return batches.join(renamed, BATCH, "left").withColumns(updates).drop("new_status", "new_message")
+    fields = {
+        "batch_status": "new_batch_status",
+        "error_code": "IF(new_batch_status = 'N', NULL, new_error_code)",
+        "message": "IF(new_batch_status = 'N', NULL, nullif(concat_ws('; ', message, new_message), ''))",
+    }
+    renamed = {name: f"new_{name}" for name in fields}
+    updates = cols(**{name: f"IF(new_batch_status <> batch_status, {value}, {name})" for name, value in fields.items()})
+    return batches.join(news.withColumnsRenamed(renamed), BATCH, "left").withColumns(updates).drop(*renamed.values())
+
+
+def set_line_status(lines: DataFrame, status: str, message: str | None) -> DataFrame:
+    """The lines that change when given the status and, after their codes, the message. New lines have no codes."""
+    codes = ERROR_CODES if message is None else f"array_append({ERROR_CODES}, {lit(message)})"
+    updates = cols(record_status=lit(status), error_codes=f"IF({status == 'N'}, NULL, {codes})")
+    return lines.where(f"record_status <> {lit(status)}").withColumns(updates)
+
+
+def mark_runs_and_documents(lines: DataFrame, runs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add whether a line ``moves``, and its ``scope``: REQUEST if its run is listed, else DOCUMENT if its year is.
+
+    Null matches nothing.
+    """
+    for flag, keys, columns in (("in_run", runs, RUN_KEY), ("in_document", documents, DOCUMENT_YEAR)):
+        listed = measure(keys.select(*columns).dropna().distinct().selectExpr("*", f"true AS {flag}"))
+        lines = listed.attach(lines, listed.rows, columns, "left", spread_by="line_id")
+    scope = first_label(("REQUEST", "in_run"), ("DOCUMENT", "in_document"))
+    return lines.withColumns(cols(scope=scope, moves=f"{scope} IS NOT NULL")).drop("in_run", "in_document")
 
 
 def mark_finished(lines: DataFrame) -> DataFrame:
@@ -132,6 +160,7 @@ def archive_summary(marked: DataFrame) -> DataFrame:
             moved_amount=total(where="moves"),
             batch_archived="bool_or(moves) AND bool_and(moves OR record_status = 'U')",
             batch_status=status,
+            message=FAILED_CODES,
             **STATUS_COUNTS,
         )
     )

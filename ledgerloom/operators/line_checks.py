@@ -57,7 +57,7 @@ def check_object_class(lines: DataFrame, master: MasterData) -> DataFrame:
         .groupBy(*named(object_class="substr(lookup_code, 1, 5)"))
         .agg(*named(type_count="count(DISTINCT lookup_code)", expenditure_type="min(lookup_code)"))
     )
-    return master.attach(lines, types, "object_class").withColumns(
+    return master.attach(lines.drop("expenditure_type"), types, "object_class").withColumns(
         cols(
             class_error=_unless_blank("object_class", (None, "type_count = 1"), otherwise="TXN007"),
             expenditure_type="IF(type_count = 1, expenditure_type, NULL)",
@@ -71,7 +71,7 @@ def check_project(lines: DataFrame, master: MasterData) -> DataFrame:
     projects = master.chargeable_projects.groupBy("can").agg(
         *named(project_count="count(*)", project_id="IF(count(*) = 1, min(project_id), NULL)")
     )
-    return master.attach(lines, projects, "can").withColumns(
+    return master.attach(lines.drop("project_id"), projects, "can").withColumns(
         cols(
             project_error=_unless_blank("can", ("TXN009", "project_id IS NULL")),
             project_count="coalesce(project_count, 0)",

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import cols, lit, named
-from ledgerloom.functions.text import digits
+from ledgerloom.functions.text import digits, longest_literal, pattern_regex
+from ledgerloom.operators.scale import stored_bytes
 from ledgerloom.settings import DEFAULT_CODES, Codes
 
 # Master data up to this size on disk is prepared in one task and broadcast.
 SMALL_BYTES = 8 << 20
-MAX_PATTERNS = 5000
-
-
-def _stored_bytes(table: DataFrame) -> int:
-    """The optimizer's size of a table: that of its files, or a huge number if unknown."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 class MasterData:
@@ -31,7 +26,7 @@ class MasterData:
     def __init__(self, lookups: DataFrame, projects: DataFrame, today: date, codes: Codes = DEFAULT_CODES):
         self.today = today
         self.codes = codes
-        self.is_small = _stored_bytes(lookups) + _stored_bytes(projects) <= SMALL_BYTES
+        self.is_small = stored_bytes(lookups) + stored_bytes(projects) <= SMALL_BYTES
         self._lookups = lookups.coalesce(1) if self.is_small else lookups
         self.projects = projects.coalesce(1) if self.is_small else projects
         day = lit(today)
@@ -60,12 +55,10 @@ class MasterData:
         counted = lookups.groupBy(*named(**{key: "lookup_code"})).agg(*named(matches="count(*)", **only))
         return counted.where("matches = 1").drop("matches")
 
-    def patterns(self, lookup_type: str) -> list[tuple[str, str | None]]:
-        """The distinct message patterns of a type with their labels, to be compiled into a plan."""
-        listed = self.lookups(lookup_type).select("lookup_code", "meaning").distinct().take(MAX_PATTERNS + 1)
-        if len(listed) > MAX_PATTERNS:
-            raise ValueError(f"More than {MAX_PATTERNS} {lookup_type} patterns cannot be compiled into one plan")
-        return sorted(map(tuple, listed), key=str)
+    def patterns(self, lookup_type: str) -> DataFrame:
+        """The message patterns of a type: each a struct ``pattern`` of a ``literal``, a ``regex`` and a ``label``."""
+        parts = f"{longest_literal('lookup_code')} AS literal, {pattern_regex('lookup_code')} AS regex"
+        return self.lookups(lookup_type).selectExpr(f"struct({parts}, meaning AS label) AS pattern").distinct()
 
     @cached_property
     def tcodes(self) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgerloom.functions.lines import BATCH, ERROR_CODES, IS_LIVE, IS_WAITING
 from ledgerloom.functions.sql import cols, first_label, is_in
 from ledgerloom.operators import documents
+from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
+from ledgerloom.operators.history import History
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.replay import STRETCH_LINES, Replay, replay_line_checks
 from ledgerloom.operators.scale import Measured, measure, with_new_ids
-from ledgerloom.operators.suspense import staged_suspense_reversals, suspense_reversals
+from ledgerloom.operators.suspense import batch_suspense_reversals, staged_suspense_reversals
 from ledgerloom.settings import Codes
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import PERIOD_COLUMNS
 
 REQUIRED_SETTINGS = ("INITIAL_ACCOUNT", "JOURNAL_SOURCE", "JOURNAL_CATEGORY")
 
@@ -68,8 +71,9 @@ def check_batch_setup(lines: DataFrame, master: MasterData) -> DataFrame:
 
 def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame, Measured]:
     """The lines of READY batches, all other lines as the gate leaves them, and the batches."""
-    batches = measure(check_batch_setup(lines, master).select(*BATCH, "outcome", "posting_date"))
-    gated = batches.attach(lines, batches.rows.drop("posting_date"), BATCH, "left", spread_by="line_id")
+    batches = measure(check_batch_setup(lines, master).select(*BATCH, "outcome", *PERIOD_COLUMNS))
+    gates = batches.rows.selectExpr(*BATCH, "outcome", "struct(period_name, posting_date) AS period")
+    gated = batches.attach(lines, gates, BATCH, "left", spread_by="line_id")
     stop = cols(
         record_status="""CASE WHEN outcome = 'CLOSED' THEN 'E'
             WHEN outcome = 'NO_SETUP' AND record_status = 'N' THEN 'U' ELSE record_status END""",
@@ -78,15 +82,34 @@ def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFra
     return gated.where("outcome = 'READY'"), gated.where("NOT outcome <=> 'READY'").withColumns(stop), batches
 
 
-def _numbered(reversals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the reversals ids above those of ``lines``."""
-    return with_new_ids(reversals, "line_id", ["trigger_line_id"], lines.selectExpr("max(line_id)").scalar())
+def _numbered(reversals: DataFrame, last_id: Column) -> DataFrame:
+    return materialize(with_new_ids(reversals, "line_id", ["trigger_line_id"], last_id))
 
 
-def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData, was_reset: bool = False) -> Posting:
+def _coded(lines: DataFrame, master: MasterData, where: str) -> DataFrame:
+    """Give the gated lines that meet the condition their coding, and their batch's period."""
+    period = cols(**{name: f"IF({where}, period.{name}, {name})" for name in PERIOD_COLUMNS})
+    return with_coding(lines, master, where).withColumns(period).drop("period")
+
+
+def _through_funds_check(checked: DataFrame, master: MasterData) -> DataFrame:
+    """The tally after the document rules. The last two fail whole documents, so errors need no propagating after."""
+    groups = documents.propagate_errors(documents.tally(checked))
+    return documents.check_funds(documents.check_amounts(groups, master.codes), master)
+
+
+def requests_for_funds(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
+    """The funds requests that posting the waiting batches would raise. They do not depend on any reply."""
+    checked = replay_line_checks(_pass_gate(lines, master)[0], history, master)
+    asking = _through_funds_check(checked, master).where("asks_funds")
+    flagged = documents.with_funds_request_flag(documents.spread(checked, asking, "asks_funds"))
+    return documents.funds_requests(_coded(flagged, master, "requested"))
+
+
+def post_stored_batches(lines: DataFrame, history: History, master: MasterData, was_reset: bool = False) -> Posting:
     """Check and post the batches among ``lines`` that have waiting lines, each batch judged alone.
 
-    The lines are part of ``ledger`` and carry the outside systems' replies. Lines that an earlier
+    The lines are part of ``history`` and carry the outside systems' replies. Lines that an earlier
     run left valid skip the line checks but can still fail with their document. The result keeps
     the stored status in ``old_status``, which lines that ``was_reset`` must bring along.
     """
@@ -94,20 +117,19 @@ def post_stored_batches(lines: DataFrame, ledger: DataFrame, master: MasterData,
         lines = lines.withColumns(cols(old_status="record_status"))
     ready, others, batches = _pass_gate(lines, master)
     revived = ready.where(f"{IS_LIVE} AND old_status NOT IN ('N', 'V', 'P')") if was_reset else None
-    checked = replay_line_checks(ready, ledger, master, unstored=revived)
+    checked = replay_line_checks(ready, history, master, unstored=revived)
 
-    # The amount and funds checks fail whole documents, so errors need propagating only before them.
-    groups = documents.propagate_errors(documents.tally(checked))
-    groups = documents.check_funds(documents.check_amounts(groups, master.codes), master)
-    facts = (*documents.EVENT_FACTS, "asks_funds", "event_failed", "transfer_refused")
-    decided = measure(documents.verdicts(documents.raise_events(groups), *facts))
-    replied = decided.for_join(documents.apply_replies(decided.rows))
-    posted = documents.post_lines(documents.spread(checked, replied, "submitted", "asks_funds", "has_event"))
+    facts = (*documents.EVENT_FACTS, "status AS funded_status", "asks_funds", "event_failed", "transfer_refused")
+    decided = measure(documents.verdicts(documents.raise_events(_through_funds_check(checked, master)), *facts))
+    carried = ("submitted", "asks_funds", "has_event", "funded_status", "event_failed", "transfer_failed")
+    posted = documents.post_lines(
+        documents.spread(checked, decided.for_join(documents.apply_replies(decided.rows)), *carried)
+    )
     judged = posted.unionByName(others.where("outcome IS NOT NULL"), allowMissingColumns=True)
-    judged = materialize(documents.with_funds_request_flag(documents.stamp_events(judged)))
+    judged = documents.with_funds_request_flag(documents.stamp_events(judged))
+    judged = materialize(_coded(judged, master, "(requested OR record_status = 'P' AND old_status <> 'P')"))
 
-    newly_posted = judged.where("record_status = 'P' AND old_status <> 'P'")
-    reversals = _numbered(suspense_reversals(newly_posted, ledger, master, judged), ledger)
+    reversals = _numbered(batch_suspense_reversals(judged, history, master), history.last_line_id)
     return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
 
 
@@ -121,23 +143,23 @@ def _post_without_replies(checked: DataFrame, codes: Codes) -> tuple[DataFrame,
 
 def post_staged_files(
     lines: DataFrame,
-    ledger: DataFrame,
+    history: History,
     master: MasterData,
     in_sequence: bool = False,
     stretch_lines: int = STRETCH_LINES,
 ) -> Posting:
     """Check and post freshly staged files. They have no outside replies, so clean lines post.
 
-    Each file sees ``ledger`` and itself. With ``in_sequence`` it also sees what earlier files
+    Each file sees ``history`` and itself. With ``in_sequence`` it also sees what earlier files
     post, exactly as if they had been run one by one, yet all files are checked at once.
     """
     ready, others, batches = _pass_gate(lines, master)
-    replay = Replay(ready, ledger, master, unstored=ready, in_sequence=in_sequence, stretch_lines=stretch_lines)
+    replay = Replay(ready, history, master, unstored=ready, in_sequence=in_sequence, stretch_lines=stretch_lines)
     failures = replay.failures()
     while True:
         checked, decided = _post_without_replies(replay.apply(failures), master.codes)
-        judged = materialize(checked.unionByName(others))
-        reversals = staged_suspense_reversals(judged.where("record_status = 'P'"), ledger, master, in_sequence)
+        judged = materialize(_coded(checked.unionByName(others), master, "record_status = 'P'"))
+        reversals = staged_suspense_reversals(judged.where("record_status = 'P'"), history, master, in_sequence)
         if not in_sequence:
             break
         # A reversal takes its coding from another document, so the replay cannot know it in
@@ -148,4 +170,5 @@ def post_staged_files(
         if revised is None:
             break
         failures = revised
-    return Posting(judged, _numbered(reversals, judged), documents.accounting_events(decided.rows, batches, master))
+    reversals = _numbered(reversals, judged.selectExpr("max(line_id)").scalar())
+    return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))

@@ -4,27 +4,30 @@ With 100 obligated and two payments of 60, the first fails and the second then p
 depends on order, but only within a document in which something fails. So:
 
 1. Every line is tested in parallel against a snapshot in which all lines are live.
-2. Only documents that the snapshot does not settle take turns, each as a *chain* of lines.
-3. A long chain is cut into *stretches* that run in parallel on assumed opening balances. Those
-   whose assumption proves wrong run again. A document that is well funded or plainly overdrawn
-   settles in two or three passes; one that hovers at its limit may need a pass per stretch.
+2. A document whose least margin exceeds all that its other lines could take away is settled by
+   that, as is one in which no test follows a failure. Only the rest take turns, each as a *chain*.
+3. A long chain is cut into *stretches* that run in parallel on assumed opening balances. Each
+   notes the range of openings for which its verdicts hold, and runs again only if the true one
+   lies outside. A chain of k stretches takes at most 3k runs, even if it hovers at its limit.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.functions.lines import BALANCE_KEY, BATCH, COUNTED_AMOUNT, obligation_feeder
+from ledgerloom.functions.lines import BALANCE_KEY, BATCH, COUNTED_AMOUNT, SIGNED_AMOUNT, obligation_feeder
 from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, is_in, lit, named, present
 from ledgerloom.operators import turns
 from ledgerloom.operators.balances import Balances, Pool, Rule, contributions, figures, rules
+from ledgerloom.operators.history import History
 from ledgerloom.operators.line_checks import validate_lines
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
 from ledgerloom.operators.scale import Measured, measure, running_count
 from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, scratch_folder, write_through
 from ledgerloom.sources.tables import BLOCK_BITS
 
 STRETCH_LINES = 50_000
@@ -72,22 +75,40 @@ def _test(rule: Rule, codes: Codes) -> str:
     plus = [*available.plus, *(pool for figure in claimed for pool in figure.minus)]
     minus = [*available.minus, *(pool for figure in claimed for pool in figure.plus)]
     return f"""IF(clean AND {rule.applies}, struct(
-        {lit(rule.code)} AS code, {_cents(rule.margin)} AS margin, {names(plus)} AS plus,
-        {names(minus)} AS `minus`, {rule.exact} AS exact, {rule.final} AS final), NULL)"""
+        {lit(rule.code)} AS code, {_cents(rule.margin)} AS margin,
+        struct({names(plus)} AS plus, {names(minus)} AS `minus`) AS pools,
+        {rule.exact} AS exact, {rule.final} AS final), NULL)"""
 
 
-def _step(codes: Codes, *extra: str) -> str:
-    """All that ``turns.Books`` needs to know about a line."""
+def _step(codes: Codes, reversal_moves: str = "CAST(array() AS ARRAY<INT>)") -> str:
+    """All that ``turns.Passage`` needs to know about a line."""
     tests = present(*(_test(rule, codes) for rule in rules(codes).values()))
     parts = [
-        "line_id, file_name, can_fy, tcode",
+        "can_fy, tcode",
         f"IF(clean, {_status_if_clean(codes)}, 'E') AS status",
         f"{_cents(COUNTED_AMOUNT)} AS counted",
         _moves(codes, live="record_status = 'N'") + " AS moves",
         f"{tests} AS tests",
-        *extra,
+        f"{reversal_moves} AS reversal_moves",
     ]
-    return f"to_json(struct({', '.join(parts)}))"
+    return f"struct({', '.join(parts)})"
+
+
+def _well_funded(codes: Codes, in_sequence: bool) -> str:
+    """An aggregate over a chain: whether no clean line can fail, whatever the others do.
+
+    A line moves any margin by its amount at most. It does so if it is invalid and leaves the
+    balances or, for later files, if it posts as a claim, as a decrease, or with a suspense reversal.
+    """
+    counting, *by_amount = rules(codes).values()
+    margins = (f"IF({rule.applies}, {-1 if rule.exact else rule.margin}, NULL)" for rule in by_amount)
+    claims = f"{SIGNED_AMOUNT} < 0 OR balance_flag = 'Y' OR {is_in('tcode', (*codes.payments, codes.revenue))}"
+    times = f"IF(NOT clean OR {in_sequence} AND ({claims}), 1, 0) + IF({in_sequence} AND {IS_CLEARING}, 1, 0)"
+    funded = f"min(IF(clean, least({', '.join(margins)}), NULL)) >= sum(abs({SIGNED_AMOUNT}) * ({times}))"
+    # An obligation counts once under the year charged and once under the year of spending.
+    obligated = f"""min(IF(clean AND {counting.applies}, {counting.margin}, NULL))
+        >= 2 * count_if(NOT clean AND tcode = {lit(codes.obligation)})"""
+    return f"({funded}) IS NOT FALSE AND ({obligated}) IS NOT FALSE"
 
 
 def _take_turns(steps: DataFrame, codes: Codes) -> DataFrame:
@@ -96,32 +117,48 @@ def _take_turns(steps: DataFrame, codes: Codes) -> DataFrame:
 
 
 def _take_turns_in_stretches(steps: DataFrame, codes: Codes, stretch_lines: int) -> DataFrame:
+    """Each pass reads only the range of stretches that it runs again, and adds only their results to a log."""
     placed = steps.withColumns(cols(block=f"shiftright(line_id, {BLOCK_BITS})", ordinal="line_id"))
     cut = running_count(placed, "turn", per=["chain"]).withColumns(cols(stretch=f"(turn - 1) DIV {stretch_lines}"))
-    stretches = materialize(cut.select(*steps.columns))
-    results = materialize(_take_turns(stretches, codes))
-    while True:
-        summaries = results.where("closing IS NOT NULL").repartition("chain").sortWithinPartitions(*_STRETCH)
-        openings = measure(summaries.mapInArrow(turns.correct_openings, from_arrow_schema(turns.OPENINGS)))
+    stretches = write_through(
+        cut.select(*steps.columns).repartitionByRange("stretch", "chain").sortWithinPartitions("stretch")
+    )
+    spark, folder = steps.sparkSession, f"{scratch_folder(steps.sparkSession)}/results"
+    correct = partial(turns.correct_openings, one_sided=codes.one_sided)
+    due = stretches
+    for number in count():
+        results = _take_turns(due, codes).withColumns(
+            cols(attempt=lit(number), kind="nvl2(summary, 'summary', 'line')")
+        )
+        results.write.mode("append").partitionBy("kind").parquet(folder)
+        log = spark.read.schema(results.schema).parquet(folder)
+        last = named(attempt="max(attempt)", summary="max_by(summary, attempt)")
+        summaries = log.where("kind = 'summary'").groupBy(*_STRETCH).agg(*last)
+        ordered = summaries.repartition("chain").sortWithinPartitions(*_STRETCH)
+        openings = measure(
+            ordered.mapInArrow(correct, from_arrow_schema(turns.OPENINGS)), low="min(stretch)", high="max(stretch)"
+        )
         if not openings.count:
-            return results
-        stale = openings.for_join(openings.rows.select(*_STRETCH))
-        again = stretches.join(stale, _STRETCH, "left_semi").unionByName(openings.rows, allowMissingColumns=True)
-        results = materialize(results.join(stale, _STRETCH, "left_anti").unionByName(_take_turns(again, codes)))
+            return log.where("kind = 'line'").join(
+                summaries, [*_STRETCH, "attempt"], "left_semi"
+            ).drop("attempt", "kind")
+        in_range = stretches.where("stretch BETWEEN {low} AND {high}".format(**openings.figures))
+        again = in_range.join(openings.for_join(openings.rows.select(*_STRETCH)), _STRETCH, "left_semi")
+        due = again.unionByName(openings.rows, allowMissingColumns=True)
 
 
 class Replay:
     """The line checks of the new lines among ``lines``, in ``line_id`` order.
 
-    Each batch is judged alone against ``ledger`` and its own ``unstored`` lines. With
+    Each batch is judged alone against ``history`` and its own ``unstored`` lines. With
     ``in_sequence`` the batches are freshly staged files whose ids ascend by arrival, and each
-    also sees what the files before it post.
+    also sees what the files before it post. ``contested`` has the lines that take turns.
     """
 
     def __init__(
         self,
         lines: DataFrame,
-        ledger: DataFrame,
+        history: History,
         master: MasterData,
         unstored: DataFrame | None = None,
         in_sequence: bool = False,
@@ -141,7 +178,7 @@ class Replay:
             spans_files = "false"
 
         under_a_rule = " OR ".join(rule.applies for rule in every_rule)
-        balances = Balances(ledger, with_tcode_setup(taking_part, master).where(under_a_rule), master.codes, unstored)
+        balances = Balances(history, with_tcode_setup(taking_part, master).where(under_a_rule), master.codes, unstored)
         figured = balances.attach(validate_lines(taking_part, master), names)
         self._snapshot = materialize(figured.selectExpr(*_READ_BY_RULES, *names)).selectExpr(
             "*",
@@ -157,16 +194,17 @@ class Replay:
                     first_failed="min(IF(fails, line_id, NULL))",
                     last_tested="max(IF(tested, line_id, NULL))",
                     spans_files=spans_files,
+                    well_funded=_well_funded(master.codes, in_sequence),
                     length="count(*)",
                     clears=f"min(IF({IS_CLEARING}, line_id, NULL)) < max(IF(tested, line_id, NULL)) AND {spans_files}",
                 )
             )
-            .where("first_failed <= last_tested OR spans_files AND last_tested IS NOT NULL"),
+            .where("(first_failed <= last_tested OR spans_files) AND NOT well_funded"),
             longest="coalesce(max(length), 0)",
             any_clears="bool_or(clears)",
         )
         chained = self._chains.attach(self._snapshot, self._chains.rows, ["chain"], spread_by="line_id")
-        self._contested = chained.where(matters)
+        self.contested = chained.where(matters)
 
     def _balance_failures(self, contested: DataFrame, step: str) -> DataFrame:
         def steps(where: str) -> DataFrame:
@@ -174,6 +212,7 @@ class Replay:
                 "chain",
                 "CAST(NULL AS BIGINT) AS stretch",
                 "line_id",
+                "file_name",
                 f"{step} AS step",
                 "CAST(NULL AS BINARY) AS opening",
             )
@@ -189,7 +228,7 @@ class Replay:
         invalid = self._snapshot.where("record_status = 'N' AND NOT clean").selectExpr(
             "line_id", "split(line_errors, ',') AS earned", "NULL AS chain"
         )
-        return measure(self._balance_failures(self._contested, _step(self._codes)).unionByName(invalid))
+        return measure(self._balance_failures(self.contested, _step(self._codes)).unionByName(invalid))
 
     def revise(self, failures: Measured, reversals: Measured) -> Measured | None:
         """The failures if each suspense reversal is booked when its trigger posts; None if they are the same.
@@ -199,7 +238,7 @@ class Replay:
         if not (reversals.count and self._chains.figures["any_clears"]):
             return None
         moves = reversals.rows.selectExpr("trigger_line_id AS line_id", f"{_moves(self._codes)} AS reversal_moves")
-        affected = self._contested.where("clears").join(reversals.for_join(moves), "line_id", "left")
+        affected = self.contested.where("clears").join(reversals.for_join(moves), "line_id", "left")
         clearing = self._chains.rows.where("clears")
         others = self._chains.attach(failures.rows, clearing, ["chain"], "left_anti", spread_by="line_id")
         revised = measure(others.unionByName(self._balance_failures(affected, _step(self._codes, "reversal_moves"))))
@@ -218,8 +257,8 @@ class Replay:
 
 
 def replay_line_checks(
-    lines: DataFrame, ledger: DataFrame, master: MasterData, unstored: DataFrame | None = None
+    lines: DataFrame, history: History, master: MasterData, unstored: DataFrame | None = None
 ) -> DataFrame:
     """Run the master-data and balance checks on the new lines, each batch judged alone."""
-    replay = Replay(lines, ledger, master, unstored)
+    replay = Replay(lines, history, master, unstored)
     return replay.apply(replay.failures())

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from ledgerloom.functions.sql import cols, named
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import BLOCK_BITS
 
 BROADCAST_BYTES = 32 << 20
 PIECE_ROWS = 250_000
@@ -31,6 +32,11 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join(sizes)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The optimizer's size of a table: that of its files, or a huge number if unknown."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def join_group(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each row to its group, nulls forming a group like any other value.
 
@@ -112,21 +118,40 @@ def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materiali
     return Measured(rows, figures.pop("row_count"), figures.pop("total_bytes"), figures)
 
 
-def running_count(records: DataFrame, name: str, where: str = "true", per: Sequence[str] = ("file_name",)) -> DataFrame:
-    """Add the number of records up to and including each one that meet ``where``.
+def running_total(rows: DataFrame, name: str, value: str, per: Sequence[str]) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in order of ``block`` and ``ordinal``.
 
-    Each block counts for itself and adds the total of the blocks before it, so no task holds
-    more of a file than one block.
+    Each block sums for itself and adds the total of the blocks before it, so no task holds more
+    of a group than one block. Where blocks are many, as with widely spaced ids, their totals are
+    summed in blocks again.
     """
     group = ", ".join(per)
-    earlier_blocks = (
-        records.groupBy(*per, "block")
-        .agg(*named(in_block=f"count_if({where})"))
-        .selectExpr(*per, "block", f"sum(in_block) OVER (PARTITION BY {group} ORDER BY block) - in_block AS earlier")
+    totals = measure(
+        rows.groupBy(*per, "block").agg(*named(in_block=f"sum({value})")), low="min(block)", high="max(block)"
     )
-    within_block = f"count_if({where}) OVER (PARTITION BY {group}, block ORDER BY ordinal ROWS UNBOUNDED PRECEDING)"
-    counted = records.join(earlier_blocks, [*per, "block"]).withColumn(name, F.expr(f"earlier + {within_block}"))
-    return counted.drop("earlier")
+    if totals.count > PIECE_ROWS and (totals.figures["high"] - totals.figures["low"]) >> BLOCK_BITS:
+        coarser = totals.rows.withColumns(cols(ordinal="block", block=f"shiftright(block, {BLOCK_BITS})"))
+        summed = running_total(coarser, "through", "in_block", per).withColumns(cols(block="ordinal"))
+    else:
+        summed = totals.rows.withColumns(cols(through=f"sum(in_block) OVER (PARTITION BY {group} ORDER BY block)"))
+    earlier_blocks = totals.for_join(summed.selectExpr(*per, "block", "through - in_block AS earlier"))
+    within_block = f"sum({value}) OVER (PARTITION BY {group}, block ORDER BY ordinal ROWS UNBOUNDED PRECEDING)"
+    return rows.join(earlier_blocks, [*per, "block"]).withColumn(
+        name, F.expr(f"earlier + {within_block}")
+    ).drop("earlier")
+
+
+def running_count(records: DataFrame, name: str, where: str = "true", per: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Add the number of records up to and including each one that meet ``where``."""
+    return running_total(records, name, f"IF({where}, 1L, 0L)", per)
+
+
+def in_range_blocks(rows: Measured, *order: str) -> DataFrame:
+    """Add a ``block`` that ascends with the order and holds about ``PIECE_ROWS`` rows at most."""
+    if rows.count <= PIECE_ROWS:
+        return rows.rows.withColumns(cols(block="0"))
+    ranged = rows.rows.repartitionByRange(-(-rows.count // PIECE_ROWS), *order)
+    return materialize(ranged.withColumns(cols(block="spark_partition_id()")))
 
 
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], after: Column) -> DataFrame:

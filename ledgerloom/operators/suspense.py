@@ -1,18 +1,20 @@
 """Deposits parked in suspense, and the lines that clear them by schedule number."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.lines import IS_LIVE, total
-from ledgerloom.functions.sql import cols, first_label, lit, named
+from ledgerloom.functions.lines import BATCH, IS_LIVE, total
+from ledgerloom.functions.sql import cols, first_label, lit, named, present
+from ledgerloom.operators.coding import with_coding
+from ledgerloom.operators.history import BATCH_KEY, FROM_MATCH, History, lowest_two, scheduled_lines
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import Measured, join_group, measure
 from ledgerloom.settings import Codes
+from ledgerloom.sources.tables import CODING_COLUMNS, LINE_COLUMNS, REPLY_COLUMNS
 
 IS_CLEARING = "(suspense_code <=> 'C')"
 
-_FROM_MATCH = ("tcode", "can_fy", "can", "task_number", "object_class", "gl_code")
+_SCHEDULE = ["schedule_number", "tcode"]
+_IS_ITSELF = "lowest.line_id = line_id"
 
 
 def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured]:
@@ -22,78 +24,82 @@ def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured
     return triggers, measure(triggers.selectExpr("schedule_number", "suspense_tcode AS tcode").distinct())
 
 
-def _candidates(lines: DataFrame, wanted: Measured) -> DataFrame:
-    """The lines that some trigger may be looking for. Reversals are never matched themselves."""
-    originals = lines.where("schedule_number IS NOT NULL AND trigger_line_id IS NULL")
-    return wanted.prefilter(originals, ["schedule_number", "tcode"]).selectExpr(
-        "line_id",
-        "file_name",
-        "record_status",
-        "schedule_number",
-        "tcode AS suspense_tcode",
-        f"struct(line_id, {', '.join(_FROM_MATCH)}) AS line",
-    )
-
-
-def _with_lowest_other(triggers: DataFrame, candidates: DataFrame, name: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the live candidate with the lowest id that a trigger can clear, other than the trigger itself.
-
-    The two lowest per schedule are enough for that, and Spark cuts to them before the shuffle.
-    """
-    key = ["schedule_number", "suspense_tcode", *scope]
-    lowest_two = (
-        candidates.where(IS_LIVE)
-        .withColumns(cols(place=f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY line_id)"))
-        .where("place <= 2")
-        .groupBy(*key)
-        .agg(*named(lowest="max(IF(place = 1, line, NULL))", runner_up="max(IF(place = 2, line, NULL))"))
-    )
+def _with_lowest_other(triggers: DataFrame, scheduled: DataFrame, name: str, is_own: str, *per: str) -> DataFrame:
+    """Add the scheduled line with the lowest id that a trigger can clear or, if that ``is_own``, the next."""
+    two = named(lowest="max(IF(place = 1, line, NULL))", runner_up="max(IF(place = 2, line, NULL))")
+    pairs = lowest_two(scheduled, *per).groupBy("schedule_number", *named(suspense_tcode="tcode"), *per).agg(*two)
     return (
-        join_group(triggers, lowest_two, key, "left")
-        .withColumns(cols(**{name: "IF(lowest.line_id = line_id, runner_up, lowest)"}))
+        join_group(triggers, pairs, ["schedule_number", "suspense_tcode", *per], "left")
+        .withColumns(cols(**{name: f"IF({is_own}, runner_up, lowest)"}))
         .drop("lowest", "runner_up")
     )
 
 
-def _reversals(triggers: DataFrame) -> DataFrame:
+def _reversals(triggers: DataFrame, master: MasterData) -> DataFrame:
+    """Each trigger that has a ``deposit``, turned round and with that line's coding. It has no ``line_id`` yet."""
+    emptied = ("suspense_code", "error_codes", *REPLY_COLUMNS)
     reversal = cols(
         trigger_line_id="line_id",
         match_line_id="deposit.line_id",
         reverse_code="'2'",
-        suspense_code="CAST(NULL AS STRING)",
-        **{column: f"deposit.{column}" for column in _FROM_MATCH},
+        **{name: f"CAST(NULL AS {LINE_COLUMNS[name]})" for name in emptied},
+        **{name: f"deposit.{name}" for name in FROM_MATCH},
+        **{name: f"deposit.coding.{name}" for name in CODING_COLUMNS},
+    )
+    turned = triggers.where("deposit IS NOT NULL").withColumns(reversal)
+    coded = with_coding(turned, master, "deposit.coding IS NULL", f"coalesce(deposit.coded_on, {lit(master.today)})")
+    return coded.drop("line_id", "deposit", "suspense_tcode", "batch", "own")
+
+
+def suspense_reversals(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
+    """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense."""
+    triggers, wanted = _triggers(lines, master)
+    return _reversals(
+        _with_lowest_other(triggers, wanted.prefilter(history.schedules, _SCHEDULE), "deposit", _IS_ITSELF), master
     )
-    return triggers.where("deposit IS NOT NULL").withColumns(reversal).drop("line_id", "deposit", "suspense_tcode")
 
 
-def suspense_reversals(
-    lines: DataFrame, ledger: DataFrame, master: MasterData, judged: DataFrame | None = None
-) -> DataFrame:
-    """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense.
+def batch_suspense_reversals(judged: DataFrame, history: History, master: MasterData) -> DataFrame:
+    """The reversals of the clearing lines that were valid after the funds check, in their final status.
 
-    A reversal is its trigger with the coding of the match, and has no ``line_id`` yet. Lines that
-    were just ``judged`` count in their new status, so a deposit that has failed is not cleared.
+    A trigger sees its own batch as the funds check left it, and all other lines as stored. The
+    reversal joins the batch as a valid line, so it fails with its document's year, event or transfer.
     """
-    triggers, wanted = _triggers(lines, master)
-    candidates = _candidates(ledger, wanted)
-    if judged is not None:
-        fresh = _candidates(judged, wanted)
-        candidates = candidates.join(fresh, "line_id", "left_anti").unionByName(fresh)
-    return _reversals(_with_lowest_other(triggers, candidates, "deposit"))
+    funded = judged.withColumns(cols(trigger_status="record_status", record_status="funded_status", batch=BATCH_KEY))
+    triggers, wanted = _triggers(funded.where("record_status = 'V'"), master)
+    stored = wanted.prefilter(history.schedules, _SCHEDULE)
+    first_of_batches = stored.groupBy(*_SCHEDULE, "line.batch").agg(*named(line="min(line)")).drop("batch")
+    own = wanted.prefilter(scheduled_lines(funded, "batch", "old_status = 'P'"), _SCHEDULE).select("*", "line.batch")
+    matched = _with_lowest_other(triggers, first_of_batches, "deposit", "lowest.batch = batch")
+    matched = _with_lowest_other(matched, own, "own", _IS_ITSELF, "batch").withColumns(
+        cols(deposit="least(deposit, own)")
+    )
+
+    year = [*BATCH, "doc_key", "can_fy"]
+    failed = funded.where("record_status = 'E' AND doc_key IS NOT NULL AND can_fy IS NOT NULL")
+    failed_years = failed.groupBy(*year).agg(*named(year_failed="count(*) > 0"))
+    causes = {"TXN018": "year_failed", "EVENT": "event_failed", "TRANSFER": "transfer_failed"}
+    outcome = cols(
+        record_status=f"IF({' OR '.join(causes.values())}, 'E', 'P')",
+        error_codes=present(*map(first_label, causes.items())),
+    )
+    return join_group(_reversals(matched, master), failed_years, year, "left").withColumns(outcome).drop("year_failed")
 
 
-def staged_suspense_reversals(staged: DataFrame, ledger: DataFrame, master: MasterData, in_sequence: bool) -> DataFrame:
-    """The same for staged lines, which are not in the ledger yet and know their file's ``last_line_id``.
+def staged_suspense_reversals(staged: DataFrame, history: History, master: MasterData, in_sequence: bool) -> DataFrame:
+    """The same for posted staged lines, which are not in the ledger yet and know their file's ``last_line_id``.
 
     Failing a match in the ledger, a trigger looks in its own file or, if the files are
-    ``in_sequence``, in all files up to its own.
+    ``in_sequence``, in all files up to its own; then it is ``match_staged``.
     """
-    scope = [] if in_sequence else ["file_name"]
-    triggers, wanted = _triggers(staged, master)
-    matched = _with_lowest_other(triggers, _candidates(ledger, wanted), "deposit")
-    matched = _with_lowest_other(matched, _candidates(staged, wanted), "arrival", scope)
-    deposit = "coalesce(deposit, IF(arrival.line_id <= last_line_id, arrival, NULL))"
-    return _reversals(matched.withColumns(cols(deposit=deposit)).drop("arrival"))
+    triggers, wanted = _triggers(staged.withColumns(cols(batch="file_name")), master)
+    own = wanted.prefilter(scheduled_lines(staged, "file_name", "false"), _SCHEDULE).select("*", "line.batch")
+    matched = _with_lowest_other(triggers, wanted.prefilter(history.schedules, _SCHEDULE), "deposit", _IS_ITSELF)
+    matched = _with_lowest_other(matched, own, "own", _IS_ITSELF, *([] if in_sequence else ["batch"]))
+    deposit = cols(
+        match_staged="deposit IS NULL", deposit="coalesce(deposit, IF(own.line_id <= last_line_id, own, NULL))"
+    )
+    return _reversals(matched.withColumns(deposit), master)
 
 
 def uncleared_suspense(ledger: DataFrame, codes: Codes) -> DataFrame:

@@ -4,12 +4,13 @@ Spark works out each line's tests and sorts the lines; this streams over them in
 keeps only running totals. Amounts are whole cents. See ``replay`` for the job around it.
 """
 
-import json
 import pickle
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from copy import deepcopy
+from itertools import batched, groupby, islice
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,90 +21,107 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STRETCH = [("chain", pa.string()), ("stretch", pa.int64())]
 OPENINGS = pa.schema([*_STRETCH, ("opening", pa.binary())])
-RESULTS = pa.schema([*OPENINGS, ("closing", pa.binary()), ("line_id", pa.int64()), ("earned", pa.list_(pa.string()))])
+RESULTS = pa.schema([*_STRETCH, ("summary", pa.binary()), ("line_id", pa.int64()), ("earned", pa.list_(pa.string()))])
 
 
 class Books:
     """How far one document's pools have moved from the snapshot that its lines were tested on."""
 
-    _OF_CURRENT_FILE = ("withdrawn", "pending", "statuses", "tcode_sums")
+    _TOTALS = ("posted", "withdrawn", "pending", "statuses", "tcode_sums")
 
-    def __init__(self, saved: bytes | None = None):
-        self.posted = Counter()
-        self._open(None)
-        if saved:
-            vars(self).update(pickle.loads(saved))
-
-    def _open(self, file_name: str | None) -> None:
+    def __init__(self, file_name: str | None = None):
         self.file_name = file_name
-        self.withdrawn, self.pending, self.statuses, self.tcode_sums = Counter(), Counter(), Counter(), Counter()
+        self.posted, self.withdrawn, self.pending, self.statuses, self.tcode_sums = (Counter() for _ in self._TOTALS)
 
-    def save(self) -> bytes:
-        return pickle.dumps(vars(self))
+    def add(self, other: "Books") -> None:
+        self.file_name = other.file_name
+        for name in self._TOTALS:
+            getattr(self, name).update(getattr(other, name))
 
-    def _post_current_file(self, one_sided: Sequence[str]) -> None:
-        """Keep what the document rules will let the file post: its clean years, if it adds up."""
-        failed_years = {year for year, _, status in +self.statuses if status == "E"}
-        clean = [(tcode, status) for year, tcode, status in +self.statuses if year not in failed_years]
-        uneven = len({self.tcode_sums[tcode] for _, tcode, _ in +self.statuses}) > 1
-        if uneven and any(status == "N" for _, status in clean) and min(clean)[0] not in one_sided:
+    def turn_to(self, file_name: str, one_sided: Sequence[str]) -> None:
+        """Keep what the document rules will let the file before post: its clean years, if it adds up."""
+        if file_name == self.file_name:
             return
-        for (year, pool), cents in self.pending.items():
-            if year not in failed_years:
-                self.posted[pool] += cents
-
-    def _moved(self, pools: Iterable[str]) -> int:
-        moved = 0
-        for pool in pools:
-            moved += self.posted.get(pool, 0) - self.withdrawn.get(pool, 0)
-        return moved
-
-    def _broken_rules(self, line: dict) -> list[str]:
-        earned = []
-        for test in line["tests"]:
-            margin = test.get("margin")
-            if margin is not None:
-                margin += self._moved(test["plus"]) - self._moved(test["minus"])
-            if test["exact"]:
-                # A line that has just failed another rule no longer counts toward the net.
-                broken = margin != (line["moves"][0]["cents"] if earned else 0)
-            else:
-                broken = margin is not None and margin < 0
-            if broken:
-                earned.append(test["code"])
-                if test["final"]:
-                    break
-        return earned
+        failed_years = {year for year, _, status in self.statuses if status == "E"}
+        clean = [(tcode, status) for year, tcode, status in self.statuses if year not in failed_years]
+        uneven = len(set(self.tcode_sums.values())) > 1
+        if not (uneven and any(status == "N" for _, status in clean) and min(clean)[0] not in one_sided):
+            for (year, pool), cents in self.pending.items():
+                if year not in failed_years:
+                    self.posted[pool] += cents
+        self.file_name = file_name
+        for name in self._TOTALS[1:]:
+            getattr(self, name).clear()
+
+    def shift(self, plus: Sequence[str], minus: Sequence[str]) -> int:
+        """How far a margin has moved that the first pools raise and the second lower."""
+        posted, withdrawn = self.posted.get, self.withdrawn.get
+        return sum(posted(p, 0) - withdrawn(p, 0) for p in plus) - sum(posted(p, 0) - withdrawn(p, 0) for p in minus)
+
+
+class Passage:
+    """What some consecutive lines add to the books, and the ``limits`` on their opening within which that holds.
+
+    A stretch has one passage for its first file, which may have begun before it, and one for the rest.
+    """
 
-    def take_turn(self, line: dict, one_sided: Sequence[str]) -> list[str]:
+    def __init__(self, file_name: str):
+        self.first_file, self.added, self.limits = file_name, Books(file_name), {}
+
+    def holds_from(self, opening: Books) -> bool:
+        return all(low <= opening.shift(*pools) <= high for pools, (low, high) in self.limits.items())
+
+    def _breaks(self, opening: Books, margin: int, pools: tuple, exact: bool) -> bool:
+        """Judge one test, and narrow the limits to the openings that give the same verdict."""
+        assumed, needed = opening.shift(*pools), -margin - self.added.shift(*pools)
+        low, high = self.limits.get(pools, (-inf, inf))
+        if assumed < needed:
+            high = min(high, needed - 1)
+        elif exact and assumed == needed:
+            low = high = needed
+        else:
+            low = max(low, needed + exact)
+        self.limits[pools] = low, high
+        return assumed != needed if exact else assumed < needed
+
+    def take_turn(self, opening: Books, step: tuple) -> list[str]:
         """Book the next line and return the balance errors that it earns."""
-        if line["file_name"] != self.file_name:
-            self._post_current_file(one_sided)
-            self._open(line["file_name"])
-        earned = self._broken_rules(line)
-        status = "E" if earned else line["status"]
-        year, tcode = line.get("can_fy"), line.get("tcode")
-        self.statuses[year, tcode, status] += 1
-        self.tcode_sums[tcode] += line["counted"]
+        year, tcode, status, counted, moves, tests, reversal_moves = step
+        earned, books = [], self.added
+        for code, margin, pools, exact, final in tests:
+            # A line that has just failed another rule no longer counts toward the net.
+            gone = moves[0][1] if exact and earned else 0
+            if exact if margin is None else self._breaks(opening, margin - gone, pools, exact):
+                earned.append(code)
+                if final:
+                    break
+        status = "E" if earned else status
+        books.statuses[year, tcode, status] += 1
+        books.tcode_sums[tcode] += counted
         if status == "E":
-            for move in line["moves"]:
-                self.withdrawn[move["pool"]] += move["cents"]
+            for pool, cents in moves:
+                books.withdrawn[pool] += cents
         else:
-            for move in line["moves"] + line.get("reversal_moves", []):
-                self.pending[year, move["pool"]] += move["cents"]
+            for pool, cents in moves + (reversal_moves or ()):
+                books.pending[year, pool] += cents
         return earned
 
-    def rebase(self, assumed: "Books", actual: "Books") -> None:
-        """Shift closing books that were reached from ``assumed`` as if they began at ``actual``."""
-        carried = self._OF_CURRENT_FILE if actual.file_name == self.file_name else ()
-        for name in ("posted", *carried):
-            getattr(self, name).subtract(getattr(assumed, name))
-            getattr(self, name).update(getattr(actual, name))
+
+def _values(column: pa.Array) -> list:
+    """A nested column as tuples and whole numbers, converted one child column at a time."""
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_values, column.flatten())))
+    if pa.types.is_list(column.type):
+        items = iter(_values(column.flatten()))
+        return [tuple(islice(items, length)) for length in column.value_lengths().fill_null(0).to_numpy()]
+    if pa.types.is_decimal(column.type):
+        return [digits and int(digits) for digits in _values(column.cast(pa.string()))]
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(batch[column].to_pylist() for column in columns))
+        yield from zip(*(_values(batch[column]) for column in columns))
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -111,36 +129,60 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 
 def take_turns(batches: Iterable[pa.RecordBatch], one_sided: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The lines that break a rule and, for each numbered stretch, its opening and closing books.
+    """The lines that break a rule, and a summary of each numbered stretch.
 
-    Rows come sorted by chain, stretch and turn. One without a step brings the stretch's opening.
+    Rows come sorted by chain, stretch and turn. A stretch's first may bring its opening instead of a line.
     """
 
     def results() -> Iterator[dict]:
-        for (chain, stretch), rows in groupby(_rows(batches, "chain", "stretch", "step", "opening"), itemgetter(0, 1)):
-            books, opening = Books(), None
-            for _, _, step, given in rows:
-                if step is None:
-                    books, opening = Books(given), given
-                elif earned := books.take_turn(line := json.loads(step), one_sided):
-                    yield {"chain": chain, "stretch": stretch, "line_id": line["line_id"], "earned": earned}
+        steps = _rows(batches, "chain", "stretch", "opening", "line_id", "file_name", "step")
+        for (chain, stretch), rows in groupby(steps, itemgetter(0, 1)):
+            books, certain, passages = Books(), False, []
+            for _, _, opening, line_id, file_name, step in rows:
+                if opening is not None:
+                    vars(books).update((given := pickle.loads(opening))["books"])
+                    certain = given["certain"]
+                    continue
+                if len(passages) < 2 and not any(passage.first_file == file_name for passage in passages):
+                    for passage in passages:
+                        books.add(passage.added)
+                    books.turn_to(file_name, one_sided)
+                    passages.append(Passage(file_name))
+                passages[-1].added.turn_to(file_name, one_sided)
+                if earned := passages[-1].take_turn(books, step):
+                    yield {"chain": chain, "stretch": stretch, "line_id": line_id, "earned": earned}
             if stretch is not None:
-                yield {"chain": chain, "stretch": stretch, "opening": opening, "closing": books.save()}
+                saved = [(passage.first_file, vars(passage.added), passage.limits) for passage in passages]
+                yield {"chain": chain, "stretch": stretch, "summary": pickle.dumps((certain, saved))}
 
     return _batches(results(), RESULTS)
 
 
-def correct_openings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches that did not open as the one before them closed, each with a better opening."""
+def correct_openings(batches: Iterable[pa.RecordBatch], one_sided: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Stretches whose verdicts do not hold for what those before them add up to, each with that as its opening.
+
+    The first of a chain gets its true opening, and later ones a guess. No more run again than twice
+    as many as the last pass has settled, so k stretches take at most 3k runs however the guesses fare.
+    """
 
     def corrections() -> Iterator[dict]:
-        for chain, stretches in groupby(_rows(batches, "chain", "stretch", "opening", "closing"), itemgetter(0)):
-            actual = Books()
-            for _, stretch, opening, closing in stretches:
-                assumed, closed = Books(opening), Books(closing)
-                if vars(assumed) != vars(actual):
-                    yield {"chain": chain, "stretch": stretch, "opening": actual.save()}
-                    closed.rebase(assumed, actual)
-                actual = closed
+        for chain, stretches in groupby(_rows(batches, "chain", "stretch", "summary"), itemgetter(0)):
+            books, newly_settled, wrong = Books(), 0, 0
+            for _, stretch, summary in stretches:
+                (was_certain, saved), opening, holds = pickle.loads(summary), deepcopy(vars(books)), True
+                for first_file, added, limits in saved:
+                    passage = Passage(first_file)
+                    vars(passage.added).update(added)
+                    passage.limits = limits
+                    books.turn_to(first_file, one_sided)
+                    holds &= passage.holds_from(books)
+                    books.add(passage.added)
+                if not holds:
+                    given = pickle.dumps({"books": opening, "certain": not wrong})
+                    yield {"chain": chain, "stretch": stretch, "opening": given}
+                    if (wrong := wrong + 1) >= 2 * newly_settled:
+                        break
+                elif not wrong:
+                    newly_settled = 1 if was_certain else newly_settled + 1
 
     return _batches(corrections(), OPENINGS)

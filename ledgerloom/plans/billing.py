@@ -4,16 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import lit
-from ledgerloom.operators import billing
+from ledgerloom.functions.sql import lit, named
+from ledgerloom.operators import billing, posting
 from ledgerloom.operators.errors import render_error_report
 from ledgerloom.operators.file_relations import file_overlaps
+from ledgerloom.operators.history import History
 from ledgerloom.operators.lifecycle import OVERALL_RETURN_CODE
-from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.scale import Measured, measure
-from ledgerloom.plans.common import Outcome, master_data, stamped
+from ledgerloom.plans import archive
+from ledgerloom.plans.common import FAILURE, Feed, Outcome, master_data, stamped, with_refusals
 from ledgerloom.plans.interface import error_report_change
-from ledgerloom.plans.staging import last_line_id
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.scratch import materialize
@@ -29,6 +29,7 @@ class BillingRun:
     """Processed files whose ``changes`` are yet to be published."""
 
     lines: DataFrame
+    reversals: DataFrame
     files: Measured
     changes: dict[str, Change]
 
@@ -38,14 +39,6 @@ class BillingRun:
         return self.files.figures["return_code"]
 
 
-def files_seen(warehouse: Warehouse) -> DataFrame | None:
-    """The files not to process again. A rejected one may come again, corrected, under its name."""
-    register = warehouse.find("billing_files")
-    if register is None:
-        return None
-    return register.selectExpr("file_name", "nvl2(file_error, received_at, NULL) AS seen_until")
-
-
 def process_records(
     warehouse: Warehouse,
     run: Run,
@@ -53,18 +46,19 @@ def process_records(
     ledger_code: int,
     in_sequence: bool = False,
     keep_unprocessed: bool = False,
+    history: History | None = None,
 ) -> BillingRun:
     """Validate, stage, check and post the files among ``records``.
 
     Rejected files stay in staging and orphan details go to the archive as failed. All other lines
     are archived with their batch, except that with ``keep_unprocessed`` the lines of a batch that
-    lacks ledger setup wait in the interface.
+    lacks ledger setup wait in the interface. The files are judged against ``history``, by default the warehouse's.
     """
-    ledger, master = warehouse.ledger(), master_data(warehouse, run)
+    history, master = history or archive.history(warehouse), master_data(warehouse, run)
     files = measure(billing.validate_files(records))
-    staged = materialize(billing.stage_lines(records, files, master, run, ledger_code, last_line_id(ledger)))
-    posting = post_staged_files(staged, ledger, master, in_sequence)
-    lines = posting.lines.where("accepted")
+    staged = materialize(billing.stage_lines(records, files, master, run, ledger_code, history.last_line_id))
+    posted = posting.post_staged_files(staged, history, master, in_sequence)
+    lines = posted.lines.where("accepted")
     summary = measure(
         billing.summarize_files(files.rows, lines, master),
         return_code=OVERALL_RETURN_CODE,
@@ -72,9 +66,9 @@ def process_records(
     )
 
     changes: dict[str, Change] = {}
-    finished_lines, finished_files = posting.lines, summary.rows
+    finished_lines, finished_files = posted.lines, summary.rows
     if keep_unprocessed and summary.figures["unprocessed"]:
-        finished_lines = posting.lines.where("record_status <> 'U'")
+        finished_lines = posted.lines.where("record_status <> 'U'")
         finished_files = summary.rows.where("unprocessed_lines = 0")
         changes["interface_lines"] = Append(as_stored_lines(lines.where("record_status = 'U'"), "INTERFACE"))
         changes["interface_batches"] = Append(billing.batch_rows(summary.rows.where("unprocessed_lines > 0"), run))
@@ -82,16 +76,26 @@ def process_records(
     rejected = billing.records_of(records, files, "NOT (accepted OR orphaned)")
     staged_before = billing.records_of(warehouse.table("billing_staging"), files, how="left_anti")
     register = summary.rows.selectExpr(*billing.FILE_SUMMARY, "received_at", f"{lit(SKIPPED_CHECKS)} AS skipped_checks")
-    archived = finished_lines.unionByName(posting.reversals, allowMissingColumns=True)
+    archived = finished_lines.unionByName(posted.reversals, allowMissingColumns=True)
     changes |= {
-        "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
+        **archive.archiving(warehouse, archived),
         "archive_batches": Append(billing.batch_rows(finished_files, run)),
-        "accounting_events": Append(stamped(posting.events, run)),
+        "accounting_events": Append(stamped(posted.events, run)),
         "billing_files": Append(stamped(register, run)),
         "billing_staging": Replace(rejected.unionByName(staged_before)),
         "file_overlaps": Append(stamped(file_overlaps(staged, files), run)),
     }
-    return BillingRun(lines, summary, changes)
+    return BillingRun(lines, posted.reversals, summary, changes)
+
+
+def post_staged_files(warehouse: Warehouse, run: Run, ledger_code: int = 1) -> Outcome:
+    """Post the billing files that wait in staging, each judged alone; rejected ones stay there.
+
+    The report has the batch row of each accepted file.
+    """
+    processed = process_records(warehouse, run, warehouse.table("billing_staging"), ledger_code)
+    counts = warehouse.publish("post_staged_files", processed.changes)
+    return Outcome(warehouse.last_written("archive_batches"), counts, processed.return_code)
 
 
 def process_feeder_files(warehouse: Warehouse, run: Run, inbox: Inbox, ledger_code: int = 1) -> Outcome:
@@ -100,21 +104,31 @@ def process_feeder_files(warehouse: Warehouse, run: Run, inbox: Inbox, ledger_co
     Documents that several of the files share are listed in ``file_overlaps``, since each of
     those files saw the whole balance. The report has every line of the accepted files.
     """
-    processed = process_records(warehouse, run, inbox.read(warehouse.spark, files_seen(warehouse)), ledger_code)
-    return Outcome(processed.lines, warehouse.publish("process_feeder_files", processed.changes), processed.return_code)
+    feed = Feed(warehouse, run, inbox, "billing")
+    intake = feed.take()
+    processed = process_records(warehouse, run, intake.records, ledger_code)
+    counts = feed.publish("process_feeder_files", intake, processed.changes)
+    return Outcome(processed.lines, counts, with_refusals(processed.return_code, intake))
 
 
 def run_scheduled_billing(warehouse: Warehouse, run: Run, inbox: Inbox, ledger_code: int = 1) -> Outcome:
     """Post the new billing files and publish an error report of their file and line messages.
 
-    Unprocessed lines stay in the interface. The report has each file's counts and return code.
+    Unprocessed lines stay in the interface. The report has each file's counts and return code; a
+    file that could not be read has the inbox's problem as its error.
     """
-    records = inbox.read(warehouse.spark, files_seen(warehouse))
-    processed = process_records(warehouse, run, records, ledger_code, keep_unprocessed=True)
-    file_errors = processed.files.rows.where("file_error IS NOT NULL").selectExpr(
+    feed = Feed(warehouse, run, inbox, "billing")
+    intake = feed.take()
+    processed = process_records(warehouse, run, intake.records, ledger_code, keep_unprocessed=True)
+    refused = intake.objects.where("problem IS NOT NULL").groupBy("file_name")
+    unread = refused.agg(
+        *named(file_error="min_by(problem, struct(problem = 'INCOMPLETE', problem))", return_code=lit(FAILURE))
+    )
+    files = processed.files.rows.select(*billing.FILE_SUMMARY).unionByName(unread, allowMissingColumns=True).fillna(0)
+    file_errors = files.where("file_error IS NOT NULL").selectExpr(
         "file_name", "1 AS error_count", "'File' AS error_level", "coalesce(file_message, file_error) AS message"
     )
     line_errors = render_error_report(processed.lines, master_data(warehouse, run))
     report = error_report_change(line_errors.unionByName(file_errors, allowMissingColumns=True), run)
-    counts = warehouse.publish("run_scheduled_billing", processed.changes | report)
-    return Outcome(processed.files.rows.select(*billing.FILE_SUMMARY), counts, processed.return_code)
+    counts = feed.publish("run_scheduled_billing", intake, processed.changes | report)
+    return Outcome(files, counts, with_refusals(processed.return_code, intake))

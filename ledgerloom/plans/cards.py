@@ -6,7 +6,7 @@ a transaction with millions of requests would otherwise become one enormous row.
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import lit
+from ledgerloom.functions.sql import cols, lit
 from ledgerloom.operators import card_orders, cards
 from ledgerloom.operators.corrections import UNMATCH_REASON
 from ledgerloom.operators.scale import measure
@@ -45,16 +45,16 @@ def waive_card_exceptions(warehouse: Warehouse, run: Run, program_only: bool = F
     """
     master, program = master_data(warehouse, run), run.codes.card_program
     changes, transactions = warehouse.table("card_changes"), warehouse.table("card_transactions")
-    requests, waivable = changes, cards.is_waivable(master)
+    requests = cards.with_waiver_flag(changes, master)
     if program_only:
-        requests = changes.join(transactions.select("transaction_id", "program_code"), "transaction_id", "left")
-        waivable = f"({waivable} AND program_code <=> {lit(program)})"
-    waived = materialize(cards.waive_exceptions(requests, transactions, waivable, program))
+        requests = requests.join(transactions.select("transaction_id", "program_code"), "transaction_id", "left")
+        requests = requests.withColumns(cols(waivable=f"waivable AND program_code <=> {lit(program)}"))
+    waived = materialize(cards.waive_exceptions(requests, transactions, program))
     published = {
         "card_tracking": Append(stamped(cards.classify_exceptions(changes, transactions, master), run)),
         "card_transactions": Merge(waived.where("found").selectExpr(*transactions.columns), ["transaction_id"]),
-        "card_actions": _unmatch_actions(requests.where(waivable), "waiver run", run),
-        "card_changes": Replace(requests.where(f"NOT {waivable}").drop("program_code")),
+        "card_actions": _unmatch_actions(requests.where("waivable"), "waiver run", run),
+        "card_changes": Replace(requests.where("NOT waivable").select(*changes.columns)),
     }
     return Outcome(waived, warehouse.publish("waive_card_exceptions", published))
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, lit
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.settings import Run
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.inbox import Inbox, Intake
+from ledgerloom.sources.warehouse import Append, Change, Warehouse
 
 SUCCESS, WARNING, FAILURE = 0, 1, 2
 AUDIT_COLUMNS = ("request_id", "created_by", "created_at")
@@ -32,3 +34,30 @@ def stamped(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns(
         cols(request_id=f"{lit(run.request_id)}L", created_by=lit(run.user), created_at=lit(run.as_of))
     )
+
+
+@dataclass(frozen=True)
+class Feed:
+    """What a warehouse has taken from an inbox: the register ``<name>_files`` and the log ``<name>_objects``."""
+
+    warehouse: Warehouse
+    run: Run
+    inbox: Inbox
+    name: str
+
+    def take(self, until: datetime | None = None) -> Intake:
+        """The files not in the register. One with a ``file_error`` may come again, corrected, under its name."""
+        seen = self.warehouse.find(f"{self.name}_files")
+        if seen is not None and "file_error" in seen.columns:
+            seen = seen.selectExpr("file_name", "nvl2(file_error, received_at, NULL) AS seen_until")
+        return self.inbox.take(self.warehouse.spark, seen, self.warehouse.find(f"{self.name}_objects"), until)
+
+    def publish(self, job: str, intake: Intake, changes: Mapping[str, Change]) -> dict[str, int]:
+        """Publish the changes together with what became of each object."""
+        logged = {f"{self.name}_objects": Append(stamped(intake.objects, self.run))}
+        return {**self.warehouse.publish(job, {**changes, **logged}), "refused_objects": intake.refused}
+
+
+def with_refusals(return_code: int, intake: Intake) -> int:
+    """An object that was not read is a warning at least."""
+    return max(return_code, WARNING if intake.refused else SUCCESS)

@@ -10,16 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH
-from ledgerloom.functions.sql import is_in, lit
+from ledgerloom.functions.sql import cols, is_in, lit
 from ledgerloom.operators import documents, lifecycle
+from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
-from ledgerloom.operators.errors import render_error_report
-from ledgerloom.operators.posting import Posting, post_stored_batches
+from ledgerloom.operators.errors import render_error_report, resolve_error_policy
+from ledgerloom.operators.posting import Posting, post_stored_batches, requests_for_funds
 from ledgerloom.operators.scale import measure
+from ledgerloom.plans.archive import archiving, history
 from ledgerloom.plans.common import Outcome, master_data, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import as_stored_lines
+from ledgerloom.sources.tables import PERIOD_COLUMNS, as_stored_lines
 from ledgerloom.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 
 
@@ -37,7 +39,9 @@ def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Ch
     batches = warehouse.find("interface_batches")
     if batches is None:
         return {}
-    news = summary.selectExpr(*BATCH, "batch_status", "NULL AS message", "batch_archived")
+    news = summary.selectExpr(
+        *BATCH, "batch_status", f"{lifecycle.BATCH_ERROR} AS error_code", "message", "batch_archived"
+    )
     updated = lifecycle.set_batch_status(batches, news)
     return {
         "interface_batches": Replace(updated.where("NOT batch_archived <=> true").select(*batches.columns)),
@@ -48,7 +52,10 @@ def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Ch
 def _publish_posting(
     warehouse: Warehouse, run: Run, job: str, posting: Posting, finished: Sequence[str], extra: dict[str, Change]
 ) -> Outcome:
-    """Store the judged lines: those in a ``finished`` status in the archive, the rest where they were."""
+    """Store the judged lines: those in a ``finished`` status in the archive, the rest where they were.
+
+    A reversal that failed with its trigger is archived too, since posting the trigger again makes a new one.
+    """
     moves = is_in("record_status", finished)
     batches = measure(
         lifecycle.archive_summary(lifecycle.mark_selected(posting.lines, None, finished)),
@@ -57,25 +64,47 @@ def _publish_posting(
     untouched = batches.attach(
         warehouse.table("interface_lines"), batches.rows, BATCH, "left_anti", spread_by="line_id"
     )
-    archived = posting.lines.where(moves).unionByName(posting.reversals, allowMissingColumns=True)
-    staying = as_stored_lines(posting.lines.where(f"NOT {moves}"), "INTERFACE")
+    lines = posting.lines.withColumns(cols(moves=moves)).unionByName(
+        posting.reversals.withColumns(cols(moves=f"{moves} OR trigger_status <> 'P'")), allowMissingColumns=True
+    )
     changes = {
-        "interface_lines": Replace(staying.unionByName(untouched)),
-        "archive_lines": Append(as_stored_lines(archived, "ARCHIVE")),
-        "funds_requests": Append(stamped(documents.funds_requests(posting.lines), run)),
-        "accounting_events": Append(stamped(posting.events, run)),
+        "interface_lines": Replace(as_stored_lines(lines.where("NOT moves"), "INTERFACE").unionByName(untouched)),
+        **archiving(warehouse, lines.where("moves")),
+        "funds_requests": Merge(stamped(documents.funds_requests(posting.lines), run), ["line_id"]),
+        "accounting_events": Merge(stamped(posting.events, run), ["event_id"]),
         **_update_batch_rows(warehouse, batches.rows),
         **extra,
     }
     return Outcome(posting.lines, warehouse.publish(job, changes), batches.figures["return_code"])
 
 
+def request_funds(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
+    """Validate the waiting batches and publish their funds requests, without changing any line.
+
+    A request is open while its ``funds_verdict`` is null. One that was made before is left as it
+    is, unless its line has changed since. The report has the requests that were written.
+    """
+    lines = lifecycle.select_batches(warehouse.interface(), keys)
+    asked = requests_for_funds(lines, history(warehouse), master_data(warehouse, run)).drop("funds_verdict")
+    earlier = warehouse.find("funds_requests")
+    if earlier is not None:
+        asked = asked.subtract(earlier.select(*asked.columns))
+    opened = stamped(asked.withColumns(cols(funds_verdict="CAST(NULL AS STRING)")), run)
+    counts = warehouse.publish("request_funds", {"funds_requests": Merge(opened, ["line_id"])})
+    return Outcome(warehouse.last_written("funds_requests"), counts)
+
+
 def record_replies(warehouse: Warehouse, run: Run, replies: DataFrame) -> Outcome:
     """Store the funds and accounting systems' answers on interface lines, for posting to act on.
 
-    ``replies`` has one row per ``line_id``. The report has the lines that were answered.
+    ``replies`` has one row per ``line_id``. A ``funds_verdict`` also closes the line's request. The
+    report has the lines that were answered.
     """
-    counts = warehouse.publish("record_replies", _merge(lifecycle.with_replies(warehouse.interface(), replies)))
+    changes, requests = _merge(lifecycle.with_replies(warehouse.interface(), replies)), warehouse.find("funds_requests")
+    if requests is not None and "funds_verdict" in replies.columns:
+        answered = requests.drop("funds_verdict").join(replies.select("line_id", "funds_verdict"), "line_id")
+        changes["funds_requests"] = Merge(answered.select(*requests.columns), ["line_id"])
+    counts = warehouse.publish("record_replies", changes)
     return Outcome(warehouse.last_written("interface_lines"), counts)
 
 
@@ -86,7 +115,7 @@ def post_interface_batches(warehouse: Warehouse, run: Run, keys: DataFrame | Non
     every line of those batches with its ``old_status``.
     """
     lines = lifecycle.select_batches(warehouse.interface(), keys)
-    posting = post_stored_batches(lines, warehouse.ledger(), master_data(warehouse, run))
+    posting = post_stored_batches(lines, history(warehouse), master_data(warehouse, run))
     return _publish_posting(warehouse, run, "post_interface_batches", posting, ("P", "R"), {})
 
 
@@ -98,7 +127,7 @@ def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame
     master = master_data(warehouse, run)
     lines = lifecycle.select_batches(warehouse.interface(), keys)
     reset = materialize(lifecycle.reset_lines(lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U"))))
-    posting = post_stored_batches(reset, warehouse.ledger(), master, was_reset=True)
+    posting = post_stored_batches(reset, history(warehouse), master, was_reset=True)
     report = error_report_change(render_error_report(posting.lines, master), run)
     return _publish_posting(warehouse, run, "reprocess_corrected_batches", posting, ("P", "E", "R"), report)
 
@@ -121,7 +150,8 @@ def reset_for_reprocessing(
         lifecycle.reset_lines(selected.where("record_status = 'E'") if failed_only else selected, include_posted)
     )
     changed = reset.where("was_reset")
-    batches = changed.select(*BATCH).distinct().selectExpr("*", "'N' AS batch_status", "false AS batch_archived")
+    renewed = cols(batch_status="'N'", message="NULL", batch_archived="false")
+    batches = changed.select(*BATCH).distinct().withColumns(renewed)
     changes = _merge(changed) | _update_batch_rows(warehouse, batches)
     return Outcome(reset, warehouse.publish("reset_for_reprocessing", changes))
 
@@ -139,20 +169,72 @@ def reject_documents(warehouse: Warehouse, run: Run, keys: DataFrame | None = No
 
 
 def record_batch_status(
-    warehouse: Warehouse, run: Run, keys: DataFrame, status: str, message: str | None = None
+    warehouse: Warehouse,
+    run: Run,
+    status: str,
+    keys: DataFrame | None = None,
+    error_code: str | None = None,
+    message: str | None = None,
 ) -> Outcome:
-    """Set the status of batch rows by hand and note why; their lines stay as they are.
+    """Set the status of the named batch rows, or of all, and note why; their lines stay as they are.
 
     The report has all batch rows of the interface.
     """
-    news = (
-        keys.select(*BATCH).distinct().selectExpr("*", f"{lit(status)} AS batch_status", f"{lit(message)} AS message")
-    )
-    batches = lifecycle.set_batch_status(warehouse.table("interface_batches"), news)
-    counts = warehouse.publish("record_batch_status", {"interface_batches": Replace(batches)})
+    batches = warehouse.table("interface_batches")
+    update = cols(batch_status=lit(status), error_code=lit(error_code), message=lit(message))
+    news = (batches if keys is None else keys).select(*BATCH).distinct().withColumns(update)
+    changes = {"interface_batches": Replace(lifecycle.set_batch_status(batches, news))}
+    counts = warehouse.publish("record_batch_status", changes)
     return Outcome(warehouse.table("interface_batches"), counts)
 
 
+def record_line_status(
+    warehouse: Warehouse, run: Run, status: str, keys: DataFrame | None = None, message: str | None = None
+) -> Outcome:
+    """Set the status of lines and note why: of a document's year, of a batch, or by default of all failed lines.
+
+    Rejected lines change only if their document is named. The report has the lines that changed.
+    """
+    lines = lifecycle.select_lines(warehouse.interface(), keys)
+    if keys is None:
+        lines = lines.where("record_status = 'E'")
+    elif not {"doc_key", "document_number"} & set(keys.columns):
+        lines = lines.where("record_status <> 'R'")
+    counts = warehouse.publish("record_line_status", _merge(lifecycle.set_line_status(lines, status, message)))
+    return Outcome(warehouse.last_written("interface_lines"), counts)
+
+
+def _moving(warehouse: Warehouse, marked: DataFrame, summary: DataFrame) -> dict[str, Change]:
+    return {
+        **archiving(warehouse, marked.where("moves")),
+        "interface_lines": Replace(as_stored_lines(marked.where("NOT moves"), "INTERFACE")),
+        **_update_batch_rows(warehouse, summary),
+    }
+
+
+def enforce_error_policy(
+    warehouse: Warehouse, run: Run, runs: DataFrame | None = None, document_years: DataFrame | None = None
+) -> Outcome:
+    """Reject and archive the runs and the documents that policy rejects, and leave the rest for correction.
+
+    Tables of ``runs`` (file_name, request_id) or of ``document_years`` (file_name, document_ref,
+    document_number, can_fy) take the place of policy. Posted lines stay posted. The report has the
+    lines that moved, and whether their batch has nothing but unprocessed lines left.
+    """
+    lines = warehouse.interface()
+    if runs is None and document_years is None:
+        advice = resolve_error_policy(lines, master_data(warehouse, run), "request_id", *lifecycle.DOCUMENT_YEAR)
+        advice = materialize(advice.where("reject_file OR reject_document"))
+        runs, document_years = advice.where("reject_file"), advice.where("reject_document AND NOT hold_document")
+    selections = (lines.limit(0) if keys is None else keys for keys in (runs, document_years))
+    rejected = cols(old_status="record_status", record_status="IF(moves AND record_status <> 'P', 'R', record_status)")
+    marked = lifecycle.mark_runs_and_documents(lines, *selections).withColumns(rejected)
+    summary = measure(lifecycle.archive_summary(marked.withColumns(cols(scope="'POLICY'"))).where("moved_lines > 0"))
+    archived = summary.rows.select(*BATCH, "batch_archived")
+    report = summary.attach(marked.where("moves"), archived, BATCH, spread_by="line_id")
+    return Outcome(report, warehouse.publish("enforce_error_policy", _moving(warehouse, marked, summary.rows)))
+
+
 def archive_records(
     warehouse: Warehouse, run: Run, keys: DataFrame | None = None, statuses: Sequence[str] | None = None
 ) -> Outcome:
@@ -164,20 +246,18 @@ def archive_records(
     selective = keys is not None or statuses is not None
     marked = lifecycle.mark_selected(lines, keys, statuses) if selective else lifecycle.mark_finished(lines)
     summary = measure(lifecycle.archive_summary(marked))
-    changes = {
-        "archive_lines": Append(as_stored_lines(marked.where("moves"), "ARCHIVE")),
-        "interface_lines": Replace(as_stored_lines(marked.where("NOT moves"), "INTERFACE")),
-        **_update_batch_rows(warehouse, summary.rows),
-    }
-    return Outcome(summary.rows, warehouse.publish("archive_records", changes))
+    return Outcome(summary.rows, warehouse.publish("archive_records", _moving(warehouse, marked, summary.rows)))
 
 
 def check_funds(warehouse: Warehouse, run: Run) -> Outcome:
     """Run only the funds check: write its requests and store its result on the checked documents."""
-    lines = warehouse.interface()
-    groups = documents.check_funds(documents.tally(lines), master_data(warehouse, run)).where("funds_checked")
+    lines, master = warehouse.interface(), master_data(warehouse, run)
+    groups = documents.check_funds(documents.tally(lines), master).where("funds_checked")
     checked = materialize(documents.with_funds_request_flag(documents.spread(lines, groups, "asks_funds")))
-    requests = {"funds_requests": Append(stamped(documents.funds_requests(checked), run))}
+    periods = measure(assign_posting_period(lines, master))
+    dated = periods.attach(checked.drop(*PERIOD_COLUMNS), periods.rows, BATCH, spread_by="line_id")
+    asked = documents.funds_requests(with_coding(dated, master))
+    requests = {"funds_requests": Merge(stamped(asked, run), ["line_id"])}
     return Outcome(checked, warehouse.publish("check_funds", {**requests, **_merge(checked)}))
 
 

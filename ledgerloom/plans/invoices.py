@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import MONEY_TOTAL
-from ledgerloom.functions.sql import cols, list_size, named
+from ledgerloom.functions.sql import list_size, named
 from ledgerloom.operators import invoices as repairs
 from ledgerloom.operators.scale import measure, with_new_ids
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import MONEY
-from ledgerloom.sources.warehouse import Append, Merge, Warehouse
+from ledgerloom.sources.warehouse import Merge, Warehouse
 
 
 def _merge_invoices(rows: DataFrame, invoices: DataFrame) -> Merge:
@@ -89,8 +88,7 @@ def cap_billed_quantity(warehouse: Warehouse, run: Run, period: str) -> Outcome:
 def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome:
     """The period-end repair: rebook, then balance, then cap quantities, then clear pay-alone flags.
 
-    A gap too large for one dist is set aside in ``oversized_adjustments``, with a warning. The
-    report has one row per booked invoice that gains a dist or has its flag cleared.
+    The report has one row per booked invoice that gains a dist or has its flag cleared.
     """
     orders, invoices, transactions = map(warehouse.table, ("purchase_orders", "invoices", "card_transactions"))
     by_kind = {"reversals": "count_if(kind = 'REVERSAL')", "rebookings": "count_if(kind = 'REBOOKING')"}
@@ -100,17 +98,15 @@ def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome
     touched = touched.where(f"reversals > 0 OR flag_cleared OR {repairs.HAS_VARIANCE_HOLD}")
     rebooked = measure(repairs.add_rebookings(touched, new_dists.rows, "left"), flags_cleared="count_if(flag_cleared)")
 
-    fits = f"try_cast(amount AS {MONEY}) IS NOT NULL"
     last_id = F.greatest(_last_dist_id(invoices), _last_dist_id(rebooked.rows))
     adjustments = measure(
         with_new_ids(repairs.balance_variance(rebooked.rows, run), "dist_id", ["invoice_id"], last_id),
-        adjustments=f"count_if({fits})",
+        adjustments="count(*)",
     )
     gaps = adjustments.for_join(adjustments.rows.selectExpr("invoice_id", "amount AS adjustment"))
     changed = rebooked.rows.join(gaps, "invoice_id", "left").where(
         "reversals > 0 OR flag_cleared OR adjustment IS NOT NULL"
     )
-    balancing = adjustments.rows.where(fits).withColumns(cols(amount=f"try_cast(amount AS {MONEY})"))
     shipments = measure(
         repairs.cap_billed_quantity(orders, invoices, transactions, period, run.codes.card_program),
         shipments_capped="count_if(capped)",
@@ -118,13 +114,10 @@ def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome
 
     changes = {
         "invoices": _merge_invoices(
-            repairs.merge_items(changed, "invoice_id", "dists", "dist_id", balancing, "left"), invoices
+            repairs.merge_items(changed, "invoice_id", "dists", "dist_id", adjustments.rows, "left"), invoices
         ),
         "purchase_orders": _merge_shipments(orders, shipments.rows),
     }
-    all_fit = adjustments.figures["adjustments"] == adjustments.count
-    if not all_fit:
-        changes["oversized_adjustments"] = Append(stamped(adjustments.rows.where(f"NOT {fits}"), run))
     counts = warehouse.publish("adjust_card_invoices", changes)
     report = changed.selectExpr(
         "invoice_id",
@@ -136,4 +129,4 @@ def adjust_card_invoices(warehouse: Warehouse, run: Run, period: str) -> Outcome
         "exclusive_payment_flag",
     )
     steps = {**new_dists.figures, **adjustments.figures, **shipments.figures, **rebooked.figures}
-    return Outcome(report, {**counts, **steps}, SUCCESS if all_fit else WARNING)
+    return Outcome(report, {**counts, **steps})

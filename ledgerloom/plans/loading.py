@@ -1,7 +1,8 @@
 """Loading payroll and bank files into their staging tables.
 
 Each load publishes a register of its files together with their rows, and skips the files that are
-in it. So the inbox need not be emptied between runs, and a restart loads nothing twice.
+in it. So the inbox need not be emptied between runs, and a restart loads nothing twice. An object
+that cannot be loaded is logged with its problem, and the job ends with a warning.
 """
 
 from functools import partial, reduce
@@ -12,16 +13,15 @@ from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.bank import bank_records, stage_accounts
 from ledgerloom.operators.payroll import split_payroll
 from ledgerloom.operators.scale import running_count
-from ledgerloom.plans.common import Outcome, stamped
+from ledgerloom.plans.common import SUCCESS, Feed, Outcome, stamped, with_refusals
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Warehouse
 
 
-def _new_records(warehouse: Warehouse, inbox: Inbox, register: str) -> tuple[DataFrame, DataFrame]:
-    """The numbered records of the files not yet loaded, and the register rows for those files."""
-    records = inbox.read(warehouse.spark, seen=warehouse.find(register))
+def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records with their numbers, and the register rows for their files."""
     numbered = materialize(running_count(records, "record_no").select("file_name", "record_no", "record_text"))
     return numbered, numbered.groupBy("file_name").agg(*named(record_count="count(*)"))
 
@@ -31,12 +31,15 @@ def load_payroll_files(warehouse: Warehouse, run: Run, inbox: Inbox) -> Outcome:
 
     The report has every loaded record with its ``target``.
     """
-    records, files = _new_records(warehouse, inbox, "payroll_files")
+    feed = Feed(warehouse, run, inbox, "payroll")
+    intake = feed.take()
+    records, files = _numbered(intake.records)
     targets = split_payroll(records)
     changes = {f"payroll_{name}": Append(stamped(rows, run)) for name, rows in {**targets, "files": files}.items()}
-    counts = warehouse.publish("load_payroll_files", changes)
+    counts = feed.publish("load_payroll_files", intake, changes)
     loaded = (warehouse.last_written(f"payroll_{name}").selectExpr("*", f"{lit(name)} AS target") for name in targets)
-    return Outcome(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded), counts)
+    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded)
+    return Outcome(report, counts, with_refusals(SUCCESS, intake))
 
 
 def load_bank_files(warehouse: Warehouse, run: Run, inbox: Inbox) -> Outcome:
@@ -44,12 +47,15 @@ def load_bank_files(warehouse: Warehouse, run: Run, inbox: Inbox) -> Outcome:
 
     The report has every record after each file's title, ``rejected`` or not.
     """
-    records, files = _new_records(warehouse, inbox, "bank_files")
+    feed = Feed(warehouse, run, inbox, "bank")
+    intake = feed.take()
+    records, files = _numbered(intake.records)
     accounts = stage_accounts(bank_records(records))
     outputs = {
         "bank_staging": accounts.where("NOT rejected").drop("record_text", "rejected"),
         "bank_rejects": accounts.where("rejected").select("file_name", "record_no", "record_text"),
         "bank_files": files,
     }
-    counts = warehouse.publish("load_bank_files", {name: Append(stamped(rows, run)) for name, rows in outputs.items()})
-    return Outcome(accounts.drop("record_text"), counts)
+    changes = {name: Append(stamped(rows, run)) for name, rows in outputs.items()}
+    counts = feed.publish("load_bank_files", intake, changes)
+    return Outcome(accounts.drop("record_text"), counts, with_refusals(SUCCESS, intake))

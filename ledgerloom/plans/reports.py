@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators import awards, balances, cards, errors, grants, invoices, ledger_reports, lifecycle, suspense
+from ledgerloom.operators.coding import project_charges
 from ledgerloom.operators.master_data import fund_types
 from ledgerloom.plans.common import Outcome, master_data
 from ledgerloom.settings import Run
@@ -37,9 +38,20 @@ def _error_policy(warehouse: Warehouse, run: Run) -> DataFrame:
     return errors.resolve_error_policy(warehouse.interface(), master_data(warehouse, run))
 
 
+def _open_receivables(warehouse: Warehouse, run: Run) -> DataFrame:
+    return ledger_reports.open_receivables(warehouse.ledger(), master_data(warehouse, run))
+
+
+def _trial_balance(warehouse: Warehouse, run: Run) -> DataFrame:
+    return ledger_reports.trial_balance(warehouse.table("journals"), master_data(warehouse, run))
+
+
 REPORTS: dict[str, Callable[[Warehouse, Run], DataFrame]] = {
     "ledger_balances": lambda warehouse, run: balances.ledger_balances(warehouse.ledger()),
     "open_obligations": lambda warehouse, run: ledger_reports.open_obligations(warehouse.ledger(), run),
+    "open_receivables": _open_receivables,
+    "project_charges": lambda warehouse, run: project_charges(warehouse.ledger()),
+    "trial_balance": _trial_balance,
     "uncleared_suspense": lambda warehouse, run: suspense.uncleared_suspense(warehouse.ledger(), run.codes),
     "run_summaries": lambda warehouse, run: lifecycle.summarize_runs(warehouse.table("archive_lines")),
     "feeder_errors": lambda warehouse, run: errors.summarize_feeder_errors(warehouse.ledger()),

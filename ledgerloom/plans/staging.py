@@ -1,29 +1,26 @@
 """Jobs on the billing files that wait in staging."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-
-from ledgerloom.functions.sql import is_in
+from ledgerloom.functions.sql import cols, named
 from ledgerloom.operators import billing
+from ledgerloom.operators.file_relations import find_resent_files
 from ledgerloom.operators.scale import Measured, measure
+from ledgerloom.plans.archive import archiving, history
 from ledgerloom.plans.common import Outcome, master_data
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import as_stored_lines
 from ledgerloom.sources.warehouse import Append, Replace, Warehouse
 
 
-def last_line_id(ledger: DataFrame) -> Column:
-    return ledger.selectExpr("max(line_id)").scalar()
-
-
 def _leave_staging(
     warehouse: Warehouse, run: Run, ledger_code: int, where: str
 ) -> tuple[Measured, DataFrame, DataFrame]:
     """The verdicts, the ledger lines of the files that meet the condition, and the records that stay."""
     records = warehouse.table("billing_staging")
     files = measure(billing.validate_files(records))
-    master, last_id = master_data(warehouse, run), last_line_id(warehouse.ledger())
+    master, last_id = master_data(warehouse, run), history(warehouse).last_line_id
     lines = billing.stage_lines(
         billing.records_of(records, files, where), files, master, run, ledger_code, last_id, where
     )
@@ -52,12 +49,33 @@ def quarantine_orphans(warehouse: Warehouse, run: Run, ledger_code: int = 1) ->
     """
     records = warehouse.table("billing_staging")
     files, lines, staying = _leave_staging(warehouse, run, ledger_code, "orphaned")
-    changes = {"archive_lines": Append(as_stored_lines(lines, "ARCHIVE")), "billing_staging": Replace(staying)}
+    changes = {**archiving(warehouse, materialize(lines)), "billing_staging": Replace(staying)}
     return Outcome(billing.orphan_details(records, files), warehouse.publish("quarantine_orphans", changes))
 
 
-def purge_staged_files(warehouse: Warehouse, run: Run, files: Sequence[str]) -> Outcome:
-    """Take files out of staging without processing them. The report has their records."""
-    records, named = warehouse.table("billing_staging"), is_in("file_name", files)
-    counts = warehouse.publish("purge_staged_files", {"billing_staging": Replace(records.where(f"NOT {named}"))})
-    return Outcome(records.where(named), counts)
+def purge_staged_files(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
+    """Take files out of staging unprocessed: those in ``keys``, or else the rejected and the resent ones.
+
+    Of accepted copies the earliest stays. The report has every staged file with the ``reason`` for
+    purging it, if any, and the number of controls and details that go and stay.
+    """
+    records = warehouse.table("billing_staging")
+    files = measure(billing.validate_files(records))
+    if keys is None:
+        accepted = billing.records_of(records, files, "accepted").withColumns(cols(feed="'BILLING'"))
+        listed, reason = find_resent_files(accepted), "coalesce(error_code, IF(listed, 'RESENT', NULL))"
+    else:
+        listed, reason = keys, "IF(listed, 'REQUESTED', NULL)"
+    marked = files.rows.join(listed.groupBy("file_name").agg(*named(listed="count(*) > 0")), "file_name", "left")
+    report = measure(
+        marked.selectExpr(
+            "file_name",
+            f"{reason} AS reason",
+            "reason IS NOT NULL AS purged",
+            "IF(purged, control_count, 0) AS controls_removed",
+            "IF(purged, detail_count, 0) AS details_removed",
+            "IF(purged, 0, control_count + detail_count) AS records_kept",
+        )
+    )
+    staying = {"billing_staging": Replace(billing.records_of(records, report, "NOT purged"))}
+    return Outcome(report.rows, warehouse.publish("purge_staged_files", staying))

@@ -10,7 +10,7 @@ from ledgerloom.streaming import balances as balance_stream
 
 def _check(spark: SparkSession, folder: str, rule: str, *columns: str) -> DataFrame:
     data = Snapshot(spark, folder)
-    return balances.check_balance_rule(data.new_lines, data.ledger, data.master, rule).selectExpr(
+    return balances.check_balance_rule(data.new_lines, data.history, data.master, rule).selectExpr(
         "line_id", *columns, "error_code"
     )
 
@@ -58,7 +58,7 @@ def check_receivable_reversal(spark: SparkSession, folder: str) -> DataFrame:
 def replay_line_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The exact errors of each new line, when a failed line leaves the balances at once."""
     data = Snapshot(spark, folder)
-    return replay.replay_line_checks(data.new_lines, data.ledger, data.master).selectExpr(
+    return replay.replay_line_checks(data.new_lines, data.history, data.master).selectExpr(
         "line_id", "record_status", CODES
     )
 
@@ -68,6 +68,18 @@ def report_open_obligations(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_reports.open_obligations(Snapshot(spark, folder).ledger, RUN)
 
 
+def age_open_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """The bills that stay open once collections and reversals are applied, oldest first, and their age."""
+    data = Snapshot(spark, folder)
+    return ledger_reports.open_receivables(data.ledger, data.master)
+
+
+def build_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balance, debits, credits and closing balance per ledger, ledger account and period."""
+    data = Snapshot(spark, folder)
+    return ledger_reports.trial_balance(data.table("journals"), data.master)
+
+
 def report_uncleared_suspense(spark: SparkSession, folder: str) -> DataFrame:
     """Suspense deposits against their clearing lines, by schedule number."""
     return suspense.uncleared_suspense(Snapshot(spark, folder).ledger, RUN.codes)

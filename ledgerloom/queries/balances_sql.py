@@ -108,3 +108,36 @@ SELECT can, can_fy, coalesce(sum(signed) FILTER (tcode = '050'), 0)::DECIMAL(28,
         (obligated - paid)::DECIMAL(28,2) AS available,
     count(*) AS line_count, max(created_at) AS last_created_at
 FROM live WHERE can IS NOT NULL AND can_fy IS NOT NULL AND tcode IN ('050', '181', '191') GROUP BY 1, 2"""
+
+OPEN_RECEIVABLES = f"""WITH {LEDGER},
+posted AS (
+    SELECT * FROM lines WHERE record_status = 'P' AND doc_key IS NOT NULL AND can_fy IS NOT NULL AND can IS NOT NULL
+        AND object_class IS NOT NULL),
+collected AS (
+    SELECT doc_key, can_fy, can, object_class, if(p.batch_number = 'Q2', 'Q1', p.batch_number) AS batch_number,
+        attribute5 AS tcode, sum(signed) AS collected
+    FROM posted p JOIN tcode_setups ON lookup_code = p.tcode GROUP BY 1, 2, 3, 4, 5, 6),
+bills AS (
+    SELECT *, coalesce(collected, 0) - sum(least(signed, 0)) OVER receivable AS credit,
+        sum(greatest(signed, 0)) OVER (receivable ORDER BY accounting_date NULLS LAST, line_id) - signed AS ahead
+    FROM posted LEFT JOIN collected USING (doc_key, can_fy, can, object_class, batch_number, tcode)
+    WHERE tcode IN ('132', '133', '139')
+    WINDOW receivable AS (PARTITION BY doc_key, can_fy, can, object_class, batch_number, tcode) QUALIFY signed > 0)
+SELECT line_id, doc_key, can_fy, can, object_class, batch_number, tcode, primary_ein, accounting_date,
+    signed::DECIMAL(18,2) AS billed, greatest(credit - ahead, 0)::DECIMAL(18,2) AS settled,
+    (billed - settled)::DECIMAL(18,2) AS open_amount, ({TODAY} - accounting_date)::INT AS age_days
+FROM bills WHERE credit < ahead + signed"""
+
+TRIAL_BALANCE = f"""
+WITH entries AS (
+    SELECT posted_date::DATE AS day, unnest(journal_lines, recursive := true) FROM journals
+    WHERE posted_date IS NOT NULL),
+sums AS (
+    SELECT ledger_code, gl_code, lookup_id AS period_id, lookup_code AS period_name,
+        coalesce(sum(amount) FILTER (day < start_date), 0)::DECIMAL(28,2) AS opening,
+        coalesce(sum(amount) FILTER (day BETWEEN start_date AND end_date AND amount > 0), 0)::DECIMAL(28,2) AS debits,
+        coalesce(-sum(amount) FILTER (day BETWEEN start_date AND end_date AND amount < 0), 0)::DECIMAL(28,2) AS credits,
+        count(*) FILTER (day BETWEEN start_date AND end_date) AS line_count
+    FROM entries, lookups WHERE lookup_type = 'PERIOD' AND attribute3 = 'N' AND start_date <= end_date
+    GROUP BY 1, 2, 3, 4, start_date, end_date HAVING greatest(start_date, min(day)) <= least(end_date, {TODAY}))
+SELECT * EXCLUDE (line_count), (opening + debits - credits)::DECIMAL(28,2) AS closing, line_count FROM sums"""

@@ -58,12 +58,12 @@ relinked AS (
         if(c.transaction_id IS NULL, t.po_num, new_po_num) AS po_num
     FROM card_transactions t LEFT JOIN replacements c
         ON awaiting_approval AND program_code = 'PRG1' AND paid_status = 'N'
-        AND t.po_num = c.po_num AND starts_with(t.req_num, c.req_num)
+        AND t.po_num = c.po_num AND starts_with(t.req_num, nullif(c.req_num, ''))
     QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY c.transaction_id) = 1),
 resets AS (
     SELECT t.transaction_id, min(c.transaction_id) AS unmatched_by
     FROM relinked t JOIN replacements c ON t.transaction_id = c.transaction_id
-        OR t.req_num = coalesce(new_req_num, c.req_num)
+        OR t.req_num = nullif(coalesce(new_req_num, c.req_num), '')
     WHERE unmatch AND paid_status = 'N' GROUP BY 1)"""
 
 RELINKED_TRANSACTIONS = f"""WITH {_RESOLUTION}

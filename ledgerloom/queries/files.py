@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import billing, derivation, file_relations, payroll
 from ledgerloom.operators.scale import Measured, measure
 from ledgerloom.plans import staging
+from ledgerloom.plans.billing import post_staged_files
 from ledgerloom.queries.snapshot import RUN, Snapshot, scratch_warehouse
 from ledgerloom.sources.tables import landed_records
 
@@ -55,7 +56,24 @@ def stage_to_interface(spark: SparkSession, folder: str) -> DataFrame:
 def list_staged_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The batch row that each accepted billing file becomes."""
     files = billing.validate_files(Snapshot(spark, folder).records("BILLING"))
-    return billing.new_batch_rows(files, RUN).drop("request_id", "message")
+    return billing.new_batch_rows(files, RUN).drop("request_id", "error_code", "message")
+
+
+def record_batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch row of each accepted billing file once it has been processed: its date, status, code and message."""
+    return post_staged_files(scratch_warehouse(spark, folder), RUN).report.selectExpr(
+        "file_name",
+        "batch_number",
+        "accounting_date",
+        "batch_status AS record_status",
+        "error_code",
+        "message AS error_message",
+    )
+
+
+def purge_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each billing file, and what it loses when the rejected and the resent ones are cleared out of staging."""
+    return staging.purge_staged_files(scratch_warehouse(spark, folder), RUN).report
 
 
 def assign_fiscal_years(spark: SparkSession, folder: str) -> DataFrame:

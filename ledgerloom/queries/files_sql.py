@@ -50,6 +50,7 @@ file_facts AS (
         first({text_at(15, 16)} ORDER BY record_id) FILTER (kind = '1') AS header_batch,
         first(expected_batch ORDER BY record_id) FILTER (kind = '1') AS announced,
         max({text_at(15, 16)}) FILTER (kind = '4') AS trailer_batch,
+        max({date_at(7, 14)}) FILTER (kind = '4') AS trailer_date,
         coalesce(max({count_at(17, 24)}) FILTER (kind = '4'), 0) AS stated_count,
         coalesce(max({amount_at(54, 70)}) FILTER (kind = '4'), 0) AS stated_amount,
         bool_or({text_at(172, 179)} = '01001900') FILTER (kind = '2') AS placeholder
@@ -94,7 +95,7 @@ FROM charged JOIN accepted USING (file_name)"""
 STAGED_BATCHES = f"""WITH {BILLING}
 SELECT file_name, trailer_batch AS batch_number, {text_at(42, 42)} AS agency_code,
     {text_at(43, 44)} AS accounting_point, stated_count AS lines_total, stated_amount AS lines_total_amount,
-    'N' AS batch_status
+    trailer_date AS accounting_date, 'N' AS batch_status
 FROM accepted JOIN records USING (file_name) WHERE feed = 'BILLING' AND kind = '1'"""
 
 DETAIL_YEARS = f"""WITH {BILLING}
@@ -145,6 +146,17 @@ SELECT feed, file_name, first(file_name) OVER (PARTITION BY feed, content ORDER
     len(content) AS record_count
 FROM contents QUALIFY original_file <> file_name"""
 
+PURGED_FILES = f"""WITH {BILLING},
+contents AS (
+    SELECT file_name, list(record_text ORDER BY record_id) AS content FROM records WHERE feed = 'BILLING' GROUP BY ALL),
+reasons AS (
+    SELECT *, coalesce(error_code, CASE WHEN row_number() OVER (
+        PARTITION BY content, error_code ORDER BY arrived, file_name) > 1 THEN 'RESENT' END) AS reason
+    FROM verdicts JOIN contents USING (file_name))
+SELECT file_name, reason, reason IS NOT NULL AS purged, if(purged, headers + trailers, 0) AS controls_removed,
+    if(purged, detail_count, 0) AS details_removed, if(purged, 0, headers + trailers + detail_count) AS records_kept
+FROM reasons"""
+
 FILE_OVERLAPS = f"""WITH {BILLING}
 SELECT doc_key, count(DISTINCT file_name) AS file_count, count(*) AS line_count,
     first(file_name ORDER BY arrived, file_name) AS first_file, last(file_name ORDER BY arrived, file_name) AS last_file

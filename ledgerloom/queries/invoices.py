@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.sql import cols
 from ledgerloom.operators import invoices
 from ledgerloom.plans import invoices as jobs
 from ledgerloom.queries.snapshot import RUN, STATEMENT_PERIOD, Snapshot, scratch_warehouse
+from ledgerloom.sources.tables import MONEY
 
 
 def clear_pay_alone(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +26,7 @@ def repair_interface_invoices(spark: SparkSession, folder: str) -> DataFrame:
 def rebook_final_match_holds(spark: SparkSession, folder: str) -> DataFrame:
     """The reversals and rebookings for dists matched to finally closed shipments."""
     new_dists = jobs.rebook_final_match_holds(scratch_warehouse(spark, folder), RUN, STATEMENT_PERIOD).report
-    return new_dists.selectExpr(
+    return new_dists.withColumns(cols(amount=f"CAST(amount AS {MONEY})")).selectExpr(
         "invoice_id", "source_dist_id", "kind", "* EXCEPT (invoice_id, source_dist_id, kind, dist_id, description)"
     )
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.lines import BATCH
 from ledgerloom.functions.sql import cols
 from ledgerloom.operators import documents, errors, lifecycle, posting, suspense
-from ledgerloom.plans import interface
+from ledgerloom.plans import billing, interface, projects
 from ledgerloom.plans.common import AUDIT_COLUMNS
 from ledgerloom.queries.snapshot import CODES, RUN, Snapshot, scratch_warehouse
 
@@ -41,7 +42,20 @@ def list_funds_requests(spark: SparkSession, folder: str) -> DataFrame:
     """What the funds check asks about each new line with a listed transaction code."""
     warehouse = scratch_warehouse(spark, folder)
     interface.check_funds(warehouse, RUN)
-    return warehouse.table("funds_requests").drop(*AUDIT_COLUMNS)
+    return warehouse.table("funds_requests").select(
+        "line_id", *BATCH, "doc_key", "amount", "can_fy", "can", "object_class"
+    )
+
+
+def run_funds_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each funds request with its reply and its line's fate, after requesting, recording replies and posting."""
+    warehouse = scratch_warehouse(spark, folder)
+    asked = interface.request_funds(warehouse, RUN).report
+    replies = warehouse.interface().join(asked, "line_id", "left_semi").select("line_id", "funds_verdict")
+    interface.record_replies(warehouse, RUN, replies)
+    answered = warehouse.table("funds_requests").drop(*AUDIT_COLUMNS).withColumns(cols(line_number="int(line_number)"))
+    posted = interface.post_interface_batches(warehouse, RUN).report
+    return answered.join(posted.selectExpr("line_id", "record_status", CODES), "line_id")
 
 
 def build_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +67,7 @@ def generate_suspense_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """The reversal that each valid clearing line would take out of suspense."""
     data = Snapshot(spark, folder)
     valid = data.interface.where("record_status = 'V'")
-    return suspense.suspense_reversals(valid, data.ledger, data.master).selectExpr(
+    return suspense.suspense_reversals(valid, data.history, data.master).selectExpr(
         "trigger_line_id",
         "match_line_id",
         "file_name",
@@ -87,6 +101,63 @@ def post_interface_batches(spark: SparkSession, folder: str) -> DataFrame:
     return posted.selectExpr("line_id", "file_name", "old_status", "record_status", CODES)
 
 
+def list_posted_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """The suspense reversals that posting the waiting batches, or else the billing files, writes.
+
+    Staged lines are named by their line number, and stored ones by their id.
+    """
+    batches, files = (scratch_warehouse(spark, folder) for _ in range(2))
+    last_stored = batches.ledger().selectExpr("max(line_id)").scalar()
+    interface.post_interface_batches(batches, RUN)
+    written = batches.ledger().where("trigger_line_id IS NOT NULL")
+    processed = billing.process_records(files, RUN, files.table("billing_staging"), ledger_code=1)
+    files.publish("post_staged_files", processed.changes)
+
+    def described(reversals: DataFrame, source: str, trigger: str, match: str, staged: str) -> DataFrame:
+        return reversals.selectExpr(
+            f"'{source}' AS source",
+            "file_name",
+            f"{trigger} AS trigger_line",
+            f"{match} AS match_line",
+            f"{staged} AS match_staged",
+            "batch_number",
+            "document_ref",
+            "document_number",
+            "schedule_number",
+            "amount",
+            "tcode",
+            "can_fy",
+            "can",
+            "task_number",
+            "object_class",
+            "reverse_code",
+            "record_status",
+            CODES,
+        )
+
+    staged_match = "match_line_id + IF(match_staged, line_number - trigger_line_id, 0)"
+    from_batches = described(
+        written.where(written.line_id > last_stored), "INTERFACE", "trigger_line_id", "match_line_id", "false"
+    )
+    return from_batches.union(described(processed.reversals, "FILE", "line_number", staged_match, "match_staged"))
+
+
+def backfill_posted_coding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each posted line with the project, task, expenditure type and period of the day it was loaded."""
+    return projects.backfill_posted_coding(scratch_warehouse(spark, folder), RUN).report
+
+
+def post_project_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """What is posted to each project per period and transaction code, once all waiting work has been posted."""
+    return projects.post_project_charges(scratch_warehouse(spark, folder), RUN).report
+
+
+def enforce_error_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that are archived when the runs and documents that policy rejects are taken out."""
+    moved = interface.enforce_error_policy(scratch_warehouse(spark, folder), RUN).report
+    return moved.select("line_id", *BATCH, "request_id", "scope", "old_status", "record_status", "batch_archived")
+
+
 def reprocess_corrected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the failed batches after a reset and a second posting, and whether it recovered."""
     posted = interface.reprocess_corrected_batches(scratch_warehouse(spark, folder), RUN).report

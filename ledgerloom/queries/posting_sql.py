@@ -87,7 +87,7 @@ replied AS (
     FROM waiting QUALIFY bool_or(record_status = 'V') OVER ({_BATCH}))
 SELECT line_id, old_status,
     CASE WHEN len(gained) > 0 THEN 'E' WHEN old_status = 'V' THEN 'P' ELSE old_status END AS record_status,
-    {joined("codes || gained")} AS error_codes
+    {joined("codes || [code FOR code IN gained IF NOT list_contains(codes, code)]")} AS error_codes
 FROM replied"""
 
 RESET_LINES = f"""WITH {LEDGER}
@@ -156,3 +156,50 @@ causes AS (
     WHERE error_code <> 'TXN018' GROUP BY 1, 2, 3)
 SELECT *, (rank() OVER (PARTITION BY batch_number, load_month ORDER BY line_count DESC))::INT AS cause_rank
     FROM causes"""
+
+POLICY_MOVES = f"""WITH {LEDGER},
+advised AS (SELECT * FROM waiting JOIN ({POLICY_ADVICE}) USING (line_id)),
+scoped AS (
+    SELECT *, CASE
+        WHEN EXISTS (FROM advised a WHERE reject_file AND a.file_name = w.file_name AND a.request_id = w.request_id)
+            THEN 'REQUEST'
+        WHEN EXISTS (FROM advised a WHERE reject_document AND NOT hold_document AND a.file_name = w.file_name
+            AND a.document_ref = w.document_ref AND a.document_number = w.document_number AND a.can_fy = w.can_fy)
+            THEN 'DOCUMENT' END AS scope
+    FROM waiting w)
+SELECT line_id, file_name, batch_number, request_id, scope, s.record_status AS old_status,
+    if(old_status = 'P', 'P', 'R') AS record_status,
+    bool_and(scope IS NOT NULL OR s.record_status = 'U') OVER ({_BATCH}) AS batch_archived
+FROM scoped s QUALIFY scope IS NOT NULL"""
+
+# The coding of each line of ``dated_lines`` as of its ``day``.
+LINE_CODING = """
+SELECT line_id, project_id, project_number, org_code, task_id, expenditure_type
+FROM dated_lines
+LEFT JOIN (
+    SELECT line_id, project_id, project_number, org_code, task.task_id
+    FROM dated_lines l JOIN (SELECT *, unnest(tasks) AS task FROM projects) p
+        ON p.can = l.can AND task.task_number = l.task_number
+    WHERE trim(l.task_number, ' ') <> '' AND project_status = 'APPROVED' AND template_flag = 'N'
+        AND coalesce(enabled_flag, 'Y') = 'Y' AND day BETWEEN coalesce(p.start_date, day) AND coalesce(p.end_date, day)
+        AND expenditure_item_date BETWEEN coalesce(task.start_date, day) AND coalesce(task.end_date, 'infinity')
+    QUALIFY count(*) OVER (PARTITION BY line_id) = 1) USING (line_id)
+LEFT JOIN (
+    SELECT line_id, min(lookup_code) AS expenditure_type
+    FROM dated_lines JOIN lookups ON lookup_code[1:5] = object_class
+    WHERE lookup_type = 'EXPENDITURE_TYPE' AND trim(object_class, ' ') <> '' AND coalesce(enabled_flag, 'Y') = 'Y'
+        AND day BETWEEN coalesce(start_date, day) AND coalesce(end_date, day)
+    GROUP BY ALL HAVING count(DISTINCT lookup_code) = 1) USING (line_id)"""
+
+BACKFILLED_CODING = f"""
+WITH dated_lines AS (
+    SELECT line_id, can, task_number, object_class, expenditure_item_date, created_at::DATE AS day,
+        coalesce(max(accounting_date) OVER ({_BATCH}, request_id), day) AS latest
+    FROM ledger_lines QUALIFY record_status = 'P'),
+placed AS (
+    SELECT line_id, lookup_code AS period_name, greatest(start_date, day) AS posting_date
+    FROM dated_lines JOIN lookups ON start_date >= date_trunc('month', latest)
+    WHERE lookup_type = 'PERIOD' AND attribute3 = 'N'
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY start_date, lookup_id) = 1)
+SELECT *, task_id IS NOT NULL AND expenditure_type IS NOT NULL AND period_name IS NOT NULL AS resolved
+FROM ({LINE_CODING}) LEFT JOIN placed USING (line_id)"""

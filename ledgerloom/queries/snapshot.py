@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.lines import ERROR_TEXT
+from ledgerloom.operators.history import History
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import scratch_folder
@@ -38,6 +39,10 @@ class Snapshot:
     def ledger(self) -> DataFrame:
         return with_doc_key(self.table("ledger_lines"))
 
+    @cached_property
+    def history(self) -> History:
+        return History.of(self.ledger)
+
     @cached_property
     def interface(self) -> DataFrame:
         return self.ledger.where("tier = 'INTERFACE'")

@@ -17,6 +17,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
+    def names(self) -> list[str]:
+        """The names of everything in the folder, fetched in one call."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def file_size(self, name: str) -> int:
+        """A file's bytes; 0 for a folder."""
+        status = self._fs.getFileStatus(self._new_path(self._path, f"./{name}"))
+        return 0 if status.isDirectory() else status.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

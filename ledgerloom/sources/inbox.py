@@ -3,17 +3,35 @@
 Reading it gives *records*: ``file_name``, ``received_at``, ``expected_batch``, ``record_text``
 and a position in two parts. ``block`` orders the bounded stretches of a file and ``ordinal``
 orders the records of one block, so that a file of any size is read and numbered in parallel.
+
+A file is read whole or not at all, and every object that is not read has a ``problem``:
+
+* ``BAD_NAME``: its name starts with ``_`` or ``.``, has a colon or marks a copy in progress.
+  Spark cannot open such an object.
+* ``UNREADABLE``: reading it failed, as it does for a corrupt archive.
+* ``INCOMPLETE``: another piece of its file is missing or has a problem.
+* ``ALREADY_LOADED``: it is new or has changed, but its file was loaded before.
+
+The first three are tried and reported on every run until they are mended; the last is reported once.
 """
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import cols, lit
+from ledgerloom.functions.sql import cols, first_label, is_in, lit
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.scratch import materialize
 
-DELIVERY_SCHEMA = "stored_as STRING, file_name STRING, piece INT, received_at TIMESTAMP_NTZ, expected_batch STRING"
+DELIVERY_SCHEMA = """stored_as STRING, file_name STRING, piece INT, received_at TIMESTAMP_NTZ,
+    expected_batch STRING, pieces INT"""
 
 # A block number holds a byte offset in its low bits and the piece of the file above them.
 _OFFSET_BITS = 44
@@ -22,69 +40,131 @@ _OBJECT_COLUMNS = (
     "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as",
     "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at",
 )
-_TEXT_COLUMNS = (*_OBJECT_COLUMNS, "_metadata.file_block_start AS block", "value AS record_text")
+_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
+_FAILED_READ = re.compile(r"FAILED_READ_FILE.*? while reading file \S*/([^\s/]+)\.\s")
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The ``records`` that were read, the ``objects`` that were looked at, and how many of those fared how."""
+
+    records: DataFrame
+    objects: DataFrame
+    refused: int
+    taken: int
 
 
-def _unseen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
-    if seen is None:
-        return rows
-    until = "seen_until" if "seen_until" in seen.columns else "CAST(NULL AS TIMESTAMP_NTZ) AS seen_until"
-    same_delivery = F.expr("file_name = seen_name AND (seen_until IS NULL OR received_at <= seen_until)")
-    return rows.join(seen.selectExpr("file_name AS seen_name", until), same_delivery, "left_anti")
+def _with_problems(objects: DataFrame, faults: Mapping[str, list[str]]) -> DataFrame:
+    """Add the ``problem``, given the names of the objects that have each fault."""
+    fault = first_label(*((problem, is_in("stored_as", names)) for problem, names in faults.items()))
+    file = "OVER (PARTITION BY file_name)"
+    sound = f"count_if(present AND {fault} IS NULL) {file} >= greatest(count(*) {file}, max(pieces) {file})"
+    whole_file = first_label(("ALREADY_LOADED", "loaded"), (None, sound), otherwise="INCOMPLETE")
+    return objects.withColumns(cols(problem=f"coalesce({fault}, {whole_file})")).where("present")
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Files must be moved into ``folder`` complete, and must not change while a job runs.
+    """Objects must be moved into ``folder`` complete, and must not change while a job runs.
 
     ``deliveries`` is an optional log with the columns of ``DELIVERY_SCHEMA`` and one row per
     object in the folder. It says which feeder the sender announced, when the file arrived and,
-    for a file that was sent in pieces, which piece of which file the object is. An object that
-    the log does not list is a whole file that arrived when it was last modified.
-
-    Readers leave out the files that ``seen`` lists by ``file_name``: for good or, where it has a
-    ``seen_until`` time, unless the file has arrived again since.
+    for a file that was sent in pieces, which ``piece`` of how many ``pieces`` the object is. An
+    object that the log does not list is a whole file that arrived when it was last modified. An
+    object of zero bytes has not arrived yet.
     """
 
     folder: str
     deliveries: DataFrame | None = None
 
-    def _identified(self, objects: DataFrame) -> DataFrame:
+    def identified(self, objects: DataFrame, how: str = "left") -> DataFrame:
+        """Add what the log says about each object."""
         if self.deliveries is None:
-            return objects.withColumns(
-                cols(file_name="stored_as", piece="0", received_at="modified_at", expected_batch="CAST(NULL AS STRING)")
-            )
-        return objects.join(self.deliveries, "stored_as", "left").withColumns(
+            unlisted = cols(piece="0", pieces="1", expected_batch="CAST(NULL AS STRING)")
+            return objects.withColumns(cols(file_name="stored_as", received_at="modified_at") | unlisted)
+        return objects.join(self.deliveries, "stored_as", how).withColumns(
             cols(file_name="coalesce(file_name, stored_as)", received_at="coalesce(received_at, modified_at)")
         )
 
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """One row per object, with its ``file_name`` and ``received_at``. No content is read."""
-        return self._identified(spark.read.format("binaryFile").load(self.folder).selectExpr(*_OBJECT_COLUMNS))
-
-    def read(self, spark: SparkSession, seen: DataFrame | None = None) -> DataFrame:
-        """The records of the files in the folder. Those older than every new one are not even opened."""
-        text = spark.read.text(self.folder).selectExpr(*_TEXT_COLUMNS)
-        if seen is not None:
-            oldest_new = _unseen(self.listing(spark), seen).selectExpr("min(modified_at)").first()[0]
-            text = text.where(f"modified_at >= {lit(oldest_new)}")
-        return self.records(text, seen)
-
-    def stream(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
-        """The text of the files as they arrive; pass each micro-batch to :meth:`records`."""
-        reader = spark.readStream
+    def hidden(self, spark: SparkSession) -> list[str]:
+        """The names of the objects that Spark's own listing leaves out."""
+        folder = Folder(spark, self.folder)
+        return [name for name in folder.names() if _HIDDEN.fullmatch(name) and folder.file_size(name)]
+
+    def arrivals(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
+        """A stream of the objects as they arrive. No content is read."""
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # By default the source ignores a file that is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").text(self.folder).selectExpr(*_TEXT_COLUMNS)
+        return reader.option("maxFileAge", "36500d").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
+
+    def _waiting(self, spark: SparkSession, hidden: list[str], seen: DataFrame | None, known: DataFrame | None):
+        """The objects still to deal with, whether ``present`` or only in the log, and when their file ``arrived``."""
+        listed = spark.read.format("binaryFile").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
+        if hidden:
+            unlisted = spark.sql(f"SELECT explode(array({', '.join(map(lit, hidden))})), NULL")
+            listed = listed.where(f"NOT {is_in('stored_as', hidden)}").union(unlisted)
+        objects = self.identified(listed.withColumns(cols(present="true")), "full")
+        objects = objects.withColumns(cols(arrived="max(received_at) OVER (PARTITION BY file_name)", loaded="false"))
+        if seen is None:
+            return objects
+        until = "seen_until" if "seen_until" in seen.columns else "NULL"
+        last = seen.groupBy("file_name").agg(F.expr(f"max(coalesce({until}, {lit(datetime.max)})) AS seen_until"))
+        objects = objects.join(last, "file_name", "left").withColumns(cols(loaded="(arrived <= seen_until) IS TRUE"))
+        if known is None:
+            return objects.where("NOT loaded")
+        closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'").selectExpr(
+            "stored_as AS name", "modified_at AS time"
+        )
+        return objects.join(closed, F.expr("loaded AND stored_as = name AND modified_at = time"), "left_anti")
 
-    def records(self, text: DataFrame, seen: DataFrame | None = None) -> DataFrame:
-        """Turn freshly scanned text into records, and materialize them.
+    def _records(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        """The records of the named objects; no other is opened.
 
         Where Spark cuts a file into blocks depends on how many executors it has at that moment.
         So the files are scanned only once, and every later step sees the same positions.
         """
-        placed = self._identified(text.selectExpr("*", "monotonically_increasing_id() AS ordinal"))
+        content = ("_metadata.file_block_start AS block", "value AS record_text")
+        text = spark.read.text(self.folder).selectExpr(*_OBJECT_COLUMNS, *content).where(is_in("stored_as", names))
+        placed = self.identified(text.selectExpr("*", "monotonically_increasing_id() AS ordinal"))
         block = f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block"
-        columns = ("file_name", "received_at", "expected_batch", block, "ordinal", "record_text")
-        return materialize(_unseen(placed, seen).selectExpr(*columns))
+        return materialize(
+            placed.selectExpr("file_name", "received_at", "expected_batch", block, "ordinal", "record_text")
+        )
+
+    def take(
+        self,
+        spark: SparkSession,
+        seen: DataFrame | None = None,
+        known: DataFrame | None = None,
+        until: datetime | None = None,
+    ) -> Intake:
+        """Read the files that are whole and new, and have arrived by ``until`` if that is given.
+
+        ``seen`` lists by ``file_name`` what has been loaded: for good or, where it has a
+        ``seen_until`` time, unless the file has arrived again since. ``known`` has the ``objects``
+        of earlier intakes. Only names are collected, which Spark's file listing holds anyway.
+        """
+        hidden = self.hidden(spark)
+        waiting = self._waiting(spark, hidden, seen, known)
+        waiting = waiting.where(f"(arrived > {lit(until)}) IS NOT TRUE") if until else waiting
+        faults = {
+            "BAD_NAME": hidden + [name for name in Folder(spark, self.folder).names() if ":" in name], "UNREADABLE": []
+        }
+        while True:
+            objects = _with_problems(waiting, faults).select(
+                "stored_as", "modified_at", "file_name", "problem"
+            ).toArrow()
+            sound = objects.filter(objects["problem"].is_null())
+            try:
+                records = self._records(spark, names := sound["stored_as"].to_pylist())
+            except (Py4JJavaError, PySparkException) as error:
+                failed = _FAILED_READ.search(str(error))
+                if not failed or unquote(failed[1]) not in names:
+                    raise
+                faults["UNREADABLE"].append(unquote(failed[1]))
+            else:
+                schema = "stored_as STRING, modified_at TIMESTAMP_NTZ, file_name STRING, problem STRING"
+                return Intake(records, spark.createDataFrame(objects, schema), len(objects) - len(sound), len(sound))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.lines import DOC_KEY
+from ledgerloom.functions.lines import DOC_KEY, MONEY_TOTAL
 from ledgerloom.functions.sql import lit
 from ledgerloom.session import prepare
 
@@ -13,6 +13,25 @@ QUANTITY = "DECIMAL(18,5)"
 # Record ids per block of a landed file; see ``landed_records``.
 BLOCK_BITS = 16
 
+# Where a posted line is charged, and when.
+CODING_COLUMNS = {
+    "project_id": "BIGINT",
+    "project_number": "STRING",
+    "org_code": "INT",
+    "task_id": "BIGINT",
+    "expenditure_type": "STRING",
+}
+PERIOD_COLUMNS = {"period_name": "STRING", "posting_date": "DATE"}
+
+# Written by posting; a table that lacks them reads them as null.
+POSTING_COLUMNS = {
+    "event_id": "STRING",
+    "trigger_line_id": "BIGINT",
+    "match_line_id": "BIGINT",
+    **CODING_COLUMNS,
+    **PERIOD_COLUMNS,
+}
+
 LINE_COLUMNS = {
     "line_id": "BIGINT",
     "tier": "STRING",
@@ -44,9 +63,7 @@ LINE_COLUMNS = {
     "event_result": "STRING",
     "transfer_error": "STRING",
     "packets": f"ARRAY<STRUCT<result_code STRING, template_id BIGINT, actual_flag STRING, entered_dr {MONEY}>>",
-    # Written by posting; a table that lacks them reads them as null.
-    "event_id": "STRING",
-    "trigger_line_id": "BIGINT",
+    **POSTING_COLUMNS,
 }
 
 # What the funds and accounting systems answered about a line.
@@ -89,7 +106,7 @@ SCHEMAS = {
     "invoices": f"""
         invoice_id BIGINT, tier STRING, invoice_num STRING, invoice_source STRING, import_status STRING,
         invoice_amount {MONEY}, amount_paid {MONEY}, exclusive_payment_flag STRING,
-        dists ARRAY<STRUCT<dist_id BIGINT, line_number INT, amount {MONEY}, quantity_invoiced {QUANTITY},
+        dists ARRAY<STRUCT<dist_id BIGINT, line_number INT, amount {MONEY_TOTAL}, quantity_invoiced {QUANTITY},
             pa_quantity {QUANTITY}, quantity_variance {QUANTITY}, base_quantity_variance {QUANTITY},
             unit_price {QUANTITY}, po_distribution_id BIGINT, reversal_flag STRING,
             parent_reversal_id BIGINT, posted_flag STRING, description STRING, accounting_date DATE>>,

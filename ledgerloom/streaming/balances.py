@@ -16,7 +16,7 @@ def stream_ledger_balances(warehouse: Warehouse, run: Run, ledger_lines: DataFra
     account code and year.
     """
 
-    def upsert(changed: DataFrame) -> None:
+    def upsert(changed: DataFrame, _: int) -> None:
         warehouse.publish("stream_ledger_balances", {"account_balances": Merge(changed, ["can", "can_fy"])})
 
     return start(account_balances(ledger_lines, run.codes), warehouse, "account_balances", upsert)

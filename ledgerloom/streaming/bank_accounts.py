@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.sql import named
 from ledgerloom.operators import bank
 from ledgerloom.operators.scale import measure, running_count
-from ledgerloom.plans.common import stamped
+from ledgerloom.plans.common import Feed, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Merge, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Merge, Warehouse
 from ledgerloom.streaming.triggers import start_on_files
 
 
@@ -23,7 +23,7 @@ def stream_bank_accounts(
     with an old pay date from replacing a newer account.
     """
 
-    def update(records: DataFrame) -> None:
+    def update(records: DataFrame) -> dict[str, Change]:
         files = measure(
             records.groupBy("file_name").agg(*named(received_at="max(received_at)", record_count="count(*)"))
         )
@@ -37,14 +37,12 @@ def stream_bank_accounts(
             sightings = sightings.unionByName(payees.prefilter(known, ["tax_id"]))
         history = bank.account_history(sightings)
         incomplete = parsed.where(f"NOT {bank.IS_COMPLETE}").select("file_name", "record_no", "record_text")
-        changes = {
+        return {
             "bank_account_history": Merge(history, ["tax_id"]),
             "bank_accounts": Merge(bank.current_accounts(history), ["tax_id"]),
             "bank_account_rejects": Append(stamped(incomplete, run)),
             "bank_account_files": Append(stamped(files.rows, run)),
         }
-        warehouse.publish("stream_bank_accounts", changes)
 
-    return start_on_files(
-        inbox, warehouse, "bank_accounts", update, lambda: warehouse.find("bank_account_files"), files_per_trigger
-    )
+    feed = Feed(warehouse, run, inbox, "bank_account")
+    return start_on_files(feed, "stream_bank_accounts", update, files_per_trigger)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.billing import files_seen, process_records
+from ledgerloom.plans.billing import process_records
+from ledgerloom.plans.common import Feed
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.triggers import start_on_files
 
 
@@ -19,8 +20,7 @@ def process_arriving_files(
     sequence, so two files can never spend the same balance.
     """
 
-    def post(records: DataFrame) -> None:
-        processed = process_records(warehouse, run, records, ledger_code, in_sequence=True)
-        warehouse.publish("process_arriving_files", processed.changes)
+    def post(records: DataFrame) -> dict[str, Change]:
+        return process_records(warehouse, run, records, ledger_code, in_sequence=True).changes
 
-    return start_on_files(inbox, warehouse, "billing", post, lambda: files_seen(warehouse), files_per_trigger)
+    return start_on_files(Feed(warehouse, run, inbox, "billing"), "process_arriving_files", post, files_per_trigger)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.cards import daily_counts, daily_requests
+from ledgerloom.functions.sql import named
+from ledgerloom.operators.cards import daily_counts, daily_requests, distinct_stuck_requests
 from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import master_data
 from ledgerloom.settings import Run
-from ledgerloom.sources.warehouse import Merge, Warehouse
+from ledgerloom.sources.warehouse import Merge, Replace, Warehouse
 from ledgerloom.streaming.triggers import start
 
 _DAY = ["created_on", "label"]
@@ -18,20 +19,27 @@ def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFra
     """Upsert ``card_exception_counts`` by day and label from a stream of change requests.
 
     A repeat is ignored and a late request counts toward its own day, however late either comes.
-    The state therefore grows with the requests; ``build_session`` keeps it in RocksDB.
+    The state therefore grows with the requests, and is kept on disk by RocksDB.
     """
 
-    def upsert(batch: DataFrame) -> None:
-        changed = measure(batch)
-        current, known = changed.rows, warehouse.find("card_exception_requests")
+    def add(requests: DataFrame, trigger: int) -> None:
+        # Spark commits the stream's state only if a trigger reads its rows, even one that is repeated.
+        new = measure(requests)
+        last = warehouse.find("card_exception_trigger")
+        if last is not None and last.first()[0] >= trigger:
+            return
+        added = measure(daily_requests(new.rows, master_data(warehouse, run)))
+        current, known = added.rows.selectExpr("*", "true AS changed"), warehouse.find("card_exception_requests")
         if known is not None:
-            days = measure(changed.rows.select(*_DAY).distinct())
+            days = measure(added.rows.select(*_DAY).distinct())
             same_days = days.attach(known, days.rows, _DAY, "left_semi", spread_by="transaction_id")
-            current = current.unionByName(same_days.join(changed.for_join(), _TRANSACTION, "left_anti"))
-        upserts = {
-            "card_exception_requests": Merge(changed.rows, _TRANSACTION),
+            both = current.unionByName(same_days, allowMissingColumns=True).groupBy(*_TRANSACTION)
+            current = both.agg(*named(request_count="sum(request_count)", changed="bool_or(changed)"))
+        changes = {
+            "card_exception_requests": Merge(current.where("changed").drop("changed"), _TRANSACTION),
             "card_exception_counts": Merge(daily_counts(current), _DAY),
+            "card_exception_trigger": Replace(warehouse.spark.sql(f"SELECT {trigger}L AS trigger")),
         }
-        warehouse.publish("stream_card_exceptions", upserts)
+        warehouse.publish("stream_card_exceptions", changes)
 
-    return start(daily_requests(card_changes, master_data(warehouse, run)), warehouse, "card_exceptions", upsert)
+    return start(distinct_stuck_requests(card_changes), warehouse, "card_exceptions", add)

@@ -1,53 +1,50 @@
 """Starting a stream whose progress is kept with the tables that it feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.sql import lit, named
-from ledgerloom.operators.scale import measure
+from ledgerloom.plans.common import Feed
 from ledgerloom.session import prepare
-from ledgerloom.sources.inbox import Inbox
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Change, Warehouse
 
 
-def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
-    """Hand each micro-batch of new or updated rows to ``handle``."""
+def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand each micro-batch of new or updated rows, and its number, to ``handle``."""
     prepare(rows.sparkSession)
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
 
 
 def start_on_files(
-    inbox: Inbox,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame], None],
-    seen: Callable[[], DataFrame | None],
-    files_per_trigger: int | None,
+    feed: Feed, job: str, changes_of: Callable[[DataFrame], Mapping[str, Change]], files_per_trigger: int | None
 ) -> StreamingQuery:
-    """Hand ``handle`` the records of whole files that have not been ``seen``.
+    """Publish the changes for the records of each trigger's new files, which are read once.
 
-    A limit on files can part the pieces of one file, or files that arrived at the same moment.
-    So a limited trigger is widened to all files that arrived no later than its own.
+    The stream only lists what has arrived. A limit on files can part the pieces of one file, or
+    files that arrived at the same moment, so a trigger takes all that arrived no later than its own.
     """
 
-    def whole_files(text: DataFrame) -> None:
-        records = inbox.records(text, seen())
+    def take(until: datetime | None) -> None:
+        intake = feed.take(until)
+        if intake.taken or intake.refused:
+            feed.publish(job, intake, changes_of(intake.records) if intake.taken else {})
+
+    def trigger(arrived: DataFrame, _: int) -> None:
         if not files_per_trigger:
-            handle(records)
-            return
-        latest = records.selectExpr("max(received_at)").first()[0]
-        if latest is not None:
-            arrivals = inbox.listing(warehouse.spark).groupBy("file_name").agg(*named(arrived="max(received_at)"))
-            due = measure(arrivals.where(f"arrived <= {lit(latest)}"))
-            waiting = inbox.read(warehouse.spark, seen())
-            handle(due.attach(waiting, due.rows, ["file_name"], "left_semi", spread_by="ordinal"))
-
-    return start(inbox.stream(warehouse.spark, files_per_trigger), warehouse, name, whole_files)
+            take(None)
+        elif latest := feed.inbox.identified(arrived).selectExpr("max(received_at)").first()[0]:
+            take(latest)
+
+    spark = feed.warehouse.spark
+    if feed.inbox.hidden(spark):
+        # Such objects start no trigger, and must be reported all the same.
+        take(datetime.min)
+    return start(feed.inbox.arrivals(spark, files_per_trigger), feed.warehouse, feed.name, trigger)

@@ -3,10 +3,14 @@
 from collections import defaultdict
 from copy import copy
 from datetime import date
+from operator import attrgetter
 from types import SimpleNamespace
 
+import pyarrow as pa
+
 from ledgerloom.queries.files_sql import BILLING, STAGED_LINES
 from ledgerloom.queries.lines_sql import LINE_ERRORS
+from ledgerloom.queries.posting_sql import BACKFILLED_CODING, LINE_CODING
 from ledgerloom.queries.shared_sql import LEDGER, MASTER_DATA
 from tests.support.tables import connect
 
@@ -33,13 +37,22 @@ def _signed(line):
 
 def _fail(lines, code, replacing=False):
     for line in lines:
-        line.record_status, line.codes = "E", [code] if replacing else [*line.codes, code]
+        known = code in ("EVENT", "TRANSFER", "TXN029") and code in line.codes
+        line.record_status, line.codes = "E", [code] if replacing else line.codes + [code] * (not known)
 
 
 def _has(lines, *statuses):
     return any(line.record_status in statuses for line in lines)
 
 
+def _reversal(trigger, match):
+    coding = {name: getattr(match, name) for name in ("tcode", "can_fy", "can", "task_number", "object_class")}
+    own = {"line_id": None, "reverse_code": "2", "codes": [], "trigger": trigger, "match": match}
+    return SimpleNamespace(
+        **{**vars(trigger), **coding, **own, **dict.fromkeys(("event_result", "transfer_error", "packets"))}
+    )
+
+
 def _text(line):
     return ",".join(line.codes) if line.codes else None
 
@@ -138,10 +151,13 @@ class LedgerModel:
         if not _has(batch, "N", "V"):
             return False
         month = max((line.accounting_date for line in batch if line.accounting_date), default=TODAY).replace(day=1)
-        if not any(p.attribute3 == "N" and p.attribute2 == "O" and p.start_date >= month for p in self.periods):
+        periods = [p for p in self.periods if p.attribute3 == "N" and p.attribute2 == "O" and p.start_date >= month]
+        if not periods:
             _fail(batch, "TXN030")
             return False
+        first = min(periods, key=lambda p: (p.start_date, p.lookup_id))
         for line in batch:
+            line.period = first.lookup_code, max(first.start_date, TODAY)
             if not self.is_set_up and line.record_status == "N":
                 line.record_status = "U"
         return self.is_set_up
@@ -171,8 +187,8 @@ class LedgerModel:
         for lines in _documents(batch):
             new = [line for line in lines if line.record_status == "N"]
             for line in new:
-                line.record_status = "V"
-            if any(line.reverse_code != "2" and line.tcode in listed and line.funds_verdict != "PASS" for line in new):
+                line.record_status, line.requested = "V", line.reverse_code != "2" and line.tcode in listed
+            if any(line.requested and line.funds_verdict != "PASS" for line in new):
                 _fail(lines, "FUNDS", replacing=True)
 
     @staticmethod
@@ -203,13 +219,16 @@ class LedgerModel:
     def _post(self, batches):
         outside, errors = _grouped(self.stored, "doc_key"), self._master_data_errors("ledger_lines")
         listed = {row.lookup_code for row in self._query("FROM lookups WHERE lookup_type = 'FUNDS_CHECK_TCODE'")}
+        by_schedule, self.posted, self.reversals = _grouped(self.stored, "schedule_number"), batches, []
         for batch in filter(self._passes_gate, batches):
             self._check_lines(batch, outside, errors)
             self._propagate(batch)
             self._check_amounts(batch)
             self._check_funds(batch, listed)
-            self._propagate(batch)
-            self._apply_replies(batch)
+            reversals = list(self._reversals(batch, by_schedule, "V"))
+            self._propagate(batch + reversals)
+            self._apply_replies(batch + reversals)
+            self.reversals += reversals
         return [
             (line.line_id, line.file_name, line.old_status, line.record_status, _text(line))
             for batch in batches
@@ -237,15 +256,16 @@ class LedgerModel:
             line.record_status, line.codes = "N", []
         return [(*row, row[2] in ("E", "U") and row[3] == "P") for row in self._post(batches)]
 
-    def _reversals(self, batch, by_schedule):
+    def _reversals(self, batch, by_schedule, status):
+        own = {line.line_id: line for line in batch}
         for trigger in batch:
-            if trigger.record_status != "P" or trigger.suspense_code != "C" or trigger.schedule_number is None:
+            if trigger.record_status != status or trigger.suspense_code != "C" or trigger.schedule_number is None:
                 continue
-            wanted = self.setups[trigger.tcode].attribute6
-            for match in by_schedule[(trigger.schedule_number,)] if wanted is not None else ():
+            wanted = self.setups[trigger.tcode].attribute6 if trigger.tcode in self.setups else None
+            for stored in by_schedule[(trigger.schedule_number,)] if wanted is not None else ():
+                match = own.get(stored.line_id, stored)
                 if match is not trigger and match.record_status in LIVE and match.tcode == wanted:
-                    coding = {name: getattr(match, name) for name in ("tcode", "can_fy", "can", "object_class")}
-                    yield SimpleNamespace(**{**vars(trigger), **coding, "line_id": None, "reverse_code": "2"})
+                    yield _reversal(trigger, match)
                     break
 
     def _posted_files(self, in_sequence):
@@ -260,6 +280,7 @@ class LedgerModel:
             f"SELECT *, nullif(concat(document_ref, document_number), '') AS doc_key FROM {staged} ORDER BY line_id"
         )
         outside, by_schedule = _grouped(self.stored, "doc_key"), _grouped(self.stored, "schedule_number")
+        self.file_reversals = []
         for batch in filter(self._passes_gate, _grouped(lines, "file_name").values()):
             self._check_lines(batch, outside, errors)
             self._propagate(batch)
@@ -267,10 +288,76 @@ class LedgerModel:
             for line in batch:
                 line.record_status = "P" if line.record_status in LIVE else line.record_status
                 by_schedule[(line.schedule_number,)].append(line)
-            for line in [*batch, *self._reversals(batch, by_schedule)] if in_sequence else ():
+            reversals = list(self._reversals(batch, by_schedule, "P"))
+            self.file_reversals += reversals
+            for line in batch + reversals if in_sequence else ():
                 outside[(line.doc_key,)].append(line)
+            for line in () if in_sequence else batch:
+                by_schedule[(line.schedule_number,)].pop()
         return lines
 
+    def _codings(self, lines):
+        """By line id, the coding as of the day of loading if the line is stored as posted, else as of today."""
+        types = dict.fromkeys(("can", "task_number", "object_class"), pa.string())
+        schema = pa.schema({**types, "line_id": pa.int64(), "expenditure_item_date": pa.date32(), "day": pa.date32()})
+        self.db.register("dated_lines", pa.Table.from_pylist([{**vars(line), "day": TODAY} for line in lines], schema))
+        return {row[0]: row[1:] for sql in (LINE_CODING, BACKFILLED_CODING) for row in self.db.sql(sql).fetchall()}
+
+    def funds_requests(self):
+        self.posted_batches()
+        lines = [line for batch in self.posted for line in batch if getattr(line, "requested", False)]
+        codings, copied = self._codings(lines), attrgetter("amount", "can_fy", "can", "object_class", "accounting_date")
+        for line in lines:
+            project_id, _, org_code, task_id, expenditure_type = codings[line.line_id]
+            yield (
+                *(line.line_id, line.file_name, line.batch_number, line.doc_key),
+                *(1 if line.line_number is None else line.line_number, *copied(line), line.period[0]),
+                *(project_id, task_id, org_code, expenditure_type, "Purchasing", "Purchases", "B204"),
+                *(line.funds_verdict, line.record_status, _text(line)),
+            )
+
+    def posted_reversals(self):
+        self.posted_batches()
+        staged = {line.line_id: line.line_number for line in self._posted_files(in_sequence=False)}
+        document = attrgetter("batch_number", "document_ref", "document_number", "schedule_number", "amount")
+        coding = attrgetter("tcode", "can_fy", "can", "task_number", "object_class", "reverse_code", "record_status")
+        for source, reversals in (("INTERFACE", self.reversals), ("FILE", self.file_reversals)):
+            for line in reversals:
+                names = (staged.get(other.line_id, other.line_id) for other in (line.trigger, line.match))
+                origin = source, line.file_name, *names, line.match.line_id in staged
+                yield *origin, *document(line), *coding(line), _text(line)
+
+    def project_charges(self):
+        self.posted_batches()
+        judged = [line for batch in self.posted for line in batch]
+        lines = {line.line_id: line for line in self.stored + judged + self._posted_files(in_sequence=False)}
+        stamps = {
+            key: (*coding, *getattr(lines[key], "period", ()))[:7]
+            for key, coding in self._codings(lines.values()).items()
+        }
+        stamped = [(line, stamps[key]) for key, line in lines.items()]
+        stamped += [
+            (line, (*stamps[line.match.line_id][:5], *line.period)) for line in self.reversals + self.file_reversals
+        ]
+        groups = defaultdict(list)
+        for line, stamp in (pair for pair in stamped if pair[0].record_status == "P"):
+            groups[*stamp[:3], stamp[5], line.tcode].append((*stamp[3:5], _signed(line), stamp[6]))
+        for key, charges in groups.items():
+            tasks, types, amounts, days = zip(*charges)
+            counts = (len(set(values) - {None}) for values in (tasks, types))
+            yield *key, *counts, len(charges), sum(amounts), max(filter(None, days), default=None)
+
+    def batch_rows(self):
+        by_file = _grouped(self._posted_files(in_sequence=False), "file_name")
+        for name, feeder, day in self.db.sql(
+            f"WITH {BILLING} SELECT file_name, trailer_batch, trailer_date FROM accepted"
+        ).fetchall():
+            lines = by_file[(name,)]
+            codes = sorted({code for line in lines for code in line.codes})
+            stop = "CLOSED" if "TXN030" in codes else "NO_SETUP" if _has(lines, "U") else None
+            verdict = ("U", "UNPROCESSED") if stop else ("E", "ERROR") if codes else ("P", None)
+            yield name, feeder, day, *verdict, "; ".join(filter(None, [",".join(codes), stop])) or None
+
     def billed_lines(self, in_sequence=False):
         return [
             (line.file_name, line.line_number, line.doc_key, line.amount, line.record_status, _text(line))

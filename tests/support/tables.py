@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import layouts
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.sources.tables import POSTING_COLUMNS, SCHEMAS
 
 CAN = "A100001"
 OTHER_CAN = "B200002"
@@ -193,7 +193,9 @@ def drop_file(folder, name, records, arrived=ARRIVAL):
 
 @cache
 def _arrow_schema(name):
-    return to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    """A table's columns as it opens, which is without those that posting adds."""
+    added = POSTING_COLUMNS if name == "ledger_lines" else ()
+    return pa.schema(field for field in to_arrow_schema(StructType.fromDDL(SCHEMAS[name])) if field.name not in added)
 
 
 def write_table(path, name, rows):

@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from ledgerloom.operators import master_data
 from ledgerloom.plans import cards, corrections
 from ledgerloom.queries.snapshot import RUN
-from tests.support.tables import ARRIVAL, rows_of
+from tests.support.tables import ARRIVAL, LOOKUPS, lookup, rows_of
 
 WAIVABLE = "Request 7 awaits sign-off"
 UNAPPROVED = "PO 7 is not yet approved"
@@ -115,3 +116,26 @@ def test_resolving_relinks_unmatches_and_settles_only_the_listed_transactions(sp
     ]
     assert rows_of(warehouse.table("card_actions"), "transaction_id") == [5]
     assert rows_of(warehouse.table("card_tracking"), "transaction_id") == [1, 6]
+
+
+@pytest.mark.parametrize("small_bytes", [master_data.SMALL_BYTES, -1], ids=["one array", "blocks"])
+def test_thousands_of_patterns(warehouse_of, monkeypatch, small_bytes):
+    monkeypatch.setattr(master_data, "SMALL_BYTES", small_bytes)
+    monkeypatch.setattr("ledgerloom.operators.cards.PATTERN_BLOCK_BYTES", 100_000)
+    kinds = ("CARD_LABEL", "CARD_WAIVER")
+    patterns = [lookup(kind, f"%fault {n}.%", meaning=f"Label {n}") for kind in kinds for n in range(6000)]
+    changes = [request(1, "fault 7. and fault 5999."), request(1, "fault 6000."), request(1, None, "P")]
+    warehouse = warehouse_of(lookups=LOOKUPS + patterns, card_transactions=[transaction()], card_changes=changes)
+    assert rows_of(
+        cards.waive_card_exceptions(warehouse, RUN).report, "waived_requests", "remaining_requests"
+    ) == [(1, 2)]
+    assert rows_of(warehouse.table("card_tracking"), "label") == ["Label 5999", "Label 7", "fault 6000."]
+
+
+def test_an_empty_requisition_number_matches_nothing(warehouse_of):
+    unnumbered = transaction(req_num="")
+    warehouse = warehouse_of(
+        card_transactions=[unnumbered, unnumbered, transaction()], card_changes=[request(1, UNAPPROVED)]
+    )
+    report = cards.resolve_unapproved_orders(warehouse, RUN).report
+    assert rows_of(report, "transaction_id", "relinked_by", "unmatched_by") == [(1, None, 1)]

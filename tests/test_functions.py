@@ -1,13 +1,11 @@
 """Reading text, matching patterns and fiscal years."""
 
-import re
 from datetime import date
 from decimal import Decimal
 from fnmatch import fnmatchcase
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from ledgerloom.functions import fiscal, text
 from ledgerloom.functions.accounts import segment
@@ -67,11 +65,17 @@ def test_changed_items_keep_their_place_and_new_ones_go_last(evaluate):
     assert evaluate([upsert_items(stored, changes, "id") + ".value"]) == [[3, 10, 2, 0]]
 
 
-@settings(database=None, max_examples=500)
-@given(st.text("ab%_.\\\n", max_size=7), st.text("ab.\\\n", max_size=7))
-def test_patterns_match_like_shell_wildcards(pattern, message):
-    regex = re.sub(r"\\z$", r"\\Z", text.pattern_regex(pattern))
-    assert bool(re.search(regex, message)) == fnmatchcase(message, pattern.replace("%", "*").replace("_", "?"))
+def test_patterns_match_like_shell_wildcards(spark):
+    dice = Random(1)
+    pairs = [
+        tuple("".join(dice.choices(letters, k=dice.randrange(6))) for letters in ("ab%%_.$\\\n", "aab.$\\\n"))
+        for _ in range(5000)
+    ]
+    fits = f"contains(message, {text.longest_literal('pattern')}) AND message RLIKE {text.pattern_regex('pattern')}"
+    for pattern, message, found in spark.createDataFrame(
+        pairs, "pattern STRING, message STRING"
+    ).selectExpr("*", fits).collect():
+        assert found == fnmatchcase(message, pattern.replace("%", "*").replace("_", "?"))
 
 
 def test_a_long_message_does_not_make_a_pattern_backtrack(evaluate):

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.plans import interface
+from ledgerloom.queries.posting import apply_posting_results
 from ledgerloom.queries.snapshot import RUN
 from tests.support.tables import line, posted, rows_of
 
@@ -142,3 +143,69 @@ def test_an_event_is_stamped_on_every_line_of_its_document_and_raised_once(wareh
     interface.build_accounting_events(warehouse, RUN)
     (event_id,) = rows_of(warehouse.table("accounting_events"), "event_id")
     assert rows_of(warehouse.interface(), "line_id", "event_id") == [(1, event_id), (2, event_id), (3, None)]
+
+
+@pytest.mark.parametrize("first_job", [interface.post_interface_batches, interface.build_accounting_events])
+def test_an_event_that_is_raised_again_is_not_doubled(spark, warehouse_of, first_job):
+    warehouse = warehouse_of(ledger_lines=[line("050", 5, record_status="V", transfer_error="down")])
+    first_job(warehouse, RUN)
+    interface.record_replies(warehouse, RUN, spark.sql("SELECT 1L AS line_id, string(NULL) AS transfer_error"))
+    failed = statuses(warehouse) == "E"
+    (interface.reprocess_corrected_batches if failed else interface.post_interface_batches)(warehouse, RUN)
+    assert statuses(warehouse) == "p"
+    assert rows_of(warehouse.table("accounting_events"), "valid_amount") == [5]
+
+
+def test_a_reply_does_not_repeat_a_code_that_the_line_has(spark, tables):
+    stale = line("050", 5, record_status="V", error_codes=["EVENT", "OLD"], event_result="NO", transfer_error="down")
+    assert rows_of(apply_posting_results(spark, tables(ledger_lines=[stale])), "error_codes") == ["EVENT,OLD,TRANSFER"]
+
+
+def test_funds_are_requested_once_and_fail_no_line_until_it_is_posted(spark, warehouse_of):
+    payments = [line("191", 10, document_number=number, funds_verdict=None) for number in ("DOC1", "DOC2")]
+    warehouse = warehouse_of(ledger_lines=[*payments, posted("050", 99), posted("050", 99, document_number="DOC2")])
+    assert interface.request_funds(warehouse, RUN).counts == {"funds_requests": 2}
+    assert statuses(warehouse) == "NNpp"
+    interface.record_replies(warehouse, RUN, spark.sql("SELECT 1L AS line_id, 'PASS' AS funds_verdict"))
+    assert interface.request_funds(warehouse, RUN).counts == {"funds_requests": 0}
+    interface.post_interface_batches(warehouse, RUN)
+    assert statuses(warehouse) == "pEpp"
+    requests = rows_of(warehouse.table("funds_requests"), "line_id", "task_id", "period_name", "funds_verdict")
+    assert requests == [(1, 101, "2025-03", "PASS"), (2, 101, "2025-03", None)]
+
+
+def test_a_reversal_that_fails_with_its_trigger_is_posted_once_after_correction(spark, warehouse_of):
+    clearing = line("220", 9, document_number="CLR", schedule_number="S1", suspense_code="C", event_result="NO")
+    warehouse = warehouse_of(ledger_lines=[posted("241", 9, schedule_number="S1"), clearing])
+    interface.post_interface_batches(warehouse, RUN)
+    interface.record_replies(warehouse, RUN, spark.sql("SELECT 2L AS line_id, 'SUCCESS' AS event_result"))
+    interface.reprocess_corrected_batches(warehouse, RUN)
+    reversals = warehouse.ledger().where("trigger_line_id = 2")
+    assert rows_of(reversals, "record_status", ERROR_TEXT) == [("E", "EVENT"), ("P", None)]
+
+
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [
+        (None, "UUPURPV"),
+        ("'waiting.dat' AS file_name, 'A4' AS batch_number", "UUUURPV"),
+        ("'410DOC3' AS doc_key, 2025 AS can_fy", "EEPUUPV"),
+    ],
+)
+def test_line_status_scopes(spark, warehouse_of, keys, expected):
+    warehouse = warehouse_of(ledger_lines=MIXED)
+    changed = interface.record_line_status(warehouse, RUN, "U", keys and spark.sql(f"SELECT {keys}"), "held").report
+    assert statuses(warehouse) == expected
+    assert set(rows_of(changed, "element_at(error_codes, -1)")) == {"held"}
+
+
+def test_listed_runs_and_documents_are_rejected_and_archived_once(spark, warehouse_of):
+    warehouse = warehouse_of(ledger_lines=MIXED)
+    runs = spark.sql("SELECT 'busy.dat' AS file_name, 2 AS request_id")
+    years = spark.sql(
+        "SELECT 'waiting.dat' AS file_name, '410' AS document_ref, 'DOC1' AS document_number, 2024 AS can_fy"
+    )
+    interface.enforce_error_policy(warehouse, RUN, runs, years)
+    assert interface.enforce_error_policy(warehouse, RUN, runs).counts["archive_lines"] == 0
+    assert statuses(warehouse) == "ErPURpr"
+    assert rows_of(warehouse.ledger().where("line_id = 2"), ERROR_TEXT) == ["TXN009"]

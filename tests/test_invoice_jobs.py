@@ -86,7 +86,7 @@ def test_the_repair_balances_invoices_under_unused_ids_and_then_has_nothing_to_d
     assert set(invoices.adjust_card_invoices(warehouse, RUN, STATEMENT_PERIOD).counts.values()) == {0}
 
 
-def test_a_gap_too_large_for_a_dist_is_set_aside(warehouse_of):
+def test_a_very_large_gap_is_stored_in_full_and_once(warehouse_of):
     warehouse = warehouse_of(
         invoices=[
             invoice(
@@ -94,9 +94,11 @@ def test_a_gap_too_large_for_a_dist_is_set_aside(warehouse_of):
             )
         ]
     )
-    assert invoices.adjust_card_invoices(warehouse, RUN, STATEMENT_PERIOD).return_code == 1
-    assert rows_of(warehouse.table("oversized_adjustments"), "amount") == [2 * HUGE]
-    assert rows_of(warehouse.table("invoices"), "size(dists)") == [1]
+    outcome = invoices.adjust_card_invoices(warehouse, RUN, STATEMENT_PERIOD)
+    assert outcome.return_code == 0
+    assert rows_of(outcome.report, "adjustment", "dist_count", "dist_total") == [(2 * HUGE, 2, HUGE)]
+    assert set(invoices.adjust_card_invoices(warehouse, RUN, STATEMENT_PERIOD).counts.values()) == {0}
+    assert rows_of(warehouse.table("invoices"), "dists.amount") == [[-HUGE, 2 * HUGE]]
 
 
 def test_a_conflict_is_set_aside_while_other_lines_are_repaired(warehouse_of):

@@ -22,7 +22,7 @@ def test_a_file_read_in_many_blocks_keeps_its_order(spark, tmp_path, settings):
     for name, records in files.items():
         drop_file(tmp_path, name, records)
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
-    records = Inbox(str(tmp_path)).read(spark)
+    records = Inbox(str(tmp_path)).take(spark).records
     assert records.select("block").distinct().count() > 10
     assert numbered(records) == [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
 
@@ -30,7 +30,7 @@ def test_a_file_read_in_many_blocks_keeps_its_order(spark, tmp_path, settings):
 def test_positions_stay_fixed_when_the_cluster_changes_size(spark, tmp_path, settings):
     drop_file(tmp_path, "file.txt", [str(n) for n in range(500)])
     settings({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "100"})
-    records = Inbox(str(tmp_path)).read(spark)
+    records = Inbox(str(tmp_path)).take(spark).records
     before = rows_of(records, "block", "ordinal", "record_text")
     settings({"spark.sql.files.maxPartitionBytes": "170"})
     assert rows_of(records, "block", "ordinal", "record_text") == before
@@ -38,16 +38,20 @@ def test_positions_stay_fixed_when_the_cluster_changes_size(spark, tmp_path, set
 
 def test_line_endings_do_not_become_data(spark, tmp_path):
     (tmp_path / "dos.txt").write_bytes(b"a \r\n\r\nb")
-    assert numbered(Inbox(str(tmp_path)).read(spark)) == [("dos.txt", 1, "a "), ("dos.txt", 2, ""), ("dos.txt", 3, "b")]
+    assert numbered(Inbox(str(tmp_path)).take(spark).records) == [
+        ("dos.txt", 1, "a "),
+        ("dos.txt", 2, ""),
+        ("dos.txt", 3, "b"),
+    ]
 
 
 def test_the_delivery_log_joins_pieces_and_names_the_feeder(spark, tmp_path):
     for name, records in {"z": ["first"], "a": ["second", "third"], "unlisted.txt": ["only"]}.items():
         drop_file(tmp_path, name, records)
     log = spark.createDataFrame(
-        [("z", "whole.txt", 2, ARRIVAL, "A4"), ("a", "whole.txt", 10, ARRIVAL, "A4")], DELIVERY_SCHEMA
+        [("z", "whole.txt", 2, ARRIVAL, "A4", 2), ("a", "whole.txt", 10, ARRIVAL, "A4", 2)], DELIVERY_SCHEMA
     )
-    records = Inbox(str(tmp_path), log).read(spark)
+    records = Inbox(str(tmp_path), log).take(spark).records
     assert [text for _, _, text in numbered(records)] == ["only", "first", "second", "third"]
     assert set(rows_of(records, "file_name", "received_at", "expected_batch")) == {
         ("whole.txt", ARRIVAL, "A4"),
@@ -71,6 +75,8 @@ def test_every_payroll_field_survives_the_trip(warehouse_of, tmp_path):
         "payroll_details": 2,
         "payroll_discards": 1,
         "payroll_files": 1,
+        "payroll_objects": 1,
+        "refused_objects": 0,
     }
     whole, short = warehouse.table("payroll_details").orderBy("record_no").collect()
     assert all(whole[name] == text[first - 1 : last] for name, (first, last) in layouts.PAYROLL_DETAIL.items())
@@ -101,3 +107,25 @@ def test_no_record_loads_twice_across_a_stop_and_reruns(warehouse_of, tmp_path,
         ("one.txt", 4, None, None),
     ]
     assert rows_of(warehouse.table("bank_rejects"), "record_no", "record_text") == [(3, deposit("002", "022925", "02"))]
+
+
+@pytest.mark.parametrize(
+    ("pieces", "return_codes", "problem", "loaded"), [
+        (2, [1, 0, 0], "INCOMPLETE", 2),
+        (None, [0, 1, 0], "ALREADY_LOADED", 1),
+    ]
+)
+def test_a_late_piece_is_waited_for_or_reported(spark, warehouse_of, tmp_path, pieces, return_codes, problem, loaded):
+    warehouse, log = warehouse_of(), []
+
+    def load(*records):
+        if records:
+            drop_file(tmp_path, f"piece{len(log)}", records)
+            log.append((f"piece{len(log)}", "bank.txt", len(log), ARRIVAL, None, pieces))
+        return load_bank_files(
+            warehouse, RUN, Inbox(str(tmp_path), spark.createDataFrame(log, DELIVERY_SCHEMA))
+        ).return_code
+
+    assert [load("title", deposit("001", "030125", "01")), load(deposit("002", "030125", "02")), load()] == return_codes
+    assert rows_of(warehouse.table("bank_objects").where("problem IS NOT NULL"), "problem") == [problem]
+    assert warehouse.table("bank_staging").count() == loaded

@@ -10,27 +10,30 @@ from ledgerloom.operators import billing, master_data, scale
 from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.replay import Replay
 from ledgerloom.operators.scale import measure
-from ledgerloom.plans.staging import last_line_id
 from ledgerloom.queries import balances, posting
+from ledgerloom.queries.files import record_batch_status
 from ledgerloom.queries.snapshot import RUN, Snapshot
 from ledgerloom.sources.scratch import materialize
 from tests.support.ledger_model import LedgerModel
 from tests.support.plans import assert_scalable, recorded_frames
-from tests.support.tables import assert_same_rows, billing_file, detail, landed, rows_of
+from tests.support.tables import assert_same_rows, billing_file, detail, landed, posted, rows_of
 
 
-def billed_lines(spark, folder, **options):
-    data = Snapshot(spark, folder)
+def staged_lines(data):
     records = data.records("BILLING")
     files = measure(billing.validate_files(records))
-    staged = materialize(billing.stage_lines(records, files, data.master, RUN, 1, last_line_id(data.ledger)))
-    lines = post_staged_files(staged, data.ledger, data.master, **options).lines.where("accepted")
+    return materialize(billing.stage_lines(records, files, data.master, RUN, 1, data.history.last_line_id))
+
+
+def billed_lines(spark, folder, **options):
+    data = Snapshot(spark, folder)
+    lines = post_staged_files(staged_lines(data), data.history, data.master, **options).lines.where("accepted")
     return lines.selectExpr("file_name", "line_number", "doc_key", "amount", "record_status", ERROR_TEXT)
 
 
 def replayed_lines(spark, folder, **options):
     data = Snapshot(spark, folder)
-    replay = Replay(data.new_lines, data.ledger, data.master, **options)
+    replay = Replay(data.new_lines, data.history, data.master, **options)
     return replay.apply(replay.failures()).selectExpr("line_id", "record_status", ERROR_TEXT)
 
 
@@ -42,6 +45,10 @@ JOBS = {
     "corrected batches": (posting.reprocess_corrected_batches, LedgerModel.reprocessed_batches),
     "files alone": (billed_lines, LedgerModel.billed_lines),
     "files in sequence": (partial(billed_lines, in_sequence=True), one_after_another),
+    "funds round trip": (posting.run_funds_round_trip, LedgerModel.funds_requests),
+    "reversals": (posting.list_posted_reversals, LedgerModel.posted_reversals),
+    "project charges": (posting.post_project_charges, LedgerModel.project_charges),
+    "batch rows": (record_batch_status, LedgerModel.batch_rows),
 }
 IN_STRETCHES = {
     "long documents": (partial(replayed_lines, stretch_lines=2), LedgerModel.replayed_lines),
@@ -91,3 +98,12 @@ def test_a_reversal_made_for_one_file_counts_for_the_next(spark, tables):
     }
     lines = billed_lines(spark, tables(inbound_records=landed(files)), in_sequence=True)
     assert rows_of(lines, "record_status") == ["P", "P", "P"]
+
+
+@pytest.mark.parametrize(("obligated", "taking_turns"), [(1000, 0), (100, 32)])
+def test_a_well_funded_document_takes_no_turns_however_many_files_share_it(spark, tables, obligated, taking_turns):
+    details = [detail("050", 5000), detail("181", 10, task_number="2025-99"), *[detail("181", 10)] * 30]
+    files = {f"{number}.txt": billing_file(record) for number, record in enumerate(details)}
+    data = Snapshot(spark, tables(ledger_lines=[posted("050", obligated)], inbound_records=landed(files)))
+    staged = staged_lines(data)
+    assert Replay(staged, data.history, data.master, staged, in_sequence=True).contested.count() == taking_turns

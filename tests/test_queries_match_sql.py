@@ -35,6 +35,7 @@ STATEMENTS = {
     files.find_resent_files: files_sql.RESENT_FILES,
     files.schedule_dependent_files: files_sql.FILE_WAVES,
     files.group_linked_files: files_sql.FILE_GROUPS,
+    files.purge_staged_files: files_sql.PURGED_FILES,
     lines.list_fund_types: lines_sql.FUND_TYPES,
     lines.enrich_from_lookup: lines_sql.LINE_SETUPS,
     lines.assign_posting_period: lines_sql.POSTING_PERIODS,
@@ -60,6 +61,10 @@ STATEMENTS = {
     balances.report_open_obligations: balances_sql.OPEN_OBLIGATIONS,
     balances.report_uncleared_suspense: balances_sql.UNCLEARED_SUSPENSE,
     balances.stream_ledger_balances: balances_sql.ACCOUNT_BALANCES,
+    balances.age_open_receivables: balances_sql.OPEN_RECEIVABLES,
+    balances.build_trial_balance: balances_sql.TRIAL_BALANCE,
+    posting.backfill_posted_coding: posting_sql.BACKFILLED_CODING,
+    posting.enforce_error_policy: posting_sql.POLICY_MOVES,
     posting.reject_documents: posting_sql.REJECTED_LINES,
     posting.archive_records: posting_sql.ARCHIVE_MOVES,
     posting.check_batch_setup: posting_sql.BATCH_OUTCOMES,

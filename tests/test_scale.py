@@ -1,6 +1,7 @@
 """A hot key is spread over many tasks, and long chains of files need few passes."""
 
 from collections import Counter
+from datetime import date
 from itertools import pairwise
 from random import Random
 
@@ -8,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import billing, documents, file_relations, graphs, scale
+from ledgerloom.operators.derivation import with_spending_year
 from ledgerloom.operators.graphs import connected_components
+from ledgerloom.queries.balances import age_open_receivables
+from ledgerloom.queries.balances_sql import OPEN_RECEIVABLES
 from ledgerloom.queries.files_sql import FILE_WAVES
-from ledgerloom.queries.snapshot import Snapshot
+from ledgerloom.queries.snapshot import RUN, Snapshot
 from tests.support.plans import physical_plan
-from tests.support.tables import assert_matches_sql, billing_file, detail, landed, line, rows_of
+from tests.support.tables import assert_matches_sql, billing_file, detail, landed, line, period, rows_of
 
 
 def test_joining_rows_to_their_group_splits_a_hot_key(spark, settings):
@@ -109,3 +113,35 @@ def test_waves_along_long_chains_of_files(spark, tables, files_per_block):
     waves = file_relations.schedule_waves(records, scale.measure(billing.validate_files(records)), files_per_block)
     assert_matches_sql(waves, FILE_WAVES, folder)
     assert max(rows_of(waves, "wave")) > 15
+
+
+def test_widely_spaced_ids_are_counted_in_blocks_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(scale, "PIECE_ROWS", 10)
+    records = spark.range(500).selectExpr("id", "'one' AS file_name", "id * id * 1000003 AS block", "0 AS ordinal")
+    assert rows_of(scale.running_count(records, "record_no"), "id", "record_no") == [(n, n + 1) for n in range(500)]
+
+
+def test_many_files_of_one_day_are_numbered_in_blocks(spark, tables, monkeypatch):
+    monkeypatch.setattr(scale, "PIECE_ROWS", 3)
+    files = {f"{9 - number}.txt": billing_file(detail("050", 1), detail("050", 2)) for number in range(10)}
+    data = Snapshot(spark, tables(inbound_records=landed(files)))
+    verdicts = scale.measure(billing.validate_files(data.records("BILLING")))
+    assert max(rows_of(scale.in_range_blocks(verdicts, "received_at").groupBy("block").count(), "count")) <= 3
+    lines = billing.stage_lines(data.records("BILLING"), verdicts, data.master, RUN, 1, F.lit(0))
+    assert rows_of(lines, "line_id", "file_name") == list(enumerate((name for name in files for _ in range(2)), 1))
+
+
+def test_receivables_that_span_blocks_are_settled_in_order(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(scale, "PIECE_ROWS", 20)
+    assert_matches_sql(age_open_receivables(spark, sample_folder), OPEN_RECEIVABLES, sample_folder)
+
+
+def test_an_open_ended_period_is_not_unrolled_into_days(spark, tables):
+    periods = [period(2024, 9, "C"), period(2025, 3, "O"), {**period(2025, 10, "F"), "end_date": date.max}]
+    days = [date(2024, 8, 31), date(2024, 9, 30), date(2024, 10, 1), date(2025, 3, 1), date.max, None]
+    data = Snapshot(
+        spark, tables(lookups=periods, ledger_lines=[line("050", 1, can_fy=1, expenditure_item_date=d) for d in days])
+    )
+    dated = with_spending_year(data.ledger, data.master)
+    assert [year for _, year in rows_of(dated, "line_id", "new_fy")] == [1, 2024, 1, 2025, 2026, 1]
+    assert "Generate" not in physical_plan(dated)

@@ -10,6 +10,7 @@ from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.queries.balances_sql import ACCOUNT_BALANCES
 from ledgerloom.queries.cards_sql import DAILY_EXCEPTIONS
 from ledgerloom.queries.snapshot import RUN
+from ledgerloom.session import SCALE_SETTINGS
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.streaming.balances import stream_ledger_balances
 from ledgerloom.streaming.bank_accounts import stream_bank_accounts
@@ -120,3 +121,34 @@ def test_files_spend_a_balance_in_arrival_order(warehouse_of, tmp_path, stop_onc
     assert rows_of(
         warehouse.table("billing_files").where("file_error IS NOT NULL"), "file_name", "file_error"
     ) == [("cut.txt", "BAT006")]
+
+
+def test_with_one_file_per_trigger_each_record_is_read_once(warehouse_of, tmp_path, monkeypatch):
+    """The bank details are made up."""
+    read, take = [], Inbox.take
+
+    def counting(*arguments):
+        intake = take(*arguments)
+        read.append(intake.records.count())
+        return intake
+
+    monkeypatch.setattr(Inbox, "take", counting)
+    for day, name in enumerate(["a.txt", "b.txt", "c.txt", ".hidden.txt"]):
+        drop_file(tmp_path, name, ["title", deposit(f"00{day}", "030125", "A")], ARRIVAL + timedelta(days=day))
+    warehouse = warehouse_of()
+    stream_bank_accounts(warehouse, RUN, Inbox(str(tmp_path)), files_per_trigger=1).awaitTermination()
+    assert read == [0, 2, 2, 2]
+    assert set(
+        rows_of(warehouse.table("bank_account_objects").where("problem = 'BAD_NAME'"), "file_name")
+    ) == {".hidden.txt"}
+
+
+def test_state_is_kept_on_disk_on_a_plain_session_too(spark, hostile_folder, tmp_path):
+    plain = spark.newSession()
+    for name in SCALE_SETTINGS:
+        plain.conf.unset(name)
+    changes = stream_table(plain, hostile_folder, "card_changes")
+    query = stream_card_exceptions(Warehouse(plain, str(tmp_path), hostile_folder), RUN, changes)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert {name: plain.conf.get(name) for name in SCALE_SETTINGS} == SCALE_SETTINGS

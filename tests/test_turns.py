@@ -1,6 +1,6 @@
-"""Cutting a chain of lines into stretches never changes who fails."""
+"""Cutting a chain of lines into stretches never changes who fails, and takes work linear in its length."""
 
-import json
+from random import Random
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -8,27 +8,29 @@ from hypothesis import strategies as st
 
 from ledgerloom.operators import turns
 
-STEPS = pa.schema([*turns.OPENINGS, ("step", pa.string())])
+NAMES = pa.list_(pa.string())
+MOVES = pa.list_(pa.struct({"pool": pa.string(), "cents": pa.decimal128(38, 0)}))
+TEST = {"code": pa.string(), "margin": pa.decimal128(38, 0), "pools": pa.struct({"plus": NAMES, "minus": NAMES})}
+STEP = {
+    "can_fy": pa.int32(),
+    "tcode": pa.string(),
+    "status": pa.string(),
+    "counted": pa.decimal128(38, 0),
+    "moves": MOVES,
+    "tests": pa.list_(pa.struct({**TEST, "exact": pa.bool_(), "final": pa.bool_()})),
+    "reversal_moves": MOVES,
+}
+STEPS = pa.schema([*turns.OPENINGS, ("line_id", pa.int64()), ("file_name", pa.string()), ("step", pa.struct(STEP))])
 
 
-def step(line_id, file_name, cents, margin, status="N", tcode="181", can_fy=2025):
-    test = {"code": "TXN015", "margin": margin, "plus": [], "minus": ["paid"], "exact": False, "final": True}
-    return json.dumps(
-        {
-            "line_id": line_id,
-            "file_name": file_name,
-            "can_fy": can_fy,
-            "tcode": tcode,
-            "status": status,
-            "counted": cents,
-            "moves": [{"pool": "paid", "cents": cents}],
-            "tests": [] if status == "E" else [test],
-        }
-    )
+def step(line_id, file_name, cents, margin, status="N", tcode="181", can_fy=2025, exact=False):
+    tests = [] if status == "E" else [("TXN015", margin, ([], ["paid"]), exact, True)]
+    facts = (can_fy, tcode, status, cents, [("paid", cents)], tests, None)
+    return {"line_id": line_id, "file_name": file_name, "step": facts}
 
 
 def run(stretch, steps, opening=None):
-    rows = [{"opening": opening}] * bool(opening) + [{"step": text} for text in steps]
+    rows = [{"opening": opening}] * bool(opening) + steps
     batch = pa.RecordBatch.from_pylist([{"chain": "doc", "stretch": stretch, **row} for row in rows], STEPS)
     return [row for result in turns.take_turns([batch], one_sided=()) for row in result.to_pylist()]
 
@@ -38,45 +40,54 @@ def failing(results):
 
 
 def run_in_stretches(steps, size):
-    """The failing lines, and the number of passes that it took to find them."""
+    """The failing lines, and the number of stretches that each pass ran to find them."""
     stretches = [steps[start : start + size] for start in range(0, len(steps), size)]
-    results, due, passes = {}, dict.fromkeys(range(len(stretches))), 0
+    results, due, passes = {}, dict.fromkeys(range(len(stretches))), []
     while due:
+        passes.append(len(due))
         results |= {number: run(number, stretches[number], opening) for number, opening in due.items()}
         summaries = pa.RecordBatch.from_pylist([rows[-1] for rows in results.values()], turns.RESULTS)
-        due = {
-            row["stretch"]: row["opening"] for batch in turns.correct_openings([summaries]) for row in batch.to_pylist()
-        }
-        passes += 1
+        corrections = turns.correct_openings([summaries], one_sided=())
+        due = {row["stretch"]: row["opening"] for batch in corrections for row in batch.to_pylist()}
     return failing(row for rows in results.values() for row in rows), passes
 
 
 LINES = st.tuples(
     st.sampled_from("abcdef"),
-    st.integers(-20, 60),
-    st.integers(-60, 150),
+    st.integers(-2, 6),
+    st.integers(-6, 15),
     st.sampled_from("NNNVE"),
     st.sampled_from(["181", "181", "191"]),
     st.sampled_from([2024, 2025]),
+    st.sampled_from([False, False, False, True]),
 )
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(LINES, min_size=1, max_size=30), st.integers(1, 6))
 def test_stretches_agree_with_one_pass(lines, size):
     steps = [step(n, *line) for n, line in enumerate(sorted(lines, key=lambda line: line[0]))]
     found, passes = run_in_stretches(steps, size)
     assert found == failing(run(None, steps))
-    assert passes <= -(-len(steps) // size)
+    assert len(passes) <= passes[0] and sum(passes) <= 3 * passes[0]
 
 
 def test_a_long_overdrawn_document_settles_in_a_few_passes():
     found, passes = run_in_stretches([step(n, "a", 10, margin=-4005) for n in range(1000)], size=10)
     assert found == list(range(401))
-    assert passes <= 3
+    assert len(passes) <= 3
 
 
 def test_many_files_that_exhaust_one_obligation_settle_in_a_few_passes():
     found, passes = run_in_stretches([step(n, f"file{n}", 10, margin=4000) for n in range(1000)], size=10)
     assert found == list(range(401, 1000))
-    assert passes <= 5
+    assert len(passes) <= 5
+
+
+def test_a_document_that_hovers_at_its_limit_takes_three_runs_a_stretch_at_most():
+    dice = Random(1)
+    amounts = [dice.randrange(-60, 100) for _ in range(1000)]
+    steps = [step(n, f"file{n}", cents, margin=50 - cents) for n, cents in enumerate(amounts)]
+    found, passes = run_in_stretches(steps, size=25)
+    assert found == failing(run(None, steps)) and 100 < len(found) < 900
+    assert passes[0] == 40 and sum(passes) <= 120
