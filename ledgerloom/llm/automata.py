@@ -140,7 +140,9 @@ class Automaton:
             block = np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in behaviour])
             if len(numbers) == count:
                 kept = np.unique(block, return_index=True)[1]
-                return Automaton(self.classes, block[self.transitions[kept]], self.accepts[kept], int(block[self.start]))
+                return Automaton(
+                    self.classes, block[self.transitions[kept]], self.accepts[kept], int(block[self.start])
+                )
             count = len(numbers)
 
     def run(self, data: np.ndarray) -> np.ndarray:

@@ -17,7 +17,6 @@ from ledgerloom.functions.sql import cols, named
 from ledgerloom.llm.arrays import (
     RollingHash,
     Words,
-    bounds_of,
     byte_set,
     codes_of,
     covered,

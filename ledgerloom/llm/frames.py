@@ -118,7 +118,7 @@ def with_first(rows: DataFrame, key: Sequence[str], *fields: str, how: str = "in
 
 def running(items: str, operation: str) -> str:
     """SQL for the running results of an associative ``operation`` on ``{0}`` and ``{1}``, in n log n steps."""
-    earlier = "so_far[place - shiftleft(1, step)]"
-    doubled = f"transform(so_far, (own, place) -> IF(place < shiftleft(1, step), own, {operation.format(earlier, 'own')}))"
+    extended = operation.format("so_far[place - shiftleft(1, step)]", "own")
+    doubled = f"transform(so_far, (own, place) -> IF(place < shiftleft(1, step), own, {extended}))"
     steps = "sequence(0, CAST(log2(size(terms) + 1) AS INT))"
     return let(f"aggregate({steps}, terms, (so_far, step) -> {doubled})", terms=items)

@@ -201,7 +201,9 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     text, labels = owners_of(counts), posteriors.argmax(axis=1)
     shares = np.stack([np.bincount(text, column, len(texts)) for column in posteriors.T]) / np.maximum(counts, 1)
     firsts, lengths = runs(text, labels)
-    starts, stops = tokens.words.starts[tokens.numbers[firsts]], tokens.words.stops[tokens.numbers[firsts + lengths - 1]]
+    starts, stops = tokens.words.starts[tokens.numbers[firsts]], tokens.words.stops[
+        tokens.numbers[firsts + lengths - 1]
+    ]
     return struct_of(
         lang_pred=names.take(np.where(counts > 0, shares.argmax(axis=0), len(model.languages))),
         lang_score=shares.max(axis=0).clip(0, 1).round(6),

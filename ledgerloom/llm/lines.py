@@ -40,7 +40,8 @@ def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
         return let(f"slice(near, 1, least({reach}, {window - 1}))", near=near)
 
     candidate = f"struct(line, own AS fingerprint, {side('-', '>=')} AS before, {side('+', '>')} AS after)"
-    selected = f"filter(transform(hashes, (own, line) -> {candidate}), c -> size(c.before) + size(c.after) >= {window - 1})"
+    fills_a_window = f"size(c.before) + 1 + size(c.after) >= {window}"
+    selected = f"filter(transform(hashes, (own, line) -> {candidate}), c -> {fills_a_window})"
     contents = f"filter(transform({_LINES}, raw -> {_content('raw')}), content -> content <> '')"
     listed = let(selected, hashes=f"transform({contents}, content -> xxhash64(content))")
     return texts.selectExpr("doc_id", "variant", f"inline({listed}) AS (line, fingerprint, before, after)")
@@ -50,7 +51,9 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """Runs of ``length`` lines from a ``line`` that an earlier position has too. They may overlap."""
     matches = with_first(store(_fingerprints(texts, window)), ["fingerprint"], *_POSITION, "before", "after")
     agreeing = {side: _leading(f"zip_with({side}, first.{side}, (a, b) -> a <=> b)") for side in ("before", "after")}
-    extended = store(matches.where(_IS_LATER).withColumns(cols(up=agreeing["before"], down=agreeing["after"])).drop("first"))
+    extended = store(
+        matches.where(_IS_LATER).withColumns(cols(up=agreeing["before"], down=agreeing["after"])).drop("first")
+    )
     long_enough = extended.selectExpr("doc_id", "variant", "line - up AS line", "up + 1 + down AS length")
 
     # A window has ``above`` lines before its fingerprint.
@@ -78,7 +81,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     lines = _repeated_runs(ranked(docs), min_lines).withColumns(cols(line="explode(sequence(line, line + length - 1))"))
-    docs, removed = attach(docs, store(lines.groupBy("doc_id", "variant").agg(*named(lines="collect_set(line)"))), "lines")
+    docs, removed = attach(
+        docs, store(lines.groupBy("doc_id", "variant").agg(*named(lines="collect_set(line)"))), "lines"
+    )
 
     # Removed lines are numbered among those that count; ``numbers`` finds them among all lines.
     with_blanks = "sequence(IF(get(gone, i - 1) = line - 1, numbers[line - 1], numbers[line]), numbers[line])"

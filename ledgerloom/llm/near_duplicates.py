@@ -13,17 +13,18 @@ and each task adds the one-deletion neighbourhoods for the block of sets that it
    group of near copies in linear time. Then come all visits that could still join two groups.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.llm.arrays import owners_of, struct_of
 from ledgerloom.llm.frames import ROW_KEY, TEXT, annotate, attach, expand, in_pieces, ranked, spare_name, store
-from ledgerloom.llm.pigeonhole import BAND_MASK, Segments, ShingleSets, Similarity, merged_groups
+from ledgerloom.llm.pigeonhole import BAND_MASK, Segments, ShingleSets, Similarity, similar_pairs
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.scale import join_group, measure
 
@@ -83,7 +84,14 @@ def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     ids = docs.groupBy(*named(doc_id=ROW_KEY["doc_id"])).count().join(alone, "doc_id", "left")
     ids = measure(ids.where("count > 1 OR alone IS NOT TRUE").select("doc_id"), store)
     rows = ids.prefilter(ranked(docs), ["doc_id"]).where(f"text RLIKE {lit(r'[^\x20\x09-\x0D]')}")
-    return store(rows.withColumns(cols(text=TEXT, digest="unhex(sha2(text, 256))", row_id="monotonically_increasing_id()")))
+    return store(
+        rows.withColumns(cols(text=TEXT, digest="unhex(sha2(text, 256))", row_id="monotonically_increasing_id()"))
+    )
+
+
+def _sets(rows: DataFrame) -> DataFrame:
+    """One set for all ``copies`` of a text."""
+    return store(rows.groupBy("digest").agg(*named(set_id="min(row_id)", copies="count(*)", text="first(text)")))
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -97,7 +105,7 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_blocks(postings: DataFrame, *apart: str) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each member, by its longest list and any columns to keep ``apart``, and its entries with that."""
+    """The ``block`` of each member, by its longest list and any columns to keep ``apart``; and its entries."""
     members = postings.where("member")
     home = f"xxhash64(max(struct({', '.join(['length', 'signature', *apart])})))"
     homes = members.groupBy("set_id").agg(*named(size="max(size)", home=home))
@@ -125,23 +133,36 @@ def _remaining_visits(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame
     return blocks, join_group(undecided.where("chosen"), hosts, ["signature", "in_main"])
 
 
-def _verified(similarity: Similarity, sets: DataFrame, groups: DataFrame, blocks: DataFrame, visits: DataFrame):
-    """The groups after the visits. A block with many visitors is copied to several tasks."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        before = tile["group_id"].to_numpy()
-        roles = (np.flatnonzero(tile[role].to_numpy()) for role in ("member", "visitor"))
-        after = merged_groups(similarity, tile["text"].combine_chunks(), before, *roles)
-        return pa.table({"high": before[before != after], "low": after[before != after]})
-
+def _tiles(sets: DataFrame, blocks: DataFrame, visits: DataFrame) -> GroupedData:
+    """The sets of each block with those that visit it. A block with many visitors is copied to several tiles."""
     tile = ["block", "piece"]
     visits = store(visits.select("block", "set_id", "size").distinct())
     visitors = in_pieces(visits, ["block"], _WEIGHT, BLOCK_SHINGLES, "set_id")
     members = blocks.join(visitors.select(*tile).distinct(), "block")
     present = members.selectExpr(*tile, "set_id", "true AS member").union(visitors.selectExpr(*tile, "set_id", "false"))
     roles = present.groupBy(*tile, "set_id").agg(*named(member="bool_or(member)", visitor="bool_or(NOT member)"))
-    tiles = roles.join(groups, "set_id").join(sets.select("set_id", "text"), "set_id").groupBy(*tile)
-    merges = connected_components(tiles.applyInArrow(links, "high BIGINT, low BIGINT"))
+    return roles.join(sets, "set_id").groupBy(*tile)
+
+
+def _pairs_in(similarity: Similarity, tile: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    roles = (np.flatnonzero(tile[role].to_numpy()) for role in ("member", "visitor"))
+    return similar_pairs(similarity, tile["text"].combine_chunks(), groups, *roles)
+
+
+def _verified(
+    similarity: Similarity, sets: DataFrame, groups: DataFrame, blocks: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """The groups after the visits."""
+
+    def merge(tile: pa.Table) -> pa.Table:
+        before, after = (np.array(tile["group_id"]) for _ in range(2))
+        for pair in _pairs_in(similarity, tile, after):
+            low, high = sorted(after[list(pair)])
+            after[after == high] = low
+        return pa.table({"high": before[before != after], "low": after[before != after]})
+
+    tiles = _tiles(sets.select("set_id", "text").join(groups, "set_id"), blocks, visits)
+    merges = connected_components(tiles.applyInArrow(merge, "high BIGINT, low BIGINT"))
     merged = join_group(groups, merges.withColumnRenamed("high", "group_id"), ["group_id"], "left")
     return store(merged.selectExpr("set_id", "coalesce(low, group_id) AS group_id"))
 
@@ -149,7 +170,7 @@ def _verified(similarity: Similarity, sets: DataFrame, groups: DataFrame, blocks
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the rows that may be linked, the key of the ``leader``, the first row of their group."""
     rows = _suspects(docs, similarity)
-    sets = store(rows.groupBy("digest").agg(*named(set_id="min(row_id)", text="first(text)")))
+    sets = _sets(rows)
     postings = _postings(sets, similarity)
     groups = _verified(similarity, sets, sets.selectExpr("set_id", "set_id AS group_id"), *_first_visits(postings))
     groups = _verified(similarity, sets, groups, *_remaining_visits(postings, groups))
@@ -173,7 +194,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.
     similarity = _similarity(width, threshold)
     docs, leader = attach(docs, _leaders(docs, similarity), "leader")
     grouped = docs.withColumns(cols(component_id=f"coalesce({leader}.doc_id, doc_id)")).drop(leader)
-    return annotate(grouped, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT")
+    return annotate(
+        grouped, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -185,3 +208,32 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     key = {spare_name(docs, f"own_{name}"): value for name, value in ROW_KEY.items()}
     leads = " AND ".join(f"{leader}.{name} = {value}" for name, value in ROW_KEY.items())
     return docs.where(f"({leads}) IS NOT FALSE").withColumns(cols(**key)).dropDuplicates(list(key)).drop(leader, *key)
+
+
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``, the number of other rows with which :func:`group_near_duplicates` links a row directly.
+
+    Copies of a text are counted, not compared. But every link between different texts must be
+    verified, so a group of near copies takes work in its square, spread over many tasks.
+    """
+    similarity = _similarity(width, threshold)
+
+    def count(tile: pa.Table) -> pa.Table:
+        ids, copies, links = tile["set_id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        sizes = ShingleSets.of(tile["text"].combine_chunks(), width).sizes
+        for probe, member in _pairs_in(similarity, tile, ids):
+            links[probe] += copies[member]
+            # A set of the same size finds the link from its own side too.
+            links[member] += copies[probe] * (sizes[member] < sizes[probe])
+        return pa.table({"set_id": ids, "links": links})
+
+    rows = _suspects(docs, similarity)
+    sets = _sets(rows)
+    postings = _postings(sets, similarity)
+    blocks, placed = _in_blocks(postings)
+    visits = join_group(postings.where("chosen"), placed.select("signature", "block").distinct(), ["signature"])
+    found = _tiles(sets.drop("digest"), blocks, visits).applyInArrow(count, "set_id BIGINT, links BIGINT")
+    totals = sets.drop("text").join(found.groupBy("set_id").agg(*named(links="sum(links)")), "set_id", "left")
+    counted = join_group(rows.drop("text"), totals, ["digest"]).groupBy(*ROW_KEY)
+    docs, links = attach(docs, store(counted.agg(*named(links="max(coalesce(links, 0) + copies - 1)"))), "links")
+    return docs.withColumns(cols(n_links=f"coalesce({links}, 0)")).drop(links)

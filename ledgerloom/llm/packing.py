@@ -37,7 +37,9 @@ def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spaced = (t["lstrip"] or t["rstrip"] or any(map(str.isspace, t["content"])) for t in definition["added_tokens"])
-    lossless = not definition["normalizer"] and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+    lossless = not definition["normalizer"] and all(
+        byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet()
+    )
     marks = (definition["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
     return plain and lossless and not any(spaced) and not any(marks)
 
@@ -171,7 +173,8 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     laned = store(pieces).withColumns(cols(lane=f"pmod(hash(doc_id, start), {_LANES})"))
     totals = laned.groupBy("length", "lane").count()
     earlier = totals.selectExpr("length", "lane", "sum(count) OVER (ORDER BY length DESC, lane) - count AS earlier")
-    turn = f"row_number() OVER (PARTITION BY length, lane ORDER BY xxhash64({', '.join(pieces.columns)}), doc_id, start)"
+    shuffled = f"xxhash64({', '.join(pieces.columns)}), doc_id, start"
+    turn = f"row_number() OVER (PARTITION BY length, lane ORDER BY {shuffled})"
     numbered = laned.join(F.broadcast(earlier), ["length", "lane"])
     return numbered.selectExpr(*pieces.columns, f"earlier + {turn} - 1 AS sequence_id")
 

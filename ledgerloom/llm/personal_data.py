@@ -163,7 +163,9 @@ def _spans(recognizer: Recognizer, rank: int, min_score: float) -> str:
         gaps=f"split(body, {lit(recognizer.pattern)})",
         ends=running(f"transform(found, (candidate, i) -> {_extent('gaps[i]')} + {_extent('candidate')})", "{0} + {1}"),
     )
-    return let(f"IF(size(found) > 0, {reported}, array())", found=f"regexp_extract_all(body, {lit(recognizer.pattern)}, 0)")
+    return let(
+        f"IF(size(found) > 0, {reported}, array())", found=f"regexp_extract_all(body, {lit(recognizer.pattern)}, 0)"
+    )
 
 
 def find_personal_data(

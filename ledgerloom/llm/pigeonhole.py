@@ -10,6 +10,7 @@ See Deng, Li, Wen and Feng, "An efficient partition based method for exact set s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -107,7 +108,8 @@ class Segments:
         self._numbers, self._bands = ranges(1, self.counts), np.repeat(bands, self.counts)
 
     def _signed(self, sums: np.ndarray, times: np.ndarray | int) -> np.ndarray:
-        return combine(np.repeat(self._numbers, times), sums).view(np.int64) & ~BAND_MASK | np.repeat(self._bands, times)
+        hashes = combine(np.repeat(self._numbers, times), sums).view(np.int64)
+        return hashes & ~BAND_MASK | np.repeat(self._bands, times)
 
     def signatures(self) -> np.ndarray:
         """One per segment, equal for equal subsets of the same segment and band."""
@@ -159,13 +161,16 @@ def candidates(
         yield probe, np.flatnonzero(np.bincount(index.sets[ranges(*read)]))
 
 
-def merged_groups(
+def similar_pairs(
     similarity: Similarity, texts: pa.Array, groups: np.ndarray, members: np.ndarray, probes: np.ndarray
-) -> np.ndarray:
-    """Each text's least group once similar probes and members have joined theirs. A group is not compared within."""
+) -> Iterator[tuple[int, int]]:
+    """Each probe with each similar member of no greater size, verified on the words themselves.
+
+    Texts of one group are not compared, and the caller may merge ``groups`` between two pairs.
+    """
     shingles = ShingleSets.of(texts, similarity.width)
     codes, distinct = codes_of(shingles.hashes)
-    in_probe, groups = np.zeros(len(distinct), np.bool_), groups.copy()
+    in_probe, spelled = np.zeros(len(distinct), np.bool_), cache(lambda row: similarity.spelled_out(texts[row].as_py()))
     for probe, found in candidates(similarity, shingles, members, probes):
         found = found[(groups[found] != groups[probe]) & (shingles.sizes[found] <= shingles.sizes[probe])]
         if not len(found):
@@ -174,13 +179,8 @@ def merged_groups(
         in_probe[own] = True
         shared = group_sums(in_probe[codes[ranges(shingles.bounds[found], sizes)]], bounds_of(sizes))
         in_probe[own] = False
-
-        similar = found[similarity.holds(shared, sizes + len(own))]
-        spelled = similarity.spelled_out(texts[probe].as_py()) if len(similar) else set()
-        for member in similar:
+        for member in found[similarity.holds(shared, sizes + len(own))]:
             if groups[member] != groups[probe]:
-                other = similarity.spelled_out(texts[member].as_py())
-                if similarity.holds(len(spelled & other), len(spelled) + len(other)):
-                    low, high = sorted((groups[probe], groups[member]))
-                    groups[groups == high] = low
-    return groups
+                one, other = spelled(probe), spelled(member)
+                if similarity.holds(len(one & other), len(one) + len(other)):
+                    yield probe, member

@@ -88,7 +88,9 @@ def gradients(model: QualityModel, texts: pa.Array, labels: np.ndarray) -> Quali
     at_hidden = np.repeat(error / counts, counts)[:, None] * model.output * (1 - hidden**2)
     at_pooled = np.broadcast_to(at_hidden @ model.hidden.T, used.shape)
     at_filters = np.bincount(used.ravel(), at_pooled.ravel(), model.filters.size).reshape(model.filters.shape)
-    return QualityModel(at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), error @ means, error.sum(keepdims=True))
+    return QualityModel(
+        at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), error @ means, error.sum(keepdims=True)
+    )
 
 
 def fit_quality_model(
@@ -114,7 +116,9 @@ def fit_quality_model(
     for step in range(1, steps + 1 if len(truth) else 0):
         chosen = random.choice(len(truth), _TEXTS_PER_STEP, p=chances / chances.sum())
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, mean, square, slope in zip(model, means, squares, gradients(model, texts.take(chosen), truth[chosen])):
+        for weights, mean, square, slope in zip(
+            model, means, squares, gradients(model, texts.take(chosen), truth[chosen])
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -126,4 +130,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text is one chunk of padding, and gets the score of that.
     """
-    return annotate(docs, lambda texts: struct_of(quality_score=probabilities(model, texts).round(9)), "quality_score DOUBLE")
+    return annotate(
+        docs, lambda texts: struct_of(quality_score=probabilities(model, texts).round(9)), "quality_score DOUBLE"
+    )

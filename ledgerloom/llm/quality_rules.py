@@ -91,7 +91,9 @@ def _tally(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
             ("class", pa.array(CHARACTER_CLASSES), _class_counts(words.texts).sum(axis=0)),
             ("total", pa.array([""]), pa.array([len(words)])),
         ):
-            tallies.append(struct_of(lang=pa.repeat(lang, len(terms)), kind=pa.repeat(kind, len(terms)), term=terms, n=counts))
+            tallies.append(
+                struct_of(lang=pa.repeat(lang, len(terms)), kind=pa.repeat(kind, len(terms)), term=terms, n=counts)
+            )
     return pa.concat_arrays(tallies)
 
 
@@ -167,7 +169,9 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         n_symbols=np.diff(np.searchsorted(np.flatnonzero(words.texts.flags(_SYMBOL_BYTES)), words.texts.bounds)),
         n_dup_lines=_duplicate_lines(words.texts),
         n_repeat_words=_repeated_words(words, codes),
-        nearest_lang=pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=undefined)),
+        nearest_lang=pa.array([reference.lang for reference in references], pa.string()).take(
+            pa.array(nearest, mask=undefined)
+        ),
         char_distance=pa.array(distances[0, nearest, rows], mask=undefined),
         word_distance=pa.array(distances[1, nearest, rows], mask=undefined),
     )

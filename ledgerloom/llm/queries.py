@@ -15,19 +15,22 @@ from ledgerloom.llm import (
     secret_scan,
     substrings,
 )
+from ledgerloom.operators.scale import stored_bytes
 
 # A quarter of the documents, which the models never learn from.
 HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 4 <=> 2)"
 
+_SMALLEST_SPLIT = 4 << 20
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents, dealt out over the cores if they come in too few splits to keep those busy."""
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, dealt out over the cores if they are too few bytes for Spark to split them so."""
     docs, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores, "doc_id")
+    return docs.repartition(cores, "doc_id") if stored_bytes(docs) < cores * _SMALLEST_SPLIT else docs
 
 
 def _span_report(found: DataFrame, spans: str, core_kinds: list[str]) -> DataFrame:
@@ -42,7 +45,7 @@ def _span_report(found: DataFrame, spans: str, core_kinds: list[str]) -> DataFra
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and the number of its one-language stretches, learned from those not held out."""
     model = language.fit_language_model(read(spark, folder, "documents").where(f"NOT {HELD_OUT}"))
-    return language.identify_languages(_documents(spark, folder), model).selectExpr(
+    return language.identify_languages(documents(spark, folder), model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "lang_score AS score", "bigint(size(lang_spans)) AS n_spans"
     )
 
@@ -50,38 +53,38 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 50 words or more that an earlier one has."""
     spaced = f"trim(regexp_replace(coalesce(kept_text, ''), {lit(r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]')}, ' '))"
-    cleaned = substrings.remove_repeated_passages(_documents(spark, folder), min_words=50)
+    cleaned = substrings.remove_repeated_passages(documents(spark, folder), min_words=50)
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({spaced}, 256) AS kept_sha256")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of up to 1024 tokens, with a checksum of the ids. Each piece fills its sequence."""
-    pieces = packing.decompose(_documents(spark, folder), max_length=1024)
+    pieces = packing.decompose(documents(spark, folder), max_length=1024)
     summed = pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens")
     return packing.number_sequences(summed).selectExpr("*", "0L AS offset")
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that came before."""
-    cleaned = lines.remove_repeated_lines(_documents(spark, folder))
+    cleaned = lines.remove_repeated_lines(documents(spark, folder))
     return cleaned.selectExpr("doc_id", "n_lines", "n_removed_lines", "kept_text AS text")
 
 
 def report_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credentials: counts and a digest for the core rules, and the spans of all rules."""
-    found = secret_scan.scan_secrets(_documents(spark, folder))
+    found = secret_scan.scan_secrets(documents(spark, folder))
     return _span_report(found, "secret_spans", [rule.kind for rule in secret_scan.CORE_RULES])
 
 
 def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest for the core kinds, and the spans of all kinds."""
-    found = personal_data.find_personal_data(_documents(spark, folder))
+    found = personal_data.find_personal_data(documents(spark, folder))
     return _span_report(found, "personal_spans", [recognizer.kind for recognizer in personal_data.CORE_RECOGNIZERS])
 
 
 def report_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict. ``base_failed`` marks those that the counts alone reject."""
-    docs = _documents(spark, folder)
+    docs = documents(spark, folder)
     return quality_rules.apply_quality_rules(docs, quality_rules.language_references(docs)).selectExpr(
         "doc_id",
         "n_words",
@@ -99,14 +102,14 @@ def report_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
-    found = decontamination.find_contamination(_documents(spark, folder), read(spark, folder, "benchmark"))
+    found = decontamination.find_contamination(documents(spark, folder), read(spark, folder, "benchmark"))
     items = named(n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)")
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where a Jaccard index of 0.85 on four-word shingles is a link."""
-    grouped = near_duplicates.group_near_duplicates(_documents(spark, folder), width=4, threshold=0.85)
+    grouped = near_duplicates.group_near_duplicates(documents(spark, folder), width=4, threshold=0.85)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
@@ -114,6 +117,6 @@ def predict_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, learned from the labels of those not held out."""
     labels = read(spark, folder, "labels").where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
     model = quality_classifier.fit_quality_model(read(spark, folder, "documents"), labels)
-    return quality_classifier.score_quality(_documents(spark, folder), model).selectExpr(
+    return quality_classifier.score_quality(documents(spark, folder), model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "quality_score AS score", "int(quality_score >= 0.7) AS predicted"
     )

@@ -129,9 +129,9 @@ def _glued(pieces: DataFrame, k: int) -> DataFrame:
     missing = cols(missing=f"start + edges - sum(edges) OVER (PARTITION BY {', '.join(track)} ORDER BY start)")
     distinct = pieces.select(*_ROW, "start", "edges", *on_tracks).repartition(*_ROW).distinct()
     spans = distinct.withColumns(missing).groupBy(*track, "missing")
-    return spans.agg(*named(start="min(start)", length=f"sum(edges) + {k - 1}")).selectExpr(
-        *_ROW, "start", "length", "struct(source_id AS doc_id, source_variant AS variant, start + shift AS start) AS source"
-    )
+    source = "struct(source_id AS doc_id, source_variant AS variant, min(start) + shift AS start)"
+    glued = spans.agg(*named(start="min(start)", length=f"sum(edges) + {k - 1}", source=source))
+    return glued.select(*_ROW, "start", "length", "source")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -153,6 +153,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     sources = expand(_with_text(texts, requests), _read_sources, read, *_ROW, "spans")
     claims = spans.join(sources, ["source", "length"]).groupBy(*_ROW)
 
-    docs, claimed = attach(docs, store(claims.agg(*named(spans="collect_list(struct(start, length, digest))"))), "spans")
+    docs, claimed = attach(
+        docs, store(claims.agg(*named(spans="collect_list(struct(start, length, digest))"))), "spans"
+    )
     verified = annotate(docs, _verify, f"n_words BIGINT, n_removed BIGINT, repeat_spans {SPANS}", claimed)
     return verified.drop(claimed).withColumns(cols(kept_text=replaced("repeat_spans")))

@@ -55,15 +55,21 @@ def shingles(text, width):
     return frozenset(windows(words, min(width, len(words))) if words else ())
 
 
+def links(rows, width, threshold):
+    """The pairs of similar rows, from comparing all."""
+    sets = [(row, shingles(row[1], width)) for row in rows if row[0] is not None]
+    for (row, one), (other_row, other) in combinations(sets, 2):
+        shared = len(one & other)
+        if shared and Fraction(shared, len(one) + len(other) - shared) >= Fraction(str(threshold)):
+            yield row, other_row
+
+
 def components(rows, width, threshold):
-    """By row, the least id that links reach, from comparing all pairs."""
-    sets = {row: shingles(row[1], width) for row in rows if row[0] is not None}
-    group = {row: {row} for row in sets}
-    for a, b in combinations(sets, 2):
-        shared = len(sets[a] & sets[b])
-        if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(str(threshold)):
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
+    """By row, the least id that links reach."""
+    group = {row: {row} for row in rows if row[0] is not None}
+    for a, b in links(rows, width, threshold):
+        merged = group[a] | group[b]
+        group.update(dict.fromkeys(merged, merged))
     return {row: min(doc_id for doc_id, _ in group[row]) if row in group else None for row in rows}
 
 
@@ -90,7 +96,9 @@ def text_counts(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = Counter(windows(words, 3))
-    repeated = {start + step for start, triple in enumerate(windows(words, 3)) if triples[triple] > 1 for step in range(3)}
+    repeated = {
+        start + step for start, triple in enumerate(windows(words, 3)) if triples[triple] > 1 for step in range(3)
+    }
     symbols = re.findall(r"[#*$%&|<>]", text or "")
     return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 

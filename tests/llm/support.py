@@ -21,7 +21,9 @@ def prose(lang, words, seed):
     def word():
         return rng.choice(COMMON_WORDS[lang]) if rng.random() < 0.4 else "".join(rng.choices(SYLLABLES[lang], k=3))
 
-    sentences = (" ".join(word() for _ in range(min(10, words - done))).capitalize() + "." for done in range(0, words, 10))
+    sentences = (
+        " ".join(word() for _ in range(min(10, words - done))).capitalize() + "." for done in range(0, words, 10)
+    )
     return "".join(sentence + rng.choice(" \n") for sentence in sentences).rstrip()
 
 

@@ -13,11 +13,18 @@ from tests.llm.support import collect, frame, listed, prose, with_odd_rows
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 1200])
 def test_hits_match_the_definition_in_one_broadcast_or_several(spark, shard_bytes):
     rng = random.Random(1)
-    items = [(number, prose("north", size, number)) for number, size in enumerate([1, 2, 5, 12, 13, 14, 30, 40], start=5)]
+    items = [
+        (number, prose("north", size, number)) for number, size in enumerate([1, 2, 5, 12, 13, 14, 30, 40], start=5)
+    ]
     items += [items[4], (100, items[4][1]), (None, "no id here"), (101, None), (102, "?!"), (103, "École Æ")]
     quotes = [" ".join(text.split()[rng.randrange(3) :]) for _, text in items if text for _ in range(4)]
-    texts = [f"{prose('south', rng.randrange(300), n)} {rng.choice([str, str.upper])(quote)}_x" for n, quote in enumerate(quotes)]
-    rows = with_odd_rows([*texts, " - ".join(quotes * 40), "no id", "here", "NO, ID: here" + " x" * 57, "no id here" + " x" * 58])
+    texts = [
+        f"{prose('south', rng.randrange(300), n)} {rng.choice([str, str.upper])(quote)}_x"
+        for n, quote in enumerate(quotes)
+    ]
+    rows = with_odd_rows(
+        [*texts, " - ".join(quotes * 40), "no id", "here", "NO, ID: here" + " x" * 57, "no id here" + " x" * 58]
+    )
 
     benchmark = frame(spark, items, "item_id BIGINT, text STRING")
     for row in collect(find_contamination(frame(spark, rows), benchmark, shard_bytes=shard_bytes), rows):

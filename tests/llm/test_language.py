@@ -23,7 +23,9 @@ def test_forward_backward_matches_a_sum_over_all_labellings():
     expected = np.zeros_like(potentials)
     for rows in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         for labels in map(list, product(range(3), repeat=len(rows))):
-            expected[rows, labels] += potentials[rows, labels].prod() * np.exp(transitions[labels[:-1], labels[1:]].sum())
+            expected[rows, labels] += potentials[rows, labels].prod() * np.exp(
+                transitions[labels[:-1], labels[1:]].sum()
+            )
     found = np.multiply(*forward_backward(potentials, lengths, transitions))
     assert np.allclose(*(weights / weights.sum(axis=1, keepdims=True) for weights in (found, expected)))
 
@@ -58,7 +60,9 @@ def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
 
 
 def test_the_sample_keeps_its_bound_and_a_rare_label_on_any_partitioning(spark):
-    docs = spark.range(5000).selectExpr("id AS doc_id", "repeat('x', 1 + id % 50) AS text", "IF(id < 3, 'rare', 'hot') AS label")
+    docs = spark.range(5000).selectExpr(
+        "id AS doc_id", "repeat('x', 1 + id % 50) AS text", "IF(id < 3, 'rare', 'hot') AS label"
+    )
     bound = SampleBound(documents=100, text_bytes=2000)
     sample = draw_sample(docs, docs.drop("text"), bound)
     assert sample["label"].to_pylist().count("rare") == 3 and 20 < len(sample) <= 53

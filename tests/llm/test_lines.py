@@ -24,7 +24,16 @@ def test_removal_matches_the_definition_where_every_line_is_common(spark, width)
 
 def test_blank_lines_repeated_rows_and_null_ids(spark):
     first, later = "a\nb\nc", "top\n\na\n\n b\nc\n\nend\n"
-    rows = [(1, first), (1, first), (2, later), (2, later), (2, "a\nb"), (None, first), (None, "x\ny\nz"), (3, "x\ny\nz")]
+    rows = [
+        (1, first),
+        (1, first),
+        (2, later),
+        (2, later),
+        (2, "a\nb"),
+        (None, first),
+        (None, "x\ny\nz"),
+        (3, "x\ny\nz"),
+    ]
     for row in collect(remove_repeated_lines(frame(spark, rows)), rows):
         assert row.kept_text == ("top\n\n\nend\n" if row.text == later else row.text)
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -52,6 +53,14 @@ def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, width, thres
         assert row.n_shingles == len(brute_force.shingles(row.text, width))
 
 
+def test_link_counts_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    rows = with_odd_rows(families(seed=3))
+    expected = Counter(row for pair in brute_force.links(rows, 3, 0.8) for row in pair)
+    for row in collect(near_duplicates.count_links(frame(spark, rows), 3, 0.8), rows):
+        assert row.n_links * rows.count((row.doc_id, row.text)) == expected[row.doc_id, row.text]
+
+
 def test_a_large_group_of_near_copies_takes_few_visits_and_leaves_one_row(spark, monkeypatch):
     visits, verified = [], near_duplicates._verified
 

@@ -43,7 +43,9 @@ def test_lengths_are_the_binary_digits_of_the_total():
 
 def test_written_buckets_give_back_every_document(spark, definitions, tmp_path):
     texts = [*ODD_TEXTS, *(prose("south", words, words) for words in (5, 300, 900, 30_000))]
-    packing.write_buckets(packing.number_sequences(packing.decompose(frame(spark, enumerate(texts)))), f"{tmp_path}/out")
+    packing.write_buckets(
+        packing.number_sequences(packing.decompose(frame(spark, enumerate(texts)))), f"{tmp_path}/out"
+    )
     pieces = spark.read.parquet(f"{tmp_path}/out").orderBy("sequence_id").collect()
     assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
     assert [piece.length for piece in pieces] == sorted((piece.length for piece in pieces), reverse=True)
@@ -52,7 +54,9 @@ def test_written_buckets_give_back_every_document(spark, definitions, tmp_path):
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(restored[piece.doc_id]) and 1024 % piece.length == 0
         restored[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4", piece.length).tolist()
-    assert restored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in enumerate(texts)}
+    assert restored == {
+        n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in enumerate(texts)
+    }
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
 
 

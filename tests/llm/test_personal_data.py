@@ -46,8 +46,12 @@ def test_checksums_confirm_and_context_words_adjust_the_score(spark):
 
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "+1" + "(" * 300_000]
-    masked = {**{run: run for run in runs}, "a@b" + ".c" * 100_000: "<EMAIL>", "é a@b.c " * 20_000: "é <EMAIL> " * 20_000}
-    assert all(row.masked_text == masked[row.text] for row in find_personal_data(frame(spark, enumerate(masked))).collect())
+    masked = {
+        **{run: run for run in runs}, "a@b" + ".c" * 100_000: "<EMAIL>", "é a@b.c " * 20_000: "é <EMAIL> " * 20_000
+    }
+    assert all(
+        row.masked_text == masked[row.text] for row in find_personal_data(frame(spark, enumerate(masked))).collect()
+    )
 
 
 def test_no_python_and_no_shuffle_even_for_an_empty_table(spark):

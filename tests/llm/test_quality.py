@@ -32,7 +32,9 @@ def test_references_count_all_documents_of_a_language(spark):
     for reference in references:
         text = " ".join(row[1] or "" for row in rows if row[2] == reference.lang)
         words = Counter(text.lower().replace(".", "").split())
-        assert list(zip(reference.words, reference.word_counts)) == sorted(words.items(), key=lambda w: (-w[1], w[0]))[:6]
+        assert list(zip(reference.words, reference.word_counts)) == sorted(
+            words.items(), key=lambda w: (-w[1], w[0])
+        )[:6]
         assert reference.word_counts.sum() == words.total()
         assert reference.class_counts[:2].tolist() == [sum(map(test, text)) for test in (str.islower, str.isupper)]
 
@@ -88,7 +90,9 @@ def test_the_network_tells_unseen_good_texts_from_poor_ones(spark):
 
     training, unseen = examples(range(25)), examples(range(100, 115))
     labels = [*enumerate(training.values()), (0, 1), (1, None), (None, 1), (2, 7), (9999, 0)]
-    model = classifier.fit_quality_model(frame(spark, enumerate(training)), spark.createDataFrame(labels, "doc_id INT, label INT"))
+    model = classifier.fit_quality_model(
+        frame(spark, enumerate(training)), spark.createDataFrame(labels, "doc_id INT, label INT")
+    )
     spoiled_late = prose("north", 2000, 1) + SPOILERS["odd_characters"](prose("north", 30_000, 2))
     rows = with_odd_rows([*unseen, spoiled_late])
     scores = {row.text: row.quality_score for row in collect(classifier.score_quality(frame(spark, rows), model), rows)}

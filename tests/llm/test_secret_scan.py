@@ -15,12 +15,30 @@ from tests.llm.support import collect, frame, listed, with_odd_rows
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[ab]", "[^a]", "(?i:C)", "."]),
-    lambda parts: st.tuples(st.sampled_from(["{}{}", "({}|{})", "({})*{}", "({})+{}", "({}){{2,3}}({})?"]), parts, parts).map(
+    lambda parts: st.tuples(
+        st.sampled_from(["{}{}", "({}|{})", "({})*{}", "({})+{}", "({}){{2,3}}({})?"]), parts, parts
+    ).map(
         lambda chosen: chosen[0].format(*chosen[1:])
     ),
     max_leaves=4,
 )
-FRAGMENTS = ["token", "PassWd", "api_key", "apikey", "=", "=", ":", " ", '"', "AKIA", "Q7Z2K9X", "0123abcd", "é", "😀", "\n"]
+FRAGMENTS = [
+    "token",
+    "PassWd",
+    "api_key",
+    "apikey",
+    "=",
+    "=",
+    ":",
+    " ",
+    '"',
+    "AKIA",
+    "Q7Z2K9X",
+    "0123abcd",
+    "é",
+    "😀",
+    "\n",
+]
 
 
 @settings(deadline=None)

@@ -10,7 +10,9 @@ from tests.llm.support import collect, frame, listed, prose, with_odd_rows
 def branching_texts(seed):
     """Texts over three words, so that the graph branches and has cycles everywhere."""
     rng = random.Random(seed)
-    return ["".join(rng.choice("abé") + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randrange(60))) for _ in range(80)]
+    return [
+        "".join(rng.choice("abé") + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randrange(60))) for _ in range(80)
+    ]
 
 
 def quoting_texts(seed):
