@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.sql import cols
 from ledgerloom.llm import decontamination, language, lines, near_duplicates, packing
 from ledgerloom.llm.frames import store
-from ledgerloom.llm.queries import read
+from ledgerloom.llm.queries import documents, read
 from ledgerloom.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
