@@ -18,7 +18,7 @@ def branching_texts(seed):
 def quoting_texts(seed):
     """A long text, and many that quote overlapping passages of it and of each other."""
     rng, texts = random.Random(seed), [prose("north", 30_000, seed)]
-    for number in range(60):
+    for number in range(100):
         source = rng.choice([texts[0], *texts[-3:]]).split()
         start = rng.randrange(min(len(source), 200))
         texts.append(" ".join([prose("south", 20, number), *source[start : start + rng.choice([49, 50, 51, 300])]]))
