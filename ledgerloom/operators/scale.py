@@ -94,19 +94,23 @@ class Measured:
         return salted_join(rows, derived, key, how, spread_by)
 
     def prefilter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Without a shuffle, drop the ``rows`` whose key is not among these, or at least most of them.
-
-        Too many keys to broadcast are folded into a Bloom filter of a fixed size. That lets some
-        other rows through, more as it fills up, but never drops a wanted one.
-        """
+        """Without a shuffle, drop the ``rows`` whose key is not among these, or at least most of them."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(key), "left_semi")
+        return self.sieve(rows, key)[0]
+
+    def sieve(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose key may be among these, and those whose key certainly is not, without a shuffle.
+
+        The keys are folded into a Bloom filter of a fixed size. That lets some other rows through,
+        more as it fills up, but never turns a wanted one away.
+        """
         digest = f"xxhash64({', '.join(key)})"
         bits = " | ".join(f"shiftleft(1L, CAST(shiftright({digest}, {shift}) & 63 AS INT))" for shift in (40, 48))
-        place = cols(filter_word=f"pmod({digest}, {FILTER_WORDS})", filter_bits=bits)
-        words = self.rows.withColumns(place).groupBy("filter_word").agg(*named(set_bits="bit_or(filter_bits)"))
-        probed = rows.withColumns(place).join(F.broadcast(words), "filter_word")
-        return probed.where("(set_bits & filter_bits) = filter_bits").drop(*place, "set_bits")
+        word = f"pmod({digest}, {FILTER_WORDS})"
+        words = self.rows.groupBy(*named(filter_word=word)).agg(*named(unset_bits=f"~bit_or({bits})"))
+        passes = (F.expr(word) == words["filter_word"]) & (F.expr(bits).bitwiseAND(words["unset_bits"]) == 0)
+        return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
 
 
 def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str) -> Measured:

@@ -61,6 +61,7 @@ def test_keys_too_many_to_broadcast_still_thin_out_a_table_and_lose_nothing(spar
     kept = rows_of(wanted.prefilter(spark.range(50_000), ["id"]), "id")
     assert set(range(0, 50_000, 20)) <= set(kept)
     assert len(kept) == len(set(kept)) < wanted.count + 50_000 / 10
+    assert sorted(kept + rows_of(wanted.sieve(spark.range(50_000), ["id"])[1], "id")) == list(range(50_000))
 
 
 def test_a_huge_document_is_tallied_in_pieces_and_still_fails_as_one(spark, tables):
