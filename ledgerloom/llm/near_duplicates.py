@@ -155,7 +155,8 @@ def _verified(
     """The groups after the visits."""
 
     def merge(tile: pa.Table) -> pa.Table:
-        before, after = (np.array(tile["group_id"]) for _ in range(2))
+        before = tile["group_id"].to_numpy()
+        after = before.copy()
         for pair in _pairs_in(similarity, tile, after):
             low, high = sorted(after[list(pair)])
             after[after == high] = low
