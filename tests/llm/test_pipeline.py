@@ -58,5 +58,10 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path, stage_results)
     assert sum(row.length for row in sequences) == sum(row.doc_tokens for row in sequences if row.start == 0)
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = frame(spark, [(1, "é", None, None, 1), (2, "1", None, None, 1), (3, None, None, None, None)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).select("token_ids").collect() == []

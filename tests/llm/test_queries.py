@@ -1,18 +1,20 @@
-"""The queries on the sample tables, against brute force and against the labels that they never saw."""
+"""The queries on the sample tables, against SQL, brute force or the labels that they never saw."""
 
 import hashlib
 import os
 import zlib
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import queries, queries_sql
 from tests.llm import brute_force
 from tests.support.plans import physical_plan
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +77,22 @@ def test_quality_rules(run, texts, column):
     ) >= 0.98
 
 
-def test_repeated_passages(run, texts):
-    kept = brute_force.kept_words(list(texts.items()), 50)
-    for doc_id, n_words, n_removed, digest in run(queries.deduplicate_passages):
-        words = kept[doc_id, texts[doc_id]]
-        assert (n_words - n_removed, digest) == (len(words), sha256(words, " "))
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.deduplicate_passages, queries_sql.PASSAGES_REMOVED),
+        (queries.report_contamination, queries_sql.CONTAMINATION),
+        (queries.group_similar_documents, queries_sql.SIMILARITY_GROUPS),
+    ],
+    ids=["passages", "contamination", "groups"],
+)
+def test_against_sql(spark, sample_folder, query, sql):
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.read_parquet(f"{sample_folder}/{table}.parquet").create_view(table)
+    result, expected = query(spark, sample_folder), connection.sql(sql)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected.fetchall())
 
 
 def test_repeated_lines(run, texts):
@@ -87,19 +100,6 @@ def test_repeated_lines(run, texts):
     assert {row.doc_id: brute_force.content_lines(row.text) for row in run(queries.deduplicate_lines)} == kept
 
 
-def test_similar_documents(run, texts):
-    expected = brute_force.components(list(texts.items()), 4, 0.85)
-    for doc_id, size, component in run(queries.group_similar_documents):
-        assert (size, component) == (len(brute_force.shingles(texts[doc_id], 4)), expected[doc_id, texts[doc_id]])
-
-
-def test_contamination(run, texts, column):
-    items = list(column("benchmark", "text").items())
-    for row in run(queries.report_contamination):
-        words, hit, found = brute_force.contamination(texts[row.doc_id], items, 13)
-        assert row[1:] == (words, hit, len(found), sha256(found, ","), 0 < words <= 20 * hit)
-
-
 @pytest.mark.parametrize(
     ("query", "definition"),
     [
