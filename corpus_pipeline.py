@@ -28,9 +28,12 @@ def _shielded(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language has half of the words.
 
-    The languages are learned from the documents' own ``lang``. If none has one, all are dropped.
+    The languages are learned from the documents' own ``lang``. If none has one, all with a letter stay.
     """
-    identified = language.identify_languages(_shielded(docs), language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    identified = language.identify_languages(_shielded(docs), model)
     return identified.where(f"lang_score >= {MIN_LANGUAGE_SCORE}").select("row.*")
 
 
