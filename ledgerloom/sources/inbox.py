@@ -114,7 +114,7 @@ class Inbox:
         last = seen.groupBy("file_name").agg(F.expr(f"max(coalesce({until}, {lit(datetime.max)})) AS seen_until"))
         objects = objects.join(last, "file_name", "left").withColumns(cols(loaded="(arrived <= seen_until) IS TRUE"))
         if known is None:
-            return objects.where("NOT loaded")
+            return objects
         closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'").selectExpr(
             "stored_as AS name", "modified_at AS time"
         )
