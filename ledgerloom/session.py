@@ -24,6 +24,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A stream checkpoints in every trigger; let Spark drop those that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Posting works hard on each line, so even a small run is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Each of its many stages would otherwise render the whole plan in detail, for a page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # One posting run compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
