@@ -20,12 +20,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.functions.sql import cols
 from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, owners_of, struct_of
-from ledgerloom.llm.frames import expand, store
+from ledgerloom.llm.frames import expand
 
 # Distinct words whose ids a worker remembers, from task to task. They take some 90 MB.
 CACHED_WORDS = 1_500_000
 
-_LANES = 2048
+_LANES = 1 << 16
+_PLACE_BITS = 48
 _WORDS_PER_TEXT = 200
 _BREAKS = byte_set((0x0A, 0x0A), (0x20, 0x20))
 # The last two UTF-8 bytes of the white space beyond ASCII.
@@ -165,18 +166,17 @@ def decompose(docs: DataFrame, tokenizer_file: str | None = None, max_length: in
 
 
 def number_sequences(pieces: DataFrame) -> DataFrame:
-    """Add ``sequence_id``, counting from 0 without gaps, bucket by bucket from the longest length down.
+    """Add ``sequence_id``, which is unique and sorts the sequences bucket by bucket, the shortest first.
 
-    Within a bucket the order is a shuffle that is the same on every run, so consecutive ids make a
-    training batch. A bucket is numbered in hashed lanes, and only the lanes' totals meet in one task.
+    Within a bucket the order is a shuffle that is the same on every run, so neighbouring ids make a
+    training batch. Each bucket is numbered in hashed lanes whose ids interleave, which leaves gaps
+    but needs neither a count beforehand nor a global sort.
     """
-    laned = store(pieces).withColumns(cols(lane=f"pmod(hash(doc_id, start), {_LANES})"))
-    totals = laned.groupBy("length", "lane").count()
-    earlier = totals.selectExpr("length", "lane", "sum(count) OVER (ORDER BY length DESC, lane) - count AS earlier")
-    shuffled = f"xxhash64({', '.join(pieces.columns)}), doc_id, start"
-    turn = f"row_number() OVER (PARTITION BY length, lane ORDER BY {shuffled})"
-    numbered = laned.join(F.broadcast(earlier), ["length", "lane"])
-    return numbered.selectExpr(*pieces.columns, f"earlier + {turn} - 1 AS sequence_id")
+    shuffled = f"xxhash64({', '.join(pieces.columns)})"
+    turn = f"row_number() OVER (PARTITION BY length, lane ORDER BY {shuffled}, doc_id, start) - 1L"
+    bucket = f"shiftleft(CAST(bit_count(length - 1) AS BIGINT), {_PLACE_BITS})"
+    laned = pieces.withColumns(cols(lane=f"pmod({shuffled}, {_LANES})"))
+    return laned.selectExpr(*pieces.columns, f"{bucket} + ({turn}) * {_LANES} + lane AS sequence_id")
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

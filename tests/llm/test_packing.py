@@ -47,8 +47,8 @@ def test_written_buckets_give_back_every_document(spark, definitions, tmp_path):
         packing.number_sequences(packing.decompose(frame(spark, enumerate(texts)))), f"{tmp_path}/out"
     )
     pieces = spark.read.parquet(f"{tmp_path}/out").orderBy("sequence_id").collect()
-    assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
-    assert [piece.length for piece in pieces] == sorted((piece.length for piece in pieces), reverse=True)
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces)
+    assert [piece.length for piece in pieces] == sorted(piece.length for piece in pieces)
 
     restored, tokenizer = defaultdict(list), Tokenizer.from_str(definitions[0])
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -62,5 +62,7 @@ def test_written_buckets_give_back_every_document(spark, definitions, tmp_path):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None)]])
 def test_each_row_is_a_document_of_its_own(spark, rows):
-    pieces = packing.number_sequences(packing.decompose(frame(spark, rows))).collect()
-    assert sorted(piece.sequence_id for piece in pieces) == list(range(len(rows)))
+    pieces = packing.decompose(frame(spark, rows))
+    numbered, dealt_otherwise = (packing.number_sequences(pieces.repartition(parts)).collect() for parts in (1, 3))
+    assert len({piece.sequence_id for piece in numbered}) == len(numbered) == len(rows)
+    assert set(numbered) == set(dealt_otherwise)
