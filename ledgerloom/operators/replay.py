@@ -139,9 +139,8 @@ def _take_turns_in_stretches(steps: DataFrame, codes: Codes, stretch_lines: int)
             ordered.mapInArrow(correct, from_arrow_schema(turns.OPENINGS)), low="min(stretch)", high="max(stretch)"
         )
         if not openings.count:
-            return log.where("kind = 'line'").join(
-                summaries, [*_STRETCH, "attempt"], "left_semi"
-            ).drop("attempt", "kind")
+            final = log.where("kind = 'line'").join(summaries, [*_STRETCH, "attempt"], "left_semi")
+            return final.drop("attempt", "kind")
         in_range = stretches.where("stretch BETWEEN {low} AND {high}".format(**openings.figures))
         again = in_range.join(openings.for_join(openings.rows.select(*_STRETCH)), _STRETCH, "left_semi")
         due = again.unionByName(openings.rows, allowMissingColumns=True)

@@ -140,9 +140,8 @@ def running_total(rows: DataFrame, name: str, value: str, per: Sequence[str]) ->
         summed = totals.rows.withColumns(cols(through=f"sum(in_block) OVER (PARTITION BY {group} ORDER BY block)"))
     earlier_blocks = totals.for_join(summed.selectExpr(*per, "block", "through - in_block AS earlier"))
     within_block = f"sum({value}) OVER (PARTITION BY {group}, block ORDER BY ordinal ROWS UNBOUNDED PRECEDING)"
-    return rows.join(earlier_blocks, [*per, "block"]).withColumn(
-        name, F.expr(f"earlier + {within_block}")
-    ).drop("earlier")
+    offset = rows.join(earlier_blocks, [*per, "block"])
+    return offset.withColumn(name, F.expr(f"earlier + {within_block}")).drop("earlier")
 
 
 def running_count(records: DataFrame, name: str, where: str = "true", per: Sequence[str] = ("file_name",)) -> DataFrame:

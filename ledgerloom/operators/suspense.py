@@ -21,7 +21,9 @@ def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured
     """The clearing lines with their ``suspense_tcode``, and the schedules and codes that they look for."""
     setups = master.tcodes.where("suspense_tcode IS NOT NULL").select("tcode", "suspense_tcode")
     triggers = master.attach(lines.where(f"{IS_CLEARING} AND schedule_number IS NOT NULL"), setups, "tcode", "inner")
-    return triggers, measure(triggers.selectExpr("schedule_number", "suspense_tcode AS tcode").distinct())
+    wanted = measure(triggers.selectExpr("schedule_number", "suspense_tcode AS tcode").distinct())
+    # Once the optimizer knows that there is no trigger, it drops the whole search.
+    return triggers if wanted.count else triggers.limit(0), wanted
 
 
 def _with_lowest_other(triggers: DataFrame, scheduled: DataFrame, name: str, is_own: str, *per: str) -> DataFrame:

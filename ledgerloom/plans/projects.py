@@ -1,10 +1,10 @@
 """Jobs that say what was posted to each project."""
 
 from ledgerloom.operators import coding
-from ledgerloom.operators.scale import measure
 from ledgerloom.plans import archive, billing, interface
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, master_data
 from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS, as_stored_lines
 from ledgerloom.sources.warehouse import Merge, Replace, Warehouse
 
@@ -20,7 +20,7 @@ def backfill_posted_coding(warehouse: Warehouse, run: Run) -> Outcome:
     """
     ledger = warehouse.ledger()
     posted = ledger.where("record_status = 'P'")
-    filled = measure(coding.coded_as_loaded(posted.where(f"NOT {_IS_CODED}"), ledger, master_data(warehouse, run))).rows
+    filled = materialize(coding.coded_as_loaded(posted.where(f"NOT {_IS_CODED}"), ledger, master_data(warehouse, run)))
     report = filled.unionByName(posted.where(_IS_CODED)).selectExpr(
         "line_id", *_STAMPS, f"{coding.IS_RESOLVED} AS resolved"
     )
@@ -28,9 +28,8 @@ def backfill_posted_coding(warehouse: Warehouse, run: Run) -> Outcome:
         f"{tier.lower()}_lines": Merge(as_stored_lines(filled.where(f"{_IS_CODED} AND {in_tier}"), tier), ["line_id"])
         for tier, in_tier in (("INTERFACE", "tier = 'INTERFACE'"), ("ARCHIVE", "tier <> 'INTERFACE'"))
     }
-    counts = warehouse.publish(
-        "backfill_posted_coding", changes | {"unresolved_lines": Replace(report.where("NOT resolved"))}
-    )
+    changes["unresolved_lines"] = Replace(report.where("NOT resolved"))
+    counts = warehouse.publish("backfill_posted_coding", changes)
     return Outcome(report, counts, WARNING if counts["unresolved_lines"] else SUCCESS)
 
 
@@ -44,12 +43,10 @@ def post_project_charges(warehouse: Warehouse, run: Run, ledger_code: int = 1) -
     before = archive.history(warehouse)
     batches = interface.post_interface_batches(warehouse, run)
     with_used_ids = before._replace(line_ids=archive.history(warehouse).line_ids)
-    files = billing.process_records(
-        warehouse, run, warehouse.table("billing_staging"), ledger_code, history=with_used_ids
-    )
+    records = warehouse.table("billing_staging")
+    files = billing.process_records(warehouse, run, records, ledger_code, history=with_used_ids)
     warehouse.publish("post_staged_files", files.changes)
-    counts = warehouse.publish(
-        "post_project_charges", {"project_charges": Replace(coding.project_charges(warehouse.ledger()))}
-    )
+    totals = coding.project_charges(warehouse.ledger())
+    counts = warehouse.publish("post_project_charges", {"project_charges": Replace(totals)})
     clean = {backfilled.return_code, batches.return_code, files.return_code} == {SUCCESS}
     return Outcome(warehouse.table("project_charges"), counts, SUCCESS if clean else WARNING)

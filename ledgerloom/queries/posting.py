@@ -1,6 +1,7 @@
 """Queries on the batches in the interface: document rules, posting, corrections and archiving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import BATCH
 from ledgerloom.functions.sql import cols
@@ -109,7 +110,7 @@ def list_posted_reversals(spark: SparkSession, folder: str) -> DataFrame:
     batches, files = (scratch_warehouse(spark, folder) for _ in range(2))
     last_stored = batches.ledger().selectExpr("max(line_id)").scalar()
     interface.post_interface_batches(batches, RUN)
-    written = batches.ledger().where("trigger_line_id IS NOT NULL")
+    written = batches.ledger().where(F.col("line_id") > last_stored)
     processed = billing.process_records(files, RUN, files.table("billing_staging"), ledger_code=1)
     files.publish("post_staged_files", processed.changes)
 
@@ -136,9 +137,7 @@ def list_posted_reversals(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     staged_match = "match_line_id + IF(match_staged, line_number - trigger_line_id, 0)"
-    from_batches = described(
-        written.where(written.line_id > last_stored), "INTERFACE", "trigger_line_id", "match_line_id", "false"
-    )
+    from_batches = described(written, "INTERFACE", "trigger_line_id", "match_line_id", "false")
     return from_batches.union(described(processed.reversals, "FILE", "line_number", staged_match, "match_staged"))
 
 

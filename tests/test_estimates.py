@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom import Warehouse
+from ledgerloom.models import card_labels
 from ledgerloom.plans import review
 from ledgerloom.queries import estimates
 from ledgerloom.queries.shared_sql import LINES, fiscal_year
-from ledgerloom.queries.snapshot import FISCAL_YEAR_START, RUN
+from ledgerloom.queries.snapshot import FISCAL_YEAR_START, RUN, Snapshot
 from tests.support.random_tables import HUGE
 from tests.support.tables import connect, line, posted, rows_of
 
@@ -109,3 +110,9 @@ def test_suggestions_ignore_case_and_spacing(spark, tables, examples, label):
     found = {row[0]: row[1:] for row in rows_of(estimates.suggest_card_labels(spark, tables(card_changes=requests)))}
     assert found[unlabelled[0]] == found[unlabelled[1]] == (1, label, label and 1.0)
     assert found[""] == found["42"] == (1, label, label and 0.0)
+
+
+def test_a_term_that_is_rarer_than_one_in_a_million_keeps_a_weight(spark, tables):
+    messages = spark.range(1_100_000).selectExpr("IF(id = 0, 'rare', '') AS error_message", "array('Label') AS labels")
+    model = card_labels.fit(messages, Snapshot(spark, tables()).master)
+    assert rows_of(model, "term", "weight > 0") == [("", False), ("rare", True)]
