@@ -4,7 +4,8 @@
 
 reads ``documents`` and ``benchmark`` from the folder TABLES and writes the sequences to the new
 folder OUTPUT, with a subfolder for each length. Every stage but the last returns the columns of the
-documents that it was given. Odd rows fare as each operator describes.
+documents that it was given, whatever their names, and an empty table stays empty. Texts are
+processed whole. Nulls in columns other than ``doc_id``, ``text`` and ``lang`` make no difference.
 """
 
 import argparse
@@ -29,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop documents without a letter, and those in which no language has half of the words.
 
     The languages are learned from the documents' own ``lang``. If none has one, all with a letter stay.
+    A null or empty text goes; a null ``lang`` or id, or being repeated, costs a row nothing.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
@@ -38,7 +40,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that came before, and drop the documents of which no line is left."""
+    """Cut runs of lines that came before, and drop the documents of which no line is left.
+
+    ``n_chars`` follows a text that is cut. A null or empty text stays, as does a row with a null id.
+    Repeated rows are cut alike.
+    """
     cleaned = lines.remove_repeated_lines(_shielded(docs)).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     changed = cols(text="kept_text", n_chars="IF(n_removed_lines > 0, length(kept_text), row.n_chars)")
     row = cleaned["row"]
@@ -48,18 +54,21 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the least id."""
+    """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the least id.
+
+    One of repeated rows stays. A row without words or with a null id is linked with no other.
+    """
     return near_duplicates.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
     found = decontamination.find_contamination(_shielded(docs), read(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids."""
+    """One row per training sequence, with its token ids. A null or empty text gives the end token alone."""
     return packing.number_sequences(packing.decompose(docs))
 
 
