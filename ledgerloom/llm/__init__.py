@@ -9,9 +9,24 @@ or sampled. Unless it says otherwise:
 * A text is processed whole, however long. A task needs memory for the longest one.
 """
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 # Ship the code with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which Spark by itself would only name."""
+    return spark.sparkContext.broadcast(_WithCode(value))

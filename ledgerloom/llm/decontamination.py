@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import cols, named
+from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import (
     RollingHash,
     Words,
@@ -116,7 +117,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
 
 
 def _scanned(docs: DataFrame, items: DataFrame, width: int, *known_spans: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(WindowSet(items.toArrow(), width))
+    shared = broadcast(docs.sparkSession, WindowSet(items.toArrow(), width))
     return annotate(docs, lambda *columns: shared.value.scan(*columns), _SCHEMA, *known_spans)
 
 

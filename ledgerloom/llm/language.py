@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, mix, owners_of, ranges, runs, struct_of
 from ledgerloom.llm.frames import annotate
 from ledgerloom.llm.samples import SampleBound, draw_sample
@@ -219,6 +220,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one most likely language, which is their kind. A text that is null or has no letter is ``und``,
     with score 0 and no spans. The model is broadcast; it takes 256 KB per language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
     schema = f"lang_pred STRING, lang_score DOUBLE, lang_spans {SPANS}"
     return annotate(docs, lambda texts: label_texts(shared.value, texts), schema, batch_bytes=4 << 20)

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.functions.sql import cols
+from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, owners_of, struct_of
 from ledgerloom.llm.frames import expand
 
@@ -145,7 +146,7 @@ def decompose(docs: DataFrame, tokenizer_file: str | None = None, max_length: in
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8")))
+    encoder = broadcast(docs.sparkSession, Encoder(path.read_text(encoding="utf-8")))
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> pa.StructArray:
         ids, bounds = encoder.value.encode(texts)

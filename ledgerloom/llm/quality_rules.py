@@ -16,8 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import cols, first_label, named
-from ledgerloom.llm.arrays import RollingHash, Texts, Words, byte_set, codes_of, combine, covered, group_sums, mix
-from ledgerloom.llm.arrays import owners_of, struct_of
+from ledgerloom.llm.arrays import (
+    RollingHash,
+    Texts,
+    Words,
+    byte_set,
+    codes_of,
+    combine,
+    covered,
+    group_sums,
+    mix,
+    owners_of,
+    struct_of,
+)
 from ledgerloom.llm.frames import annotate, expand, store
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "emphasis", "symbol", "control")
@@ -162,6 +173,7 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         distances[1, number] = jensen_shannon(counts, reference.word_counts)
     nearest, undefined = distances.sum(axis=0).argmin(axis=0), (words.counts == 0) | (not references)
 
+    langs = pa.array([reference.lang for reference in references], pa.string())
     spaces = np.diff(words.texts.bounds) - group_sums(words.stops - words.starts, words.bounds)
     return struct_of(
         n_words=words.counts,
@@ -169,9 +181,7 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         n_symbols=np.diff(np.searchsorted(np.flatnonzero(words.texts.flags(_SYMBOL_BYTES)), words.texts.bounds)),
         n_dup_lines=_duplicate_lines(words.texts),
         n_repeat_words=_repeated_words(words, codes),
-        nearest_lang=pa.array([reference.lang for reference in references], pa.string()).take(
-            pa.array(nearest, mask=undefined)
-        ),
+        nearest_lang=langs.take(pa.array(nearest, mask=undefined)),
         char_distance=pa.array(distances[0, nearest, rows], mask=undefined),
         word_distance=pa.array(distances[1, nearest, rows], mask=undefined),
     )
