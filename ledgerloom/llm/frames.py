@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import let, named
+from ledgerloom.functions.sql import cols, let, named
 from ledgerloom.llm.arrays import slices_by_size
 from ledgerloom.operators.scale import join_group
 from ledgerloom.sources.scratch import write_through
@@ -77,12 +77,15 @@ def ranked(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*named(**ROW_KEY), "text")
 
 
-def attach(docs: DataFrame, notes: DataFrame, column: str) -> tuple[DataFrame, str]:
-    """Bring a column of ``notes``, whose others are of the row key, to the documents under a spare name."""
-    names = {name: spare_name(docs, f"noted_{name}") for name in notes.columns}
-    key = [name for name in notes.columns if name != column]
-    same = " AND ".join(f"{ROW_KEY[name]} = {names[name]}" for name in key)
-    return docs.join(notes.toDF(*names.values()), F.expr(same), "left").drop(*map(names.get, key)), names[column]
+def attach(docs: DataFrame, notes: DataFrame, column: str, distinct: bool = False) -> tuple[DataFrame, str]:
+    """Bring a column of ``notes`` to the documents by the row key, under a spare name.
+
+    The key is computed before the join, so the texts are shuffled only if the caller goes on to use them.
+    With ``distinct``, one row is kept of those that share a key.
+    """
+    key, name = {spare_name(docs, f"own_{part}"): value for part, value in ROW_KEY.items()}, spare_name(docs, column)
+    noted = docs.withColumns(cols(**key)).join(notes.select(*ROW_KEY, column).toDF(*key, name), list(key), "left")
+    return (noted.dropDuplicates(list(key)) if distinct else noted).drop(*key), name
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.llm.arrays import owners_of, struct_of
-from ledgerloom.llm.frames import ROW_KEY, TEXT, annotate, attach, expand, in_pieces, ranked, spare_name, store
+from ledgerloom.llm.frames import ROW_KEY, TEXT, annotate, attach, expand, in_pieces, ranked, store
 from ledgerloom.llm.pigeonhole import BAND_MASK, Segments, ShingleSets, Similarity, similar_pairs
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.scale import join_group, measure
@@ -192,12 +192,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.
     A text that is null or has no word has no shingles and is linked with nothing. A row with a null
     id is linked with nothing and has a null component. Rows that share an id are judged one by one.
     """
-    similarity = _similarity(width, threshold)
-    docs, leader = attach(docs, _leaders(docs, similarity), "leader")
-    grouped = docs.withColumns(cols(component_id=f"coalesce({leader}.doc_id, doc_id)")).drop(leader)
-    return annotate(
-        grouped, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT"
-    )
+    leaders = _leaders(docs, _similarity(width, threshold))
+    sized = annotate(docs, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT")
+    grouped, leader = attach(sized, leaders, "leader")
+    return grouped.withColumns(cols(component_id=f"coalesce({leader}.doc_id, doc_id)")).drop(leader)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -205,10 +203,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of rows that are equal in both id and text, nulls included, one stays too.
     """
-    docs, leader = attach(docs, _leaders(docs, _similarity(width, threshold)), "leader")
-    key = {spare_name(docs, f"own_{name}"): value for name, value in ROW_KEY.items()}
+    docs, leader = attach(docs, _leaders(docs, _similarity(width, threshold)), "leader", distinct=True)
     leads = " AND ".join(f"{leader}.{name} = {value}" for name, value in ROW_KEY.items())
-    return docs.where(f"({leads}) IS NOT FALSE").withColumns(cols(**key)).dropDuplicates(list(key)).drop(leader, *key)
+    return docs.where(f"({leads}) IS NOT FALSE").drop(leader)
 
 
 def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

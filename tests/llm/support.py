@@ -12,7 +12,7 @@ COMMON_WORDS = {"north": ["the", "of", "and", "to"], "south": ["de", "la", "que"
 ODD_TEXTS = [None, "", " \t\r\n", "x", "123 456 !!!", "naïve 日本語 😀 end \x00", "\n\nline\r\nline\n"]
 
 # Names that the operators use for their own columns, and names that need quoting.
-CLASHING = ["result", "variant", "first", "label", "count", "spans", "line", "row", "noted_doc_id", "a.b c", "n_words"]
+CLASHING = ["result", "variant", "first", "label", "count", "spans", "line", "row", "own_doc_id", "a.b c", "n_words"]
 
 
 def prose(lang, words, seed):
