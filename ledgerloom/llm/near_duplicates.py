@@ -31,6 +31,7 @@ from ledgerloom.operators.scale import join_group, measure
 # Shingles of a block's members, and of the visitors that one task verifies against them.
 BLOCK_SHINGLES = 100_000
 
+_SETS_PER_BUNDLE = 10_000
 _WEIGHT = "size + 50"
 _BAND = f"signature & {BAND_MASK}"
 
@@ -100,7 +101,8 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     subsets = store(expand(sets, partial(_all_subsets, similarity), schema, "set_id"))
     lists = subsets.groupBy("signature").agg(*named(length="count(*)", members="count_if(member)"))
     shared = join_group(subsets, lists.where("length > 1 AND members > 0"), ["signature"])
-    chosen = f"row_number() OVER (PARTITION BY set_id, {_BAND} ORDER BY members DESC, signature) > spare AS chosen"
+    worst_first = f"PARTITION BY set_id, {_BAND} ORDER BY members DESC, signature"
+    chosen = f"row_number() OVER ({worst_first}) > spare AS chosen"
     return store(shared.selectExpr("signature", "length", "set_id", "size", "member", chosen).where("member OR chosen"))
 
 
@@ -114,6 +116,18 @@ def _in_blocks(postings: DataFrame, *apart: str) -> tuple[DataFrame, DataFrame]:
     return blocks, members.join(blocks, "set_id")
 
 
+def _all_visits(postings: DataFrame, hosts: DataFrame, *key: str) -> DataFrame:
+    """A visit from each set to every block among the ``hosts`` of a list that it has chosen.
+
+    Its lists mostly name the same blocks, so they are merged in bundles before any becomes a row.
+    """
+    bundle = named(bundle=f"pmod(block, length DIV {_SETS_PER_BUNDLE} + 1)")
+    bundles = hosts.groupBy(*key, *bundle).agg(*named(blocks="collect_set(block)"))
+    reached = join_group(postings.where("chosen"), bundles, key).groupBy("set_id", "size", "bundle")
+    merged = reached.agg(*named(blocks="array_distinct(flatten(collect_set(blocks)))"))
+    return merged.selectExpr("set_id", "size", "explode(blocks) AS block")
+
+
 def _first_visits(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks, and for each chosen list a visit to the block that holds most of it."""
     blocks, placed = _in_blocks(postings)
@@ -129,8 +143,8 @@ def _remaining_visits(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame
     mixed = shares.agg(*named(main="max(struct(count, group_id)).group_id", groups="count(*)")).where("groups > 1")
     undecided = store(join_group(grouped, mixed, ["signature"]).withColumns(cols(in_main="group_id = main")))
     blocks, placed = _in_blocks(undecided, "in_main")
-    hosts = placed.selectExpr("signature", "block", "explode(array(false, NOT in_main)) AS in_main").distinct()
-    return blocks, join_group(undecided.where("chosen"), hosts, ["signature", "in_main"])
+    hosts = placed.withColumns(cols(in_main="explode(array(false, NOT in_main))"))
+    return blocks, _all_visits(undecided, hosts, "signature", "in_main")
 
 
 def _tiles(sets: DataFrame, blocks: DataFrame, visits: DataFrame) -> GroupedData:
@@ -229,7 +243,7 @@ def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
     sets = _sets(rows)
     postings = _postings(sets, similarity)
     blocks, placed = _in_blocks(postings)
-    visits = join_group(postings.where("chosen"), placed.select("signature", "block").distinct(), ["signature"])
+    visits = _all_visits(postings, placed, "signature")
     found = _tiles(sets.drop("digest"), blocks, visits).applyInArrow(count, "set_id BIGINT, links BIGINT")
     totals = sets.drop("text").join(found.groupBy("set_id").agg(*named(links="sum(links)")), "set_id", "left")
     counted = join_group(rows.drop("text"), totals, ["digest"]).groupBy(*ROW_KEY)

@@ -10,7 +10,7 @@ See Deng, Li, Wen and Feng, "An efficient partition based method for exact set s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -170,7 +170,8 @@ def similar_pairs(
     """
     shingles = ShingleSets.of(texts, similarity.width)
     codes, distinct = codes_of(shingles.hashes)
-    in_probe, spelled = np.zeros(len(distinct), np.bool_), cache(lambda row: similarity.spelled_out(texts[row].as_py()))
+    in_probe = np.zeros(len(distinct), np.bool_)
+    spelled = lru_cache(maxsize=8)(lambda row: similarity.spelled_out(texts[row].as_py()))
     for probe, found in candidates(similarity, shingles, members, probes):
         found = found[(groups[found] != groups[probe]) & (shingles.sizes[found] <= shingles.sizes[probe])]
         if not len(found):
