@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.sql import cols, let, named
 from ledgerloom.llm.arrays import slices_by_size
-from ledgerloom.operators.scale import join_group
+from ledgerloom.operators.scale import join_group, measure
 from ledgerloom.sources.scratch import write_through
 
 # Bytes that are not UTF-8 are read as the replacement character.
@@ -88,6 +88,16 @@ def attach(docs: DataFrame, notes: DataFrame, column: str, distinct: bool = Fals
     return (noted.dropDuplicates(list(key)) if distinct else noted).drop(*key), name
 
 
+def attach_sparse(docs: DataFrame, notes: DataFrame, column: str) -> tuple[DataFrame, str]:
+    """Like :func:`attach`, for notes that most documents lack. Those documents are not shuffled."""
+    measured = measure(notes, store)
+    if measured.is_small:
+        return attach(docs, measured.for_join(), column)
+    concerned, others = measured.sieve(docs, [ROW_KEY["doc_id"]])
+    noted, name = attach(concerned, measured.rows, column)
+    return noted.union(others.withColumn(name, F.lit(None))), name
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files behind them at once.
 

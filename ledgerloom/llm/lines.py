@@ -12,7 +12,7 @@ themselves, so no repeat is missed. Everything here is Spark SQL.
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, let, named
-from ledgerloom.llm.frames import attach, ranked, store, with_first
+from ledgerloom.llm.frames import attach_sparse, ranked, store, with_first
 
 _POSITION = ["doc_id", "variant", "line"]
 _IS_LATER = "struct(doc_id, variant, line) > struct(first.doc_id, first.variant, first.line)"
@@ -81,9 +81,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     lines = _repeated_runs(ranked(docs), min_lines).withColumns(cols(line="explode(sequence(line, line + length - 1))"))
-    docs, removed = attach(
-        docs, store(lines.groupBy("doc_id", "variant").agg(*named(lines="collect_set(line)"))), "lines"
-    )
+    by_document = lines.groupBy("doc_id", "variant").agg(*named(removed="collect_set(line)"))
+    docs, removed = attach_sparse(docs, by_document, "removed")
 
     # Removed lines are numbered among those that count; ``numbers`` finds them among all lines.
     with_blanks = "sequence(IF(get(gone, i - 1) = line - 1, numbers[line - 1], numbers[line]), numbers[line])"

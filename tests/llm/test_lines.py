@@ -3,6 +3,7 @@ import random
 import pytest
 
 from ledgerloom.llm.lines import remove_repeated_lines
+from ledgerloom.operators import scale
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collect, frame
 
@@ -22,7 +23,9 @@ def test_removal_matches_the_definition_where_every_line_is_common(spark, width)
         assert row.n_removed_lines or row.kept_text == row.text
 
 
-def test_blank_lines_repeated_rows_and_null_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [scale.BROADCAST_BYTES, -1], ids=["broadcast", "sieved"])
+def test_blank_lines_repeated_rows_and_null_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scale, "BROADCAST_BYTES", broadcast_bytes)
     first, later = "a\nb\nc", "top\n\na\n\n b\nc\n\nend\n"
     rows = [
         (1, first),
