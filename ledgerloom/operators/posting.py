@@ -127,7 +127,7 @@ def post_stored_batches(lines: DataFrame, history: History, master: MasterData,
     )
     judged = posted.unionByName(others.where("outcome IS NOT NULL"), allowMissingColumns=True)
     judged = documents.with_funds_request_flag(documents.stamp_events(judged))
-    judged = materialize(_coded(judged, master, "(requested OR record_status = 'P' AND old_status <> 'P')"))
+    judged = materialize(_coded(judged, master, "(requested OR funded_status = 'V')"))
 
     reversals = _numbered(batch_suspense_reversals(judged, history, master), history.last_line_id)
     return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
