@@ -11,7 +11,7 @@ from ledgerloom.sources.folders import Folder
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = prepare(spark).sparkContext
+    context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
@@ -26,12 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child()
+    return Folder(spark, shared_folder(prepare(spark))).temporary_child()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where the loss of an executor cannot undo it."""
-    shared_folder(rows.sparkSession)
+    shared_folder(prepare(rows.sparkSession))
     return rows.checkpoint()
 
 
