@@ -100,7 +100,9 @@ class Inbox:
         # By default the source ignores a file that is a week older than the newest it has seen.
         return reader.option("maxFileAge", "36500d").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
 
-    def _waiting(self, spark: SparkSession, hidden: list[str], seen: DataFrame | None, known: DataFrame | None):
+    def _waiting(
+        self, spark: SparkSession, hidden: list[str], seen: DataFrame | None, known: DataFrame | None
+    ) -> DataFrame:
         """The objects still to deal with, whether ``present`` or only in the log, and when their file ``arrived``."""
         listed = spark.read.format("binaryFile").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
         if hidden:
@@ -115,9 +117,8 @@ class Inbox:
         objects = objects.join(last, "file_name", "left").withColumns(cols(loaded="(arrived <= seen_until) IS TRUE"))
         if known is None:
             return objects
-        closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'").selectExpr(
-            "stored_as AS name", "modified_at AS time"
-        )
+        closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'")
+        closed = closed.selectExpr("stored_as AS name", "modified_at AS time")
         return objects.join(closed, F.expr("loaded AND stored_as = name AND modified_at = time"), "left_anti")
 
     def _records(self, spark: SparkSession, names: list[str]) -> DataFrame:
@@ -150,13 +151,11 @@ class Inbox:
         hidden = self.hidden(spark)
         waiting = self._waiting(spark, hidden, seen, known)
         waiting = waiting.where(f"(arrived > {lit(until)}) IS NOT TRUE") if until else waiting
-        faults = {
-            "BAD_NAME": hidden + [name for name in Folder(spark, self.folder).names() if ":" in name], "UNREADABLE": []
-        }
+        with_colon = [name for name in Folder(spark, self.folder).names() if ":" in name]
+        faults = {"BAD_NAME": hidden + with_colon, "UNREADABLE": []}
         while True:
-            objects = _with_problems(waiting, faults).select(
-                "stored_as", "modified_at", "file_name", "problem"
-            ).toArrow()
+            judged = _with_problems(waiting, faults)
+            objects = judged.select("stored_as", "modified_at", "file_name", "problem").toArrow()
             sound = objects.filter(objects["problem"].is_null())
             try:
                 records = self._records(spark, names := sound["stored_as"].to_pylist())
