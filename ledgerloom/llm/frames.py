@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -28,10 +30,18 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Kernel = Callable[..., pa.StructArray]
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would go on holding the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _in_slices(kernel: Kernel, columns: Sequence[pa.Array], limit: int) -> Iterator[pa.StructArray]:
     sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
     for rows in slices_by_size(sizes, limit):
         yield kernel(*(column[rows] for column in columns))
+    _return_free_memory()
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -222,4 +222,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = broadcast(docs.sparkSession, model)
     schema = f"lang_pred STRING, lang_score DOUBLE, lang_spans {SPANS}"
-    return annotate(docs, lambda texts: label_texts(shared.value, texts), schema, batch_bytes=4 << 20)
+    return annotate(docs, lambda texts: label_texts(shared.value, texts), schema, batch_bytes=2 << 20)

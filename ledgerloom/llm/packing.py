@@ -163,7 +163,7 @@ def decompose(docs: DataFrame, tokenizer_file: str | None = None, max_length: in
         )
 
     schema = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, token_ids BINARY"
-    return expand(docs, cut, schema, F.col("doc_id").cast("bigint"), batch_bytes=4 << 20)
+    return expand(docs, cut, schema, F.col("doc_id").cast("bigint"), batch_bytes=2 << 20)
 
 
 def number_sequences(pieces: DataFrame) -> DataFrame:
