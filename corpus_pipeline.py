@@ -40,7 +40,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that came before, and drop the documents of which no line is left.
+    """Cut long lines, common lines and runs of lines that came before, and drop the documents of which no line is left.
 
     ``n_chars`` follows a text that is cut. A null or empty text stays, as does a row with a null id.
     Repeated rows are cut alike.

@@ -1,4 +1,4 @@
-"""Removal of runs of lines that came before, found by winnowing.
+"""Removal of lines that came before: runs of them, found by winnowing, and long or common single ones.
 
 Of every window of consecutive line hashes the least is a fingerprint, the rightmost on a tie
 (Schleimer, Wilkerson and Aiken, 2003). Two copies of a window therefore share a fingerprint. Each
@@ -6,13 +6,17 @@ fingerprint is joined to its first position, and the match is extended over the
 
 A line that many documents have is thus never paired with all its other positions. Where the lines
 around it differ from those at the first position, the windows that are left over are matched among
-themselves, so no repeat is missed. Everything here is Spark SQL.
+themselves, so no repeat is missed.
+
+Headers, footers and license lines are mostly shorter than a window. For those, every line of every
+document is also joined to its own first position. Everything here is Spark SQL.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, let, named
 from ledgerloom.llm.frames import attach_sparse, ranked, store, with_first
+from ledgerloom.operators.scale import join_group
 
 _POSITION = ["doc_id", "variant", "line"]
 _IS_LATER = "struct(doc_id, variant, line) > struct(first.doc_id, first.variant, first.line)"
@@ -23,6 +27,9 @@ def _content(line: str) -> str:
     return rf"btrim({line}, ' \t\r\u000B\u000C')"
 
 
+_CONTENTS = f"filter(transform({_LINES}, raw -> {_content('raw')}), content -> content <> '')"
+
+
 def _leading(conditions: str) -> str:
     """How many of the conditions hold before the first that does not."""
     return f"CAST(array_position(array_append({conditions}, false), false) - 1 AS INT)"
@@ -42,8 +49,7 @@ def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
     candidate = f"struct(line, own AS fingerprint, {side('-', '>=')} AS before, {side('+', '>')} AS after)"
     fills_a_window = f"size(c.before) + 1 + size(c.after) >= {window}"
     selected = f"filter(transform(hashes, (own, line) -> {candidate}), c -> {fills_a_window})"
-    contents = f"filter(transform({_LINES}, raw -> {_content('raw')}), content -> content <> '')"
-    listed = let(selected, hashes=f"transform({contents}, content -> xxhash64(content))")
+    listed = let(selected, hashes=f"transform({_CONTENTS}, content -> xxhash64(content))")
     return texts.selectExpr("doc_id", "variant", f"inline({listed}) AS (line, fingerprint, before, after)")
 
 
@@ -69,18 +75,38 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     return long_enough.where(f"length >= {window}").union(among_themselves.selectExpr(*_POSITION, str(window)))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def _repeated_singly(texts: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """The positions, but for the first, of each line that is long or that many documents have."""
+    key = ["fingerprint", "chars"]
+    contents = texts.selectExpr("doc_id", "variant", f"posexplode({_CONTENTS}) AS (line, content)")
+    lines = store(contents.selectExpr(*_POSITION, "xxhash64(content) AS fingerprint", "length(content) AS chars"))
+    later = store(with_first(lines, key, *_POSITION).where(_IS_LATER))
+
+    long, short = later.where(f"chars >= {min_chars}"), later.where(f"chars < {min_chars}")
+    owners = short.groupBy(*key).agg(*named(documents="1 + count(DISTINCT nullif(doc_id, first.doc_id))"))
+    common = join_group(short, owners.where(f"documents >= {min_documents}"), key)
+    return long.select(*_POSITION).union(common.select(*_POSITION))
+
+
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 20, min_documents: int = 10
+) -> DataFrame:
     """Add ``n_lines``, ``n_removed_lines`` and ``kept_text``, the text without the removed lines.
 
     Lines end at line feeds and are compared without their outer white space. Blank lines do not
     count, and go only between two removed lines. A line is removed if it lies in ``min_lines``
     consecutive lines that also start earlier: in a document with a smaller ``doc_id``, or higher up
-    in its own. Repeated rows get the same result, and different texts of one id are ranked by hash.
+    in its own. A line that came earlier is also removed by itself if it has ``min_chars`` characters
+    or more, or if at least ``min_documents`` different ids in the whole table have it.
+
+    Repeated rows get the same result, and different texts of one id are ranked by hash.
     A null text has no lines and stays null. A row with a null id stays whole and affects no other.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    lines = _repeated_runs(ranked(docs), min_lines).withColumns(cols(line="explode(sequence(line, line + length - 1))"))
+    texts = ranked(docs)
+    in_runs = _repeated_runs(texts, min_lines).withColumns(cols(line="explode(sequence(line, line + length - 1))"))
+    lines = in_runs.select(*_POSITION).union(_repeated_singly(texts, min_chars, min_documents))
     by_document = lines.groupBy("doc_id", "variant").agg(*named(removed="collect_set(line)"))
     docs, removed = attach_sparse(docs, by_document, "removed")
 

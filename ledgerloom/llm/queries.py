@@ -65,7 +65,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that came before."""
+    """Each document's text without the lines that came before: long ones, common ones, and runs of three."""
     cleaned = lines.remove_repeated_lines(documents(spark, folder))
     return cleaned.selectExpr("doc_id", "n_lines", "n_removed_lines", "kept_text AS text")
 

@@ -37,15 +37,20 @@ def content_lines(text):
     return [content for line in (text or "").split("\n") if (content := line.strip(" \t\r\v\f"))]
 
 
-def kept_lines(rows, width):
-    """By id, which must be unique, the lines that no window seen earlier covers."""
+def kept_lines(rows, width, min_chars=20, min_documents=10):
+    """By id, which must be unique, the lines that no window seen earlier covers, less long or common repeats."""
     seen, kept = set(), {}
+    documents = Counter(line for _, text in rows for line in set(content_lines(text)))
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         lines, removed = content_lines(text), set()
         for start, window in enumerate(windows(lines, width)):
             if window in seen:
                 removed.update(range(start, start + width))
             seen.add(window)
+        for place, line in enumerate(lines):
+            if line in seen and (len(line) >= min_chars or documents[line] >= min_documents):
+                removed.add(place)
+            seen.add(line)
         kept[doc_id] = [line for place, line in enumerate(lines) if place not in removed]
     return kept
 

@@ -7,16 +7,19 @@ from ledgerloom.operators import scale
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collect, frame
 
+# No line reaches these, so a run that winnowing misses cannot be hidden by the removal of single lines.
+RUNS_ALONE = {"min_chars": 10**9, "min_documents": 10**9}
 
-@pytest.mark.parametrize("width", [1, 3, 5])
-def test_removal_matches_the_definition_where_every_line_is_common(spark, width):
+
+@pytest.mark.parametrize("width, limits", [(1, RUNS_ALONE), (3, RUNS_ALONE), (5, RUNS_ALONE), (3, {})])
+def test_removal_matches_the_definition_where_every_line_is_common(spark, width, limits):
     rng = random.Random(width)
     lines = ["menu", " menu\r", "home", "é", "", " ", *map(str, range(12 // width - 2))]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(120)]
     long_text = "\n".join(f"line {number % 20_000}" for number in range(50_000))
     rows = list(enumerate([*texts, *ODD_TEXTS, long_text], start=-3))
-    expected = brute_force.kept_lines(rows, width)
-    for row in collect(remove_repeated_lines(frame(spark, rows), width), rows):
+    expected = brute_force.kept_lines(rows, width, **limits)
+    for row in collect(remove_repeated_lines(frame(spark, rows), width, **limits), rows):
         assert brute_force.content_lines(row.kept_text) == expected[row.doc_id]
         assert row.n_lines == len(brute_force.content_lines(row.text))
         assert row.n_removed_lines == row.n_lines - len(expected[row.doc_id])
@@ -41,5 +44,27 @@ def test_blank_lines_repeated_rows_and_null_ids(spark, monkeypatch, broadcast_by
         assert row.kept_text == ("top\n\n\nend\n" if row.text == later else row.text)
 
 
+def test_a_one_line_footer_goes_once_ten_different_documents_have_it(spark):
+    footed = [(number, f"page {number}\nImprint") for number in range(10)]
+    nine = [(number, f"Yes.\npage {number}\nYes.") for number in range(10, 19)]
+    rows = [*footed, *nine, nine[1], (nine[2][0], "Yes."), (None, "Yes.\nImprint")]
+    for row in collect(remove_repeated_lines(frame(spark, rows)), rows):
+        assert row.kept_text == (f"page {row.doc_id}" if row.doc_id in range(1, 10) else row.text)
+
+
+def test_copies_of_one_or_two_long_lines_go(spark):
+    long, other, short = "é" * 20, "a second line of some length", "é" * 19
+    kept = {
+        f"{long}\n{other}": f"{long}\n{other}",
+        long: "",
+        f"top\n {long}\r\n\n{other}\nend": "top\nend",
+        f"{other}!\nbetween\n{other}!": f"{other}!\nbetween",
+        short: short,
+        f"{short} ": f"{short} ",
+    }
+    rows = list(enumerate(kept))
+    assert {row.text: row.kept_text for row in collect(remove_repeated_lines(frame(spark, rows)), rows)} == kept
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(frame(spark, [])).select("kept_text").collect() == []
