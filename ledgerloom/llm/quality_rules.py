@@ -108,20 +108,20 @@ def _tally(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
     return pa.concat_arrays(tallies)
 
 
-def language_references(docs: DataFrame, common_words: int = 30, max_languages: int = 250) -> list[Reference]:
-    """The references of the languages with the most words, counted exactly over all documents of each ``lang``.
+def language_references(docs: DataFrame, common_words: int = 30) -> list[Reference]:
+    """A reference for every ``lang`` that has a word, counted exactly over all its documents.
 
-    Documents with a null ``lang`` count for none. Ties go to the word or language that sorts first.
+    Documents with a null ``lang`` count for none. Ties go to the word that sorts first.
     """
     schema = "lang STRING, kind STRING, term STRING, n BIGINT"
     tallies = expand(docs.where("lang IS NOT NULL"), _tally, schema, F.col("lang").cast("string"), batch_bytes=4 << 20)
     totals = tallies.groupBy("lang", "kind", "term").agg(*named(n="sum(n)"))
     rank = cols(rank="row_number() OVER (PARTITION BY lang, kind ORDER BY n DESC, term)")
     leading = store(totals.withColumns(rank).where(f"rank <= {max(common_words, len(CHARACTER_CLASSES))}"))
-    largest = leading.where("kind = 'total' AND n > 0").orderBy(F.desc("n"), "lang").limit(max_languages)
+    with_words = leading.where("kind = 'total' AND n > 0").select("lang")
 
     counts: dict[str, dict[str, dict[str, int]]] = {}
-    for row in sorted(leading.join(F.broadcast(largest.select("lang")), "lang").collect(), key=lambda row: row.rank):
+    for row in sorted(leading.join(F.broadcast(with_words), "lang").collect(), key=lambda row: row.rank):
         counts.setdefault(row.lang, {}).setdefault(row.kind, {})[row.term] = row.n
     references = []
     for lang, of in sorted(counts.items()):
@@ -158,9 +158,9 @@ def _repeated_words(words: Words, codes: np.ndarray) -> np.ndarray:
 
 
 def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
-    words, rows = Words.of(texts), np.arange(len(texts))
+    words, nearest = Words.of(texts), np.zeros(len(texts), np.int64)
     codes, spellings = codes_of(words.strings())
-    classes, distances = _class_counts(words.texts), np.ones((2, max(len(references), 1), len(texts)))
+    classes, distances = _class_counts(words.texts), np.full((2, len(texts)), np.inf)
 
     known = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
     entries = pc.index_in(_plain(spellings), known).fill_null(-1).to_numpy()[codes]
@@ -169,9 +169,10 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         bins = pc.index_in(known, pa.array(reference.words)).fill_null(len(reference.words)).to_numpy()
         counts = _histograms(text, bins[entries], len(texts), len(reference.word_counts))
         counts[:, -1] = words.counts - counts[:, :-1].sum(axis=1)
-        distances[0, number] = jensen_shannon(classes, reference.class_counts)
-        distances[1, number] = jensen_shannon(counts, reference.word_counts)
-    nearest, undefined = distances.sum(axis=0).argmin(axis=0), (words.counts == 0) | (not references)
+        own = np.stack([jensen_shannon(classes, reference.class_counts), jensen_shannon(counts, reference.word_counts)])
+        closer = own.sum(axis=0) < distances.sum(axis=0)
+        nearest[closer], distances[:, closer] = number, own[:, closer]
+    undefined = (words.counts == 0) | (not references)
 
     langs = pa.array([reference.lang for reference in references], pa.string())
     spaces = np.diff(words.texts.bounds) - group_sums(words.stops - words.starts, words.bounds)
@@ -182,8 +183,8 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         n_dup_lines=_duplicate_lines(words.texts),
         n_repeat_words=_repeated_words(words, codes),
         nearest_lang=langs.take(pa.array(nearest, mask=undefined)),
-        char_distance=pa.array(distances[0, nearest, rows], mask=undefined),
-        word_distance=pa.array(distances[1, nearest, rows], mask=undefined),
+        char_distance=pa.array(distances[0], mask=undefined),
+        word_distance=pa.array(distances[1], mask=undefined),
     )
 
 

@@ -39,6 +39,16 @@ def test_references_count_all_documents_of_a_language(spark):
         assert reference.class_counts[:2].tolist() == [sum(map(test, text)) for test in (str.islower, str.isupper)]
 
 
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark):
+    rows = [(number, prose("north", 400, number), f"north {number}") for number in range(300)]
+    rows.append((300, prose("east", 300, 1), "east"))
+    docs = frame(spark, rows, LABELLED)
+    references = language_references(docs)
+    (row,) = apply_quality_rules(docs.where("lang = 'east'"), references).collect()
+    assert (row.nearest_lang, row.failed_rule) == ("east", None)
+    assert [reference.lang for reference in references] == sorted(lang for _, _, lang in rows)
+
+
 def test_counts_match_their_definition_and_each_rule_catches_its_kind(spark):
     corpus = [(number, prose(lang, 300, number), lang) for number, lang in enumerate([*SYLLABLES] * 10)]
     verdicts = {prose(lang, words, "clean"): None for lang in SYLLABLES for words in (50, 400, 30_000)}
