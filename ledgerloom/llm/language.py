@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, mix, owners_of, ranges, runs, struct_of
-from ledgerloom.llm.frames import annotate
+from ledgerloom.llm.frames import TEXT, annotate
 from ledgerloom.llm.samples import SampleBound, draw_sample
 from ledgerloom.llm.spans import SPANS, spans_of
 
@@ -170,7 +170,9 @@ def fit_language_model(docs: DataFrame, bound: SampleBound = SampleBound(), step
 
     If none of them has a letter, the model knows no language and finds every text undetermined.
     """
-    sample = draw_sample(docs, docs.selectExpr("doc_id", "CAST(lang AS STRING) AS label"), bound)
+    # A language's share may be a single document, which must not go to one without words.
+    lettered = docs.where(rf"{TEXT} RLIKE '\\p{{L}}'")
+    sample = draw_sample(lettered, lettered.selectExpr("doc_id", "CAST(lang AS STRING) AS label"), bound)
     tokens = _Tokens.of(sample["text"].combine_chunks())
     counts = tokens.counts
     labels, languages = codes_of(sample["label"].combine_chunks().take(owners_of(counts)))
@@ -222,4 +224,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = broadcast(docs.sparkSession, model)
     schema = f"lang_pred STRING, lang_score DOUBLE, lang_spans {SPANS}"
-    return annotate(docs, lambda texts: label_texts(shared.value, texts), schema, batch_bytes=2 << 20)
+    # A batch holds several numbers per word and language, so many languages take smaller batches.
+    batch_bytes = (16 << 20) // max(len(model.languages), 8)
+    return annotate(docs, lambda texts: label_texts(shared.value, texts), schema, batch_bytes=batch_bytes)

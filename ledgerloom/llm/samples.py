@@ -10,26 +10,30 @@ from ledgerloom.functions.sql import cols, named
 from ledgerloom.llm.frames import TEXT
 
 _DRAWS = 1 << 48
+# The most that a character takes in UTF-8.
+_CHARACTER_BYTES = 4
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a model is fitted on: documents, bytes of text, and distinct labels."""
+    """The most that a model is fitted on: documents, and bytes of text."""
 
     documents: int = 4000
     text_bytes: int = 8 << 20
-    labels: int = 250
 
 
 def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """``text`` and ``label`` of whole documents, drawn by a hash of their id, the same on every run.
+    """``text`` and ``label`` of documents, drawn by a hash of their id, the same on every run.
 
-    ``labels`` has ``doc_id`` and ``label``. The most frequent labels share the bound equally. A
-    document with a null id, a null label, no text, or more text than a label's share is not drawn.
+    ``labels`` has ``doc_id`` and ``label``. All labels share the bound equally, and it is an error if
+    it has no room for one document of each. A document with a null id, a null label or no text is not
+    drawn. Texts are whole, but if none drawn for a label fits its share, the start of one stands in.
     """
     labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    most = min(bound.labels, bound.documents)
-    sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most).toArrow()
+    room = min(bound.documents, bound.text_bytes // _CHARACTER_BYTES)
+    sizes = labels.groupBy("label").count().limit(room + 1).toArrow()
+    if len(sizes) > room:
+        raise ValueError(f"{bound} has no room for more than {room} labels; pass a larger bound")
     quota, byte_quota = (total // max(len(sizes), 1) for total in (bound.documents, bound.text_bytes))
 
     # Thin each label to about twice its quota, so that no window sees a large label whole.
@@ -42,7 +46,14 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Ta
     turn = cols(turn="row_number() OVER (PARTITION BY label ORDER BY draw, doc_id)")
     drawn = thinned.withColumns(turn).where(f"turn <= {quota}").select("doc_id", "label", "turn")
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("label", "turn")
-    fitting = texts.agg(*named(text=f"min({TEXT})")).where(f"octet_length(text) BETWEEN 1 AND {byte_quota}")
+    fits = f"octet_length(text) <= {byte_quota}"
+    fitting = (
+        texts.agg(*named(text=f"min({TEXT})"))
+        .where("text <> ''")
+        .withColumns(cols(choice=f"row_number() OVER (PARTITION BY label ORDER BY {fits} DESC, turn)"))
+        .where(f"{fits} OR choice = 1")
+        .withColumns(cols(text=f"IF({fits}, text, left(text, {byte_quota // _CHARACTER_BYTES}))"))
+    )
     used = cols(used="sum(octet_length(text)) OVER (PARTITION BY label ORDER BY turn)")
     sample = fitting.withColumns(used).where(f"used <= {byte_quota}").toArrow()
     return sample.sort_by([("label", "ascending"), ("turn", "ascending")]).select(["text", "label"])

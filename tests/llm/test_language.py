@@ -68,3 +68,29 @@ def test_the_sample_keeps_its_bound_and_a_rare_label_on_any_partitioning(spark):
     assert sample["label"].to_pylist().count("rare") == 3 and 20 < len(sample) <= 53
     assert sum(map(len, sample["text"].to_pylist())) <= 2000
     assert sample == draw_sample(docs.repartition(3), docs.drop("text").repartition(5), bound)
+
+
+def test_the_rarest_of_many_languages_are_learned(spark):
+    # Made-up languages, each with three letters of its own.
+    words = {f"lang {n:03}": "".join(chr(0x4E00 + 3 * n + step) for step in range(3)) for n in range(255)}
+    langs = [*words] * 2 + [*words][:250]
+    rows = [(number, f"{words[lang]} " * 10, lang) for number, lang in enumerate(langs)]
+    model = fit_language_model(frame(spark, rows, LABELLED), steps=5)
+    assert model.languages == tuple(words)
+    unseen = frame(spark, [(0, f"{word} " * 4, lang) for lang, word in words.items()], LABELLED)
+    assert all(row.lang_pred == row.lang for row in identify_languages(unseen, model).collect())
+
+
+def test_a_small_share_loses_no_language_to_long_or_wordless_texts(spark):
+    rows = [(0, prose("east", 500, 1), "east"), (1, prose("north", 20, 1), "north")]
+    docs = frame(spark, rows + [(number, "123", "north") for number in range(2, 50)], LABELLED)
+    bound = SampleBound(documents=2, text_bytes=1000)
+    assert fit_language_model(docs, bound, steps=1).languages == ("east", "north")
+    sample = draw_sample(docs, docs.selectExpr("doc_id", "lang AS label"), bound)
+    assert len("".join(sample["text"].to_pylist()).encode()) <= 1000
+
+
+def test_a_bound_without_room_for_every_label_is_an_error(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "'x' AS text", "id AS label")
+    with pytest.raises(ValueError, match="more than 2 labels"):
+        draw_sample(docs, docs.drop("text"), SampleBound(documents=2))
