@@ -11,6 +11,7 @@ and each task adds the one-deletion neighbourhoods for the block of sets that it
    documents are ever listed.
 4. That is done twice. First each set visits only the fullest block of each list, which joins a large
    group of near copies in linear time. Then come all visits that could still join two groups.
+   Where links are counted, no visit can be spared, and all are made in one pass.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.llm.arrays import owners_of, struct_of
 from ledgerloom.llm.frames import ROW_KEY, TEXT, annotate, attach, expand, in_pieces, ranked, store
-from ledgerloom.llm.pigeonhole import BAND_MASK, Segments, ShingleSets, Similarity, similar_pairs
+from ledgerloom.llm.pigeonhole import BAND_MASK, Segments, ShingleSets, Similarity, similar_members, similar_pairs
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.scale import join_group, measure
 
@@ -158,9 +159,12 @@ def _tiles(sets: DataFrame, blocks: DataFrame, visits: DataFrame) -> GroupedData
     return roles.join(sets, "set_id").groupBy(*tile)
 
 
+def _roles(tile: pa.Table) -> list[np.ndarray]:
+    return [np.flatnonzero(tile[role].to_numpy()) for role in ("member", "visitor")]
+
+
 def _pairs_in(similarity: Similarity, tile: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, int]]:
-    roles = (np.flatnonzero(tile[role].to_numpy()) for role in ("member", "visitor"))
-    return similar_pairs(similarity, tile["text"].combine_chunks(), groups, *roles)
+    return similar_pairs(similarity, tile["text"].combine_chunks(), groups, *_roles(tile))
 
 
 def _verified(
@@ -196,6 +200,10 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return store(join_group(grouped, leaders, ["group_id"]).groupBy(*ROW_KEY).agg(*named(leader="min(leader)")))
 
 
+def _sized(docs: DataFrame, width: int) -> DataFrame:
+    return annotate(docs, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT")
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least ``doc_id`` that a chain of links reaches.
 
@@ -207,8 +215,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.
     id is linked with nothing and has a null component. Rows that share an id are judged one by one.
     """
     leaders = _leaders(docs, _similarity(width, threshold))
-    sized = annotate(docs, lambda texts: struct_of(n_shingles=ShingleSets.of(texts, width).sizes), "n_shingles BIGINT")
-    grouped, leader = attach(sized, leaders, "leader")
+    grouped, leader = attach(_sized(docs, width), leaders, "leader")
     return grouped.withColumns(cols(component_id=f"coalesce({leader}.doc_id, doc_id)")).drop(leader)
 
 
@@ -222,30 +229,54 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.where(f"({leads}) IS NOT FALSE").drop(leader)
 
 
-def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Add ``n_links``, the number of other rows with which :func:`group_near_duplicates` links a row directly.
+def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the rows that may be ``linked``, the number of their ``links`` and the ``least_id`` of their group."""
 
-    Copies of a text are counted, not compared. But every link between different texts must be
-    verified, so a group of near copies takes work in its square, spread over many tasks.
-    """
-    similarity = _similarity(width, threshold)
-
-    def count(tile: pa.Table) -> pa.Table:
+    def verify(tile: pa.Table) -> pa.Table:
         ids, copies, links = tile["set_id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        sizes = ShingleSets.of(tile["text"].combine_chunks(), width).sizes
-        for probe, member in _pairs_in(similarity, tile, ids):
-            links[probe] += copies[member]
+        groups = ids.copy()
+        for probe, found, smaller in similar_members(similarity, tile["text"].combine_chunks(), *_roles(tile)):
+            links[probe] += copies[found].sum()
             # A set of the same size finds the link from its own side too.
-            links[member] += copies[probe] * (sizes[member] < sizes[probe])
-        return pa.table({"set_id": ids, "links": links})
+            links[found[smaller]] += copies[probe]
+            if (groups[found] != groups[probe]).any():
+                joined = np.unique(groups[np.append(found, probe)])
+                groups[np.isin(groups, joined)] = joined[0]
+        return pa.table({"high": ids, "low": groups, "links": links}).filter((links > 0) | (groups != ids))
 
     rows = _suspects(docs, similarity)
     sets = _sets(rows)
     postings = _postings(sets, similarity)
     blocks, placed = _in_blocks(postings)
-    visits = _all_visits(postings, placed, "signature")
-    found = _tiles(sets.drop("digest"), blocks, visits).applyInArrow(count, "set_id BIGINT, links BIGINT")
-    totals = sets.drop("text").join(found.groupBy("set_id").agg(*named(links="sum(links)")), "set_id", "left")
-    counted = join_group(rows.drop("text"), totals, ["digest"]).groupBy(*ROW_KEY)
-    docs, links = attach(docs, store(counted.agg(*named(links="max(coalesce(links, 0) + copies - 1)"))), "links")
-    return docs.withColumns(cols(n_links=f"coalesce({links}, 0)")).drop(links)
+    tiles = _tiles(sets.drop("digest"), blocks, _all_visits(postings, placed, "signature"))
+    verified = store(tiles.applyInArrow(verify, "high BIGINT, low BIGINT, links BIGINT"))
+    merges = connected_components(verified.where("high <> low").select("high", "low"))
+    totals = verified.groupBy("high").agg(*named(links="sum(links)"))
+
+    by_digest = (
+        sets.selectExpr("digest", "copies", "set_id AS high")
+        .join(totals, "high", "left")
+        .join(merges, "high", "left")
+        .selectExpr("digest", "coalesce(low, high) AS group_id", "coalesce(links, 0) + copies - 1 AS links")
+    )
+    grouped = store(join_group(rows.select(*ROW_KEY, "digest"), by_digest, ["digest"]).drop("digest"))
+    least = grouped.groupBy("group_id").agg(*named(least_id="min(doc_id)"))
+    by_row = join_group(grouped, least, ["group_id"]).groupBy(*ROW_KEY)
+    return store(by_row.agg(*named(linked="min(struct(least_id, links))")))
+
+
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add ``n_links``, the number of other rows with which :func:`group_near_duplicates` links a row directly.
+
+    Copies of a text are counted, not compared. But every link between different texts must be
+    verified, so a group of near copies takes work in its square, spread over many tasks.
+    """
+    docs, linked = attach(docs, _linked(docs, _similarity(width, threshold)), "linked")
+    return docs.withColumns(cols(n_links=f"coalesce({linked}.links, 0)")).drop(linked)
+
+
+def group_and_count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add the columns of both :func:`group_near_duplicates` and :func:`count_links`, from one pass over the links."""
+    docs, linked = attach(_sized(docs, width), _linked(docs, _similarity(width, threshold)), "linked")
+    results = cols(component_id=f"coalesce({linked}.least_id, doc_id)", n_links=f"coalesce({linked}.links, 0)")
+    return docs.withColumns(results).drop(linked)

@@ -45,6 +45,20 @@ class ShingleSets:
         sizes = np.bincount(text[distinct], minlength=len(texts))
         return cls(hashes[distinct], bounds_of(sizes), sizes)
 
+    @classmethod
+    def numbered(cls, texts: pa.Array, width: int) -> "ShingleSets":
+        """With small numbers in place of hashes. They hold among these texts only, but cannot collide."""
+        words = Words.of(pc.ascii_lower(texts))
+        text, starts, widths = words.shingles(width)
+        (codes, spellings), numbers = codes_of(words.strings()), np.zeros(len(starts), np.int64)
+        for place in range(width):
+            following = np.where(place < widths, codes.take(starts + place, mode="clip") + 1, 0)
+            numbers = codes_of(numbers * (len(spellings) + 1) + following)[0].astype(np.int64)
+        text, numbers = np.divmod(np.sort(text.astype(np.int64) * len(starts) + numbers), len(starts))
+        distinct, _ = runs(text, numbers)
+        sizes = np.bincount(text[distinct], minlength=len(texts))
+        return cls(numbers[distinct], bounds_of(sizes), sizes)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -185,3 +199,21 @@ def similar_pairs(
                 one, other = spelled(probe), spelled(member)
                 if similarity.holds(len(one & other), len(one) + len(other)):
                     yield probe, member
+
+
+def similar_members(
+    similarity: Similarity, texts: pa.Array, members: np.ndarray, probes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each probe with all other similar members of no greater size at once, and which of those are smaller."""
+    shingles, exact = ShingleSets.of(texts, similarity.width), ShingleSets.numbered(texts, similarity.width)
+    in_probe = np.zeros(len(exact.hashes), np.bool_)
+    for probe, found in candidates(similarity, shingles, members, probes):
+        found = found[(found != probe) & (shingles.sizes[found] <= shingles.sizes[probe])]
+        if not len(found):
+            continue
+        own, sizes = exact.hashes[exact.bounds[probe] : exact.bounds[probe + 1]], exact.sizes[found]
+        in_probe[own] = True
+        shared = group_sums(in_probe[exact.hashes[ranges(exact.bounds[found], sizes)]], bounds_of(sizes))
+        in_probe[own] = False
+        found = found[similarity.holds(shared, sizes + len(own))]
+        yield probe, found, shingles.sizes[found] < shingles.sizes[probe]

@@ -108,9 +108,9 @@ def report_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group, where a Jaccard index of 0.85 on four-word shingles is a link."""
-    grouped = near_duplicates.group_near_duplicates(documents(spark, folder), width=4, threshold=0.85)
-    return grouped.select("doc_id", "n_shingles", "component_id")
+    """Each document's group and number of links, where a Jaccard index of 0.85 on four-word shingles is a link."""
+    grouped = near_duplicates.group_and_count_links(documents(spark, folder), width=4, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def predict_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,5 +51,7 @@ links AS (
     GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
     HAVING 100 * count(*) >= 85 * (one.n_shingles + other.n_shingles - count(*))),
 reached AS (
-    SELECT doc_id, doc_id AS origin FROM split UNION SELECT linked, origin FROM reached JOIN links USING (doc_id))
-SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+    SELECT doc_id, doc_id AS origin FROM split UNION SELECT linked, origin FROM reached JOIN links USING (doc_id)),
+counted AS (SELECT doc_id, count(*) AS partners FROM links WHERE linked <> doc_id GROUP BY doc_id)
+SELECT doc_id, n_shingles, min(origin) AS component_id, coalesce(partners, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN counted USING (doc_id) GROUP BY ALL"""

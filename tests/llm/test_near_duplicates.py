@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import near_duplicates
+from ledgerloom.llm import near_duplicates, queries
 from ledgerloom.llm.pigeonhole import ShingleSets, Similarity, candidates
 from tests.llm import brute_force
 from tests.llm.support import collect, frame, prose, with_odd_rows
@@ -61,6 +61,16 @@ def test_link_counts_match_a_comparison_of_all_pairs(spark, monkeypatch):
         assert row.n_links * rows.count((row.doc_id, row.text)) == expected[row.doc_id, row.text]
 
 
+def test_the_query_gives_link_counts_beside_the_groups(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    rows = with_odd_rows(families(seed=4))
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    groups = brute_force.components(rows, 4, 0.85)
+    links = Counter(row for pair in brute_force.links(rows, 4, 0.85) for row in pair)
+    found = queries.group_similar_documents(spark, str(tmp_path)).select("doc_id", "component_id", "n_links").collect()
+    assert Counter(map(tuple, found)) == Counter((row[0], groups[row], links[row] // rows.count(row)) for row in rows)
+
+
 def test_a_large_group_of_near_copies_takes_few_visits_and_leaves_one_row(spark, monkeypatch):
     visits, verified = [], near_duplicates._verified
 
@@ -81,3 +91,4 @@ def test_a_large_group_of_near_copies_takes_few_visits_and_leaves_one_row(spark,
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert near_duplicates.group_near_duplicates(frame(spark, [])).select("component_id").collect() == []
+    assert near_duplicates.group_and_count_links(frame(spark, [])).select("n_links").collect() == []
