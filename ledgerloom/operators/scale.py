@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ledgerloom.functions.sql import cols, named
 from ledgerloom.sources.scratch import materialize
@@ -27,7 +27,7 @@ _ID_LANES = 4096
 def _row_bytes(rows: DataFrame) -> str:
     sizes = [f"{8 * len(rows.columns)}L"]
     for column in rows.schema:
-        if isinstance(column.dataType, StringType | ArrayType | MapType | StructType):
+        if isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
             sizes.append(f"coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)")
     return " + ".join(sizes)
 

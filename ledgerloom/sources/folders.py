@@ -14,6 +14,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
