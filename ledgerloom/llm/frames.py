@@ -44,6 +44,14 @@ def _in_slices(kernel: Kernel, columns: Sequence[pa.Array], limit: int) -> Itera
     _return_free_memory()
 
 
+def batch_slices(batches: Iterable[pa.RecordBatch], by: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that a text or binary column has about ``limit`` bytes in each."""
+    for batch in batches:
+        for rows in slices_by_size(pc.binary_length(batch[by]).fill_null(0).to_numpy(), limit):
+            yield batch[rows]
+        _return_free_memory()
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

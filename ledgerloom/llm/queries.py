@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import is_in, lit, named
 from ledgerloom.llm import (
+    alignment,
     decontamination,
+    filter_audit,
     language,
     lines,
     near_duplicates,
@@ -14,8 +16,11 @@ from ledgerloom.llm import (
     quality_rules,
     secret_scan,
     substrings,
+    token_files,
 )
+from ledgerloom.llm.frames import store
 from ledgerloom.operators.scale import stored_bytes
+from ledgerloom.sources.scratch import scratch_folder
 
 # A quarter of the documents, which the models never learn from.
 HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 4 <=> 2)"
@@ -120,3 +125,27 @@ def predict_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.score_quality(documents(spark, folder), model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "quality_score AS score", "int(quality_score >= 0.7) AS predicted"
     )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how common its links are in the corpus."""
+    pair = alignment.TokenizerPair()
+    encoded = store(alignment.encode_both(documents(spark, folder), pair))
+    scored = alignment.score_alignment(encoded, pair, alignment.count_links(encoded, pair))
+    return scored.selectExpr("* EXCEPT (groups)", "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+
+
+def export_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the token files and a checksum of its ids, as read back from those files."""
+    written = token_files.write_token_files(documents(spark, folder), scratch_folder(spark), end_id=2)
+    return written.read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each step removes in each of the 120 orders of five common filters, and how much was good."""
+    labels = read(spark, folder, "labels").groupBy("doc_id")
+    marks = labels.agg(*named(good="bool_or(quality = 1)", toxic="bool_or(toxic = 1)"))
+    facts = filter_audit.document_facts(documents(spark, folder), "source").join(marks, "doc_id", "left")
+    filters, losses = filter_audit.COMMON_FILTERS, {"good_lost": "good", "toxic_lost": "toxic"}
+    edges = filter_audit.audit_edges(facts, filters, "coalesce(string(source), '')", losses)
+    return filter_audit.steps_by_order(edges, filter_audit.Lattice(list(filters))).drop("filter")

@@ -55,3 +55,38 @@ reached AS (
 counted AS (SELECT doc_id, count(*) AS partners FROM links WHERE linked <> doc_id GROUP BY doc_id)
 SELECT doc_id, n_shingles, min(origin) AS component_id, coalesce(partners, 0) AS n_links
 FROM sizes JOIN reached USING (doc_id) LEFT JOIN counted USING (doc_id) GROUP BY ALL"""
+
+FILTER_STEPS = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '{_WORD}') AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, list_filter([
+        CASE WHEN len(words) < 50 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' END,
+        CASE WHEN 100 * length(regexp_replace(whole, '[^A-Z]+', '', 'g')) > 5 * length(whole) THEN 'C' END,
+        CASE WHEN regexp_matches(whole, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY whole) THEN 'E' END
+    ], lambda name: name IS NOT NULL) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)),
+kinds AS (SELECT part, failed, quality, toxic, count(*) AS documents FROM judged GROUP BY ALL),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS name),
+steps AS (
+    SELECT [a.name, b.name, c.name, d.name, e.name] AS names, step::INT AS step
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
+    WHERE list_unique(names) = 5),
+fates AS (
+    SELECT *, names[step] AS name,
+        coalesce(list_min(list_transform(failed, lambda f: list_position(names, f))), 6) AS gone
+    FROM kinds, steps),
+counted AS (
+    SELECT part, array_to_string(names, '') AS filter_order, step, name,
+        sum(if(gone > step, documents, 0))::BIGINT AS kept,
+        sum(if(gone = step, documents, 0))::BIGINT AS removed,
+        sum(if(gone < step AND list_contains(failed, name), documents, 0))::BIGINT AS redundant,
+        sum(if(failed = [name], documents, 0))::BIGINT AS unique_fails,
+        sum(if(gone = step AND quality = 1, documents, 0))::BIGINT AS good_lost,
+        sum(if(gone = step AND toxic = 1, documents, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (name), (sum(removed) OVER (PARTITION BY part, name))::BIGINT AS shapley FROM counted"""
