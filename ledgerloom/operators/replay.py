@@ -6,33 +6,27 @@ depends on order, but only within a document in which something fails. So:
 1. Every line is tested in parallel against a snapshot in which all lines are live.
 2. A document whose least margin exceeds all that its other lines could take away is settled by
    that, as is one in which no test follows a failure. Only the rest take turns, each as a *chain*.
-3. A long chain is cut into *stretches* that run in parallel on assumed opening balances. Each
-   notes the range of openings for which its verdicts hold, and runs again only if the true one
-   lies outside. A chain of k stretches takes at most 3k runs, even if it hovers at its limit.
+3. ``turns`` folds each chain in order, and a long one in stretches that run in parallel.
 """
 
-from functools import partial
-from itertools import count
-
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.functions.lines import BALANCE_KEY, BATCH, COUNTED_AMOUNT, SIGNED_AMOUNT, obligation_feeder
-from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, is_in, lit, named, present
+from ledgerloom.functions.sql import cols, composite_key, is_in, lit, named, present
 from ledgerloom.operators import turns
-from ledgerloom.operators.balances import Balances, Pool, Rule, contributions, figures, rules
+from ledgerloom.operators.balances import Balances, Rule, contributions, figures, rules
 from ledgerloom.operators.history import History
 from ledgerloom.operators.line_checks import validate_lines
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
-from ledgerloom.operators.scale import Measured, measure, running_count
+from ledgerloom.operators.scale import Measured, measure
 from ledgerloom.operators.suspense import IS_CLEARING
 from ledgerloom.settings import Codes
-from ledgerloom.sources.scratch import materialize, scratch_folder, write_through
-from ledgerloom.sources.tables import BLOCK_BITS
+from ledgerloom.sources.scratch import materialize
 
-STRETCH_LINES = 50_000
+STRETCH_LINES = 20_000
 
-_STRETCH = ["chain", "stretch"]
+# A pool that a failing line lowers, and that only its file's closing reads.
+_YEAR_POOL = "string(can_fy)"
 _READ_BY_RULES = (
     *BATCH,
     *BALANCE_KEY,
@@ -56,42 +50,63 @@ def _status_if_clean(codes: Codes) -> str:
     return f"IF({self_contained} OR batch_number = {lit(codes.trusted_feeder)}, 'V', 'N')"
 
 
-def _cents(amount: str) -> str:
-    return f"CAST({amount} * 100 AS DECIMAL(38,0))"
-
-
-def _moves(codes: Codes, live: str = "true") -> str:
-    moves = ", ".join(f"struct({pool} AS pool, {_cents(amount)} AS cents)" for pool, amount in contributions(codes))
+def _moves(entries: list[tuple[str, str]], live: str = "true") -> str:
+    moves = ", ".join(f"struct({pool} AS pool, CAST({amount} AS {turns.AMOUNT}) AS amount)" for pool, amount in entries)
     return f"filter(array({moves}), m -> {live} AND m.pool IS NOT NULL)"
 
 
 def _test(rule: Rule, codes: Codes) -> str:
     """A rule as data: its margin in the snapshot and the pools that raise and lower it."""
-
-    def names(pools: list[Pool]) -> str:
-        return present(*(pool.name for pool in pools)) if pools else NO_STRINGS
-
     available, *claimed = (figures(codes)[name] for name in rule.figures)
     plus = [*available.plus, *(pool for figure in claimed for pool in figure.minus)]
     minus = [*available.minus, *(pool for figure in claimed for pool in figure.plus)]
-    return f"""IF(clean AND {rule.applies}, struct(
-        {lit(rule.code)} AS code, {_cents(rule.margin)} AS margin,
-        struct({names(plus)} AS plus, {names(minus)} AS `minus`) AS pools,
-        {rule.exact} AS exact, {rule.final} AS final), NULL)"""
-
-
-def _step(codes: Codes, reversal_moves: str = "CAST(array() AS ARRAY<INT>)") -> str:
-    """All that ``turns.Passage`` needs to know about a line."""
-    tests = present(*(_test(rule, codes) for rule in rules(codes).values()))
-    parts = [
-        "can_fy, tcode",
-        f"IF(clean, {_status_if_clean(codes)}, 'E') AS status",
-        f"{_cents(COUNTED_AMOUNT)} AS counted",
-        _moves(codes, live="record_status = 'N'") + " AS moves",
-        f"{tests} AS tests",
-        f"{reversal_moves} AS reversal_moves",
-    ]
-    return f"struct({', '.join(parts)})"
+    signed = ((pool, sign) for sign, pools in ((1, plus), (-1, minus)) for pool in pools)
+    reads = ", ".join(f"struct({pool.name} AS pool, {sign} AS sign)" for pool, sign in signed)
+    return f"""IF(clean AND {rule.applies}, struct({lit(rule.code)}, CAST({rule.margin} AS {turns.AMOUNT}),
+        filter(array({reads}), r -> r.pool IS NOT NULL), {rule.exact}, {rule.final}), NULL)"""
+
+
+def _line_steps(lines: DataFrame, codes: Codes) -> DataFrame:
+    """The turns of the lines that are tested or invalid. No other line moves a balance of its own file."""
+    return turns.as_steps(
+        lines.where("tested OR NOT clean"),
+        line_id="line_id",
+        file_name="file_name",
+        invalid="NOT clean",
+        tests=present(*(_test(rule, codes) for rule in rules(codes).values())),
+        moves=_moves([*contributions(codes), (_YEAR_POOL, "1")], live="record_status = 'N'"),
+    )
+
+
+def _closing_steps(lines: DataFrame, codes: Codes) -> DataFrame:
+    """For each file of a chain, what each year without an invalid line would post, reversals included.
+
+    The lines are summed first, so a closing grows with the accounts that are charged, not with the lines.
+    """
+    file, posts = ["chain", "file_name"], _moves(contributions(codes), live="clean")
+    if "reversal_moves" in lines.columns:
+        posts += " || coalesce(reversal_moves, array())"
+    year_facts = {"line_id": "max(line_id)", "clean": "bool_and(clean)", "has_new": "bool_or(has_new)"}
+    spread = {"lowest_tcode": "min(lowest_tcode)", "lowest_sum": "min(lowest_sum)", "highest_sum": "max(highest_sum)"}
+    tcode_sum = "sum(counted) OVER (PARTITION BY chain, file_name, tcode)"
+    has_failed = f"struct(NULL, 0, array(struct({_YEAR_POOL}, 1)), false, true)"
+    year = f"IF(clean, struct({has_failed} AS test, struct(has_new, lowest_tcode, moves) AS posting), NULL)"
+    files = (
+        lines.withColumns(cols(has_new=f"{_status_if_clean(codes)} = 'N'"))
+        .selectExpr("*", f"posexplode_outer({posts}) AS (nth, move)")
+        .groupBy(*file, "can_fy", "tcode", "move.pool")
+        .agg(*named(moved="sum(move.amount)", counted=f"sum(IF(nth > 0, 0, {COUNTED_AMOUNT}))", **year_facts))
+        .repartition(*file)
+        .withColumns(cols(lowest_tcode="tcode", lowest_sum=tcode_sum, highest_sum=tcode_sum))
+        .groupBy(*file, "can_fy", "pool")
+        .agg(*named(moved="sum(moved)", **year_facts, **spread))
+        .groupBy(*file, "can_fy")
+        .agg(*named(moves="collect_list(nvl2(pool, struct(pool, moved), NULL))", **year_facts, **spread))
+        .groupBy(*file)
+        .agg(*named(line_id="max(line_id)", uneven="min(lowest_sum) < max(highest_sum)", years=f"collect_list({year})"))
+    )
+    closing = "struct(uneven, years.posting)"
+    return turns.as_steps(files, line_id="line_id", closing=closing, file_name="file_name", tests="years.test")
 
 
 def _well_funded(codes: Codes, in_sequence: bool) -> str:
@@ -111,41 +126,6 @@ def _well_funded(codes: Codes, in_sequence: bool) -> str:
     return f"({funded}) IS NOT FALSE AND ({obligated}) IS NOT FALSE"
 
 
-def _take_turns(steps: DataFrame, codes: Codes) -> DataFrame:
-    ordered = steps.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "line_id")
-    return ordered.mapInArrow(partial(turns.take_turns, one_sided=codes.one_sided), from_arrow_schema(turns.RESULTS))
-
-
-def _take_turns_in_stretches(steps: DataFrame, codes: Codes, stretch_lines: int) -> DataFrame:
-    """Each pass reads only the range of stretches that it runs again, and adds only their results to a log."""
-    placed = steps.withColumns(cols(block=f"shiftright(line_id, {BLOCK_BITS})", ordinal="line_id"))
-    cut = running_count(placed, "turn", per=["chain"]).withColumns(cols(stretch=f"(turn - 1) DIV {stretch_lines}"))
-    stretches = write_through(
-        cut.select(*steps.columns).repartitionByRange("stretch", "chain").sortWithinPartitions("stretch")
-    )
-    spark, folder = steps.sparkSession, f"{scratch_folder(steps.sparkSession)}/results"
-    correct = partial(turns.correct_openings, one_sided=codes.one_sided)
-    due = stretches
-    for number in count():
-        results = _take_turns(due, codes).withColumns(
-            cols(attempt=lit(number), kind="nvl2(summary, 'summary', 'line')")
-        )
-        results.write.mode("append").partitionBy("kind").parquet(folder)
-        log = spark.read.schema(results.schema).parquet(folder)
-        last = named(attempt="max(attempt)", summary="max_by(summary, attempt)")
-        summaries = log.where("kind = 'summary'").groupBy(*_STRETCH).agg(*last)
-        ordered = summaries.repartition("chain").sortWithinPartitions(*_STRETCH)
-        openings = measure(
-            ordered.mapInArrow(correct, from_arrow_schema(turns.OPENINGS)), low="min(stretch)", high="max(stretch)"
-        )
-        if not openings.count:
-            final = log.where("kind = 'line'").join(summaries, [*_STRETCH, "attempt"], "left_semi")
-            return final.drop("attempt", "kind")
-        in_range = stretches.where("stretch BETWEEN {low} AND {high}".format(**openings.figures))
-        again = in_range.join(openings.for_join(openings.rows.select(*_STRETCH)), _STRETCH, "left_semi")
-        due = again.unionByName(openings.rows, allowMissingColumns=True)
-
-
 class Replay:
     """The line checks of the new lines among ``lines``, in ``line_id`` order.
 
@@ -163,7 +143,8 @@ class Replay:
         in_sequence: bool = False,
         stretch_lines: int = STRETCH_LINES,
     ):
-        self._lines, self._codes, self._stretch_lines = lines, master.codes, stretch_lines
+        self._lines, self._codes = lines, master.codes
+        self._in_sequence, self._stretch_lines = in_sequence, stretch_lines
         every_rule = rules(master.codes).values()
         names = list(figures(master.codes))
         if in_sequence:
@@ -205,29 +186,23 @@ class Replay:
         chained = self._chains.attach(self._snapshot, self._chains.rows, ["chain"], spread_by="line_id")
         self.contested = chained.where(matters)
 
-    def _balance_failures(self, contested: DataFrame, step: str) -> DataFrame:
+    def _balance_failures(self, contested: DataFrame) -> DataFrame:
         def steps(where: str) -> DataFrame:
-            return contested.where(where).selectExpr(
-                "chain",
-                "CAST(NULL AS BIGINT) AS stretch",
-                "line_id",
-                "file_name",
-                f"{step} AS step",
-                "CAST(NULL AS BINARY) AS opening",
-            )
+            lines = _line_steps(contested.where(where), self._codes)
+            return lines.union(_closing_steps(contested.where(where), self._codes)) if self._in_sequence else lines
 
-        results = _take_turns(steps(f"length <= {self._stretch_lines}"), self._codes)
+        results = turns.take_turns(steps(f"length <= {self._stretch_lines}"), self._codes)
         if self._chains.figures["longest"] > self._stretch_lines:
-            long_chains = steps(f"length > {self._stretch_lines}")
-            results = results.unionByName(_take_turns_in_stretches(long_chains, self._codes, self._stretch_lines))
-        return results.where("earned IS NOT NULL").select("line_id", "earned", "chain")
+            long_chains = materialize(steps(f"length > {self._stretch_lines}"))
+            results = results.unionByName(turns.take_turns_in_stretches(long_chains, self._codes, self._stretch_lines))
+        return results
 
     def failures(self) -> Measured:
         """The ``line_id`` and ``earned`` errors of each line that fails, and its ``chain`` if order decided that."""
         invalid = self._snapshot.where("record_status = 'N' AND NOT clean").selectExpr(
-            "line_id", "split(line_errors, ',') AS earned", "NULL AS chain"
+            "line_id", "split(line_errors, ',') AS earned", "string(NULL) AS chain"
         )
-        return measure(self._balance_failures(self.contested, _step(self._codes)).unionByName(invalid))
+        return measure(self._balance_failures(self.contested).unionByName(invalid) if self._chains.count else invalid)
 
     def revise(self, failures: Measured, reversals: Measured) -> Measured | None:
         """The failures if each suspense reversal is booked when its trigger posts; None if they are the same.
@@ -236,11 +211,12 @@ class Replay:
         """
         if not (reversals.count and self._chains.figures["any_clears"]):
             return None
-        moves = reversals.rows.selectExpr("trigger_line_id AS line_id", f"{_moves(self._codes)} AS reversal_moves")
+        booked = _moves(contributions(self._codes))
+        moves = reversals.rows.selectExpr("trigger_line_id AS line_id", f"{booked} AS reversal_moves")
         affected = self.contested.where("clears").join(reversals.for_join(moves), "line_id", "left")
         clearing = self._chains.rows.where("clears")
         others = self._chains.attach(failures.rows, clearing, ["chain"], "left_anti", spread_by="line_id")
-        revised = measure(others.unionByName(self._balance_failures(affected, _step(self._codes, "reversal_moves"))))
+        revised = measure(others.unionByName(self._balance_failures(affected)))
         unchanged = revised.count == failures.count and revised.rows.join(
             failures.for_join(), ["line_id", "earned"], "left_anti"
         ).isEmpty()

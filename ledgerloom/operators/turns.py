@@ -1,188 +1,226 @@
-"""The one step of posting that is sequential: letting a document's lines take turns.
+"""The one part of posting that is sequential: a document's lines taking turns, as a fold in Spark SQL.
 
-Spark works out each line's tests and sorts the lines; this streams over them inside a task and
-keeps only running totals. Amounts are whole cents. See ``replay`` for the job around it.
+The *steps* of a *chain* are rows with the columns of ``STEP_SCHEMA``:
+
+* A line's turn has the ``tests`` of its rules, each with its margin in a snapshot in which all lines
+  are live and the pools that it ``reads``. If one breaks or the line is ``invalid``, its ``moves``
+  leave their pools for the rest of its file.
+* A file's ``closing`` has the ``years`` that it could post and, for each, a test that breaks if a
+  line of that year has failed. What it posts counts for all later files.
+
+A long chain is cut into *stretches*, which are folded side by side on assumed opening books. Each
+notes the margins that came closest to another verdict, and is folded again only if its true
+opening would tip one of them. No row ever holds more than one stretch.
 """
 
-import pickle
-import sys
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from copy import deepcopy
-from itertools import batched, groupby, islice
-from math import inf
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
-
-# Ship this module with each task, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STRETCH = [("chain", pa.string()), ("stretch", pa.int64())]
-OPENINGS = pa.schema([*_STRETCH, ("opening", pa.binary())])
-RESULTS = pa.schema([*_STRETCH, ("summary", pa.binary()), ("line_id", pa.int64()), ("earned", pa.list_(pa.string()))])
-
-
-class Books:
-    """How far one document's pools have moved from the snapshot that its lines were tested on."""
-
-    _TOTALS = ("posted", "withdrawn", "pending", "statuses", "tcode_sums")
-
-    def __init__(self, file_name: str | None = None):
-        self.file_name = file_name
-        self.posted, self.withdrawn, self.pending, self.statuses, self.tcode_sums = (Counter() for _ in self._TOTALS)
-
-    def add(self, other: "Books") -> None:
-        self.file_name = other.file_name
-        for name in self._TOTALS:
-            getattr(self, name).update(getattr(other, name))
-
-    def turn_to(self, file_name: str, one_sided: Sequence[str]) -> None:
-        """Keep what the document rules will let the file before post: its clean years, if it adds up."""
-        if file_name == self.file_name:
-            return
-        failed_years = {year for year, _, status in self.statuses if status == "E"}
-        clean = [(tcode, status) for year, tcode, status in self.statuses if year not in failed_years]
-        uneven = len(set(self.tcode_sums.values())) > 1
-        if not (uneven and any(status == "N" for _, status in clean) and min(clean)[0] not in one_sided):
-            for (year, pool), cents in self.pending.items():
-                if year not in failed_years:
-                    self.posted[pool] += cents
-        self.file_name = file_name
-        for name in self._TOTALS[1:]:
-            getattr(self, name).clear()
-
-    def shift(self, plus: Sequence[str], minus: Sequence[str]) -> int:
-        """How far a margin has moved that the first pools raise and the second lower."""
-        posted, withdrawn = self.posted.get, self.withdrawn.get
-        return sum(posted(p, 0) - withdrawn(p, 0) for p in plus) - sum(posted(p, 0) - withdrawn(p, 0) for p in minus)
-
-
-class Passage:
-    """What some consecutive lines add to the books, and the ``limits`` on their opening within which that holds.
-
-    A stretch has one passage for its first file, which may have begun before it, and one for the rest.
-    """
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.functions.sql import cols, is_in, let, lit, named
+from ledgerloom.operators.scale import join_group, measure, running_count
+from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import scratch_folder, write_through
+from ledgerloom.sources.tables import BLOCK_BITS
+
+# Sums of this type keep it, as the state of a fold must.
+AMOUNT = "DECIMAL(38,2)"
+MOVES = f"ARRAY<STRUCT<pool STRING, amount {AMOUNT}>>"
+READS = "ARRAY<STRUCT<pool STRING, sign INT>>"
+STEP_SCHEMA = {
+    "line_id": "BIGINT",
+    "closing": f"STRUCT<uneven BOOLEAN, years ARRAY<STRUCT<has_new BOOLEAN, lowest_tcode STRING, moves {MOVES}>>>",
+    "file_name": "STRING",
+    "invalid": "BOOLEAN",
+    "tests": f"ARRAY<STRUCT<code STRING, margin {AMOUNT}, reads {READS}, exact BOOLEAN, final BOOLEAN>>",
+    "moves": MOVES,
+}
+
+_STRETCH = ["chain", "stretch"]
+_NO_SHIFTS = f"CAST(map() AS MAP<STRING, {AMOUNT}>)"
+_NO_MARGINS = f"CAST(array() AS ARRAY<ARRAY<{AMOUNT}>>)"
+# How far the pools have moved from the snapshot: by what earlier files posted, and by what this one has lost.
+_EMPTY_BOOKS = f"struct({_NO_SHIFTS} AS posted, {_NO_SHIFTS} AS withdrawn)"
+# Appending copies a list, so margins are gathered this many steps at a time.
+_CHUNK = 128
+
+
+def as_steps(rows: DataFrame, **values: str) -> DataFrame:
+    """Select ``chain`` and a step, which is null where no value is given."""
+    step = {name: f"CAST({values.get(name, 'NULL')} AS {sql_type})" for name, sql_type in STEP_SCHEMA.items()}
+    return rows.select("chain", *named(**step))
+
+
+def _combined(shifts: str, operator: str, others: str) -> str:
+    return f"map_zip_with({shifts}, {others}, (pool, one, other) -> coalesce(one, 0) {operator} coalesce(other, 0))"
+
+
+def _shifted(margin: str, reads: str, books: str, same_file: str = "true") -> str:
+    moved = f"coalesce({books}.posted[r.pool], 0) + IF({same_file}, coalesce({books}.withdrawn[r.pool], 0), 0)"
+    return f"aggregate({reads}, CAST({margin} AS {AMOUNT}), (shifted, r) -> shifted + r.sign * ({moved}))"
+
+
+def _side(margin: str, exact: str) -> str:
+    """0 where a test passes, else the sign of its margin. An exact test refuses a null one."""
+    return f"CASE WHEN {margin} < 0 THEN -1 WHEN {exact} AND NOT {margin} <=> 0 THEN 1 ELSE 0 END"
 
-    def __init__(self, file_name: str):
-        self.first_file, self.added, self.limits = file_name, Books(file_name), {}
-
-    def holds_from(self, opening: Books) -> bool:
-        return all(low <= opening.shift(*pools) <= high for pools, (low, high) in self.limits.items())
-
-    def _breaks(self, opening: Books, margin: int, pools: tuple, exact: bool) -> bool:
-        """Judge one test, and narrow the limits to the openings that give the same verdict."""
-        assumed, needed = opening.shift(*pools), -margin - self.added.shift(*pools)
-        low, high = self.limits.get(pools, (-inf, inf))
-        if assumed < needed:
-            high = min(high, needed - 1)
-        elif exact and assumed == needed:
-            low = high = needed
-        else:
-            low = max(low, needed + exact)
-        self.limits[pools] = low, high
-        return assumed != needed if exact else assumed < needed
-
-    def take_turn(self, opening: Books, step: tuple) -> list[str]:
-        """Book the next line and return the balance errors that it earns."""
-        year, tcode, status, counted, moves, tests, reversal_moves = step
-        earned, books = [], self.added
-        for code, margin, pools, exact, final in tests:
-            # A line that has just failed another rule no longer counts toward the net.
-            gone = moves[0][1] if exact and earned else 0
-            if exact if margin is None else self._breaks(opening, margin - gone, pools, exact):
-                earned.append(code)
-                if final:
-                    break
-        status = "E" if earned else status
-        books.statuses[year, tcode, status] += 1
-        books.tcode_sums[tcode] += counted
-        if status == "E":
-            for pool, cents in moves:
-                books.withdrawn[pool] += cents
-        else:
-            for pool, cents in moves + (reversal_moves or ()):
-                books.pending[year, pool] += cents
-        return earned
-
-
-def _values(column: pa.Array) -> list:
-    """A nested column as tuples and whole numbers, converted one child column at a time."""
-    if pa.types.is_struct(column.type):
-        return list(zip(*map(_values, column.flatten())))
-    if pa.types.is_list(column.type):
-        items = iter(_values(column.flatten()))
-        return [tuple(islice(items, length)) for length in column.value_lengths().fill_null(0).to_numpy()]
-    if pa.types.is_decimal(column.type):
-        return [digits and int(digits) for digits in _values(column.cast(pa.string()))]
-    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
-
-
-def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(_values(batch[column]) for column in columns))
-
-
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(chunk), schema) for chunk in batched(rows, 10_000))
-
-
-def take_turns(batches: Iterable[pa.RecordBatch], one_sided: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The lines that break a rule, and a summary of each numbered stretch.
-
-    Rows come sorted by chain, stretch and turn. A stretch's first may bring its opening instead of a line.
-    """
 
-    def results() -> Iterator[dict]:
-        steps = _rows(batches, "chain", "stretch", "opening", "line_id", "file_name", "step")
-        for (chain, stretch), rows in groupby(steps, itemgetter(0, 1)):
-            books, certain, passages = Books(), False, []
-            for _, _, opening, line_id, file_name, step in rows:
-                if opening is not None:
-                    vars(books).update((given := pickle.loads(opening))["books"])
-                    certain = given["certain"]
-                    continue
-                if len(passages) < 2 and not any(passage.first_file == file_name for passage in passages):
-                    for passage in passages:
-                        books.add(passage.added)
-                    books.turn_to(file_name, one_sided)
-                    passages.append(Passage(file_name))
-                passages[-1].added.turn_to(file_name, one_sided)
-                if earned := passages[-1].take_turn(books, step):
-                    yield {"chain": chain, "stretch": stretch, "line_id": line_id, "earned": earned}
-            if stretch is not None:
-                saved = [(passage.first_file, vars(passage.added), passage.limits) for passage in passages]
-                yield {"chain": chain, "stretch": stretch, "summary": pickle.dumps((certain, saved))}
-
-    return _batches(results(), RESULTS)
-
-
-def correct_openings(batches: Iterable[pa.RecordBatch], one_sided: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Stretches whose verdicts do not hold for what those before them add up to, each with that as its opening.
-
-    The first of a chain gets its true opening, and later ones a guess. No more run again than twice
-    as many as the last pass has settled, so k stretches take at most 3k runs however the guesses fare.
+def _booked(books: str, codes: Codes) -> str:
+    """The books after a ``step`` whose tests have found these ``margins``.
+
+    A file posts its clean years, unless its transaction codes add up unevenly where that is checked.
+    """
+    sides = f"zip_with(step.tests, margins, (test, margin) -> {_side('margin', 'test.exact')})"
+    one_sided = is_in("array_min(years.lowest_tcode)", codes.one_sided)
+    refused = f"step.closing.uneven AND array_contains(years.has_new, true) AND NOT {one_sided}"
+    with_year = _combined("sums", "+", "map_from_entries(year.moves)")
+    posted = let(
+        f"IF({refused}, {books}.posted, aggregate(years, {books}.posted, (sums, year) -> {with_year}))",
+        years="filter(step.closing.years, (year, n) -> margins[n] >= 0)",
+    )
+    withdrawn = _combined(f"{books}.withdrawn", "-", "map_from_entries(step.moves)")
+    return f"""CASE WHEN step.closing IS NOT NULL THEN struct({posted} AS posted, {_NO_SHIFTS} AS withdrawn)
+        WHEN step.invalid OR exists({sides}, side -> side <> 0)
+            THEN struct({books}.posted AS posted, {withdrawn} AS withdrawn)
+        ELSE {books} END"""
+
+
+def _fold(opening: str, codes: Codes) -> str:
+    """The ``books`` after all ``steps``, and the ``log`` of the margins that each step has found."""
+    turn = let(
+        f"struct({_booked('so_far.books', codes)} AS books, so_far.log || array(margins) AS log)",
+        margins=f"transform(step.tests, test -> {_shifted('test.margin', 'test.reads', 'so_far.books')})",
+    )
+    chunk = f"""aggregate(slice(steps, place, {_CHUNK}), struct(done.books AS books, {_NO_MARGINS} AS log),
+        (so_far, step) -> {turn}, taken -> struct(taken.books AS books, done.log || taken.log AS log))"""
+    start = f"struct({opening} AS books, {_NO_MARGINS} AS log)"
+    return f"aggregate(sequence(1, size(steps), {_CHUNK}), {start}, (done, place) -> {chunk})"
+
+
+def _verdicts() -> str:
+    """A ``step``'s tests with their ``margins`` and sides. A line that has broken one no longer counts toward a net."""
+    margin = "margins[n] - IF(test.exact AND array_min(slice(margins, 1, n)) < 0, get(step.moves, 0).amount, 0)"
+    verdict = f"struct(test AS test, {margin} AS margin, {_side(f'({margin})', 'test.exact')} AS side)"
+    return f"transform(step.tests, (test, n) -> {verdict})"
+
+
+def _failures(log: str) -> str:
+    """The lines among ``steps`` that break a test, with the codes that they earn up to the first final one."""
+    earned = let(
+        "filter(broken, (b, n) -> NOT array_contains(slice(broken.final, 1, n), true)).code",
+        broken=f"filter({_verdicts()}, verdict -> verdict.side <> 0 AND step.closing IS NULL).test",
+    )
+    lines = f"zip_with(steps, {log}, (step, margins) -> struct(step.line_id AS line_id, {earned} AS earned))"
+    return f"filter({lines}, line -> size(line.earned) > 0)"
+
+
+def _limits() -> str:
+    """Of the margins that read the same pools, the closest to zero on each side, net of the assumed ``opening``.
+
+    Only those of a stretch's first file name it, since no later file sees what was withdrawn before.
     """
+    reading = """struct(
+        struct(IF(step.file_name = steps[0].file_name, step.file_name, NULL) AS file_name,
+            v.test.reads AS reads, v.test.exact AS exact, v.side AS side) AS kind,
+        abs(v.margin) AS distance, v.margin AS margin)"""
+    readings = f"transform(filter({_verdicts()}, v -> v.margin IS NOT NULL), v -> {reading})"
+    assumed = _shifted("0", "c.kind.reads", "opening", "c.kind.file_name IS NOT NULL")
+    closest = "filter(ranked, (c, n) -> NOT c.kind <=> get(ranked, n - 1).kind)"
+    return let(
+        f"transform({closest}, c -> struct(c.kind AS kind, c.margin - {assumed} AS net))",
+        ranked=f"sort_array(flatten(zip_with(steps, folded.log, (step, margins) -> {readings})))",
+    )
+
+
+def _shifts() -> str:
+    """What a stretch adds to the books: for good, or under the name of the file that it leaves open."""
+
+    def entries(file_name: str, added: str) -> str:
+        shift = f"struct({file_name} AS file_name, entry.key AS pool, entry.value AS amount)"
+        return f"transform(map_entries({added}), entry -> {shift})"
+
+    carried = f"IF(exists(steps, step -> step.closing IS NOT NULL), {_NO_SHIFTS}, opening.withdrawn)"
+    posted = entries("string(NULL)", _combined("folded.books.posted", "-", "opening.posted"))
+    withdrawn = entries("element_at(steps, -1).file_name", _combined("folded.books.withdrawn", "-", carried))
+    return f"{posted} || {withdrawn}"
+
+
+def _gathered(steps: DataFrame, key: list[str], **others: str) -> DataFrame:
+    """One row per key with its ``steps`` in order. A closing follows the line whose id it shares."""
+    listed = f"sort_array(collect_list(nvl2(line_id, struct({', '.join(STEP_SCHEMA)}), NULL)))"
+    return steps.repartition(*key).groupBy(*key).agg(*named(steps=listed, **others))
 
-    def corrections() -> Iterator[dict]:
-        for chain, stretches in groupby(_rows(batches, "chain", "stretch", "summary"), itemgetter(0)):
-            books, newly_settled, wrong = Books(), 0, 0
-            for _, stretch, summary in stretches:
-                (was_certain, saved), opening, holds = pickle.loads(summary), deepcopy(vars(books)), True
-                for first_file, added, limits in saved:
-                    passage = Passage(first_file)
-                    vars(passage.added).update(added)
-                    passage.limits = limits
-                    books.turn_to(first_file, one_sided)
-                    holds &= passage.holds_from(books)
-                    books.add(passage.added)
-                if not holds:
-                    given = pickle.dumps({"books": opening, "certain": not wrong})
-                    yield {"chain": chain, "stretch": stretch, "opening": given}
-                    if (wrong := wrong + 1) >= 2 * newly_settled:
-                        break
-                elif not wrong:
-                    newly_settled = 1 if was_certain else newly_settled + 1
-
-    return _batches(corrections(), OPENINGS)
+
+def take_turns(steps: DataFrame, codes: Codes) -> DataFrame:
+    """``chain``, ``line_id`` and the ``earned`` codes of each line that breaks a test, for chains of bounded length."""
+    failures = _failures(f"{_fold(_EMPTY_BOOKS, codes)}.log")
+    return _gathered(steps, ["chain"]).selectExpr("chain", f"inline({failures})")
+
+
+def _fold_stretches(steps: DataFrame, codes: Codes) -> DataFrame:
+    """Each stretch's failing lines and one row with its ``summary``. A row without a line may bring its opening."""
+    given = {"opening": f"coalesce(first(opening, true), {_EMPTY_BOOKS})", "certain": "bool_or(certain) IS TRUE"}
+    failure = "struct(failure.line_id AS line_id, failure.earned AS earned, NULL AS summary)"
+    lines = f"transform({_failures('folded.log')}, failure -> {failure})"
+    summary = f"struct(certain, {_limits()} AS limits, {_shifts()} AS shifts)"
+    results = f"{lines} || array(struct(NULL AS line_id, NULL AS earned, {summary} AS summary))"
+    folded = let(results, folded=_fold("opening", codes))
+    return _gathered(steps, _STRETCH, **given).selectExpr(*_STRETCH, f"inline({folded})")
+
+
+def _corrected_openings(summaries: DataFrame) -> DataFrame:
+    """Stretches whose verdicts do not hold for what those before them add up to, each with that as its ``opening``.
+
+    For the first of a chain it is ``certain``, and for later ones a guess. They are taken from twice
+    as many stretches as the last pass has settled, so k stretches take at most 3k folds however the guesses fare.
+    """
+    asked = """array_distinct(flatten(transform(summary.limits.kind, kind -> flatten(transform(kind.reads, r ->
+        transform(array(NULL, kind.file_name), name ->
+            struct(name AS file_name, r.pool AS pool, NULL AS amount)))))))"""
+    earlier = "PARTITION BY chain, file_name, pool ORDER BY stretch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    posted, withdrawn = (
+        f"map_from_entries(collect_list(IF(file_name IS {scope}, struct(pool, opened), NULL)))"
+        for scope in ("NULL", "NOT NULL")
+    )
+    books = (
+        summaries.selectExpr(*_STRETCH, f"inline(summary.shifts || {asked})")
+        .withColumns(cols(opened=f"sum(amount) OVER ({earlier})"))
+        .where("amount IS NULL AND opened <> 0")
+        .groupBy(*_STRETCH)
+        .agg(*named(opening=f"struct({posted} AS posted, {withdrawn} AS withdrawn)"))
+    )
+    margin = _shifted("l.net", "l.kind.reads", "opening", "l.kind.file_name IS NOT NULL")
+    tipped = f"exists(summary.limits, l -> l.kind.side <> {let(_side('margin', 'l.kind.exact'), margin=margin)})"
+    checked = summaries.join(books, _STRETCH, "left").withColumns(cols(tipped=tipped))
+    fronts = checked.groupBy("chain").agg(
+        *named(front="min(IF(tipped, stretch, NULL))", last_front="max(IF(summary.certain, stretch, 0))")
+    )
+    due = join_group(checked.where("tipped"), fronts, ["chain"]).where("stretch < front + 2 * (front - last_front)")
+    return due.selectExpr(*_STRETCH, "opening", "stretch = front AS certain")
+
+
+def take_turns_in_stretches(steps: DataFrame, codes: Codes, stretch_steps: int) -> DataFrame:
+    """Like :func:`take_turns`, for chains of any length.
+
+    Each pass reads only the range of stretches that it folds again, and adds only their results to a log.
+    """
+    order = cols(block=f"shiftright(line_id, {BLOCK_BITS})", ordinal="struct(line_id, closing IS NOT NULL)")
+    cut = running_count(steps.withColumns(order), "turn", per=["chain"])
+    cut = cut.selectExpr("chain", f"(turn - 1) DIV {stretch_steps} AS stretch", *STEP_SCHEMA)
+    stretches = write_through(cut.repartitionByRange("stretch", "chain").sortWithinPartitions("stretch"))
+    spark, folder = steps.sparkSession, f"{scratch_folder(steps.sparkSession)}/results"
+    due = stretches.withColumns(cols(opening=f"IF(false, {_EMPTY_BOOKS}, NULL)", certain="false"))
+    for number in count():
+        results = _fold_stretches(due, codes)
+        results = results.withColumns(cols(attempt=lit(number), kind="nvl2(summary, 'summary', 'line')"))
+        results.write.mode("append").partitionBy("kind").parquet(folder)
+        log = spark.read.schema(results.schema).parquet(folder)
+        last = named(attempt="max(attempt)", summary="max_by(summary, attempt)")
+        summaries = log.where("kind = 'summary'").groupBy(*_STRETCH).agg(*last)
+        openings = measure(_corrected_openings(summaries), low="min(stretch)", high="max(stretch)")
+        if not openings.count:
+            final = log.where("kind = 'line'").join(summaries, [*_STRETCH, "attempt"], "left_semi")
+            return final.select("chain", "line_id", "earned")
+        in_range = stretches.where("stretch BETWEEN {low} AND {high}".format(**openings.figures))
+        again = in_range.join(openings.for_join(openings.rows.select(*_STRETCH)), _STRETCH, "left_semi")
+        due = again.unionByName(openings.rows, allowMissingColumns=True)

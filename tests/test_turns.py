@@ -1,93 +1,120 @@
 """Cutting a chain of lines into stretches never changes who fails, and takes work linear in its length."""
 
+from collections import Counter
+from itertools import groupby
 from random import Random
+from types import SimpleNamespace
 
-import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from ledgerloom.operators import turns
+from ledgerloom.settings import DEFAULT_CODES
+from tests.support.tables import rows_of
 
-NAMES = pa.list_(pa.string())
-MOVES = pa.list_(pa.struct({"pool": pa.string(), "cents": pa.decimal128(38, 0)}))
-TEST = {"code": pa.string(), "margin": pa.decimal128(38, 0), "pools": pa.struct({"plus": NAMES, "minus": NAMES})}
-STEP = {
-    "can_fy": pa.int32(),
-    "tcode": pa.string(),
-    "status": pa.string(),
-    "counted": pa.decimal128(38, 0),
-    "moves": MOVES,
-    "tests": pa.list_(pa.struct({**TEST, "exact": pa.bool_(), "final": pa.bool_()})),
-    "reversal_moves": MOVES,
-}
-STEPS = pa.schema([*turns.OPENINGS, ("line_id", pa.int64()), ("file_name", pa.string()), ("step", pa.struct(STEP))])
 
+def payment(file_name, amount, margin, status="N", tcode="181", year=2025, exact=False):
+    return SimpleNamespace(**locals())
 
-def step(line_id, file_name, cents, margin, status="N", tcode="181", can_fy=2025, exact=False):
-    tests = [] if status == "E" else [("TXN015", margin, ([], ["paid"]), exact, True)]
-    facts = (can_fy, tcode, status, cents, [("paid", cents)], tests, None)
-    return {"line_id": line_id, "file_name": file_name, "step": facts}
 
+def by_file(lines):
+    return [list(own) for _, own in groupby(enumerate(lines), lambda numbered: numbered[1].file_name)]
 
-def run(stretch, steps, opening=None):
-    rows = [{"opening": opening}] * bool(opening) + steps
-    batch = pa.RecordBatch.from_pylist([{"chain": "doc", "stretch": stretch, **row} for row in rows], STEPS)
-    return [row for result in turns.take_turns([batch], one_sided=()) for row in result.to_pylist()]
 
+def is_uneven(file):
+    sums = Counter()
+    for _, line in file:
+        sums[line.tcode] += line.amount
+    return len(set(sums.values())) > 1
 
-def failing(results):
-    return sorted(row["line_id"] for row in results if row["earned"])
 
+def failing_one_by_one(chains):
+    for chain, lines in enumerate(chains):
+        paid = 0
+        for file in by_file(lines):
+            withdrawn, failed_years = 0, set()
+            for number, line in file:
+                margin = line.margin - paid + withdrawn
+                breaks = line.status != "E" and (margin != 0 if line.exact else margin < 0)
+                if breaks:
+                    yield chain, number
+                if breaks or line.status == "E":
+                    withdrawn, failed_years = withdrawn + line.amount, failed_years | {line.year}
+            clean = [line for _, line in file if line.year not in failed_years]
+            is_checked = any(line.status == "N" for line in clean) and min(line.tcode for line in clean) != "132"
+            paid += 0 if is_checked and is_uneven(file) else sum(line.amount for line in clean)
 
-def run_in_stretches(steps, size):
-    """The failing lines, and the number of stretches that each pass ran to find them."""
-    stretches = [steps[start : start + size] for start in range(0, len(steps), size)]
-    results, due, passes = {}, dict.fromkeys(range(len(stretches))), []
-    while due:
-        passes.append(len(due))
-        results |= {number: run(number, stretches[number], opening) for number, opening in due.items()}
-        summaries = pa.RecordBatch.from_pylist([rows[-1] for rows in results.values()], turns.RESULTS)
-        corrections = turns.correct_openings([summaries], one_sided=())
-        due = {row["stretch"]: row["opening"] for batch in corrections for row in batch.to_pylist()}
-    return failing(row for rows in results.values() for row in rows), passes
 
+def steps_of(spark, chains):
+    rows = []
+    for chain, file in ((chain, file) for chain, lines in enumerate(chains) for file in by_file(lines)):
+        for number, line in file:
+            tests = [] if line.status == "E" else [("TXN015", line.margin, [("paid", -1)], line.exact, True)]
+            moves = [("paid", line.amount), (str(line.year), 1)]
+            rows.append((chain, number, None, line.file_name, line.status == "E", tests, moves))
+        years = {line.year for _, line in file} - {line.year for _, line in file if line.status == "E"}
+        postings = [
+            (any(n.status == "N" for n in own), min(n.tcode for n in own), [("paid", sum(n.amount for n in own))])
+            for own in ([line for _, line in file if line.year == year] for year in years)
+        ]
+        tests = [(None, 0, [(str(year), 1)], False, True) for year in years]
+        rows.append((chain, number, (is_uneven(file), postings), line.file_name, None, tests, None))
+    columns = ", ".join(f"{name} {kind.replace(turns.AMOUNT, 'INT')}" for name, kind in turns.STEP_SCHEMA.items())
+    given = spark.createDataFrame(rows, f"chain INT, {columns}").coalesce(2)
+    return turns.as_steps(given, **{name: name for name in turns.STEP_SCHEMA})
 
-LINES = st.tuples(
-    st.sampled_from("abcdef"),
-    st.integers(-2, 6),
-    st.integers(-6, 15),
-    st.sampled_from("NNNVE"),
-    st.sampled_from(["181", "181", "191"]),
-    st.sampled_from([2024, 2025]),
-    st.sampled_from([False, False, False, True]),
-)
 
+@pytest.fixture
+def in_stretches(spark, monkeypatch):
+    """Gives the failing lines, and the number of stretches that each pass after the first folded again."""
+    measure, again = turns.measure, []
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(LINES, min_size=1, max_size=30), st.integers(1, 6))
-def test_stretches_agree_with_one_pass(lines, size):
-    steps = [step(n, *line) for n, line in enumerate(sorted(lines, key=lambda line: line[0]))]
-    found, passes = run_in_stretches(steps, size)
-    assert found == failing(run(None, steps))
-    assert len(passes) <= passes[0] and sum(passes) <= 3 * passes[0]
+    def counting(*arguments, **aggregates):
+        openings = measure(*arguments, **aggregates)
+        again.extend([openings.count] * bool(openings.count))
+        return openings
 
+    def run(chains, size):
+        failures = turns.take_turns_in_stretches(steps_of(spark, chains), DEFAULT_CODES, size)
+        return rows_of(failures, "chain", "line_id"), again
 
-def test_a_long_overdrawn_document_settles_in_a_few_passes():
-    found, passes = run_in_stretches([step(n, "a", 10, margin=-4005) for n in range(1000)], size=10)
-    assert found == list(range(401))
-    assert len(passes) <= 3
+    monkeypatch.setattr(turns, "measure", counting)
+    return run
 
 
-def test_many_files_that_exhaust_one_obligation_settle_in_a_few_passes():
-    found, passes = run_in_stretches([step(n, f"file{n}", 10, margin=4000) for n in range(1000)], size=10)
-    assert found == list(range(401, 1000))
-    assert len(passes) <= 5
+def random_chain(dice):
+    def line():
+        kind = dice.choice("NNNVE"), dice.choice(["181", "181", "191", "132"]), dice.choice([2024, 2025])
+        return payment(dice.choice("abcdef"), dice.randint(-2, 6), dice.randint(-6, 15), *kind, dice.random() < 0.25)
 
+    return sorted((line() for _ in range(dice.randint(1, 30))), key=lambda line: line.file_name)
 
-def test_a_document_that_hovers_at_its_limit_takes_three_runs_a_stretch_at_most():
+
+def test_stretches_agree_with_one_pass(spark, in_stretches):
+    chains = [random_chain(Random(seed)) for seed in range(300)]
+    expected = list(failing_one_by_one(chains))
+    assert rows_of(turns.take_turns(steps_of(spark, chains), DEFAULT_CODES), "chain", "line_id") == expected
+    found, again = in_stretches(chains, 5)
+    stretches = [-(-(len(lines) + len(by_file(lines))) // 5) for lines in chains]
+    assert found == expected
+    assert len(again) < max(stretches) and sum(again) <= 2 * sum(stretches)
+
+
+def test_a_long_overdrawn_document_settles_in_a_few_passes(in_stretches):
+    found, again = in_stretches([[payment("a", 10, margin=-40_005)] * 10_000], 300)
+    assert found == [(0, number) for number in range(4001)]
+    assert len(again) <= 2
+
+
+def test_many_files_that_exhaust_one_obligation_settle_in_a_few_passes(in_stretches):
+    found, again = in_stretches([[payment(f"file{n}", 10, margin=4000) for n in range(1000)]], 20)
+    assert found == [(0, number) for number in range(401, 1000)]
+    assert len(again) <= 4
+
+
+def test_a_document_that_hovers_at_its_limit_takes_three_folds_a_stretch_at_most(in_stretches):
     dice = Random(1)
     amounts = [dice.randrange(-60, 100) for _ in range(1000)]
-    steps = [step(n, f"file{n}", cents, margin=50 - cents) for n, cents in enumerate(amounts)]
-    found, passes = run_in_stretches(steps, size=25)
-    assert found == failing(run(None, steps)) and 100 < len(found) < 900
-    assert passes[0] == 40 and sum(passes) <= 120
+    chains = [[payment(f"file{n}", amount, margin=50 - amount) for n, amount in enumerate(amounts)]]
+    found, again = in_stretches(chains, 200)
+    assert found == list(failing_one_by_one(chains)) and 100 < len(found) < 900
+    assert len(again) > 2 and sum(again) <= 2 * 10
