@@ -225,7 +225,7 @@ class Balances:
             totals = summed(documents.prefilter(entries, ["doc_key"]), *per)
             return totals if documents.is_small else totals.join(documents.rows, "doc_key", "left_semi")
 
-        self._stored, self._unstored = _positions(in_play(history.balances_for(documents)), lines, [], codes), None
+        self._stored, self._unstored = _positions(in_play(history.balances_for(documents.rows)), lines, [], codes), None
         if unstored is not None:
             own = _positions(in_play(balance_entries(unstored, "file_name"), "file_name"), lines, BATCH, codes)
             self._unstored = own.withColumnsRenamed({name: f"own_{name}" for name in _POOLS})

@@ -1,25 +1,22 @@
 """All that posting reads from the ledger, in three narrow tables that can be kept summed up."""
 
-from itertools import batched
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from ledgerloom.functions.lines import BALANCE_KEY, BATCH, HAS_BALANCE_KEY, IS_LIVE, MONEY_TOTAL, SIGNED_AMOUNT, total
-from ledgerloom.functions.sql import cols, composite_key, is_in, named
-from ledgerloom.operators.scale import Measured
+from ledgerloom.functions.sql import cols, composite_key, named
 from ledgerloom.sources.tables import CODING_COLUMNS
 
 BATCH_KEY = composite_key(*BATCH)
 # What a suspense reversal copies from the line that it matches.
 FROM_MATCH = ("tcode", "can_fy", "can", "task_number", "object_class", "gl_code", "expenditure_item_date")
-# Up to this many documents are named to the Parquet reader. A larger run scans all totals.
-LOOKED_UP_DOCUMENTS = 500
-# The reader skips pages by each value of a list this long, but only by the least and greatest of a longer one.
-_PUSHED_LIST = 10
 
 _BALANCE = [*BALANCE_KEY, "batch_number", "tcode"]
-_DOC_HASH = "hash(doc_key)"
+
+# Given a table of keys, rows that include all those with these keys.
+Lookup = Callable[[DataFrame], DataFrame]
 
 
 def balance_entries(lines: DataFrame, *per: str) -> DataFrame:
@@ -55,39 +52,31 @@ def lowest_two(scheduled: DataFrame, *per: str) -> DataFrame:
     return placed.where("place <= 2")
 
 
+def stored_schedules(lines: DataFrame) -> DataFrame:
+    """The scheduled ones among stored lines. Only those of the interface belong to a batch."""
+    return scheduled_lines(lines, f"IF(tier = 'INTERFACE', {BATCH_KEY}, NULL)", "record_status = 'P'")
+
+
 class History(NamedTuple):
-    """Balance entries, scheduled lines and line ids. Histories of any lines add up to that of all of them."""
+    """Balance entries by ``doc_key``, scheduled lines by ``schedule_number``, and line ids.
 
-    balances: DataFrame
-    schedules: DataFrame
+    Histories of any lines add up to that of all of them.
+    """
+
+    balances_for: Lookup
+    schedules_for: Lookup
     line_ids: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame) -> "History":
-        batch = f"IF(tier = 'INTERFACE', {BATCH_KEY}, NULL)"
-        return cls(
-            balance_entries(lines), scheduled_lines(lines, batch, "record_status = 'P'"), lines.select("line_id")
-        )
+        return cls(lambda _: balance_entries(lines), lambda _: stored_schedules(lines), lines.select("line_id"))
 
     def plus(self, other: "History") -> "History":
-        return History(*(own.unionByName(theirs, allowMissingColumns=True) for own, theirs in zip(self, other)))
-
-    def condensed(self) -> "History":
-        """The same for posting in far fewer rows, as long as the lines never change, like those of the archive.
-
-        The totals are partitioned and sorted by ``doc_hash``, so each Parquet page holds a narrow range of it.
-        """
-        totals = summed(self.balances).withColumns(cols(doc_hash=_DOC_HASH)).orderBy("doc_hash")
-        last_id = self.line_ids.selectExpr("max(line_id) AS line_id").where("line_id IS NOT NULL")
-        return History(totals, lowest_two(self.schedules).drop("place"), last_id)
-
-    def balances_for(self, documents: Measured) -> DataFrame:
-        """Entries that include all those of the documents. For a small run, the scan skips other stored totals."""
-        if "doc_hash" not in self.balances.columns or not 0 < documents.count <= LOOKED_UP_DOCUMENTS:
-            return self.balances
-        wanted = sorted(row[0] for row in documents.rows.selectExpr(_DOC_HASH).collect())
-        lists = (is_in("doc_hash", some) for some in batched(wanted, _PUSHED_LIST))
-        return self.balances.where(" OR ".join(["doc_hash IS NULL", *lists]))
+        return History(
+            lambda keys: self.balances_for(keys).unionByName(other.balances_for(keys)),
+            lambda keys: self.schedules_for(keys).unionByName(other.schedules_for(keys)),
+            self.line_ids.unionByName(other.line_ids),
+        )
 
     @property
     def last_line_id(self) -> Column:

@@ -26,6 +26,10 @@ def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured
     return triggers if wanted.count else triggers.limit(0), wanted
 
 
+def _stored(history: History, wanted: Measured) -> DataFrame:
+    return wanted.prefilter(history.schedules_for(wanted.rows), _SCHEDULE)
+
+
 def _with_lowest_other(triggers: DataFrame, scheduled: DataFrame, name: str, is_own: str, *per: str) -> DataFrame:
     """Add the scheduled line with the lowest id that a trigger can clear or, if that ``is_own``, the next."""
     two = named(lowest="max(IF(place = 1, line, NULL))", runner_up="max(IF(place = 2, line, NULL))")
@@ -56,9 +60,7 @@ def _reversals(triggers: DataFrame, master: MasterData) -> DataFrame:
 def suspense_reversals(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
     """For each clearing line among ``lines``, the reversal that takes its deposit out of suspense."""
     triggers, wanted = _triggers(lines, master)
-    return _reversals(
-        _with_lowest_other(triggers, wanted.prefilter(history.schedules, _SCHEDULE), "deposit", _IS_ITSELF), master
-    )
+    return _reversals(_with_lowest_other(triggers, _stored(history, wanted), "deposit", _IS_ITSELF), master)
 
 
 def batch_suspense_reversals(judged: DataFrame, history: History, master: MasterData) -> DataFrame:
@@ -69,7 +71,7 @@ def batch_suspense_reversals(judged: DataFrame, history: History, master: Master
     """
     funded = judged.withColumns(cols(trigger_status="record_status", record_status="funded_status", batch=BATCH_KEY))
     triggers, wanted = _triggers(funded.where("record_status = 'V'"), master)
-    stored = wanted.prefilter(history.schedules, _SCHEDULE)
+    stored = _stored(history, wanted)
     first_of_batches = stored.groupBy(*_SCHEDULE, "line.batch").agg(*named(line="min(line)")).drop("batch")
     own = wanted.prefilter(scheduled_lines(funded, "batch", "old_status = 'P'"), _SCHEDULE).select("*", "line.batch")
     matched = _with_lowest_other(triggers, first_of_batches, "deposit", "lowest.batch = batch")
@@ -96,7 +98,7 @@ def staged_suspense_reversals(staged: DataFrame, history: History, master: Maste
     """
     triggers, wanted = _triggers(staged.withColumns(cols(batch="file_name")), master)
     own = wanted.prefilter(scheduled_lines(staged, "file_name", "false"), _SCHEDULE).select("*", "line.batch")
-    matched = _with_lowest_other(triggers, wanted.prefilter(history.schedules, _SCHEDULE), "deposit", _IS_ITSELF)
+    matched = _with_lowest_other(triggers, _stored(history, wanted), "deposit", _IS_ITSELF)
     matched = _with_lowest_other(matched, own, "own", _IS_ITSELF, *([] if in_sequence else ["batch"]))
     deposit = cols(
         match_staged="deposit IS NULL", deposit="coalesce(deposit, IF(own.line_id <= last_line_id, own, NULL))"

@@ -1,30 +1,58 @@
-"""The archive, and the condensed history that is published with it so that posting never reads its lines."""
+"""The archive, and the totals that are published with it so that posting never reads its lines.
+
+The lines are partitioned by period and only ever added to. The totals have one row per key, in
+hash partitions: a run reads those that hold its documents, and folds what it archives into them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.history import History
+from ledgerloom.functions.sql import is_in, lit
+from ledgerloom.operators.history import History, Lookup, balance_entries, lowest_two, stored_schedules, summed
 from ledgerloom.sources.tables import as_stored_lines, with_doc_key
-from ledgerloom.sources.warehouse import Append, Change, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Fold, Warehouse
+
+# For each table of totals, what a line adds to it and how its rows are folded together.
+TOTALS = {
+    "archive_balances": (balance_entries, summed),
+    "archive_schedules": (stored_schedules, lambda scheduled: lowest_two(scheduled).drop("place")),
+    "archive_line_ids": (lambda lines: lines.select("line_id"), lambda ids: ids.selectExpr("max(line_id) AS line_id")),
+}
+
 
-HISTORY_TABLES = tuple(f"archive_{part}" for part in History._fields)
+def _has_totals(warehouse: Warehouse) -> bool:
+    return warehouse.has_stored("archive_line_ids")
 
 
-def _archive_history(warehouse: Warehouse) -> tuple[History, bool]:
-    """The archive's history, and whether it is kept yet. Until a job has archived, it comes from the lines."""
-    kept = [warehouse.find(name) for name in HISTORY_TABLES]
-    if kept[0] is None:
-        return History.of(with_doc_key(warehouse.table("archive_lines"))), False
-    return History(*kept), True
+def _archive_history(warehouse: Warehouse) -> History:
+    """Until a job has archived, it comes from the opening lines."""
+    if not _has_totals(warehouse):
+        return History.of(with_doc_key(warehouse.table("archive_lines")))
+
+    def lookup(name: str) -> Lookup:
+        return lambda keys: warehouse.table(name, warehouse.partitions_of(name, keys))
+
+    return History(lookup("archive_balances"), lookup("archive_schedules"), warehouse.table("archive_line_ids"))
 
 
 def history(warehouse: Warehouse) -> History:
-    """The history of both tiers."""
-    return History.of(warehouse.interface()).plus(_archive_history(warehouse)[0])
+    """The history of both tiers. Reversals that are held back are in neither, but their ids are taken."""
+    both = History.of(warehouse.interface()).plus(_archive_history(warehouse))
+    if not warehouse.has_stored("held_reversals"):
+        return both
+    return both._replace(line_ids=both.line_ids.union(warehouse.table("held_reversals").select("line_id")))
 
 
 def archiving(warehouse: Warehouse, lines: DataFrame) -> dict[str, Change]:
-    """The changes that add lines to the archive and to its history. The first also take in the opening lines."""
+    """The changes that add lines to the archive and to its totals. The first also take in the opening lines."""
     stored = as_stored_lines(lines, "ARCHIVE")
-    added, (earlier, is_kept) = History.of(with_doc_key(stored)), _archive_history(warehouse)
-    condensed = (added if is_kept else added.plus(earlier)).condensed()
-    return {"archive_lines": Append(stored), **dict(zip(HISTORY_TABLES, map(Append, condensed)))}
+    added = with_doc_key(stored if _has_totals(warehouse) else stored.unionByName(warehouse.table("archive_lines")))
+    folds = {name: Fold(entries(added), combine) for name, (entries, combine) in TOTALS.items()}
+    return {"archive_lines": Append(stored), **folds}
+
+
+def in_periods(warehouse: Warehouse, name: str, periods: Sequence[str]) -> DataFrame:
+    """Some periods of a table that is partitioned by them, such as ``archive_lines``. No other period is opened."""
+    named_periods = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(lit, periods))})) AS period_name")
+    return warehouse.table(name, warehouse.partitions_of(name, named_periods)).where(is_in("period_name", periods))

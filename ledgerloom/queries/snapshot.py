@@ -9,13 +9,15 @@ from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.operators.history import History
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.settings import Run
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.scratch import scratch_folder
-from ledgerloom.sources.tables import feed_records, read_table, with_doc_key
+from ledgerloom.sources.tables import SCHEMAS, feed_records, read_table, with_doc_key
 from ledgerloom.sources.warehouse import Warehouse
 
 RUN = Run(as_of=datetime(2025, 3, 14))
 STATEMENT_PERIOD = "2025-02"
 FISCAL_YEAR_START = date(2024, 10, 1)
+BUCKET_BYTES, MOST_BUCKETS = 256 << 20, 4096
 
 # Reports show a line's codes as one text.
 CODES = f"{ERROR_TEXT} AS error_codes"
@@ -53,5 +55,15 @@ class Snapshot:
 
 
 def scratch_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse that opens with the folder's tables and lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark), opening=folder)
+    """A warehouse that opens with the folder's tables and lasts as long as the application.
+
+    It will not grow much, so it has just the buckets that its largest table calls for.
+    """
+    largest = max(map(Folder(spark, folder).total_size, (f"{name}.parquet" for name in SCHEMAS)))
+    return Warehouse(spark, scratch_folder(spark), folder, min(largest // BUCKET_BYTES + 1, MOST_BUCKETS))
+
+
+def stored_replies(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The funds system's replies to some requests. The tables hold its answer on each line."""
+    answers = warehouse.interface().select("line_id", "funds_verdict")
+    return requests.select("line_id", "request_digest").join(answers, "line_id")

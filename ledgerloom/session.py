@@ -28,6 +28,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Each of its many stages would otherwise render the whole plan in detail, for a page that is off.
     "spark.sql.ui.explainMode": "simple",
+    # A scan is given its files and folders by name, and would otherwise look each up in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One posting run compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -28,10 +28,14 @@ class Folder:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
-    def file_size(self, name: str) -> int:
-        """A file's bytes; 0 for a folder."""
-        status = self._fs.getFileStatus(self._new_path(self._path, f"./{name}"))
-        return 0 if status.isDirectory() else status.getLen()
+    def filled_files(self, glob: str) -> list[str]:
+        """The names of the files that match a glob and are not empty. No other name is fetched."""
+        found = self._fs.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(glob))
+        return [status.getPath().getName() for status in found if status.isFile() and status.getLen()]
+
+    def total_size(self, name: str) -> int:
+        """The bytes of a file or of everything in a subfolder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._new_path(self._path, name)).getLength() if self.has(name) else 0
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

@@ -1,26 +1,34 @@
-"""Publishing changes to several Parquet tables at once.
+"""Publishing changes to several partitioned Parquet tables at once.
 
-A job writes its outputs to new folders and then creates one small manifest that lists the
-folders of every table. Until then readers see nothing of the job, so a job that stops halfway
-can simply be run again. Nothing is overwritten or removed, and the opening tables are only read.
+A job writes the partitions that it changes to new folders, and then creates one small manifest
+that lists the folders of every table. Until then readers see nothing of the job, so a job that
+stops halfway can simply be run again. Reading a table is a plain scan of its folders. Nothing is
+overwritten or removed, and the opening tables are only read.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from contextlib import contextmanager
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import cols, is_in, named
+from ledgerloom.operators.scale import join_group, measure
 from ledgerloom.sources.folders import Folder
+from ledgerloom.sources.partitions import WHOLE, partition_of
 from ledgerloom.sources.tables import SCHEMAS, empty_table, feed_records, read_table, with_doc_key
 
-# Each merge adds an anti-join to later reads, so beyond this many they are folded into one.
-MAX_MERGES = 4
+DEFAULT_BUCKETS = 64
+
+_PARTITION = "stored_in"
 
 # Tables that start out as a part of an opening table.
 _OPENING_PARTS = {
@@ -29,6 +37,9 @@ _OPENING_PARTS = {
     "billing_staging": ("inbound_records", lambda records: feed_records(records, "BILLING")),
 }
 
+# Names of partitions. None stands for all of them.
+Partitions = Collection[str] | None
+
 
 @dataclass(frozen=True)
 class Append:
@@ -39,20 +50,33 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make the rows the whole table."""
+    """Empty the table, or just some ``partitions`` of it, and add the rows wherever they belong."""
 
     rows: DataFrame
+    partitions: Partitions = None
 
 
 @dataclass(frozen=True)
 class Merge:
-    """Add the rows in place of the stored rows with their keys, which must not be null."""
+    """Add the rows in place of the stored ones that have the key of an ``old`` row, by default of their own.
+
+    Only the partitions in which the old rows fall are rewritten.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    old: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Fold:
+    """Rewrite the partitions in which the rows fall as ``combine`` of their stored rows and these."""
+
+    rows: DataFrame
+    combine: Callable[[DataFrame], DataFrame]
 
 
-Change = Append | Replace | Merge
+Change = Append | Replace | Merge | Fold
 
 
 class ConcurrentPublish(RuntimeError):
@@ -60,47 +84,118 @@ class ConcurrentPublish(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Layer:
-    """Changes as the manifest records them. A table is its opening rows with its layers applied in order."""
+class _Table:
+    """The ``folders`` of each partition. The opening rows count too, until a partition is first replaced."""
 
-    folders: list[str]
     schema: dict
-    key: list[str]
-    replaces: bool
+    folders: dict[str, list[str]]
+    with_opening: bool
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    job: str | None = None
+    opening: str | None = None
+    buckets: int | None = None
+    tables: dict[str, _Table] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+def _differences(new: Mapping, old: Mapping) -> dict:
+    return {name: value for name, value in new.items() if value != old.get(name)}
 
 
 class Warehouse:
     """The tables under ``root``, as they stood when it was opened or last published to.
 
-    ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job.
-    It is remembered once a job has published; without one the tables start empty.
+    ``opening`` names a folder of ``<table>.parquet`` with each table's rows before the first job;
+    without one the tables start empty. Tables whose rows change are hashed into ``buckets``
+    partitions. Both are remembered once a job has published, and the number is then fixed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, opening: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, opening: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self._manifests = Folder(spark, f"{root}/_manifests")
+        self._state, self._is_drafting = self._latest(), False
         self._consulted: set[str] = set()
-        self._written: dict[str, _Layer] = {}
-        self.version, self._tables, recorded_opening = self._latest()
-        self.opening = opening or recorded_opening
-
-    def find(self, name: str) -> DataFrame | None:
-        """A table's current rows, or None if it does not exist yet."""
+        self._written: dict[str, Callable[[], DataFrame]] = {}
+        self.opening = opening or self._state.opening
+        self.buckets = self._state.buckets or buckets or DEFAULT_BUCKETS
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"{root} has {self.buckets} buckets, not {buckets}")
+
+    @property
+    def version(self) -> int:
+        return self._state.version
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What jobs have noted about their own progress."""
+        return self._state.notes
+
+    @property
+    def hash_partitions(self) -> list[str]:
+        """The partitions that hold a table's rows as long as they can still change."""
+        return list(map(str, range(self.buckets)))
+
+    def as_of(self, version: int) -> "Warehouse":
+        """The tables as an earlier publish left them."""
+        earlier = copy(self)
+        earlier._state, earlier._consulted, earlier._is_drafting = self._manifest(version), set(), False
+        return earlier
+
+    def find(self, name: str, partitions: Partitions = None) -> DataFrame | None:
+        """A table's rows, or those of some partitions, whose folders alone are opened. None if it does not exist."""
         self._consulted.add(name)
-        layers = self._tables.get(name, [])
-        return self._apply(layers, None if layers and layers[0].replaces else self._opening_rows(name))
-
-    def table(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        rows = self.find(name)
+        stored, opening = self._state.tables.get(name), self._opening_rows(name)
+        opening = None if opening is None else self.within(name, opening, partitions)
+        if stored is None:
+            return opening
+        rows = self._read(stored, partitions)
+        return rows if opening is None else opening.unionByName(rows, allowMissingColumns=True)
+
+    def table(self, name: str, partitions: Partitions = None) -> DataFrame:
+        """Like :meth:`find`, for a table that must exist."""
+        rows = self.find(name, partitions)
         if rows is None:
             raise KeyError(f"No table {name} in {self.root}")
         return rows
 
+    def partitions_of(self, name: str, rows: DataFrame) -> Partitions:
+        """The partitions of a table in which the rows fall. They need only the column that it is partitioned by."""
+        partition = partition_of(name, self.buckets)
+        return partition and sorted(row[0] for row in rows.selectExpr(partition).distinct().collect())
+
+    def within(self, name: str, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Those of the rows that fall in some partitions of a table."""
+        return rows if partitions is None else rows.where(self._falls_in(name, partitions))
+
+    def has_stored(self, name: str, partitions: Partitions = None) -> bool:
+        """Whether jobs have left any row in a table, or in some partitions of it. Nothing is read."""
+        self._consulted.add(name)
+        filled = self._state.tables[name].folders.keys() if name in self._state.tables else set()
+        return bool(filled if partitions is None else filled & set(partitions))
+
+    def written_since(self, name: str, version: int) -> DataFrame:
+        """Rows that include all that a table has gained since a version: those of the folders that are new."""
+        now, then = self._state.tables.get(name), self._manifest(version).tables.get(name)
+        if now is None:
+            return self.table(name).limit(0)
+        self._consulted.add(name)
+        known = {folder for folders in then.folders.values() for folder in folders} if then else set()
+        new = {partition: [f for f in folders if f not in known] for partition, folders in now.folders.items()}
+        return self._read(replace(now, folders=new))
+
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A text that changes whenever one of the tables does."""
+        tables = json.dumps([self._state.tables.get(name) for name in names], default=asdict, sort_keys=True)
+        return hashlib.sha256(tables.encode()).hexdigest()
+
     def last_written(self, name: str) -> DataFrame:
         """The rows of the last change to a table that was published through this object."""
-        return self._read(self._written[name])
+        return self._written[name]()
 
     def interface(self) -> DataFrame:
         """The lines in the interface, with their ``doc_key``."""
@@ -112,52 +207,74 @@ class Warehouse:
 
     def publish(self, job: str, changes: Mapping[str, Change]) -> dict[str, int]:
         """Apply all the changes or none, and return the number of rows in each."""
-        with ThreadPoolExecutor(len(changes)) as pool:
+        self._consulted.update(changes)
+        with self.together(job), ThreadPoolExecutor(len(changes) or 1) as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, change)
+                name: pool.submit(inheritable_thread_target(self.spark)(self._changed), name, change)
                 for name, change in changes.items()
             }
-        written = {name: write.result()[0] for name, write in writes.items()}
-        counts = {name: write.result()[1] for name, write in writes.items()}
-        changed = {
-            name: self._stack(name, layer)
-            for name, layer in written.items()
-            if counts[name] or layer.replaces or name not in self._tables
-        }
-        self._consulted.update(changes)
-        about = {"job": job, "rows": counts, "opening": self.opening}
-        while not self._manifests.create_text(
-            f"{self.version + 1}.json", json.dumps({**about, "tables": self._tables | changed}, default=asdict)
-        ):
-            self._catch_up()
-        self.version, self._tables, self._written = self.version + 1, self._tables | changed, self._written | written
+            tables, counts, written = ({name: w.result()[part] for name, w in writes.items()} for part in range(3))
+            self._state = replace(self._state, tables=self._state.tables | tables)
+        self._written = self._written | written
         return counts
 
-    def _latest(self) -> tuple[int, dict[str, list[_Layer]], str | None]:
-        """The last version, its tables and its opening folder. Versions have no gaps, so it is searched for."""
+    @contextmanager
+    def together(self, job: str) -> Iterator[dict[str, Any]]:
+        """Make the publishes of a block one, along with the notes that it puts into the dictionary.
+
+        Within the block this object sees them at once. Others see them all when it ends, or never.
+        """
+        base, is_outermost, notes = self._state, not self._is_drafting, {}
+        self._is_drafting = True
+        try:
+            yield notes
+            self._state = replace(self._state, notes=self._state.notes | notes)
+            if is_outermost:
+                self._commit(job, base)
+        except BaseException:
+            self._state = base
+            raise
+        finally:
+            self._is_drafting = not is_outermost
+
+    def _commit(self, job: str, base: _Manifest) -> None:
+        """Create the next manifest, taking over what other jobs have published unless this one relied on it."""
+        tables, notes = _differences(self._state.tables, base.tables), _differences(self._state.notes, base.notes)
+        last = base
+        while True:
+            new = _Manifest(last.version + 1, job, self.opening, self.buckets, last.tables | tables, last.notes | notes)
+            if self._manifests.create_text(f"{new.version}.json", json.dumps(asdict(new))):
+                self._state = new
+                return
+            last = self._latest()
+            stale = sorted(self._consulted & _differences(last.tables, base.tables).keys())
+            if stale or last.buckets != self.buckets:
+                changed = ", ".join(stale) or "The number of buckets"
+                raise ConcurrentPublish(f"{changed} changed meanwhile; open the warehouse again and rerun")
+
+    def _manifest(self, version: int) -> _Manifest:
+        if not version:
+            return _Manifest()
+        recorded = json.loads(self._manifests.read_text(f"{version}.json"))
+        return _Manifest(**recorded | {"tables": {name: _Table(**t) for name, t in recorded["tables"].items()}})
+
+    def _latest(self) -> _Manifest:
+        """Versions have no gaps, so the last one is searched for."""
         found, step = 0, 1
         while step:
             if self._manifests.has(f"{found + step}.json"):
                 found, step = found + step, step * 2
             else:
                 step //= 2
-        if not found:
-            return 0, {}, None
-        manifest = json.loads(self._manifests.read_text(f"{found}.json"))
-        tables = {name: [_Layer(**layer) for layer in layers] for name, layers in manifest["tables"].items()}
-        return found, tables, manifest["opening"]
-
-    def _catch_up(self) -> None:
-        """Take over what other jobs have published, unless this one has relied on what they changed."""
-        version, tables, _ = self._latest()
-        stale = sorted(name for name in self._consulted if tables.get(name) != self._tables.get(name))
-        if stale:
-            raise ConcurrentPublish(f"{', '.join(stale)} changed meanwhile; open the warehouse again and rerun")
-        self.version, self._tables = version, tables
+        return self._manifest(found)
+
+    def _falls_in(self, name: str, partitions: Collection[str]) -> str:
+        return is_in(partition_of(name, self.buckets) or repr(WHOLE), partitions)
 
     def _opening_rows(self, name: str) -> DataFrame | None:
+        """The opening rows of a table that has some and has not taken them in yet."""
         source, part = _OPENING_PARTS.get(name, (name, lambda rows: rows))
-        if source not in SCHEMAS:
+        if source not in SCHEMAS or name in self._state.tables and not self._state.tables[name].with_opening:
             return None
         if self.opening is None:
             return part(empty_table(self.spark, source))
@@ -166,37 +283,57 @@ class Warehouse:
             return part(empty_table(self.spark, source))
         return part(read_table(self.spark, self.opening, source))
 
-    def _read(self, layer: _Layer) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in layer.folders]
-        return self.spark.read.schema(StructType.fromJson(layer.schema)).parquet(*paths)
-
-    def _apply(self, layers: Sequence[_Layer], rows: DataFrame | None) -> DataFrame | None:
-        for layer in layers:
-            added = self._read(layer)
-            if rows is not None and layer.key:
-                rows = rows.join(added.select(*layer.key).distinct(), layer.key, "left_anti")
-            rows = added if rows is None else added.unionByName(rows, allowMissingColumns=True)
-        return rows
-
-    def _write(self, name: str, change: Change) -> tuple[_Layer, int]:
-        counted = Observation()
-        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
-        change.rows.observe(counted, *named(rows="count(*)")).write.parquet(f"{self.root}/{folder}")
-        key = list(change.key) if isinstance(change, Merge) else []
-        layer = _Layer([folder], change.rows.schema.toNullable().jsonValue(), key, isinstance(change, Replace))
-        return layer, counted.get["rows"]
-
-    def _stack(self, name: str, new: _Layer) -> list[_Layer]:
-        """A table's layers with one more, kept few enough to read quickly."""
-        layers = self._tables.get(name, [])
-        if new.replaces or not layers:
-            return [new]
-        *lower, top = layers
-        if not new.key and not top.key and new.schema == top.schema:
-            return [*lower, replace(top, folders=top.folders + new.folders)]
-        if not new.key or sum(bool(layer.key) for layer in layers) < MAX_MERGES:
-            return [*layers, new]
-        merges = [*layers[-MAX_MERGES:], new]
-        if all(layer.key == new.key for layer in merges):
-            return [*layers[:-MAX_MERGES], self._write(name, Merge(self._apply(merges, None), new.key))[0]]
-        return [self._write(name, Replace(self._apply([new], self.find(name))))[0]]
+    def _read(self, table: _Table, partitions: Partitions = None) -> DataFrame:
+        wanted, schema = table.folders if partitions is None else partitions, StructType.fromJson(table.schema)
+        paths = [f"{self.root}/{folder}" for partition in wanted for folder in table.folders.get(partition, ())]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _changed(self, name: str, change: Change) -> tuple[_Table, int, Callable[[], DataFrame]]:
+        """Write a change. Returns the table that results, the number of the change's rows, and a way to read them."""
+        if isinstance(change, Replace):
+            return self._rewritten(name, change.rows, change.partitions)
+        may_have_rows = self.has_stored(name) or name in SCHEMAS or name in _OPENING_PARTS
+        if isinstance(change, Fold):
+            partitions = self.partitions_of(name, change.rows) if may_have_rows else None
+            rows = self.table(name, partitions).unionByName(change.rows) if may_have_rows else change.rows
+            return self._rewritten(name, change.combine(rows), partitions)
+        if isinstance(change, Append) or not may_have_rows:
+            return self._rewritten(name, change.rows, ())
+        new = measure(change.rows)
+        old = new if change.old is None else measure(change.old)
+        rows, partitions = new.rows, ()
+        if old.count:
+            partitions, keys = self.partitions_of(name, old.rows), old.for_join(old.rows.select(*change.key))
+            kept = join_group(self.table(name, partitions), keys, change.key, "left_anti")
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        return self._rewritten(name, rows, partitions)[0], new.count, lambda: new.rows
+
+    def _rewritten(self, name: str, rows: DataFrame, emptied: Partitions) -> tuple[_Table, int, Callable]:
+        """Empty some partitions and add the rows. The first time, the other opening rows are written with them."""
+        stored, opening = self._state.tables.get(name), self._opening_rows(name) if emptied else None
+        if opening is not None:
+            rows = opening.where(f"NOT {self._falls_in(name, emptied)}").unionByName(rows, allowMissingColumns=True)
+        if stored is not None and emptied is not None and stored.schema != rows.schema.toNullable().jsonValue():
+            rows = self._read(stored, ()).unionByName(rows, allowMissingColumns=True)
+        added, count = self._write(name, rows)
+        before = {} if stored is None or emptied is None else stored.folders
+        kept = {partition: folders for partition, folders in before.items() if partition not in emptied}
+        folders = kept | {partition: kept.get(partition, []) + new for partition, new in added.folders.items()}
+        with_opening = emptied is not None and not emptied and (stored is None or stored.with_opening)
+        return _Table(added.schema, folders, with_opening), count, lambda: self._read(added)
+
+    def _write(self, name: str, rows: DataFrame) -> tuple[_Table, int]:
+        """Write the rows to a new folder. Rebalancing gives each partition few files, and splits a large one."""
+        folder, partition = f"{name}/{self.version + 1}-{uuid.uuid4().hex}", partition_of(name, self.buckets)
+        dealt = rows.withColumns(cols(**{_PARTITION: partition})).hint("rebalance", _PARTITION) if partition else rows
+        counted, path = Observation(), f"{self.root}/{folder}"
+        writer = dealt.observe(counted, *named(rows="count(*)")).write
+        writer.parquet(path, partitionBy=_PARTITION if partition else None)
+        if partition:
+            subfolders = (entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{_PARTITION}="))
+            folders = {entry.partition("=")[2]: [f"{folder}/{entry}"] for entry in subfolders}
+        else:
+            folders = {WHOLE: [folder]} if counted.get["rows"] else {}
+        return _Table(rows.schema.toNullable().jsonValue(), folders, False), counted.get["rows"]

@@ -5,15 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.sql import named
 from ledgerloom.operators.cards import daily_counts, daily_requests, distinct_stuck_requests
-from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import master_data
 from ledgerloom.settings import Run
-from ledgerloom.sources.warehouse import Merge, Replace, Warehouse
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.warehouse import Replace, Warehouse
 from ledgerloom.streaming.triggers import start
 
-_DAY = ["created_on", "label"]
-_TRANSACTION = [*_DAY, "transaction_id"]
-
 
 def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFrame) -> StreamingQuery:
     """Upsert ``card_exception_counts`` by day and label from a stream of change requests.
@@ -24,20 +21,18 @@ def stream_card_exceptions(warehouse: Warehouse, run: Run, card_changes: DataFra
 
     def add(requests: DataFrame, trigger: int) -> None:
         # Spark commits the stream's state only if a trigger reads its rows, even one that is repeated.
-        new = measure(requests)
+        new = materialize(requests)
         last = warehouse.find("card_exception_trigger")
         if last is not None and last.first()[0] >= trigger:
             return
-        added = measure(daily_requests(new.rows, master_data(warehouse, run)))
-        current, known = added.rows.selectExpr("*", "true AS changed"), warehouse.find("card_exception_requests")
-        if known is not None:
-            days = measure(added.rows.select(*_DAY).distinct())
-            same_days = days.attach(known, days.rows, _DAY, "left_semi", spread_by="transaction_id")
-            both = current.unionByName(same_days, allowMissingColumns=True).groupBy(*_TRANSACTION)
-            current = both.agg(*named(request_count="sum(request_count)", changed="bool_or(changed)"))
+        added = materialize(daily_requests(new, master_data(warehouse, run)))
+        touched = warehouse.partitions_of("card_exception_requests", added)
+        known = warehouse.find("card_exception_requests", touched)
+        both = (added if known is None else added.unionByName(known)).groupBy("created_on", "label", "transaction_id")
+        current = both.agg(*named(request_count="sum(request_count)"))
         changes = {
-            "card_exception_requests": Merge(current.where("changed").drop("changed"), _TRANSACTION),
-            "card_exception_counts": Merge(daily_counts(current), _DAY),
+            "card_exception_requests": Replace(current, touched),
+            "card_exception_counts": Replace(daily_counts(current), touched),
             "card_exception_trigger": Replace(warehouse.spark.sql(f"SELECT {trigger}L AS trigger")),
         }
         warehouse.publish("stream_card_exceptions", changes)

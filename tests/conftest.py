@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -98,17 +99,23 @@ def settings(spark):
 
 @pytest.fixture
 def stop_once(monkeypatch):
-    """Makes the next job die just before, or just after, it creates its manifest."""
+    """Makes a job die just before, or just after, it creates a manifest: the next, or a later one."""
 
-    def arm(after_publishing=False):
-        create_text = Folder.create_text
+    def arm(after_publishing=False, skipping=0):
+        create_text, calls = Folder.create_text, count()
 
-        def dying(folder, name, text):
+        def disarm():
             monkeypatch.setattr(Folder, "create_text", create_text)
+
+        def dying(folder, name, text):
+            if next(calls) < skipping:
+                return create_text(folder, name, text)
+            disarm()
             if after_publishing:
                 create_text(folder, name, text)
             raise OSError("stopped")
 
         monkeypatch.setattr(Folder, "create_text", dying)
+        return disarm
 
     return arm

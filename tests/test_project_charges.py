@@ -1,29 +1,12 @@
-"""Posted lines keep their coding, and posting works from the archive's condensed history."""
+"""Posted lines keep their coding."""
 
 from datetime import date, datetime
 
 import pytest
 
-from ledgerloom.functions.lines import ERROR_TEXT
-from ledgerloom.operators.history import LOOKED_UP_DOCUMENTS, History
-from ledgerloom.operators.scale import measure
-from ledgerloom.plans import archive, interface, projects, reports, staging
+from ledgerloom.plans import projects, reports
 from ledgerloom.queries.snapshot import RUN
-from ledgerloom.sources.scratch import scratch_folder
-from ledgerloom.sources.tables import with_doc_key
-from tests.support.plans import physical_plan, recorded_frames
-from tests.support.tables import (
-    CAN,
-    CLASS_B,
-    OTHER_CAN,
-    billing_file,
-    detail,
-    landed,
-    line,
-    posted,
-    project,
-    rows_of,
-)
+from tests.support.tables import CAN, CLASS_B, OTHER_CAN, billing_file, detail, landed, line, posted, project, rows_of
 
 TODAY = RUN.today
 LAST_YEAR = {"created_at": datetime(2024, 9, 20, 6), "accounting_date": date(2024, 9, 2)}
@@ -62,52 +45,3 @@ def test_charges_are_totalled_from_what_is_stored_on_the_lines(warehouse_of, sto
     assert rows_of(warehouse.table("project_charges")) == expected
     ids = rows_of(warehouse.ledger(), "line_id")
     assert len(ids) == len(set(ids)) == 8
-
-
-def test_later_runs_read_no_archived_line_yet_see_them_all(warehouse_of, stop_once, settings):
-    settings({"spark.sql.maxMetadataStringLength": "5000"})
-    clearing = detail("220", 25, document_number="CLR", schedule_number="S1", suspense_code="C")
-    warehouse = warehouse_of(
-        ledger_lines=[
-            posted("050", 100),
-            *(posted("241", 25, document_number=f"DEP{n}", schedule_number="S1") for n in range(3)),
-            line("181", 60),
-        ],
-        inbound_records=landed({"later.txt": billing_file(detail("181", 60), clearing)}),
-    )
-    stop_once()
-    with pytest.raises(OSError, match="stopped"):
-        interface.post_interface_batches(warehouse, RUN)
-    interface.post_interface_batches(warehouse, RUN)
-    with recorded_frames() as frames:
-        staging.stage_to_interface(warehouse, RUN)
-        report = interface.post_interface_batches(warehouse, RUN).report
-
-    def reads_the_archive(frame):
-        return [mark in physical_plan(frame) for mark in ("/archive_lines/", "Not(EqualTo(tier,INTERFACE))")]
-
-    assert all(reads_the_archive(warehouse.table("archive_lines")))
-    assert not any(any(reads_the_archive(frame)) for frame in frames)
-    assert any("Or(IsNull(doc_hash)," in physical_plan(frame) for frame in frames)
-    assert rows_of(report, "line_id", ERROR_TEXT) == [(6, "TXN015"), (7, None)]
-    assert rows_of(warehouse.ledger().where("trigger_line_id = 7"), "match_line_id") == [2]
-    kept = History(*map(warehouse.table, archive.HISTORY_TABLES)).condensed()
-    afresh = History.of(with_doc_key(warehouse.table("archive_lines"))).condensed()
-    assert [set(part.collect()) for part in kept] == [set(part.collect()) for part in afresh]
-
-
-@pytest.mark.parametrize("asked", [1, 12, LOOKED_UP_DOCUMENTS])
-def test_a_small_run_skips_most_stored_totals(spark, warehouse_of, asked):
-    waiting = History.of(warehouse_of(ledger_lines=[line("050", 1)]).interface())
-    keys = spark.range(20_000).selectExpr("id", "'D' || id AS doc_key")
-    entries = keys.select("doc_key").join(waiting.balances.drop("doc_key"))
-    kept = waiting._replace(balances=entries).condensed()
-    folder = f"{scratch_folder(spark)}/totals"
-    kept.balances.write.option("parquet.page.row.count.limit", 100).parquet(folder)
-    history = waiting.plus(kept._replace(balances=spark.read.parquet(folder)))
-
-    found = history.balances_for(measure(keys.where(f"id < {asked}").select("doc_key"))).select("doc_key")
-    expected = [*(f"D{n}" for n in range(asked)), waiting.balances.first().doc_key]
-    assert sorted(row.doc_key for row in found.collect()) == sorted(expected)
-    stored_scan = found._jdf.queryExecution().executedPlan().collectLeaves().last()
-    assert asked <= stored_scan.metrics().apply("numOutputRows").value() <= 200 * asked

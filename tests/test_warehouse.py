@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.sources.scratch import shared_folder
-from ledgerloom.sources.warehouse import MAX_MERGES, Append, ConcurrentPublish, Merge, Replace
+from ledgerloom.sources.warehouse import Append, ConcurrentPublish, Merge, Replace
 from tests.support.plans import physical_plan
 from tests.support.tables import rows_of
 
@@ -42,11 +42,11 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path, rows):
     assert Warehouse(spark, str(tmp_path)).find("good") is None
 
 
-@pytest.mark.parametrize(("appends_between", "joins"), [(False, 1), (True, 0)])
-def test_merges_do_not_pile_up(spark, tmp_path, rows, appends_between, joins):
+@pytest.mark.parametrize("appends_between", [False, True])
+def test_merges_do_not_pile_up(spark, tmp_path, rows, appends_between):
     warehouse, expected = Warehouse(spark, str(tmp_path)), {0: "old", -1: "old"}
     warehouse.publish("job", {"a": Append(rows(*expected.items()))})
-    for n in range(1, MAX_MERGES + 2):
+    for n in range(1, 6):
         if appends_between:
             warehouse.publish("job", {"a": Append(rows((100 + n, "appended")))})
             expected[100 + n] = "appended"
@@ -54,11 +54,49 @@ def test_merges_do_not_pile_up(spark, tmp_path, rows, appends_between, joins):
         warehouse.publish("job", {"a": Merge(rows(*merged.items()), ["id"])})
         expected |= merged
 
-    assert physical_plan(warehouse.table("a")).count("LeftAnti") == joins
+    assert "Join" not in physical_plan(warehouse.table("a"))
     assert rows_of(warehouse.table("a")) == sorted(expected.items())
     assert rows_of(warehouse.last_written("a")) == sorted(merged.items())
 
 
+def test_a_merge_takes_in_the_opening_rows_once_and_then_rewrites_only_its_partitions(spark, warehouse_of):
+    warehouse = warehouse_of(journals=[{"header_id": n << 16, "batch_id": 0} for n in range(10)])
+    opening = warehouse.table("journals")
+
+    def journal(number, batch_id):
+        ids = f"{number << 16}L AS header_id", f"{batch_id}L AS batch_id"
+        return opening.limit(1).selectExpr(*ids, *opening.columns[2:])
+
+    warehouse.publish("job", {"journals": Append(journal(10, 1).union(journal(11, 1)))})
+    warehouse.publish("job", {"journals": Merge(journal(3, 2).union(journal(11, 2)), ["header_id"])})
+    before = set(warehouse.table("journals").inputFiles())
+    assert warehouse.publish("job", {"journals": Merge(journal(4, 3), ["header_id"])}) == {"journals": 1}
+
+    latest = Warehouse(spark, warehouse.root).table("journals")
+    assert [row[1] for row in rows_of(latest, "header_id", "batch_id")] == [0, 0, 0, 2, 3, 0, 0, 0, 0, 0, 1, 2]
+    assert not before & set(opening.inputFiles()) and len(before - set(latest.inputFiles())) == 1
+    assert 3 in rows_of(warehouse.written_since("journals", 2), "batch_id")
+    assert rows_of(warehouse.as_of(1).table("journals"), "batch_id") == [0] * 10 + [1] * 2
+    with pytest.raises(ValueError, match="64 buckets"):
+        Warehouse(spark, warehouse.root, buckets=8)
+
+
+def test_publishes_that_go_together_are_seen_together_or_not_at_all(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def fill_b_from(second):
+        with warehouse.together("job") as notes:
+            warehouse.publish("first", {"a": Append(rows((1, "x")))})
+            assert Warehouse(spark, str(tmp_path)).find("a") is None
+            notes["copied"] = warehouse.publish("second", {"b": Append(warehouse.table(second))})
+
+    with pytest.raises(KeyError):
+        fill_b_from("missing")
+    fill_b_from("a")
+    latest = Warehouse(spark, str(tmp_path))
+    assert (latest.version, latest.table("a").count(), latest.notes) == (1, 1, {"copied": {"b": 1}})
+
+
 def test_jobs_may_overlap_only_if_they_share_no_table(spark, tmp_path, rows):
     first, unrelated, reader = (Warehouse(spark, str(tmp_path)) for _ in range(3))
     assert reader.find("a") is None
