@@ -9,7 +9,7 @@ from ledgerloom.operators.derivation import with_charged_year
 from ledgerloom.operators.errors import with_file_message
 from ledgerloom.operators.lifecycle import BATCH_ERROR, FAILED_CODES, RETURN_CODE, STATUS_COUNTS
 from ledgerloom.operators.master_data import MasterData
-from ledgerloom.operators.scale import Measured, in_range_blocks, running_count
+from ledgerloom.operators.scale import Measured, running_count, sum_by_arrival
 from ledgerloom.settings import Run
 from ledgerloom.sources.layouts import BILLING_DETAIL, HEADER, IS_DETAIL, IS_HEADER, IS_TRAILER, TRAILER, field, fields
 from ledgerloom.sources.tables import LINE_COLUMNS, POSTING_COLUMNS, REPLY_COLUMNS, with_doc_key
@@ -140,18 +140,9 @@ def typed_details(records: DataFrame) -> DataFrame:
 
 
 def _with_id_ranges(files: Measured, where: str, last_id: Column) -> DataFrame:
-    """Reserve line ids after ``last_id`` for the chosen files, in arrival order, up to ``last_line_id``.
-
-    Files are summed in runs that end with their day, or sooner where a day has very many.
-    """
-    chosen = in_range_blocks(files, "received_at", "file_name").where(where)
-    chosen = chosen.withColumns(cols(run="struct(block, CAST(received_at AS DATE) AS day)"))
-    runs = chosen.groupBy("run").agg(*named(lines="sum(detail_count)")).selectExpr("collect_list(struct(run, lines))")
-    earlier_runs = "aggregate(runs, 0L, (lines, other) -> lines + IF(other.run < run, other.lines, 0))"
-    this_run = "sum(detail_count) OVER (PARTITION BY run ORDER BY received_at, file_name)"
-    return chosen.withColumns({"runs": runs.scalar(), "last_id": last_id}).withColumns(
-        cols(last_line_id=f"coalesce(last_id, 0) + {earlier_runs} + {this_run}")
-    )
+    """Reserve line ids after ``last_id`` for the chosen files, in arrival order, up to ``last_line_id``."""
+    counted = sum_by_arrival(files, "lines", "detail_count", where).withColumn("last_id", last_id)
+    return counted.withColumns(cols(last_line_id="coalesce(last_id, 0) + lines"))
 
 
 def stage_lines(

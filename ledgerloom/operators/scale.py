@@ -157,6 +157,19 @@ def in_range_blocks(rows: Measured, *order: str) -> DataFrame:
     return materialize(ranged.withColumns(cols(block="spark_partition_id()")))
 
 
+def sum_by_arrival(files: Measured, name: str, value: str, where: str = "true") -> DataFrame:
+    """The chosen files with the sum of ``value`` up to and including each, by ``received_at`` and ``file_name``.
+
+    Files are summed in runs that end with their day, or sooner where a day has very many.
+    """
+    chosen = in_range_blocks(files, "received_at", "file_name").where(where)
+    chosen = chosen.withColumns(cols(run="struct(block, CAST(received_at AS DATE) AS day)"))
+    runs = chosen.groupBy("run").agg(*named(total=f"sum({value})")).selectExpr("collect_list(struct(run, total))")
+    earlier_runs = "aggregate(runs, 0L, (total, other) -> total + IF(other.run < run, other.total, 0))"
+    this_run = f"sum({value}) OVER (PARTITION BY run ORDER BY received_at, file_name)"
+    return chosen.withColumn("runs", runs.scalar()).withColumn(name, F.expr(f"{earlier_runs} + {this_run}"))
+
+
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], after: Column) -> DataFrame:
     """Give each row an id of its own above ``after``, the same on every run. ``key`` is unique.
 

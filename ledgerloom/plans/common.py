@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -45,12 +44,15 @@ class Feed:
     inbox: Inbox
     name: str
 
-    def take(self, until: datetime | None = None) -> Intake:
-        """The files not in the register. One with a ``file_error`` may come again, corrected, under its name."""
+    def waiting(self) -> DataFrame:
+        """The objects of files not in the register. One with a ``file_error`` may come again under its name."""
         seen = self.warehouse.find(f"{self.name}_files")
         if seen is not None and "file_error" in seen.columns:
             seen = seen.selectExpr("file_name", "nvl2(file_error, received_at, NULL) AS seen_until")
-        return self.inbox.take(self.warehouse.spark, seen, self.warehouse.find(f"{self.name}_objects"), until)
+        return self.inbox.waiting(self.warehouse.spark, seen, self.warehouse.find(f"{self.name}_objects"))
+
+    def take(self) -> Intake:
+        return self.inbox.read(self.waiting())
 
     def publish(self, job: str, intake: Intake, changes: Mapping[str, Change]) -> dict[str, int]:
         """Publish the changes together with what became of each object."""

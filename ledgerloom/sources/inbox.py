@@ -13,36 +13,46 @@ A file is read whole or not at all, and every object that is not read has a ``pr
 * ``ALREADY_LOADED``: it is new or has changed, but its file was loaded before.
 
 The first three are tried and reported on every run until they are mended; the last is reported once.
+
+Objects are listed, judged and logged as a DataFrame. A reader must be told its paths, so they are
+handed to it a bounded number at a time, and no other object is opened.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import cols, first_label, is_in, lit
+from ledgerloom.functions.sql import cols, first_label, lit, named
+from ledgerloom.operators.scale import Measured, measure
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.scratch import materialize
 
 DELIVERY_SCHEMA = """stored_as STRING, file_name STRING, piece INT, received_at TIMESTAMP_NTZ,
     expected_batch STRING, pieces INT"""
 
+OBJECTS_PER_READ = 50_000
+# Text that a task holds of an object while it tests whether that can be read to its end.
+PROBED_BYTES = 64 << 20
+
 # A block number holds a byte offset in its low bits and the piece of the file above them.
 _OFFSET_BITS = 44
 
-_OBJECT_COLUMNS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as",
-    "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at",
-)
+_STORED_AS = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS stored_as"
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
+# The names that Spark's own listing leaves out, as a glob and as a condition.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_IS_HIDDEN = "(left(stored_as, 1) IN ('_', '.') OR endswith(stored_as, '._COPYING_'))"
 _FAILED_READ = re.compile(r"FAILED_READ_FILE.*? while reading file \S*/([^\s/]+)\.\s")
+_IN_FILE = "OVER (PARTITION BY file_name)"
 
 
 @dataclass(frozen=True)
@@ -55,13 +65,8 @@ class Intake:
     taken: int
 
 
-def _with_problems(objects: DataFrame, faults: Mapping[str, list[str]]) -> DataFrame:
-    """Add the ``problem``, given the names of the objects that have each fault."""
-    fault = first_label(*((problem, is_in("stored_as", names)) for problem, names in faults.items()))
-    file = "OVER (PARTITION BY file_name)"
-    sound = f"count_if(present AND {fault} IS NULL) {file} >= greatest(count(*) {file}, max(pieces) {file})"
-    whole_file = first_label(("ALREADY_LOADED", "loaded"), (None, sound), otherwise="INCOMPLETE")
-    return objects.withColumns(cols(problem=f"coalesce({fault}, {whole_file})")).where("present")
+def _names(objects: DataFrame) -> list[str]:
+    return objects.select("stored_as").toArrow()["stored_as"].to_pylist()
 
 
 @dataclass(frozen=True)
@@ -78,92 +83,132 @@ class Inbox:
     folder: str
     deliveries: DataFrame | None = None
 
-    def identified(self, objects: DataFrame, how: str = "left") -> DataFrame:
-        """Add what the log says about each object."""
+    def subfolder(self, name: str) -> "Inbox":
+        """The inbox in a subfolder, whose objects the log lists as ``<name>/<object>``."""
+        log = self.deliveries
+        if log is not None:
+            own = log.where(f"startswith(stored_as, {lit(f'{name}/')})")
+            log = own.withColumns(cols(stored_as=f"substr(stored_as, {len(name) + 2})"))
+        return Inbox(f"{self.folder}/{name}", log)
+
+    def hidden(self, spark: SparkSession) -> list[str]:
+        """The names of the objects that Spark's own listing leaves out."""
+        return Folder(spark, self.folder).filled_files(_HIDDEN_NAMES)
+
+    def arrivals(self, spark: SparkSession, bytes_per_trigger: int, files_per_trigger: int | None = None) -> DataFrame:
+        """A stream of the objects' names as they arrive, bounded by bytes or else by files. No content is read."""
+        bound = "maxFilesPerTrigger" if files_per_trigger else "maxBytesPerTrigger"
+        reader = spark.readStream.option(bound, files_per_trigger or bytes_per_trigger).schema(_BINARY_FILE_SCHEMA)
+        # By default the source ignores a file that is a week older than the newest it has seen.
+        return reader.option("maxFileAge", "36500d").load(self.folder, "binaryFile").selectExpr(_STORED_AS)
+
+    def _listed(self, spark: SparkSession) -> DataFrame:
+        """Every object with what the log says about it. One that is only in the log has no ``size``."""
+        facts = (_STORED_AS, "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "length AS size")
+        objects = spark.read.format("binaryFile").load(self.folder).selectExpr(*facts).where(f"NOT {_IS_HIDDEN}")
+        if hidden := self.hidden(spark):
+            unseen = spark.createDataFrame(pa.table({"stored_as": hidden}))
+            objects = objects.union(unseen.selectExpr("stored_as", "NULL", "0L"))
         if self.deliveries is None:
             unlisted = cols(piece="0", pieces="1", expected_batch="CAST(NULL AS STRING)")
             return objects.withColumns(cols(file_name="stored_as", received_at="modified_at") | unlisted)
-        return objects.join(self.deliveries, "stored_as", how).withColumns(
+        return objects.join(self.deliveries, "stored_as", "full").withColumns(
             cols(file_name="coalesce(file_name, stored_as)", received_at="coalesce(received_at, modified_at)")
         )
 
-    def hidden(self, spark: SparkSession) -> list[str]:
-        """The names of the objects that Spark's own listing leaves out."""
-        folder = Folder(spark, self.folder)
-        return [name for name in folder.names() if _HIDDEN.fullmatch(name) and folder.file_size(name)]
-
-    def arrivals(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
-        """A stream of the objects as they arrive. No content is read."""
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        # By default the source ignores a file that is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
-
-    def _waiting(
-        self, spark: SparkSession, hidden: list[str], seen: DataFrame | None, known: DataFrame | None
-    ) -> DataFrame:
-        """The objects still to deal with, whether ``present`` or only in the log, and when their file ``arrived``."""
-        listed = spark.read.format("binaryFile").load(self.folder).selectExpr(*_OBJECT_COLUMNS)
-        if hidden:
-            unlisted = spark.sql(f"SELECT explode(array({', '.join(map(lit, hidden))})), NULL")
-            listed = listed.where(f"NOT {is_in('stored_as', hidden)}").union(unlisted)
-        objects = self.identified(listed.withColumns(cols(present="true")), "full")
-        objects = objects.withColumns(cols(arrived="max(received_at) OVER (PARTITION BY file_name)", loaded="false"))
-        if seen is None:
-            return objects
-        until = "seen_until" if "seen_until" in seen.columns else "NULL"
-        last = seen.groupBy("file_name").agg(F.expr(f"max(coalesce({until}, {lit(datetime.max)})) AS seen_until"))
-        objects = objects.join(last, "file_name", "left").withColumns(cols(loaded="(arrived <= seen_until) IS TRUE"))
-        if known is None:
-            return objects
-        closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'")
-        closed = closed.selectExpr("stored_as AS name", "modified_at AS time")
-        return objects.join(closed, F.expr("loaded AND stored_as = name AND modified_at = time"), "left_anti")
-
-    def _records(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        """The records of the named objects; no other is opened.
+    def waiting(self, spark: SparkSession, seen: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
+        """The objects still to deal with, when their file ``arrived``, and any ``problem`` that shows without reading.
+
+        ``seen`` lists by ``file_name`` what has been loaded: for good or, where it has a
+        ``seen_until`` time, unless the file has arrived again since. ``known`` has the ``objects``
+        of earlier intakes.
+        """
+        objects = self._listed(spark).withColumns(cols(arrived=f"max(received_at) {_IN_FILE}", loaded="false"))
+        if seen is not None:
+            until = "seen_until" if "seen_until" in seen.columns else "NULL"
+            last = seen.groupBy("file_name").agg(*named(seen_until=f"max(coalesce({until}, {lit(datetime.max)}))"))
+            loaded = cols(loaded="(arrived <= seen_until) IS TRUE")
+            objects = objects.join(last, "file_name", "left").withColumns(loaded)
+        if known is not None:
+            closed = known.where("problem IS NULL OR problem = 'ALREADY_LOADED'")
+            closed = closed.selectExpr("stored_as AS name", "modified_at AS time")
+            objects = objects.join(closed, F.expr("loaded AND stored_as = name AND modified_at = time"), "left_anti")
+        misnamed = f"({_IS_HIDDEN} OR contains(stored_as, ':'))"
+        present = f"count_if(size IS NOT NULL AND NOT {misnamed}) {_IN_FILE}"
+        incomplete = f"{present} < greatest(count(*) {_IN_FILE}, max(pieces) {_IN_FILE})"
+        problem = first_label(("BAD_NAME", misnamed), ("ALREADY_LOADED", "loaded"), ("INCOMPLETE", incomplete))
+        return objects.withColumns(cols(problem=problem)).where("size IS NOT NULL")
+
+    def _scan(self, spark: SparkSession, names: Collection[str], **options: str | int | bool) -> DataFrame:
+        paths = [f"{self.folder}/" + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+        content = ("_metadata.file_block_start AS block", "value AS record_text")
+        return spark.read.options(**options).text(paths).selectExpr(_STORED_AS, *content)
+
+    def _records(self, objects: Measured, names: Collection[str]) -> DataFrame:
+        """The records of the named objects.
 
         Where Spark cuts a file into blocks depends on how many executors it has at that moment.
         So the files are scanned only once, and every later step sees the same positions.
         """
-        content = ("_metadata.file_block_start AS block", "value AS record_text")
-        text = spark.read.text(self.folder).selectExpr(*_OBJECT_COLUMNS, *content).where(is_in("stored_as", names))
-        placed = self.identified(text.selectExpr("*", "monotonically_increasing_id() AS ordinal"))
+        text = self._scan(objects.rows.sparkSession, names).selectExpr("*", "monotonically_increasing_id() AS ordinal")
+        about = ("file_name", "received_at", "expected_batch")
+        origins = objects.rows.select("stored_as", "piece", *about)
+        placed = objects.attach(text, origins, ["stored_as"], spread_by="block")
         block = f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block"
-        return materialize(
-            placed.selectExpr("file_name", "received_at", "expected_batch", block, "ordinal", "record_text")
-        )
+        return materialize(placed.selectExpr(*about, block, "ordinal", "record_text"))
 
-    def take(
-        self,
-        spark: SparkSession,
-        seen: DataFrame | None = None,
-        known: DataFrame | None = None,
-        until: datetime | None = None,
-    ) -> Intake:
-        """Read the files that are whole and new, and have arrived by ``until`` if that is given.
+    def _probe(self, objects: DataFrame) -> DataFrame:
+        """Those of the objects that fail within their first ``PROBED_BYTES`` of text, all found in one pass.
 
-        ``seen`` lists by ``file_name`` what has been loaded: for good or, where it has a
-        ``seen_until`` time, unless the file has arrived again since. ``known`` has the ``objects``
-        of earlier intakes. Only names are collected, which Spark's file listing holds anyway.
+        Each is read as a single record, which it gives only if its end is reached. One that is too long
+        gives none either, so those without are told apart by how much of them can be read. An archive
+        that holds no text at all looks like one that fails at once, and is reported with those.
+        """
+        spark = objects.sparkSession
+        in_one_piece = {"lineSep": "\0\1\2\3\4\5\6\7", "mapreduce.input.linerecordreader.line.maxlength": PROBED_BYTES}
+        ended = self._scan(spark, _names(objects), ignoreCorruptFiles=True, **in_one_piece).select("stored_as")
+        suspects = materialize(objects.join(ended, "stored_as", "left_anti"))
+        legible = self._scan(spark, _names(suspects), ignoreCorruptFiles=True).groupBy("stored_as")
+        # A line end takes up to two bytes, and a byte order mark three.
+        long = legible.agg(*named(bytes="sum(octet_length(record_text) + 2) + 3")).where(f"bytes >= {PROBED_BYTES}")
+        return materialize(suspects.join(long, "stored_as", "left_anti"))
+
+    def _read_portion(self, objects: Measured, portion: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The records of some objects, and tables of those that could not be read.
+
+        The first failure starts a probe. An object that fails beyond its reach is named by the next failure.
         """
-        hidden = self.hidden(spark)
-        waiting = self._waiting(spark, hidden, seen, known)
-        waiting = waiting.where(f"(arrived > {lit(until)}) IS NOT TRUE") if until else waiting
-        with_colon = [name for name in Folder(spark, self.folder).names() if ":" in name]
-        faults = {"BAD_NAME": hidden + with_colon, "UNREADABLE": []}
+        unreadable: list[DataFrame] = []
         while True:
-            judged = _with_problems(waiting, faults)
-            objects = judged.select("stored_as", "modified_at", "file_name", "problem").toArrow()
-            sound = objects.filter(objects["problem"].is_null())
             try:
-                records = self._records(spark, names := sound["stored_as"].to_pylist())
+                return self._records(objects, names := _names(portion)), unreadable
             except (Py4JJavaError, PySparkException) as error:
                 failed = _FAILED_READ.search(str(error))
-                if not failed or unquote(failed[1]) not in names:
+                if not failed or (name := unquote(failed[1])) not in names:
                     raise
-                faults["UNREADABLE"].append(unquote(failed[1]))
-            else:
-                schema = "stored_as STRING, modified_at TIMESTAMP_NTZ, file_name STRING, problem STRING"
-                return Intake(records, spark.createDataFrame(objects, schema), len(objects) - len(sound), len(sound))
+                others = portion.where(f"stored_as <> {lit(name)}")
+                found = portion.where(f"stored_as = {lit(name)}")
+                unreadable.append(materialize(found if unreadable else found.union(self._probe(others))))
+                portion = materialize(portion.join(unreadable[-1], "stored_as", "left_anti"))
+
+    def read(self, waiting: DataFrame) -> Intake:
+        """Read the whole files among some of the :meth:`waiting` objects."""
+        objects = measure(waiting, taken="count_if(problem IS NULL)")
+        sound, count = objects.rows.where("problem IS NULL"), objects.figures["taken"] // OBJECTS_PER_READ + 1
+        portions = (sound.where(f"pmod(hash(stored_as), {count}) = {n}").select("stored_as") for n in range(count))
+        parts, failures = zip(*(self._read_portion(objects, portion) for portion in portions))
+        records = reduce(DataFrame.union, parts)
+        if unreadable := [table for tables in failures for table in tables]:
+            failed = reduce(DataFrame.union, unreadable).withColumns(cols(failed="true"))
+            problem = first_label(("UNREADABLE", "failed"), ("INCOMPLETE", f"bool_or(failed) {_IN_FILE}"))
+            marked = objects.rows.join(failed, "stored_as", "left")
+            judged = marked.withColumns(cols(problem=f"coalesce(problem, {problem})"))
+            objects = measure(judged, taken="count_if(problem IS NULL)")
+            spoiled = objects.rows.where("failed").select("file_name").distinct()
+            records = objects.attach(records, spoiled, ["file_name"], "left_anti", spread_by="block")
+        log, taken = objects.rows.select("stored_as", "modified_at", "file_name", "problem"), objects.figures["taken"]
+        return Intake(records, log, objects.count - taken, taken)
+
+    def take(self, spark: SparkSession, seen: DataFrame | None = None, known: DataFrame | None = None) -> Intake:
+        """Read all the files that are whole and new."""
+        return self.read(self.waiting(spark, seen, known))

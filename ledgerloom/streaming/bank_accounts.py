@@ -10,12 +10,16 @@ from ledgerloom.plans.common import Feed, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Change, Merge, Warehouse
-from ledgerloom.streaming.triggers import start_on_files
+from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
+from ledgerloom.streaming.triggers import BYTES_PER_TRIGGER, start_on_files
 
 
 def stream_bank_accounts(
-    warehouse: Warehouse, run: Run, inbox: Inbox, files_per_trigger: int | None = None
+    warehouse: Warehouse,
+    run: Run,
+    inbox: Inbox,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Upsert ``bank_accounts`` by tax id, and quarantine the records that are incomplete.
 
@@ -30,19 +34,16 @@ def stream_bank_accounts(
         parsed = materialize(bank.bank_records(running_count(records, "record_no")))
         complete = files.attach(parsed.where(bank.IS_COMPLETE), files.rows, ["file_name"], spread_by="record_no")
         sightings = bank.account_sightings(complete)
-        known = warehouse.find("bank_account_history")
-        if known is not None:
-            # A payee that slips through the filter is merely written again, unchanged.
-            payees = measure(sightings.select("tax_id").distinct())
-            sightings = sightings.unionByName(payees.prefilter(known, ["tax_id"]))
-        history = bank.account_history(sightings)
+        touched = warehouse.partitions_of("bank_account_history", sightings)
+        known = warehouse.find("bank_account_history", touched)
+        history = bank.account_history(sightings if known is None else sightings.unionByName(known))
         incomplete = parsed.where(f"NOT {bank.IS_COMPLETE}").select("file_name", "record_no", "record_text")
         return {
-            "bank_account_history": Merge(history, ["tax_id"]),
-            "bank_accounts": Merge(bank.current_accounts(history), ["tax_id"]),
+            "bank_account_history": Replace(history, touched),
+            "bank_accounts": Replace(bank.current_accounts(history), touched),
             "bank_account_rejects": Append(stamped(incomplete, run)),
             "bank_account_files": Append(stamped(files.rows, run)),
         }
 
     feed = Feed(warehouse, run, inbox, "bank_account")
-    return start_on_files(feed, "stream_bank_accounts", update, files_per_trigger)
+    return start_on_files(feed, "stream_bank_accounts", update, files_per_trigger, bytes_per_trigger)

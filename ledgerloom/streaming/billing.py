@@ -8,11 +8,16 @@ from ledgerloom.plans.common import Feed
 from ledgerloom.settings import Run
 from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.warehouse import Change, Warehouse
-from ledgerloom.streaming.triggers import start_on_files
+from ledgerloom.streaming.triggers import BYTES_PER_TRIGGER, start_on_files
 
 
 def process_arriving_files(
-    warehouse: Warehouse, run: Run, inbox: Inbox, ledger_code: int = 1, files_per_trigger: int | None = None
+    warehouse: Warehouse,
+    run: Run,
+    inbox: Inbox,
+    ledger_code: int = 1,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Post each billing file once, in arrival order, against all that earlier files posted.
 
@@ -23,4 +28,5 @@ def process_arriving_files(
     def post(records: DataFrame) -> dict[str, Change]:
         return process_records(warehouse, run, records, ledger_code, in_sequence=True).changes
 
-    return start_on_files(Feed(warehouse, run, inbox, "billing"), "process_arriving_files", post, files_per_trigger)
+    feed = Feed(warehouse, run, inbox, "billing")
+    return start_on_files(feed, "process_arriving_files", post, files_per_trigger, bytes_per_trigger)

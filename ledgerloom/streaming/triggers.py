@@ -1,15 +1,21 @@
 """Starting a stream whose progress is kept with the tables that it feeds."""
 
-from collections.abc import Callable, Mapping
-from datetime import datetime
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.functions.sql import named
+from ledgerloom.operators.scale import measure, sum_by_arrival
 from ledgerloom.plans.common import Feed
 from ledgerloom.session import prepare
+from ledgerloom.sources.scratch import write_through
 from ledgerloom.sources.warehouse import Change, Warehouse
 
+BYTES_PER_TRIGGER = 16 << 30
+
 
 def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Hand each micro-batch of new or updated rows, and its number, to ``handle``."""
@@ -23,28 +29,60 @@ def start(rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Da
     )
 
 
+class _Backlog:
+    """The objects that wait when a stream starts, with the bytes of all files that arrived before theirs.
+
+    The folder and the register are read once, by the first trigger. By then the stream has made its
+    own listing, so everything that it will announce is here unless it has been loaded.
+    """
+
+    def __init__(self, feed: Feed):
+        self._feed, self._taken = feed, 0
+
+    @cached_property
+    def _objects(self) -> DataFrame:
+        objects = self._feed.waiting().where("modified_at IS NOT NULL")
+        files = measure(objects.groupBy("file_name").agg(*named(received_at="max(arrived)", bytes="sum(size)")))
+        in_order = sum_by_arrival(files, "through", "bytes")
+        places = in_order.selectExpr("file_name", "through - bytes AS ahead", "through")
+        return write_through(objects.join(files.for_join(places), "file_name").sortWithinPartitions("ahead"))
+
+    def due(self, announced: DataFrame, most_bytes: int) -> Iterator[DataFrame]:
+        """The whole files of the announced objects and any that arrived before them, each once.
+
+        They come in arrival order, in portions whose files all start within ``most_bytes``.
+        """
+        last = self._objects.join(announced, "stored_as", "left_semi").selectExpr("max(ahead)").scalar()
+        wanted = self._objects.where(F.col("ahead").between(self._taken, last))
+        portions = wanted.groupBy(F.expr(f"(ahead - {self._taken}) DIV {most_bytes}")).agg(*named(end="max(through)"))
+        for end in sorted(portion.end for portion in portions.collect()):
+            yield self._objects.where(f"ahead >= {self._taken} AND ahead < {end}")
+            self._taken = end
+
+
 def start_on_files(
-    feed: Feed, job: str, changes_of: Callable[[DataFrame], Mapping[str, Change]], files_per_trigger: int | None
+    feed: Feed,
+    job: str,
+    changes_of: Callable[[DataFrame], Mapping[str, Change]],
+    files_per_trigger: int | None,
+    bytes_per_trigger: int,
 ) -> StreamingQuery:
-    """Publish the changes for the records of each trigger's new files, which are read once.
+    """Publish the changes for the records of each trigger's files, which are the only ones that it opens.
 
-    The stream only lists what has arrived. A limit on files can part the pieces of one file, or
-    files that arrived at the same moment, so a trigger takes all that arrived no later than its own.
+    The stream announces objects by their modification time. That can part the pieces of a file or
+    disagree with the delivery log, so a trigger also takes what must come with or before its own objects.
     """
+    spark, backlog = feed.warehouse.spark, _Backlog(feed)
 
-    def take(until: datetime | None) -> None:
-        intake = feed.take(until)
-        if intake.taken or intake.refused:
-            feed.publish(job, intake, changes_of(intake.records) if intake.taken else {})
+    def take(objects: DataFrame) -> None:
+        intake = feed.inbox.read(objects)
+        feed.publish(job, intake, changes_of(intake.records) if intake.taken else {})
 
-    def trigger(arrived: DataFrame, _: int) -> None:
-        if not files_per_trigger:
-            take(None)
-        elif latest := feed.inbox.identified(arrived).selectExpr("max(received_at)").first()[0]:
-            take(latest)
+    def trigger(announced: DataFrame, _: int) -> None:
+        for objects in backlog.due(announced, bytes_per_trigger):
+            take(objects)
 
-    spark = feed.warehouse.spark
     if feed.inbox.hidden(spark):
         # Such objects start no trigger, and must be reported all the same.
-        take(datetime.min)
-    return start(feed.inbox.arrivals(spark, files_per_trigger), feed.warehouse, feed.name, trigger)
+        take(feed.waiting().where("modified_at IS NULL"))
+    return start(feed.inbox.arrivals(spark, bytes_per_trigger, files_per_trigger), feed.warehouse, feed.name, trigger)

@@ -1,5 +1,6 @@
 """Text files reach their staging tables whole, in order and once. Bank details are made up."""
 
+import gzip
 from datetime import timedelta
 
 import pytest
@@ -8,8 +9,10 @@ from ledgerloom import Inbox, Run
 from ledgerloom.operators.scale import running_count
 from ledgerloom.plans.loading import load_bank_files, load_payroll_files
 from ledgerloom.queries.snapshot import RUN
+from ledgerloom.sources import inbox as inbox_module
 from ledgerloom.sources import layouts
 from ledgerloom.sources.inbox import DELIVERY_SCHEMA
+from tests.support.plans import physical_plan, recorded_frames
 from tests.support.tables import ARRIVAL, deposit, drop_file, header, record, rows_of, trailer
 
 
@@ -18,7 +21,7 @@ def numbered(records):
 
 
 def test_a_file_read_in_many_blocks_keeps_its_order(spark, tmp_path, settings):
-    files = {"big é+1 %41.txt": [f"ß{n % 7}" * (n % 5) for n in range(3000)], "small.txt": ["", "x", ""]}
+    files = {"big é+1 %41.txt": [f"ß{n % 7}" * (n % 5) for n in range(3000)], "s{m,a}[l]*?\\.txt": ["", "x", ""]}
     for name, records in files.items():
         drop_file(tmp_path, name, records)
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
@@ -129,3 +132,51 @@ def test_a_late_piece_is_waited_for_or_reported(spark, warehouse_of, tmp_path, p
     assert [load("title", deposit("001", "030125", "01")), load(deposit("002", "030125", "02")), load()] == return_codes
     assert rows_of(warehouse.table("bank_objects").where("problem IS NOT NULL"), "problem") == [problem]
     assert warehouse.table("bank_staging").count() == loaded
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """For each scan of an inbox, the names of the objects that it was given."""
+    opened, scan = [], Inbox._scan
+
+    def recording(inbox, spark, names, **options):
+        opened.append(set(names))
+        return scan(inbox, spark, names, **options)
+
+    monkeypatch.setattr(Inbox, "_scan", recording)
+    return opened
+
+
+def archive_of(records):
+    return gzip.compress("".join(f"record {n * 7919 % 10007}\n" for n in range(records)).encode())
+
+
+def test_twenty_corrupt_objects_are_found_in_one_pass(spark, tmp_path, scans):
+    """The archives are cut short, or are no archives at all, on purpose. One without text is reported with them."""
+    for n in range(20):
+        (tmp_path / f"bad{n}.gz").write_bytes(archive_of(20_000)[: -10 * n] if n % 2 else b"plain text\n")
+    (tmp_path / "good.gz").write_bytes(archive_of(3))
+    (tmp_path / "empty.gz").write_bytes(archive_of(0))
+    drop_file(tmp_path, "good.txt", ["", "one"])
+    drop_file(tmp_path, "piece.txt", ["lost with its other piece"])
+    log = [(name, "whole.txt", n, ARRIVAL, None, 2) for n, name in enumerate(["piece.txt", "bad1.gz"])]
+    with recorded_frames() as frames:
+        intake = Inbox(str(tmp_path), spark.createDataFrame(log, DELIVERY_SCHEMA)).take(spark)
+
+    assert rows_of(intake.objects.groupBy("problem").count()) == [(None, 2), ("INCOMPLETE", 1), ("UNREADABLE", 21)]
+    assert rows_of(intake.records.groupBy("file_name").count()) == [("good.gz", 3), ("good.txt", 2)]
+    assert (intake.taken, intake.refused) == (2, 22)
+    # The read that is given up at the first bad object, the probe, and the read that counts.
+    assert sum("good.txt" in names for names in scans) == 3
+    assert all(physical_plan(frame).partition("Location")[0].count(".gz") <= 2 for frame in frames)
+
+
+def test_objects_beyond_the_reach_of_the_probe_are_judged_too(spark, tmp_path, scans, monkeypatch):
+    """All archives but one are cut short on purpose."""
+    monkeypatch.setattr(inbox_module, "PROBED_BYTES", 1000)
+    monkeypatch.setattr(inbox_module, "OBJECTS_PER_READ", 4)
+    for n in range(5):
+        (tmp_path / f"long{n}.gz").write_bytes(archive_of(50_000)[: -10 * n or None])
+    intake = Inbox(str(tmp_path)).take(spark)
+    assert rows_of(intake.records.groupBy("file_name").count()) == [("long0.gz", 50_000)]
+    assert intake.refused == 4 and max(map(len, scans)) < 5

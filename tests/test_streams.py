@@ -11,6 +11,7 @@ from ledgerloom.queries.balances_sql import ACCOUNT_BALANCES
 from ledgerloom.queries.cards_sql import DAILY_EXCEPTIONS
 from ledgerloom.queries.snapshot import RUN
 from ledgerloom.session import SCALE_SETTINGS
+from ledgerloom.sources.inbox import DELIVERY_SCHEMA
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.streaming.balances import stream_ledger_balances
 from ledgerloom.streaming.bank_accounts import stream_bank_accounts
@@ -125,14 +126,14 @@ def test_files_spend_a_balance_in_arrival_order(warehouse_of, tmp_path, stop_onc
 
 def test_with_one_file_per_trigger_each_record_is_read_once(warehouse_of, tmp_path, monkeypatch):
     """The bank details are made up."""
-    read, take = [], Inbox.take
+    read, take = [], Inbox.read
 
     def counting(*arguments):
         intake = take(*arguments)
         read.append(intake.records.count())
         return intake
 
-    monkeypatch.setattr(Inbox, "take", counting)
+    monkeypatch.setattr(Inbox, "read", counting)
     for day, name in enumerate(["a.txt", "b.txt", "c.txt", ".hidden.txt"]):
         drop_file(tmp_path, name, ["title", deposit(f"00{day}", "030125", "A")], ARRIVAL + timedelta(days=day))
     warehouse = warehouse_of()
@@ -143,6 +144,22 @@ def test_with_one_file_per_trigger_each_record_is_read_once(warehouse_of, tmp_pa
     ) == {".hidden.txt"}
 
 
+def test_triggers_are_bounded_by_bytes_and_open_only_their_own_files(spark, warehouse_of, tmp_path, monkeypatch):
+    """The bank details are made up. The log has the files arrive in another order than the stream announces them."""
+    opened, listings, scan, waiting = [], [], Inbox._scan, Inbox.waiting
+    monkeypatch.setattr(Inbox, "_scan", lambda *given: opened.append(sorted(given[2])) or scan(*given))
+    monkeypatch.setattr(Inbox, "waiting", lambda *given: listings.append(1) or waiting(*given))
+    log = [(name, name, 0, ARRIVAL + timedelta(hours=n), None, 1) for n, name in enumerate("abcdefg")]
+    warehouse, inbox = warehouse_of(), Inbox(str(tmp_path), spark.createDataFrame(log, DELIVERY_SCHEMA))
+    for names in ("abfecd", "g"):
+        for day, name in enumerate(names):
+            drop_file(tmp_path, name, ["title", deposit("001", "030125", name)], ARRIVAL + timedelta(days=day))
+        two_files = 2 * (tmp_path / "a").stat().st_size
+        stream_bank_accounts(warehouse, RUN, inbox, bytes_per_trigger=two_files).awaitTermination()
+    assert (opened, len(listings)) == ([["a", "b"], ["c", "d"], ["e", "f"], ["g"]], 2)
+    assert rows_of(warehouse.table("bank_accounts"), "account_number", "record_count") == [("g", 7)]
+
+
 def test_state_is_kept_on_disk_on_a_plain_session_too(spark, hostile_folder, tmp_path):
     plain = spark.newSession()
     for name in SCALE_SETTINGS:
