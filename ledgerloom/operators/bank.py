@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, named, none_null
 from ledgerloom.functions.text import to_short_date
-from ledgerloom.sources.layouts import BANK_RECORD, fields
+from ledgerloom.sources.layouts import STANDARD_FEEDS, FeedLayout, fields
 
 ACCOUNT_KEY = ["tax_id", "routing_number", "account_number"]
 IS_COMPLETE = none_null(*ACCOUNT_KEY, "paid_on")
 
 
-def bank_records(numbered: DataFrame) -> DataFrame:
+def bank_records(numbered: DataFrame, layout: FeedLayout = STANDARD_FEEDS["BANK"]) -> DataFrame:
     """The fields of every record after a file's title, and ``paid_on``, its pay date if readable."""
-    sliced = numbered.where("record_no > 1").selectExpr("file_name", "record_no", "record_text", *fields(BANK_RECORD))
+    (deposit,), records = layout.record_types, numbered.where(f"record_no > {layout.skipped_records}")
+    sliced = records.selectExpr("file_name", "record_no", "record_text", *fields(deposit.fields))
     return sliced.withColumns(cols(paid_on=to_short_date("pay_date")))
 
 

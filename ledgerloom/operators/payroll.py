@@ -1,4 +1,4 @@
-"""Payroll ledger files: splitting them by record type, and checking them before they are used."""
+"""Payroll ledger files: checking them before they are used."""
 
 from pyspark.sql import DataFrame
 
@@ -9,41 +9,7 @@ from ledgerloom.operators.billing import trailer_totals
 from ledgerloom.operators.line_checks import MISSING, check_object_class, check_project
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import running_count
-from ledgerloom.sources.layouts import (
-    FILE_HEADER,
-    HEADER,
-    IS_DETAIL,
-    IS_FILE_HEADER,
-    IS_HEADER,
-    IS_TRAILER,
-    PAYROLL_DETAIL,
-    TRAILER,
-    Layout,
-    field,
-    fields,
-)
-
-
-def split_payroll(numbered: DataFrame) -> dict[str, DataFrame]:
-    """Route records that have a ``record_no`` to headers, controls, details and discards.
-
-    Fields stay text and nothing is checked. Discards keep the record as it came.
-    """
-
-    def sliced(kind: str, layout: Layout) -> DataFrame:
-        return numbered.where(kind).selectExpr(
-            "file_name", "record_no", "substr(record_text, 1, 1) AS record_type", "'N' AS record_status", *fields(
-                layout
-            )
-        )
-
-    known = " OR ".join((IS_FILE_HEADER, IS_HEADER, IS_DETAIL, IS_TRAILER))
-    return {
-        "headers": sliced(IS_FILE_HEADER, FILE_HEADER),
-        "controls": sliced(IS_HEADER, HEADER).unionByName(sliced(IS_TRAILER, TRAILER), allowMissingColumns=True),
-        "details": sliced(IS_DETAIL, PAYROLL_DETAIL),
-        "discards": numbered.where(f"NOT ({known})").select("file_name", "record_no", "record_text"),
-    }
+from ledgerloom.sources.layouts import HEADER, IS_DETAIL, IS_HEADER, IS_TRAILER, PAYROLL_DETAIL, field, fields
 
 
 def reconcile_sections(records: DataFrame) -> DataFrame:

@@ -1,24 +1,30 @@
-"""Loading payroll and bank files into their staging tables.
+"""Loading fixed-width files into their staging tables.
 
 Each load publishes a register of its files together with their rows, and skips the files that are
 in it. So the inbox need not be emptied between runs, and a restart loads nothing twice. An object
 that cannot be loaded is logged with its problem, and the job ends with a warning.
 """
 
-from functools import partial, reduce
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.bank import bank_records, stage_accounts
-from ledgerloom.operators.payroll import split_payroll
+from ledgerloom.operators.routing import profile_fields, route_records, union_all
 from ledgerloom.operators.scale import running_count
-from ledgerloom.plans.common import SUCCESS, Feed, Outcome, stamped, with_refusals
+from ledgerloom.plans.common import SUCCESS, WARNING, Feed, Outcome, stamped, with_refusals
 from ledgerloom.settings import Run
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.inbox import Inbox
+from ledgerloom.sources.layouts import STANDARD_FEEDS, FeedLayout, read_layouts
+from ledgerloom.sources.partitions import PARTITIONED_TABLES
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Warehouse
 
+# Registers of jobs that do more with a file than stage its records. A load by layout must not answer for them.
+_TAKEN_REGISTERS = ("billing", "bank", "bank_account")
+
 
 def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records with their numbers, and the register rows for their files."""
@@ -26,31 +32,77 @@ def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return numbered, numbered.groupBy("file_name").agg(*named(record_count="count(*)"))
 
 
-def load_payroll_files(warehouse: Warehouse, run: Run, inbox: Inbox) -> Outcome:
-    """Append payroll records to the header, control, detail and discard tables.
+def _feeds(layouts: DataFrame | None) -> dict[str, FeedLayout]:
+    return STANDARD_FEEDS if layouts is None else read_layouts(layouts)
+
+
+def _stage(warehouse: Warehouse, run: Run, job: str, inboxes: list[tuple[FeedLayout, Inbox]]) -> dict[str, int]:
+    """Publish the new files of some feeds: their records, their registers and what became of each object."""
+    for target in (target for layout, _ in inboxes for target in layout.targets):
+        stored = warehouse.find(target)
+        if target in PARTITIONED_TABLES or stored is not None and "record_type" not in stored.columns:
+            raise ValueError(f"{target} is not a staging table")
+    outputs, refused = defaultdict(list), 0
+    for layout, inbox in inboxes:
+        name = layout.name.lower() + ("_raw" if layout.name.lower() in _TAKEN_REGISTERS else "")
+        intake = Feed(warehouse, run, inbox, name).take()
+        (records, files), refused = _numbered(intake.records), refused + intake.refused
+        tables = route_records(records, layout) | {f"{name}_files": files, f"{name}_objects": intake.objects}
+        for table, rows in tables.items():
+            outputs[table].append(rows)
+    changes = {table: Append(stamped(union_all(parts), run)) for table, parts in outputs.items()}
+    return {**warehouse.publish(job, changes), "refused_objects": refused}
+
+
+def load_files_by_layout(
+    warehouse: Warehouse, run: Run, inbox: Inbox, layouts: DataFrame | None = None, feed: str | None = None
+) -> Outcome:
+    """Append the records of any feed to the staging tables that its layout names, and profile their fields.
+
+    The inbox holds the files of ``feed`` or, without one, a subfolder for each feed. The report has the
+    figures of the rows that were staged, and is appended to ``load_log``.
+    """
+    feeds, job = _feeds(layouts), "load_files_by_layout"
+    if feed is None:
+        folder = Folder(warehouse.spark, inbox.folder)
+        inboxes = [(layout, inbox.subfolder(name)) for name, layout in feeds.items() if folder.has(name)]
+    else:
+        inboxes = [(feeds[feed], inbox)] if feed in feeds else []
+    if not inboxes:
+        raise ValueError(f"Nothing to load: the layouts have the feeds {', '.join(feeds)}")
+    with warehouse.together(job):
+        counts, loaded = _stage(warehouse, run, job, inboxes), [layout for layout, _ in inboxes]
+        staged = {target: warehouse.last_written(target) for layout in loaded for target in layout.targets}
+        profile = profile_fields(staged, loaded)
+        counts |= warehouse.publish(job, {"load_log": Append(stamped(profile, run))})
+    report = warehouse.last_written("load_log").select(*profile.columns)
+    return Outcome(report, counts, WARNING if counts["refused_objects"] else SUCCESS)
+
+
+def load_payroll_files(warehouse: Warehouse, run: Run, inbox: Inbox, layouts: DataFrame | None = None) -> Outcome:
+    """Append payroll records to the header, control, detail and discard tables, by the layout of the feed PAYROLL.
 
     The report has every loaded record with its ``target``.
     """
-    feed = Feed(warehouse, run, inbox, "payroll")
-    intake = feed.take()
-    records, files = _numbered(intake.records)
-    targets = split_payroll(records)
-    changes = {f"payroll_{name}": Append(stamped(rows, run)) for name, rows in {**targets, "files": files}.items()}
-    counts = feed.publish("load_payroll_files", intake, changes)
-    loaded = (warehouse.last_written(f"payroll_{name}").selectExpr("*", f"{lit(name)} AS target") for name in targets)
-    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded)
-    return Outcome(report, counts, with_refusals(SUCCESS, intake))
+    layout = _feeds(layouts)["PAYROLL"]
+    counts = _stage(warehouse, run, "load_payroll_files", [(layout, inbox)])
+    report = union_all(
+        warehouse.last_written(table).selectExpr("*", f"{lit(table.removeprefix('payroll_'))} AS target")
+        for table in (*layout.targets, layout.discards)
+    )
+    return Outcome(report, counts, WARNING if counts["refused_objects"] else SUCCESS)
 
 
-def load_bank_files(warehouse: Warehouse, run: Run, inbox: Inbox) -> Outcome:
+def load_bank_files(warehouse: Warehouse, run: Run, inbox: Inbox, layouts: DataFrame | None = None) -> Outcome:
     """Append direct-deposit records to staging, and quarantine those with an unreadable pay date.
 
-    The report has every record after each file's title, ``rejected`` or not.
+    They are sliced by the one record type of the feed BANK. The report has every record after each
+    file's title, ``rejected`` or not.
     """
     feed = Feed(warehouse, run, inbox, "bank")
     intake = feed.take()
     records, files = _numbered(intake.records)
-    accounts = stage_accounts(bank_records(records))
+    accounts = stage_accounts(bank_records(records, _feeds(layouts)["BANK"]))
     outputs = {
         "bank_staging": accounts.where("NOT rejected").drop("record_text", "rejected"),
         "bank_rejects": accounts.where("rejected").select("file_name", "record_no", "record_text"),

@@ -1,13 +1,38 @@
 """Fixed-width record layouts: each field's first and last character, counted from 1.
 
 Fields may overlap. In payroll and billing files the first character picks the layout.
+
+The loaders also take layouts as a table with the columns of ``LAYOUT_SCHEMA`` and one row per field:
+
+* ``feed`` and ``record_type`` say whose field it is, and ``target`` names that type's staging table;
+* a record is of the type with the longest ``marker`` that it has at ``marker_at``, by default 1.
+  A type without a marker takes all other records;
+* a field runs from ``first_position`` to ``last_position``, or is a ``constant``;
+* ``skipped_records`` at the start of each of the feed's files are not loaded.
 """
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Layout = Mapping[str, tuple[int, int]]
 
-IS_FILE_HEADER = "startswith(record_text, '0')"
+LAYOUT_SCHEMA = """feed STRING, record_type STRING, target STRING, marker STRING, marker_at INT, field_name STRING,
+    first_position INT, last_position INT, constant STRING, skipped_records INT"""
+MOST_LAYOUT_ROWS = 100_000
+
+# The columns that a load adds to every staged row, or works with.
+_OWN_COLUMNS = "feed file_name record_no record_type record_text request_id created_by created_at".split()
+_FEED_NAME = re.compile("[A-Z][A-Z0-9_]*")
+_FIELD_NAME = re.compile("[a-z][a-z0-9_]*")
+_TARGET_NAME = re.compile("[a-z][a-z0-9_]*(?<!_files)(?<!_objects)(?<!_discards)(?<!load_log)")
+
 IS_HEADER = "startswith(record_text, '1')"
 IS_DETAIL = "startswith(record_text, '2')"
 IS_TRAILER = "startswith(record_text, '4')"
@@ -91,6 +116,103 @@ BANK_RECORD: Layout = {
 }
 
 
+class RecordType(NamedTuple):
+    name: str
+    target: str
+    fields: Layout
+    marker: str = ""
+    marker_at: int = 1
+    constants: Mapping[str, str] = {}
+
+
+class FeedLayout(NamedTuple):
+    name: str
+    record_types: Sequence[RecordType]
+    skipped_records: int = 0
+
+    @property
+    def targets(self) -> list[str]:
+        return list(dict.fromkeys(kind.target for kind in self.record_types))
+
+    @property
+    def discards(self) -> str:
+        return f"{self.name.lower()}_discards"
+
+
+def _ledger_feed(name: str, kinds: Mapping[str, tuple[str, Layout]]) -> FeedLayout:
+    types = (
+        RecordType(marker, f"{name.lower()}_{table}", spans, marker, constants={"record_status": "N"})
+        for marker, (table, spans) in sorted({"1": ("controls", HEADER), "4": ("controls", TRAILER), **kinds}.items())
+    )
+    return FeedLayout(name, list(types))
+
+
+STANDARD_FEEDS = {
+    "BANK": FeedLayout("BANK", [RecordType("BANK", "bank_records", BANK_RECORD)], skipped_records=1),
+    "BILLING": _ledger_feed("BILLING", {"2": ("details", BILLING_DETAIL)}),
+    "PAYROLL": _ledger_feed("PAYROLL", {"0": ("headers", FILE_HEADER), "2": ("details", PAYROLL_DETAIL)}),
+}
+
+
+def layout_table(spark: SparkSession, feeds: Mapping[str, FeedLayout] = STANDARD_FEEDS) -> DataFrame:
+    """Layouts as a table, by default the standard ones, to which a site can add rows of its own."""
+    rows = []
+    for feed in feeds.values():
+        for kind in feed.record_types:
+            picked = {"marker": kind.marker, "marker_at": kind.marker_at, "skipped_records": feed.skipped_records}
+            about = {"feed": feed.name, "record_type": kind.name, "target": kind.target, **picked}
+            for name, (first, last) in kind.fields.items():
+                rows.append({**about, "field_name": name, "first_position": first, "last_position": last})
+            rows += [{**about, "field_name": name, "constant": value} for name, value in kind.constants.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(LAYOUT_SCHEMA))))
+
+
+def _agreed(rows: Iterable[Row], column: str, default: Any, whose: str) -> Any:
+    """A setting that any of the rows may give, as long as they do not differ."""
+    values = {row[column] for row in rows} - {None}
+    if len(values) > 1:
+        raise ValueError(f"{whose} has more than one {column}: {sorted(values)}")
+    return values.pop() if values else default
+
+
+def _record_type(feed: str, name: str, rows: list[Row]) -> RecordType:
+    whose, spans, constants = f"Record type {name} of {feed}", {}, {}
+    for row in sorted(rows, key=lambda row: (row.first_position or 0, row.field_name or "")):
+        span = row.first_position, row.last_position
+        if not _FIELD_NAME.fullmatch(row.field_name or "") or row.field_name in (*_OWN_COLUMNS, *spans, *constants):
+            raise ValueError(f"{whose} cannot have a field named {row.field_name!r}, or has it twice")
+        if row.constant is not None and span == (None, None):
+            constants[row.field_name] = row.constant
+        elif row.constant is None and None not in span and 1 <= span[0] <= span[1]:
+            spans[row.field_name] = span
+        else:
+            raise ValueError(f"{whose} needs either a constant or a range of positions for {row.field_name}")
+    target, marker, at = (_agreed(rows, *given, whose) for given in (("target", ""), ("marker", ""), ("marker_at", 1)))
+    if not name or not spans or at < 1 or not _TARGET_NAME.fullmatch(target):
+        raise ValueError(f"{whose} needs a name, a sliced field, a marker position from 1 and its own staging table")
+    return RecordType(name, target, spans, marker, at, constants)
+
+
+def read_layouts(table: DataFrame) -> dict[str, FeedLayout]:
+    """The feeds of a layout table, which may lack its optional columns. A layout that is not clear is an error."""
+    wanted = StructType.fromDDL(LAYOUT_SCHEMA)
+    columns = (f"CAST({c.name if c.name in table.columns else 'NULL'} AS {c.dataType.simpleString()})" for c in wanted)
+    rows = table.selectExpr(*columns).toDF(*wanted.names).take(MOST_LAYOUT_ROWS + 1)
+    if len(rows) > MOST_LAYOUT_ROWS:
+        raise ValueError(f"A layout table has at most {MOST_LAYOUT_ROWS} rows")
+    grouped: dict[str, dict[str, list[Row]]] = defaultdict(lambda: defaultdict(list))
+    for row in set(rows):
+        grouped[row.feed or ""][row.record_type or ""].append(row)
+    feeds = {}
+    for feed, by_type in sorted(grouped.items()):
+        kinds = [_record_type(feed, name, own) for name, own in sorted(by_type.items())]
+        if not _FEED_NAME.fullmatch(feed) or len({(k.marker, k.marker and k.marker_at) for k in kinds}) < len(kinds):
+            raise ValueError(f"Feed {feed!r} needs a name in capitals, and a different marker for each record type")
+        skipped = _agreed((row for own in by_type.values() for row in own), "skipped_records", 0, f"Feed {feed}")
+        feeds[feed] = FeedLayout(feed, kinds, skipped)
+    return feeds
+
+
 def field(layout: Layout, name: str, record: str = "record_text") -> str:
     """SQL for whatever the record has at a field's positions: trimmed, and null if blank."""
     first, last = layout[name]
