@@ -8,8 +8,9 @@ from ledgerloom.functions.text import blank
 from ledgerloom.operators.derivation import with_first_period
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import measure
-from ledgerloom.sources.tables import CODING_COLUMNS
+from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS
 
+IS_CODED = "(" + " OR ".join(f"{name} IS NOT NULL" for name in (*CODING_COLUMNS, *PERIOD_COLUMNS)) + ")"
 IS_RESOLVED = "(task_id IS NOT NULL AND expenditure_type IS NOT NULL AND period_name IS NOT NULL)"
 
 _ENABLED = "coalesce(enabled_flag, 'Y') = 'Y'"

@@ -1,16 +1,20 @@
-"""Jobs that track and clear stuck purchase-card transactions.
+"""Jobs that track and clear stuck purchase-card transactions, and close their statements.
 
 New actions go to the ``card_actions`` log, one row each, and not into the transaction's own list:
 a transaction with millions of requests would otherwise become one enormous row.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import cols, lit
-from ledgerloom.operators import card_orders, cards
+from ledgerloom.operators import card_orders, cards, statements
 from ledgerloom.operators.corrections import UNMATCH_REASON
 from ledgerloom.operators.scale import measure
-from ledgerloom.plans.common import Outcome, master_data, stamped
+from ledgerloom.plans import invoices
+from ledgerloom.plans.common import AUDIT_COLUMNS, SUCCESS, WARNING, Outcome, master_data, stamped
+from ledgerloom.plans.steps import run_steps
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Append, Merge, Replace, Warehouse
@@ -82,3 +86,41 @@ def resolve_unapproved_orders(warehouse: Warehouse, run: Run, keys: DataFrame |
     }
     counts = warehouse.publish("resolve_unapproved_orders", published)
     return Outcome(resolved.where("relinked_by IS NOT NULL OR unmatched_by IS NOT NULL"), counts)
+
+
+def _statements(warehouse: Warehouse, run: Run, period: str) -> DataFrame:
+    tables = map(warehouse.table, ("card_transactions", "card_changes", "invoices"))
+    return statements.card_statements(*tables, period, run.codes.card_program)
+
+
+def report_card_statements(warehouse: Warehouse, run: Run, period: str) -> Outcome:
+    """Say which of a period's card statements can close as the tables stand; any that cannot gives a warning.
+
+    The report replaces the program's rows for that period in ``card_statements``.
+    """
+    found = measure(_statements(warehouse, run, period), open_statements="count_if(NOT can_close)")
+    scope = cols(stmt_period=lit(period), program_code=lit(run.codes.card_program))
+    rows = stamped(found.rows.withColumns(scope), run)
+    change = Merge(rows, list(scope), old=warehouse.spark.range(1).withColumns(scope))
+    counts = {**warehouse.publish("report_card_statements", {"card_statements": change}), **found.figures}
+    return Outcome(found.rows, counts, WARNING if counts["open_statements"] else SUCCESS)
+
+
+def close_card_period(warehouse: Warehouse, run: Run, period: str, program: str | None = None) -> Outcome:
+    """The month-end run: resolve orders, waive exceptions, repair and adjust invoices, then report the statements.
+
+    Each job works on what the one before left, and a restart goes on with the first that is not done.
+    ``program`` is by default the site's own. The counts are those of each job, and the report has the statements.
+    """
+    run = replace(run, codes=replace(run.codes, card_program=program or run.codes.card_program))
+    steps = {
+        "resolve_unapproved_orders": lambda _: resolve_unapproved_orders(warehouse, run),
+        "waive_card_exceptions": lambda _: waive_card_exceptions(warehouse, run),
+        "repair_interface_invoices": lambda _: invoices.repair_interface_invoices(warehouse, run),
+        "adjust_card_invoices": lambda _: invoices.adjust_card_invoices(warehouse, run, period),
+        "report_card_statements": lambda _: report_card_statements(warehouse, run, period),
+    }
+    done = run_steps(warehouse, run, f"close_card_period {period} {run.codes.card_program}", steps)
+    own = f"stmt_period = {lit(period)} AND program_code = {lit(run.codes.card_program)}"
+    report = warehouse.table("card_statements").where(own).drop("stmt_period", "program_code", *AUDIT_COLUMNS)
+    return Outcome(report, done.counts, done.return_code)

@@ -1,34 +1,40 @@
 """Jobs that say what was posted to each project."""
 
 from ledgerloom.operators import coding
-from ledgerloom.plans import archive, billing, interface
+from ledgerloom.operators.coding import IS_CODED
+from ledgerloom.plans import archive, billing, interface, reports
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, master_data
+from ledgerloom.plans.steps import run_steps
 from ledgerloom.settings import Run
+from ledgerloom.sources.partitions import NO_PERIOD
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS, as_stored_lines
+from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS, as_stored_lines, with_doc_key
 from ledgerloom.sources.warehouse import Merge, Replace, Warehouse
 
 _STAMPS = (*CODING_COLUMNS, *PERIOD_COLUMNS)
-_IS_CODED = "(" + " OR ".join(f"{name} IS NOT NULL" for name in _STAMPS) + ")"
 
 
 def backfill_posted_coding(warehouse: Warehouse, run: Run) -> Outcome:
     """Give posted lines that have no coding the one that applied on the day they were loaded.
 
-    The report has every posted line and whether it is ``resolved``. Those that are not stay posted
-    and are listed in ``unresolved_lines``, with a warning.
+    Archived lines move to the partition of their period, and no other is rewritten. The report has every
+    posted line and whether it is ``resolved``. Those that are not stay posted and are listed in
+    ``unresolved_lines``, with a warning.
     """
-    ledger = warehouse.ledger()
-    posted = ledger.where("record_status = 'P'")
-    filled = materialize(coding.coded_as_loaded(posted.where(f"NOT {_IS_CODED}"), ledger, master_data(warehouse, run)))
-    report = filled.unionByName(posted.where(_IS_CODED)).selectExpr(
+    ledger, master = warehouse.ledger(), master_data(warehouse, run)
+    without_period = warehouse.table("interface_lines").unionByName(warehouse.table("archive_lines", [NO_PERIOD]))
+    uncoded = with_doc_key(without_period.where(f"record_status = 'P' AND NOT {IS_CODED}"))
+    filled = materialize(coding.coded_as_loaded(uncoded, ledger, master))
+    report = filled.unionByName(ledger.where(f"record_status = 'P' AND {IS_CODED}")).selectExpr(
         "line_id", *_STAMPS, f"{coding.IS_RESOLVED} AS resolved"
     )
+    waiting = as_stored_lines(filled.where(f"{IS_CODED} AND tier = 'INTERFACE'"), "INTERFACE")
+    archived = as_stored_lines(filled.where(f"{IS_CODED} AND tier <> 'INTERFACE'"), "ARCHIVE")
     changes = {
-        f"{tier.lower()}_lines": Merge(as_stored_lines(filled.where(f"{_IS_CODED} AND {in_tier}"), tier), ["line_id"])
-        for tier, in_tier in (("INTERFACE", "tier = 'INTERFACE'"), ("ARCHIVE", "tier <> 'INTERFACE'"))
+        "interface_lines": Merge(waiting, ["line_id"]),
+        "archive_lines": Merge(archived, ["line_id"], archived.selectExpr("line_id", "string(NULL) AS period_name")),
+        "unresolved_lines": Replace(report.where("NOT resolved")),
     }
-    changes["unresolved_lines"] = Replace(report.where("NOT resolved"))
     counts = warehouse.publish("backfill_posted_coding", changes)
     return Outcome(report, counts, WARNING if counts["unresolved_lines"] else SUCCESS)
 
@@ -36,17 +42,22 @@ def backfill_posted_coding(warehouse: Warehouse, run: Run) -> Outcome:
 def post_project_charges(warehouse: Warehouse, run: Run, ledger_code: int = 1) -> Outcome:
     """Post the waiting batches and the staged billing files, and refresh ``project_charges``.
 
-    Both are judged against the ledger as it stood, and lines posted in the past are coded first.
-    The report is that table; ``publish_reports`` can refresh it later without posting.
+    Lines posted in the past are coded first. Both postings are judged against the ledger as the run
+    found it, also after a restart. The report is that table; ``publish_reports`` can refresh it
+    later without posting.
     """
-    backfilled = backfill_posted_coding(warehouse, run)
-    before = archive.history(warehouse)
-    batches = interface.post_interface_batches(warehouse, run)
-    with_used_ids = before._replace(line_ids=archive.history(warehouse).line_ids)
-    records = warehouse.table("billing_staging")
-    files = billing.process_records(warehouse, run, records, ledger_code, history=with_used_ids)
-    warehouse.publish("post_staged_files", files.changes)
-    totals = coding.project_charges(warehouse.ledger())
-    counts = warehouse.publish("post_project_charges", {"project_charges": Replace(totals)})
-    clean = {backfilled.return_code, batches.return_code, files.return_code} == {SUCCESS}
-    return Outcome(warehouse.table("project_charges"), counts, SUCCESS if clean else WARNING)
+
+    def post_staged_files(opening: Warehouse) -> Outcome:
+        history = archive.history(opening)._replace(line_ids=archive.history(warehouse).line_ids)
+        records = warehouse.table("billing_staging")
+        files = billing.process_records(warehouse, run, records, ledger_code, history=history)
+        return Outcome(files.lines, warehouse.publish("post_staged_files", files.changes), files.return_code)
+
+    steps = {
+        "backfill_posted_coding": lambda _: backfill_posted_coding(warehouse, run),
+        "post_interface_batches": lambda _: interface.post_interface_batches(warehouse, run),
+        "post_staged_files": post_staged_files,
+        "publish_reports": lambda _: reports.publish_reports(warehouse, run, ["project_charges"]),
+    }
+    done = run_steps(warehouse, run, "post_project_charges", steps, pinned=("interface_lines", "archive_lines"))
+    return Outcome(warehouse.table("project_charges"), done.counts, done.return_code)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.operators import awards, balances, cards, errors, grants, invoices, ledger_reports, lifecycle, suspense
 from ledgerloom.operators.coding import project_charges
 from ledgerloom.operators.master_data import fund_types
+from ledgerloom.operators.statements import order_billing
 from ledgerloom.plans.common import Outcome, master_data
 from ledgerloom.settings import Run
 from ledgerloom.sources.warehouse import Replace, Warehouse
@@ -64,6 +65,7 @@ REPORTS: dict[str, Callable[[Warehouse, Run], DataFrame]] = {
     "vendor_changes": _vendor_changes,
     "card_backlog": _card_backlog,
     "card_purchases": _card_purchases,
+    "order_billing": lambda warehouse, run: order_billing(*map(warehouse.table, ("purchase_orders", "invoices"))),
 }
 
 

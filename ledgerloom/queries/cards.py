@@ -6,7 +6,7 @@ from ledgerloom.functions.sql import cols, list_size
 from ledgerloom.operators import card_orders, cards
 from ledgerloom.operators.scale import measure
 from ledgerloom.plans import cards as jobs
-from ledgerloom.queries.snapshot import RUN, Snapshot, scratch_warehouse
+from ledgerloom.queries.snapshot import RUN, STATEMENT_PERIOD, Snapshot, scratch_warehouse
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.streaming import card_exceptions
 
@@ -78,3 +78,13 @@ def stream_card_exceptions(spark: SparkSession, folder: str) -> DataFrame:
         warehouse, RUN, stream_table(spark, folder, "card_changes")
     ).awaitTermination()
     return warehouse.table("card_exception_counts")
+
+
+def close_card_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's statement after the month-end run, and whether it can close."""
+    return jobs.close_card_period(scratch_warehouse(spark, folder), RUN, STATEMENT_PERIOD).report
+
+
+def preview_card_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's statement before the month-end run, and whether it could close already."""
+    return jobs.report_card_statements(scratch_warehouse(spark, folder), RUN, STATEMENT_PERIOD).report

@@ -103,3 +103,26 @@ labelled AS (
 SELECT creation_date::DATE AS created_on, label, count(*) AS request_count,
     count(DISTINCT transaction_id) AS transaction_count
 FROM labelled GROUP BY ALL"""
+
+CARD_STATEMENTS = """
+WITH charged AS (FROM card_transactions WHERE stmt_period = '2025-02' AND program_code = 'PRG1'),
+billed AS (
+    SELECT DISTINCT account_num, invoice_id,
+        coalesce(invoice_amount, 0) <> coalesce(list_sum([dist.amount FOR dist IN dists]), 0) AS unbalanced
+    FROM charged JOIN invoices USING (invoice_num)
+    WHERE tier = 'BOOKED' AND invoice_source IN ('PCARD_PARTIAL', 'PCARD_FINAL', 'PCARD_CREDIT')),
+stuck AS (SELECT account_num FROM charged JOIN card_changes USING (transaction_id) WHERE record_status <> 'P'),
+cards AS (
+    SELECT account_num, count(*) AS transaction_count, count(*) FILTER (txn_status = 'NEW') AS unmatched_count,
+        coalesce(sum(amount), 0)::DECIMAL(28,2) AS statement_amount,
+        coalesce(sum(list_sum([line.amount FOR line IN recon_lines])), 0)::DECIMAL(28,2) AS reconciled_amount
+    FROM charged GROUP BY account_num),
+counted AS (
+    SELECT *, (SELECT count(*) FROM stuck s WHERE s.account_num IS NOT DISTINCT FROM c.account_num) AS stuck_requests,
+        (SELECT count(*) FROM billed b WHERE b.account_num IS NOT DISTINCT FROM c.account_num) AS invoice_count,
+        (SELECT count(*) FROM billed b WHERE b.account_num IS NOT DISTINCT FROM c.account_num AND unbalanced)
+            AS unbalanced_invoices
+    FROM cards c)
+SELECT *, statement_amount = reconciled_amount AND unmatched_count = 0 AND stuck_requests = 0
+    AND unbalanced_invoices = 0 AS can_close
+FROM counted"""

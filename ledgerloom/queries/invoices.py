@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import cols
-from ledgerloom.operators import invoices
+from ledgerloom.operators import invoices, statements
 from ledgerloom.plans import invoices as jobs
 from ledgerloom.queries.snapshot import RUN, STATEMENT_PERIOD, Snapshot, scratch_warehouse
 from ledgerloom.sources.tables import MONEY
@@ -67,3 +67,8 @@ def trace_card_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Card transactions against their invoices, and where each purchase is stuck."""
     data = Snapshot(spark, folder)
     return invoices.trace_card_purchases(data.table("card_transactions"), data.table("invoices"))
+
+
+def reconcile_order_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipment's ordered and billed quantity against what its invoices charge."""
+    return statements.order_billing(*map(Snapshot(spark, folder).table, ("purchase_orders", "invoices")))

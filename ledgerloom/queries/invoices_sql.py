@@ -114,3 +114,22 @@ SELECT invoice_num, count(*) FILTER (side = 'CARD') AS transaction_count,
         WHEN booked_count = 0 THEN 'IN_INTERFACE' WHEN open_holds > 0 THEN 'ON_HOLD'
         WHEN card_amount <> booked_amount THEN 'DIFFERS' ELSE 'AGREES' END AS state
 FROM entries WHERE invoice_num IS NOT NULL GROUP BY 1"""
+
+SHIPMENT_BILLING = """
+WITH shipped AS (SELECT po_header_id, po_number, unnest(shipments, recursive := true) FROM purchase_orders),
+ordered AS (SELECT po_header_id, unnest(distributions, recursive := true) FROM purchase_orders),
+charged AS (SELECT invoice_id, unnest(dists, recursive := true) FROM invoices WHERE tier = 'BOOKED'),
+held AS (SELECT unnest(holds, recursive := true) FROM invoices WHERE tier = 'BOOKED'),
+summed AS (
+    SELECT po_header_id, line_location_id, po_number, closed_code, quantity, quantity_billed,
+        count(DISTINCT invoice_id) AS invoice_count,
+        coalesce(sum(c.quantity_invoiced), 0)::DECIMAL(28,5) AS quantity_invoiced,
+        coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount_invoiced
+    FROM shipped LEFT JOIN ordered USING (po_header_id, line_location_id) LEFT JOIN charged c USING (po_distribution_id)
+    GROUP BY ALL)
+SELECT *,
+    (SELECT count(*) FROM held h WHERE h.line_location_id = s.line_location_id AND release_code IS NULL) AS open_holds,
+    CASE WHEN quantity_invoiced > quantity THEN 'OVER_INVOICED'
+        WHEN quantity_invoiced = coalesce(quantity_billed, 0) THEN 'AGREES'
+        WHEN invoice_count = 0 THEN 'NO_INVOICE' ELSE 'DIFFERS' END AS state
+FROM summed s"""
