@@ -16,8 +16,11 @@ from ledgerloom.plans import (
     billing,
     cards,
     corrections,
+    events,
+    funds,
     interface,
     invoices,
+    journals,
     loading,
     prices,
     projects,
@@ -41,6 +44,7 @@ log = logging.getLogger(__name__)
 JOBS: Sequence[Callable] = (
     loading.load_payroll_files,
     loading.load_bank_files,
+    loading.load_files_by_layout,
     billing.process_feeder_files,
     billing.run_scheduled_billing,
     billing.post_staged_files,
@@ -48,9 +52,14 @@ JOBS: Sequence[Callable] = (
     staging.quarantine_orphans,
     staging.purge_staged_files,
     interface.request_funds,
+    funds.record_funds_replies,
     interface.record_replies,
+    interface.correct_lines,
     interface.post_interface_batches,
+    interface.post_approved_batches,
+    interface.correct_waiting_lines,
     interface.reprocess_corrected_batches,
+    interface.post_and_reprocess,
     interface.reset_for_reprocessing,
     interface.reject_documents,
     interface.record_batch_status,
@@ -58,12 +67,16 @@ JOBS: Sequence[Callable] = (
     interface.enforce_error_policy,
     interface.archive_records,
     interface.build_accounting_events,
+    events.reconcile_accounting_events,
     interface.publish_error_report,
+    journals.export_ledger_journals,
     projects.backfill_posted_coding,
     projects.post_project_charges,
     cards.track_card_exceptions,
     cards.waive_card_exceptions,
     cards.resolve_unapproved_orders,
+    cards.close_card_period,
+    cards.report_card_statements,
     invoices.repair_interface_invoices,
     invoices.adjust_card_invoices,
     invoices.rebook_final_match_holds,
@@ -89,10 +102,17 @@ OPTIONS = {
     "inbox": {"metavar": "FOLDER", "help": "folder of fixed-width text files"},
     "ledger_code": {"type": int, "help": "ledger to book to"},
     "files_per_trigger": {"type": int, "help": "publish after about this many files"},
+    "bytes_per_trigger": {"type": int, "help": "publish after about this many bytes of files"},
+    "layouts": {"metavar": "CSV", "help": "record layouts, one row per field; the header names the columns"},
+    "feed": {"help": "the one feed whose files the inbox holds (default: a subfolder for each feed)"},
+    "corrections": {"metavar": "CSV", "help": "line_id and the columns to set"},
+    "keep_rejected": {"action": "store_true", "help": "leave rejected lines in the interface"},
+    "hold_reversals": {"action": "store_true", "help": "book suspense reversals only after the next posting"},
+    "program": {"help": "card program (default: the site's own)"},
     "runs": {"metavar": "CSV", "help": "runs to archive: file_name,request_id"},
     "document_years": {"metavar": "CSV", "help": "documents to archive: file_name,document_ref,document_number,can_fy"},
     "keys": {"metavar": "CSV", "help": "what to work on; the header names the columns, e.g. file_name,batch_number"},
-    "replies": {"metavar": "PARQUET", "help": f"line_id and any of {', '.join(REPLY_COLUMNS)}"},
+    "replies": {"metavar": "PARQUET", "help": f"line_id, request_digest and any of {', '.join(REPLY_COLUMNS)}"},
     "statuses": {"nargs": "+", "metavar": "STATUS", "help": "only lines in these statuses"},
     "status": {"choices": list("NEU"), "help": "the new status"},
     "error_code": {"help": "the code to record with it"},
@@ -129,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where jobs publish their tables")
         command.add_argument("--opening", metavar="FOLDER", help="the tables as they stood before the first job")
+        command.add_argument("--buckets", type=int, help="hash partitions per table, fixed by the first job")
         command.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="date or time of the run")
         command.add_argument("--request-id", required=True, type=int, help="number under which the run is recorded")
         command.add_argument("--user", help="who is recorded as running it (default: the login)")
@@ -149,7 +170,7 @@ def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> Inbox
         return Inbox(
             value, spark.read.schema(DELIVERY_SCHEMA).parquet(options.deliveries) if options.deliveries else None
         )
-    if name in ("keys", "runs", "document_years", "batch_ids", "header_ids"):
+    if name in ("keys", "runs", "document_years", "batch_ids", "header_ids", "layouts", "corrections"):
         return spark.read.csv(value, header=True)
     if name == "replies":
         return spark.read.parquet(value)
@@ -164,7 +185,7 @@ def _run(options: argparse.Namespace) -> tuple[int, dict]:
     given = [
         parameter.name for parameter in _job_parameters(options.job) if getattr(options, parameter.name) is not None
     ]
-    warehouse = Warehouse(spark, options.warehouse, options.opening)
+    warehouse = Warehouse(spark, options.warehouse, options.opening, options.buckets)
     result = options.job(warehouse, run, **{name: _open(spark, name, options) for name in given})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

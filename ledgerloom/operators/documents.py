@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.lines import BATCH, COUNTED_AMOUNT, ERROR_CODES, IS_REVERSAL, MONEY_TOTAL, total
 from ledgerloom.functions.sql import NO_STRINGS, cols, composite_key, first_label, is_in, lit, named
 from ledgerloom.operators.master_data import MasterData
-from ledgerloom.operators.scale import LINE_SALT, Measured, join_group
+from ledgerloom.operators.scale import LINE_SALT, join_group
 from ledgerloom.settings import Codes
 
 EVENT_KEY = [*BATCH, "ledger_code", "doc_key"]
-# What ``accounting_events`` reads from a tally.
-EVENT_FACTS = ("has_event", "submitted", "line_count", "signed_amount")
+# What ``stamp_events`` and the events themselves need from a tally.
+EVENT_FACTS = ("has_event", "submitted", "event_lines")
 
-# How every funds request is classed.
-FUNDS_JOURNAL = {"journal_source": "Purchasing", "journal_category": "Purchases", "transaction_code": "B204"}
-
-_EVENT_ID = f"sha2({composite_key(*EVENT_KEY)}, 256)"
 _GROUP = ["doc_key", *BATCH, "can_fy", "ledger_code", "tcode", "record_status", "salt"]
 
 # A funds packet refuses a line with any F code but the advisory F06, unless the packet is a
@@ -57,7 +53,7 @@ def tally(lines: DataFrame) -> DataFrame:
             *named(
                 line_count="count(*)",
                 first_line_id="min(line_id)",
-                signed_amount=total(),
+                ids="bit_xor(bigint(conv(left(md5(string(line_id)), 15), 16, 10)))",
                 counted_amount=total(COUNTED_AMOUNT),
                 funds_refused=f"bool_or(NOT {IS_REVERSAL} AND NOT funds_verdict <=> 'PASS')",
                 event_refused="bool_or(event_result <> 'SUCCESS')",
@@ -162,72 +158,26 @@ def with_funds_request_flag(lines: DataFrame) -> DataFrame:
     return lines.withColumns(cols(requested=f"asks_funds <=> true AND NOT {IS_REVERSAL}")).drop("asks_funds")
 
 
-def funds_requests(lines: DataFrame) -> DataFrame:
-    """What the funds system is asked about each ``requested`` line, and the ``funds_verdict`` that the line has."""
-    return lines.where("requested").selectExpr(
-        "line_id",
-        *BATCH,
-        "doc_key",
-        "coalesce(line_number, 1) AS line_number",
-        "amount",
-        "can_fy",
-        "can",
-        "object_class",
-        "accounting_date",
-        "period_name",
-        "project_id",
-        "task_id",
-        "org_code",
-        "expenditure_type",
-        *(f"{lit(value)} AS {name}" for name, value in FUNDS_JOURNAL.items()),
-        "funds_verdict",
-    )
-
-
 def raise_events(groups: DataFrame) -> DataFrame:
-    """Mark valid lines as ``submitted``, and all of their document and ledger as ``has_event``."""
+    """Mark valid lines as ``submitted``, and all of their document and ledger as ``has_event``.
+
+    ``event_lines`` is a hash of which lines those are.
+    """
+    stamped, submitted = (_in_document(f"bit_xor({ids})", "ledger_code") for ids in ("ids", "IF(status = 'V', ids, 0)"))
     return groups.withColumns(
         cols(
             submitted="status = 'V'",
             has_event=_in_document("bool_or(status = 'V')", "ledger_code"),
             event_failed=_in_document("bool_or(status = 'V' AND event_refused)", "ledger_code"),
+            event_lines=f"{stamped} + {submitted}",
         )
     )
 
 
 def stamp_events(lines: DataFrame) -> DataFrame:
-    """Turn a spread ``has_event`` into the ``event_id``; a line without an event keeps what it had."""
-    return lines.withColumns(cols(event_id=f"IF(has_event, {_EVENT_ID}, event_id)")).drop("has_event")
-
-
-def accounting_events(groups: DataFrame, batches: Measured, master: MasterData) -> DataFrame:
-    """One row per raised event, dated with the ``posting_date`` of its batch."""
-    event_types = master.sole(
-        master.lookups("BATCH").where(f"attribute2 = {lit(master.codes.event_category)}"),
-        "batch_number",
-        event_type="attribute3",
-    )
-    events = (
-        groups.where("has_event")
-        .groupBy(*EVENT_KEY)
-        .agg(
-            *named(
-                valid_lines="sum(IF(submitted, line_count, 0))",
-                valid_amount=total("signed_amount", "submitted"),
-                stamped_lines="sum(line_count)",
-            )
-        )
-    )
-    dated = batches.attach(events, batches.rows.select(*BATCH, "posting_date"), BATCH, spread_by="doc_key")
-    return master.attach(dated, event_types, "batch_number").selectExpr(
-        *EVENT_KEY,
-        f"{_EVENT_ID} AS event_id",
-        "posting_date AS event_date",
-        "event_type",
-        "valid_lines",
-        "valid_amount",
-        "stamped_lines",
-    )
+    """Turn spread ``EVENT_FACTS`` into the ``event_id``; a line without an event keeps what it had."""
+    event_id = f"sha2({composite_key(*EVENT_KEY, 'event_lines')}, 256)"
+    return lines.withColumns(cols(event_id=f"IF(has_event, {event_id}, event_id)")).drop("event_lines")
 
 
 def apply_replies(groups: DataFrame) -> DataFrame:
@@ -244,4 +194,4 @@ def post_lines(lines: DataFrame) -> DataFrame:
         record_status=f"CASE WHEN {refused} THEN 'E' WHEN record_status = 'V' THEN 'P' ELSE record_status END",
         error_codes=f"IF({refused} AND {is_new}, array_append(error_codes, 'TXN029'), error_codes)",
     )
-    return lines.withColumns(outcome).drop("submitted")
+    return lines.withColumns(outcome)

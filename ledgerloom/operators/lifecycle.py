@@ -1,17 +1,23 @@
-"""What happens to interface lines between runs: rejecting, resetting and archiving them."""
+"""What happens to interface lines between runs: correcting, rejecting, resetting and archiving them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.lines import BATCH, ERROR_CODES, IS_WAITING, total
+from ledgerloom.functions.lines import BATCH, DOC_KEY, ERROR_CODES, IS_WAITING, total
 from ledgerloom.functions.sql import cols, first_label, is_in, lit, named
 from ledgerloom.operators.scale import measure
-from ledgerloom.sources.tables import REPLY_COLUMNS
+from ledgerloom.sources.tables import LINE_COLUMNS, REPLY_COLUMNS
 
 DOCUMENT_REQUEST = ["document_number", "document_ref", *BATCH]
 DOCUMENT_YEAR = ["document_number", "document_ref", "file_name", "can_fy"]
 RUN_KEY = ["file_name", "request_id"]
+# What a clerk may change on a line.
+CORRECTABLE = (
+    *("accounting_date", "tcode", "reverse_code", "document_ref", "document_number", "can", "task_number", "can_fy"),
+    *("object_class", "amount", "expenditure_item_date", "schedule_number", "suspense_code", "ier", "gl_code"),
+    "primary_ein",
+)
 
 RETURN_CODE = first_label(
     (0, "total_lines > 0 AND posted_lines = total_lines"), (1, "posted_lines > 0 AND failed_lines > 0"), otherwise=2
@@ -77,6 +83,37 @@ def reset_lines(lines: DataFrame, include_posted: bool = False) -> DataFrame:
     )
 
 
+def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per ``line_id`` of the corrections, with its ``outcome``, ``old_values`` and ``new_values``.
+
+    A correction sets all the columns that its table has, also to null. Where it is APPLIED the row
+    is the corrected line, without its funds verdict and new again if it was valid. The other
+    outcomes are NOT_WAITING, FINISHED, CONFLICTING for two different corrections, and UNCHANGED.
+    """
+    given = [name for name in corrections.columns if name != "line_id"]
+    if not given or not set(given) <= set(CORRECTABLE):
+        raise ValueError(f"Corrections need line_id and some of {', '.join(CORRECTABLE)}")
+    values = "struct(" + ", ".join(f"CAST({name} AS {LINE_COLUMNS[name]}) AS {name}" for name in given) + ")"
+    per_line = corrections.groupBy(*named(line_id="bigint(line_id)")).agg(
+        *named(new_values=f"max({values})", conflicting=f"NOT min({values}) <=> max({values})")
+    )
+    outcome = first_label(
+        ("NOT_WAITING", "record_status IS NULL"),
+        ("FINISHED", "record_status IN ('P', 'R')"),
+        ("CONFLICTING", "conflicting"),
+        ("UNCHANGED", "new_values <=> old_values"),
+        otherwise="APPLIED",
+    )
+    corrected = cols(
+        **{name: f"new_values.{name}" for name in given},
+        outcome=outcome,
+        record_status="IF(record_status = 'V', 'N', record_status)",
+        funds_verdict="string(NULL)",
+    )
+    found = per_line.join(lines.withColumns(cols(old_values=values)), "line_id", "left")
+    return found.withColumns(corrected).withColumns(cols(doc_key=DOC_KEY)).drop("conflicting")
+
+
 def with_replies(lines: DataFrame, replies: DataFrame) -> DataFrame:
     """The lines that ``replies`` names by ``line_id``, with whichever reply columns it brings."""
     answered = [name for name in REPLY_COLUMNS if name in replies.columns]

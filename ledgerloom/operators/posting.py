@@ -9,10 +9,12 @@ from ledgerloom.functions.sql import cols, first_label, is_in
 from ledgerloom.operators import documents
 from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
+from ledgerloom.operators.events import accounting_events
+from ledgerloom.operators.funds import with_recorded_verdicts
 from ledgerloom.operators.history import History
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.replay import STRETCH_LINES, Replay, replay_line_checks
-from ledgerloom.operators.scale import Measured, measure, with_new_ids
+from ledgerloom.operators.scale import measure, with_new_ids
 from ledgerloom.operators.suspense import batch_suspense_reversals, staged_suspense_reversals
 from ledgerloom.settings import Codes
 from ledgerloom.sources.scratch import materialize
@@ -69,8 +71,8 @@ def check_batch_setup(lines: DataFrame, master: MasterData) -> DataFrame:
     )
 
 
-def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame, Measured]:
-    """The lines of READY batches, all other lines as the gate leaves them, and the batches."""
+def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFrame]:
+    """The lines of READY batches, and all other lines as the gate leaves them."""
     batches = measure(check_batch_setup(lines, master).select(*BATCH, "outcome", *PERIOD_COLUMNS))
     gates = batches.rows.selectExpr(*BATCH, "outcome", "struct(period_name, posting_date) AS period")
     gated = batches.attach(lines, gates, BATCH, "left", spread_by="line_id")
@@ -79,7 +81,7 @@ def _pass_gate(lines: DataFrame, master: MasterData) -> tuple[DataFrame, DataFra
             WHEN outcome = 'NO_SETUP' AND record_status = 'N' THEN 'U' ELSE record_status END""",
         error_codes=f"IF(outcome = 'CLOSED', array_append({ERROR_CODES}, 'TXN030'), error_codes)",
     )
-    return gated.where("outcome = 'READY'"), gated.where("NOT outcome <=> 'READY'").withColumns(stop), batches
+    return gated.where("outcome = 'READY'"), gated.where("NOT outcome <=> 'READY'").withColumns(stop)
 
 
 def _numbered(reversals: DataFrame, last_id: Column) -> DataFrame:
@@ -98,30 +100,42 @@ def _through_funds_check(checked: DataFrame, master: MasterData) -> DataFrame:
     return documents.check_funds(documents.check_amounts(groups, master.codes), master)
 
 
-def requests_for_funds(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
-    """The funds requests that posting the waiting batches would raise. They do not depend on any reply."""
+def lines_asking_for_funds(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
+    """The lines, coded, that posting the waiting batches would mark ``requested``. That depends on no reply."""
     checked = replay_line_checks(_pass_gate(lines, master)[0], history, master)
     asking = _through_funds_check(checked, master).where("asks_funds")
     flagged = documents.with_funds_request_flag(documents.spread(checked, asking, "asks_funds"))
-    return documents.funds_requests(_coded(flagged, master, "requested"))
+    return _coded(flagged.where("requested"), master, "true")
 
 
-def post_stored_batches(lines: DataFrame, history: History, master: MasterData, was_reset: bool = False) -> Posting:
+def post_stored_batches(
+    lines: DataFrame,
+    history: History,
+    master: MasterData,
+    was_reset: bool = False,
+    requests: DataFrame | None = None,
+    recorded_only: bool = False,
+) -> Posting:
     """Check and post the batches among ``lines`` that have waiting lines, each batch judged alone.
 
-    The lines are part of ``history`` and carry the outside systems' replies. Lines that an earlier
-    run left valid skip the line checks but can still fail with their document. The result keeps
-    the stored status in ``old_status``, which lines that ``was_reset`` must bring along.
+    The lines are part of ``history`` and carry the outside systems' replies. A line's funds verdict
+    comes from its stored request instead if ``requests`` has one, and with ``recorded_only`` from
+    nowhere else. Lines that an earlier run left valid skip the line checks but can still fail with
+    their document. The result keeps the stored status in ``old_status``, which lines that
+    ``was_reset`` must bring along, and says whether a line ``was_new`` to this run.
     """
+    lines = lines.withColumns(cols(was_new="record_status = 'N'"))
     if not was_reset:
         lines = lines.withColumns(cols(old_status="record_status"))
-    ready, others, batches = _pass_gate(lines, master)
+    ready, others = _pass_gate(lines, master)
     revived = ready.where(f"{IS_LIVE} AND old_status NOT IN ('N', 'V', 'P')") if was_reset else None
     checked = replay_line_checks(ready, history, master, unstored=revived)
+    coded = _coded(ready.where("record_status = 'N'"), master, "true") if requests is not None else ready
+    checked = with_recorded_verdicts(checked, coded, requests, recorded_only)
 
     facts = (*documents.EVENT_FACTS, "status AS funded_status", "asks_funds", "event_failed", "transfer_refused")
     decided = measure(documents.verdicts(documents.raise_events(_through_funds_check(checked, master)), *facts))
-    carried = ("submitted", "asks_funds", "has_event", "funded_status", "event_failed", "transfer_failed")
+    carried = (*documents.EVENT_FACTS, "asks_funds", "funded_status", "event_failed", "transfer_failed")
     posted = documents.post_lines(
         documents.spread(checked, decided.for_join(documents.apply_replies(decided.rows)), *carried)
     )
@@ -130,15 +144,15 @@ def post_stored_batches(lines: DataFrame, history: History, master: MasterData,
     judged = materialize(_coded(judged, master, "(requested OR funded_status = 'V')"))
 
     reversals = _numbered(batch_suspense_reversals(judged, history, master), history.last_line_id)
-    return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
+    return Posting(judged, reversals, accounting_events(judged, master))
 
 
-def _post_without_replies(checked: DataFrame, codes: Codes) -> tuple[DataFrame, Measured]:
-    """The lines after the document rules, posted if they survive, and the verdicts behind that."""
+def _post_without_replies(checked: DataFrame, codes: Codes) -> DataFrame:
+    """The lines after the document rules, posted if they survive."""
     groups = documents.check_amounts(documents.propagate_errors(documents.tally(checked)), codes)
     groups = documents.raise_events(documents.advance(groups, "N", "V"))
     decided = measure(documents.verdicts(documents.advance(groups, "V", "P"), *documents.EVENT_FACTS))
-    return documents.stamp_events(documents.spread(checked, decided.for_join(), "has_event")), decided
+    return documents.stamp_events(documents.spread(checked, decided.for_join(), *documents.EVENT_FACTS))
 
 
 def post_staged_files(
@@ -153,12 +167,13 @@ def post_staged_files(
     Each file sees ``history`` and itself. With ``in_sequence`` it also sees what earlier files
     post, exactly as if they had been run one by one, yet all files are checked at once.
     """
-    ready, others, batches = _pass_gate(lines, master)
+    ready, others = _pass_gate(lines, master)
     replay = Replay(ready, history, master, unstored=ready, in_sequence=in_sequence, stretch_lines=stretch_lines)
     failures = replay.failures()
     while True:
-        checked, decided = _post_without_replies(replay.apply(failures), master.codes)
-        judged = materialize(_coded(checked.unionByName(others), master, "record_status = 'P'"))
+        checked = _post_without_replies(replay.apply(failures), master.codes)
+        judged = checked.unionByName(others, allowMissingColumns=True)
+        judged = materialize(_coded(judged, master, "record_status = 'P'"))
         reversals = staged_suspense_reversals(judged.where("record_status = 'P'"), history, master, in_sequence)
         if not in_sequence:
             break
@@ -171,4 +186,4 @@ def post_staged_files(
             break
         failures = revised
     reversals = _numbered(reversals, judged.selectExpr("max(line_id)").scalar())
-    return Posting(judged, reversals, documents.accounting_events(decided.rows, batches, master))
+    return Posting(judged, reversals, accounting_events(judged, master))

@@ -11,7 +11,7 @@ from ledgerloom.operators.file_relations import file_overlaps
 from ledgerloom.operators.history import History
 from ledgerloom.operators.lifecycle import OVERALL_RETURN_CODE
 from ledgerloom.operators.scale import Measured, measure
-from ledgerloom.plans import archive
+from ledgerloom.plans import archive, events
 from ledgerloom.plans.common import FAILURE, Feed, Outcome, master_data, stamped, with_refusals
 from ledgerloom.plans.interface import error_report_change
 from ledgerloom.settings import Run
@@ -74,15 +74,16 @@ def process_records(
         changes["interface_batches"] = Append(billing.batch_rows(summary.rows.where("unprocessed_lines > 0"), run))
 
     rejected = billing.records_of(records, files, "NOT (accepted OR orphaned)")
-    staged_before = billing.records_of(warehouse.table("billing_staging"), files, how="left_anti")
+    touched = warehouse.partitions_of("billing_staging", files.rows)
+    staged_before = billing.records_of(warehouse.table("billing_staging", touched), files, how="left_anti")
     register = summary.rows.selectExpr(*billing.FILE_SUMMARY, "received_at", f"{lit(SKIPPED_CHECKS)} AS skipped_checks")
     archived = finished_lines.unionByName(posted.reversals, allowMissingColumns=True)
     changes |= {
         **archive.archiving(warehouse, archived),
         "archive_batches": Append(billing.batch_rows(finished_files, run)),
-        "accounting_events": Append(stamped(posted.events, run)),
+        **events.raising(warehouse, run, "process_feeder_files", posted.events),
         "billing_files": Append(stamped(register, run)),
-        "billing_staging": Replace(rejected.unionByName(staged_before)),
+        "billing_staging": Replace(rejected.unionByName(staged_before), touched),
         "file_overlaps": Append(stamped(file_overlaps(staged, files), run)),
     }
     return BillingRun(lines, posted.reversals, summary, changes)

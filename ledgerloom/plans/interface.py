@@ -15,10 +15,15 @@ from ledgerloom.operators import documents, lifecycle
 from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report, resolve_error_policy
-from ledgerloom.operators.posting import Posting, post_stored_batches, requests_for_funds
+from ledgerloom.operators.events import accounting_events
+from ledgerloom.operators.funds import raise_requests, with_recorded_verdicts
+from ledgerloom.operators.master_data import MasterData
+from ledgerloom.operators.posting import Posting, lines_asking_for_funds, post_stored_batches
 from ledgerloom.operators.scale import measure
+from ledgerloom.plans import events, funds
 from ledgerloom.plans.archive import archiving, history
-from ledgerloom.plans.common import Outcome, master_data, stamped
+from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, master_data, stamped
+from ledgerloom.plans.steps import run_steps
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import PERIOD_COLUMNS, as_stored_lines
@@ -50,28 +55,42 @@ def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Ch
 
 
 def _publish_posting(
-    warehouse: Warehouse, run: Run, job: str, posting: Posting, finished: Sequence[str], extra: dict[str, Change]
+    warehouse: Warehouse,
+    run: Run,
+    job: str,
+    posting: Posting,
+    finished: Sequence[str],
+    extra: dict[str, Change],
+    hold_reversals: bool = False,
 ) -> Outcome:
     """Store the judged lines: those in a ``finished`` status in the archive, the rest where they were.
 
-    A reversal that failed with its trigger is archived too, since posting the trigger again makes a new one.
+    A reversal that failed with its trigger is archived too, since posting the trigger again makes a new
+    one. Of the interface, only the partitions of the judged batches are rewritten.
     """
     moves = is_in("record_status", finished)
     batches = measure(
         lifecycle.archive_summary(lifecycle.mark_selected(posting.lines, None, finished)),
         return_code=lifecycle.OVERALL_RETURN_CODE,
     )
-    untouched = batches.attach(
-        warehouse.table("interface_lines"), batches.rows, BATCH, "left_anti", spread_by="line_id"
-    )
-    lines = posting.lines.withColumns(cols(moves=moves)).unionByName(
-        posting.reversals.withColumns(cols(moves=f"{moves} OR trigger_status <> 'P'")), allowMissingColumns=True
+    touched = warehouse.partitions_of("interface_lines", batches.rows)
+    neighbours = batches.attach(
+        warehouse.table("interface_lines", touched), batches.rows, BATCH, "left_anti", spread_by="line_id"
     )
+    judged = lines = posting.lines.withColumns(cols(moves=moves))
+    reversals = posting.reversals.withColumns(cols(moves=f"{moves} OR trigger_status <> 'P'"))
+    if not hold_reversals:
+        lines, reversals = lines.unionByName(reversals, allowMissingColumns=True), reversals.limit(0)
+    if warehouse.has_stored("held_reversals"):
+        lines = lines.unionByName(warehouse.table("held_reversals"), allowMissingColumns=True)
+    if hold_reversals or warehouse.has_stored("held_reversals"):
+        extra = {**extra, "held_reversals": Replace(reversals.select(*neighbours.columns, "moves"))}
+    staying = as_stored_lines(lines.where("NOT moves"), "INTERFACE")
     changes = {
-        "interface_lines": Replace(as_stored_lines(lines.where("NOT moves"), "INTERFACE").unionByName(untouched)),
+        "interface_lines": Replace(staying.unionByName(neighbours), touched),
         **archiving(warehouse, lines.where("moves")),
-        "funds_requests": Merge(stamped(documents.funds_requests(posting.lines), run), ["line_id"]),
-        "accounting_events": Merge(stamped(posting.events, run), ["event_id"]),
+        **funds.raising(warehouse, run, raise_requests(judged, archived="moves"), judged),
+        **events.raising(warehouse, run, job, posting.events),
         **_update_batch_rows(warehouse, batches.rows),
         **extra,
     }
@@ -81,42 +100,104 @@ def _publish_posting(
 def request_funds(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
     """Validate the waiting batches and publish their funds requests, without changing any line.
 
-    A request is open while its ``funds_verdict`` is null. One that was made before is left as it
-    is, unless its line has changed since. The report has the requests that were written.
+    A request that was made before keeps its reply. It is opened afresh if its line now gives
+    another, and withdrawn if its line gives none. The report has the requests that were opened.
     """
     lines = lifecycle.select_batches(warehouse.interface(), keys)
-    asked = requests_for_funds(lines, history(warehouse), master_data(warehouse, run)).drop("funds_verdict")
-    earlier = warehouse.find("funds_requests")
-    if earlier is not None:
-        asked = asked.subtract(earlier.select(*asked.columns))
-    opened = stamped(asked.withColumns(cols(funds_verdict="CAST(NULL AS STRING)")), run)
-    counts = warehouse.publish("request_funds", {"funds_requests": Merge(opened, ["line_id"])})
-    return Outcome(warehouse.last_written("funds_requests"), counts)
+    asking = lines_asking_for_funds(lines, history(warehouse), master_data(warehouse, run))
+    opened = raise_requests(asking.withColumns(cols(funds_verdict="string(NULL)")))
+    opened = materialize(opened) if warehouse.has_stored("funds_requests") else opened
+    examined = lines.selectExpr("line_id", "record_status = 'N' AS was_new", "false AS moves")
+    counts = warehouse.publish("request_funds", funds.raising(warehouse, run, opened, examined))
+    return Outcome(warehouse.last_written("funds_requests").where("request_state = 'OPEN'"), counts)
 
 
 def record_replies(warehouse: Warehouse, run: Run, replies: DataFrame) -> Outcome:
     """Store the funds and accounting systems' answers on interface lines, for posting to act on.
 
-    ``replies`` has one row per ``line_id``. A ``funds_verdict`` also closes the line's request. The
-    report has the lines that were answered.
+    ``replies`` has one row per ``line_id``. For a line whose request has been open, a
+    ``funds_verdict`` counts only as ``record_funds_replies`` says. The report has the lines that were answered.
     """
-    changes, requests = _merge(lifecycle.with_replies(warehouse.interface(), replies)), warehouse.find("funds_requests")
+    changes = _merge(lifecycle.with_replies(warehouse.interface(), replies))
+    requests = funds.live_requests(warehouse)
     if requests is not None and "funds_verdict" in replies.columns:
-        answered = requests.drop("funds_verdict").join(replies.select("line_id", "funds_verdict"), "line_id")
-        changes["funds_requests"] = Merge(answered.select(*requests.columns), ["line_id"])
+        changes |= funds.answering(run, replies.join(requests, "line_id", "left_semi"), requests)[0]
     counts = warehouse.publish("record_replies", changes)
     return Outcome(warehouse.last_written("interface_lines"), counts)
 
 
-def post_interface_batches(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
+def correct_lines(warehouse: Warehouse, run: Run, corrections: DataFrame) -> Outcome:
+    """Set new values on lines that await posting, and withdraw the funds requests that this outdates.
+
+    ``corrections`` has ``line_id`` and the columns to set. The report, which is also appended to
+    ``line_corrections``, says what became of each; one that could not be applied gives a warning.
+    """
+    judged = measure(
+        lifecycle.apply_corrections(warehouse.interface(), corrections),
+        refused="count_if(outcome NOT IN ('APPLIED', 'UNCHANGED'))",
+    )
+    corrected = judged.rows.where("outcome = 'APPLIED'")
+    values = (f"to_json({name}, map('ignoreNullFields', 'false')) AS {name}" for name in ("old_values", "new_values"))
+    changes = {
+        **_merge(corrected),
+        **funds.withdrawing(warehouse, corrected),
+        "line_corrections": Append(stamped(judged.rows.selectExpr("line_id", "outcome", *values), run)),
+    }
+    counts, return_code = warehouse.publish("correct_lines", changes), WARNING if judged.figures["refused"] else SUCCESS
+    return Outcome(warehouse.last_written("line_corrections"), counts, return_code)
+
+
+def post_interface_batches(
+    warehouse: Warehouse,
+    run: Run,
+    keys: DataFrame | None = None,
+    keep_rejected: bool = False,
+    hold_reversals: bool = False,
+) -> Outcome:
     """Validate, funds-check and post the batches with waiting lines, half-finished ones included.
 
-    Posted and rejected lines are archived, while failed ones stay to be corrected. The report has
-    every line of those batches with its ``old_status``.
+    A line whose funds request has been open needs a reply to it; any other is judged by its own verdict.
+    Posted lines are archived, and so are rejected ones unless ``keep_rejected`` is set, while failed ones
+    stay to be corrected. With ``hold_reversals`` the suspense reversals join the ledger only at the end
+    of the next posting of batches. The report has every line of those batches with its ``old_status``.
     """
-    lines = lifecycle.select_batches(warehouse.interface(), keys)
-    posting = post_stored_batches(lines, history(warehouse), master_data(warehouse, run))
-    return _publish_posting(warehouse, run, "post_interface_batches", posting, ("P", "R"), {})
+    lines, master = lifecycle.select_batches(warehouse.interface(), keys), master_data(warehouse, run)
+    posting = post_stored_batches(lines, history(warehouse), master, requests=funds.live_requests(warehouse))
+    finished = ("P",) if keep_rejected else ("P", "R")
+    return _publish_posting(warehouse, run, "post_interface_batches", posting, finished, {}, hold_reversals)
+
+
+def post_approved_batches(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
+    """Post the waiting batches from recorded funds replies alone, whatever verdicts their lines carry.
+
+    A request that is new, changed or unanswered fails its document and is left open. Otherwise this is
+    ``post_interface_batches``.
+    """
+    lines, requests = lifecycle.select_batches(warehouse.interface(), keys), funds.live_requests(warehouse)
+    master = master_data(warehouse, run)
+    posting = post_stored_batches(lines, history(warehouse), master, requests=requests, recorded_only=True)
+    return _publish_posting(warehouse, run, "post_approved_batches", posting, ("P", "R"), {})
+
+
+def correct_waiting_lines(warehouse: Warehouse, run: Run, corrections: DataFrame) -> Outcome:
+    """Apply corrections, raise the funds requests again, and post only what was approved as it now stands.
+
+    The report has each waiting line that has had a request: its state and verdict, the line's
+    amount before and after, and how the line ended.
+    """
+    steps = {
+        "correct_lines": lambda _: correct_lines(warehouse, run, corrections),
+        "post_approved_batches": lambda _: post_approved_batches(warehouse, run),
+    }
+    # The name has the request, since a run with other corrections must not take up this one's progress.
+    done = run_steps(warehouse, run, f"correct_waiting_lines {run.request_id}", steps)
+    before = done.opening.interface().selectExpr("line_id", "amount AS old_amount")
+    archived = warehouse.written_since("archive_lines", done.opening.version)
+    after = warehouse.table("interface_lines").unionByName(archived)
+    requests = warehouse.table("funds_requests").selectExpr("line_id", "request_state", "funds_verdict AS verdict")
+    report = requests.join(before, "line_id").join(after, "line_id")
+    shown = ("line_id", "old_amount", "amount", "request_state", "verdict", "record_status", "error_codes")
+    return Outcome(report.select(*shown), done.counts, done.return_code)
 
 
 def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
@@ -124,14 +205,29 @@ def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame
 
     All but unprocessed lines are then archived, and what failed again is in the error report.
     """
-    master = master_data(warehouse, run)
+    master, requests = master_data(warehouse, run), funds.live_requests(warehouse)
     lines = lifecycle.select_batches(warehouse.interface(), keys)
     reset = materialize(lifecycle.reset_lines(lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U"))))
-    posting = post_stored_batches(reset, history(warehouse), master, was_reset=True)
+    posting = post_stored_batches(reset, history(warehouse), master, was_reset=True, requests=requests)
     report = error_report_change(render_error_report(posting.lines, master), run)
     return _publish_posting(warehouse, run, "reprocess_corrected_batches", posting, ("P", "E", "R"), report)
 
 
+def post_and_reprocess(warehouse: Warehouse, run: Run, hold_reversals: bool = False) -> Outcome:
+    """Post the waiting batches, give the failed ones a second run, and reconcile the events of both.
+
+    Only posted lines leave the interface in between. With ``hold_reversals`` the second run does not see
+    the suspense reversals of the first. The report is that of ``reconcile_accounting_events``.
+    """
+    steps = {
+        "post_interface_batches": lambda _: post_interface_batches(warehouse, run, None, True, hold_reversals),
+        "reprocess_corrected_batches": lambda _: reprocess_corrected_batches(warehouse, run),
+        "reconcile_accounting_events": lambda _: events.reconcile_accounting_events(warehouse, run),
+    }
+    done = run_steps(warehouse, run, "post_and_reprocess", steps)
+    return Outcome(warehouse.table("event_reconciliation"), done.counts, done.return_code)
+
+
 def reset_for_reprocessing(
     warehouse: Warehouse,
     run: Run,
@@ -205,9 +301,12 @@ def record_line_status(
 
 
 def _moving(warehouse: Warehouse, marked: DataFrame, summary: DataFrame) -> dict[str, Change]:
+    touched = warehouse.partitions_of("interface_lines", summary.where("moved_lines > 0"))
+    staying = as_stored_lines(warehouse.within("interface_lines", marked.where("NOT moves"), touched), "INTERFACE")
     return {
         **archiving(warehouse, marked.where("moves")),
-        "interface_lines": Replace(as_stored_lines(marked.where("NOT moves"), "INTERFACE")),
+        **funds.archiving(warehouse, marked.where("moves")),
+        "interface_lines": Replace(staying, touched),
         **_update_batch_rows(warehouse, summary),
     }
 
@@ -249,30 +348,36 @@ def archive_records(
     return Outcome(summary.rows, warehouse.publish("archive_records", _moving(warehouse, marked, summary.rows)))
 
 
+def _in_posting_period(lines: DataFrame, interface: DataFrame, master: MasterData) -> DataFrame:
+    periods = measure(assign_posting_period(interface, master))
+    return periods.attach(lines.drop(*PERIOD_COLUMNS), periods.rows, BATCH, spread_by="line_id")
+
+
 def check_funds(warehouse: Warehouse, run: Run) -> Outcome:
     """Run only the funds check: write its requests and store its result on the checked documents."""
-    lines, master = warehouse.interface(), master_data(warehouse, run)
+    stored, master, requests = warehouse.interface(), master_data(warehouse, run), funds.live_requests(warehouse)
+    lines = stored.withColumns(cols(was_new="record_status = 'N'", moves="false"))
+    if requests is not None:
+        coded = with_coding(_in_posting_period(lines.where("was_new"), stored, master), master)
+        lines = with_recorded_verdicts(lines, coded, requests)
     groups = documents.check_funds(documents.tally(lines), master).where("funds_checked")
     checked = materialize(documents.with_funds_request_flag(documents.spread(lines, groups, "asks_funds")))
-    periods = measure(assign_posting_period(lines, master))
-    dated = periods.attach(checked.drop(*PERIOD_COLUMNS), periods.rows, BATCH, spread_by="line_id")
-    asked = documents.funds_requests(with_coding(dated, master))
-    requests = {"funds_requests": Merge(stamped(asked, run), ["line_id"])}
-    return Outcome(checked, warehouse.publish("check_funds", {**requests, **_merge(checked)}))
+    raised = raise_requests(with_coding(_in_posting_period(checked, stored, master), master))
+    changes = {**funds.raising(warehouse, run, raised, checked), **_merge(checked)}
+    return Outcome(checked, warehouse.publish("check_funds", changes))
 
 
 def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
-    """Raise one event per document with valid lines, and stamp its id on all the document's lines."""
-    lines, master = warehouse.interface(), master_data(warehouse, run)
-    raised = documents.raise_events(documents.tally(lines)).where("has_event")
-    groups = measure(documents.verdicts(raised, *documents.EVENT_FACTS))
-    events = documents.accounting_events(groups.rows, measure(assign_posting_period(lines, master)), master)
-    changes = {
-        "accounting_events": Merge(stamped(events, run), ["event_id"]),
-        **_merge(documents.stamp_events(documents.spread(lines, groups.for_join(), "has_event"))),
-    }
-    counts = warehouse.publish("build_accounting_events", changes)
-    return Outcome(warehouse.last_written("accounting_events").select(*events.columns), counts)
+    """Raise one event per document with valid lines, and stamp its id on all the document's lines.
+
+    An earlier event of the document stays if it left a posted line, and is otherwise replaced.
+    """
+    lines, master, job = warehouse.interface(), master_data(warehouse, run), "build_accounting_events"
+    groups = documents.raise_events(documents.tally(lines)).where("has_event")
+    stamps = materialize(documents.stamp_events(documents.spread(lines, groups, *documents.EVENT_FACTS)))
+    raised = accounting_events(_in_posting_period(stamps, lines, master), master)
+    counts = warehouse.publish(job, {**events.raising(warehouse, run, job, raised, posts=False), **_merge(stamps)})
+    return Outcome(warehouse.last_written("accounting_events").select(*raised.columns), counts)
 
 
 def publish_error_report(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.lines import BATCH
 from ledgerloom.functions.sql import cols
 from ledgerloom.operators import documents, errors, lifecycle, posting, suspense
-from ledgerloom.plans import billing, interface, projects
-from ledgerloom.plans.common import AUDIT_COLUMNS
-from ledgerloom.queries.snapshot import CODES, RUN, Snapshot, scratch_warehouse
+from ledgerloom.operators.funds import REQUEST_FIELDS
+from ledgerloom.plans import billing, funds, interface, journals, projects
+from ledgerloom.queries.snapshot import CODES, RUN, Snapshot, scratch_warehouse, stored_replies
 
 
 def check_batch_setup(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,17 +51,29 @@ def list_funds_requests(spark: SparkSession, folder: str) -> DataFrame:
 def run_funds_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each funds request with its reply and its line's fate, after requesting, recording replies and posting."""
     warehouse = scratch_warehouse(spark, folder)
-    asked = interface.request_funds(warehouse, RUN).report
-    replies = warehouse.interface().join(asked, "line_id", "left_semi").select("line_id", "funds_verdict")
-    interface.record_replies(warehouse, RUN, replies)
-    answered = warehouse.table("funds_requests").drop(*AUDIT_COLUMNS).withColumns(cols(line_number="int(line_number)"))
-    posted = interface.post_interface_batches(warehouse, RUN).report
-    return answered.join(posted.selectExpr("line_id", "record_status", CODES), "line_id")
+    requests = interface.request_funds(warehouse, RUN).report
+    funds.record_funds_replies(warehouse, RUN, stored_replies(warehouse, requests))
+    posted = interface.post_approved_batches(warehouse, RUN).report.selectExpr("line_id", "record_status", CODES)
+    answered = warehouse.table("funds_requests").select(*REQUEST_FIELDS, "funds_verdict")
+    return answered.withColumns(cols(line_number="int(line_number)")).join(posted, "line_id")
 
 
 def build_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
     """One accounting event per document and ledger with valid lines."""
-    return interface.build_accounting_events(scratch_warehouse(spark, folder), RUN).report
+    raised = interface.build_accounting_events(scratch_warehouse(spark, folder), RUN).report
+    return raised.drop("posted_lines", "period_name")
+
+
+def reconcile_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event that posting and then reprocessing leave, against the posted lines that carry its id."""
+    reconciled = interface.post_and_reprocess(scratch_warehouse(spark, folder), RUN, hold_reversals=True).report
+    run_no = cols(request_id="IF(raised_by = 'post_interface_batches', 1, 2)")
+    return reconciled.withColumns(run_no).withColumnRenamed("request_id", "run_no").drop("raised_by")
+
+
+def export_ledger_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """The balanced journals that hand all posted lines over to the general ledger."""
+    return journals.export_ledger_journals(scratch_warehouse(spark, folder), RUN).report.drop("journal_id")
 
 
 def generate_suspense_reversals(spark: SparkSession, folder: str) -> DataFrame:

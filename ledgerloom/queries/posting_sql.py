@@ -1,6 +1,6 @@
 """The results of ``posting`` in DuckDB's SQL."""
 
-from ledgerloom.queries.lines_sql import POSTING_PERIODS
+from ledgerloom.queries.lines_sql import LINE_ACCOUNTS, MAPPED_CODES, POSTING_PERIODS
 from ledgerloom.queries.shared_sql import LEDGER, joined
 
 _BATCH = "PARTITION BY file_name, batch_number"
@@ -60,11 +60,15 @@ event_types AS (
     WHERE lookup_type = 'BATCH' AND attribute2 = 'SERVICE' QUALIFY count(*) OVER (PARTITION BY lookup_code) = 1)
 SELECT file_name, batch_number, ledger_code, doc_key,
     sha256(array_to_string([strlen(part) || ':' || part
-        FOR part IN [file_name, batch_number, ledger_code::VARCHAR, doc_key]], '')) AS event_id,
-    posting_date AS event_date, event_type, count(*) FILTER (record_status = 'V') AS valid_lines,
-    (sum(signed) FILTER (record_status = 'V'))::DECIMAL(28,2) AS valid_amount, count(*) AS stamped_lines
-FROM waiting JOIN ({POSTING_PERIODS}) USING (file_name, batch_number) LEFT JOIN event_types USING (batch_number)
-WHERE doc_key IS NOT NULL GROUP BY ALL HAVING valid_lines > 0"""
+        FOR part IN [file_name, batch_number, ledger_code::VARCHAR, doc_key, ids::VARCHAR]], '')) AS event_id,
+    posting_date AS event_date, event_type, valid_lines, valid_amount, stamped_lines
+FROM (
+    SELECT file_name, batch_number, ledger_code, doc_key, count(*) FILTER (valid) AS valid_lines,
+        (sum(signed) FILTER (valid))::DECIMAL(28,2) AS valid_amount, count(*) AS stamped_lines,
+        bit_xor(id) + bit_xor(id) FILTER (valid) AS ids
+    FROM (SELECT *, record_status = 'V' AS valid, ('0x' || md5(line_id::VARCHAR)[1:15])::BIGINT AS id FROM waiting)
+    WHERE doc_key IS NOT NULL GROUP BY ALL HAVING valid_lines > 0)
+JOIN ({POSTING_PERIODS}) USING (file_name, batch_number) LEFT JOIN event_types USING (batch_number)"""
 
 SUSPENSE_REVERSALS = f"""WITH {LEDGER}
 SELECT t.line_id AS trigger_line_id, m.line_id AS match_line_id, t.file_name, t.batch_number, t.document_ref,
@@ -203,3 +207,22 @@ placed AS (
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY start_date, lookup_id) = 1)
 SELECT *, task_id IS NOT NULL AND expenditure_type IS NOT NULL AND period_name IS NOT NULL AS resolved
 FROM ({LINE_CODING}) LEFT JOIN placed USING (line_id)"""
+
+LEDGER_JOURNALS = f"""WITH {LEDGER},
+settings AS (
+    SELECT lookup_code, meaning FROM active_lookups WHERE lookup_type = 'SETUP'
+    QUALIFY lookup_id = min(lookup_id) OVER (PARTITION BY lookup_code)),
+exported AS (
+    SELECT ledger_code, batch_number, period_name, combination_id, new_tcode,
+        greatest(signed, 0) AS debit, greatest(-signed, 0) AS credit,
+        concat((SELECT meaning FROM settings WHERE lookup_code = 'JOURNAL_SOURCE'), '-',
+            (SELECT meaning FROM settings WHERE lookup_code = 'JOURNAL_CATEGORY'), '-', batch_number) AS batch_name
+    FROM lines JOIN ({BACKFILLED_CODING}) USING (line_id)
+    JOIN ({LINE_ACCOUNTS}) USING (line_id) JOIN ({MAPPED_CODES}) USING (line_id))
+SELECT ledger_code, batch_number, period_name, 'DETAIL' AS kind, combination_id, new_tcode, batch_name,
+    count(*) AS line_count, sum(debit)::DECIMAL(28,2) AS debit, sum(credit)::DECIMAL(28,2) AS credit
+FROM exported GROUP BY ALL
+UNION ALL
+SELECT ledger_code, batch_number, period_name, 'OFFSET', NULL, NULL, batch_name,
+    0, sum(credit)::DECIMAL(28,2), sum(debit)::DECIMAL(28,2)
+FROM exported GROUP BY ledger_code, batch_number, period_name, batch_name"""

@@ -59,7 +59,7 @@ def _text(line):
 
 class LedgerModel:
     def __init__(self, folder):
-        self.db = connect(folder)
+        self.db, self.events, self.run_no = connect(folder), {}, 1
         self.stored = self._query(f"WITH {LEDGER} SELECT *, record_status AS old_status FROM lines ORDER BY line_id")
         self.setups = {row.lookup_code: row for row in self._query(f"WITH {MASTER_DATA} FROM tcode_setups")}
         self.periods = self._query(f"WITH {MASTER_DATA} FROM periods WHERE start_date IS NOT NULL")
@@ -212,6 +212,14 @@ class LedgerModel:
             ):
                 _fail([line], "TXN029")
 
+    def _raise_events(self, batch):
+        for key, lines in _grouped(batch, "file_name", "batch_number", "ledger_code", "doc_key").items():
+            valid = [line for line in lines if line.record_status == "V"]
+            if valid and None not in key:
+                self.events[key] = len(valid), sum(map(_signed, valid))
+                for line in lines:
+                    line.event = key, self.run_no
+
     def _batches(self, *statuses):
         batches = _grouped((line for line in self.stored if line.tier == "INTERFACE"), "file_name", "batch_number")
         return [[copy(line) for line in batch] for batch in batches.values() if _has(batch, *statuses)]
@@ -227,6 +235,7 @@ class LedgerModel:
             self._check_funds(batch, listed)
             reversals = list(self._reversals(batch, by_schedule, "V"))
             self._propagate(batch + reversals)
+            self._raise_events(batch)
             self._apply_replies(batch + reversals)
             self.reversals += reversals
         return [
@@ -316,6 +325,42 @@ class LedgerModel:
                 *(line.funds_verdict, line.record_status, _text(line)),
             )
 
+    def corrected_requests(self, corrected_amount):
+        """Answer the requests, give each new line its corrected amount, and post on the replies that still fit."""
+        answered = {row[0]: row for row in self.funds_requests()}
+        old_amounts = {line.line_id: line.amount for line in self.stored}
+        for line in (line for line in self.stored if (line.tier, line.record_status) == ("INTERFACE", "N")):
+            line.amount = corrected_amount(line.amount)
+        states = dict.fromkeys(answered, "WITHDRAWN")
+        for row in self.funds_requests():
+            states[row[0]] = "ANSWERED" if row[:-3] == answered.get(row[0], ())[:-3] else "OPEN"
+        for line in (line for line in self.stored if states.get(line.line_id) != "ANSWERED"):
+            line.funds_verdict = None
+        self.posted_batches()
+        for line in (line for batch in self.posted for line in batch if line.line_id in states):
+            amounts = old_amounts[line.line_id], line.amount
+            yield line.line_id, *amounts, states[line.line_id], line.funds_verdict, line.record_status, _text(line)
+
+    def reconciled_events(self):
+        """Post, archive what posted, reprocess, and compare each event that is left with its posted lines."""
+        events = {}
+        for self.run_no, post in enumerate((self.posted_batches, self.reprocessed_batches), 1):
+            kept, self.events = {getattr(line, "event", None) for line in self.stored if line.record_status == "P"}, {}
+            post()
+            events = {event: sums for event, sums in events.items() if event in kept or event[0] not in self.events}
+            events |= {(key, self.run_no): sums for key, sums in self.events.items()}
+            judged = {line.line_id: line for batch in self.posted for line in batch}
+            for line in (line for line in judged.values() if line.record_status == "P"):
+                line.tier = "ARCHIVE"
+            self.stored = [judged.get(line.line_id, line) for line in self.stored]
+        stamped = (line for line in self.stored if line.record_status == "P" and "event" in vars(line))
+        posted = _grouped(stamped, "event")
+        for (key, run_no), (count, amount) in events.items():
+            found = len(posted[(key, run_no),]), sum(map(_signed, posted[(key, run_no),]))
+            in_parts = found != (count, amount) or posted[(key, 3 - run_no),]
+            state = "FAILED" if not found[0] else "PARTS" if in_parts else "WHOLE"
+            yield *key, run_no, count, amount, *found, amount - found[1], state
+
     def posted_reversals(self):
         self.posted_batches()
         staged = {line.line_id: line.line_number for line in self._posted_files(in_sequence=False)}

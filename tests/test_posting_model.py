@@ -1,5 +1,6 @@
 """Posting in parallel gives exactly what posting one line at a time gives."""
 
+import re
 from functools import partial
 from itertools import product
 
@@ -15,7 +16,7 @@ from ledgerloom.queries.files import record_batch_status
 from ledgerloom.queries.snapshot import RUN, Snapshot
 from ledgerloom.sources.scratch import materialize
 from tests.support.ledger_model import LedgerModel
-from tests.support.plans import assert_scalable, recorded_frames
+from tests.support.plans import assert_scalable, physical_plan, recorded_frames
 from tests.support.tables import assert_same_rows, billing_file, detail, landed, posted, rows_of
 
 
@@ -37,6 +38,12 @@ def replayed_lines(spark, folder, **options):
     return replay.apply(replay.failures()).selectExpr("line_id", "record_status", ERROR_TEXT)
 
 
+def reconciled_events(spark, folder):
+    events = posting.reconcile_accounting_events(spark, folder)
+    assert events.select("event_id").dropna().distinct().count() == events.count()
+    return events.drop("event_id")
+
+
 one_after_another = partial(LedgerModel.billed_lines, in_sequence=True)
 
 JOBS = {
@@ -46,6 +53,7 @@ JOBS = {
     "files alone": (billed_lines, LedgerModel.billed_lines),
     "files in sequence": (partial(billed_lines, in_sequence=True), one_after_another),
     "funds round trip": (posting.run_funds_round_trip, LedgerModel.funds_requests),
+    "events of two runs": (reconciled_events, LedgerModel.reconciled_events),
     "reversals": (posting.list_posted_reversals, LedgerModel.posted_reversals),
     "project charges": (posting.post_project_charges, LedgerModel.project_charges),
     "batch rows": (record_batch_status, LedgerModel.batch_rows),
@@ -72,6 +80,7 @@ def test_against_the_model(request, spark, folders, side_by_side, case, data):
             assert_same_rows(job(spark, folders[data]), model(LedgerModel(folders[data])))
         if data == "contested":
             assert_scalable(frames)
+            assert not any(re.search("Python|Arrow|Pandas", physical_plan(frame)) for frame in frames)
 
     side_by_side(request, check)
 

@@ -96,6 +96,9 @@ STATEMENTS = {
     invoices.balance_invoice_variance: invoices_sql.BALANCING_DISTS,
     invoices.cap_billed_quantity: invoices_sql.CAPPED_SHIPMENTS,
     invoices.trace_card_purchases: invoices_sql.PURCHASE_STATES,
+    invoices.reconcile_order_billing: invoices_sql.SHIPMENT_BILLING,
+    cards.preview_card_statements: cards_sql.CARD_STATEMENTS,
+    posting.export_ledger_journals: posting_sql.LEDGER_JOURNALS,
     reports.reconcile_grants: reports_sql.GRANT_LEDGER,
     reports.list_vendor_changes: reports_sql.VENDOR_CHANGES,
     reports.snapshot_item_prices: reports_sql.ITEM_PRICES,
