@@ -11,7 +11,8 @@ and each task adds the one-deletion neighbourhoods for the block of sets that it
    documents are ever listed.
 4. That is done twice. First each set visits only the fullest block of each list, which joins a large
    group of near copies in linear time. Then come all visits that could still join two groups.
-   Where links are counted, no visit can be spared, and all are made in one pass.
+   Where links are counted, no visit can be spared. Instead, sets that differ only in shingles that
+   no other set has, like the pages of one template, form a class for which one set makes the visits.
 """
 
 from collections.abc import Iterator
@@ -73,6 +74,11 @@ def _all_subsets(similarity: Similarity, texts: pa.Array, set_ids: pa.Array) ->
     )
 
 
+def _shingles(similarity: Similarity, texts: pa.Array, set_ids: pa.Array) -> pa.StructArray:
+    shingles = ShingleSets.of(texts, similarity.width)
+    return struct_of(shingle=shingles.hashes.view(np.int64), set_id=set_ids.take(owners_of(shingles.sizes)))
+
+
 def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows that may have a partner, each with its text, a ``digest`` of that and a ``row_id``."""
     schema = "signature BIGINT, doc_id BIGINT, units BIGINT, bands INT"
@@ -229,6 +235,32 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.where(f"({leads}) IS NOT FALSE").drop(leader)
 
 
+def _classes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``class_id`` of each set that shares enough shingles to be linked, and the ``class_copies`` in that class.
+
+    Sets of one size that agree in all shingles that any other set has overlap every other set alike.
+    Among themselves they are all linked, and the class is ``tight``, or none are.
+    """
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        sums = "struct(count(*) AS size, bit_xor(shingle) AS low, bit_xor(xxhash64(shingle)) AS high)"
+        return rows.groupBy("set_id").agg(*named(**{name: sums}))
+
+    shingles = expand(sets, partial(_shingles, similarity), "shingle BIGINT, set_id BIGINT", "set_id")
+    private = shingles.groupBy("shingle").agg(*named(owners="count(*)", set_id="first(set_id)")).where("owners = 1")
+    likeness = {
+        "size": "whole.size",
+        "shared": "whole.size - coalesce(own.size, 0)",
+        **{half: f"whole.{half} ^ coalesce(own.{half}, 0)" for half in ("low", "high")},
+    }
+    part, whole = similarity.threshold.as_integer_ratio()
+    described = sets.join(summed(shingles, "whole"), "set_id").join(summed(private, "own"), "set_id", "left")
+    alike = store(described.select("set_id", "copies", *named(**likeness)).where(f"{whole} * shared >= {part} * size"))
+    classes = alike.groupBy(*likeness).agg(*named(class_id="min(set_id)", class_copies="sum(copies)"))
+    tight = f"{whole} * shared >= {part} * (2 * size - shared) AS tight"
+    return store(join_group(alike, classes, list(likeness)).selectExpr("set_id", "class_id", "class_copies", tight))
+
+
 def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the rows that may be ``linked``, the number of their ``links`` and the ``least_id`` of their group."""
 
@@ -246,18 +278,22 @@ def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = _suspects(docs, similarity)
     sets = _sets(rows)
-    postings = _postings(sets, similarity)
+    classes = _classes(sets, similarity)
+    delegates = classes.where("set_id = class_id").selectExpr("set_id", "class_copies AS copies")
+    delegates = store(sets.select("set_id", "text").join(delegates, "set_id"))
+    postings = _postings(delegates, similarity)
     blocks, placed = _in_blocks(postings)
-    tiles = _tiles(sets.drop("digest"), blocks, _all_visits(postings, placed, "signature"))
+    tiles = _tiles(delegates, blocks, _all_visits(postings, placed, "signature"))
     verified = store(tiles.applyInArrow(verify, "high BIGINT, low BIGINT, links BIGINT"))
     merges = connected_components(verified.where("high <> low").select("high", "low"))
     totals = verified.groupBy("high").agg(*named(links="sum(links)"))
 
-    by_digest = (
-        sets.selectExpr("digest", "copies", "set_id AS high")
-        .join(totals, "high", "left")
-        .join(merges, "high", "left")
-        .selectExpr("digest", "coalesce(low, high) AS group_id", "coalesce(links, 0) + copies - 1 AS links")
+    members = sets.select("digest", "copies", "set_id").join(classes, "set_id", "left")
+    by_class = totals.join(merges, "high", "left").withColumnRenamed("high", "class_id")
+    by_digest = join_group(members, by_class, ["class_id"], "left").selectExpr(
+        "digest",
+        "IF(tight OR links > 0, coalesce(low, class_id), set_id) AS group_id",
+        "coalesce(links, 0) + IF(tight, class_copies, copies) - 1 AS links",
     )
     grouped = store(join_group(rows.select(*ROW_KEY, "digest"), by_digest, ["digest"]).drop("digest"))
     least = grouped.groupBy("group_id").agg(*named(least_id="min(doc_id)"))
@@ -268,8 +304,9 @@ def _linked(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Add ``n_links``, the number of other rows with which :func:`group_near_duplicates` links a row directly.
 
-    Copies of a text are counted, not compared. But every link between different texts must be
-    verified, so a group of near copies takes work in its square, spread over many tasks.
+    Copies of a text are counted, not compared, and so are texts that differ only in shingles of their
+    own. Every link between such classes must be verified, so a group takes work in the square of its
+    number of classes, spread over many tasks.
     """
     docs, linked = attach(docs, _linked(docs, _similarity(width, threshold)), "linked")
     return docs.withColumns(cols(n_links=f"coalesce({linked}.links, 0)")).drop(linked)

@@ -5,7 +5,9 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.sql import lit
 from ledgerloom.llm import near_duplicates, queries
 from ledgerloom.llm.pigeonhole import ShingleSets, Similarity, candidates
 from tests.llm import brute_force
@@ -89,6 +91,35 @@ def test_a_large_group_of_near_copies_takes_few_visits_and_leaves_one_row(spark,
     assert visits[0] <= 4 * len(rows) and visits[1] == 0
 
 
+def test_classes_of_template_pages_keep_every_link(spark):
+    """Tight and loose classes, of which one is held together only by a link to a shorter page."""
+    rows = []
+    for template, tails in ((1, [1, 1, 1, 3, 3, 9, 9, 40]), (2, [0, 9, 9, 9]), (3, [9, 9, 9])):
+        for tail in tails:
+            own = (f"own{len(rows)}x{place}" for place in range(tail))
+            rows += [(len(rows), " ".join([prose("north", 60, template), *own]))]
+    rows = with_odd_rows([text for _, text in rows] + [rows[-1][1]])
+    groups = brute_force.components(rows, 4, 0.85)
+    links = Counter(row for pair in brute_force.links(rows, 4, 0.85) for row in pair)
+    for row in collect(near_duplicates.group_and_count_links(frame(spark, rows), 4, 0.85), rows):
+        given = row.doc_id, row.text
+        assert (row.component_id, row.n_links) == (groups[given], links[given] // rows.count(given))
+
+
+def test_the_query_sends_no_more_to_its_tiles_as_a_template_gains_pages(spark, monkeypatch, tmp_path):
+    visits, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *given: visits.append(given[-1].count()) or tiles(*given))
+    linked, just_apart = prose("north", 100, 1), prose("south", 25, 2)
+    for copies in (4000, 16_000):
+        page = f"CASE WHEN id = 0 THEN {lit(linked)} WHEN id <= {copies} THEN {lit(linked)} || ' page ' || id"
+        page += f" ELSE {lit(just_apart)} || ' a' || id || ' b' || id END AS text"
+        spark.range(2 * copies).selectExpr("id AS doc_id", page).write.parquet(f"{tmp_path}/{copies}/documents.parquet")
+        found = queries.group_similar_documents(spark, f"{tmp_path}/{copies}")
+        by_links = found.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id")).collect()
+        assert sorted(map(tuple, by_links)) == [(0, copies - 1, copies - 1), (copies, copies + 1, 1)]
+    assert visits[0] == visits[1] < 10
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert near_duplicates.group_near_duplicates(frame(spark, [])).select("component_id").collect() == []
     assert near_duplicates.group_and_count_links(frame(spark, [])).select("n_links").collect() == []
