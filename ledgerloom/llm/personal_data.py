@@ -62,6 +62,33 @@ MOD_97 = let(
 )
 _OCTETS = "forall(split(candidate, '[.]'), part -> coalesce(try_cast(part AS INT) <= 255, false))"
 
+# The length of an account number in each country of the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# Its country's length ends a number before a word in capitals that follows it. Any other length is tried last.
+_IBAN_FORMS = (
+    *(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)",
+)
+
 # Context words, in English, German, French and Spanish.
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|telefon|handy|téléphone|portable|teléfono|móvil"
 _REFERENCE_WORDS = "order|invoice|tracking|serial|isbn|bestellung|rechnung|commande|facture|pedido|factura"
@@ -108,7 +135,7 @@ CORE_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)\b",
+        rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_IBAN_FORMS)})\b",
         0.8,
         supports="iban|account|bank|transfer|konto|compte|virement|cuenta",
         doubts="serial|tracking",

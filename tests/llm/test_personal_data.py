@@ -44,6 +44,18 @@ def test_checksums_confirm_and_context_words_adjust_the_score(spark):
     assert {row.text: [(span.kind, span.score) for span in row.personal_spans] for row in found} == scores
 
 
+def test_an_account_number_ends_at_its_countrys_length(spark):
+    """These are published specimen numbers, and one of a made-up country."""
+    masked = {
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": "IBAN <IBAN> BIC GKCCBEBB",
+        "IBAN ES91 2100 0418 4502 0005 1332 EUR": "IBAN <IBAN> EUR",
+        "BE68 5390 0754 7034 NO93 8601 1117 947": "<IBAN> <IBAN>",
+        "ZZ39 0000 0000 0000 01": "<IBAN>",
+    }
+    found = find_personal_data(frame(spark, enumerate(masked))).collect()
+    assert {row.text: row.masked_text for row in found} == masked
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "+1" + "(" * 300_000]
     masked = {
