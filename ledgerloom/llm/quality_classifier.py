@@ -99,7 +99,8 @@ def fit_quality_model(
     """Fit the network by Adam on a sample, within ``bound``, of the documents that have a label.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for good and 0 for poor; other values and nulls are
-    ignored. Both labels weigh the same. With no labelled text, every score is one half.
+    ignored. Both labels weigh the same, and a document that has both is an example of each. With no
+    labelled text, every score is one half.
     """
     sample = draw_sample(docs, labels.select("doc_id", "label").where("label IN (0, 1)"), bound)
     texts, truth = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)

@@ -30,6 +30,7 @@ from ledgerloom.llm.arrays import (
     struct_of,
 )
 from ledgerloom.llm.frames import annotate, expand, store
+from ledgerloom.operators.scale import measure
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "emphasis", "symbol", "control")
 
@@ -42,12 +43,16 @@ _SCHEMA = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BI
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's counts of each character class, and of each of its common ``words`` followed by the rest."""
+    """A language's counts of each character class, and of each of its common ``words`` followed by the rest.
+
+    Only an ``established`` reference judges documents that do not carry its ``lang``.
+    """
 
     lang: str
     class_counts: np.ndarray
     words: tuple[str, ...]
     word_counts: np.ndarray
+    established: bool = True
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,7 @@ def _plain(words: pa.Array) -> pa.Array:
 
 
 def _tally(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
-    """One batch's counts per language: of each word, each character class, and all words."""
+    """One batch's counts per language: of each word, each character class, all words, and texts with any."""
     tallies = []
     for lang in pc.unique(langs):
         words = Words.of(texts.filter(pc.equal(langs, lang)))
@@ -100,7 +105,7 @@ def _tally(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
         for kind, terms, counts in (
             ("word", _plain(counted.field("values")), counted.field("counts")),
             ("class", pa.array(CHARACTER_CLASSES), _class_counts(words.texts).sum(axis=0)),
-            ("total", pa.array([""]), pa.array([len(words)])),
+            ("total", pa.array(["words", "texts"]), pa.array([len(words), np.count_nonzero(words.counts)])),
         ):
             tallies.append(
                 struct_of(lang=pa.repeat(lang, len(terms)), kind=pa.repeat(kind, len(terms)), term=terms, n=counts)
@@ -108,26 +113,33 @@ def _tally(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
     return pa.concat_arrays(tallies)
 
 
-def language_references(docs: DataFrame, common_words: int = 30) -> list[Reference]:
+def language_references(
+    docs: DataFrame, common_words: int = 30, min_texts: int = 10, min_share: float = 0.001
+) -> list[Reference]:
     """A reference for every ``lang`` that has a word, counted exactly over all its documents.
 
-    Documents with a null ``lang`` count for none. Ties go to the word that sorts first.
+    It is established if it rests on ``min_texts`` texts with a word and on ``min_share`` of all such,
+    so that a few mislabelled rows cannot vouch for other junk. Documents with a null ``lang`` count
+    for none. Ties go to the word that sorts first. Labels so many that their references measure too
+    much to broadcast, some fifteen thousand, are an error.
     """
     schema = "lang STRING, kind STRING, term STRING, n BIGINT"
     tallies = expand(docs.where("lang IS NOT NULL"), _tally, schema, F.col("lang").cast("string"), batch_bytes=4 << 20)
     totals = tallies.groupBy("lang", "kind", "term").agg(*named(n="sum(n)"))
     rank = cols(rank="row_number() OVER (PARTITION BY lang, kind ORDER BY n DESC, term)")
-    leading = store(totals.withColumns(rank).where(f"rank <= {max(common_words, len(CHARACTER_CLASSES))}"))
-    with_words = leading.where("kind = 'total' AND n > 0").select("lang")
+    leading = measure(totals.withColumns(rank).where(f"rank <= {max(common_words, len(CHARACTER_CLASSES))}"), store)
+    if not leading.is_small:
+        raise ValueError(f"The references would take {leading.total_bytes} bytes; does lang name languages?")
 
     counts: dict[str, dict[str, dict[str, int]]] = {}
-    for row in sorted(leading.join(F.broadcast(with_words), "lang").collect(), key=lambda row: row.rank):
+    for row in sorted(leading.rows.collect(), key=lambda row: row.rank):
         counts.setdefault(row.lang, {}).setdefault(row.kind, {})[row.term] = row.n
-    references = []
-    for lang, of in sorted(counts.items()):
+    references, support = [], max(min_texts, min_share * sum(of["total"]["texts"] for of in counts.values()))
+    for lang, of in sorted(item for item in counts.items() if "word" in item[1]):
         words, common = zip(*list(of["word"].items())[:common_words])
-        classes = [of["class"][name] for name in CHARACTER_CLASSES]
-        references.append(Reference(lang, np.array(classes), words, np.array([*common, of["total"][""] - sum(common)])))
+        classes = np.array([of["class"][name] for name in CHARACTER_CLASSES])
+        word_counts = np.array([*common, of["total"]["words"] - sum(common)])
+        references.append(Reference(lang, classes, words, word_counts, of["total"]["texts"] >= support))
     return references
 
 
@@ -157,7 +169,7 @@ def _repeated_words(words: Words, codes: np.ndarray) -> np.ndarray:
     return group_sums(covered(start, start + 3, len(words)), words.bounds)
 
 
-def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
+def _measure(references: list[Reference], texts: pa.Array, labels: pa.Array) -> pa.StructArray:
     words, nearest = Words.of(texts), np.zeros(len(texts), np.int64)
     codes, spellings = codes_of(words.strings())
     classes, distances = _class_counts(words.texts), np.full((2, len(texts)), np.inf)
@@ -170,9 +182,10 @@ def _measure(references: list[Reference], texts: pa.Array) -> pa.StructArray:
         counts = _histograms(text, bins[entries], len(texts), len(reference.word_counts))
         counts[:, -1] = words.counts - counts[:, :-1].sum(axis=1)
         own = np.stack([jensen_shannon(classes, reference.class_counts), jensen_shannon(counts, reference.word_counts)])
-        closer = own.sum(axis=0) < distances.sum(axis=0)
+        may_judge = reference.established or pc.equal(labels, reference.lang).fill_null(False).to_numpy(False)
+        closer = (own.sum(axis=0) < distances.sum(axis=0)) & may_judge
         nearest[closer], distances[:, closer] = number, own[:, closer]
-    undefined = (words.counts == 0) | (not references)
+    undefined = (words.counts == 0) | np.isinf(distances[0])
 
     langs = pa.array([reference.lang for reference in references], pa.string())
     spaces = np.diff(words.texts.bounds) - group_sums(words.stops - words.starts, words.bounds)
@@ -198,8 +211,9 @@ def apply_quality_rules(
     one) and ``n_repeat_words`` (words in a run of three that occurs twice or more).
 
     ``char_distance`` and ``word_distance`` are to ``nearest_lang``, the reference for which their
-    sum is least, so a wrong or null ``lang`` costs a document nothing. The three are null if a text
-    is null or has no word, which is too short, or if there is no reference; then the counts decide.
+    sum is least, the first listed on a tie. It is an established one or that of the document's own
+    ``lang``, so a wrong, null or missing label costs a document nothing. The three are null if a text
+    is null or has no word, which is too short, or if no reference may judge it; then the counts decide.
     """
 
     def beyond(distance: str, limit: float, noise: float) -> str:
@@ -211,5 +225,6 @@ def apply_quality_rules(
         ("odd_characters", beyond("char_distance", limits.char_distance, limits.char_noise)),
         ("odd_words", beyond("word_distance", limits.word_distance, limits.word_noise)),
     )
-    measured = annotate(docs, partial(_measure, references), _SCHEMA)
+    label = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+    measured = annotate(docs, partial(_measure, references), _SCHEMA, label)
     return measured.withColumns(cols(failed_rule=failed_rule, kept=f"({failed_rule}) IS NULL"))

@@ -1,6 +1,8 @@
 """The quality rules and the quality classifier. The poor texts are made-up prose, corrupted on purpose."""
 
+import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +64,51 @@ def test_counts_match_their_definition_and_each_rule_catches_its_kind(spark):
         assert (row.nearest_lang is None) == (row.word_distance is None) == (row.n_words == 0)
 
 
+def test_one_mislabelled_row_changes_no_other_verdict(spark):
+    corpus = [(number, prose(lang, 300, number), lang) for number, lang in enumerate([*SYLLABLES] * 10)]
+    junk = [SPOILERS["odd_characters"](prose("north", 400, number)) for number in range(4)]
+    docs = frame(spark, corpus + [(100 + n, text, None if n else "xx") for n, text in enumerate(junk)], LABELLED)
+    judged = apply_quality_rules(docs.where("doc_id <> 100"), language_references(docs)).collect()
+    assert Counter(row.failed_rule for row in judged) == {None: 30, "odd_characters": 3}
+
+
+def distance(one, other):
+    """Jensen-Shannon as the mean divergence of two counters from their mixture."""
+    p, q = ({key: counts[key] / counts.total() for key in one | other} for counts in (one, other))
+    terms = (own[key] * math.log2(2 * own[key] / (p[key] + q[key])) for own in (p, q) for key in p if own[key])
+    return math.sqrt(max(sum(terms) / 2, 0))
+
+
+def distances(text, corpus):
+    def classes(of):
+        tests = (str.isspace, str.isupper, str.isalpha, str.isdigit, ".".__eq__, "!".__eq__, bool)
+        return Counter(next(n for n, test in enumerate(tests) if test(character)) for character in of)
+
+    def words(of):
+        return [word.strip(".").lower() for word in of.split()]
+
+    usual = Counter(words(" ".join(corpus)))
+    common = sorted(usual, key=lambda word: (-usual[word], word))[:30]
+    binned = (Counter(word if word in common else None for word in words(of)) for of in (text, " ".join(corpus)))
+    return distance(classes(text), classes("".join(corpus))), distance(*binned)
+
+
+def test_distances_and_verdicts_match_their_definition_and_a_tie_goes_to_the_first(spark):
+    corpus = {lang: [prose(lang, 100, number) for number in range(10)] for lang in SYLLABLES}
+    labelled = [(1, text, lang) for lang, texts in corpus.items() for text in texts]
+    references = language_references(frame(spark, labelled, LABELLED))
+    twins = [replace(reference, lang="twin") for reference in references]
+    noise = ("AAA!", "12345678", "@@@@@@@@", "filler")
+    texts = [prose(lang, 80, n) + f" {junk}" * n for lang in SYLLABLES for junk in noise for n in (0, 15, 75)]
+    judged = apply_quality_rules(frame(spark, enumerate(texts)), references + twins).collect()
+    for row in judged:
+        by_lang = {lang: distances(row.text, corpus[lang]) for lang in corpus}
+        of_characters, of_words = by_lang[nearest := min(by_lang, key=lambda lang: sum(by_lang[lang]))]
+        assert (row.nearest_lang, (row.char_distance, row.word_distance)) == (nearest, pytest.approx(by_lang[nearest]))
+        assert row.kept == (of_characters**2 <= 0.22**2 + 1 / row.n_words and of_words**2 <= 0.3**2 + 6 / row.n_words)
+    assert {row.kept for row in judged} == {True, False}
+
+
 def test_without_references_the_counts_decide(spark):
     nothing = frame(spark, [], LABELLED)
     assert language_references(nothing) == [] == apply_quality_rules(nothing, []).collect()
@@ -69,6 +116,25 @@ def test_without_references_the_counts_decide(spark):
     assert (row.kept, row.nearest_lang, row.char_distance) == (True, None, None)
 
 
+def test_the_network_matches_a_forward_pass_written_out():
+    random = np.random.default_rng(2)
+    shapes = (4, 257, 32), (32, 16), 16, 16, 1
+    model = classifier.QualityModel(*(random.normal(0, 0.2, shape) for shape in shapes))
+
+    def probability(text):
+        data = list((text or "").encode())
+        data += [256] * (256 - len(data))
+        hidden = []
+        for start in [*range(0, len(data) - 256, 240), len(data) - 256]:
+            responses = [sum(model.filters[n, data[at + n]] for n in range(4)) for at in range(start, start + 253)]
+            hidden.append(np.tanh(np.max(responses, axis=0) @ model.hidden + model.hidden_bias))
+        return 1 / (1 + math.exp(-np.mean(hidden, axis=0) @ model.output - model.output_bias[0]))
+
+    at_chunk_edges = (prose("north", 200, 1)[:size] for size in (255, 256, 257, 496, 497))
+    texts = [None, "", "é", prose("east", 400, 1), *at_chunk_edges]
+    assert classifier.probabilities(model, pa.array(texts)) == pytest.approx(list(map(probability, texts)))
+
+
 def test_chunks_overlap_and_cover_the_whole_text():
     text = prose("north", 150, 1)
     chunks, counts = classifier.chunks_of(pa.array([None, text]))
@@ -115,3 +181,9 @@ def test_without_labels_every_score_is_one_half(spark):
     model = classifier.fit_quality_model(frame(spark, []), spark.createDataFrame([], "doc_id INT, label INT"))
     assert classifier.score_quality(frame(spark, []), model).collect() == []
     assert classifier.score_quality(frame(spark, [(1, "text")]), model).first().quality_score == 0.5
+
+
+def test_a_document_with_both_labels_is_an_example_of_each(spark):
+    docs = frame(spark, [(1, prose("north", 30, 1))])
+    model = classifier.fit_quality_model(docs, spark.createDataFrame([(1, 0), (1, 1)], "doc_id BIGINT, label INT"))
+    assert classifier.score_quality(docs, model).first().quality_score == pytest.approx(0.5, abs=0.1)
