@@ -1,8 +1,11 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import language
 from ledgerloom.llm.language import fit_language_model, forward_backward, identify_languages
 from ledgerloom.llm.samples import SampleBound, draw_sample
 from tests.llm.support import SYLLABLES, collect, frame, listed, prose, with_odd_rows
@@ -94,3 +97,64 @@ def test_a_bound_without_room_for_every_label_is_an_error(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "'x' AS text", "id AS label")
     with pytest.raises(ValueError, match="more than 2 labels"):
         draw_sample(docs, docs.drop("text"), SampleBound(documents=2))
+
+
+def feature_rows(model, word):
+    """One word's rows in the weights: its grams of up to three letters, affixes of up to four, and lexicon entry."""
+
+    def hashed(gram):
+        value = 0
+        for letter in gram:
+            value = (value ^ ord(letter)) * 0x01000193 % 2**32
+        return value
+
+    grams = [(hashed(word[at : at + size]), 0) for size in (1, 2, 3) for at in range(len(word) - size + 1)]
+    sizes = range(1, min(len(word), 4) + 1)
+    affixes = [(hashed(word[:size]), 1) for size in sizes] + [(hashed(word[-size:]), 2) for size in sizes]
+    entries = [(int(mark), 3) for entry, mark in zip(model.lexicon.to_pylist(), model.listed_by) if entry == word]
+    return [(value + (family << 24)) * 0x9E3779B1 % 2**32 >> 16 for value, family in grams + affixes + entries]
+
+
+def chances(model, words):
+    """The probability of every labelling of the words."""
+    scores = [model.weights[:, feature_rows(model, word)].astype(float).sum(axis=1) for word in words]
+    weights = {
+        labels: np.exp(sum(map(np.take, scores, labels)) + model.transitions[labels[:-1], labels[1:]].sum())
+        for labels in product(range(len(model.languages)), repeat=len(words))
+    }
+    return {labels: weight / sum(weights.values()) for labels, weight in weights.items()}
+
+
+@pytest.fixture(scope="module")
+def unsure(model):
+    random = np.random.default_rng(4)
+    return replace(model, weights=random.normal(0, 0.2, model.weights.shape), transitions=random.normal(size=(3, 3)))
+
+
+def test_a_documents_score_is_its_expected_share_of_words(unsure):
+    texts = ["The thoring de ña", "жико и ed 12 LLAado", "a b"]
+    for text, found in zip(texts, language.label_texts(unsure, pa.array(texts)).to_pylist()):
+        labellings = chances(unsure, [word for word in text.lower().split() if word.isalpha()]).items()
+        shares = [sum(chance * labels.count(n) / len(labels) for labels, chance in labellings) for n in range(3)]
+        assert found["lang_pred"] == unsure.languages[np.argmax(shares)]
+        assert found["lang_score"] == pytest.approx(max(shares), abs=1e-5)
+
+
+def test_gradients_are_expected_minus_observed_counts(unsure, monkeypatch):
+    monkeypatch.setattr(language, "_SEQUENCES_PER_STEP", 2)
+    monkeypatch.setattr(language, "_SEQUENCE_WORDS", 3)
+    sequences = {("the", "ñaña", "the"): (1, 2, 1), ("жико", "и", "que"): (0, 0, 2)}
+    expected = np.zeros_like(unsure.weights), np.zeros((3, 3))
+    for words, truth in sequences.items():
+        for labels, chance in chances(unsure, words).items():
+            np.add.at(expected[1], (labels[:-1], labels[1:]), chance - (labels == truth))
+            for word, label in zip(words, labels):
+                np.add.at(expected[0][label], feature_rows(unsure, word), chance - (labels == truth))
+    found = language._gradients(unsure, pa.array(sum(sequences, ())), np.array(sum(sequences.values(), ())))
+    assert all(np.allclose(*slopes, atol=1e-4) for slopes in zip(found, expected))
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    blank = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (found,) = language.label_texts(blank, pa.array(["the words"])).to_pylist()
+    assert (found["lang_pred"], found["lang_score"]) == ("east", 0.333333)
