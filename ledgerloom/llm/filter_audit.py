@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import cols, lit, named
-from ledgerloom.llm.frames import TEXT, store
+from ledgerloom.llm.frames import TEXT, quoted, store
 from ledgerloom.operators.scale import measure
 
 MOST_FILTERS = 10
@@ -80,7 +80,7 @@ def document_facts(docs: DataFrame, *kept: str) -> DataFrame:
     neither a copy nor the original of one. A fact replaces a kept column of the same name.
     """
     split = docs.select(
-        F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in dict.fromkeys(["doc_id", *kept]))).alias("row"),
+        F.struct(*map(quoted, dict.fromkeys(["doc_id", *kept]))).alias("row"),
         *named(content=f"coalesce({TEXT}, '')", digest="unhex(sha2(coalesce(string(text), ''), 256))"),
     ).withColumns(cols(words=f"regexp_extract_all(content, {lit(_WORD)}, 0)"))
     facts = {

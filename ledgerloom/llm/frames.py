@@ -52,6 +52,11 @@ def batch_slices(batches: Iterable[pa.RecordBatch], by: str, limit: int = BATCH_
         _return_free_memory()
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from ledgerloom.functions.sql import cols
 from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import Texts, Words, bounds_of, byte_set, codes_of, owners_of, struct_of
-from ledgerloom.llm.frames import expand
+from ledgerloom.llm.frames import expand, quoted, spare_name
 
 # Distinct words whose ids a worker remembers, from task to task. They take some 90 MB.
 CACHED_WORDS = 1_500_000
@@ -171,13 +171,15 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
 
     Within a bucket the order is a shuffle that is the same on every run, so neighbouring ids make a
     training batch. Each bucket is numbered in hashed lanes whose ids interleave, which leaves gaps
-    but needs neither a count beforehand nor a global sort.
+    but needs neither a count beforehand nor a global sort. Repeated rows get an id each. Other
+    columns pass through whatever their names, and an earlier ``sequence_id`` is replaced.
     """
-    shuffled = f"xxhash64({', '.join(pieces.columns)})"
-    turn = f"row_number() OVER (PARTITION BY length, lane ORDER BY {shuffled}, doc_id, start) - 1L"
+    pieces = pieces.drop("sequence_id")
+    lane, shuffled = spare_name(pieces, "lane"), f"xxhash64({', '.join(map(quoted, pieces.columns))})"
+    turn = f"row_number() OVER (PARTITION BY length, {lane} ORDER BY {shuffled}, doc_id, start) - 1L"
     bucket = f"shiftleft(CAST(bit_count(length - 1) AS BIGINT), {_PLACE_BITS})"
-    laned = pieces.withColumns(cols(lane=f"pmod({shuffled}, {_LANES})"))
-    return laned.selectExpr(*pieces.columns, f"{bucket} + ({turn}) * {_LANES} + lane AS sequence_id")
+    laned = pieces.withColumns(cols(**{lane: f"pmod({shuffled}, {_LANES})"}))
+    return laned.withColumns(cols(sequence_id=f"{bucket} + ({turn}) * {_LANES} + {lane}")).drop(lane)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -66,3 +66,11 @@ def test_each_row_is_a_document_of_its_own(spark, rows):
     numbered, dealt_otherwise = (packing.number_sequences(pieces.repartition(parts)).collect() for parts in (1, 3))
     assert len({piece.sequence_id for piece in numbered}) == len(numbered) == len(rows)
     assert set(numbered) == set(dealt_otherwise)
+
+
+def test_numbering_keeps_other_columns_and_replaces_an_earlier_id(spark):
+    pieces = packing.decompose(frame(spark, [(1, "a b c")])).selectExpr("*", "'own' AS lane", "'own' AS `a.b c`")
+    once = packing.number_sequences(pieces)
+    twice = packing.number_sequences(once)
+    assert twice.columns == [*pieces.columns, "sequence_id"] and twice.collect() == once.collect()
+    assert {(row.lane, row["a.b c"]) for row in twice.collect()} == {("own", "own")}
