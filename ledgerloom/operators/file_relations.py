@@ -69,20 +69,30 @@ def file_overlaps(details: DataFrame, files: Measured) -> DataFrame:
     )
 
 
+def _in_blocks(places: DataFrame, held: DataFrame, blocks: int, files_per_block: int) -> DataFrame:
+    """Give each file a ``block``. A small group of linked files lies in one, and a large one has blocks to itself."""
+    firsts = held.groupBy("doc_key").agg(*named(low="min(file_name)"))
+    ties = join_group(held, firsts, ["doc_key"]).where("file_name <> low").selectExpr("file_name AS high", "low")
+    leaders = connected_components(ties.distinct()).selectExpr("high AS file_name", "low")
+    grouped = materialize(places.join(leaders, "file_name", "left").withColumns(cols(low="coalesce(low, file_name)")))
+    ranged = join_group(grouped, grouped.groupBy("low").count(), ["low"]).repartitionByRange(blocks, "low", "place")
+    block = f"IF(count <= {files_per_block}, pmod(xxhash64(low), {blocks}), xxhash64(low, spark_partition_id()))"
+    return materialize(ranged.selectExpr("file_name", "place", f"{block} AS block"))
+
+
 def _with_previous_holder(holdings: DataFrame, blocks: int) -> DataFrame:
-    """Add the place of the ``previous`` file with the same document, and whether it is ``inside`` the block."""
+    """Add the place of the ``previous`` file with the same document, and that file's ``parent_block``."""
     holdings = holdings.selectExpr("*", "lag(place) OVER (PARTITION BY doc_key, block ORDER BY place) AS previous")
-    holdings = holdings.withColumns(cols(inside="previous IS NOT NULL"))
     if blocks == 1:
-        return holdings
+        return holdings.withColumns(cols(parent_block="block"))
     handovers = (
         holdings.groupBy("doc_key", "block")
         .agg(*named(place="max(place)"))
-        .selectExpr("doc_key", "block", "lag(place) OVER (PARTITION BY doc_key ORDER BY block) AS handed_over")
-        .where("handed_over IS NOT NULL")
+        .selectExpr("doc_key", "block", "lag(struct(place, block)) OVER (PARTITION BY doc_key ORDER BY place) AS last")
+        .where("last IS NOT NULL")
     )
-    continued = holdings.join(handovers, ["doc_key", "block"], "left")
-    return continued.withColumns(cols(previous="coalesce(previous, handed_over)"))
+    parent = cols(previous="coalesce(previous, last.place)", parent_block="nvl2(previous, block, last.block)")
+    return holdings.join(handovers, ["doc_key", "block"], "left").withColumns(parent)
 
 
 def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = FILES_PER_BLOCK) -> DataFrame:
@@ -93,13 +103,15 @@ def schedule_waves(records: DataFrame, files: Measured, files_per_block: int = F
     """
     blocks = max(1, ceil(files.count / files_per_block))
     places = files.rows.where("accepted").selectExpr("file_name", f"{_ARRIVAL} AS place", "0 AS block")
-    if blocks > 1:
-        places = materialize(places.repartitionByRange(blocks, "place").withColumns(cols(block="spark_partition_id()")))
     holdings = files.attach(_documents_by_file(typed_details(records)), places, ["file_name"], spread_by="doc_key")
-    linked = _with_previous_holder(holdings, blocks).groupBy("block", "place", "previous", "inside")
+    if blocks > 1:
+        held = materialize(holdings.select("file_name", "doc_key"))
+        places = _in_blocks(places, held, blocks, files_per_block)
+        holdings = files.attach(held, places, ["file_name"], spread_by="doc_key")
+    linked = _with_previous_holder(holdings, blocks).groupBy("block", "place", "previous", "parent_block")
     links = materialize(linked.agg(*named(documents="count(*)")))
     edges = links.where("previous IS NOT NULL").selectExpr(
-        "block", "place", "inside", "place.file_name AS node", "previous.file_name AS parent"
+        "block", "place", "parent_block", "place.file_name AS node", "previous.file_name AS parent"
     )
     waves = longest_chains(edges, blocks).withColumnRenamed("node", "file_name")
     waits = links.groupBy("place.file_name").agg(

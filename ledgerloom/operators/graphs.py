@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from graphlib import TopologicalSorter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import named
+from ledgerloom.functions.sql import is_in, named
 from ledgerloom.operators.scale import join_group, measure
 from ledgerloom.sources.scratch import scratch_folder, write_through
 
@@ -19,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Edges that one task may hold.
 TASK_BYTES = 16 << 20
 
+_DEPTHS = "node STRING, depth BIGINT, block BIGINT"
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of itself and its neighbours."""
@@ -71,50 +74,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _block_depths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk edges in topological order, holding the depths of one block at a time."""
 
-    def as_batch(depths: dict[str, int]) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"node": pa.array(depths.keys(), pa.string()), "depth": pa.array(depths.values(), pa.int64())}
-        )
+    def as_batch(block: int | None, depths: dict[str, int]) -> pa.RecordBatch:
+        columns = {"node": list(depths), "depth": list(depths.values()), "block": [block] * len(depths)}
+        return pa.record_batch(columns, pa.schema({"node": pa.string(), "depth": pa.int64(), "block": pa.int64()}))
 
     current, depths = None, {}
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("block", "node", "parent", "parent_depth"))
         for block, node, parent, parent_depth in zip(*columns):
             if block != current:
-                yield as_batch(depths)
+                yield as_batch(current, depths)
                 current, depths = block, {}
             depths[node] = max(depths.get(node, 0), depths.get(parent, parent_depth) + 1)
-    yield as_batch(depths)
+    yield as_batch(current, depths)
 
 
 def _walk(edges: DataFrame) -> DataFrame:
     ordered = edges.repartition("block").sortWithinPartitions("block", "place").drop("place")
-    return ordered.mapInArrow(_block_depths, "node STRING, depth BIGINT")
+    return ordered.mapInArrow(_block_depths, _DEPTHS)
 
 
 def longest_chains(edges: DataFrame, blocks: int) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``depth``: the most nodes on any chain that ends in it.
 
     An edge brings its node's ``place`` in a topological order, the ``block`` of bounded size that
-    the place falls in, and whether the parent is ``inside`` that block too. Blocks are walked in
-    order, so the depths of outside parents are final and every edge is read once. Edges from
-    outside reach the task already reduced to one per node.
+    holds the node, and the ``parent_block``. All blocks whose parents' blocks are done are walked side
+    by side, and read the depths of only those. Edges from outside reach a task reduced to one per node.
     """
 
     def inside(own: DataFrame) -> DataFrame:
-        return own.where("inside").selectExpr("block", "place", "node", "parent", "1L AS parent_depth")
+        return own.where("parent_block = block").selectExpr("block", "place", "node", "parent", "1L AS parent_depth")
 
     if blocks == 1:
-        return _walk(inside(edges))
+        return _walk(inside(edges)).drop("block")
     spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession)
     edges.hint("rebalance", "block").write.partitionBy("block").parquet(f"{folder}/edges")
     edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges")
-    finished = spark.createDataFrame([], "node STRING, depth BIGINT").limit(0)
-    for block in range(blocks):
-        own = edges.where(f"block = {block}")
-        reached = own.where("NOT inside").join(finished.withColumnRenamed("node", "parent"), "parent", "left")
+    needs = dict(edges.groupBy("block").agg(*named(needs="collect_set(nullif(parent_block, block))")).collect())
+    order, finished = TopologicalSorter(needs), spark.createDataFrame([], _DEPTHS).limit(0)
+    order.prepare()
+    while ready := order.get_ready():
+        own, needed = edges.where(is_in("block", ready)), {other for block in ready for other in needs.get(block, ())}
+        parents = finished.where(is_in("block", needed)).selectExpr("node AS parent", "depth")
+        reached = own.where("parent_block <> block").join(parents, "parent", "left")
         entries = reached.groupBy("block", "place", "node").agg(*named(parent_depth="coalesce(max(depth), 1)"))
         depths = _walk(inside(own).unionByName(entries, allowMissingColumns=True))
-        depths.write.mode("append").parquet(f"{folder}/depths")
-        finished = spark.read.schema(finished.schema).parquet(f"{folder}/depths")
-    return finished
+        depths.write.mode("append").partitionBy("block").parquet(f"{folder}/depths")
+        finished = spark.read.schema(_DEPTHS).parquet(f"{folder}/depths")
+        order.done(*ready)
+    return finished.drop("block")

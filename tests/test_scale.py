@@ -116,6 +116,17 @@ def test_waves_along_long_chains_of_files(spark, tables, files_per_block):
     assert max(rows_of(waves, "wave")) > 15
 
 
+def test_groups_of_files_that_share_nothing_are_walked_side_by_side(spark, tables, monkeypatch):
+    walks, walk = [], graphs._walk
+    monkeypatch.setattr(graphs, "_walk", lambda edges: walks.append(edges) or walk(edges))
+    files = {f"{n}.txt": billing_file(detail("050", 1, document_number=f"D{n % 10}")) for n in range(40)}
+    folder = tables(inbound_records=landed(files))
+    records = Snapshot(spark, folder).records("BILLING")
+    waves = file_relations.schedule_waves(records, scale.measure(billing.validate_files(records)), files_per_block=4)
+    assert_matches_sql(waves, FILE_WAVES, folder)
+    assert len(walks) == 1 and walks[0].select("block").distinct().count() > 4
+
+
 def test_widely_spaced_ids_are_counted_in_blocks_of_blocks(spark, monkeypatch):
     monkeypatch.setattr(scale, "PIECE_ROWS", 10)
     records = spark.range(500).selectExpr("id", "'one' AS file_name", "id * id * 1000003 AS block", "0 AS ordinal")
