@@ -72,6 +72,7 @@ JOBS: Sequence[Callable] = (
     journals.export_ledger_journals,
     projects.backfill_posted_coding,
     projects.post_project_charges,
+    projects.report_period_postings,
     cards.track_card_exceptions,
     cards.waive_card_exceptions,
     cards.resolve_unapproved_orders,

@@ -62,11 +62,13 @@ def coded_as_loaded(lines: DataFrame, ledger: DataFrame, master: MasterData) ->
     The period is the first regular one, open or not, from the month of the latest accounting date
     among the ``ledger`` lines that came in the same batch and request.
     """
-    run, day = [*BATCH, "request_id"], "CAST(created_at AS DATE)"
-    runs = measure(ledger.groupBy(*run).agg(*named(latest_date="max(accounting_date)")))
-    dated = runs.attach(lines, runs.rows, run, spread_by="line_id")
-    placed = with_first_period(dated, master.periods.where("regular"), f"coalesce(latest_date, {day})", day)
-    return with_coding(placed.drop("latest_date"), master, day=day)
+    run, day = [*BATCH, "request_id"], cols(loaded_on="CAST(created_at AS DATE)")
+    days = ledger.withColumns(day).groupBy(*run, "loaded_on").agg(*named(latest="max(accounting_date)"))
+    days = days.withColumns(cols(latest=f"coalesce(max(latest) OVER (PARTITION BY {', '.join(run)}), loaded_on)"))
+    periods = measure(with_first_period(days, master.periods.where("regular"), "latest", "loaded_on").drop("latest"))
+    undated = lines.drop(*PERIOD_COLUMNS).withColumns(day)
+    placed = periods.attach(undated, periods.rows, [*run, "loaded_on"], spread_by="line_id")
+    return with_coding(placed, master, day="loaded_on").drop("loaded_on")
 
 
 def project_charges(ledger: DataFrame) -> DataFrame:
@@ -88,3 +90,10 @@ def project_charges(ledger: DataFrame) -> DataFrame:
         )
         .selectExpr("project_id", "project.project_number", "project.org_code", "* EXCEPT (project_id, project)")
     )
+
+
+def period_postings(lines: DataFrame) -> DataFrame:
+    """What has been posted per period, ledger, feeder and transaction code, from the stored coding."""
+    figures = named(line_count="count(*)", amount=total(), unresolved_lines=f"count_if(NOT {IS_RESOLVED})")
+    posted = lines.where("record_status = 'P'")
+    return posted.groupBy("period_name", "ledger_code", "batch_number", "tcode").agg(*figures)

@@ -4,11 +4,8 @@ The lines are partitioned by period and only ever added to. The totals have one
 hash partitions: a run reads those that hold its documents, and folds what it archives into them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import is_in, lit
 from ledgerloom.operators.history import History, Lookup, balance_entries, lowest_two, stored_schedules, summed
 from ledgerloom.sources.tables import as_stored_lines, with_doc_key
 from ledgerloom.sources.warehouse import Append, Change, Fold, Warehouse
@@ -52,7 +49,7 @@ def archiving(warehouse: Warehouse, lines: DataFrame) -> dict[str, Change]:
     return {"archive_lines": Append(stored), **folds}
 
 
-def in_periods(warehouse: Warehouse, name: str, periods: Sequence[str]) -> DataFrame:
-    """Some periods of a table that is partitioned by them, such as ``archive_lines``. No other period is opened."""
-    named_periods = warehouse.spark.sql(f"SELECT explode(array({', '.join(map(lit, periods))})) AS period_name")
-    return warehouse.table(name, warehouse.partitions_of(name, named_periods)).where(is_in("period_name", periods))
+def in_periods(warehouse: Warehouse, name: str, periods: DataFrame) -> DataFrame:
+    """The rows with a ``period_name`` of ``periods`` in a table such as ``archive_lines``. No other is opened."""
+    wanted = periods.select("period_name")
+    return warehouse.table(name, warehouse.partitions_of(name, wanted)).join(wanted, "period_name", "left_semi")

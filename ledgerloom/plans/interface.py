@@ -189,8 +189,9 @@ def correct_waiting_lines(warehouse: Warehouse, run: Run, corrections: DataFrame
         "correct_lines": lambda _: correct_lines(warehouse, run, corrections),
         "post_approved_batches": lambda _: post_approved_batches(warehouse, run),
     }
-    # The name has the request, since a run with other corrections must not take up this one's progress.
-    done = run_steps(warehouse, run, f"correct_waiting_lines {run.request_id}", steps)
+    # A run with other corrections must not be taken for a restart of this one.
+    digest = corrections.selectExpr("sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38,0)))").first()[0]
+    done = run_steps(warehouse, run, "correct_waiting_lines", steps, inputs=f"{corrections.columns} {digest}")
     before = done.opening.interface().selectExpr("line_id", "amount AS old_amount")
     archived = warehouse.written_since("archive_lines", done.opening.version)
     after = warehouse.table("interface_lines").unionByName(archived)

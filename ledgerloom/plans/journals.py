@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.sql import lit
 from ledgerloom.operators.coding import IS_CODED, coded_as_loaded
 from ledgerloom.operators.journals import balanced_journals, journal_lines
 from ledgerloom.operators.scale import measure
@@ -21,10 +22,11 @@ def _unexported(warehouse: Warehouse, since: int | None) -> tuple[DataFrame, boo
     if since is None:
         return warehouse.ledger().where("record_status = 'P'"), True
     recent = warehouse.table("interface_lines").unionByName(warehouse.written_since("archive_lines", since))
-    ids = {"low": "coalesce(min(line_id), 0)", "high": "coalesce(max(line_id), 0)"}
-    posted = measure(recent.where("record_status = 'P'"), uncoded=f"bool_or(NOT {IS_CODED})", **ids)
-    taken = warehouse.table("exported_lines").where("line_id BETWEEN {low} AND {high}".format(**posted.figures))
-    return posted.rows.join(taken, "line_id", "left_anti"), bool(posted.figures["uncoded"])
+    posted = recent.where("record_status = 'P'")
+    low, high = map(lit, posted.selectExpr("min(line_id)", "max(line_id)").first())
+    taken = warehouse.table("exported_lines").where(f"line_id BETWEEN {low} AND {high}")
+    new = measure(posted.join(taken, "line_id", "left_anti"), uncoded=f"bool_or(NOT {IS_CODED})")
+    return new.rows, bool(new.figures["uncoded"])
 
 
 def export_ledger_journals(warehouse: Warehouse, run: Run) -> Outcome:

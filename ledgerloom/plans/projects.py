@@ -1,4 +1,6 @@
-"""Jobs that say what was posted to each project."""
+"""Jobs that say what was posted to each project and in each period."""
+
+from pyspark.sql import DataFrame
 
 from ledgerloom.operators import coding
 from ledgerloom.operators.coding import IS_CODED
@@ -61,3 +63,14 @@ def post_project_charges(warehouse: Warehouse, run: Run, ledger_code: int = 1) -
     }
     done = run_steps(warehouse, run, "post_project_charges", steps, pinned=("interface_lines", "archive_lines"))
     return Outcome(warehouse.table("project_charges"), done.counts, done.return_code)
+
+
+def report_period_postings(warehouse: Warehouse, run: Run, keys: DataFrame | None = None) -> Outcome:
+    """Total the archive's posted lines for the periods in ``keys``, by default all, reading only their partitions.
+
+    The report replaces those periods in ``period_postings``. Lines posted in the past need a backfill first.
+    """
+    periods = (master_data(warehouse, run).periods if keys is None else keys).select("period_name")
+    totals = coding.period_postings(archive.in_periods(warehouse, "archive_lines", periods))
+    counts = warehouse.publish("report_period_postings", {"period_postings": Merge(totals, ["period_name"], periods)})
+    return Outcome(warehouse.last_written("period_postings"), counts)

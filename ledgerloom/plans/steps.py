@@ -25,21 +25,22 @@ class Finished:
 
 
 def run_steps(
-    warehouse: Warehouse, run: Run, name: str, steps: Mapping[str, Step], pinned: Sequence[str] = ()
+    warehouse: Warehouse, run: Run, name: str, steps: Mapping[str, Step], pinned: Sequence[str] = (), inputs: str = ""
 ) -> Finished:
     """Do the steps that are not done yet, in order. ``name`` tells the job and its parameters from others.
 
-    An unfinished run is taken up by the next one of its name, under any request. A finished one is
-    not repeated for the same request and time, since its caller may have stopped before hearing of it.
+    An unfinished run is taken up by the next one of its name and ``inputs``, under any request. A finished
+    one is not repeated for the same request and time, since its caller may have stopped before hearing of it.
 
     The opening state is kept across restarts, unless another job has changed one of the ``pinned``
     tables since the last step. The remaining steps then open on the tables as they are, since they
     could otherwise spend a balance that is gone.
     """
     request, progress = [run.request_id, run.as_of.isoformat()], warehouse.notes.get(name)
-    if progress is None or progress["done"].keys() >= steps.keys() and progress["request"] != request:
-        progress = {"opened_at": warehouse.version, "done": {}}
-    elif progress["done"].keys() < steps.keys() and progress["left"] != warehouse.fingerprint(pinned):
+    is_finished = progress is not None and progress["done"].keys() >= steps.keys()
+    if progress is None or progress["inputs"] != inputs or is_finished and progress["request"] != request:
+        progress = {"inputs": inputs, "opened_at": warehouse.version, "done": {}}
+    elif not is_finished and progress["left"] != warehouse.fingerprint(pinned):
         progress = {**progress, "opened_at": warehouse.version}
     opening, done = warehouse.as_of(progress["opened_at"]), progress["done"]
     for step_name, step in steps.items():

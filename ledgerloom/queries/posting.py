@@ -163,6 +163,13 @@ def post_project_charges(spark: SparkSession, folder: str) -> DataFrame:
     return projects.post_project_charges(scratch_warehouse(spark, folder), RUN).report
 
 
+def report_period_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archive holds for each period, read from its partitions once a backfill has filled them."""
+    warehouse = scratch_warehouse(spark, folder)
+    projects.backfill_posted_coding(warehouse, RUN)
+    return projects.report_period_postings(warehouse, RUN).report
+
+
 def enforce_error_policy(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that are archived when the runs and documents that policy rejects are taken out."""
     moved = interface.enforce_error_policy(scratch_warehouse(spark, folder), RUN).report
@@ -203,6 +210,14 @@ def archive_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fold_archive_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's stored balances after a run that archives the rejected lines, and one for the posted ones."""
+    warehouse = scratch_warehouse(spark, folder)
+    for status in ("R", "P"):
+        interface.archive_records(warehouse, RUN, statuses=[status])
+    return warehouse.table("archive_balances")
+
+
 def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived run's lines by status, and its return code."""
     return lifecycle.summarize_runs(Snapshot(spark, folder).table("ledger_lines").where("tier = 'ARCHIVE'"))

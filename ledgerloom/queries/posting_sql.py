@@ -226,3 +226,15 @@ UNION ALL
 SELECT ledger_code, batch_number, period_name, 'OFFSET', NULL, NULL, batch_name,
     0, sum(credit)::DECIMAL(28,2), sum(debit)::DECIMAL(28,2)
 FROM exported GROUP BY ledger_code, batch_number, period_name, batch_name"""
+
+PERIOD_POSTINGS = f"""WITH {LEDGER}
+SELECT period_name, ledger_code, batch_number, tcode, count(*) AS line_count, sum(signed)::DECIMAL(28,2) AS amount,
+    count(*) FILTER (NOT resolved) AS unresolved_lines
+FROM lines JOIN ({BACKFILLED_CODING}) USING (line_id) WHERE tier <> 'INTERFACE' AND period_name IS NOT NULL
+GROUP BY ALL"""
+
+ARCHIVE_BALANCES = f"""WITH {LEDGER}
+SELECT doc_key, can_fy, can, object_class, batch_number, tcode, sum(signed)::DECIMAL(28,2) AS balance,
+    count(*) AS line_count
+FROM live WHERE (tier <> 'INTERFACE' OR record_status = 'P') AND doc_key || can_fy || can || object_class IS NOT NULL
+GROUP BY ALL"""

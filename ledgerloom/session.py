@@ -30,6 +30,8 @@ RECOMMENDED = {
     "spark.sql.ui.explainMode": "simple",
     # A scan is given its files and folders by name, and would otherwise look each up in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The JVM only interprets a longer method, which is slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One posting run compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -79,14 +79,18 @@ def test_posting_a_batch_rewrites_only_its_partition(spark, warehouse_of):
     assert "".join(row[1] for row in rows_of(warehouse.ledger(), "line_id", "record_status")) == "NNNENNNNNNNNP"
 
 
-def test_a_backfill_leaves_plain_partitions_of_which_a_period_reads_one(warehouse_of):
+def test_a_backfill_leaves_plain_partitions_of_which_a_period_reads_one(spark, warehouse_of):
     lines = [posted("050", 1, **LAST_YEAR), posted("050", 2), posted("050", 3, record_status="E")]
     warehouse = warehouse_of(ledger_lines=lines)
     projects.backfill_posted_coding(warehouse, RUN)
-    whole, september = warehouse.table("archive_lines"), archive.in_periods(warehouse, "archive_lines", ["2024-09"])
+    period = spark.sql("SELECT '2024-09' AS period_name")
+    whole, september = warehouse.table("archive_lines"), archive.in_periods(warehouse, "archive_lines", period)
     assert "Join" not in physical_plan(whole) and len(whole.inputFiles()) == 3
     assert rows_of(whole, "amount", "period_name") == [(1, "2024-09"), (2, "2025-03"), (3, None)]
     assert (rows_of(september, "amount"), partitions_read(september)) == ([1], {"period-2024-09"})
+    projects.report_period_postings(warehouse, RUN)
+    assert rows_of(projects.report_period_postings(warehouse, RUN, period).report, "amount") == [1]
+    assert rows_of(warehouse.table("period_postings"), "amount") == [1, 2]
 
 
 def test_each_posted_line_is_exported_once(spark, warehouse_of, stop_once, settings):

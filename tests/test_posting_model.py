@@ -11,7 +11,7 @@ from ledgerloom.operators import billing, master_data, scale
 from ledgerloom.operators.posting import post_staged_files
 from ledgerloom.operators.replay import Replay
 from ledgerloom.operators.scale import measure
-from ledgerloom.queries import balances, posting
+from ledgerloom.queries import balances, posting, snapshot
 from ledgerloom.queries.files import record_batch_status
 from ledgerloom.queries.snapshot import RUN, Snapshot
 from ledgerloom.sources.scratch import materialize
@@ -96,6 +96,12 @@ def test_posting_when_every_side_is_too_large_to_broadcast(spark, hostile_folder
     )
 
 
+def test_two_runs_on_tables_in_several_partitions(spark, contested_folder, monkeypatch):
+    monkeypatch.setattr(snapshot, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(snapshot, "MOST_BUCKETS", 7)
+    assert_same_rows(reconciled_events(spark, contested_folder), LedgerModel(contested_folder).reconciled_events())
+
+
 def test_a_reversal_made_for_one_file_counts_for_the_next(spark, tables):
     """The deposit is only in the first file, and only its reversal lets the third net to zero."""
     files = {

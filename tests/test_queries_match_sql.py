@@ -99,6 +99,8 @@ STATEMENTS = {
     invoices.reconcile_order_billing: invoices_sql.SHIPMENT_BILLING,
     cards.preview_card_statements: cards_sql.CARD_STATEMENTS,
     posting.export_ledger_journals: posting_sql.LEDGER_JOURNALS,
+    posting.report_period_postings: posting_sql.PERIOD_POSTINGS,
+    posting.fold_archive_balances: posting_sql.ARCHIVE_BALANCES,
     reports.reconcile_grants: reports_sql.GRANT_LEDGER,
     reports.list_vendor_changes: reports_sql.VENDOR_CHANGES,
     reports.snapshot_item_prices: reports_sql.ITEM_PRICES,

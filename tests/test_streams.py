@@ -160,6 +160,17 @@ def test_triggers_are_bounded_by_bytes_and_open_only_their_own_files(spark, ware
     assert rows_of(warehouse.table("bank_accounts"), "account_number", "record_count") == [("g", 7)]
 
 
+def test_bad_objects_do_not_stop_a_stream(warehouse_of, tmp_path):
+    """The bank details are made up, and one file is plain text under the name of an archive on purpose."""
+    for name in ("good.txt", "a:b.txt", "bad.gz"):
+        drop_file(tmp_path, name, ["title", deposit("001", "030125", "A")])
+    warehouse = warehouse_of()
+    stream_bank_accounts(warehouse, RUN, Inbox(str(tmp_path))).awaitTermination()
+    problems = rows_of(warehouse.table("bank_account_objects"), "file_name", "problem")
+    assert problems == [("a:b.txt", "BAD_NAME"), ("bad.gz", "UNREADABLE"), ("good.txt", None)]
+    assert rows_of(warehouse.table("bank_accounts"), "record_count") == [1]
+
+
 def test_state_is_kept_on_disk_on_a_plain_session_too(spark, hostile_folder, tmp_path):
     plain = spark.newSession()
     for name in SCALE_SETTINGS:
