@@ -118,11 +118,13 @@ def _limits() -> str:
     """Of the margins that read the same pools, the closest to zero on each side, net of the assumed ``opening``.
 
     Only those of a stretch's first file name it, since no later file sees what was withdrawn before.
+    Kinds are brought together by their hash, which sorts much faster than their lists of pools.
     """
-    reading = """struct(
-        struct(IF(step.file_name = steps[0].file_name, step.file_name, NULL) AS file_name,
-            v.test.reads AS reads, v.test.exact AS exact, v.side AS side) AS kind,
-        abs(v.margin) AS distance, v.margin AS margin)"""
+    reading = let(
+        "struct(xxhash64(kind), abs(v.margin), step.line_id, kind AS kind, v.margin AS margin)",
+        kind="""struct(IF(step.file_name = steps[0].file_name, step.file_name, NULL) AS file_name,
+            v.test.reads AS reads, v.test.exact AS exact, v.side AS side)""",
+    )
     readings = f"transform(filter({_verdicts()}, v -> v.margin IS NOT NULL), v -> {reading})"
     assumed = _shifted("0", "c.kind.reads", "opening", "c.kind.file_name IS NOT NULL")
     closest = "filter(ranked, (c, n) -> NOT c.kind <=> get(ranked, n - 1).kind)"
