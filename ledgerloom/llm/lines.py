@@ -12,11 +12,13 @@ Headers, footers and license lines are mostly shorter than a window. For those,
 document is also joined to its own first position. Everything here is Spark SQL.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols, let, named
-from ledgerloom.llm.frames import attach_sparse, ranked, store, with_first
-from ledgerloom.operators.scale import join_group
+from ledgerloom.functions.sql import cols, let, lit, named
+from ledgerloom.llm.frames import ROW_KEY, TEXT, attach_sparse, ranked, store, with_first
+from ledgerloom.operators.scale import join_group, measure
 
 _POSITION = ["doc_id", "variant", "line"]
 _IS_LATER = "struct(doc_id, variant, line) > struct(first.doc_id, first.variant, first.line)"
@@ -126,3 +128,42 @@ def remove_repeated_lines(
         kept_text=f"IF({removed} IS NULL, CAST(text AS STRING), {rebuilt})",
     )
     return docs.withColumns(results).drop(removed)
+
+
+def _shingles(text: str, width: int) -> str:
+    words = ", ".join(f"get(words, start + {place})" for place in range(width))
+    lower_case = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return let(
+        f"array_distinct(transform(sequence(0, greatest(size(words) - {width}, 0)), start -> concat_ws(' ', {words})))",
+        words=f"regexp_extract_all({lower_case}, {lit(r'[^\x20\x09-\x0D]+')}, 0)",
+    )
+
+
+def edited_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, min_share: float = 0.1) -> DataFrame:
+    """The row key and ``origin_id`` of the near copies that removing repeated lines would disguise.
+
+    What is left of such a document is just its edited lines, which no longer resemble the original.
+    Its origin is the earlier document, at most twice or half as long, in which most of its text
+    first stood as whole lines, if that is ``min_share`` of it. It is a copy if their whole texts have
+    a Jaccard index of ``threshold`` on ``width``-word shingles. This is no search for near duplicates:
+    one that loses less is left for that. A row with a null id or without a line is never a copy.
+    """
+    texts, key, origin = ranked(docs), list(ROW_KEY), ["origin_id", "origin_variant"]
+    line = "struct(whole AS whole, xxhash64(content) AS hash, length(content) AS chars)"
+    lines = texts.selectExpr(*key, f"inline({let(f'transform({_CONTENTS}, content -> {line})', whole='length(text)')})")
+    later = with_first(store(lines), ["hash", "chars"], *key, "whole")
+    comparable = later.where("first.doc_id < doc_id AND first.whole / whole BETWEEN 0.5 AND 2")
+    shares = comparable.groupBy(*key, "first").agg(*named(share="sum(chars) / max(whole)"))
+    likeliest = shares.where(f"share >= {min_share}").groupBy(*key).agg(*named(best="max(struct(share, first))"))
+    pairs = store(likeliest.select(*key, "best.first.doc_id", "best.first.variant").toDF(*key, *origin))
+
+    needed = measure(pairs.selectExpr("explode(array(doc_id, origin_id)) AS doc_id").distinct(), store)
+    paired = store(needed.prefilter(texts, ["doc_id"]).dropDuplicates(key).withColumns(cols(text=TEXT)))
+    both = join_group(pairs.join(paired, key), paired.toDF(*origin, "origin_text"), origin)
+    similar = let(
+        f"shared >= {threshold} * (size(own) + size(other) - shared)",
+        own=_shingles("text", width),
+        other=_shingles("origin_text", width),
+        shared="size(array_intersect(own, other))",
+    )
+    return both.where(f"IF(text = origin_text, true, {similar})").select(*key, "origin_id")

@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from ledgerloom.llm.lines import remove_repeated_lines
+from ledgerloom.llm.lines import edited_copies, remove_repeated_lines
 from ledgerloom.operators import scale
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, collect, frame
+from tests.llm.support import ODD_TEXTS, collect, frame, prose, with_odd_rows
 
 # No line reaches these, so a run that winnowing misses cannot be hidden by the removal of single lines.
 RUNS_ALONE = {"min_chars": 10**9, "min_documents": 10**9}
@@ -68,3 +68,18 @@ def test_copies_of_one_or_two_long_lines_go(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(frame(spark, [])).select("kept_text").collect() == []
+
+
+def test_edited_copies_are_told_from_documents_that_only_quote(spark):
+    original, long = prose("north", 300, 1), prose("south", 30_000, 1)
+    edits = [original.replace("\n", " EDITED\n", count) for count in (0, 2, 5, 9)]
+    quoting = f"{original[:1000]}\n{prose('north', 150, 2)}"
+    rows = with_odd_rows([original, *edits, quoting, long, long.replace("\n", " más\n", 300)])
+    texts = dict(rows[:8])
+    found = {(row.doc_id, row.origin_id) for row in edited_copies(frame(spark, rows)).collect()}
+    of_the_row_that_reuses_an_id = {(3, 2)}
+    assert found == {(-1, -2), (0, -2), (1, -2), (5, 4)} | of_the_row_that_reuses_an_id
+    for pair in [*found - of_the_row_that_reuses_an_id, (2, -2), (3, -2)]:
+        one, other = (brute_force.shingles(texts[doc_id], 5) for doc_id in pair)
+        assert (5 * len(one & other) >= 4 * len(one | other)) == (pair in found)
+    assert edited_copies(frame(spark, [])).isEmpty()

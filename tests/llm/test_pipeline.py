@@ -40,6 +40,7 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path, stage_results)
         23: " ".join(prose(lang, 50, "mixed") for lang in ("north", "south", "east")),
         30: clean[0][0],
         31: trimmed + BOILERPLATE,
+        32: clean[4][0].replace("\n", " edited\n", 2),
         40: clean[1][0].replace("\n", " ") + " fin",
         50: f"{prose('north', 60, 'quoting')} {ITEM}",
     }
@@ -48,7 +49,7 @@ def test_planted_documents_go_at_their_own_stage(spark, tmp_path, stage_results)
     sequences = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()
 
     kept = [{row.doc_id for row in result.select("doc_id").collect()} for result in stage_results]
-    assert [ids - set(clean) for ids in kept] == [{30, 31, 40, 50}, {31, 40, 50}, {31, 50}, {31}, {31}]
+    assert [ids - set(clean) for ids in kept] == [{30, 31, 32, 40, 50}, {31, 40, 50}, {31, 50}, {31}, {31}]
     assert all(result.columns == frame(spark, [], DOCUMENTS).columns for result in stage_results[:-1])
     survivors = stage_results[-2].select("doc_id", "text", "n_chars").collect()
     expected = {n: text for n, (text, _) in clean.items()} | {31: trimmed}
