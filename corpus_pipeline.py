@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import cols
 from ledgerloom.llm import decontamination, language, lines, near_duplicates, packing
-from ledgerloom.llm.frames import store
+from ledgerloom.llm.frames import attach_sparse, store
 from ledgerloom.llm.queries import documents, read
 from ledgerloom.session import build_session
 
@@ -42,10 +42,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long lines, common lines and runs of lines that came before, and drop the documents of which no line is left.
 
+    A near copy goes too if only its edited lines would be left, since the next stage could not know it.
     ``n_chars`` follows a text that is cut. A null or empty text stays, as does a row with a null id.
     Repeated rows are cut alike.
     """
     cleaned = lines.remove_repeated_lines(_shielded(docs)).where("n_removed_lines = 0 OR n_removed_lines < n_lines")
+    cleaned, origin = attach_sparse(cleaned, lines.edited_copies(docs), "origin_id")
+    cleaned = cleaned.where(f"{origin} IS NULL OR n_removed_lines = 0")
     changed = cols(text="kept_text", n_chars="IF(n_removed_lines > 0, length(kept_text), row.n_chars)")
     row = cleaned["row"]
     for name in changed.keys() & set(docs.columns):
@@ -62,13 +65,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Each row is judged by its own text, also if it is repeated or its id is null.
+    """
     found = decontamination.find_contamination(_shielded(docs), read(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids. A null or empty text gives the end token alone."""
+    """One row per training sequence, with its token ids.
+
+    A null or empty text gives the end token alone. Each row is packed, also if it is repeated or its id is null.
+    """
     return packing.number_sequences(packing.decompose(docs))
 
 
