@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby
+from operator import itemgetter
 from random import Random
 from types import SimpleNamespace
 
@@ -11,6 +12,9 @@ from ledgerloom.operators import turns
 from ledgerloom.settings import DEFAULT_CODES
 from tests.support.tables import rows_of
 
+# Ids between those of two lines, for closings and idle steps.
+SPACING = 16
+
 
 def payment(file_name, amount, margin, status="N", tcode="181", year=2025, exact=False):
     return SimpleNamespace(**locals())
@@ -44,25 +48,37 @@ def failing_one_by_one(chains):
             paid += 0 if is_checked and is_uneven(file) else sum(line.amount for line in clean)
 
 
-def steps_of(spark, chains):
+def padded(rows, sizes):
+    """The steps with idle ones between them, so that a stretch of six holds only its chain's number of real ones."""
+    for chain, own in groupby(rows, itemgetter(0)):
+        for count, row in enumerate(own, 1):
+            idle = 0 if count % sizes[chain] else 6 - sizes[chain]
+            yield from [row, *((chain, row[1] + n + 1, None, row[3], False, [], []) for n in range(idle))]
+
+
+def steps_of(spark, chains, sizes=None):
     rows = []
     for chain, file in ((chain, file) for chain, lines in enumerate(chains) for file in by_file(lines)):
         for number, line in file:
             tests = [] if line.status == "E" else [("TXN015", line.margin, [("paid", -1)], line.exact, True)]
             moves = [("paid", line.amount), (str(line.year), 1)]
-            rows.append((chain, number, None, line.file_name, line.status == "E", tests, moves))
+            rows.append((chain, SPACING * number, None, line.file_name, line.status == "E", tests, moves))
         years = {line.year for _, line in file} - {line.year for _, line in file if line.status == "E"}
         postings = [
             (any(n.status == "N" for n in own), min(n.tcode for n in own), [("paid", sum(n.amount for n in own))])
             for own in ([line for _, line in file if line.year == year] for year in years)
         ]
         tests = [(None, 0, [(str(year), 1)], False, True) for year in years]
-        rows.append((chain, number, (is_uneven(file), postings), line.file_name, None, tests, None))
+        rows.append((chain, SPACING * number + 8, (is_uneven(file), postings), line.file_name, None, tests, None))
     columns = ", ".join(f"{name} {kind.replace(turns.AMOUNT, 'INT')}" for name, kind in turns.STEP_SCHEMA.items())
-    given = spark.createDataFrame(rows, f"chain INT, {columns}").coalesce(2)
+    given = spark.createDataFrame(list(padded(rows, sizes)) if sizes else rows, f"chain INT, {columns}").coalesce(2)
     return turns.as_steps(given, **{name: name for name in turns.STEP_SCHEMA})
 
 
+def failing(failures):
+    return rows_of(failures, "chain", f"line_id DIV {SPACING}")
+
+
 @pytest.fixture
 def in_stretches(spark, monkeypatch):
     """Gives the failing lines, and the number of stretches that each pass after the first folded again."""
@@ -73,9 +89,9 @@ def in_stretches(spark, monkeypatch):
         again.extend([openings.count] * bool(openings.count))
         return openings
 
-    def run(chains, size):
-        failures = turns.take_turns_in_stretches(steps_of(spark, chains), DEFAULT_CODES, size)
-        return rows_of(failures, "chain", "line_id"), again
+    def run(chains, size, sizes=None):
+        failures = turns.take_turns_in_stretches(steps_of(spark, chains, sizes), DEFAULT_CODES, size)
+        return failing(failures), again
 
     monkeypatch.setattr(turns, "measure", counting)
     return run
@@ -92,9 +108,10 @@ def random_chain(dice):
 def test_stretches_agree_with_one_pass(spark, in_stretches):
     chains = [random_chain(Random(seed)) for seed in range(300)]
     expected = list(failing_one_by_one(chains))
-    assert rows_of(turns.take_turns(steps_of(spark, chains), DEFAULT_CODES), "chain", "line_id") == expected
-    found, again = in_stretches(chains, 5)
-    stretches = [-(-(len(lines) + len(by_file(lines))) // 5) for lines in chains]
+    assert failing(turns.take_turns(steps_of(spark, chains), DEFAULT_CODES)) == expected
+    sizes = [1, 2, 3, 4, 5, 6] * 50
+    found, again = in_stretches(chains, 6, sizes)
+    stretches = [-(-(len(lines) + len(by_file(lines))) // size) for lines, size in zip(chains, sizes)]
     assert found == expected
     assert len(again) < max(stretches) and sum(again) <= 2 * sum(stretches)
 
@@ -115,6 +132,6 @@ def test_a_document_that_hovers_at_its_limit_takes_three_folds_a_stretch_at_most
     dice = Random(1)
     amounts = [dice.randrange(-60, 100) for _ in range(1000)]
     chains = [[payment(f"file{n}", amount, margin=50 - amount) for n, amount in enumerate(amounts)]]
-    found, again = in_stretches(chains, 200)
+    found, again = in_stretches(chains, 50)
     assert found == list(failing_one_by_one(chains)) and 100 < len(found) < 900
-    assert len(again) > 2 and sum(again) <= 2 * 10
+    assert len(again) > 2 and sum(again) <= 2 * 40
