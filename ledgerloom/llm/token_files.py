@@ -34,14 +34,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import cols
+from ledgerloom.functions.sql import cols, named
 from ledgerloom.llm import broadcast
-from ledgerloom.llm.arrays import Texts, runs, slices_by_size, struct_of
+from ledgerloom.llm.arrays import Texts, bounds_of, runs, slices_by_size, struct_of
 from ledgerloom.llm.frames import BATCH_BYTES, TEXT, expand, store
 from ledgerloom.llm.packing import Encoder
 from ledgerloom.llm.samples import SampleBound
 from ledgerloom.operators.scale import measure, running_total
 from ledgerloom.sources.folders import Folder
+from ledgerloom.sources.tables import BLOCK_BITS
 
 INDEX_SCHEMA = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, shard STRING, offset BIGINT, size BIGINT"
 
@@ -85,8 +86,9 @@ def _header(dictionary: bytes) -> bytes:
 
 
 def _tasks(spark: SparkSession, compressed_bytes: int, most_bytes: int) -> int:
-    spread = min(spark.sparkContext.defaultParallelism, compressed_bytes // _SMALLEST_TASK)
-    return max(1, spread, -(-compressed_bytes // most_bytes))
+    """As many as the session has shuffle partitions or cores, unless they would be tiny or too large."""
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(wanted, compressed_bytes // _SMALLEST_TASK), -(-compressed_bytes // most_bytes))
 
 
 class _Serializer:
@@ -133,7 +135,10 @@ def _in_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[
 
 
 def _write_shards(ordered: DataFrame, uri: str, header: bytes, shard_bytes: int) -> DataFrame:
-    """Write each task's frames and say where they lie. A task that runs again writes the same bytes."""
+    """Write each ``task``'s frames, and say where they lie and how many of its ids come ``before`` each.
+
+    A task that runs again writes the same bytes.
+    """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, root), task, done = _open(uri), TaskContext.get().partitionId(), 0
@@ -142,22 +147,31 @@ def _write_shards(ordered: DataFrame, uri: str, header: bytes, shard_bytes: int)
             with files.open_output_stream(draft, compression=None) as shard:
                 offset = shard.write(header)
                 for _, rows in parts:
-                    frames = Texts.of(rows["frame"])
+                    frames, starts = Texts.of(rows["frame"]), done + bounds_of(rows["n_tokens"].to_numpy())
                     located = {
-                        "block": np.full(len(rows), task),
-                        "ordinal": done + np.arange(len(rows)),
+                        "task": np.full(len(rows), task),
+                        "before": starts[:-1],
                         "shard": pa.repeat(name, len(rows)),
                         "offset": offset + frames.bounds[:-1],
                         "size": np.diff(frames.bounds),
                     }
-                    offset, done = offset + shard.write(frames.data.data), done + len(rows)
+                    offset, done = offset + shard.write(frames.data.data), starts[-1]
                     yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": rows["n_tokens"], **located})
             files.move(draft, f"{root}/shards/{name}")
 
-    schema = "doc_id BIGINT, n_tokens BIGINT, block BIGINT, ordinal BIGINT, shard STRING, offset BIGINT, size BIGINT"
+    schema = "doc_id BIGINT, n_tokens BIGINT, task BIGINT, before BIGINT, shard STRING, offset BIGINT, size BIGINT"
     return ordered.mapInArrow(write, schema)
 
 
+def _index(located: DataFrame) -> DataFrame:
+    """Add to each entry the ids of all earlier tasks. Only the tasks' totals are put in order."""
+    totals = measure(located.groupBy("task").agg(*named(ids="sum(n_tokens)")))
+    placed = totals.rows.withColumns(cols(corpus="''", block=f"shiftright(task, {BLOCK_BITS})", ordinal="task"))
+    earlier = running_total(placed, "through", "ids", per=["corpus"]).selectExpr("task", "through - ids AS earlier")
+    entries = totals.attach(located, earlier, ["task"], spread_by="before")
+    return entries.selectExpr("doc_id", "earlier + before AS start", "n_tokens", "shard", "offset", "size")
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -206,9 +220,7 @@ def write_token_files(
     tasks = _tasks(spark, frames.figures["compressed_bytes"], compression.shard_bytes)
     ordered = frames.rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("copy")
     located = store(_write_shards(ordered, target.uri, _header(dictionary), compression.shard_bytes))
-    summed = running_total(located.withColumns(cols(corpus="''")), "through", "n_tokens", per=["corpus"])
-    index = summed.selectExpr("doc_id", "through - n_tokens AS start", "n_tokens", "shard", "offset", "size")
-    index.orderBy("start").write.parquet(f"{folder}/index")
+    _index(located).sortWithinPartitions("start").write.parquet(f"{folder}/index")
 
     digests = (hashlib.sha256(content).hexdigest() for content in (definition, dictionary))
     manifest = Manifest(serializer.id_type, end_id, *digests, frames.count, **frames.figures)

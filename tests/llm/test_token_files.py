@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.token_files import Compression, TokenFiles, write_token_files
+from ledgerloom.operators import scale
 from tests.llm.support import frame, prose, with_odd_rows
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, rows_of
 
 SHORT = [(3 * number, prose("north", 20 + number % 30, number)) for number in reversed(range(600))]
 
@@ -52,6 +53,13 @@ def test_every_document_comes_back_in_id_order(spark, tmp_path, ids_of, rows, en
     assert (files.manifest.n_documents, files.manifest.id_type) == (len(rows), "<u2" if end_id == 2 else "<u4")
 
 
+def test_starts_are_the_same_when_the_tasks_are_too_many_to_broadcast(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(scale, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scale, "PIECE_ROWS", 20)
+    files = write_token_files(frame(spark, SHORT), str(tmp_path), compression=Compression(3, 4096, 5_000))
+    assert_same_rows(files.index.select("doc_id", "start"), rows_of(written[1].index, "doc_id", "start"))
+
+
 def test_the_shards_are_plain_zstandard_streams_under_one_dictionary(written, ids_of):
     folder, files = written
     dictionary, shards = (folder / "dictionary.bin").read_bytes(), sorted((folder / "shards").iterdir())
