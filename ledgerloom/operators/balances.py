@@ -214,18 +214,19 @@ class Balances:
     """The balances that some lines see: those of ``history``, with nothing taken out.
 
     ``unstored`` holds live lines that the ledger lacks or stores as failed. They count only for
-    the lines of their own batch.
+    the lines of their own batch. The history is asked only for the years that the lines charge or spend in.
     """
 
-    def __init__(self, history: History, lines: DataFrame, codes: Codes, unstored: DataFrame | None = None):
-        self._codes = codes
+    def __init__(self, history: History, lines: DataFrame, master: MasterData, unstored: DataFrame | None = None):
+        self._codes = codes = master.codes
         documents = measure(lines.select("doc_key").distinct())
+        years = with_spending_year(lines, master).selectExpr("doc_key", "explode(array(can_fy, new_fy)) AS can_fy")
 
         def in_play(entries: DataFrame, *per: str) -> DataFrame:
             totals = summed(documents.prefilter(entries, ["doc_key"]), *per)
             return totals if documents.is_small else totals.join(documents.rows, "doc_key", "left_semi")
 
-        self._stored, self._unstored = _positions(in_play(history.balances_for(documents.rows)), lines, [], codes), None
+        self._stored, self._unstored = _positions(in_play(history.balances_for(years)), lines, [], codes), None
         if unstored is not None:
             own = _positions(in_play(balance_entries(unstored, "file_name"), "file_name"), lines, BATCH, codes)
             self._unstored = own.withColumnsRenamed({name: f"own_{name}" for name in _POOLS})
@@ -256,5 +257,5 @@ def check_balance_rule(lines: DataFrame, history: History, master: MasterData, n
     """
     rule = rules(master.codes)[name]
     subject = with_tcode_setup(lines, master).where(f"{HAS_BALANCE_KEY} AND {rule.applies}")
-    figured = Balances(history, subject, master.codes).attach(with_spending_year(subject, master), rule.figures)
+    figured = Balances(history, subject, master).attach(with_spending_year(subject, master), rule.figures)
     return figured.withColumns(cols(error_code=first_label((rule.code, rule.fails))))

@@ -58,7 +58,7 @@ def stored_schedules(lines: DataFrame) -> DataFrame:
 
 
 class History(NamedTuple):
-    """Balance entries by ``doc_key``, scheduled lines by ``schedule_number``, and line ids.
+    """Balance entries by ``doc_key`` and ``can_fy``, scheduled lines by ``schedule_number``, and line ids.
 
     Histories of any lines add up to that of all of them.
     """

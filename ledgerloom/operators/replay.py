@@ -158,7 +158,7 @@ class Replay:
             spans_files = "false"
 
         under_a_rule = " OR ".join(rule.applies for rule in every_rule)
-        balances = Balances(history, with_tcode_setup(taking_part, master).where(under_a_rule), master.codes, unstored)
+        balances = Balances(history, with_tcode_setup(taking_part, master).where(under_a_rule), master, unstored)
         figured = balances.attach(validate_lines(taking_part, master), names)
         self._snapshot = materialize(figured.selectExpr(*_READ_BY_RULES, *names)).selectExpr(
             "*",

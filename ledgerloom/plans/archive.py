@@ -2,6 +2,7 @@
 
 The lines are partitioned by period and only ever added to. The totals have one row per key, in
 hash partitions: a run reads those that hold its documents, and folds what it archives into them.
+The balances are cut by fiscal year as well, so a run of any size leaves the years that it does not name alone.
 """
 
 from pyspark.sql import DataFrame

@@ -81,7 +81,7 @@ def process_records(
     changes |= {
         **archive.archiving(warehouse, archived),
         "archive_batches": Append(billing.batch_rows(finished_files, run)),
-        **events.raising(warehouse, run, "process_feeder_files", posted.events),
+        **events.raising(warehouse, run, "process_feeder_files", posted.events, touched),
         "billing_files": Append(stamped(register, run)),
         "billing_staging": Replace(rejected.unionByName(staged_before), touched),
         "file_overlaps": Append(stamped(file_overlaps(staged, files), run)),

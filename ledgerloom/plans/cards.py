@@ -54,11 +54,13 @@ def waive_card_exceptions(warehouse: Warehouse, run: Run, program_only: bool = F
         requests = requests.join(transactions.select("transaction_id", "program_code"), "transaction_id", "left")
         requests = requests.withColumns(cols(waivable=f"waivable AND program_code <=> {lit(program)}"))
     waived = materialize(cards.waive_exceptions(requests, transactions, program))
+    touched = warehouse.partitions_of("card_changes", waived)
+    remaining = warehouse.within("card_changes", requests.where("NOT waivable"), touched)
     published = {
         "card_tracking": Append(stamped(cards.classify_exceptions(changes, transactions, master), run)),
         "card_transactions": Merge(waived.where("found").selectExpr(*transactions.columns), ["transaction_id"]),
         "card_actions": _unmatch_actions(requests.where("waivable"), "waiver run", run),
-        "card_changes": Replace(requests.where("NOT waivable").select(*changes.columns)),
+        "card_changes": Replace(remaining.select(*changes.columns), touched),
     }
     return Outcome(waived, warehouse.publish("waive_card_exceptions", published))
 
@@ -78,11 +80,12 @@ def resolve_unapproved_orders(warehouse: Warehouse, run: Run, keys: DataFrame |
         card_orders.unmatch_transactions(relinked, chosen).where("relinked_by IS NOT NULL OR unreconciled")
     )
     tracked = cards.classify_exceptions(changes.where(card_orders.AWAITS_APPROVAL), transactions, master)
+    touched = warehouse.partitions_of("card_changes", chosen.rows)
     published = {
         "card_tracking": Append(stamped(tracked, run)),
         "card_transactions": Merge(resolved.selectExpr(*transactions.columns), ["transaction_id"]),
         "card_actions": _unmatch_actions(resolved.where("unmatched_by IS NOT NULL"), "order check", run),
-        "card_changes": Replace(card_orders.settle_requests(changes, chosen)),
+        "card_changes": Replace(card_orders.settle_requests(warehouse.table("card_changes", touched), chosen), touched),
     }
     counts = warehouse.publish("resolve_unapproved_orders", published)
     return Outcome(resolved.where("relinked_by IS NOT NULL OR unmatched_by IS NOT NULL"), counts)

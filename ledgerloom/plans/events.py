@@ -12,17 +12,20 @@ from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Change, Merge, Replace, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Replace, Warehouse
 
 _TABLE = "accounting_events"
 
 
-def raising(warehouse: Warehouse, run: Run, job: str, raised: DataFrame, posts: bool = True) -> dict[str, Change]:
-    """The change that stores the events of a job, which ``posts`` its lines or only stamps them."""
+def raising(
+    warehouse: Warehouse, run: Run, job: str, raised: DataFrame, partitions: Partitions = None, posts: bool = True
+) -> dict[str, Change]:
+    """The change that stores the events of a job, which ``posts`` the lines of some partitions or only stamps them."""
     raised = stamped(raised.withColumns(cols(raised_by=lit(job), archived=f"{posts} AND posted_lines > 0")), run)
-    if not warehouse.has_stored(_TABLE, warehouse.hash_partitions):
+    stored = warehouse.unarchived(_TABLE, partitions)
+    if stored is None:
         return {_TABLE: Append(raised)}
-    raised, stored = materialize(raised), warehouse.table(_TABLE, warehouse.hash_partitions)
+    raised = materialize(raised)
     return {_TABLE: Merge(raised, ["event_id"], events.superseded_events(stored, raised))}
 
 

@@ -12,15 +12,14 @@ from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Change, Merge, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Warehouse
 
 _TABLE = "funds_requests"
 
 
-def live_requests(warehouse: Warehouse) -> DataFrame | None:
-    """The requests of the lines in the interface; None if there are none."""
-    live = warehouse.hash_partitions
-    return warehouse.table(_TABLE, live) if warehouse.has_stored(_TABLE, live) else None
+def live_requests(warehouse: Warehouse, partitions: Partitions = None) -> DataFrame | None:
+    """The requests of the lines in the interface, or in some partitions of it; None if there are none."""
+    return warehouse.unarchived(_TABLE, partitions)
 
 
 def _replacing(changed: DataFrame) -> dict[str, Change]:
@@ -29,9 +28,11 @@ def _replacing(changed: DataFrame) -> dict[str, Change]:
     return {_TABLE: Merge(changed, ["line_id"], as_they_were)}
 
 
-def raising(warehouse: Warehouse, run: Run, raised: DataFrame, examined: DataFrame) -> dict[str, Change]:
-    """The change that stores a run's requests; see ``revise_requests``."""
-    stored, raised = live_requests(warehouse), stamped(raised, run)
+def raising(
+    warehouse: Warehouse, run: Run, raised: DataFrame, examined: DataFrame, partitions: Partitions = None
+) -> dict[str, Change]:
+    """The change that stores the requests of a run on some ``partitions`` of the interface; see ``revise_requests``."""
+    stored, raised = live_requests(warehouse, partitions), stamped(raised, run)
     return {_TABLE: Append(raised)} if stored is None else _replacing(funds.revise_requests(stored, raised, examined))
 
 
@@ -41,9 +42,9 @@ def withdrawing(warehouse: Warehouse, corrected: DataFrame) -> dict[str, Change]
     return {} if stored is None else {_TABLE: Merge(funds.outdated_requests(stored, corrected), ["line_id"])}
 
 
-def archiving(warehouse: Warehouse, moving: DataFrame) -> dict[str, Change]:
-    """The change that lets requests follow their lines out of the interface."""
-    stored = live_requests(warehouse)
+def archiving(warehouse: Warehouse, moving: DataFrame, partitions: Partitions) -> dict[str, Change]:
+    """The change that lets requests follow their lines out of some partitions of the interface."""
+    stored = live_requests(warehouse, partitions)
     if stored is None:
         return {}
     return _replacing(stored.join(moving, "line_id", "left_semi").withColumns(cols(archived="true")))

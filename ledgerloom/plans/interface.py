@@ -2,7 +2,8 @@
 
 Where a job takes ``keys``, their columns set its scope: ``request_id`` for a request,
 ``file_name`` and ``batch_number`` for batches, ``doc_key`` and ``can_fy`` for a document's year.
-Posting always takes whole batches.
+Posting always takes whole batches. If the keys name files, lines, requests and events are read only
+from those files' partitions. Of the other waiting lines, posting reads just what they add to the history.
 """
 
 from collections.abc import Sequence
@@ -27,7 +28,7 @@ from ledgerloom.plans.steps import run_steps
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import PERIOD_COLUMNS, as_stored_lines
-from ledgerloom.sources.warehouse import Append, Change, Merge, Replace, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Replace, Warehouse
 
 
 def error_report_change(messages: DataFrame, run: Run) -> dict[str, Change]:
@@ -35,21 +36,35 @@ def error_report_change(messages: DataFrame, run: Run) -> dict[str, Change]:
     return {"error_report": Append(stamped(messages, run).orderBy("file_name", "line_id"))}
 
 
+def _scope(warehouse: Warehouse, keys: DataFrame | None) -> Partitions:
+    """The partitions of the files in ``keys``, or all if it has no such column."""
+    if keys is None or "file_name" not in keys.columns:
+        return None
+    return warehouse.partitions_of("interface_lines", keys.selectExpr("string(file_name) AS file_name"))
+
+
+def _batches(warehouse: Warehouse, keys: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of the batches that ``keys`` reaches, and funds requests that include all of theirs."""
+    scope = _scope(warehouse, keys)
+    return lifecycle.select_batches(warehouse.interface(scope), keys), funds.live_requests(warehouse, scope)
+
+
 def _merge(lines: DataFrame) -> dict[str, Change]:
     return {"interface_lines": Merge(as_stored_lines(lines, "INTERFACE"), ["line_id"])}
 
 
 def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Change]:
     """Give the batch rows, if staging made any, their new status, and archive those that are done."""
-    batches = warehouse.find("interface_batches")
-    if batches is None:
+    if warehouse.find("interface_batches", ()) is None:
         return {}
+    touched = _scope(warehouse, summary)
+    batches = warehouse.table("interface_batches", touched)
     news = summary.selectExpr(
         *BATCH, "batch_status", f"{lifecycle.BATCH_ERROR} AS error_code", "message", "batch_archived"
     )
     updated = lifecycle.set_batch_status(batches, news)
     return {
-        "interface_batches": Replace(updated.where("NOT batch_archived <=> true").select(*batches.columns)),
+        "interface_batches": Replace(updated.where("NOT batch_archived <=> true").select(*batches.columns), touched),
         "archive_batches": Append(updated.where("batch_archived").select(*batches.columns)),
     }
 
@@ -89,8 +104,8 @@ def _publish_posting(
     changes = {
         "interface_lines": Replace(staying.unionByName(neighbours), touched),
         **archiving(warehouse, lines.where("moves")),
-        **funds.raising(warehouse, run, raise_requests(judged, archived="moves"), judged),
-        **events.raising(warehouse, run, job, posting.events),
+        **funds.raising(warehouse, run, raise_requests(judged, archived="moves"), judged, touched),
+        **events.raising(warehouse, run, job, posting.events, touched),
         **_update_batch_rows(warehouse, batches.rows),
         **extra,
     }
@@ -103,12 +118,13 @@ def request_funds(warehouse: Warehouse, run: Run, keys: DataFrame | None = None)
     A request that was made before keeps its reply. It is opened afresh if its line now gives
     another, and withdrawn if its line gives none. The report has the requests that were opened.
     """
-    lines = lifecycle.select_batches(warehouse.interface(), keys)
+    scope = _scope(warehouse, keys)
+    lines = lifecycle.select_batches(warehouse.interface(scope), keys)
     asking = lines_asking_for_funds(lines, history(warehouse), master_data(warehouse, run))
     opened = raise_requests(asking.withColumns(cols(funds_verdict="string(NULL)")))
     opened = materialize(opened) if warehouse.has_stored("funds_requests") else opened
     examined = lines.selectExpr("line_id", "record_status = 'N' AS was_new", "false AS moves")
-    counts = warehouse.publish("request_funds", funds.raising(warehouse, run, opened, examined))
+    counts = warehouse.publish("request_funds", funds.raising(warehouse, run, opened, examined, scope))
     return Outcome(warehouse.last_written("funds_requests").where("request_state = 'OPEN'"), counts)
 
 
@@ -161,8 +177,8 @@ def post_interface_batches(
     stay to be corrected. With ``hold_reversals`` the suspense reversals join the ledger only at the end
     of the next posting of batches. The report has every line of those batches with its ``old_status``.
     """
-    lines, master = lifecycle.select_batches(warehouse.interface(), keys), master_data(warehouse, run)
-    posting = post_stored_batches(lines, history(warehouse), master, requests=funds.live_requests(warehouse))
+    (lines, requests), master = _batches(warehouse, keys), master_data(warehouse, run)
+    posting = post_stored_batches(lines, history(warehouse), master, requests=requests)
     finished = ("P",) if keep_rejected else ("P", "R")
     return _publish_posting(warehouse, run, "post_interface_batches", posting, finished, {}, hold_reversals)
 
@@ -173,8 +189,7 @@ def post_approved_batches(warehouse: Warehouse, run: Run, keys: DataFrame | None
     A request that is new, changed or unanswered fails its document and is left open. Otherwise this is
     ``post_interface_batches``.
     """
-    lines, requests = lifecycle.select_batches(warehouse.interface(), keys), funds.live_requests(warehouse)
-    master = master_data(warehouse, run)
+    (lines, requests), master = _batches(warehouse, keys), master_data(warehouse, run)
     posting = post_stored_batches(lines, history(warehouse), master, requests=requests, recorded_only=True)
     return _publish_posting(warehouse, run, "post_approved_batches", posting, ("P", "R"), {})
 
@@ -206,8 +221,7 @@ def reprocess_corrected_batches(warehouse: Warehouse, run: Run, keys: DataFrame
 
     All but unprocessed lines are then archived, and what failed again is in the error report.
     """
-    master, requests = master_data(warehouse, run), funds.live_requests(warehouse)
-    lines = lifecycle.select_batches(warehouse.interface(), keys)
+    (lines, requests), master = _batches(warehouse, keys), master_data(warehouse, run)
     reset = materialize(lifecycle.reset_lines(lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U"))))
     posting = post_stored_batches(reset, history(warehouse), master, was_reset=True, requests=requests)
     report = error_report_change(render_error_report(posting.lines, master), run)
@@ -241,7 +255,7 @@ def reset_for_reprocessing(
     With ``failed_only`` just the failed lines are reset, and with ``include_posted`` even posted
     ones, which will then post again. The report has every selected line.
     """
-    lines = warehouse.interface()
+    lines = warehouse.interface(_scope(warehouse, keys))
     selected = lifecycle.select_lines(lines, lifecycle.batches_with(lines, "E", "U") if keys is None else keys)
     reset = materialize(
         lifecycle.reset_lines(selected.where("record_status = 'E'") if failed_only else selected, include_posted)
@@ -258,7 +272,7 @@ def reject_documents(warehouse: Warehouse, run: Run, keys: DataFrame | None = No
 
     The report has the lines that changed.
     """
-    lines = warehouse.interface()
+    lines = warehouse.interface(_scope(warehouse, keys))
     rejected = materialize(
         lifecycle.reject_documents(lines, lines.where("record_status = 'E'") if keys is None else keys)
     )
@@ -277,10 +291,11 @@ def record_batch_status(
 
     The report has all batch rows of the interface.
     """
-    batches = warehouse.table("interface_batches")
+    scope = _scope(warehouse, keys)
+    batches = warehouse.table("interface_batches", scope)
     update = cols(batch_status=lit(status), error_code=lit(error_code), message=lit(message))
     news = (batches if keys is None else keys).select(*BATCH).distinct().withColumns(update)
-    changes = {"interface_batches": Replace(lifecycle.set_batch_status(batches, news))}
+    changes = {"interface_batches": Replace(lifecycle.set_batch_status(batches, news), scope)}
     counts = warehouse.publish("record_batch_status", changes)
     return Outcome(warehouse.table("interface_batches"), counts)
 
@@ -292,7 +307,7 @@ def record_line_status(
 
     Rejected lines change only if their document is named. The report has the lines that changed.
     """
-    lines = lifecycle.select_lines(warehouse.interface(), keys)
+    lines = lifecycle.select_lines(warehouse.interface(_scope(warehouse, keys)), keys)
     if keys is None:
         lines = lines.where("record_status = 'E'")
     elif not {"doc_key", "document_number"} & set(keys.columns):
@@ -306,7 +321,7 @@ def _moving(warehouse: Warehouse, marked: DataFrame, summary: DataFrame) -> dict
     staying = as_stored_lines(warehouse.within("interface_lines", marked.where("NOT moves"), touched), "INTERFACE")
     return {
         **archiving(warehouse, marked.where("moves")),
-        **funds.archiving(warehouse, marked.where("moves")),
+        **funds.archiving(warehouse, marked.where("moves"), touched),
         "interface_lines": Replace(staying, touched),
         **_update_batch_rows(warehouse, summary),
     }

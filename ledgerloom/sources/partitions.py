@@ -3,6 +3,8 @@
 # The one partition of a table that is not cut.
 WHOLE = "0"
 NO_PERIOD = "period-"
+# Fiscal years this far apart share their partitions, so that mistyped years cannot multiply them.
+YEAR_CYCLE = 16
 
 # Names that differ only in characters that a folder name should not have share a partition.
 _PERIOD = f"'{NO_PERIOD}' || coalesce(lower(regexp_replace(left(period_name, 40), '[^A-Za-z0-9-]', '_')), '')"
@@ -13,15 +15,17 @@ def _id_range(column: str) -> str:
     return f"shiftright(bigint({column}), 16)"
 
 
-# Tables whose rows change, and what they are hashed by.
+# Tables whose rows change, and what they are hashed by. Equal values fall in the same partition of each.
 _HASHED = {
     "interface_lines": "file_name",
+    "interface_batches": "file_name",
     "billing_staging": "file_name",
     "funds_requests": "file_name",
     "accounting_events": "file_name",
     "archive_balances": "doc_key",
     "archive_schedules": "schedule_number",
     "card_transactions": _id_range("transaction_id"),
+    "card_changes": _id_range("transaction_id"),
     "invoices": _id_range("invoice_id"),
     "invoice_conflicts": _id_range("invoice_line_id"),
     "purchase_orders": _id_range("po_header_id"),
@@ -34,6 +38,8 @@ _HASHED = {
 }
 # Tables that only grow. One that is in both lists moves a row to its period once it is ``archived``.
 _BY_PERIOD = ("archive_lines", "exported_lines", "journal_import", "funds_requests", "accounting_events")
+# Hashed tables that are also cut by a fiscal year, since a run seldom touches the old ones.
+_BY_YEAR = {"archive_balances": "can_fy"}
 
 PARTITIONED_TABLES = frozenset((*_HASHED, *_BY_PERIOD))
 
@@ -41,6 +47,8 @@ PARTITIONED_TABLES = frozenset((*_HASHED, *_BY_PERIOD))
 def partition_of(table: str, buckets: int) -> str | None:
     """SQL for the name of a row's partition; None if the table has only one."""
     bucket = f"string(pmod(hash({_HASHED[table]}), {buckets}))" if table in _HASHED and buckets > 1 else None
+    if bucket and table in _BY_YEAR:
+        return f"'year-' || pmod(coalesce({_BY_YEAR[table]}, 0), {YEAR_CYCLE}) || '-' || {bucket}"
     if table not in _BY_PERIOD:
         return bucket
     return f"IF(archived, {_PERIOD}, {bucket or repr(WHOLE)})" if table in _HASHED else _PERIOD

@@ -163,6 +163,11 @@ class Warehouse:
             raise KeyError(f"No table {name} in {self.root}")
         return rows
 
+    def unarchived(self, name: str, partitions: Partitions = None) -> DataFrame | None:
+        """The rows in a table's hash partitions, or in some of them. None if there are no such rows."""
+        partitions = self.hash_partitions if partitions is None else partitions
+        return self.table(name, partitions) if self.has_stored(name, partitions) else None
+
     def partitions_of(self, name: str, rows: DataFrame) -> Partitions:
         """The partitions of a table in which the rows fall. They need only the column that it is partitioned by."""
         partition = partition_of(name, self.buckets)
@@ -197,9 +202,9 @@ class Warehouse:
         """The rows of the last change to a table that was published through this object."""
         return self._written[name]()
 
-    def interface(self) -> DataFrame:
-        """The lines in the interface, with their ``doc_key``."""
-        return with_doc_key(self.table("interface_lines"))
+    def interface(self, partitions: Partitions = None) -> DataFrame:
+        """The lines in the interface, or in some partitions of it, with their ``doc_key``."""
+        return with_doc_key(self.table("interface_lines", partitions))
 
     def ledger(self) -> DataFrame:
         """The lines of both tiers, with their ``doc_key``."""

@@ -6,8 +6,9 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.functions.lines import ERROR_TEXT
-from ledgerloom.plans import archive, interface, journals, projects, staging
+from ledgerloom.plans import archive, cards, interface, journals, projects, staging
 from ledgerloom.queries.snapshot import RUN
+from ledgerloom.sources.partitions import YEAR_CYCLE
 from ledgerloom.sources.tables import with_doc_key
 from ledgerloom.sources.warehouse import Replace
 from tests.support.plans import physical_plan, recorded_frames
@@ -20,6 +21,16 @@ def partitions_read(frame):
     return {path.rpartition("/")[0].rpartition("=")[2] for path in frame.inputFiles() if "stored_in=" in path}
 
 
+def partitions_opened(frames, table):
+    """The partitions of a table that any of the frames scans."""
+    paths = (path for frame in frames for path in frame.inputFiles() if f"/{table}/" in path)
+    return {path.rpartition("/")[0].rpartition("=")[2] for path in paths}
+
+
+def files_of(warehouse, *tables):
+    return {path for name in tables for path in warehouse.table(name).inputFiles()}
+
+
 def test_later_runs_read_no_archived_line_yet_see_them_all(warehouse_of, stop_once, settings):
     settings({"spark.sql.maxMetadataStringLength": "5000"})
     clearing = detail("220", 25, document_number="CLR", schedule_number="S1", suspense_code="C")
@@ -63,11 +74,69 @@ def test_totals_keep_one_row_per_key_and_a_run_opens_only_its_own(spark, warehou
     assert rows_of(totals.where("doc_key = '410D7'"), "balance", "line_count") == [(21, 21)]
     assert len(totals.inputFiles()) == len(before) == warehouse.buckets and len(before - set(totals.inputFiles())) == 1
 
-    asked = totals.where(f"pmod(hash(doc_key), {warehouse.buckets}) < 24").select("doc_key")
+    asked = totals.where(f"pmod(hash(doc_key), {warehouse.buckets}) < 24").select("doc_key", "can_fy")
     found = archive.history(warehouse).balances_for(asked)
     assert len(partitions_read(found)) == 24 and found.count() == asked.count() > 600
 
 
+def test_a_run_on_every_document_leaves_the_balances_of_other_years_alone(spark, tables, tmp_path):
+    """The last payment finds its obligation only under the year of spending, so it gets past that rule."""
+    numbers = [f"D{n}" for n in range(30)]
+    obligated = [posted("050", 9, document_number=n, can_fy=year) for n in numbers for year in range(2020, 2025)]
+    paid = [line("181", 4, document_number=number, can_fy=2024) for number in (*numbers, "LATE")]
+    opening = tables(ledger_lines=[*obligated, posted("050", 9, document_number="LATE"), *paid])
+    warehouse = Warehouse(spark, str(tmp_path), opening, buckets=4)
+    warehouse.publish("take in", archive.archiving(warehouse, warehouse.interface().limit(0)))
+    before = files_of(warehouse, "archive_balances")
+    with recorded_frames() as frames:
+        report = interface.post_interface_batches(warehouse, RUN).report
+
+    assert rows_of(report.where("record_status <> 'P'"), "document_number", ERROR_TEXT) == [("LATE", "TXN015")]
+    years = {int(partition.split("-")[1]) for partition in partitions_opened(frames, "archive_balances")}
+    assert years == {2024 % YEAR_CYCLE, 2025 % YEAR_CYCLE}
+    assert (len(before), len(before - files_of(warehouse, "archive_balances"))) == (21, 4)
+    by_code = warehouse.table("archive_balances").groupBy("tcode").sum("balance")
+    assert rows_of(by_code) == [("050", 9 * 151), ("181", 4 * 30)]
+
+
+def test_a_named_file_opens_only_its_own_requests_events_and_batch_rows(spark, warehouse_of, monkeypatch):
+    files = {f"{n}.txt": billing_file(detail("191", 1), detail("050", 1, document_number=f"D{n}")) for n in range(8)}
+    warehouse = warehouse_of(ledger_lines=[posted("050", 100)], inbound_records=landed(files))
+    staging.stage_to_interface(warehouse, RUN)
+    interface.record_replies(warehouse, RUN, warehouse.interface().selectExpr("line_id", "'REFUSED' AS event_result"))
+    assert set(rows_of(interface.post_interface_batches(warehouse, RUN).report, ERROR_TEXT)) == {"FUNDS", "EVENT"}
+    kept = ("funds_requests", "accounting_events", "interface_batches")
+    before, key = files_of(warehouse, *kept), spark.sql("SELECT '3.txt' AS file_name")
+    frames, read = [], Warehouse._read
+
+    def recording(*arguments):
+        frames.append(rows := read(*arguments))
+        return rows
+
+    monkeypatch.setattr(Warehouse, "_read", recording)
+    interface.reprocess_corrected_batches(warehouse, RUN, key)
+
+    own = set(warehouse.partitions_of("interface_lines", key))
+    assert [partitions_opened(frames, name) for name in kept] == [own] * 3
+    assert len(before) > 15 and len(before - files_of(warehouse, *kept)) == 3
+    assert [warehouse.table(name).count() for name in (*kept, "archive_batches")] == [8, 8, 7, 1]
+
+
+def test_a_waiver_rewrites_only_the_requests_near_its_transactions(warehouse_of):
+    def request(number, message):
+        stuck = {"record_status": "E", "error_message": message, "creation_date": datetime(2025, 3, 1)}
+        return {"transaction_id": number << 16, **stuck}
+
+    requests = [*(request(n, "Other") for n in range(6)), request(2, "Request 7 awaits sign-off")]
+    warehouse = warehouse_of(card_changes=requests)
+    warehouse.publish("take in", {"card_changes": Replace(warehouse.table("card_changes"))})
+    before = files_of(warehouse, "card_changes")
+    for job in (cards.waive_card_exceptions, cards.resolve_unapproved_orders):
+        job(warehouse, RUN)
+    assert len(before) > 4 and len(before - files_of(warehouse, "card_changes")) == 1
+    assert rows_of(warehouse.table("card_changes"), "error_message") == ["Other"] * 6
+
+
 def test_posting_a_batch_rewrites_only_its_partition(spark, warehouse_of):
     waiting = [line("181", 1, file_name=f"{n}.dat") for n in range(12)]
     warehouse = warehouse_of(ledger_lines=[*waiting, line("050", 1, file_name="3.dat", document_number="D2")])
