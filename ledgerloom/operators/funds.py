@@ -14,6 +14,7 @@ Once a line's request has been open, a verdict on the line itself means nothing
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.lines import IS_WAITING
 from ledgerloom.functions.sql import cols, first_label, lit, named
 from ledgerloom.operators.scale import measure
 
@@ -31,6 +32,9 @@ REQUEST_FIELDS = {
     **{name: lit(value) for name, value in FUNDS_JOURNAL.items()},
 }
 
+# Findings of the audit that someone must look into.
+BREACHES = ("NO_LINE", "UNAPPROVED", "CHANGED")
+
 _IS_STANDING = "(request_state IN ('OPEN', 'ANSWERED'))"
 
 
@@ -139,3 +143,43 @@ def answered_requests(matched: DataFrame) -> DataFrame:
     """The requests that the accepted replies answer, with those replies."""
     accepted = matched.where("outcome = 'ACCEPTED'").selectExpr("request.*", "funds_verdict AS reply")
     return accepted.withColumns(cols(request_state="'ANSWERED'", funds_verdict="reply")).drop("reply")
+
+
+def audit_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each request against its line as it is stored, with a ``finding``.
+
+    A posted line's request is worked out again from the line. It is UNAPPROVED if the stored one has no
+    pass, as when that was taken back after the check, CHANGED if the two differ in any field, and else
+    POSTED. Other requests are WITHDRAWN, UNANSWERED or REFUSED; or they have a pass, which is PENDING
+    while the line waits and otherwise UNUSED. One whose line is not among ``lines`` has NO_LINE.
+    """
+    stored = named(
+        line_id="line_id",
+        record_status="record_status",
+        line_amount="amount",
+        posted_digest=f"IF(record_status = 'P', {_DIGEST}, NULL)",
+    )
+    finding = first_label(
+        ("NO_LINE", "record_status IS NULL"),
+        ("UNAPPROVED", "record_status = 'P' AND NOT funds_verdict <=> 'PASS'"),
+        ("CHANGED", "posted_digest <> request_digest"),
+        ("POSTED", "record_status = 'P'"),
+        ("WITHDRAWN", "request_state = 'WITHDRAWN'"),
+        ("UNANSWERED", "request_state = 'OPEN'"),
+        ("REFUSED", "NOT funds_verdict <=> 'PASS'"),
+        ("PENDING", f"{IS_WAITING} AND NOT archived"),
+        otherwise="UNUSED",
+    )
+    return requests.join(lines.select(*stored), "line_id", "left").selectExpr(
+        "line_id",
+        "file_name",
+        "batch_number",
+        "doc_key",
+        "period_name",
+        "amount AS requested_amount",
+        "line_amount",
+        "funds_verdict",
+        "record_status",
+        f"{finding} AS finding",
+        "archived",
+    )

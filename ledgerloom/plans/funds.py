@@ -1,4 +1,4 @@
-"""The table of funds requests, and the job that records replies against it.
+"""The table of funds requests, and the jobs that record replies against it and audit it.
 
 A request stays in the table's hash partitions while its line is in the interface. It is then
 ``archived`` to the partition of its period, which later runs neither read nor rewrite.
@@ -6,13 +6,14 @@ A request stays in the table's hash partitions while its line is in the interfac
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import cols
+from ledgerloom.functions.sql import cols, is_in
 from ledgerloom.operators import funds
 from ledgerloom.operators.scale import measure
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Warehouse
+from ledgerloom.sources.tables import with_doc_key
+from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Replace, Warehouse
 
 _TABLE = "funds_requests"
 
@@ -71,3 +72,23 @@ def record_funds_replies(warehouse: Warehouse, run: Run, replies: DataFrame) ->
     changes, outcome = answering(run, replies, warehouse.table(_TABLE, warehouse.hash_partitions))
     counts = warehouse.publish("record_funds_replies", changes)
     return Outcome(outcome.report, {**counts, **outcome.counts}, outcome.return_code)
+
+
+def audit_funds_approvals(warehouse: Warehouse, run: Run) -> Outcome:
+    """Check that each line that asked for funds has posted only as it was approved, and say where the others stand.
+
+    ``funds_audit`` has one finding per request. That of an archived request is final, so a run reads only the
+    interface and what has been archived since the last audit. The report has the findings of this run, and
+    a line that posted without its approval, or otherwise than approved, gives a warning.
+    """
+    job, live = "audit_funds_approvals", warehouse.hash_partitions
+    since = warehouse.notes.get(job, 0)
+    requests = warehouse.table(_TABLE, live).unionByName(warehouse.written_since(_TABLE, since).where("archived"))
+    lines = warehouse.table("interface_lines").unionByName(warehouse.written_since("archive_lines", since))
+    found = measure(
+        funds.audit_requests(requests, with_doc_key(lines)), breaches=f"count_if({is_in('finding', funds.BREACHES)})"
+    )
+    with warehouse.together(job) as notes:
+        counts = warehouse.publish(job, {"funds_audit": Replace(stamped(found.rows, run), live)})
+        notes[job] = warehouse.version
+    return Outcome(found.rows, {**counts, **found.figures}, WARNING if found.figures["breaches"] else SUCCESS)

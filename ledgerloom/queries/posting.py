@@ -58,6 +58,13 @@ def run_funds_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return answered.withColumns(cols(line_number="int(line_number)")).join(posted, "line_id")
 
 
+def audit_funds_approvals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each funds request of the waiting batches against its line as posting has stored it."""
+    warehouse = scratch_warehouse(spark, folder)
+    interface.post_interface_batches(warehouse, RUN)
+    return funds.audit_funds_approvals(warehouse, RUN).report.drop("archived")
+
+
 def build_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
     """One accounting event per document and ledger with valid lines."""
     raised = interface.build_accounting_events(scratch_warehouse(spark, folder), RUN).report
@@ -71,6 +78,13 @@ def reconcile_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
     return reconciled.withColumns(run_no).withColumnRenamed("request_id", "run_no").drop("raised_by")
 
 
+def roll_up_accounting_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the parts in which posting and then reprocessing have posted it, against its posted lines."""
+    warehouse = scratch_warehouse(spark, folder)
+    interface.post_and_reprocess(warehouse, RUN, hold_reversals=True)
+    return warehouse.table("document_events")
+
+
 def export_ledger_journals(spark: SparkSession, folder: str) -> DataFrame:
     """The balanced journals that hand all posted lines over to the general ledger."""
     return journals.export_ledger_journals(scratch_warehouse(spark, folder), RUN).report.drop("journal_id")

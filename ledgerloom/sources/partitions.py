@@ -21,6 +21,7 @@ _HASHED = {
     "interface_batches": "file_name",
     "billing_staging": "file_name",
     "funds_requests": "file_name",
+    "funds_audit": "file_name",
     "accounting_events": "file_name",
     "archive_balances": "doc_key",
     "archive_schedules": "schedule_number",
@@ -37,7 +38,7 @@ _HASHED = {
     "card_exception_counts": "created_on",
 }
 # Tables that only grow. One that is in both lists moves a row to its period once it is ``archived``.
-_BY_PERIOD = ("archive_lines", "exported_lines", "journal_import", "funds_requests", "accounting_events")
+_BY_PERIOD = ("archive_lines", "exported_lines", "journal_import", "funds_requests", "funds_audit", "accounting_events")
 # Hashed tables that are also cut by a fiscal year, since a run seldom touches the old ones.
 _BY_YEAR = {"archive_balances": "can_fy"}
 

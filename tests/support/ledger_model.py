@@ -325,6 +325,17 @@ class LedgerModel:
                 *(line.funds_verdict, line.record_status, _text(line)),
             )
 
+    def audited_requests(self):
+        """Posting alone leaves no line that has posted without its approval, or otherwise than approved."""
+        self.posted_batches()
+        for line in (line for batch in self.posted for line in batch if getattr(line, "requested", False)):
+            approved = "POSTED" if line.record_status == "P" else "UNUSED"
+            finding = {None: "UNANSWERED", "PASS": approved}.get(line.funds_verdict, "REFUSED")
+            yield (
+                *(line.line_id, line.file_name, line.batch_number, line.doc_key, line.period[0]),
+                *(line.amount, line.amount, line.funds_verdict, line.record_status, finding),
+            )
+
     def corrected_requests(self, corrected_amount):
         """Answer the requests, give each new line its corrected amount, and post on the replies that still fit."""
         answered = {row[0]: row for row in self.funds_requests()}
@@ -361,6 +372,16 @@ class LedgerModel:
             state = "FAILED" if not found[0] else "PARTS" if in_parts else "WHOLE"
             yield *key, run_no, count, amount, *found, amount - found[1], state
 
+    def rolled_up_events(self):
+        by_document = defaultdict(list)
+        for *key, _, _, submitted, lines, amount, _, _ in self.reconciled_events():
+            by_document[tuple(key)].append((submitted, lines, amount))
+        for key, events in by_document.items():
+            parts = [event for event in events if event[1]]
+            submitted, lines, amount = (sum(part[n] for part in parts) for n in range(3))
+            failed = sum(event[0] for event in events) - submitted
+            yield *key, len(events), len(parts), submitted, lines, amount, submitted - amount, failed
+
     def posted_reversals(self):
         self.posted_batches()
         staged = {line.line_id: line.line_number for line in self._posted_files(in_sequence=False)}

@@ -6,7 +6,9 @@ from ledgerloom.functions.lines import ERROR_TEXT
 from ledgerloom.plans import funds, interface
 from ledgerloom.queries.snapshot import RUN
 from ledgerloom.sources.scratch import materialize
-from tests.support.tables import CLASS_B, line, posted, rows_of
+from ledgerloom.sources.warehouse import Replace
+from tests.support.plans import recorded_frames
+from tests.support.tables import CLASS_B, OTHER_CAN, line, posted, rows_of
 
 
 def payments(count, **columns):
@@ -108,3 +110,47 @@ def test_corrections_apply_only_to_waiting_lines_and_only_once(spark, warehouse_
     assert interface.correct_lines(warehouse, RUN, corrections).counts["interface_lines"] == 0
     with pytest.raises(ValueError, match="Corrections need"):
         interface.correct_lines(warehouse, RUN, spark.sql("SELECT 1 AS line_id, 'P' AS record_status"))
+
+
+def findings_of(rows):
+    return dict(rows_of(rows, "line_id", "finding"))
+
+
+def test_the_audit_finds_what_happened_between_the_funds_check_and_posting(spark, warehouse_of, stop_once):
+    """One approval is taken back, and the project of another moves to a new organization."""
+    moved = [line("191", 10, can=OTHER_CAN, document_number="M"), posted("050", 99, can=OTHER_CAN, document_number="M")]
+    warehouse = warehouse_of(ledger_lines=[*payments(2), *moved])
+    asked = materialize(interface.request_funds(warehouse, RUN).report)
+    funds.record_funds_replies(warehouse, RUN, replies_to(asked))
+    interface.check_funds(warehouse, RUN)
+    early = funds.audit_funds_approvals(warehouse, RUN)
+    assert (rows_of(early.report, "finding"), early.return_code) == (["PENDING"] * 3, 0)
+
+    funds.record_funds_replies(warehouse, RUN, replies_to(asked.where("line_id = 2"), "'FAIL'"))
+    projects = warehouse.table("projects")
+    reorganized = projects.withColumn("org_code", projects.org_code + (projects.can == OTHER_CAN).cast("int"))
+    warehouse.publish("reorganize", {"projects": Replace(reorganized)})
+    interface.post_interface_batches(warehouse, RUN)
+    stop_once()
+    with pytest.raises(OSError, match="stopped"):
+        funds.audit_funds_approvals(warehouse, RUN)
+    late, expected = funds.audit_funds_approvals(warehouse, RUN), {1: "POSTED", 2: "UNAPPROVED", 5: "CHANGED"}
+    assert (findings_of(late.report), late.counts["breaches"], late.return_code) == (expected, 2, 1)
+
+    with recorded_frames() as frames:
+        assert funds.audit_funds_approvals(warehouse, RUN).counts == {"funds_audit": 0, "breaches": 0}
+    assert not any("stored_in=period" in path for frame in frames for path in frame.inputFiles())
+    assert rows_of(warehouse.table("funds_audit"), "line_id", "finding") == list(expected.items())
+
+
+def test_the_audit_says_where_unposted_requests_stand(spark, warehouse_of):
+    warehouse = warehouse_of(ledger_lines=payments(5))
+    asked = interface.request_funds(warehouse, RUN).report.where("line_id > 1")
+    funds.record_funds_replies(warehouse, RUN, replies_to(asked, "IF(line_id = 2, NULL, 'PASS')"))
+    interface.correct_lines(warehouse, RUN, spark.sql("SELECT 3 AS line_id, 900 AS amount"))
+    interface.record_line_status(warehouse, RUN, "E", spark.sql("SELECT 4L AS line_id"))
+    all_but_one = warehouse.table("interface_lines").where("line_id < 5")
+    warehouse.publish("lose a line", {"interface_lines": Replace(all_but_one)})
+    report = funds.audit_funds_approvals(warehouse, RUN).report
+    assert findings_of(report) == {1: "UNANSWERED", 2: "REFUSED", 3: "WITHDRAWN", 4: "UNUSED", 5: "NO_LINE"}
+    assert rows_of(report.where("line_id = 3"), "requested_amount", "line_amount") == [(10, 900)]

@@ -53,6 +53,7 @@ JOBS = {
     "files alone": (billed_lines, LedgerModel.billed_lines),
     "files in sequence": (partial(billed_lines, in_sequence=True), one_after_another),
     "funds round trip": (posting.run_funds_round_trip, LedgerModel.funds_requests),
+    "funds audit": (posting.audit_funds_approvals, LedgerModel.audited_requests),
     "events of two runs": (reconciled_events, LedgerModel.reconciled_events),
     "reversals": (posting.list_posted_reversals, LedgerModel.posted_reversals),
     "project charges": (posting.post_project_charges, LedgerModel.project_charges),
@@ -102,6 +103,11 @@ def test_two_runs_on_tables_in_several_partitions(spark, contested_folder, monke
     assert_same_rows(reconciled_events(spark, contested_folder), LedgerModel(contested_folder).reconciled_events())
 
 
+def test_the_events_of_two_runs_roll_up_by_document(spark, sample_folder):
+    expected = LedgerModel(sample_folder).rolled_up_events()
+    assert_same_rows(posting.roll_up_accounting_events(spark, sample_folder), expected)
+
+
 def test_a_reversal_made_for_one_file_counts_for_the_next(spark, tables):
     """The deposit is only in the first file, and only its reversal lets the third net to zero."""
     files = {
