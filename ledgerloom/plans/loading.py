@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import lit, named
 from ledgerloom.operators.bank import bank_records, stage_accounts
+from ledgerloom.operators.deliveries import IS_HELD_UP, delivery_states
 from ledgerloom.operators.routing import profile_fields, route_records, union_all
-from ledgerloom.operators.scale import running_count
+from ledgerloom.operators.scale import measure, running_count
 from ledgerloom.plans.common import SUCCESS, WARNING, Feed, Outcome, stamped, with_refusals
 from ledgerloom.settings import Run
 from ledgerloom.sources.folders import Folder
@@ -20,7 +21,7 @@ from ledgerloom.sources.inbox import Inbox
 from ledgerloom.sources.layouts import STANDARD_FEEDS, FeedLayout, read_layouts
 from ledgerloom.sources.partitions import PARTITIONED_TABLES
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.warehouse import Append, Warehouse
+from ledgerloom.sources.warehouse import Append, Replace, Warehouse
 
 # Registers of jobs that do more with a file than stage its records. A load by layout must not answer for them.
 _TAKEN_REGISTERS = ("billing", "bank", "bank_account")
@@ -111,3 +112,16 @@ def load_bank_files(warehouse: Warehouse, run: Run, inbox: Inbox, layouts: DataF
     changes = {name: Append(stamped(rows, run)) for name, rows in outputs.items()}
     counts = feed.publish("load_bank_files", intake, changes)
     return Outcome(accounts.drop("record_text"), counts, with_refusals(SUCCESS, intake))
+
+
+def report_deliveries(warehouse: Warehouse, run: Run, register: str) -> Outcome:
+    """Say which files of a feed have been loaded, and which are held up, by what and for how long.
+
+    It reads the log ``<register>_objects`` and no inbox. The report replaces ``<register>_deliveries``,
+    and a file that is held up gives a warning.
+    """
+    states = measure(
+        delivery_states(warehouse.table(f"{register}_objects"), run.today), held_up_files=f"count_if({IS_HELD_UP})"
+    )
+    counts = warehouse.publish("report_deliveries", {f"{register}_deliveries": Replace(stamped(states.rows, run))})
+    return Outcome(states.rows, {**counts, **states.figures}, WARNING if states.figures["held_up_files"] else SUCCESS)

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom import Inbox, Run
 from ledgerloom.operators.scale import running_count
-from ledgerloom.plans.loading import load_bank_files, load_payroll_files
+from ledgerloom.plans.loading import load_bank_files, load_payroll_files, report_deliveries
 from ledgerloom.queries.snapshot import RUN
 from ledgerloom.sources import inbox as inbox_module
 from ledgerloom.sources import layouts
@@ -180,3 +180,25 @@ def test_objects_beyond_the_reach_of_the_probe_are_judged_too(spark, tmp_path, s
     intake = Inbox(str(tmp_path)).take(spark)
     assert rows_of(intake.records.groupBy("file_name").count()) == [("long0.gz", 50_000)]
     assert intake.refused == 4 and max(map(len, scans)) < 5
+
+
+def test_the_delivery_report_follows_files_until_they_are_mended(spark, warehouse_of, tmp_path):
+    """Two objects are named as archives on purpose, and are none."""
+    for name in ("good.txt", "mended.gz", "first.txt", "second.gz", "half.txt", "_hidden.txt"):
+        drop_file(tmp_path, name, [header()])
+    pieces = [("first.txt", "whole.txt", 0), ("second.gz", "whole.txt", 1), ("half.txt", "short.txt", 0)]
+    log = spark.createDataFrame([(*piece, ARRIVAL, None, 2) for piece in pieces], DELIVERY_SCHEMA)
+    warehouse, inbox = warehouse_of(), Inbox(str(tmp_path), log)
+    load_payroll_files(warehouse, Run(ARRIVAL), inbox)
+    (tmp_path / "mended.gz").write_bytes(archive_of(3))
+    load_payroll_files(warehouse, Run(ARRIVAL + timedelta(days=1)), inbox)
+
+    outcome = report_deliveries(warehouse, RUN, "payroll")
+    assert rows_of(outcome.report) == [
+        ("_hidden.txt", "BAD_NAME", "_hidden.txt", 2, 4),
+        ("good.txt", "LOADED", None, 0, None),
+        ("mended.gz", "LOADED", None, 0, None),
+        ("short.txt", "INCOMPLETE", None, 2, 4),
+        ("whole.txt", "UNREADABLE", "second.gz", 2, 4),
+    ]
+    assert (outcome.counts, outcome.return_code) == ({"payroll_deliveries": 5, "held_up_files": 3}, 1)
