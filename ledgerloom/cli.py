@@ -45,6 +45,7 @@ JOBS: Sequence[Callable] = (
     loading.load_payroll_files,
     loading.load_bank_files,
     loading.load_files_by_layout,
+    loading.report_deliveries,
     billing.process_feeder_files,
     billing.run_scheduled_billing,
     billing.post_staged_files,
@@ -53,6 +54,7 @@ JOBS: Sequence[Callable] = (
     staging.purge_staged_files,
     interface.request_funds,
     funds.record_funds_replies,
+    funds.audit_funds_approvals,
     interface.record_replies,
     interface.correct_lines,
     interface.post_interface_batches,
@@ -106,6 +108,7 @@ OPTIONS = {
     "bytes_per_trigger": {"type": int, "help": "publish after about this many bytes of files"},
     "layouts": {"metavar": "CSV", "help": "record layouts, one row per field; the header names the columns"},
     "feed": {"help": "the one feed whose files the inbox holds (default: a subfolder for each feed)"},
+    "register": {"help": "the feed as its log of objects names it, e.g. payroll for payroll_objects"},
     "corrections": {"metavar": "CSV", "help": "line_id and the columns to set"},
     "keep_rejected": {"action": "store_true", "help": "leave rejected lines in the interface"},
     "hold_reversals": {"action": "store_true", "help": "book suspense reversals only after the next posting"},
