@@ -54,6 +54,7 @@ JOBS: Sequence[Callable] = (
     staging.purge_staged_files,
     interface.request_funds,
     funds.record_funds_replies,
+    interface.check_funds,
     funds.audit_funds_approvals,
     interface.record_replies,
     interface.correct_lines,

@@ -10,12 +10,17 @@ time, whose ``revision`` counts those that it has had, in one of these states:
 * ``DIRECT``: it was never open, since the line came to posting with a verdict of its own.
 
 Once a line's request has been open, a verdict on the line itself means nothing any more.
+
+An approval must hold until its line posts. If it *lapses* while the line waits as valid, the line is
+new again and goes through all checks once more.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import IS_WAITING
-from ledgerloom.functions.sql import cols, first_label, lit, named
+from ledgerloom.functions.sql import cols, first_label, lit, named, present
 from ledgerloom.operators.scale import measure
 
 # How every funds request is classed.
@@ -57,24 +62,67 @@ def raise_requests(lines: DataFrame, archived: str = "false") -> DataFrame:
     return lines.where("requested").select(*named(**REQUEST_FIELDS), *state)
 
 
-def with_recorded_verdicts(
-    lines: DataFrame, coded: DataFrame, requests: DataFrame | None, recorded_only: bool = False
-) -> DataFrame:
-    """Set the ``funds_verdict`` of new lines whose request has been open: the reply, if it answers them as they are.
+def _against_requests(coded: DataFrame, requests: DataFrame, recorded_only: bool) -> DataFrame:
+    """For each line with a request, the ``recorded`` verdict if that has been open, and any ``lapse``."""
+    is_same = f"(request.request_digest = {_DIGEST})"
+    lapse = first_label(
+        (None, "record_status <> 'V'"),
+        ("WITHDRAWN", "request.request_state = 'WITHDRAWN'"),
+        ("CHANGED", "NOT is_same"),
+        ("UNANSWERED", f"request.request_state = 'OPEN' OR request.request_state = 'DIRECT' AND {recorded_only}"),
+        ("REFUSED", "NOT request.funds_verdict <=> 'PASS'"),
+    )
+    changed = present(*(f"IF(request.{name} <=> {now}, NULL, {lit(name)})" for name, now in REQUEST_FIELDS.items()))
+    verdict = "struct(IF(is_same, request.funds_verdict, NULL) AS verdict)"
+    judged = named(
+        recorded=f"IF(request.request_state = 'DIRECT', NULL, {verdict})",
+        revision="request.revision",
+        lapse=lapse,
+        changed_fields=f"IF(record_status = 'V', {changed}, NULL)",
+    )
+    paired = coded.join(requests.selectExpr("line_id", "struct(*) AS request"), "line_id")
+    return paired.withColumns(cols(is_same=is_same)).select("line_id", *judged)
 
-    ``coded`` has those lines with their coding and period. With ``recorded_only``, all other new
-    lines lose their verdict too.
+
+class Approvals:
+    """What the stored ``requests``, if there are any, say about the waiting lines as they now stand.
+
+    ``coded`` gives those lines with their coding and period. With ``recorded_only``, a verdict that a
+    line has brought along approves nothing.
     """
-    if recorded_only:
-        lines = lines.withColumns(cols(funds_verdict="IF(record_status = 'N', NULL, funds_verdict)"))
-    if requests is None:
-        return lines
-    binding = requests.where("request_state <> 'DIRECT'")
-    replies = binding.selectExpr("line_id", "request_digest", "funds_verdict AS reply")
-    verdict = f"struct(IF(request_digest = {_DIGEST}, reply, NULL) AS verdict) AS recorded"
-    bound = measure(coded.join(replies, "line_id").selectExpr("line_id", verdict))
-    answered = lines.join(bound.for_join(), "line_id", "left")
-    return answered.withColumns(cols(funds_verdict="nvl2(recorded, recorded.verdict, funds_verdict)")).drop("recorded")
+
+    def __init__(self, coded: Callable[[], DataFrame], requests: DataFrame | None, recorded_only: bool = False):
+        self._recorded_only, self._judged = recorded_only, None
+        if requests is not None:
+            self._judged = measure(_against_requests(coded(), requests, recorded_only), lapsed="count(lapse)")
+
+    @property
+    def lapses(self) -> DataFrame | None:
+        """The valid lines that are no longer approved, with the request's ``revision``; None if there are none.
+
+        The ``lapse`` is the first that applies of WITHDRAWN, CHANGED in the ``changed_fields``, UNANSWERED and
+        REFUSED. A valid line that never had a request has nothing that could lapse.
+        """
+        if self._judged is None or not self._judged.figures["lapsed"]:
+            return None
+        return self._judged.rows.where("lapse IS NOT NULL").drop("recorded")
+
+    def reopen(self, lines: DataFrame) -> DataFrame:
+        """Make the lines whose approval has lapsed new again."""
+        if (lapses := self.lapses) is None:
+            return lines
+        marked = lines.join(self._judged.for_join(lapses.select("line_id", "lapse")), "line_id", "left")
+        return marked.withColumns(cols(record_status="nvl2(lapse, 'N', record_status)")).drop("lapse")
+
+    def answer(self, lines: DataFrame) -> DataFrame:
+        """Set the ``funds_verdict`` of lines whose request has been open: the reply, if it answers them as they are."""
+        if self._recorded_only:
+            lines = lines.withColumns(cols(funds_verdict="IF(record_status = 'N', NULL, funds_verdict)"))
+        if self._judged is None:
+            return lines
+        answered = lines.join(self._judged.for_join(self._judged.rows.select("line_id", "recorded")), "line_id", "left")
+        verdict = cols(funds_verdict="nvl2(recorded, recorded.verdict, funds_verdict)")
+        return answered.withColumns(verdict).drop("recorded")
 
 
 def _withdraw(requests: DataFrame, where: str = "true") -> DataFrame:
@@ -149,7 +197,7 @@ def audit_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Each request against its line as it is stored, with a ``finding``.
 
     A posted line's request is worked out again from the line. It is UNAPPROVED if the stored one has no
-    pass, as when that was taken back after the check, CHANGED if the two differ in any field, and else
+    pass, as when the line was set to posted by hand, CHANGED if the two differ in any field, and else
     POSTED. Other requests are WITHDRAWN, UNANSWERED or REFUSED; or they have a pass, which is PENDING
     while the line waits and otherwise UNUSED. One whose line is not among ``lines`` has NO_LINE.
     """

@@ -10,7 +10,7 @@ from ledgerloom.operators import documents
 from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.events import accounting_events
-from ledgerloom.operators.funds import with_recorded_verdicts
+from ledgerloom.operators.funds import Approvals
 from ledgerloom.operators.history import History
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.replay import STRETCH_LINES, Replay, replay_line_checks
@@ -25,11 +25,12 @@ REQUIRED_SETTINGS = ("INITIAL_ACCOUNT", "JOURNAL_SOURCE", "JOURNAL_CATEGORY")
 
 @dataclass(frozen=True)
 class Posting:
-    """The judged ``lines``, and the suspense ``reversals`` and accounting ``events`` they give."""
+    """The judged ``lines``, the suspense ``reversals`` and accounting ``events`` they give, and any ``lapses``."""
 
     lines: DataFrame
     reversals: DataFrame
     events: DataFrame
+    lapses: DataFrame | None = None
 
 
 def check_batch_setup(lines: DataFrame, master: MasterData) -> DataFrame:
@@ -100,9 +101,19 @@ def _through_funds_check(checked: DataFrame, master: MasterData) -> DataFrame:
     return documents.check_funds(documents.check_amounts(groups, master.codes), master)
 
 
-def lines_asking_for_funds(lines: DataFrame, history: History, master: MasterData) -> DataFrame:
-    """The lines, coded, that posting the waiting batches would mark ``requested``. That depends on no reply."""
-    checked = replay_line_checks(_pass_gate(lines, master)[0], history, master)
+def _approvals(ready: DataFrame, master: MasterData, requests: DataFrame | None, recorded_only: bool) -> Approvals:
+    return Approvals(lambda: _coded(ready.where(IS_WAITING), master, "true"), requests, recorded_only)
+
+
+def lines_asking_for_funds(
+    lines: DataFrame, history: History, master: MasterData, requests: DataFrame | None = None
+) -> DataFrame:
+    """The lines, coded, that posting the waiting batches from recorded replies would mark ``requested``.
+
+    For a new line that depends on no reply. A valid one asks again if its approval among ``requests`` has lapsed.
+    """
+    ready = _pass_gate(lines, master)[0]
+    checked = replay_line_checks(_approvals(ready, master, requests, recorded_only=True).reopen(ready), history, master)
     asking = _through_funds_check(checked, master).where("asks_funds")
     flagged = documents.with_funds_request_flag(documents.spread(checked, asking, "asks_funds"))
     return _coded(flagged.where("requested"), master, "true")
@@ -120,18 +131,19 @@ def post_stored_batches(
 
     The lines are part of ``history`` and carry the outside systems' replies. A line's funds verdict
     comes from its stored request instead if ``requests`` has one, and with ``recorded_only`` from
-    nowhere else. Lines that an earlier run left valid skip the line checks but can still fail with
-    their document. The result keeps the stored status in ``old_status``, which lines that
-    ``was_reset`` must bring along, and says whether a line ``was_new`` to this run.
+    nowhere else. Lines that an earlier run left valid skip the line checks, unless their approval has
+    lapsed, but can still fail with their document. The result keeps the stored status in ``old_status``,
+    which lines that ``was_reset`` must bring along, and says whether a line ``was_new`` to this run.
     """
-    lines = lines.withColumns(cols(was_new="record_status = 'N'"))
+    is_new = cols(was_new="record_status = 'N'")
+    lines = lines.withColumns(is_new)
     if not was_reset:
         lines = lines.withColumns(cols(old_status="record_status"))
     ready, others = _pass_gate(lines, master)
+    approvals = _approvals(ready, master, requests, recorded_only)
+    ready = approvals.reopen(ready).withColumns(is_new)
     revived = ready.where(f"{IS_LIVE} AND old_status NOT IN ('N', 'V', 'P')") if was_reset else None
-    checked = replay_line_checks(ready, history, master, unstored=revived)
-    coded = _coded(ready.where("record_status = 'N'"), master, "true") if requests is not None else ready
-    checked = with_recorded_verdicts(checked, coded, requests, recorded_only)
+    checked = approvals.answer(replay_line_checks(ready, history, master, unstored=revived))
 
     facts = (*documents.EVENT_FACTS, "status AS funded_status", "asks_funds", "event_failed", "transfer_refused")
     decided = measure(documents.verdicts(documents.raise_events(_through_funds_check(checked, master)), *facts))
@@ -144,7 +156,7 @@ def post_stored_batches(
     judged = materialize(_coded(judged, master, "(requested OR funded_status = 'V')"))
 
     reversals = _numbered(batch_suspense_reversals(judged, history, master), history.last_line_id)
-    return Posting(judged, reversals, accounting_events(judged, master))
+    return Posting(judged, reversals, accounting_events(judged, master), approvals.lapses)
 
 
 def _post_without_replies(checked: DataFrame, codes: Codes) -> DataFrame:

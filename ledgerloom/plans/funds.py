@@ -37,6 +37,11 @@ def raising(
     return {_TABLE: Append(raised)} if stored is None else _replacing(funds.revise_requests(stored, raised, examined))
 
 
+def lapsing(run: Run, lapses: DataFrame | None) -> dict[str, Change]:
+    """The change that logs, in ``funds_lapses``, why a run has checked valid lines again."""
+    return {} if lapses is None else {"funds_lapses": Append(stamped(lapses, run))}
+
+
 def withdrawing(warehouse: Warehouse, corrected: DataFrame) -> dict[str, Change]:
     """The change that withdraws the requests that corrected lines have outdated."""
     stored = live_requests(warehouse)

@@ -10,14 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.lines import BATCH
+from ledgerloom.functions.lines import BATCH, IS_WAITING
 from ledgerloom.functions.sql import cols, is_in, lit
 from ledgerloom.operators import documents, lifecycle
 from ledgerloom.operators.coding import with_coding
 from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report, resolve_error_policy
 from ledgerloom.operators.events import accounting_events
-from ledgerloom.operators.funds import raise_requests, with_recorded_verdicts
+from ledgerloom.operators.funds import Approvals, raise_requests
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.posting import Posting, lines_asking_for_funds, post_stored_batches
 from ledgerloom.operators.scale import measure
@@ -105,6 +105,7 @@ def _publish_posting(
         "interface_lines": Replace(staying.unionByName(neighbours), touched),
         **archiving(warehouse, lines.where("moves")),
         **funds.raising(warehouse, run, raise_requests(judged, archived="moves"), judged, touched),
+        **funds.lapsing(run, posting.lapses),
         **events.raising(warehouse, run, job, posting.events, touched),
         **_update_batch_rows(warehouse, batches.rows),
         **extra,
@@ -116,11 +117,12 @@ def request_funds(warehouse: Warehouse, run: Run, keys: DataFrame | None = None)
     """Validate the waiting batches and publish their funds requests, without changing any line.
 
     A request that was made before keeps its reply. It is opened afresh if its line now gives
-    another, and withdrawn if its line gives none. The report has the requests that were opened.
+    another, also if that is valid by now, and withdrawn if its new line gives none. The report has
+    the requests that were opened.
     """
     scope = _scope(warehouse, keys)
-    lines = lifecycle.select_batches(warehouse.interface(scope), keys)
-    asking = lines_asking_for_funds(lines, history(warehouse), master_data(warehouse, run))
+    lines, requests = lifecycle.select_batches(warehouse.interface(scope), keys), funds.live_requests(warehouse, scope)
+    asking = lines_asking_for_funds(lines, history(warehouse), master_data(warehouse, run), requests)
     opened = raise_requests(asking.withColumns(cols(funds_verdict="string(NULL)")))
     opened = materialize(opened) if warehouse.has_stored("funds_requests") else opened
     examined = lines.selectExpr("line_id", "record_status = 'N' AS was_new", "false AS moves")
@@ -173,6 +175,7 @@ def post_interface_batches(
     """Validate, funds-check and post the batches with waiting lines, half-finished ones included.
 
     A line whose funds request has been open needs a reply to it; any other is judged by its own verdict.
+    A valid line whose approval has lapsed is checked again like a new one, and ``funds_lapses`` says why.
     Posted lines are archived, and so are rejected ones unless ``keep_rejected`` is set, while failed ones
     stay to be corrected. With ``hold_reversals`` the suspense reversals join the ledger only at the end
     of the next posting of batches. The report has every line of those batches with its ``old_status``.
@@ -372,14 +375,14 @@ def _in_posting_period(lines: DataFrame, interface: DataFrame, master: MasterDat
 def check_funds(warehouse: Warehouse, run: Run) -> Outcome:
     """Run only the funds check: write its requests and store its result on the checked documents."""
     stored, master, requests = warehouse.interface(), master_data(warehouse, run), funds.live_requests(warehouse)
-    lines = stored.withColumns(cols(was_new="record_status = 'N'", moves="false"))
-    if requests is not None:
-        coded = with_coding(_in_posting_period(lines.where("was_new"), stored, master), master)
-        lines = with_recorded_verdicts(lines, coded, requests)
+    approvals = Approvals(
+        lambda: with_coding(_in_posting_period(stored.where(IS_WAITING), stored, master), master), requests
+    )
+    lines = approvals.answer(approvals.reopen(stored)).withColumns(cols(was_new="record_status = 'N'", moves="false"))
     groups = documents.check_funds(documents.tally(lines), master).where("funds_checked")
     checked = materialize(documents.with_funds_request_flag(documents.spread(lines, groups, "asks_funds")))
     raised = raise_requests(with_coding(_in_posting_period(checked, stored, master), master))
-    changes = {**funds.raising(warehouse, run, raised, checked), **_merge(checked)}
+    changes = funds.raising(warehouse, run, raised, checked) | funds.lapsing(run, approvals.lapses) | _merge(checked)
     return Outcome(checked, warehouse.publish("check_funds", changes))
 
 

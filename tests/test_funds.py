@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerloom.functions.lines import ERROR_TEXT
+from ledgerloom.operators.funds import Approvals
 from ledgerloom.plans import funds, interface
 from ledgerloom.queries.snapshot import RUN
 from ledgerloom.sources.scratch import materialize
@@ -112,24 +113,83 @@ def test_corrections_apply_only_to_waiting_lines_and_only_once(spark, warehouse_
         interface.correct_lines(warehouse, RUN, spark.sql("SELECT 1 AS line_id, 'P' AS record_status"))
 
 
-def findings_of(rows):
-    return dict(rows_of(rows, "line_id", "finding"))
-
-
-def test_the_audit_finds_what_happened_between_the_funds_check_and_posting(spark, warehouse_of, stop_once):
-    """One approval is taken back, and the project of another moves to a new organization."""
+def approved_and_valid(warehouse_of, *others):
+    """Payments 1, 2 and 5 after a funds check that passed them, and their requests. The last has its own project."""
     moved = [line("191", 10, can=OTHER_CAN, document_number="M"), posted("050", 99, can=OTHER_CAN, document_number="M")]
-    warehouse = warehouse_of(ledger_lines=[*payments(2), *moved])
+    warehouse = warehouse_of(ledger_lines=[*payments(2), *moved, *others])
     asked = materialize(interface.request_funds(warehouse, RUN).report)
     funds.record_funds_replies(warehouse, RUN, replies_to(asked))
     interface.check_funds(warehouse, RUN)
-    early = funds.audit_funds_approvals(warehouse, RUN)
-    assert (rows_of(early.report, "finding"), early.return_code) == (["PENDING"] * 3, 0)
+    return warehouse, asked
 
+
+def revoke_and_reorganize(warehouse, asked):
+    """The approval of payment 2 is taken back, and the project of payment 5 moves to a new organization."""
     funds.record_funds_replies(warehouse, RUN, replies_to(asked.where("line_id = 2"), "'FAIL'"))
     projects = warehouse.table("projects")
     reorganized = projects.withColumn("org_code", projects.org_code + (projects.can == OTHER_CAN).cast("int"))
     warehouse.publish("reorganize", {"projects": Replace(reorganized)})
+
+
+def lapses_of(warehouse):
+    return rows_of(warehouse.table("funds_lapses"), "line_id", "lapse", "changed_fields")
+
+
+def test_a_valid_line_does_not_post_once_its_approval_has_lapsed(warehouse_of, stop_once):
+    warehouse, asked = approved_and_valid(warehouse_of, line("191", 1, document_number="DOC1"))
+    revoke_and_reorganize(warehouse, asked)
+    stop_once()
+    with pytest.raises(OSError, match="stopped"):
+        interface.post_interface_batches(warehouse, RUN)
+    report = interface.post_interface_batches(warehouse, RUN).report
+    failed = [(line_id, "V", "FUNDS") for line_id in (2, 5, 7)]
+    assert rows_of(report, "line_id", "old_status", ERROR_TEXT) == [(1, "V", None), *failed]
+    assert lapses_of(warehouse) == [(2, "REFUSED", []), (5, "CHANGED", ["org_code"])]
+    assert requests_of(warehouse)[1:3] == [(2, 1, "ANSWERED", "FAIL"), (5, 2, "OPEN", None)]
+    audit = funds.audit_funds_approvals(warehouse, RUN)
+    assert findings_of(audit.report) == {1: "POSTED", 2: "REFUSED", 5: "UNANSWERED", 7: "UNUSED"}
+
+
+def test_a_valid_line_that_has_changed_can_be_approved_again_before_posting(warehouse_of):
+    warehouse, asked = approved_and_valid(warehouse_of)
+    revoke_and_reorganize(warehouse, asked)
+    again = materialize(interface.request_funds(warehouse, RUN).report)
+    assert rows_of(again, "line_id", "revision", "org_code") == [(5, 2, 8)]
+    assert rows_of(warehouse.interface(), "record_status") == ["V"] * 3
+
+    funds.record_funds_replies(warehouse, RUN, replies_to(again))
+    assert rows_of(interface.check_funds(warehouse, RUN).report, "line_id", ERROR_TEXT) == [(2, "FUNDS")]
+    interface.post_approved_batches(warehouse, RUN)
+    assert findings_of(funds.audit_funds_approvals(warehouse, RUN).report) == {1: "POSTED", 2: "REFUSED", 5: "POSTED"}
+    assert lapses_of(warehouse) == [(2, "REFUSED", [])]
+
+
+def test_being_valid_is_no_way_around_a_recorded_reply(spark, warehouse_of):
+    """Line 1 passes by its own verdict, 2 and 3 are made valid by hand, and 7 was valid before any request."""
+    first, *others = payments(3, funds_verdict=None)
+    earlier = line("191", 1, document_number="OLD", record_status="V")
+    warehouse = warehouse_of(ledger_lines=[first | {"funds_verdict": "PASS"}, *others, earlier])
+    interface.check_funds(warehouse, RUN)
+    interface.correct_lines(warehouse, RUN, spark.sql("SELECT 3 AS line_id, 900 AS amount"))
+    interface.record_line_status(warehouse, RUN, "V")
+    report = interface.post_approved_batches(warehouse, RUN).report
+    assert rows_of(report, "line_id", ERROR_TEXT) == [(1, "FUNDS"), (2, "FUNDS"), (3, "FUNDS"), (7, None)]
+    assert lapses_of(warehouse) == [(1, "UNANSWERED", []), (2, "UNANSWERED", []), (3, "WITHDRAWN", ["amount"])]
+    assert requests_of(warehouse) == [(1, 2, "OPEN", None), (2, 1, "OPEN", None), (3, 2, "OPEN", None)]
+
+
+def findings_of(rows):
+    return dict(rows_of(rows, "line_id", "finding"))
+
+
+def test_the_audit_finds_what_happened_between_the_funds_check_and_posting(warehouse_of, stop_once, monkeypatch):
+    """Posting is made to overlook the lapses, since the audit must not depend on it."""
+    warehouse, asked = approved_and_valid(warehouse_of)
+    early = funds.audit_funds_approvals(warehouse, RUN)
+    assert (rows_of(early.report, "finding"), early.return_code) == (["PENDING"] * 3, 0)
+
+    revoke_and_reorganize(warehouse, asked)
+    monkeypatch.setattr(Approvals, "lapses", None)
     interface.post_interface_batches(warehouse, RUN)
     stop_once()
     with pytest.raises(OSError, match="stopped"):
