@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.sql import lit
 from ledgerloom.plans import (
+    archive,
     billing,
     cards,
     corrections,
@@ -69,6 +70,7 @@ JOBS: Sequence[Callable] = (
     interface.record_line_status,
     interface.enforce_error_policy,
     interface.archive_records,
+    archive.audit_archive_totals,
     interface.build_accounting_events,
     events.reconcile_accounting_events,
     interface.publish_error_report,
@@ -124,6 +126,7 @@ OPTIONS = {
     "message": {"help": "why, for the people who look at it"},
     "failed_only": {"action": "store_true", "help": "reset only failed lines"},
     "include_posted": {"action": "store_true", "help": "reset posted lines too"},
+    "repair": {"action": "store_true", "help": "also set right what is found to be wrong"},
     "program_only": {"action": "store_true", "help": "leave other card programs alone"},
     "period": {"metavar": "YYYY-MM", "help": "card statement period"},
     "batch_ids": {"metavar": "CSV", "help": "journal batches whose headers move, in a column batch_id"},

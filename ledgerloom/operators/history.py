@@ -6,14 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from ledgerloom.functions.lines import BALANCE_KEY, BATCH, HAS_BALANCE_KEY, IS_LIVE, MONEY_TOTAL, SIGNED_AMOUNT, total
-from ledgerloom.functions.sql import cols, composite_key, named
+from ledgerloom.functions.sql import cols, composite_key, first_label, named
 from ledgerloom.sources.tables import CODING_COLUMNS
 
 BATCH_KEY = composite_key(*BATCH)
 # What a suspense reversal copies from the line that it matches.
 FROM_MATCH = ("tcode", "can_fy", "can", "task_number", "object_class", "gl_code", "expenditure_item_date")
 
-_BALANCE = [*BALANCE_KEY, "batch_number", "tcode"]
+ENTRY_KEY = [*BALANCE_KEY, "batch_number", "tcode"]
+SCHEDULE_KEY = ["schedule_number", "tcode"]
 
 # Given a table of keys, rows that include all those with these keys.
 Lookup = Callable[[DataFrame], DataFrame]
@@ -22,13 +23,13 @@ Lookup = Callable[[DataFrame], DataFrame]
 def balance_entries(lines: DataFrame, *per: str) -> DataFrame:
     """What each live line adds to its ``balance`` and ``line_count``."""
     return lines.where(f"{IS_LIVE} AND {HAS_BALANCE_KEY}").selectExpr(
-        *_BALANCE, *per, f"CAST({SIGNED_AMOUNT} AS {MONEY_TOTAL}) AS balance", "1L AS line_count"
+        *ENTRY_KEY, *per, f"CAST({SIGNED_AMOUNT} AS {MONEY_TOTAL}) AS balance", "1L AS line_count"
     )
 
 
 def summed(entries: DataFrame, *per: str) -> DataFrame:
     """One entry per balance key, feeder and transaction code."""
-    return entries.groupBy(*_BALANCE, *per).agg(*named(balance=total("balance"), line_count="sum(line_count)"))
+    return entries.groupBy(*ENTRY_KEY, *per).agg(*named(balance=total("balance"), line_count="sum(line_count)"))
 
 
 def scheduled_lines(lines: DataFrame, batch: str, posted_before: str) -> DataFrame:
@@ -47,7 +48,7 @@ def scheduled_lines(lines: DataFrame, batch: str, posted_before: str) -> DataFra
 
 def lowest_two(scheduled: DataFrame, *per: str) -> DataFrame:
     """Per schedule and code the two lines with the lowest ids, and their ``place``. Spark cuts before the shuffle."""
-    key = ", ".join(["schedule_number", "tcode", *per])
+    key = ", ".join([*SCHEDULE_KEY, *per])
     placed = scheduled.withColumns(cols(place=f"row_number() OVER (PARTITION BY {key} ORDER BY line.line_id)"))
     return placed.where("place <= 2")
 
@@ -57,6 +58,34 @@ def stored_schedules(lines: DataFrame) -> DataFrame:
     return scheduled_lines(lines, f"IF(tier = 'INTERFACE', {BATCH_KEY}, NULL)", "record_status = 'P'")
 
 
+def _side_by_side(stored: DataFrame, actual: DataFrame) -> DataFrame:
+    return stored.withColumns(cols(is_stored="true")).unionByName(actual.withColumns(cols(is_stored="false")))
+
+
+def balance_drift(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The keys whose ``stored`` entries are not what the lines add up to, with both figures and a ``finding``.
+
+    That is MISSING without an entry, STRAY without a live line, and otherwise DIFFERENT. Both sides are
+    summed in one aggregation, so a hot key reaches the shuffle as one row per task.
+    """
+    sums = named(
+        stored_balance=total("balance", "is_stored"),
+        stored_lines="sum(IF(is_stored, line_count, 0))",
+        balance=total("balance", "NOT is_stored"),
+        line_count="sum(IF(is_stored, 0, line_count))",
+    )
+    finding = first_label(("MISSING", "stored_lines = 0"), ("STRAY", "line_count = 0"), otherwise="DIFFERENT")
+    compared = _side_by_side(stored, balance_entries(lines)).groupBy(*ENTRY_KEY).agg(*sums)
+    return compared.where("stored_balance <> balance OR stored_lines <> line_count").withColumns(cols(finding=finding))
+
+
+def schedule_drift(stored: DataFrame, actual: DataFrame) -> DataFrame:
+    """The schedules and codes whose ``stored`` lines are not the ``actual`` ones. A later backfill changes neither."""
+    compared = [*SCHEDULE_KEY, *named(**{f"match_{name}": f"line.{name}" for name in ("line_id", *FROM_MATCH)})]
+    counted = _side_by_side(stored, actual).groupBy(*compared).agg(*named(surplus="sum(IF(is_stored, 1, -1))"))
+    return counted.where("surplus <> 0").select(*SCHEDULE_KEY).distinct()
+
+
 class History(NamedTuple):
     """Balance entries by ``doc_key`` and ``can_fy``, scheduled lines by ``schedule_number``, and line ids.
 

@@ -7,9 +7,24 @@ The balances are cut by fiscal year as well, so a run of any size leaves the yea
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.history import History, Lookup, balance_entries, lowest_two, stored_schedules, summed
+from ledgerloom.operators.history import (
+    ENTRY_KEY,
+    SCHEDULE_KEY,
+    History,
+    Lookup,
+    balance_drift,
+    balance_entries,
+    lowest_two,
+    schedule_drift,
+    stored_schedules,
+    summed,
+)
+from ledgerloom.operators.scale import join_group, measure
+from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
+from ledgerloom.settings import Run
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import as_stored_lines, with_doc_key
-from ledgerloom.sources.warehouse import Append, Change, Fold, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Fold, Merge, Replace, Warehouse
 
 # For each table of totals, what a line adds to it and how its rows are folded together.
 TOTALS = {
@@ -54,3 +69,41 @@ def in_periods(warehouse: Warehouse, name: str, periods: DataFrame) -> DataFrame
     """The rows with a ``period_name`` of ``periods`` in a table such as ``archive_lines``. No other is opened."""
     wanted = periods.select("period_name")
     return warehouse.table(name, warehouse.partitions_of(name, wanted)).join(wanted, "period_name", "left_semi")
+
+
+def audit_archive_totals(warehouse: Warehouse, run: Run, repair: bool = False) -> Outcome:
+    """Check the totals that posting trusts against the archive's lines, as after a load or purge from outside.
+
+    The report, ``balance_drift``, has the balances that differ. The counts also say how many suspense
+    schedules do, and whether the last id lags behind, so that it could be given out again. Any of these
+    gives a warning. With ``repair`` the totals are set right, and only the partitions that were wrong are rewritten.
+    """
+    lines = with_doc_key(warehouse.table("archive_lines"))
+    if _has_totals(warehouse):
+        stored = {name: warehouse.table(name) for name in TOTALS}
+    else:
+        # Posting still reads the lines themselves, so nothing can have drifted.
+        lines = lines.limit(0)
+        stored = {name: entries(lines) for name, (entries, _) in TOTALS.items()}
+
+    def afresh(name: str) -> DataFrame:
+        entries, combine = TOTALS[name]
+        return materialize(combine(entries(lines)))
+
+    scheduled, last_id = afresh("archive_schedules"), afresh("archive_line_ids")
+    balances = measure(balance_drift(stored["archive_balances"], lines))
+    schedules = measure(schedule_drift(stored["archive_schedules"], scheduled))
+    lagging = last_id.where(last_id["line_id"] > stored["archive_line_ids"].selectExpr("max(line_id)").scalar())
+    drift = {"drifted_balances": balances.count, "drifted_schedules": schedules.count, "lagging_ids": lagging.count()}
+
+    changes: dict[str, Change] = {"balance_drift": Replace(stamped(balances.rows, run))}
+    if repair and balances.count:
+        right = balances.rows.where("line_count > 0").select(*stored["archive_balances"].columns)
+        changes["archive_balances"] = Merge(right, ENTRY_KEY, balances.rows)
+    if repair and schedules.count:
+        right = join_group(scheduled, schedules.for_join(), SCHEDULE_KEY, "left_semi")
+        changes["archive_schedules"] = Merge(right, SCHEDULE_KEY, schedules.rows)
+    if repair and drift["lagging_ids"]:
+        changes["archive_line_ids"] = Replace(last_id)
+    counts = warehouse.publish("audit_archive_totals", changes)
+    return Outcome(balances.rows, counts | drift, WARNING if any(drift.values()) else SUCCESS)

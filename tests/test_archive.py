@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.functions.lines import ERROR_TEXT
+from ledgerloom.functions.sql import cols
 from ledgerloom.plans import archive, cards, interface, journals, projects, staging
 from ledgerloom.queries.snapshot import RUN
 from ledgerloom.sources.partitions import YEAR_CYCLE
@@ -79,6 +80,39 @@ def test_totals_keep_one_row_per_key_and_a_run_opens_only_its_own(spark, warehou
     assert len(partitions_read(found)) == 24 and found.count() == asked.count() > 600
 
 
+def drift_of(outcome):
+    return *(outcome.counts[n] for n in ("drifted_balances", "drifted_schedules", "lagging_ids")), outcome.return_code
+
+
+def test_totals_that_have_drifted_are_found_and_only_their_partitions_repaired(spark, tables, tmp_path, stop_once):
+    """On purpose, and past the totals: line 1 and the first deposit go, 2 is raised, and 3 is copied to a new key."""
+    deposits = [posted("241", 25, document_number=None, document_ref=None, schedule_number="S1") for _ in range(3)]
+    opening = tables(ledger_lines=[*(posted("050", 9, document_number=f"D{n}") for n in range(1, 41)), *deposits])
+    warehouse = Warehouse(spark, str(tmp_path), opening, buckets=8)
+    assert drift_of(archive.audit_archive_totals(warehouse, RUN, repair=True)) == (0, 0, 0, 0)
+    warehouse.publish("take in", archive.archiving(warehouse, warehouse.interface().limit(0)))
+    lines, before = warehouse.table("archive_lines"), files_of(warehouse, "archive_balances")
+    raised = lines.where("line_id NOT IN (1, 41)").withColumns(cols(amount="IF(line_id = 2, 10, amount)"))
+    copied = lines.where("line_id = 3").withColumns(cols(line_id="99L", document_number="'NEW'"))
+    warehouse.publish("from outside", {"archive_lines": Replace(raised.union(copied))})
+
+    found = archive.audit_archive_totals(warehouse, RUN)
+    expected = [("410D1", 9, 0, "STRAY"), ("410D2", 9, 10, "DIFFERENT"), ("410NEW", 0, 9, "MISSING")]
+    assert rows_of(found.report, "doc_key", "stored_balance", "balance", "finding") == expected
+    stop_once()
+    with pytest.raises(OSError, match="stopped"):
+        archive.audit_archive_totals(warehouse, RUN, repair=True)
+    assert files_of(warehouse, "archive_balances") == before
+
+    assert drift_of(archive.audit_archive_totals(warehouse, RUN, repair=True)) == drift_of(found) == (3, 1, 1, 1)
+    assert len(before) == 8 and len(before - files_of(warehouse, "archive_balances")) <= 3
+    for name, (entries, combine) in archive.TOTALS.items():
+        afresh = combine(entries(with_doc_key(warehouse.table("archive_lines"))))
+        assert sorted(map(repr, warehouse.table(name).collect())) == sorted(map(repr, afresh.collect()))
+    projects.backfill_posted_coding(warehouse, RUN)
+    assert drift_of(archive.audit_archive_totals(warehouse, RUN)) == (0, 0, 0, 0)
+
+
 def test_a_run_on_every_document_leaves_the_balances_of_other_years_alone(spark, tables, tmp_path):
     """The last payment finds its obligation only under the year of spending, so it gets past that rule."""
     numbers = [f"D{n}" for n in range(30)]
