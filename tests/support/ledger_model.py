@@ -352,6 +352,22 @@ class LedgerModel:
             amounts = old_amounts[line.line_id], line.amount
             yield line.line_id, *amounts, states[line.line_id], line.funds_verdict, line.record_status, _text(line)
 
+    def posted_after_revocations(self, is_revoked):
+        """Answer the requests, check funds, take some passes back, and post with their valid lines new again."""
+        answered = {row[0] for row in self.funds_requests()}
+        listed = {row.lookup_code for row in self._query("FROM lookups WHERE lookup_type = 'FUNDS_CHECK_TCODE'")}
+        waiting = [line for line in self.stored if line.tier == "INTERFACE"]
+        for batch in _grouped(waiting, "file_name", "batch_number").values():
+            self._check_funds(batch, listed)
+        ready = {line.line_id for batch in filter(self._passes_gate, self._batches("N", "V")) for line in batch}
+        lapsed = set()
+        for line in waiting:
+            line.old_status = line.record_status
+            if line.record_status == "V" and line.line_id in answered and line.line_id in ready and is_revoked(line):
+                line.record_status, line.funds_verdict = "N", "FAIL"
+                lapsed.add(line.line_id)
+        return [(*row[:3], row[0] in lapsed, *row[3:]) for row in self.posted_batches()]
+
     def reconciled_events(self):
         """Post, archive what posted, reprocess, and compare each event that is left with its posted lines."""
         events = {}
