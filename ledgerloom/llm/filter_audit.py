@@ -4,14 +4,18 @@ What a filter removes depends on which filters ran before it, but not on their o
 of filters form a lattice, with an edge wherever one more filter is applied, and an order is a path
 from the empty set to the full one. Documents are counted once per edge. The orders through an edge
 are those that reach its start times those that leave its end, which weights the edge in the
-filter's Shapley value. The steps of any one order are read off the same edges.
+filter's Shapley value. The steps of any one order are read off the same edges, and so are the
+overlaps between filters and the order that costs least.
 """
 
+import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.sql import cols, lit, named
 from ledgerloom.llm.frames import TEXT, quoted, store
@@ -171,6 +175,62 @@ def shapley_values(edges: DataFrame) -> DataFrame:
     return edges.groupBy("part", "filter").agg(*spread, *named(shapley_value="max(shapley) / sum(orders)"))
 
 
+def _small_table(beside: DataFrame, rows: list[dict], schema: str) -> DataFrame:
+    """Rows about the lattice, whose number ``MOST_FILTERS`` bounds, marked for broadcast."""
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+    return F.broadcast(beside.sparkSession.createDataFrame(table))
+
+
+def pair_overlaps(edges: DataFrame, lattice: Lattice) -> DataFrame:
+    """Per part, the documents that a ``filter`` and an ``other`` contend for: whichever runs first removes them.
+
+    Only the orders in which the two are neighbours that could change places count. ``overlap`` is the
+    mean over those, which without constraints is the Shapley interaction index of the documents kept.
+    It lies between ``least_overlap`` and ``most_overlap``. Filters that cannot change places have no row.
+    """
+    squares = [
+        {"state": state | after << other, "filter": lattice.names[number], "other": lattice.names[other]}
+        | {"start": state, "sign": -1 if after else 1, "swaps": lattice.reaching[state] * lattice.leaving[both]}
+        for state, number in lattice.edges
+        for other in range(number + 1, len(lattice.names))
+        if (state, other) in lattice.edges
+        for both in [state | 1 << number | 1 << other]
+        for after in (0, 1)
+    ]
+    sides = _small_table(edges, squares, "state INT, filter STRING, other STRING, start INT, sign INT, swaps BIGINT")
+    pair = ["part", "filter", "other"]
+    by_start = edges.select("part", "state", "filter", "removed").join(sides, ["state", "filter"])
+    shared = by_start.groupBy(*pair, "start", "swaps").agg(*named(shared="sum(sign * removed)"))
+    spread = named(least_overlap="min(shared)", most_overlap="max(shared)", overlap="sum(swaps * shared) / sum(swaps)")
+    return shared.groupBy(*pair).agg(*spread)
+
+
+def cheapest_orders(edges: DataFrame, lattice: Lattice, costs: Mapping[str, float] | None = None) -> DataFrame:
+    """Per part, the ``filters`` in the order that costs least, and that ``cost``.
+
+    A filter costs its entry in ``costs``, or else 1, for each document that reaches it. Of equally cheap
+    orders, the first by name is given. This is a shortest path through the lattice, so no order is listed.
+    """
+    prices = dict.fromkeys(lattice.names, 1) | dict(costs or {})
+    if len(prices) > len(lattice.names) or not all(0 <= price < math.inf for price in prices.values()):
+        raise ValueError("Give costs only for the filters of the lattice, finite and not negative")
+    listed = [{"filter": name, "bit": 1 << n, "price": float(price)} for n, (name, price) in enumerate(prices.items())]
+    priced = edges.select("part", "state", "filter", "kept", "removed").join(
+        _small_table(edges, listed, "filter STRING, bit INT, price DOUBLE"), "filter"
+    )
+    by_part = (
+        priced.groupBy("part", *named(target="state | bit"))
+        .agg(*named(entering="collect_list(struct(state, filter, price * (kept + removed) AS cost))"))
+        .groupBy("part")
+        .agg(*named(entering="map_from_entries(collect_list(struct(target, entering)))"))
+    )
+    path = "struct(best[e.state].cost + e.cost AS cost, array_append(best[e.state].filters, e.filter) AS filters)"
+    extended = f"array_append(best, array_min(transform(entering[target], e -> {path})))"
+    start = "CAST(array(struct(0, array())) AS ARRAY<STRUCT<cost DOUBLE, filters ARRAY<STRING>>>)"
+    best = f"aggregate(sequence(1, {lattice.full}), {start}, (best, target) -> {extended})[{lattice.full}]"
+    return by_part.selectExpr("part", f"inline(array({best}))").select("part", "filters", "cost")
+
+
 def steps_by_order(edges: DataFrame, lattice: Lattice, separator: str = "") -> DataFrame:
     """The edges once for each order that takes them, with its ``filter_order`` and their ``step`` in it, from 1."""
     if lattice.leaving[0] > MOST_LISTED_ORDERS:

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 from math import factorial
 
 import duckdb
@@ -105,3 +105,31 @@ def test_the_query_on_the_sample_tables(spark, sample_folder):
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
     assert_scalable([result])
+
+
+@pytest.mark.parametrize("before", [[], ["wy", "xy"], ["wx", "xy", "yz"]], ids=["free", "constrained", "one order"])
+def test_overlaps_and_cheapest_orders_match_a_walk_through_every_order(spark, before):
+    dice, costs, lattice = random.Random(5), {"w": 8, "x": 0.5}, Lattice("wxyz", before)
+    rows = [(dice.choice(["p", None]), *dice.choices([True, False, None], k=4)) for _ in range(200)]
+    rows += [("all orders tie", False, False, False, False)] * 2
+    docs = frame(spark, rows, "part STRING, w BOOLEAN, x BOOLEAN, y BOOLEAN, z BOOLEAN")
+    edges = filter_audit.audit_edges(docs, {name: name for name in "wxyz"}, "part", {"price": "w"}, before)
+    orders = {"".join(o) for o in permutations("wxyz") if all(o.index(a) < o.index(b) for a, b in before)}
+
+    overlaps, cheapest = [], []
+    for part in {row[0] for row in rows}:
+        failed = [{name for name, fails in zip("wxyz", row[1:]) if fails} for row in rows if row[0] == part]
+        left = {order[:n]: [doc for doc in failed if doc.isdisjoint(order[:n])] for order in orders for n in range(4)}
+        priced = ((sum(costs.get(name, 1) * len(left[o[:n]]) for n, name in enumerate(o)), o) for o in orders)
+        cheapest.append((part, *min(priced)))
+        for a, b in combinations("wxyz", 2):
+            starts = [o.partition(a + b)[0] for o in orders if a + b in o and o.replace(a + b, b + a) in orders]
+            if shared := [sum({a, b} <= doc for doc in left[start]) for start in starts]:
+                overlaps.append((part, a, b, min(shared), max(shared), sum(shared) / len(shared)))
+    assert_same_rows(filter_audit.pair_overlaps(edges, lattice), overlaps)
+    found = filter_audit.cheapest_orders(edges, lattice, costs)
+    assert_same_rows(found.selectExpr("part", "cost", "array_join(filters, '')"), cheapest)
+    assert filter_audit.cheapest_orders(edges.limit(0), lattice).collect() == []
+    for wrong in ({"v": 1}, {"w": -1}, {"w": float("nan")}):
+        with pytest.raises(ValueError, match="costs"):
+            filter_audit.cheapest_orders(edges, lattice, wrong)
