@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerloom.functions.sql import named
 from ledgerloom.llm import broadcast
 from ledgerloom.llm.arrays import Texts, bounds_of, group_sums, lists_of, owners_of, struct_of
-from ledgerloom.llm.frames import batch_slices, expand, store
+from ledgerloom.llm.frames import batch_slices, expand, quoted, store
 from ledgerloom.llm.packing import Encoder
 
 # Entries per row of a task's count vector, so that many tasks can add the vectors up.
@@ -231,6 +231,35 @@ def token_groups(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
     return _mapped(encoded.select("doc_id", "ids_a", "ids_b"), schema, listed)
 
 
+def carry_values(encoded: DataFrame, pair: TokenizerPair, column: str = "values_a") -> DataFrame:
+    """Carry a number per A token, such as a teacher's log-probability, over to the B tokens.
+
+    ``column`` has an array as long as the document's A ids. The sum of each group is shared among its B
+    tokens by their bytes, so every group and document keeps its total. The result has one row per
+    document, with ``doc_id`` and the arrays ``ids_b`` and ``values_b``. The latter is null if the given
+    array is null or of another length, and a null element makes its own group NaN.
+    """
+    shared = broadcast(encoded.sparkSession, pair)
+
+    def carry(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batch_slices(batches, "ids_a"):
+            groups, given = shared.value.groups(batch), batch["given"]
+            a, b = groups.a, groups.b
+            fits = pc.list_value_length(given).fill_null(-1).to_numpy() == np.diff(a.bounds)
+            of_a = np.zeros(len(a.ids))
+            of_a[np.repeat(fits, np.diff(a.bounds))] = given.filter(fits).flatten().fill_null(np.nan).to_numpy()
+            per_byte = np.bincount(owners_of(a.group_sizes), of_a) / np.diff(groups.ends, prepend=0)
+            of_b = lists_of(np.diff(b.bounds), np.repeat(per_byte, b.group_sizes) * shared.value.b.lengths[b.ids])
+            yield {
+                "doc_id": batch["doc_id"],
+                "ids_b": lists_of(np.diff(b.bounds), b.ids),
+                "values_b": of_b.take(pa.array(np.arange(len(fits)), mask=~fits)),
+            }
+
+    given = encoded.select("doc_id", "ids_a", "ids_b", *named(given=f"CAST({quoted(column)} AS ARRAY<DOUBLE>)"))
+    return _mapped(given, "doc_id BIGINT, ids_b ARRAY<INT>, values_b ARRAY<DOUBLE>", carry)
+
+
 def _count_in_tasks(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Each task's count vector in blocks, and its irregular links with their counts."""
     shared = broadcast(encoded.sparkSession, pair)
