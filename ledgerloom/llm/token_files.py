@@ -248,6 +248,33 @@ class FrameReader:
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self._dictionary))
         return [np.frombuffer(decompressor.decompress(frame), self._id_type) for frame in frames]
 
+    def problems(self, shard: str, offset: int, sizes: np.ndarray, n_tokens: np.ndarray) -> list[str | None]:
+        """What is wrong with each of some frames that follow one another. A failure of the storage is raised."""
+        (files, root), header = _open(self._uri), _header(self._dictionary)
+        stored = files.get_file_info(f"{root}/shards/{shard}")
+        if not stored.is_file:
+            return ["MISSING_SHARD"] * len(sizes)
+        with files.open_input_file(stored.path) as stream:
+            if stored.size < len(header) or stream.read_at(len(header), 0) != header:
+                return ["BAD_HEADER"] * len(sizes)
+            content = memoryview(stream.read_at(np.sum(sizes), offset) if offset < stored.size else b"")
+        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self._dictionary))
+
+        def problem(start: int, stop: int, id_bytes: int) -> str | None:
+            if stop > len(content):
+                return "TRUNCATED"
+            try:
+                # Compared first, since a damaged frame may claim to be of any size.
+                if zstandard.frame_content_size(content[start:stop]) != id_bytes:
+                    return "WRONG_LENGTH"
+                decompressor.decompress(content[start:stop])
+            except zstandard.ZstdError:
+                return "BAD_FRAME"
+            return None
+
+        bounds = bounds_of(sizes)
+        return list(map(problem, bounds[:-1], bounds[1:], n_tokens * np.dtype(self._id_type).itemsize))
+
 
 def _neighbours(entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of index entries whose frames follow one another in a shard, of a bounded size."""
@@ -293,6 +320,25 @@ class TokenFiles:
                 }
                 yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"], **found})
 
-        tasks = _tasks(entries.sparkSession, self.manifest.compressed_bytes, Compression.shard_bytes)
-        ordered = entries.select(*self.index.columns).repartitionByRange(tasks, "start").sortWithinPartitions("start")
+        ordered = self._in_order(entries)
         return ordered.mapInArrow(fetch, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids BINARY")
+
+    def damaged(self) -> DataFrame:
+        """The entries of the index whose ids cannot be read back, each with its ``problem``, all found in one pass.
+
+        That is MISSING_SHARD, BAD_HEADER as under another dictionary, TRUNCATED, WRONG_LENGTH, or BAD_FRAME
+        if it cannot be decoded or fails its checksum. Damage to one frame says nothing of its neighbours.
+        """
+        reader = self.reader
+
+        def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _neighbours(batches):
+                place = rows["shard"][0].as_py(), rows["offset"][0].as_py(), rows["size"].to_numpy()
+                found = pa.array(reader.problems(*place, rows["n_tokens"].to_numpy()), pa.string())
+                yield rows.append_column("problem", found).filter(found.is_valid())
+
+        return self._in_order(self.index).mapInArrow(check, f"{INDEX_SCHEMA}, problem STRING")
+
+    def _in_order(self, entries: DataFrame) -> DataFrame:
+        tasks = _tasks(entries.sparkSession, self.manifest.compressed_bytes, Compression.shard_bytes)
+        return entries.select(*self.index.columns).repartitionByRange(tasks, "start").sortWithinPartitions("start")

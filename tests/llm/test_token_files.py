@@ -1,8 +1,10 @@
 import hashlib
 import os
+import shutil
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -51,6 +53,7 @@ def test_every_document_comes_back_in_id_order(spark, tmp_path, ids_of, rows, en
     starts = [0, *accumulate(len(ids) for _, ids in restored)]
     assert [*(row.start for row in found), files.manifest.n_tokens] == starts
     assert (files.manifest.n_documents, files.manifest.id_type) == (len(rows), "<u2" if end_id == 2 else "<u4")
+    assert files.damaged().collect() == []
 
 
 def test_starts_are_the_same_when_the_tasks_are_too_many_to_broadcast(spark, tmp_path, written, monkeypatch):
@@ -102,6 +105,27 @@ def test_damage_and_a_foreign_dictionary_are_noticed(spark, tmp_path):
         TokenFiles(spark, str(tmp_path))
 
 
+def test_one_pass_lists_every_damaged_document_and_no_other(spark, written, tmp_path):
+    """A copy of the files is corrupted on purpose: its first five shards each in another way."""
+    folder, files = written
+    assert files.damaged().collect() == []
+    by_shard = [list(rows) for _, rows in groupby(files.index.orderBy("start").collect(), attrgetter("shard"))]
+    missing, foreign, cut, flipped, resized = by_shard[:5]
+    copy = shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns(missing[0].shard))
+    for entry, place in ((foreign[0], 10), (flipped[1], flipped[2].offset - 1), (resized[0], resized[0].offset + 9)):
+        content = bytearray((copy / "shards" / entry.shard).read_bytes())
+        content[place] ^= 2
+        (copy / "shards" / entry.shard).write_bytes(content)
+    os.truncate(copy / "shards" / cut[0].shard, cut[-2].offset + 3)
+
+    harmed = {"MISSING_SHARD": missing, "BAD_HEADER": foreign, "TRUNCATED": cut[-2:]}
+    harmed |= {"BAD_FRAME": flipped[1:2], "WRONG_LENGTH": resized[:1]}
+    broken = TokenFiles(spark, str(copy))
+    assert_same_rows(broken.damaged(), [(*entry, problem) for problem, entries in harmed.items() for entry in entries])
+    sound = broken.index.join(broken.damaged(), "start", "left_anti")
+    assert len(broken.read(sound).collect()) == len(SHORT) - sum(map(len, harmed.values()))
+
+
 def test_a_used_folder_is_not_written_to_and_an_unfinished_one_not_read(spark, written, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_files(frame(spark, SHORT), str(written[0]))
