@@ -20,6 +20,7 @@ handed to it a bounded number at a time, and no other object is opened.
 
 import re
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -27,6 +28,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ DELIVERY_SCHEMA = """stored_as STRING, file_name STRING, piece INT, received_at
 OBJECTS_PER_READ = 50_000
 # Text that a task holds of an object while it tests whether that can be read to its end.
 PROBED_BYTES = 64 << 20
+# Longer objects are tested in a job each, of which this many run side by side at most.
+SINGLE_READS = 256
 
 # A block number holds a byte offset in its low bits and the piece of the file above them.
 _OFFSET_BITS = 44
@@ -69,6 +73,14 @@ def _names(objects: DataFrame) -> list[str]:
     return objects.select("stored_as").toArrow()["stored_as"].to_pylist()
 
 
+def _failed_object(error: Exception, names: Collection[str]) -> str:
+    """Which of the objects a read has failed on. A failure of any other kind is raised again."""
+    failed = _FAILED_READ.search(str(error))
+    if not failed or unquote(failed[1]) not in names:
+        raise error
+    return unquote(failed[1])
+
+
 @dataclass(frozen=True)
 class Inbox:
     """Objects must be moved into ``folder`` complete, and must not change while a job runs.
@@ -157,8 +169,8 @@ class Inbox:
         block = f"shiftleft(CAST(coalesce(piece, 0) AS BIGINT), {_OFFSET_BITS}) + block AS block"
         return materialize(placed.selectExpr(*about, block, "ordinal", "record_text"))
 
-    def _probe(self, objects: DataFrame) -> DataFrame:
-        """Those of the objects that fail within their first ``PROBED_BYTES`` of text, all found in one pass.
+    def _probe(self, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the objects that fail within their first ``PROBED_BYTES`` of text, and those that are longer.
 
         Each is read as a single record, which it gives only if its end is reached. One that is too long
         gives none either, so those without are told apart by how much of them can be read. An archive
@@ -171,24 +183,45 @@ class Inbox:
         legible = self._scan(spark, _names(suspects), ignoreCorruptFiles=True).groupBy("stored_as")
         # A line end takes up to two bytes, and a byte order mark three.
         long = legible.agg(*named(bytes="sum(octet_length(record_text) + 2) + 3")).where(f"bytes >= {PROBED_BYTES}")
-        return materialize(suspects.join(long, "stored_as", "left_anti"))
+        broken = materialize(suspects.join(long, "stored_as", "left_anti"))
+        return broken, suspects.join(broken, "stored_as", "left_anti")
+
+    def _read_singly(self, objects: DataFrame) -> DataFrame:
+        """Those of the objects that fail anywhere. Each is read by a job of its own, so no failure stops another."""
+        spark = objects.sparkSession
+
+        def failure(name: str) -> str | None:
+            try:
+                self._scan(spark, [name]).count()
+            except (Py4JJavaError, PySparkException) as error:
+                return _failed_object(error, [name])
+            return None
+
+        with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, SINGLE_READS)) as pool:
+            reads = [pool.submit(inheritable_thread_target(spark)(failure), name) for name in _names(objects)]
+        failed = pa.array([read.result() for read in reads], pa.string()).drop_null()
+        return spark.createDataFrame(pa.table({"stored_as": failed}))
 
     def _read_portion(self, objects: Measured, portion: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         """The records of some objects, and tables of those that could not be read.
 
-        The first failure starts a probe. An object that fails beyond its reach is named by the next failure.
+        The first failure starts a probe, and a second a test of all the objects beyond its reach. So the
+        number of reads does not grow with that of bad objects.
         """
         unreadable: list[DataFrame] = []
         while True:
+            names = _names(portion)
             try:
-                return self._records(objects, names := _names(portion)), unreadable
+                return self._records(objects, names), unreadable
             except (Py4JJavaError, PySparkException) as error:
-                failed = _FAILED_READ.search(str(error))
-                if not failed or (name := unquote(failed[1])) not in names:
-                    raise
-                others = portion.where(f"stored_as <> {lit(name)}")
-                found = portion.where(f"stored_as = {lit(name)}")
-                unreadable.append(materialize(found if unreadable else found.union(self._probe(others))))
+                is_other = f"(stored_as <> {lit(_failed_object(error, names))})"
+                found = portion.where(f"NOT {is_other}")
+                if not unreadable:
+                    broken, long = self._probe(portion.where(is_other))
+                    found = found.union(broken)
+                elif len(unreadable) == 1:
+                    found = found.union(self._read_singly(long.where(is_other)))
+                unreadable.append(materialize(found))
                 portion = materialize(portion.join(unreadable[-1], "stored_as", "left_anti"))
 
     def read(self, waiting: DataFrame) -> Intake:

@@ -182,6 +182,19 @@ def test_objects_beyond_the_reach_of_the_probe_are_judged_too(spark, tmp_path, s
     assert intake.refused == 4 and max(map(len, scans)) < 5
 
 
+def test_twenty_long_objects_that_fail_late_cost_no_read_each(spark, tmp_path, scans, monkeypatch):
+    """All archives but one are cut short on purpose."""
+    monkeypatch.setattr(inbox_module, "PROBED_BYTES", 1000)
+    for n in range(21):
+        (tmp_path / f"long{n}.gz").write_bytes(archive_of(50_000)[: -10 * n or None])
+    drop_file(tmp_path, "good.txt", ["one"])
+    intake = Inbox(str(tmp_path)).take(spark)
+    assert rows_of(intake.objects.groupBy("problem").count()) == [(None, 2), ("UNREADABLE", 20)]
+    assert rows_of(intake.records.groupBy("file_name").count()) == [("good.txt", 1), ("long0.gz", 50_000)]
+    # Two reads that are given up, the probe, and the read that counts.
+    assert sum("good.txt" in names for names in scans) == 4
+
+
 def test_the_delivery_report_follows_files_until_they_are_mended(spark, warehouse_of, tmp_path):
     """Two objects are named as archives on purpose, and are none."""
     for name in ("good.txt", "mended.gz", "first.txt", "second.gz", "half.txt", "_hidden.txt"):
