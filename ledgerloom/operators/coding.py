@@ -1,5 +1,7 @@
 """The accounting coding of posted lines: project, task, expenditure type and period."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BATCH, total
@@ -23,7 +25,6 @@ def with_coding(lines: DataFrame, master: MasterData, where: str = "true", day:
     today unless given. What they leave ambiguous or unknown is null.
     """
     day = day or lit(master.today)
-    in_force = f"coalesce(c.start_date <= {day}, true) AND coalesce(c.end_date >= {day}, true)"
     candidate = """struct(project_id, project_number, org_code, task.task_id, start_date, end_date,
         task.start_date AS opens, task.end_date AS closes)"""
     tasks = (
@@ -41,15 +42,22 @@ def with_coding(lines: DataFrame, master: MasterData, where: str = "true", day:
         .where(f"NOT {blank('object_class')}")
     )
 
-    def sole(choices: str) -> str:
-        return f"IF({where}, {let('IF(array_size(found) = 1, found[0], NULL)', found=choices)}, NULL)"
+    def in_force(choice: str) -> str:
+        return f"coalesce({choice}.start_date <= {day}, true) AND coalesce({choice}.end_date >= {day}, true)"
+
+    def covers(task: str) -> str:
+        return f"""{in_force(task)} AND expenditure_item_date >= coalesce({task}.opens, {day})
+            AND coalesce(expenditure_item_date <= {task}.closes, true)"""
+
+    def sole(choices: str, fits: Callable[[str], str], field: str = "") -> str:
+        """The one choice that fits, or the one value of a ``field``. A single choice is spared the slow lambdas."""
+        first, found = f"get({choices}, 0)", f"filter({choices}, c -> {fits('c')}){field}"
+        found = f"array_distinct({found})" if field else found
+        searched = let("IF(array_size(found) = 1, found[0], NULL)", found=found)
+        return f"IF({where}, IF(array_size({choices}) > 1, {searched}, IF({fits(first)}, {first}{field}, NULL)), NULL)"
 
-    covers = f"expenditure_item_date >= coalesce(c.opens, {day}) AND coalesce(expenditure_item_date <= c.closes, true)"
     resolved = master.attach(master.attach(lines, tasks, ["can", "task_number"]), types, "object_class").withColumns(
-        cols(
-            own_task=sole(f"filter(task_choices, c -> {in_force} AND {covers})"),
-            own_type=sole(f"array_distinct(filter(type_choices, c -> {in_force}).lookup_code)"),
-        )
+        cols(own_task=sole("task_choices", covers), own_type=sole("type_choices", in_force, ".lookup_code"))
     )
     values = {name: f"own_task.{name}" for name in CODING_COLUMNS} | {"expenditure_type": "own_type"}
     coded = resolved.withColumns(cols(**{name: f"IF({where}, {value}, {name})" for name, value in values.items()}))

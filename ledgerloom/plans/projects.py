@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.sql import cols
 from ledgerloom.operators import coding
 from ledgerloom.operators.coding import IS_CODED
 from ledgerloom.plans import archive, billing, interface, reports
@@ -9,9 +10,8 @@ from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, master_data
 from ledgerloom.plans.steps import run_steps
 from ledgerloom.settings import Run
 from ledgerloom.sources.partitions import NO_PERIOD
-from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS, as_stored_lines, with_doc_key
-from ledgerloom.sources.warehouse import Merge, Replace, Warehouse
+from ledgerloom.sources.tables import CODING_COLUMNS, PERIOD_COLUMNS, as_stored_lines
+from ledgerloom.sources.warehouse import Append, Merge, Replace, Update, Warehouse
 
 _STAMPS = (*CODING_COLUMNS, *PERIOD_COLUMNS)
 
@@ -23,21 +23,24 @@ def backfill_posted_coding(warehouse: Warehouse, run: Run) -> Outcome:
     posted line and whether it is ``resolved``. Those that are not stay posted and are listed in
     ``unresolved_lines``, with a warning.
     """
-    ledger, master = warehouse.ledger(), master_data(warehouse, run)
-    without_period = warehouse.table("interface_lines").unionByName(warehouse.table("archive_lines", [NO_PERIOD]))
-    uncoded = with_doc_key(without_period.where(f"record_status = 'P' AND NOT {IS_CODED}"))
-    filled = materialize(coding.coded_as_loaded(uncoded, ledger, master))
-    report = filled.unionByName(ledger.where(f"record_status = 'P' AND {IS_CODED}")).selectExpr(
-        "line_id", *_STAMPS, f"{coding.IS_RESOLVED} AS resolved"
-    )
-    waiting = as_stored_lines(filled.where(f"{IS_CODED} AND tier = 'INTERFACE'"), "INTERFACE")
-    archived = as_stored_lines(filled.where(f"{IS_CODED} AND tier <> 'INTERFACE'"), "ARCHIVE")
+    job, is_uncoded = "backfill_posted_coding", f"(record_status <=> 'P' AND NOT {IS_CODED})"
+    undated = warehouse.table("archive_lines", [NO_PERIOD])
+    lines = warehouse.table("interface_lines").withColumns(cols(in_archive="false"))
+    lines = lines.unionByName(undated.withColumns(cols(in_archive="true")))
+    filled = coding.coded_as_loaded(lines.where(is_uncoded), warehouse.ledger(), master_data(warehouse, run))
+    waiting = as_stored_lines(filled.where(f"NOT in_archive AND {IS_CODED}"), "INTERFACE")
+    archived = filled.where("in_archive").withColumns(cols(changed=IS_CODED, tier=f"IF({IS_CODED}, 'ARCHIVE', tier)"))
+    others = undated.where(f"NOT {is_uncoded}").withColumns(cols(changed="false"))
+    rewritten = Update(others.unionByName(archived.select(*others.columns)), [NO_PERIOD])
     changes = {
         "interface_lines": Merge(waiting, ["line_id"]),
-        "archive_lines": Merge(archived, ["line_id"], archived.selectExpr("line_id", "string(NULL) AS period_name")),
-        "unresolved_lines": Replace(report.where("NOT resolved")),
+        "archive_lines": Append(undated.limit(0)) if archived.where("changed").isEmpty() else rewritten,
     }
-    counts = warehouse.publish("backfill_posted_coding", changes)
+    with warehouse.together(job):
+        counts = warehouse.publish(job, changes)
+        posted = warehouse.ledger().where("record_status = 'P'")
+        report = posted.selectExpr("line_id", *_STAMPS, f"{coding.IS_RESOLVED} AS resolved")
+        counts |= warehouse.publish(job, {"unresolved_lines": Replace(report.where("NOT resolved"))})
     return Outcome(report, counts, WARNING if counts["unresolved_lines"] else SUCCESS)
 
 

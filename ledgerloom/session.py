@@ -15,8 +15,23 @@ SCALE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What the back office's tables need besides. Their rows are wide, yet take only some 20 bytes each on disk.
+LEDGER_SETTINGS = {
+    # The JVM only interprets a longer method, which is slower than doing without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each of a posting's many stages would otherwise render the whole plan in detail.
+    "spark.sql.ui.explainMode": "simple",
+    # A scan is given its files and folders by name, and would otherwise look each up in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+# Where no partition of a join's side is larger, that side is hashed, so that the wide lines need no sorting.
+_LEDGER_PARTITION_SIZE = "32m"
+# Waiting lines lie together in a small part of their table, so with one task per core most cores would idle.
+_TASKS_PER_CORE, _LEAST_TASKS = 4, 32
+
 RECOMMENDED = {
     **SCALE_SETTINGS,
+    **LEDGER_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,12 +41,6 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Posting works hard on each line, so even a small run is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Each of its many stages would otherwise render the whole plan in detail, for a page that is off.
-    "spark.sql.ui.explainMode": "simple",
-    # A scan is given its files and folders by name, and would otherwise look each up in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # The JVM only interprets a longer method, which is slower than doing without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One posting run compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,9 +53,21 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session those of ``SCALE_SETTINGS`` that its owner has not set."""
-    for name, value in SCALE_SETTINGS.items():
+def prepare(spark: SparkSession, settings: Mapping[str, str] = SCALE_SETTINGS) -> SparkSession:
+    """Give a session those of the settings that its owner has not set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def prepare_for_ledger(spark: SparkSession) -> SparkSession:
+    """Like :func:`prepare`, for a session that reads the back office's tables."""
+    tasks = str(max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, _LEAST_TASKS))
+    sizes = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _LEDGER_PARTITION_SIZE,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": _LEDGER_PARTITION_SIZE,
+    }
+    return prepare(spark, SCALE_SETTINGS | LEDGER_SETTINGS | sizes)

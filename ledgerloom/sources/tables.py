@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.lines import DOC_KEY, MONEY_TOTAL
 from ledgerloom.functions.sql import lit
-from ledgerloom.session import prepare
+from ledgerloom.session import prepare_for_ledger
 
 MONEY = "DECIMAL(18,2)"
 QUANTITY = "DECIMAL(18,5)"
@@ -140,7 +140,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return prepare_for_ledger(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

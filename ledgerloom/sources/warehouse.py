@@ -56,6 +56,17 @@ class Replace:
     partitions: Partitions = None
 
 
+@dataclass(frozen=True)
+class Update:
+    """Like ``Replace``, for rows that say whether they have ``changed``. Only those count as the change's rows.
+
+    A job that has read the partitions anyway is spared the join by which a ``Merge`` finds the rows that stay.
+    """
+
+    rows: DataFrame
+    partitions: Partitions = None
+
+
 @dataclass(frozen=True)
 class Merge:
     """Add the rows in place of the stored ones that have the key of an ``old`` row, by default of their own.
@@ -76,7 +87,7 @@ class Fold:
     combine: Callable[[DataFrame], DataFrame]
 
 
-Change = Append | Replace | Merge | Fold
+Change = Append | Replace | Update | Merge | Fold
 
 
 class ConcurrentPublish(RuntimeError):
@@ -299,6 +310,9 @@ class Warehouse:
         """Write a change. Returns the table that results, the number of the change's rows, and a way to read them."""
         if isinstance(change, Replace):
             return self._rewritten(name, change.rows, change.partitions)
+        if isinstance(change, Update):
+            table, count, _ = self._rewritten(name, change.rows, change.partitions, "changed")
+            return table, count, lambda: change.rows.where("changed").drop("changed")
         may_have_rows = self.has_stored(name) or name in SCHEMAS or name in _OPENING_PARTS
         if isinstance(change, Fold):
             partitions = self.partitions_of(name, change.rows) if may_have_rows else None
@@ -315,30 +329,34 @@ class Warehouse:
             rows = kept.unionByName(rows, allowMissingColumns=True)
         return self._rewritten(name, rows, partitions)[0], new.count, lambda: new.rows
 
-    def _rewritten(self, name: str, rows: DataFrame, emptied: Partitions) -> tuple[_Table, int, Callable]:
+    def _rewritten(self, name: str, rows: DataFrame, emptied: Partitions, *flags: str) -> tuple[_Table, int, Callable]:
         """Empty some partitions and add the rows. The first time, the other opening rows are written with them."""
         stored, opening = self._state.tables.get(name), self._opening_rows(name) if emptied else None
         if opening is not None:
             rows = opening.where(f"NOT {self._falls_in(name, emptied)}").unionByName(rows, allowMissingColumns=True)
         if stored is not None and emptied is not None and stored.schema != rows.schema.toNullable().jsonValue():
             rows = self._read(stored, ()).unionByName(rows, allowMissingColumns=True)
-        added, count = self._write(name, rows)
+        added, count = self._write(name, rows, *flags)
         before = {} if stored is None or emptied is None else stored.folders
         kept = {partition: folders for partition, folders in before.items() if partition not in emptied}
         folders = kept | {partition: kept.get(partition, []) + new for partition, new in added.folders.items()}
         with_opening = emptied is not None and not emptied and (stored is None or stored.with_opening)
         return _Table(added.schema, folders, with_opening), count, lambda: self._read(added)
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[_Table, int]:
-        """Write the rows to a new folder. Rebalancing gives each partition few files, and splits a large one."""
+    def _write(self, name: str, rows: DataFrame, *flags: str) -> tuple[_Table, int]:
+        """Write the rows to a new folder. Rebalancing gives each partition few files, and splits a large one.
+
+        The columns in ``flags`` are not stored, and only the rows for which they all hold are counted.
+        """
         folder, partition = f"{name}/{self.version + 1}-{uuid.uuid4().hex}", partition_of(name, self.buckets)
         dealt = rows.withColumns(cols(**{_PARTITION: partition})).hint("rebalance", _PARTITION) if partition else rows
         counted, path = Observation(), f"{self.root}/{folder}"
-        writer = dealt.observe(counted, *named(rows="count(*)")).write
+        count = f"count_if({' AND '.join(flags)})" if flags else "count(*)"
+        writer = dealt.observe(counted, *named(rows=count)).drop(*flags).write
         writer.parquet(path, partitionBy=_PARTITION if partition else None)
         if partition:
             subfolders = (entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{_PARTITION}="))
             folders = {entry.partition("=")[2]: [f"{folder}/{entry}"] for entry in subfolders}
         else:
             folders = {WHOLE: [folder]} if counted.get["rows"] else {}
-        return _Table(rows.schema.toNullable().jsonValue(), folders, False), counted.get["rows"]
+        return _Table(rows.drop(*flags).schema.toNullable().jsonValue(), folders, False), counted.get["rows"]
