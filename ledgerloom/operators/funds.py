@@ -131,22 +131,23 @@ def _withdraw(requests: DataFrame, where: str = "true") -> DataFrame:
 
 
 def revise_requests(stored: DataFrame, raised: DataFrame, examined: DataFrame) -> DataFrame:
-    """The requests that change when a run has ``raised`` these.
+    """All the requests once a run has ``raised`` these, and whether that has ``changed`` them.
 
     One that stands as it was raised keeps its state and its reply. ``examined`` has the run's
     ``line_id``, and says whether the line ``was_new``, so that it could have asked, and whether it ``moves``
     to the archive.
     """
-    known = stored.selectExpr("line_id", "revision AS earlier", f"IF({_IS_STANDING}, request_digest, NULL) AS standing")
-    renewed = raised.join(known, "line_id", "left").where("NOT request_digest <=> standing")
-    renewed = renewed.withColumns(cols(revision="coalesce(earlier, 0) + 1"))
-
-    asked_again = raised.selectExpr("line_id", "request_digest AS raised")
-    fates = stored.join(examined.select("line_id", "was_new", "moves"), "line_id").join(asked_again, "line_id", "left")
-    dropped = f"(was_new AND raised IS NULL AND {_IS_STANDING})"
-    carried = fates.where(f"{dropped} OR moves AND (raised IS NULL OR raised = request_digest AND {_IS_STANDING})")
-    carried = _withdraw(carried, dropped).withColumns(cols(archived="moves"))
-    return renewed.select(*stored.columns).unionByName(carried.select(*stored.columns))
+    fates = stored.join(examined.select("line_id", "was_new", "moves"), "line_id", "left")
+    paired = fates.join(raised.selectExpr("line_id", "struct(*) AS raised"), "line_id", "full").withColumns(
+        cols(
+            renewed=f"raised IS NOT NULL AND NOT raised.request_digest <=> IF({_IS_STANDING}, request_digest, NULL)",
+            dropped=f"was_new AND raised IS NULL AND {_IS_STANDING}",
+        )
+    )
+    carried = _withdraw(paired, "dropped").withColumns(cols(archived="IF(dropped OR moves, moves, archived)"))
+    renewal = {name: f"raised.{name}" for name in stored.columns} | {"revision": "coalesce(revision, 0) + 1"}
+    revised = {name: f"IF(renewed, {value}, {name})" for name, value in renewal.items()}
+    return carried.select(*named(**revised, changed="(renewed OR dropped OR moves) IS TRUE"))
 
 
 def outdated_requests(stored: DataFrame, corrected: DataFrame) -> DataFrame:

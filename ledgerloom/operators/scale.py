@@ -24,14 +24,20 @@ LINE_SALT = "pmod(hash(shiftright(line_id, 12)), 4096)"
 _ID_LANES = 4096
 
 
-def _row_bytes(rows: DataFrame) -> str:
-    sizes = [f"{8 * len(rows.columns)}L"]
-    for column in rows.schema:
-        if isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
-            sizes.append(f"coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)")
+def _row_bytes(schema: StructType, path: str = "") -> str:
+    sizes = [f"{8 * len(schema)}L"]
+    for column in schema:
+        if isinstance(column.dataType, StructType):
+            sizes.append(_row_bytes(column.dataType, f"{path}`{column.name}`."))
+        elif isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType):
+            sizes.append(f"coalesce(octet_length(CAST({path}`{column.name}` AS STRING)), 0)")
     return " + ".join(sizes)
 
 
+def _sizes(rows: DataFrame) -> list[Column]:
+    return named(row_count="count(*)", total_bytes=f"coalesce(sum({_row_bytes(rows.schema)}), 0)")
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The optimizer's size of a table: that of its files, or a huge number if unknown."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -116,12 +122,16 @@ class Measured:
 def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: str) -> Measured:
     """Materialize the rows, and in the same pass find their number, size and any ``aggregates``."""
     observation = Observation()
-    asked = named(row_count="count(*)", total_bytes=f"coalesce(sum({_row_bytes(rows)}), 0)", **aggregates)
-    rows = store(rows.observe(observation, *asked))
+    rows = store(rows.observe(observation, *_sizes(rows), *named(**aggregates)))
     figures = dict(observation.get)
     return Measured(rows, figures.pop("row_count"), figures.pop("total_bytes"), figures)
 
 
+def gauge(rows: DataFrame) -> Measured:
+    """The number and size of rows that are materialized already, without another copy of them."""
+    return Measured(rows, *rows.agg(*_sizes(rows)).first(), {})
+
+
 def running_total(rows: DataFrame, name: str, value: str, per: Sequence[str]) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, in order of ``block`` and ``ordinal``.
 

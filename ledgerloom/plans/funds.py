@@ -13,7 +13,7 @@ from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, stamped
 from ledgerloom.settings import Run
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import with_doc_key
-from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Replace, Warehouse
+from ledgerloom.sources.warehouse import Append, Change, Merge, Partitions, Replace, Update, Warehouse
 
 _TABLE = "funds_requests"
 
@@ -34,7 +34,10 @@ def raising(
 ) -> dict[str, Change]:
     """The change that stores the requests of a run on some ``partitions`` of the interface; see ``revise_requests``."""
     stored, raised = live_requests(warehouse, partitions), stamped(raised, run)
-    return {_TABLE: Append(raised)} if stored is None else _replacing(funds.revise_requests(stored, raised, examined))
+    if stored is None:
+        return {_TABLE: Append(raised)}
+    partitions = warehouse.hash_partitions if partitions is None else partitions
+    return {_TABLE: Update(funds.revise_requests(stored, raised, examined), partitions)}
 
 
 def lapsing(run: Run, lapses: DataFrame | None) -> dict[str, Change]:
@@ -60,7 +63,7 @@ def answering(run: Run, replies: DataFrame, requests: DataFrame) -> tuple[dict[s
     """The changes that record replies, and what became of each reply."""
     matched = measure(funds.match_replies(replies, requests), void="count_if(outcome NOT IN ('ACCEPTED', 'REPEATED'))")
     changes = {
-        _TABLE: Merge(funds.answered_requests(matched.rows), ["line_id"]),
+        _TABLE: Merge(funds.answered_requests(matched.rows), ["line_id"], materialized=True),
         "funds_replies": Append(stamped(matched.rows.where("outcome <> 'REPEATED'"), run)),
     }
     void = matched.figures["void"]

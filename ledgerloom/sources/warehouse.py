@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.sql import cols, is_in, named
-from ledgerloom.operators.scale import join_group, measure
+from ledgerloom.operators.scale import gauge, join_group, measure
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.partitions import WHOLE, partition_of
 from ledgerloom.sources.tables import SCHEMAS, empty_table, feed_records, read_table, with_doc_key
@@ -71,12 +71,14 @@ class Update:
 class Merge:
     """Add the rows in place of the stored ones that have the key of an ``old`` row, by default of their own.
 
-    Only the partitions in which the old rows fall are rewritten.
+    Only the partitions in which the old rows fall are rewritten. Rows that are ``materialized`` already are
+    not copied first.
     """
 
     rows: DataFrame
     key: Sequence[str]
     old: DataFrame | None = None
+    materialized: bool = False
 
 
 @dataclass(frozen=True)
@@ -320,7 +322,7 @@ class Warehouse:
             return self._rewritten(name, change.combine(rows), partitions)
         if isinstance(change, Append) or not may_have_rows:
             return self._rewritten(name, change.rows, ())
-        new = measure(change.rows)
+        new = gauge(change.rows) if change.materialized else measure(change.rows)
         old = new if change.old is None else measure(change.old)
         rows, partitions = new.rows, ()
         if old.count:

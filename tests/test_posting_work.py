@@ -1,12 +1,39 @@
 """Posting copies, joins and judges its lines no more often than it must."""
 
-from ledgerloom.plans import projects
-from ledgerloom.queries.snapshot import RUN
+import pytest
+
+from ledgerloom.plans import funds, interface, projects
+from ledgerloom.queries.snapshot import RUN, stored_replies
 from ledgerloom.sources.tables import read_table
 from tests.support.plans import physical_plan, recorded_frames
 from tests.support.tables import line, posted, rows_of
 
 
+@pytest.fixture
+def copies(spark, monkeypatch):
+    """Every DataFrame that is checkpointed from now on, in whichever thread."""
+    frames, frame_type = [], type(spark.range(1))
+    checkpoint = frame_type.checkpoint
+
+    def recorded(frame):
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return frames
+
+
+def having(frames, *columns):
+    return [frame for frame in frames if set(columns) <= set(frame.columns)]
+
+
+def with_approved_payment(warehouse_of):
+    warehouse = warehouse_of(ledger_lines=[line("191", 10), posted("050", 1000)])
+    requests = interface.request_funds(warehouse, RUN).report
+    funds.record_funds_replies(warehouse, RUN, stored_replies(warehouse, requests))
+    return warehouse
+
+
 def test_a_backfill_codes_the_archive_on_its_way_to_the_new_partitions(warehouse_of):
     archived = [*(posted("050", n) for n in range(1, 21)), line("050", 9, tier="ARCHIVE", record_status="E")]
     warehouse = warehouse_of(ledger_lines=archived)
@@ -30,3 +57,11 @@ def test_a_plain_session_joins_lines_without_sorting_them_and_keeps_its_own_sett
     joined = lines.join(lines.select("line_id"), "line_id")
     assert len(joined.collect()) == 2 and "ShuffledHashJoin" in physical_plan(joined)
     assert plain.conf.get("spark.sql.files.minPartitionNum") == "3"
+
+
+def test_a_round_trip_writes_its_requests_without_copying_them_first(warehouse_of, copies):
+    warehouse = with_approved_payment(warehouse_of)
+    assert interface.post_approved_batches(warehouse, RUN).counts["funds_requests"] == 1
+    stored = rows_of(warehouse.table("funds_requests"), "revision", "request_state", "funds_verdict", "archived")
+    assert stored == [(1, "ANSWERED", "PASS", True)]
+    assert having(copies, "request_state") == []
