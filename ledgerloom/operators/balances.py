@@ -180,18 +180,19 @@ def _positions(balances: DataFrame, lines: DataFrame, scope: Sequence[str], code
     """For each balance key, feeder family and salt among ``lines``, the pools that they can read.
 
     The windows run over totals, never over lines, and the salt keeps the join back to the lines
-    parallel however many of them one document has.
+    parallel however many of them one document has. They sort by a hash first, since keys mostly start alike.
     """
     key = [*BALANCE_KEY, *scope]
     family = f"{obligation_feeder(codes)} AS family"
     asked = lines.where(HAS_BALANCE_KEY).selectExpr(*key, family, f"{LINE_SALT} AS salt").distinct()
-    account = ", ".join(["doc_key", "can", *scope, "family"])
+    account = ", ".join(["doc_hash", "doc_key", "can", *scope, "family"])
     paid = f"batch_number = {payment_feeder(codes)} AND {is_in('tcode', codes.payments)}"
     obligated = f"batch_number = family AND tcode = {lit(codes.obligation)}"
     return (
         balances.selectExpr("*", family)
         .unionByName(asked, allowMissingColumns=True)
         .repartition("doc_key", "can", *scope)
+        .withColumns(cols(doc_hash="xxhash64(doc_key, can)"))
         .selectExpr(
             *key,
             "family",

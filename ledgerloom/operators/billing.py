@@ -7,7 +7,7 @@ from ledgerloom.functions.sql import cols, first_label, lit, named
 from ledgerloom.functions.text import digits, to_amount, to_short_date
 from ledgerloom.operators.derivation import with_charged_year
 from ledgerloom.operators.errors import with_file_message
-from ledgerloom.operators.lifecycle import BATCH_ERROR, FAILED_CODES, RETURN_CODE, STATUS_COUNTS
+from ledgerloom.operators.lifecycle import BATCH_ERROR, FAILED_CODES, RETURN_CODE, STATUS_SUMS, like_lines
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import Measured, running_count, sum_by_arrival
 from ledgerloom.settings import Run
@@ -212,14 +212,15 @@ def orphan_details(records: DataFrame, files: Measured) -> DataFrame:
 def summarize_files(files: DataFrame, lines: DataFrame, master: MasterData) -> DataFrame:
     """Add the columns of ``FILE_SUMMARY`` and a ``batch_status`` and ``message`` to every file, rejected or not."""
     totals = {
-        **STATUS_COUNTS,
-        "unprocessed_lines": "count_if(record_status = 'U')",
-        "stopped_lines": "count_if(outcome <> 'READY')",
-        "posted_amount": total(where="record_status = 'P'"),
+        **STATUS_SUMS,
+        "unprocessed_lines": "sum(lines) FILTER (WHERE record_status = 'U')",
+        "stopped_lines": "sum(lines) FILTER (WHERE outcome <> 'READY')",
+        "posted_amount": total("signed", "record_status = 'P'"),
     }
     status = first_label(("U", "stopped_lines > 0"), ("P", "posted_lines = total_lines"), otherwise="E")
     message = f"nullif(concat_ws('; ', {FAILED_CODES}, max(nullif(outcome, 'READY'))), '')"
-    counted = files.join(lines.groupBy("file_name").agg(*named(**totals, message=message)), "file_name", "left")
+    per_file = like_lines(lines, "file_name", "outcome").groupBy("file_name").agg(*named(**totals, message=message))
+    counted = files.join(per_file, "file_name", "left")
     return (
         with_file_message(counted, master)
         .withColumns(cols(file_error="error_code", **{name: f"coalesce({name}, 0)" for name in totals}))

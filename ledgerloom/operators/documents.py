@@ -29,8 +29,11 @@ _PACKET_REFUSED = """exists(packets, p -> startswith(p.result_code, 'F') AND p.r
 
 
 def _in_document(aggregate: str, *within: str) -> str:
-    """An aggregate over a document's tally rows. Lines without a doc_key belong to no document."""
-    return f"nvl2(doc_key, {aggregate} OVER (PARTITION BY {', '.join(['doc_key', *BATCH, *within])}), NULL)"
+    """An aggregate over a document's tally rows. Lines without a doc_key belong to no document.
+
+    Keys mostly start alike, so the sort is much quicker with their hash in front.
+    """
+    return f"nvl2(doc_key, {aggregate} OVER (PARTITION BY {', '.join(['doc_hash', 'doc_key', *BATCH, *within])}), NULL)"
 
 
 def _fail(groups: DataFrame, where: str, code: str, replacing: bool = False) -> DataFrame:
@@ -62,6 +65,7 @@ def tally(lines: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "record_status AS status", f"{NO_STRINGS} AS gained", "true AS keeps_codes")
         .repartition("doc_key", *BATCH)
+        .withColumns(cols(doc_hash=f"xxhash64(doc_key, {', '.join(BATCH)})"))
     )
 
 

@@ -26,11 +26,16 @@ RETURN_CODE = first_label(
 OVERALL_RETURN_CODE = first_label(
     (0, "count_if(total_lines = 0 OR posted_lines < total_lines) = 0"), (1, "sum(posted_lines) > 0"), otherwise=2
 )
-STATUS_COUNTS = {
-    "total_lines": "count(*)",
-    "posted_lines": "count_if(record_status = 'P')",
-    "failed_lines": "count_if(record_status = 'E')",
-    "rejected_lines": "count_if(record_status = 'R')",
+_STATUS_CONDITIONS = {
+    "total_lines": "true",
+    "posted_lines": "record_status = 'P'",
+    "failed_lines": "record_status = 'E'",
+    "rejected_lines": "record_status = 'R'",
+}
+STATUS_COUNTS = {name: f"count_if({condition})" for name, condition in _STATUS_CONDITIONS.items()}
+# The same over the rows of ``like_lines``.
+STATUS_SUMS = {
+    name: f"coalesce(sum(lines) FILTER (WHERE {condition}), 0)" for name, condition in _STATUS_CONDITIONS.items()
 }
 # A batch's error code, and an aggregate for its message: the distinct codes of its failed lines.
 BATCH_ERROR = first_label(("ERROR", "batch_status = 'E'"), ("UNPROCESSED", "batch_status = 'U'"))
@@ -182,6 +187,15 @@ def mark_selected(lines: DataFrame, keys: DataFrame | None, statuses: Sequence[s
     return lines.withColumns(cols(scope="'SELECTION'", moves=moves))
 
 
+def like_lines(lines: DataFrame, *per: str) -> DataFrame:
+    """The number of ``lines`` and their ``signed`` amount per group, status and codes that they failed with.
+
+    Collecting codes in an aggregate makes Spark sort its input, so summaries start from these few rows.
+    """
+    codes = named(error_codes="IF(record_status = 'E', error_codes, NULL)")
+    return lines.groupBy(*per, "record_status", *codes).agg(*named(lines="count(*)", signed=total()))
+
+
 def archive_summary(marked: DataFrame) -> DataFrame:
     """Per batch, what moves and stays. The batch itself follows once only unprocessed lines stay."""
     status = first_label(
@@ -190,15 +204,15 @@ def archive_summary(marked: DataFrame) -> DataFrame:
         ("P", "bool_and(record_status = 'P')"),
         otherwise="E",
     )
-    return marked.groupBy(*BATCH, "scope").agg(
+    return like_lines(marked, *BATCH, "scope", "moves").groupBy(*BATCH, "scope").agg(
         *named(
-            moved_lines="count_if(moves)",
-            kept_lines="count_if(NOT moves)",
-            moved_amount=total(where="moves"),
+            moved_lines="coalesce(sum(lines) FILTER (WHERE moves), 0)",
+            kept_lines="coalesce(sum(lines) FILTER (WHERE NOT moves), 0)",
+            moved_amount=total("signed", "moves"),
             batch_archived="bool_or(moves) AND bool_and(moves OR record_status = 'U')",
             batch_status=status,
             message=FAILED_CODES,
-            **STATUS_COUNTS,
+            **STATUS_SUMS,
         )
     )
 

@@ -9,6 +9,7 @@ from ledgerloom.operators.history import BATCH_KEY, FROM_MATCH, History, lowest_
 from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.scale import Measured, join_group, measure
 from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import CODING_COLUMNS, LINE_COLUMNS, REPLY_COLUMNS
 
 IS_CLEARING = "(suspense_code <=> 'C')"
@@ -17,6 +18,11 @@ _SCHEDULE = ["schedule_number", "tcode"]
 _IS_ITSELF = "lowest.line_id = line_id"
 
 
+def _with_schedule(lines: DataFrame) -> DataFrame:
+    """The few lines that can clear a deposit or be cleared, set aside so that the search reads no others."""
+    return materialize(lines.where("schedule_number IS NOT NULL"))
+
+
 def _triggers(lines: DataFrame, master: MasterData) -> tuple[DataFrame, Measured]:
     """The clearing lines with their ``suspense_tcode``, and the schedules and codes that they look for."""
     setups = master.tcodes.where("suspense_tcode IS NOT NULL").select("tcode", "suspense_tcode")
@@ -70,10 +76,11 @@ def batch_suspense_reversals(judged: DataFrame, history: History, master: Master
     reversal joins the batch as a valid line, so it fails with its document's year, event or transfer.
     """
     funded = judged.withColumns(cols(trigger_status="record_status", record_status="funded_status", batch=BATCH_KEY))
-    triggers, wanted = _triggers(funded.where("record_status = 'V'"), master)
+    scheduled = _with_schedule(funded)
+    triggers, wanted = _triggers(scheduled.where("record_status = 'V'"), master)
     stored = _stored(history, wanted)
     first_of_batches = stored.groupBy(*_SCHEDULE, "line.batch").agg(*named(line="min(line)")).drop("batch")
-    own = wanted.prefilter(scheduled_lines(funded, "batch", "old_status = 'P'"), _SCHEDULE).select("*", "line.batch")
+    own = wanted.prefilter(scheduled_lines(scheduled, "batch", "old_status = 'P'"), _SCHEDULE).select("*", "line.batch")
     matched = _with_lowest_other(triggers, first_of_batches, "deposit", "lowest.batch = batch")
     matched = _with_lowest_other(matched, own, "own", _IS_ITSELF, "batch").withColumns(
         cols(deposit="least(deposit, own)")
@@ -96,8 +103,9 @@ def staged_suspense_reversals(staged: DataFrame, history: History, master: Maste
     Failing a match in the ledger, a trigger looks in its own file or, if the files are
     ``in_sequence``, in all files up to its own; then it is ``match_staged``.
     """
-    triggers, wanted = _triggers(staged.withColumns(cols(batch="file_name")), master)
-    own = wanted.prefilter(scheduled_lines(staged, "file_name", "false"), _SCHEDULE).select("*", "line.batch")
+    scheduled = _with_schedule(staged)
+    triggers, wanted = _triggers(scheduled.withColumns(cols(batch="file_name")), master)
+    own = wanted.prefilter(scheduled_lines(scheduled, "file_name", "false"), _SCHEDULE).select("*", "line.batch")
     matched = _with_lowest_other(triggers, _stored(history, wanted), "deposit", _IS_ITSELF)
     matched = _with_lowest_other(matched, own, "own", _IS_ITSELF, *([] if in_sequence else ["batch"]))
     deposit = cols(

@@ -1,5 +1,8 @@
 """Queries on the batches in the interface: document rules, posting, corrections and archiving."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,10 +138,13 @@ def list_posted_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """
     batches, files = (scratch_warehouse(spark, folder) for _ in range(2))
     last_stored = batches.ledger().selectExpr("max(line_id)").scalar()
-    interface.post_interface_batches(batches, RUN)
+    # Neither run sees the other, so each can use the cores that the other leaves idle between its stages.
+    with ThreadPoolExecutor(1) as pool:
+        posted = pool.submit(inheritable_thread_target(spark)(interface.post_interface_batches), batches, RUN)
+        processed = billing.process_records(files, RUN, files.table("billing_staging"), ledger_code=1)
+        files.publish("post_staged_files", processed.changes)
+        posted.result()
     written = batches.ledger().where(F.col("line_id") > last_stored)
-    processed = billing.process_records(files, RUN, files.table("billing_staging"), ledger_code=1)
-    files.publish("post_staged_files", processed.changes)
 
     def described(reversals: DataFrame, source: str, trigger: str, match: str, staged: str) -> DataFrame:
         return reversals.selectExpr(

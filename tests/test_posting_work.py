@@ -3,10 +3,11 @@
 import pytest
 
 from ledgerloom.plans import funds, interface, projects
+from ledgerloom.queries.posting import list_posted_reversals
 from ledgerloom.queries.snapshot import RUN, stored_replies
 from ledgerloom.sources.tables import read_table
 from tests.support.plans import physical_plan, recorded_frames
-from tests.support.tables import line, posted, rows_of
+from tests.support.tables import billing_file, detail, landed, line, posted, rows_of
 
 
 @pytest.fixture
@@ -65,3 +66,15 @@ def test_a_round_trip_writes_its_requests_without_copying_them_first(warehouse_o
     stored = rows_of(warehouse.table("funds_requests"), "revision", "request_state", "funds_verdict", "archived")
     assert stored == [(1, "ANSWERED", "PASS", True)]
     assert having(copies, "request_state") == []
+
+
+def test_reversals_are_sought_only_among_the_lines_with_a_schedule(spark, tables, copies):
+    clearing = {"document_number": "CLR", "schedule_number": "S1", "suspense_code": "C"}
+    deposit = posted("241", 25, document_number="DEP", schedule_number="S1")
+    folder = tables(
+        ledger_lines=[deposit, line("220", 25, **clearing), *[line("050", 7)] * 5],
+        inbound_records=landed({"more.txt": billing_file(detail("220", 25, **clearing), *[detail("050", 7)] * 5)}),
+    )
+    listed = rows_of(list_posted_reversals(spark, folder), "source", "trigger_line", "match_line", "record_status")
+    assert listed == [("FILE", 1, 1, "P"), ("INTERFACE", 2, 1, "P")]
+    assert [rows_of(frame, "tcode") for frame in having(copies, "has_event", "can")].count(["220"]) == 2
