@@ -26,11 +26,13 @@ from ledgerloom.operators.history import History, balance_entries, summed
 from ledgerloom.operators.master_data import MasterData, with_tcode_setup
 from ledgerloom.operators.scale import LINE_SALT, measure
 from ledgerloom.settings import Codes
+from ledgerloom.sources.scratch import materialize
 
 SUSPENSE_DOCUMENT = "(?i)^SUSP"
 
 # The columns in which a position holds a document's pools.
 _POOLS = ("balances", "paid_in_year", "obligations_by_year")
+_POSITION_KEY = [*BALANCE_KEY, "family", "salt"]
 
 
 class Pool(NamedTuple):
@@ -176,15 +178,14 @@ def ledger_balances(lines: DataFrame) -> DataFrame:
     return summed(balance_entries(lines))
 
 
-def _positions(balances: DataFrame, lines: DataFrame, scope: Sequence[str], codes: Codes) -> DataFrame:
-    """For each balance key, feeder family and salt among ``lines``, the pools that they can read.
+def _positions(balances: DataFrame, asked: DataFrame, scope: Sequence[str], codes: Codes) -> DataFrame:
+    """For each balance key, feeder family and salt that is ``asked`` about, the pools that its lines can read.
 
     The windows run over totals, never over lines, and the salt keeps the join back to the lines
     parallel however many of them one document has. They sort by a hash first, since keys mostly start alike.
     """
     key = [*BALANCE_KEY, *scope]
     family = f"{obligation_feeder(codes)} AS family"
-    asked = lines.where(HAS_BALANCE_KEY).selectExpr(*key, family, f"{LINE_SALT} AS salt").distinct()
     account = ", ".join(["doc_hash", "doc_key", "can", *scope, "family"])
     paid = f"batch_number = {payment_feeder(codes)} AND {is_in('tcode', codes.payments)}"
     obligated = f"batch_number = family AND tcode = {lit(codes.obligation)}"
@@ -220,35 +221,36 @@ class Balances:
 
     def __init__(self, history: History, lines: DataFrame, master: MasterData, unstored: DataFrame | None = None):
         self._codes = codes = master.codes
-        documents = measure(lines.select("doc_key").distinct())
+        self._key = _POSITION_KEY if unstored is None else [*_POSITION_KEY, *BATCH]
+        asked = materialize(self._keyed(lines.where(HAS_BALANCE_KEY)).select(*self._key).distinct())
+        documents = measure(asked.select("doc_key").distinct())
         years = with_spending_year(lines, master).selectExpr("doc_key", "explode(array(can_fy, new_fy)) AS can_fy")
 
         def in_play(entries: DataFrame, *per: str) -> DataFrame:
             totals = summed(documents.prefilter(entries, ["doc_key"]), *per)
             return totals if documents.is_small else totals.join(documents.rows, "doc_key", "left_semi")
 
-        self._stored, self._unstored = _positions(in_play(history.balances_for(years)), lines, [], codes), None
+        in_any_batch = asked if unstored is None else asked.select(*_POSITION_KEY).distinct()
+        self._positions = _positions(in_play(history.balances_for(years)), in_any_batch, [], codes)
         if unstored is not None:
-            own = _positions(in_play(balance_entries(unstored, "file_name"), "file_name"), lines, BATCH, codes)
-            self._unstored = own.withColumnsRenamed({name: f"own_{name}" for name in _POOLS})
+            own = _positions(in_play(balance_entries(unstored, "file_name"), "file_name"), asked, BATCH, codes)
+            renamed = {name: f"own_{name}" for name in _POOLS}
+            # Added up per position, so that the lines, which are many more, are joined only once.
+            both = own.withColumnsRenamed(renamed).join(self._positions, _POSITION_KEY)
+            sums = cols(
+                balances=_added("balances", "own_balances"),
+                paid_in_year="coalesce(paid_in_year, 0) + coalesce(own_paid_in_year, 0)",
+                obligations_by_year=_added("obligations_by_year", "own_obligations_by_year"),
+            )
+            self._positions = both.withColumns(sums).drop(*renamed.values())
+
+    def _keyed(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumns(cols(family=obligation_feeder(self._codes), salt=LINE_SALT))
 
     def attach(self, lines: DataFrame, names: Iterable[str]) -> DataFrame:
         """Add the named figures. They mean something only on the lines that were asked about."""
-        key = [*BALANCE_KEY, "family", "salt"]
-        lines = lines.withColumns(cols(family=obligation_feeder(self._codes), salt=LINE_SALT)).join(
-            self._stored, key, "left"
-        )
-        if self._unstored is not None:
-            lines = lines.join(self._unstored, [*key, *BATCH], "left").withColumns(
-                cols(
-                    balances=_added("balances", "own_balances"),
-                    paid_in_year="coalesce(paid_in_year, 0) + coalesce(own_paid_in_year, 0)",
-                    obligations_by_year=_added("obligations_by_year", "own_obligations_by_year"),
-                )
-            )
-        known = figures(self._codes)
-        figured = lines.withColumns(cols(**{name: known[name].value for name in names}))
-        return figured.drop("family", "salt", *_POOLS, *(f"own_{name}" for name in _POOLS))
+        known, placed = figures(self._codes), self._keyed(lines).join(self._positions, self._key, "left")
+        return placed.withColumns(cols(**{name: known[name].value for name in names})).drop("family", "salt", *_POOLS)
 
 
 def check_balance_rule(lines: DataFrame, history: History, master: MasterData, name: str) -> DataFrame:

@@ -181,11 +181,14 @@ def post_staged_files(
     """
     ready, others = _pass_gate(lines, master)
     replay = Replay(ready, history, master, unstored=ready, in_sequence=in_sequence, stretch_lines=stretch_lines)
+
+    def judge(checked: DataFrame, stopped: DataFrame) -> DataFrame:
+        decided = _post_without_replies(checked, master.codes).unionByName(stopped, allowMissingColumns=True)
+        return _coded(decided, master, "record_status = 'P'")
+
     failures = replay.failures()
+    judged = at_first = materialize(judge(replay.apply(failures), others))
     while True:
-        checked = _post_without_replies(replay.apply(failures), master.codes)
-        judged = checked.unionByName(others, allowMissingColumns=True)
-        judged = materialize(_coded(judged, master, "record_status = 'P'"))
         reversals = staged_suspense_reversals(judged.where("record_status = 'P'"), history, master, in_sequence)
         if not in_sequence:
             break
@@ -197,5 +200,7 @@ def post_staged_files(
         if revised is None:
             break
         failures = revised
+        again = judge(replay.revisable(replay.apply(failures)), replay.revisable(others))
+        judged = materialize(replay.revisable(at_first, "left_anti").unionByName(again))
     reversals = _numbered(reversals, judged.selectExpr("max(line_id)").scalar())
     return Posting(judged, reversals, accounting_events(judged, master))

@@ -9,6 +9,8 @@ depends on order, but only within a document in which something fails. So:
 3. ``turns`` folds each chain in order, and a long one in stretches that run in parallel.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.lines import BALANCE_KEY, BATCH, COUNTED_AMOUNT, SIGNED_AMOUNT, obligation_feeder
@@ -222,6 +224,15 @@ class Replay:
         ).isEmpty()
         return None if unchanged else revised
 
+    @cached_property
+    def _revisable_documents(self) -> Measured:
+        return measure(self.contested.where("clears").select("doc_key").distinct())
+
+    def revisable(self, lines: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The lines of the documents that :meth:`revise` can change or, with ``left_anti``, all others."""
+        documents = self._revisable_documents
+        return documents.attach(lines, documents.rows, ["doc_key"], how, spread_by="line_id")
+
     def apply(self, failures: Measured) -> DataFrame:
         """All the lines, each new one with its new status and its errors in place of stored ones."""
         outcome = cols(
