@@ -64,7 +64,7 @@ def raise_requests(lines: DataFrame, archived: str = "false") -> DataFrame:
 
 def _against_requests(coded: DataFrame, requests: DataFrame, recorded_only: bool) -> DataFrame:
     """For each line with a request, the ``recorded`` verdict if that has been open, and any ``lapse``."""
-    is_same = f"(request.request_digest = {_DIGEST})"
+    is_same = " AND ".join(f"request.{name} <=> {now}" for name, now in REQUEST_FIELDS.items())
     lapse = first_label(
         (None, "record_status <> 'V'"),
         ("WITHDRAWN", "request.request_state = 'WITHDRAWN'"),

@@ -49,8 +49,8 @@ def _batches(warehouse: Warehouse, keys: DataFrame | None) -> tuple[DataFrame, D
     return lifecycle.select_batches(warehouse.interface(scope), keys), funds.live_requests(warehouse, scope)
 
 
-def _merge(lines: DataFrame) -> dict[str, Change]:
-    return {"interface_lines": Merge(as_stored_lines(lines, "INTERFACE"), ["line_id"])}
+def _merge(lines: DataFrame, materialized: bool = False) -> dict[str, Change]:
+    return {"interface_lines": Merge(as_stored_lines(lines, "INTERFACE"), ["line_id"], materialized=materialized)}
 
 
 def _update_batch_rows(warehouse: Warehouse, summary: DataFrame) -> dict[str, Change]:
@@ -157,7 +157,7 @@ def correct_lines(warehouse: Warehouse, run: Run, corrections: DataFrame) -> Out
     corrected = judged.rows.where("outcome = 'APPLIED'")
     values = (f"to_json({name}, map('ignoreNullFields', 'false')) AS {name}" for name in ("old_values", "new_values"))
     changes = {
-        **_merge(corrected),
+        **_merge(corrected, materialized=True),
         **funds.withdrawing(warehouse, corrected),
         "line_corrections": Append(stamped(judged.rows.selectExpr("line_id", "outcome", *values), run)),
     }

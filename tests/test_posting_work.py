@@ -78,3 +78,11 @@ def test_reversals_are_sought_only_among_the_lines_with_a_schedule(spark, tables
     listed = rows_of(list_posted_reversals(spark, folder), "source", "trigger_line", "match_line", "record_status")
     assert listed == [("FILE", 1, 1, "P"), ("INTERFACE", 2, 1, "P")]
     assert [rows_of(frame, "tcode") for frame in having(copies, "has_event", "can")].count(["220"]) == 2
+
+
+def test_corrected_lines_are_copied_once_and_compared_with_their_requests_unhashed(spark, warehouse_of, copies):
+    warehouse = with_approved_payment(warehouse_of)
+    interface.correct_lines(warehouse, RUN, spark.sql("SELECT 1 AS line_id, 'new' AS ier"))
+    assert len(having(copies, "ier")) == 1
+    assert rows_of(interface.post_approved_batches(warehouse, RUN).report, "ier", "record_status") == [("new", "P")]
+    assert ["sha2" in physical_plan(frame) for frame in having(copies, "lapse")] == [False]
