@@ -18,9 +18,8 @@ from ledgerloom.operators.derivation import assign_posting_period
 from ledgerloom.operators.errors import render_error_report, resolve_error_policy
 from ledgerloom.operators.events import accounting_events
 from ledgerloom.operators.funds import Approvals, raise_requests
-from ledgerloom.operators.master_data import MasterData
 from ledgerloom.operators.posting import Posting, lines_asking_for_funds, post_stored_batches
-from ledgerloom.operators.scale import measure
+from ledgerloom.operators.scale import Measured, measure
 from ledgerloom.plans import events, funds
 from ledgerloom.plans.archive import archiving, history
 from ledgerloom.plans.common import SUCCESS, WARNING, Outcome, master_data, stamped
@@ -367,23 +366,21 @@ def archive_records(
     return Outcome(summary.rows, warehouse.publish("archive_records", _moving(warehouse, marked, summary.rows)))
 
 
-def _in_posting_period(lines: DataFrame, interface: DataFrame, master: MasterData) -> DataFrame:
-    periods = measure(assign_posting_period(interface, master))
+def _in_posting_period(lines: DataFrame, periods: Measured) -> DataFrame:
     return periods.attach(lines.drop(*PERIOD_COLUMNS), periods.rows, BATCH, spread_by="line_id")
 
 
 def check_funds(warehouse: Warehouse, run: Run) -> Outcome:
     """Run only the funds check: write its requests and store its result on the checked documents."""
     stored, master, requests = warehouse.interface(), master_data(warehouse, run), funds.live_requests(warehouse)
-    approvals = Approvals(
-        lambda: with_coding(_in_posting_period(stored.where(IS_WAITING), stored, master), master), requests
-    )
+    periods = measure(assign_posting_period(stored, master))
+    approvals = Approvals(lambda: with_coding(_in_posting_period(stored.where(IS_WAITING), periods), master), requests)
     lines = approvals.answer(approvals.reopen(stored)).withColumns(cols(was_new="record_status = 'N'", moves="false"))
     groups = documents.check_funds(documents.tally(lines), master).where("funds_checked")
     checked = materialize(documents.with_funds_request_flag(documents.spread(lines, groups, "asks_funds")))
-    raised = raise_requests(with_coding(_in_posting_period(checked, stored, master), master))
-    changes = funds.raising(warehouse, run, raised, checked) | funds.lapsing(run, approvals.lapses) | _merge(checked)
-    return Outcome(checked, warehouse.publish("check_funds", changes))
+    raised = raise_requests(with_coding(_in_posting_period(checked, periods), master))
+    changes = funds.raising(warehouse, run, raised, checked) | funds.lapsing(run, approvals.lapses)
+    return Outcome(checked, warehouse.publish("check_funds", changes | _merge(checked, materialized=True)))
 
 
 def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
@@ -394,7 +391,7 @@ def build_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:
     lines, master, job = warehouse.interface(), master_data(warehouse, run), "build_accounting_events"
     groups = documents.raise_events(documents.tally(lines)).where("has_event")
     stamps = materialize(documents.stamp_events(documents.spread(lines, groups, *documents.EVENT_FACTS)))
-    raised = accounting_events(_in_posting_period(stamps, lines, master), master)
+    raised = accounting_events(_in_posting_period(stamps, measure(assign_posting_period(lines, master))), master)
     counts = warehouse.publish(job, {**events.raising(warehouse, run, job, raised, posts=False), **_merge(stamps)})
     return Outcome(warehouse.last_written("accounting_events").select(*raised.columns), counts)
 

@@ -86,3 +86,10 @@ def test_corrected_lines_are_copied_once_and_compared_with_their_requests_unhash
     assert len(having(copies, "ier")) == 1
     assert rows_of(interface.post_approved_batches(warehouse, RUN).report, "ier", "record_status") == [("new", "P")]
     assert ["sha2" in physical_plan(frame) for frame in having(copies, "lapse")] == [False]
+
+
+def test_the_funds_check_finds_its_periods_and_copies_its_lines_once(warehouse_of, copies):
+    warehouse = with_approved_payment(warehouse_of)
+    interface.check_funds(warehouse, RUN)
+    assert rows_of(warehouse.interface(), "record_status") == ["V"]
+    assert (len(having(copies, "latest_date")), len(having(copies, "ier"))) == (1, 1)
