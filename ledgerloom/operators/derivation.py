@@ -1,6 +1,7 @@
 """What follows for a line from master data: years, posting period, transaction code and account."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import accounts
 from ledgerloom.functions.lines import BATCH
@@ -8,6 +9,9 @@ from ledgerloom.functions.sql import cols, first_label, is_in, let, lit, named
 from ledgerloom.functions.text import digits
 from ledgerloom.operators.master_data import MasterData
 
+# The first and last day, counted from today, on which most spending falls.
+USUAL_DAYS = (-1500, 100)
+
 # Which fields a mapping rule names, most specific first. "class" is the whole object class and
 # "major" its first two characters.
 RULE_PRECEDENCE = (
@@ -56,7 +60,8 @@ def with_spending_year(lines: DataFrame, master: MasterData) -> DataFrame:
     """Add ``new_fy``, the fiscal year of the spending date (else ``can_fy``), and ``in_regular_period``.
 
     The calendar is one sorted array of the days on which the covering periods change, two for each
-    period at most, in which a line finds its date by bisection.
+    period at most, in which a date is found by bisection. That is done in advance for the ``USUAL_DAYS``,
+    so that most lines only look their date up.
     """
     edges = "sort_array(array_distinct(periods.opens || periods.closes))"
     facts = let(
@@ -65,14 +70,21 @@ def with_spending_year(lines: DataFrame, master: MasterData) -> DataFrame:
     )
     period = "struct(unix_date(start_date) AS opens, unix_date(end_date) + 1 AS closes, period_year, regular)"
     listed = master.periods.where("start_date <= end_date").selectExpr(f"collect_list({period}) AS periods")
-    reached = "get(days, at + shiftleft(1, bit)).day <= unix_date(expenditure_item_date)"
+    days = f"transform({edges}, day -> {facts})"
     bits = "sequence(CAST(log2(size(days) + 1) AS INT), 0)"
-    found = let(
-        f"get(days, aggregate({bits}, -1, (at, bit) -> IF({reached}, at + shiftleft(1, bit), at)))", days="calendar"
-    )
+
+    def found(day: str) -> str:
+        reached = f"get(days, at + shiftleft(1, bit)).day <= {day}"
+        return f"get(days, aggregate({bits}, -1, (at, bit) -> IF({reached}, at + shiftleft(1, bit), at)))"
+
+    spent = "unix_date(expenditure_item_date)"
+    first, last = (f"(unix_date({lit(master.today)}) + {offset})" for offset in USUAL_DAYS)
+    usual = listed.selectExpr(let(f"transform(sequence({first}, {last}), usual -> {found('usual')})", days=days))
+    is_usual = F.expr(f"{spent} >= {first} AND {spent} <= {last}")
+    looked_up = F.when(is_usual, F.get(usual.scalar(), F.expr(f"{spent} - {first}")))
     return (
-        lines.withColumn("calendar", listed.selectExpr(f"transform({edges}, day -> {facts})").scalar())
-        .withColumns(cols(calendar=found))
+        lines.withColumn("calendar", listed.selectExpr(days).scalar())
+        .withColumn("calendar", looked_up.otherwise(F.expr(let(found(spent), days="calendar"))))
         .withColumns(cols(new_fy="coalesce(calendar.year, can_fy)", in_regular_period="calendar.regular <=> true"))
         .drop("calendar")
     )

@@ -79,7 +79,9 @@ def spread(lines: DataFrame, groups: DataFrame, *carry: str) -> DataFrame:
 
     A line does not gain a code of the accounting system that it has from an earlier run.
     """
-    new_codes = f"filter(gained, code -> NOT (code IN ('EVENT', 'TRANSFER') AND array_contains({ERROR_CODES}, code)))"
+    new_codes = "gained"
+    for code in map(lit, ("EVENT", "TRANSFER")):
+        new_codes = f"array_remove({new_codes}, IF(NOT array_contains({ERROR_CODES}, {code}), '', {code}))"
     return (
         join_group(lines.withColumns(cols(salt=LINE_SALT)), verdicts(groups, *carry), _GROUP)
         .withColumns(cols(record_status="status", error_codes=f"IF(keeps_codes, {ERROR_CODES} || {new_codes}, gained)"))

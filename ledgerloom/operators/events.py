@@ -28,7 +28,8 @@ def accounting_events(lines: DataFrame, master: MasterData) -> DataFrame:
         "period_name": "max(IF(submitted, period_name, NULL))",
     }
     dated = named(event_date="max(IF(submitted, posting_date, NULL))", **figures)
-    events = lines.where("has_event").groupBy(*EVENT_KEY, "event_id").agg(*dated)
+    # This aggregate sorts its input, which is quickest by the id, since file names mostly start alike.
+    events = lines.where("has_event").groupBy("event_id", *EVENT_KEY).agg(*dated)
     return master.attach(events, event_types, "batch_number").select(
         *EVENT_KEY, "event_id", "event_date", "event_type", *figures
     )

@@ -26,7 +26,7 @@ def raising(
     if stored is None:
         return {_TABLE: Append(raised)}
     raised = materialize(raised)
-    return {_TABLE: Merge(raised, ["event_id"], events.superseded_events(stored, raised))}
+    return {_TABLE: Merge(raised, ["event_id"], events.superseded_events(stored, raised), materialized=True)}
 
 
 def reconcile_accounting_events(warehouse: Warehouse, run: Run) -> Outcome:

@@ -1,13 +1,16 @@
 """Posting copies, joins and judges its lines no more often than it must."""
 
+from datetime import date, timedelta
+
 import pytest
 
+from ledgerloom.operators import derivation
 from ledgerloom.plans import funds, interface, projects
 from ledgerloom.queries.posting import list_posted_reversals
-from ledgerloom.queries.snapshot import RUN, stored_replies
+from ledgerloom.queries.snapshot import RUN, Snapshot, stored_replies
 from ledgerloom.sources.tables import read_table
 from tests.support.plans import physical_plan, recorded_frames
-from tests.support.tables import billing_file, detail, landed, line, posted, rows_of
+from tests.support.tables import billing_file, detail, landed, line, period, posted, rows_of
 
 
 @pytest.fixture
@@ -93,3 +96,20 @@ def test_the_funds_check_finds_its_periods_and_copies_its_lines_once(warehouse_o
     interface.check_funds(warehouse, RUN)
     assert rows_of(warehouse.interface(), "record_status") == ["V"]
     assert (len(having(copies, "latest_date")), len(having(copies, "ier"))) == (1, 1)
+
+
+def test_events_that_replace_others_are_copied_once(warehouse_of, copies):
+    warehouse = warehouse_of(ledger_lines=[line("050", 7, event_result="REFUSED")])
+    reconciled = interface.post_and_reprocess(warehouse, RUN).report
+    assert rows_of(reconciled, "raised_by", "state") == [("reprocess_corrected_batches", "FAILED")]
+    raisers = [rows_of(frame, "raised_by") for frame in having(copies, "raised_by", "valid_lines")]
+    assert raisers.count(["reprocess_corrected_batches"]) == 1
+
+
+def test_days_that_are_looked_up_and_days_that_are_searched_find_the_same_year(spark, tables, monkeypatch):
+    monkeypatch.setattr(derivation, "USUAL_DAYS", (-20, 5))
+    days = [date(2025, 2, 15) + timedelta(n) for n in range(50)]
+    lines = [line("050", 1, can_fy=1999, expenditure_item_date=day) for day in (None, *days)]
+    data = Snapshot(spark, tables(lookups=[period(2025, 3, "O")], ledger_lines=lines))
+    years = rows_of(derivation.with_spending_year(data.ledger, data.master), "expenditure_item_date", "new_fy")
+    assert years == [(None, 1999), *((day, 2025 if day.month == 3 else 1999) for day in days)]
